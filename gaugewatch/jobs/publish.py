@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugewatch.functions.sql import with_columns
 from gaugewatch.operators.faults import plant_faults
 from gaugewatch.operators.messages import diagnose_messages, json_decode, json_encode
+from gaugewatch.operators.prepare import reading_projection
 from gaugewatch.operators.uploads import rejected_uploads, upload_readings
 from gaugewatch.schema import FAULT_RATE, MESSAGE_SCHEMA, SEED, SENSORS
+from gaugewatch.sources.csv_files import csv_scan_validated
 from gaugewatch.sources.partitions import read_partitions
 from gaugewatch.sources.snapshots import Snapshots
 from gaugewatch.sources.topics import Topic, message_sink, message_stream_sink
@@ -59,6 +61,17 @@ def publish(
         log.warning("rejected %d file(s), among them %s", count, examples)
 
 
+def publish_table(spark: SparkSession, path: str, topic: Topic, rate: float = FAULT_RATE, seed: int = SEED) -> None:
+    """Publish one CSV table of any size; fails unless it has a device column.
+
+    An upload is read whole by one task. Here the files share one header, so Spark can split them.
+    """
+    rows = with_columns(csv_scan_validated(spark, path), {"msg_offset": "monotonically_increasing_id()"})
+    readings = plant_faults(reading_projection(rows, keep=["msg_offset"]), ["msg_offset"], rate, seed)
+    envelope = ("unix_micros(current_timestamp()) AS partition_id", "msg_offset", "current_timestamp() AS broker_ts")
+    message_sink(json_encode(readings).selectExpr(*envelope, "payload"), topic)
+
+
 def start_backfill(
     uploads: DataFrame, topic: Topic, checkpoint: str, rate: float = 0.0, seed: int = SEED, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gaugewatch.functions.numbers import INFINITY
-from gaugewatch.functions.sql import ident, with_columns
+from gaugewatch.functions.numbers import INFINITY, parse_measurement
+from gaugewatch.functions.sql import ident, named, with_columns
 from gaugewatch.schema import SENSORS
 
 
@@ -34,9 +34,13 @@ def name_device(df: DataFrame) -> DataFrame:
 
 def reading_projection(df: DataFrame, features: Sequence[str] = SENSORS, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, the device id, and as doubles whichever sensors the input has."""
-    present = require_columns(df, ["device"]).columns
-    sensors = (f"try_cast({ident(name)} AS double) AS {ident(name)}" for name in features if name in present)
-    return df.selectExpr(*map(ident, keep), "string(device) AS device_id", *sensors)
+    types = dict(require_columns(df, ["device"]).dtypes)
+    sensors = {
+        name: parse_measurement(ident(name)) if types[name] == "string" else f"double({ident(name)})"
+        for name in features
+        if name in types
+    }
+    return df.select(*keep, *named(device_id="string(device)", **sensors))
 
 
 def cast_features(df: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:

@@ -19,11 +19,12 @@ def csv_scan_inferred(spark: SparkSession, path: str, schema: str | None = None)
     return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, escape='"')
 
 
-def csv_scan_validated(
-    spark: SparkSession, path: str, required: Sequence[str] = ("device",), schema: str | None = None
-) -> DataFrame:
-    """A CSV table with its column names trimmed; fails unless it has the ``required`` ones."""
-    table = csv_scan_inferred(spark, path, schema)
+def csv_scan_validated(spark: SparkSession, path: str, required: Sequence[str] = ("device",)) -> DataFrame:
+    """A CSV table with its column names trimmed; fails unless it has the ``required`` ones.
+
+    All columns are text. That needs no extra scan, and device ``007`` does not become 7.
+    """
+    table = spark.read.csv(path, header=True, escape='"')
     return require_columns(table.toDF(*(name.strip() for name in table.columns)), required)
 
 

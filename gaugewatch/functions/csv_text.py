@@ -10,15 +10,13 @@ _QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
 
 
 def split_fields(line: str) -> str:
-    """The fields of a line, still in their quotes. Lines without a quote avoid the regex."""
-    return f"""if(contains({line}, '"'), regexp_extract_all(concat(',', {line}), r'{_FIELD}', 1), split({line}, ','))"""
-
-
-def unquote(field: str) -> str:
-    inside = f"""replace(regexp_extract({field}, r'{_QUOTED}', 1), '""', '"')"""
-    return f"""if(startswith({field}, '"'), concat({inside}, regexp_extract({field}, r'{_QUOTED}', 2)), {field})"""
+    """The unquoted fields of a line. Lines without a quote avoid the regular expressions."""
+    inside = f"""replace(regexp_extract(field, r'{_QUOTED}', 1), '""', '"')"""
+    unquoted = f"""if(startswith(field, '"'), concat({inside}, regexp_extract(field, r'{_QUOTED}', 2)), field)"""
+    with_quotes = f"transform(regexp_extract_all(concat(',', {line}), r'{_FIELD}', 1), field -> {unquoted})"
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
 def field_value(fields: str, index: str | int) -> str:
-    """The unquoted field at a position counted from 0; null if it is absent or empty."""
-    return f"nullif({unquote(f'get({fields}, {index})')}, '')"
+    """The field at a position counted from 0; null if it is absent or empty."""
+    return f"nullif(get({fields}, {index}), '')"

@@ -47,11 +47,7 @@ def struct(**fields: str) -> str:
 
 
 def inline(structs: Iterable[str]) -> str:
-    """A generator that turns each struct into a row.
-
-    With a single struct it keeps the rows as they are, but no filter is pushed through it. That
-    stops Catalyst from copying a costly expression into every later condition on its result.
-    """
+    """A generator that turns each struct into a row."""
     return f"inline(array({', '.join(structs)}))"
 
 
@@ -69,3 +65,13 @@ def named(**expressions: str) -> list[Column]:
 def with_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns in one projection."""
     return df.withColumns({name: F.expr(value) for name, value in expressions.items()})
+
+
+def compute_once(df: DataFrame, expressions: Mapping[str, str], drop: Iterable[str] = ()) -> DataFrame:
+    """Add columns behind a generator of one row, dropping the columns in ``drop``.
+
+    Catalyst would otherwise copy a costly expression into every later filter on its result, and fuse a
+    long chain of projections into a method that is too large for the JVM to compile.
+    """
+    dropped = ", ".join(map(ident, drop))
+    return df.selectExpr(f"* EXCEPT ({dropped})" if dropped else "*", inline([struct(**expressions)]))

@@ -1,7 +1,8 @@
-"""K-means on Spark, including what MLlib's estimator does not offer.
+"""K-means as DataFrame aggregations.
 
-``KMeans`` cannot start from given centres, leave outliers out or fit several k in one scan. The steps
-here can: each is one scan with map-side sums, and returns one row per centre.
+MLlib's ``KMeans`` cannot start from given centres, leave outliers out, try several starts or fit several
+k at once, and it caches a vector for every row. Here each step is one scan with map-side sums, which
+returns one row per centre and needs no cache.
 """
 
 import math
@@ -9,13 +10,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gaugewatch.functions.draws import uniform
 from gaugewatch.functions.geometry import label_of, least, squared_distance
-from gaugewatch.functions.sql import double, doubles, ident, inline, named, struct, with_columns
+from gaugewatch.functions.sql import compute_once, double, doubles, ident, named
 from gaugewatch.model import ModelError, Point
-from gaugewatch.operators.scaling import assemble_features
 from gaugewatch.operators.scoring import with_nearest
 from gaugewatch.schema import SEED
 
@@ -24,9 +25,11 @@ Layout = Sequence[Point]
 TOLERANCE = 1e-4
 MAX_STEPS = 100
 
-_SKETCH_FACTOR = 4
-_SKETCH_MIN_CENTRES = 16
-_SKETCH_STEPS = 2
+# For points in standard units: small against the gaps between clusters, large enough to fill few cells.
+CELL_WIDTH = 0.5
+
+_MAX_CELLS = 2048
+_STARTS = 12
 
 
 @dataclass(frozen=True)
@@ -131,43 +134,61 @@ def settle(
     return fits
 
 
-def _sketch(points: DataFrame, columns: Sequence[str], size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Summarise the points by up to ``size`` rough centres and the number of points near each."""
-    fitted = KMeans(k=size, seed=seed, maxIter=_SKETCH_STEPS).fit(assemble_features(points.select(*columns), columns))
-    centres = np.array(fitted.clusterCenters())
-    sizes = np.array(fitted.summary.clusterSizes[: len(centres)], dtype=float)
-    return centres[sizes > 0], sizes[sizes > 0]
-
+def _cells(points: DataFrame, columns: Sequence[str], width: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Summarise all points in one scan by the means and weights of at most ``_MAX_CELLS`` grid cells.
 
-def _merge(centres: np.ndarray, sizes: np.ndarray, k: int) -> Layout:
-    """Ward's method: join the two centres whose union adds the least cost, until ``k`` are left."""
-    while len(centres) > k:
-        gaps = ((centres[:, None] - centres[None]) ** 2).sum(axis=2)
-        added_cost = gaps * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
-        np.fill_diagonal(added_cost, np.inf)
-        pair = list(np.unravel_index(added_cost.argmin(), added_cost.shape))
-        joined = np.average(centres[pair], axis=0, weights=sizes[pair])
-        centres = np.vstack([np.delete(centres, pair, axis=0), joined])
-        sizes = np.append(np.delete(sizes, pair), sizes[pair].sum())
-    return sorted(map(tuple, centres.tolist()))
+    If more cells are occupied, priority sampling (Duffield, Lund and Thorup, 2007) keeps every heavy one
+    and lets each light one that is kept stand for those left out.
+    """
+    point = [ident(name) for name in columns]
+    cell = f"xxhash64({', '.join(f'rint({x} / {double(width)}) + 0D' for x in point)})"
+    means = f"array({', '.join(f'sum({x}) / count(*)' for x in point)})"
+    priority = f"count(*) / (1 - {uniform(['cell'], seed, 'cells')})"
+    cells = points.groupBy(*named(cell=cell)).agg(*named(mean=means, n="count(*)", priority=priority))
+    rows = cells.orderBy(F.desc("priority")).take(_MAX_CELLS + 1)
+    if not rows:
+        raise ModelError("there are no readings to fit")
+    floor = rows.pop().priority if len(rows) > _MAX_CELLS else 0
+    return np.array([row.mean for row in rows]), np.array([max(row.n, floor) for row in rows], dtype=float)
+
+
+def _try_start(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, Layout]:
+    """One run of k-means++ over the weighted cells: its cost and centres."""
+    centres, chances = np.empty((0, cells.shape[1])), weights
+    while len(centres) < k and chances.any():
+        centres = np.vstack([centres, random.choice(cells, p=chances / chances.sum())])
+        chances = weights * ((cells[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+    nearest = None
+    for _ in range(MAX_STEPS):
+        previous, nearest = nearest, ((centres**2).sum(axis=1) - 2 * cells @ centres.T).argmin(axis=1)
+        if np.array_equal(previous, nearest):
+            break
+        members = (nearest == np.arange(len(centres))[:, None]) * weights
+        mass = members.sum(axis=1, keepdims=True)
+        centres = np.divide(members @ cells, mass, out=centres, where=mass > 0)
+    return float(weights @ ((cells - centres[nearest]) ** 2).sum(axis=1)), sorted(map(tuple, centres.tolist()))
 
 
 def kmeans_fit_each(
-    points: DataFrame, columns: Sequence[str], ks: Sequence[int], seed: int = SEED, tolerance: float = TOLERANCE
+    points: DataFrame,
+    columns: Sequence[str],
+    ks: Sequence[int],
+    seed: int = SEED,
+    tolerance: float = TOLERANCE,
+    cell_width: float = CELL_WIDTH,
 ) -> list[Fit]:
     """Fit k-means for each of the rising ``ks``; the cost never rises with k.
 
-    Started with only a few centres, k-means readily spends one on a clump of zero-filled readings.
-    MLlib therefore sketches the points with many more centres than wanted, the sketch is merged down
-    to each k, and the merged centres are settled on all points. With fewer than k distinct points
-    there are fewer centres.
+    A single random start readily spends a centre on a clump of zero-filled readings. So many starts are
+    tried on a small summary of the points, and only the best is settled on the points themselves. Points
+    that fill fewer than k cells get fewer centres.
     """
     if min(ks) < 1:
         raise ValueError("k must be at least 1")
-    if points.isEmpty():
-        raise ModelError("there are no readings to fit")
-    sketch = _sketch(points, columns, max(_SKETCH_FACTOR * max(ks), _SKETCH_MIN_CENTRES), seed)
-    fits = settle(points, columns, [_merge(*sketch, k) for k in ks], tolerance)
+    cells, weights = _cells(points, columns, cell_width, seed)
+    random = np.random.default_rng(seed)
+    starts = [min(_try_start(cells, weights, k, random) for _ in range(_STARTS))[1] for k in ks]
+    fits = settle(points, columns, starts, tolerance)
     for index in range(1, len(fits)):
         smaller, larger = fits[index - 1 : index + 1]
         if larger.cost > smaller.cost:
@@ -177,9 +198,16 @@ def kmeans_fit_each(
     return fits
 
 
-def kmeans_fit(points: DataFrame, columns: Sequence[str], k: int, seed: int = SEED, tolerance: float = TOLERANCE) -> Fit:
+def kmeans_fit(
+    points: DataFrame,
+    columns: Sequence[str],
+    k: int,
+    seed: int = SEED,
+    tolerance: float = TOLERANCE,
+    cell_width: float = CELL_WIDTH,
+) -> Fit:
     """Fit k-means. Clusters are numbered by their coordinates, not by the luck of the start."""
-    (fit,) = kmeans_fit_each(points, columns, [k], seed, tolerance)
+    (fit,) = kmeans_fit_each(points, columns, [k], seed, tolerance, cell_width)
     return Fit(tuple(sorted(fit.clusters, key=lambda cluster: cluster.centre)))
 
 
@@ -189,25 +217,21 @@ def silhouettes(points: DataFrame, columns: Sequence[str], fits: Sequence[Fit])
     A point's mean squared distance to a cluster is its squared distance to the cluster's mean plus the
     cluster's spread, so no pairs of points are needed and all fits share one scan.
     """
-    sizes = _per_layout([[cluster.n_kept for cluster in fit.clusters] for fit in fits])
-    spreads = _per_layout([[_spread(cluster) for cluster in fit.clusters] for fit in fits])
     point = [ident(name) for name in columns]
+    spreads = _per_layout([[_spread(cluster) for cluster in fit.clusters] for fit in fits])
     means = _coordinates([fit.means for fit in fits])
-    averages = {f"_to_{at}": f"{squared_distance(point, means[at])} + {spread}" for at, spread in enumerate(spreads)}
+    measured = _assign(points, columns, [fit.centres for fit in fits])
+    averages = [f"_to_{number}" for number in range(len(spreads))]
+    for name, mean, spread in zip(averages, means, spreads):
+        measured = compute_once(measured, {name: f"{squared_distance(point, mean)} + {spread}"})
     numbers = range(len(averages))
-    size = label_of("cluster", numbers, sizes)
-    sides = struct(
-        inside=f"try_divide({label_of('cluster', numbers, list(averages))} * {size}, {size} - 1)",
-        outside=least([f"if(cluster = {at}, NULL, {name})" for at, name in enumerate(averages)]),
-    )
-    assigned = _assign(points, columns, [fit.centres for fit in fits])
+    size = label_of("cluster", numbers, _per_layout([[cluster.n_kept for cluster in fit.clusters] for fit in fits]))
+    sides = {
+        "inside": f"{label_of('cluster', numbers, averages)} / nullif(1 - 1 / {size}, 0)",
+        "outside": least([f"if(cluster = {number}, NULL, {name})" for number, name in enumerate(averages)]),
+    }
     coefficient = "coalesce(try_divide(outside - inside, greatest(outside, inside)), 0D)"
-    totals = (
-        with_columns(assigned, averages)
-        .selectExpr("layout", inline([sides]))
-        .groupBy("layout")
-        .agg(*named(silhouette=f"avg(if(outside IS NULL, NULL, {coefficient}))"))
-    )
+    totals = compute_once(measured, sides).groupBy("layout").agg(*named(mean=f"avg(if(outside IS NULL, NULL, {coefficient}))"))
     found = dict(totals.collect())
     return [found.get(index) for index in range(len(fits))]
 

@@ -10,11 +10,10 @@ from gaugewatch.functions.numbers import is_finite
 from gaugewatch.functions.sql import (
     BEFORE_THIS_ROW,
     UP_TO_THIS_ROW,
+    compute_once,
     ident,
-    inline,
     named,
     over,
-    struct,
     text,
     with_columns,
 )
@@ -40,13 +39,11 @@ def json_decode(messages: DataFrame, features: Sequence[str] = SENSORS, number_t
     """
     texts = with_columns(messages, {"_json": payloads.payload_text("payload")})
     texts = with_columns(texts, {"_json": payloads.unquoted_numbers_only("_json", features)})
-    parsed = texts.selectExpr(
-        "* EXCEPT (_json)", inline([struct(_parsed=payloads.parse_payload("_json", features, number_type))])
-    )
-    closed = f"_parsed.{payloads.CLOSED} IS NOT NULL"
-    fields = (f"if({closed}, _parsed.{name}, NULL) AS {name}" for name in map(ident, ["device_id", *features]))
-    well_formed = f"{closed} OR {payloads.is_empty_object('payload')} AS well_formed"
-    return parsed.selectExpr("* EXCEPT (_parsed)", *fields, well_formed)
+    parsed = with_columns(texts, {"_json": payloads.parse_payload("_json", features, number_type)})
+    closed = f"_json.{payloads.CLOSED} IS NOT NULL"
+    fields = {name: f"if({closed}, _json.{ident(name)}, NULL)" for name in ["device_id", *features]}
+    decoded = compute_once(parsed, {**fields, "_closed": closed}, drop=["_json"])
+    return decoded.selectExpr("* EXCEPT (_closed)", f"_closed OR {payloads.is_empty_object('payload')} AS well_formed")
 
 
 def diagnose_messages(messages: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:

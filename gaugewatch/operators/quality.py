@@ -5,9 +5,8 @@ from datetime import timedelta
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gaugewatch.frames import aggregate_sensors
+from gaugewatch.frames import aggregate_sensors, small_table
 from gaugewatch.functions.numbers import finite_or_null, sample_std
 from gaugewatch.functions.sql import UP_TO_THIS_ROW, double, ident, inline, named, over, struct, text, with_columns
 from gaugewatch.functions.times import micros, micros_between, period_number, seconds_between
@@ -67,18 +66,20 @@ def correlations(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataF
     Sensors that move together weigh several times in the distance. ``corr`` fails on a constant sensor
     in ANSI mode, so the coefficient is put together from its parts.
     """
-
-    def pair(first: str, second: str) -> str:
-        a, b = ident(first), ident(second)
-        x, y = f"if({b} IS NULL, NULL, {a})", f"if({a} IS NULL, NULL, {b})"
-        return struct(
-            sensor_a=text(first),
-            sensor_b=text(second),
-            n_readings=f"count({x})",
-            correlation=f"try_divide(covar_samp({a}, {b}), {sample_std(x)} * {sample_std(y)})",
-        )
-
-    return finite_values(readings, sensors).agg(F.expr(inline(pair(*names) for names in combinations(sensors, 2))))
+    pairs = list(combinations(sensors, 2))
+    values = (struct(pair=str(number), x=ident(a), y=ident(b)) for number, (a, b) in enumerate(pairs))
+    coefficient = f"try_divide(covar_samp(x, y), {sample_std('x')} * {sample_std('y')})"
+    measured = (
+        finite_values(readings, sensors)
+        .selectExpr(inline(values))
+        .where("x IS NOT NULL AND y IS NOT NULL")
+        .groupBy("pair")
+        .agg(*named(n_readings="count(*)", correlation=coefficient))
+    )
+    names = small_table(
+        readings.sparkSession, ((number, *pair) for number, pair in enumerate(pairs)), "pair int, sensor_a string, sensor_b string"
+    )
+    return names.join(measured, "pair", "left").drop("pair").na.fill(0, ["n_readings"])
 
 
 def sensor_drift(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from gaugewatch.functions import times, verdicts
 from gaugewatch.functions.csv_text import field_value, split_fields
 from gaugewatch.functions.numbers import parse_integer, parse_number, zero_if_missing
-from gaugewatch.functions.sql import ident, inline, struct, with_columns
+from gaugewatch.functions.sql import compute_once, ident, with_columns
 from gaugewatch.schema import HISTORY_FIELDS, MONITORED_NUMBERS, SERVING_FIELDS
 
 PROCESSING_TIME = "current_timestamp()"
@@ -70,9 +70,10 @@ def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Empty lines and those with too many fields, usually two lines glued together, are skipped. A short
     line lacks its last fields. Spark's ``DROPMALFORMED`` would drop the short ones too.
     """
-    split = lines.where("line != ''").selectExpr("* EXCEPT (line)", inline([struct(_fields=split_fields("line"))]))
-    fields = (f"{field_value('_fields', index)} AS {ident(name)}" for index, name in enumerate(columns))
-    return split.where(f"size(_fields) <= {len(columns)}").selectExpr("* EXCEPT (_fields)", *fields)
+    split = with_columns(lines.where("line != ''"), {"line": split_fields("line")})
+    fields = {name: field_value("line", index) for index, name in enumerate(columns)}
+    measured = compute_once(split, {**fields, "_width": "size(line)"}, drop=["line"])
+    return measured.where(f"_width <= {len(columns)}").drop("_width")
 
 
 def type_serving_fields(fields: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ no broadcast and no Python worker, and the same functions serve tables and strea
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 
 from gaugewatch.functions.geometry import greatest, label_of, least, squared_distance
 from gaugewatch.functions.numbers import round_hundredths
-from gaugewatch.functions.sql import double, doubles, ident, inline, struct, text, with_columns
+from gaugewatch.functions.sql import compute_once, double, doubles, ident, struct, text, with_columns
 from gaugewatch.functions.verdicts import IS_ANOMALY
 from gaugewatch.model import Detector
 from gaugewatch.operators.prepare import finite_readings, prepare_readings
@@ -19,6 +20,8 @@ from gaugewatch.schema import ANOMALY, ERROR, ERROR_CAUSE, NO_CAUSE, NORMAL, THR
 
 VERDICT = ("cluster", "status", "score", "cause")
 
+_TERMS_AT_ONCE = 28
+
 
 def offset_names(features: Sequence[str]) -> list[str]:
     """The columns that hold a reading's signed offsets from its centre, in standard units."""
@@ -28,13 +31,19 @@ def offset_names(features: Sequence[str]) -> list[str]:
 def with_nearest(df: DataFrame, point: Sequence[str], centres: Sequence[Sequence[str]]) -> DataFrame:
     """Add ``cluster``, the position of the nearest centre (ties: the lowest), and ``distance`` to it.
 
-    Coordinates are expressions. A centre with a null coordinate is never nearest.
+    Coordinates are expressions, and a centre with a null one is never nearest. The centres are compared a
+    few at a time, so that the generated code stays small however many there are.
     """
-    squares = {f"_square_{cluster}": squared_distance(point, centre) for cluster, centre in enumerate(centres)}
-    smallest = least(list(squares))
-    nearest = struct(cluster=label_of(smallest, list(squares), range(len(squares))), distance=f"sqrt({smallest})")
-    measured = with_columns(df.drop("cluster", "distance"), squares)
-    return measured.selectExpr(f"* EXCEPT ({', '.join(squares)})", inline([nearest]))
+    df, best = df.drop("cluster", "distance"), {}
+    for group in batched(enumerate(centres), max(1, _TERMS_AT_ONCE // len(point))):
+        squares = {f"_square_{number}": squared_distance(point, centre) for number, centre in group}
+        candidates = best | {name: str(number) for name, (number, _) in zip(squares, group)}
+        smallest = least(list(candidates))
+        square, cluster = f"_least_{group[0][0]}", f"_nearest_{group[0][0]}"
+        winner = {square: smallest, cluster: label_of(smallest, list(candidates), list(candidates.values()))}
+        df = compute_once(with_columns(df, squares), winner, drop=[*candidates, *best.values()])
+        best = {square: cluster}
+    return df.selectExpr(f"* EXCEPT ({square}, {cluster})", f"{cluster} AS cluster", f"sqrt({square}) AS distance")
 
 
 def kmeans_assign(scaled: DataFrame, model: Detector) -> DataFrame:
@@ -103,13 +112,13 @@ def score_with_choice(
     Every model judges every row, because the arithmetic is cheaper than reading the input again.
     """
     fields = ("distance", *VERDICT)
-    verdicts = [f"_verdict_{index}" for index in range(len(models))]
-    for verdict, model in zip(verdicts, models.values()):
+    for index, model in enumerate(models.values()):
         scored = score_readings(readings, model, threshold)
-        readings = with_columns(scored, {verdict: f"struct({', '.join(fields)})"}).drop(*fields)
-    chosen = label_of("model_name", [text(name) for name in models], verdicts)
-    picked = with_columns(with_columns(readings, {"model_name": choice}), {"_verdict": chosen})
-    return picked.selectExpr(f"* EXCEPT (_verdict, {', '.join(verdicts)})", "_verdict.*")
+        readings = compute_once(scored, {f"_{field}_{index}": field for field in fields}, drop=fields)
+    options = {field: [f"_{field}_{index}" for index in range(len(models))] for field in fields}
+    chosen = {field: label_of("model_name", list(map(text, models)), options[field]) for field in fields}
+    picked = with_columns(with_columns(readings, {"model_name": choice}), chosen)
+    return picked.drop(*chain.from_iterable(options.values()))
 
 
 def anomalies_with_offsets(readings: DataFrame, model: Detector, threshold: float = THRESHOLD) -> DataFrame:

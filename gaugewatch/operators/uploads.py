@@ -8,32 +8,49 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gaugewatch.functions.csv_text import field_value, split_fields, unquote
+from gaugewatch.functions.csv_text import field_value, split_fields
 from gaugewatch.functions.numbers import BOOLEAN_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN, parse_measurement
-from gaugewatch.functions.sql import ident, inline, named, struct, text, with_columns
+from gaugewatch.functions.sql import compute_once, ident, named, text, with_columns
 from gaugewatch.schema import SENSORS
+from gaugewatch.session import parallelism
 
 _DEVICE = "device"
-_BYTE_ORDER_MARK = "﻿"
-_FIRST_LINE = "substring_index(content, '\\n', 1)"
-_DATA_LINES = "array_remove(split(substring(content, length(_first_line) + 2), '\\n'), '')"
+_BLOCK_LINES = 256
 
 
-def _with_header(files: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Add ``header``, its names, and ``positions``: where each of ``columns`` stands, or -1."""
-    lines_ending_in_lf = "replace(coalesce(content, ''), '\\r\\n', '\\n')"
-    files = with_columns(files, {"content": lines_ending_in_lf})
-    files = with_columns(files, {"_first_line": _FIRST_LINE})
-    fields = split_fields(f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM _first_line)")
-    header = f"if(content = '', array(), transform({fields}, field -> trim({unquote('field')})))"
-    files = files.selectExpr("*", inline([struct(header=header)]))
-    positions = f"transform(array({', '.join(map(text, columns))}), name -> int(array_position(header, name)) - 1)"
-    return with_columns(files, {"positions": positions}) if columns else files
+def _with_header(files: DataFrame) -> DataFrame:
+    """Add ``header``, the list of names in the first line. A byte order mark is no part of it."""
+    first_line = r"regexp_replace(substring_index(content, '\n', 1), r'^\uFEFF|\r\z', '')"
+    names = f"transform({split_fields(first_line)}, name -> trim(name))"
+    return compute_once(files, {"header": f"if(content != '', {names}, array())"})
+
+
+def _position(name: str) -> str:
+    """Where the header has this name, counted from 0; -1 if nowhere."""
+    return f"int(array_position(header, {text(name)})) - 1"
+
+
+def _data_lines(headed: DataFrame, **per_file: str) -> DataFrame:
+    """``file_name``, ``line_no`` and ``fields`` for each non-empty line after the header, and ``per_file``.
+
+    A file arrives as one row in one task. Its lines are dealt out in blocks before they are parsed, so a
+    very large file occupies many tasks.
+    """
+    lines = r"slice(split(replace(content, '\r\n', '\n'), '\n'), 2, octet_length(content))"
+    files = compute_once(headed.where("content != ''"), {**per_file, "lines": f"array_remove({lines}, '')"})
+    starts = f"sequence(0, size(lines), {_BLOCK_LINES})"
+    blocks = files.selectExpr(
+        "file_name", *per_file, f"posexplode(transform({starts}, at -> slice(lines, at + 1, {_BLOCK_LINES}))) AS (block, lines)"
+    )
+    dealt = blocks.repartition(parallelism(headed.sparkSession), "file_name", "block")
+    return dealt.selectExpr("*", "posexplode(lines) AS (at, line)").selectExpr(
+        "file_name", *per_file, f"block * {_BLOCK_LINES} + at + 1 AS line_no", f"{split_fields('line')} AS fields"
+    )
 
 
 def rejected_uploads(files: DataFrame) -> DataFrame:
     """The files that publish nothing because their header has no device column, and why."""
-    rejected = _with_header(files).where(f"NOT array_contains(header, '{_DEVICE}')")
+    rejected = _with_header(files).where(f"{_position(_DEVICE)} < 0")
     return rejected.selectExpr("file_name", "if(size(header) = 0, 'empty', 'no_device_column') AS reason", "header")
 
 
@@ -42,35 +59,31 @@ def upload_readings(files: DataFrame, features: Sequence[str] = SENSORS) -> Data
 
     The device id is taken as written. A sensor is a double, or null if it is absent, empty or junk.
     """
-    accepted = _with_header(files, [_DEVICE, *features]).where(f"array_contains(header, '{_DEVICE}')")
-    lines = accepted.selectExpr("file_name", "positions", f"posexplode({_DATA_LINES}) AS (index, line)")
-    lines = with_columns(lines, {"fields": split_fields("line")})
-    picked = (
-        f"{field_value('fields', f'get(positions, {index})')} AS {ident(name)}"
-        for index, name in enumerate(["device_id", *features])
-    )
-    readings = lines.selectExpr("file_name", "index + 1 AS line_no", *picked)
-    return with_columns(readings, {name: parse_measurement(ident(name)) for name in features})
+    accepted = _with_header(files).where(f"{_position(_DEVICE)} >= 0")
+    lines = _data_lines(accepted, positions=f"array({', '.join(map(_position, [_DEVICE, *features]))})")
+    fields = {name: field_value("fields", f"get(positions, {at})") for at, name in enumerate(["device_id", *features])}
+    texts = compute_once(lines, fields, drop=["positions", "fields"])
+    numbers = compute_once(texts, {f"_{name}": parse_measurement(ident(name)) for name in features}, drop=features)
+    return numbers.toDF("file_name", "line_no", "device_id", *features)
 
 
 def validate_uploads(files: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
     """Per file: whether it can be published, the sensors it lacks and its defective lines."""
-    absent = ", ".join(f"if(array_contains(header, {text(name)}), NULL, {text(name)})" for name in features)
-    headers = _with_header(files, [_DEVICE]).selectExpr(
-        "*",
-        inline([struct(device_at="positions[0]", width="size(header)", missing_sensors=f"concat_ws(',', {absent})")]),
-    )
-    lines = headers.selectExpr(
-        "file_name", "device_at", "width", "missing_sensors", f"explode_outer({_DATA_LINES}) AS line"
-    )
-    lines = with_columns(lines, {"fields": split_fields("line")})
-    return lines.groupBy("file_name", *named(accepted="device_at >= 0"), "missing_sensors").agg(
-        *named(
-            n_lines="count(line)",
-            n_ragged="count_if(line IS NOT NULL AND size(fields) != width)",
-            n_without_device=f"count_if(line IS NOT NULL AND {field_value('fields', 'device_at')} IS NULL)",
+    headed = _with_header(files)
+    absent = ", ".join(f"if({_position(name)} < 0, {text(name)}, NULL)" for name in features)
+    verdicts = headed.select("file_name", *named(accepted=f"{_position(_DEVICE)} >= 0", missing_sensors=f"concat_ws(',', {absent})"))
+    counts = (
+        _data_lines(headed, width="size(header)", device_at=_position(_DEVICE))
+        .groupBy("file_name")
+        .agg(
+            *named(
+                n_lines="count(*)",
+                n_ragged="count_if(size(fields) != width)",
+                n_without_device=f"count_if({field_value('fields', 'device_at')} IS NULL)",
+            )
         )
     )
+    return verdicts.join(counts, "file_name", "left").na.fill(0)
 
 
 def infer_upload_types(files: DataFrame) -> DataFrame:
@@ -78,24 +91,18 @@ def infer_upload_types(files: DataFrame) -> DataFrame:
 
     One junk value makes a sensor's column ``string``, which is how a broken gateway shows up.
     """
-    headers = _with_header(files)
-    lines = headers.selectExpr("file_name", "size(header) AS width", f"explode({_DATA_LINES}) AS line")
-    cells = lines.selectExpr("file_name", f"posexplode(slice({split_fields('line')}, 1, width)) AS (index, field)")
-    values = cells.selectExpr("file_name", "index", inline([struct(value=f"trim({unquote('field')})")]))
-    # Integers are doubles too, so the kinds are ordered, with booleans off on their own side.
-    kind = f"""CASE WHEN value RLIKE r'{INTEGER_PATTERN}' THEN 1
-                    WHEN value RLIKE r'{DECIMAL_PATTERN}' OR value = 'NaN' THEN 2
-                    WHEN value RLIKE r'{BOOLEAN_PATTERN}' THEN 0 ELSE 3 END"""
-    kinds = values.where("value != ''").selectExpr("file_name", "index", f"{kind} AS kind")
-    seen = kinds.groupBy("file_name", "index").agg(*named(n="count(*)", narrowest="min(kind)", widest="max(kind)"))
-    columns = headers.selectExpr("file_name", "posexplode(header) AS (index, column_name)")
+    headed = _with_header(files)
+    cells = _data_lines(headed, width="size(header)").selectExpr("file_name", "posexplode(slice(fields, 1, width)) AS (at, value)")
+    # Kinds 1 and 2 are numbers, of which the second includes the first.
+    kind = f"""CASE WHEN value RLIKE r'{DECIMAL_PATTERN}' THEN if(value RLIKE r'{INTEGER_PATTERN}', 1, 2)
+                    WHEN value RLIKE r'{BOOLEAN_PATTERN}' THEN 0
+                    WHEN trim(value) = 'NaN' THEN 2 ELSE 3 END"""
+    kinds = cells.where("trim(value) != ''").selectExpr("file_name", "at", f"{kind} AS kind")
+    seen = kinds.groupBy("file_name", "at").agg(*named(n="count(*)", narrowest="min(kind)", widest="max(kind)"))
+    columns = headed.selectExpr("file_name", "posexplode(header) AS (at, column_name)")
     inferred = """CASE WHEN widest = 0 THEN 'boolean'
                        WHEN narrowest > 0 AND widest = 1 THEN 'integer'
                        WHEN narrowest > 0 AND widest = 2 THEN 'double' ELSE 'string' END"""
-    return columns.join(seen, ["file_name", "index"], "left").selectExpr(
-        "file_name",
-        "index + 1 AS column_no",
-        "column_name",
-        "coalesce(n, 0) AS n_values",
-        f"{inferred} AS inferred_type",
+    return columns.join(seen, ["file_name", "at"], "left").select(
+        "file_name", *named(column_no="at + 1", column_name="column_name", n_values="coalesce(n, 0)", inferred_type=inferred)
     )

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gaugewatch.functions.sql import ident, inline, struct, text
-from gaugewatch.session import shared_folder
+from gaugewatch.session import parallelism, shared_folder
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -36,6 +36,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """At most as many partitions as the session has tasks, without a shuffle.
+
+    Every partition makes a sketch per group and one task merges a group's sketches, so their number must
+    not grow with the data.
+    """
+    return df.coalesce(parallelism(df.sparkSession))
+
+
 def aggregate_sensors(
     df: DataFrame, keys: Sequence[str], sensors: Sequence[str], statistics: Callable[[str], Mapping[str, str]]
 ) -> DataFrame:

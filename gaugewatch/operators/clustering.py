@@ -29,6 +29,8 @@ MAX_STEPS = 100
 CELL_WIDTH = 0.5
 
 _MAX_CELLS = 2048
+_MIN_CELLS_PER_CENTRE = 4
+_REFINEMENTS = (1, 2**6, 2**40)
 _STARTS = 12
 
 
@@ -180,12 +182,15 @@ def kmeans_fit_each(
     """Fit k-means for each of the rising ``ks``; the cost never rises with k.
 
     A single random start readily spends a centre on a clump of zero-filled readings. So many starts are
-    tried on a small summary of the points, and only the best is settled on the points themselves. Points
-    that fill fewer than k cells get fewer centres.
+    tried on a small summary of the points, and only the best is settled on the points themselves. With
+    fewer than k distinct points there are fewer centres.
     """
     if min(ks) < 1:
         raise ValueError("k must be at least 1")
-    cells, weights = _cells(points, columns, cell_width, seed)
+    for finer in _REFINEMENTS:
+        cells, weights = _cells(points, columns, cell_width / finer, seed)
+        if len(cells) >= _MIN_CELLS_PER_CENTRE * max(ks):
+            break
     random = np.random.default_rng(seed)
     starts = [min(_try_start(cells, weights, k, random) for _ in range(_STARTS))[1] for k in ks]
     fits = settle(points, columns, starts, tolerance)

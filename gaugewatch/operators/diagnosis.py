@@ -7,7 +7,7 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionT
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 
-from gaugewatch.frames import aggregate_sensors, materialise
+from gaugewatch.frames import aggregate_sensors, for_sketching, materialise
 from gaugewatch.functions.numbers import finite_or_null
 from gaugewatch.functions.sql import double, ident, text, with_columns
 from gaugewatch.model import Detector
@@ -57,7 +57,10 @@ def fit_fault_classifier(readings: DataFrame, features: Sequence[str] = SENSORS,
     """Learn from the readings that have a ``scenario``. Faults are ranges of sensors, which suits a tree."""
     labelled = readings.where("scenario IS NOT NULL")
     medians = aggregate_sensors(
-        labelled, [], features, lambda x: {"median": f"coalesce(percentile_approx({_usable(x)}, 0.5D, 100), 0D)"}
+        for_sketching(labelled),
+        [],
+        features,
+        lambda x: {"median": f"coalesce(percentile_approx({_usable(x)}, 0.5D, 100), 0D)"},
     )
     typical = dict(medians.collect())
     indexer = StringIndexer(inputCol="scenario", outputCol="_label", stringOrderType="alphabetAsc").fit(labelled)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.frames import small_table
+from gaugewatch.frames import for_sketching, small_table
 from gaugewatch.functions.geometry import least
 from gaugewatch.functions.numbers import is_missing
 from gaugewatch.functions.sql import BEFORE_THIS_ROW, double, doubles, ident, inline, named, over, struct, text, with_columns
@@ -179,7 +179,7 @@ def calibrate_thresholds(readings: DataFrame, model: Detector, rates: Sequence[f
     """The distances at which these shares of ordinary readings would alert, per cluster and (null) overall."""
     quantiles = f"percentile_approx(distance, {doubles(1 - rate for rate in rates)}, {_QUANTILE_ACCURACY})"
     groups = (
-        centroid_distance(finite_readings(readings, model.features), model)
+        for_sketching(centroid_distance(finite_readings(readings, model.features), model))
         .rollup("cluster")
         .agg(*named(n_readings="count(*)", thresholds=quantiles))
     )

@@ -7,6 +7,7 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 
+from gaugewatch.frames import for_sketching
 from gaugewatch.functions.numbers import finite_or_null, is_missing
 from gaugewatch.functions.sql import double, inline, named, struct
 from gaugewatch.functions.times import period_start, utc_day, whole_seconds
@@ -58,7 +59,7 @@ def active_devices(history: DataFrame) -> DataFrame:
     """
     device = "xxhash64(device_id)"
     hours = (
-        drop_missing_device(history)
+        for_sketching(drop_missing_device(history))
         .groupBy(*named(hour=period_start("timestamp", timedelta(hours=1))))
         .agg(
             *named(

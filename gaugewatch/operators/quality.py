@@ -6,7 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from gaugewatch.frames import aggregate_sensors, small_table
+from gaugewatch.frames import aggregate_sensors, for_sketching, small_table
 from gaugewatch.functions.numbers import finite_or_null, sample_std
 from gaugewatch.functions.sql import UP_TO_THIS_ROW, double, ident, inline, named, over, struct, text, with_columns
 from gaugewatch.functions.times import micros, micros_between, period_number, seconds_between
@@ -47,7 +47,7 @@ def quality_profile(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> Da
 def operating_ranges(readings: DataFrame, sensors: Sequence[str] = CONTINUOUS_SENSORS) -> DataFrame:
     """Per device and sensor, estimates of the 1st, 50th and 99th percentile from mergeable sketches."""
     sketched = aggregate_sensors(
-        finite_values(drop_missing_device(readings), sensors),
+        for_sketching(finite_values(drop_missing_device(readings), sensors)),
         ["device_id"],
         sensors,
         lambda x: {

@@ -13,11 +13,13 @@ from gaugewatch.sources import partitions
 _ROWS_PER_TASK = 8_000_000
 _MIN_ROWS_PER_TASK = 100
 
-# A folder name has at most 255 bytes, and Spark writes a special character as three. It also turns an
-# empty id into null. An id that would not survive is kept in the files, and its folder gets a digest.
-_FITS_FOLDER = """device_id IS NULL OR (
+# A folder name has at most 255 bytes, of which Spark spends three on a special character, and no zero byte.
+# Spark also reads some names as null or skips them. One such id must not stop the scorer for good, so it is
+# kept inside the files and its folder is named by a digest.
+_FITS_FOLDER = r"""device_id IS NULL OR (
     device_id NOT IN ('', '__HIVE_DEFAULT_PARTITION__')
-    AND (octet_length(device_id) <= 80 OR octet_length(device_id) + 2 * regexp_count(device_id, r'[^\\w.-]') <= 240)
+    AND NOT contains(device_id, chr(0)) AND NOT endswith(device_id, '._COPYING_')
+    AND (octet_length(device_id) <= 80 OR octet_length(device_id) + 2 * regexp_count(device_id, r'[^\w.-]') <= 240)
 )"""
 _FOLDER_COLUMNS = {
     "device_id": f"if({_FITS_FOLDER}, device_id, concat('sha256-', sha2(device_id, 256)))",

@@ -17,7 +17,7 @@ NOW = datetime(2025, 3, 15, tzinfo=timezone.utc)
 
 BUSY = "busy"
 ODD_IDS = ["a", "A", "a ", " a", "007", "7", "", None, "x,y", 'q"r', "é/=%41", "#", "null", "z" * 300, ":" * 90, "\\N"]
-UNWRITABLE_IN_A_LINE = ["l\nf", "c\rr", "__HIVE_DEFAULT_PARTITION__"]
+UNWRITABLE_IN_A_LINE = ["l\nf", "c\r\n", " ", "n\0l", "x._COPYING_", "__HIVE_DEFAULT_PARTITION__"]
 
 MEAN = [0.0044, 58.0, 0.5, 0.0073, 0.1, 0.019, 23.0]
 STD = [0.0011, 12.5, 0.5, 0.0014, 0.3, 0.004, 4.0]

@@ -73,6 +73,11 @@ def test_more_occupied_cells_than_the_summary_holds(spark):
     assert [cluster.n_kept for cluster in fit.clusters] == [4000] * 3
 
 
+def test_points_closer_than_a_cell_still_get_k_centres(spark):
+    fit = clustering.kmeans_fit(small_table(spark, [[0.0], [1e-5], [2e-5], [2e-5]], "a double"), "a", 3)
+    assert [cluster.n_kept for cluster in fit.clusters] == [1, 1, 2]
+
+
 def test_equal_readings_give_one_centre_and_none_give_an_error(spark):
     same = small_table(spark, [(0.1, 5.0)] * 9, "a double, b double").repartition(4)
     model, fit = fit_detector(same, features=["a", "b"])

@@ -30,9 +30,13 @@ def double(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
+def array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
 def doubles(values: Iterable[float | None]) -> str:
     """An array of double literals."""
-    return f"array({', '.join(map(double, values))})"
+    return array(map(double, values))
 
 
 def instant(moment: datetime) -> str:
@@ -48,7 +52,7 @@ def struct(**fields: str) -> str:
 
 def inline(structs: Iterable[str]) -> str:
     """A generator that turns each struct into a row."""
-    return f"inline(array({', '.join(structs)}))"
+    return f"inline({array(structs)})"
 
 
 def over(partition: Iterable[str], order: Iterable[str] = (), frame: str = "") -> str:

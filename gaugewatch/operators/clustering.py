@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.functions.draws import uniform
-from gaugewatch.functions.geometry import label_of, least, squared_distance
-from gaugewatch.functions.sql import compute_once, double, doubles, ident, named
+from gaugewatch.functions.geometry import grid_cell, label_of, least, squared_distance
+from gaugewatch.functions.sql import array, compute_once, double, doubles, ident, named
 from gaugewatch.model import ModelError, Point
 from gaugewatch.operators.scoring import with_nearest
 from gaugewatch.schema import SEED
@@ -93,7 +93,7 @@ def _assign(points: DataFrame, columns: Sequence[str], layouts: Sequence[Layout]
 
 def measure(points: DataFrame, columns: Sequence[str], layouts: Sequence[Layout], radius: float = math.inf) -> list[Fit]:
     """Assign every point under each layout, in one scan. Points at ``radius`` or beyond are trimmed."""
-    sums = f"array({', '.join(f'sum({ident(name)})' for name in columns)})"
+    sums = array(f"sum({ident(name)})" for name in columns)
     totals = (
         _assign(points, columns, layouts)
         .groupBy("layout", "cluster", *named(kept=f"distance < {double(radius)}"))
@@ -143,10 +143,9 @@ def _cells(points: DataFrame, columns: Sequence[str], width: float, seed: int) -
     and lets each light one that is kept stand for those left out.
     """
     point = [ident(name) for name in columns]
-    cell = f"xxhash64({', '.join(f'rint({x} / {double(width)}) + 0D' for x in point)})"
-    means = f"array({', '.join(f'sum({x}) / count(*)' for x in point)})"
+    means = array(f"sum({x}) / count(*)" for x in point)
     priority = f"count(*) / (1 - {uniform(['cell'], seed, 'cells')})"
-    cells = points.groupBy(*named(cell=cell)).agg(*named(mean=means, n="count(*)", priority=priority))
+    cells = points.groupBy(*named(cell=grid_cell(point, width))).agg(*named(mean=means, n="count(*)", priority=priority))
     rows = cells.orderBy(F.desc("priority")).take(_MAX_CELLS + 1)
     if not rows:
         raise ModelError("there are no readings to fit")

@@ -1,50 +1,55 @@
 """A scaler and two centres for every device, so that each is judged against its own behaviour.
 
-No device's readings are ever gathered in one place. Every step joins the readings to their device's
-current model and sums them map-side, so the busiest device is spread over as many tasks as its rows.
+A device with few enough readings is fitted in one task. A busier one is never gathered in one place: its
+centres are found on a summary of its readings, then settled by scans that sum the readings map-side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.frames import materialise
-from gaugewatch.functions.geometry import squared_distance
+from gaugewatch.functions.geometry import grid_cell, squared_distance
 from gaugewatch.functions.numbers import sample_std
-from gaugewatch.functions.sql import double, ident, named, struct, text, with_columns
+from gaugewatch.functions.sql import array, double, ident, named, text, with_columns
+from gaugewatch.operators.clustering import CELL_WIDTH, MAX_STEPS
 from gaugewatch.operators.monitor import drop_missing_device
+from gaugewatch.operators.ordering import top_per_group
 from gaugewatch.operators.prepare import finite_readings
 from gaugewatch.operators.scaling import scaled_names
 from gaugewatch.schema import SENSORS
+from gaugewatch.session import parallelism
 
-DEVICE_MODEL_SCHEMA = (
-    "device_id string, n_readings bigint, mean array<double>, std array<double>, "
-    "centres array<array<double>>, sizes array<bigint>"
-)
+_SCALER_SCHEMA = "device_id string, n_readings bigint, mean array<double>, std array<double>"
+_CENTRES_SCHEMA = "centres array<array<double>>, sizes array<bigint>"
+DEVICE_MODEL_SCHEMA = f"{_SCALER_SCHEMA}, {_CENTRES_SCHEMA}"
 
 # A model takes a few hundred bytes, so this many fit in some tens of megabytes.
 BROADCAST_DEVICES = 100_000
 
+# One task may get an even share of the readings, but within these bounds.
+_TASK_ROWS = (50_000, 1_000_000)
+_LOCAL_STEPS = 1000
 _TOLERANCE = 0.02
-_MAX_STEPS = 100
 
 
-def _array(values) -> str:
-    return f"array({', '.join(values)})"
-
-
-def _fleet_size(models: DataFrame) -> tuple[int, int]:
+def fleet_size(models: DataFrame) -> tuple[int, int]:
     """The number of devices, and of their readings."""
     return tuple(models.agg(*named(devices="count(*)", readings="coalesce(sum(n_readings), 0)")).first())
 
 
-def join_models(readings: DataFrame, models: DataFrame, size: tuple[int, int], limit: int = BROADCAST_DEVICES) -> DataFrame:
+def join_models(
+    readings: DataFrame, models: DataFrame, size: tuple[int, int], limit: int = BROADCAST_DEVICES
+) -> DataFrame:
     """Put each device's model beside its readings, broadcasting no more than ``limit`` models.
 
-    A larger fleet is split. At most ``limit`` devices can each have a ``limit``-th of the readings, and
-    these are broadcast. The others are too small to overload a task and are joined by a shuffle.
+    ``size`` is at least the models' ``fleet_size``. Of a larger fleet, at most ``limit`` devices can each
+    have a ``limit``-th of the readings, and these are broadcast. The others are too small to overload a
+    task and are joined by a shuffle.
     """
     devices, total = size
     if devices <= limit:
@@ -63,85 +68,113 @@ def _standardise(joined: DataFrame, features: Sequence[str]) -> DataFrame:
     return with_columns(joined, units)
 
 
-def _side(condition: str, point: Sequence[str]) -> str:
-    """Aggregate: the number and the sum of the readings on one side of a split."""
-    return struct(n=f"count_if({condition})", total=_array(f"sum(if({condition}, {z}, 0D))" for z in point))
-
+def _squares(point: Sequence[str], column: str, clusters: Iterable[int] = (0, 1)) -> list[str]:
+    """The squared distances from a point to the centres in an array column."""
+    axes = range(len(point))
+    return [squared_distance(point, [f"get(get({column}, {at}), {axis})" for axis in axes]) for at in clusters]
 
-# A device's readings sum to zero in its own units, so one side of a split determines the other.
-_SPLIT_CENTRES = (
-    "array(transform(side.total, sum -> try_divide(-sum, n_readings - side.n)), "
-    "transform(side.total, sum -> try_divide(sum, side.n)))"
-)
 
+def _fit_in_tasks(points: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Two-means over each device's weighted points, of which there is a bounded number.
 
-def _best_sensor_splits(points: DataFrame, scalers: DataFrame, point: Sequence[str]) -> DataFrame:
-    """Per device, the ``side`` of the one sensor whose split at its mean lowers the cost most.
-
-    Starting there is repeatable, and the end can be no worse than a split by any on-off sensor.
+    It starts from the best split along a sensor or the main axis. That is repeatable, and the end can be
+    no worse than a split by any on-off sensor.
     """
-    sides = points.groupBy("device_id").agg(*named(sides=_array(_side(f"{z} > 0", point) for z in point)))
-    gain = "try_divide(aggregate(side.total, 0D, (sum, x) -> sum + x * x), double(side.n) * (n_readings - side.n))"
-    best = f"array_max(transform(sides, side -> {struct(gain=f'coalesce({gain}, 0D)', side='side')}))"
-    return scalers.join(sides, "device_id").selectExpr(*scalers.columns, f"{best}.side AS side")
+
+    def fit(table: pa.Table) -> pa.Table:
+        values = np.column_stack([table[name].to_numpy() for name in columns])
+        weights = table["weight"].to_numpy()
+        weighted = values * weights[:, None]
+
+        def means(second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            sides = np.stack([~second, second])
+            sizes = sides @ weights
+            return sides @ weighted / sizes[:, None], sizes
+
+        main_axis = np.linalg.eigh(values.T @ weighted).eigenvectors[:, -1]
+        splits = (axis > np.average(axis, weights=weights) for axis in (*values.T, values @ main_axis))
+        starts = [means(second) for second in splits if second.any() and not second.all()]
+        whole = np.zeros((1, len(columns))), weights.sum(keepdims=True)
+        centres, sizes = max(starts, key=lambda start: start[1] @ (start[0] ** 2).sum(axis=1), default=whole)
+        for _ in range(_LOCAL_STEPS if starts else 0):
+            previous = centres
+            centres, sizes = means((values - previous.mean(axis=0)) @ (previous[1] - previous[0]) > 0)
+            if np.array_equal(centres, previous):
+                break
+        return pa.table({"device_id": table["device_id"][:1], "centres": [centres.tolist()], "sizes": [sizes.tolist()]})
+
+    return points.groupBy("device_id").applyInArrow(fit, f"device_id string, {_CENTRES_SCHEMA}")
+
+
+def _heaviest_cells(points: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
+    point = [ident(name) for name in columns]
+    cells = points.groupBy("device_id", *named(cell=grid_cell(point, CELL_WIDTH))).agg(
+        *named(weight="count(*)", **{name: f"avg({ident(name)})" for name in columns})
+    )
+    return top_per_group(cells, ["device_id"], ["weight DESC", "cell"], limit).select("device_id", "weight", *point)
+
+
+def _settle(models: DataFrame, points_of: Callable[..., DataFrame], columns: Sequence[str]) -> list[DataFrame]:
+    """Move two centres per device to the means of all its readings. A settled device leaves the loop."""
+    point = [ident(name) for name in columns]
+    first, second = _squares(point, "centres")
+    # A device's readings sum to zero in its own units, so the sum of one cluster gives that of the other.
+    totals = named(n="count_if(is_second)", total=array(f"sum(if(is_second, {z}, 0D))" for z in point))
+    sizes = "array(n_readings - n, n)"
+    means = array(f"transform(total, x -> try_divide({side}))" for side in ("-x, n_readings - n", "x, n"))
+    drifts = (_squares([f"means[{at}][{axis}]" for axis in range(len(point))], "centres", [at])[0] for at in (0, 1))
+    moving = f"n BETWEEN 1 AND n_readings - 1 AND greatest({', '.join(drifts)}) > {double(_TOLERANCE**2)}"
+    settled = []
+    for steps_left in reversed(range(MAX_STEPS)):
+        size = fleet_size(models)
+        if not size[0]:
+            break
+        sides = with_columns(points_of(models, size), {"is_second": f"{second} < {first}"}).groupBy("device_id")
+        measured = with_columns(models.join(sides.agg(*totals), "device_id"), {"sizes": sizes, "means": means})
+        measured = materialise(with_columns(measured, {"moving": moving if steps_left else "false"}))
+        settled.append(measured.where("NOT moving").select(*models.columns))
+        models = with_columns(measured.where("moving"), {"centres": "means"}).select(*models.columns)
+    return settled
 
 
 def fit_device_models(
     readings: DataFrame,
     features: Sequence[str] = SENSORS,
-    tolerance: float = _TOLERANCE,
-    max_steps: int = _MAX_STEPS,
+    task_rows: int | None = None,
     broadcast_limit: int = BROADCAST_DEVICES,
 ) -> DataFrame:
     """One model per device, as ``DEVICE_MODEL_SCHEMA``; a device whose readings are all equal has one centre.
 
-    A device leaves the loop once its centres lie within ``tolerance`` of the means of their readings.
+    No task receives more than ``task_rows`` rows of one device.
     """
-    rows = finite_readings(drop_missing_device(readings), features).select("device_id", *map(ident, features))
-    point = [ident(name) for name in scaled_names(features)]
-    scalers = materialise(
-        rows.groupBy("device_id").agg(
-            *named(
-                n_readings="count(*)",
-                mean=_array(f"avg({ident(name)})" for name in features),
-                std=_array(f"coalesce({sample_std(ident(name))}, 0D)" for name in features),
-            )
-        )
+    sensors, columns = [ident(name) for name in features], scaled_names(features)
+    rows = finite_readings(drop_missing_device(readings), features).select("device_id", *sensors)
+    statistics = named(
+        n_readings="count(*)",
+        mean=array(f"avg({x})" for x in sensors),
+        std=array(f"coalesce({sample_std(x)}, 0D)" for x in sensors),
     )
-    keep = scalers.columns
+    scalers = materialise(rows.groupBy("device_id").agg(*statistics))
+    fleet = fleet_size(scalers)
+    task_rows = task_rows or int(np.clip(fleet[1] / parallelism(rows.sparkSession), *_TASK_ROWS))
 
-    def points_of(models: DataFrame, size: tuple[int, int]) -> DataFrame:
+    def points_of(models: DataFrame, size: tuple[int, int] = fleet) -> DataFrame:
         return _standardise(join_models(rows, models, size, broadcast_limit), features)
 
-    split = materialise(_best_sensor_splits(points_of(scalers, _fleet_size(scalers)), scalers, point))
-    divisible = "side.n BETWEEN 1 AND n_readings - 1"
-    origin = f"array(array_repeat(0D, {len(features)}))"
-    done = [split.where(f"NOT {divisible}").selectExpr(*keep, f"{origin} AS centres", "array(n_readings) AS sizes")]
-    moving = split.where(divisible).selectExpr(*keep, f"{_SPLIT_CENTRES} AS centres")
-
-    def coordinates(column: str, cluster: int) -> list[str]:
-        return [f"get(get({column}, {cluster}), {at})" for at in range(len(features))]
-
-    first, second = (squared_distance(point, coordinates("centres", cluster)) for cluster in (0, 1))
-    drifts = (squared_distance(coordinates("centres", cluster), coordinates("means", cluster)) for cluster in (0, 1))
-    close_enough = f"greatest({', '.join(drifts)}) <= {double(tolerance**2)}"
-    for step in range(1, max_steps + 1):
-        size = _fleet_size(moving)
-        if not size[0]:
-            break
-        assigned = with_columns(points_of(moving, size), {"is_second": f"{second} < {first}"})
-        sides = assigned.groupBy("device_id").agg(*named(side=_side("is_second", point)))
-        measured = materialise(with_columns(moving.join(sides, "device_id"), {"means": _SPLIT_CENTRES}))
-        settled = f"({close_enough} OR NOT {divisible})" if step < max_steps else "true"
-        done.append(measured.where(settled).selectExpr(*keep, "centres", "array(n_readings - side.n, side.n) AS sizes"))
-        moving = measured.where(f"NOT {settled}").selectExpr(*keep, "means AS centres")
-    return reduce(DataFrame.unionByName, done)
+    small, busy = scalers.where(f"n_readings <= {task_rows}"), scalers.where(f"n_readings > {task_rows}")
+    whole = points_of(small).selectExpr("device_id", "1L AS weight", *map(ident, columns))
+    fitted = [small.join(_fit_in_tasks(whole, columns), "device_id")]
+    if not busy.isEmpty():
+        started = materialise(busy.join(_fit_in_tasks(_heaviest_cells(points_of(busy), columns, task_rows), columns), "device_id"))
+        fitted.append(started.where("size(centres) = 1"))
+        fitted += _settle(started.where("size(centres) = 2"), points_of, columns)
+    return reduce(DataFrame.unionByName, fitted)
 
 
 def describe_device_models(models: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
     """One row per device, cluster and sensor."""
     clusters = models.selectExpr("*", "posexplode(centres) AS (cluster, point)")
-    return clusters.selectExpr("*", f"posexplode({_array(map(text, features))}) AS (at, sensor)").selectExpr(
+    return clusters.selectExpr("*", f"posexplode({array(map(text, features))}) AS (at, sensor)").selectExpr(
         "device_id",
         "cluster",
         "sensor",

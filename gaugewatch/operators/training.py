@@ -15,7 +15,7 @@ from gaugewatch.operators.scoring import centroid_distance
 from gaugewatch.schema import CLUSTERS, SEED, SENSORS, THRESHOLD, ddl
 
 # Comparing values of k needs less precise centres than a model that goes into service.
-_COMPARISON_TOLERANCE = 0.02
+_COMPARISON_TOLERANCE = 0.04
 
 
 def _standardise(readings: DataFrame, features: Sequence[str]) -> tuple[Scaler, DataFrame]:

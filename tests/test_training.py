@@ -141,8 +141,11 @@ def test_every_device_gets_settled_centres(spark, folder):
     assert_device_models(by_hand.frame(training.train_per_device_detectors(spark, folder)), folder)
 
 
-def test_a_fleet_too_large_to_broadcast_gets_them_too(spark, awkward):
-    models = fit_device_models(readings(spark, awkward), broadcast_limit=4)
+@pytest.mark.parametrize("task_rows, broadcast_limit", [(10, 1000), (100, 4)])
+def test_so_do_devices_too_busy_for_one_task_and_fleets_too_large_to_broadcast(
+    spark, awkward, task_rows, broadcast_limit
+):
+    models = fit_device_models(readings(spark, awkward), task_rows=task_rows, broadcast_limit=broadcast_limit)
     assert_device_models(by_hand.frame(describe_device_models(models)), awkward)
 
 

@@ -4,7 +4,7 @@ INFINITY = "double('inf')"
 
 # Spark's cast alone would also take "1d", "0x1p3" and "infinity".
 INTEGER_PATTERN = r"^ *[+-]?\d+ *\z"
-DECIMAL_PATTERN = r"^ *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
+DECIMAL_PATTERN = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 BOOLEAN_PATTERN = r"(?i)^ *(?:true|false) *\z"
 
 

@@ -1,6 +1,7 @@
 """Keep the stored tables small, complete and current.
 
-Each job can be stopped at any point and run again. None may share its dates with a running scorer.
+Each job can be stopped at any point and run again. One that rewrites rows gives up with a
+``ConcurrentWriteError`` if a scorer has added to them in the meantime.
 """
 
 import logging
@@ -19,26 +20,32 @@ from gaugewatch.operators.monitor import BY_SEQ
 from gaugewatch.operators.prepare import name_device
 from gaugewatch.operators.scoring import rescore
 from gaugewatch.schema import HISTORY_FIELDS, THRESHOLD
+from gaugewatch.sources.folders import Check
 from gaugewatch.sources.history import history_dates, history_sink, read_history, replace_history_dates
-from gaugewatch.sources.partitions import read_partitions, replace_partitions
-from gaugewatch.sources.serving import read_serving, replace_serving
+from gaugewatch.sources.partitions import read_partitions, replace_partitions, watch_partitions
+from gaugewatch.sources.serving import read_serving, replace_serving, watch_serving
 from gaugewatch.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
 
 
-def _dates_before(spark: SparkSession, path: str, before: str | None) -> list[str]:
-    return [day for day in history_dates(spark, path) if before is None or day < before]
+def _open_dates(spark: SparkSession, path: str, since: str, before: str | None) -> tuple[DataFrame, Check]:
+    """The rows of a range of dates, and a check that none have been added to them since."""
+    dates = {day for day in history_dates(spark, path) if since <= day and (before is None or day < before)}
+    unchanged = watch_partitions(spark, path, dates)
+    return read_history(spark, path, dates), unchanged
 
 
-def write_compacted(history: DataFrame, path: str) -> None:
+def write_compacted(history: DataFrame, path: str, unchanged: Check | None = None) -> None:
     """Make these rows, without exact repeats and in few files per folder, the content of their dates."""
-    replace_history_dates(history.select(*HISTORY_FIELDS).distinct(), path, n_rows=history.count())
+    rows = history.select(*HISTORY_FIELDS).distinct()
+    replace_history_dates(rows, path, n_rows=history.count(), unchanged=unchanged)
 
 
 def compact_history(spark: SparkSession, path: str, before: str | None = None, since: str = "") -> None:
     """Rewrite the many small appends of the dates from ``since`` and before ``before``, by default all."""
-    write_compacted(read_history(spark, path, [day for day in _dates_before(spark, path, before) if day >= since]), path)
+    history, unchanged = _open_dates(spark, path, since, before)
+    write_compacted(history, path, unchanged)
 
 
 def expire_history(spark: SparkSession, path: str, before: str) -> dict[str, int]:
@@ -46,13 +53,13 @@ def expire_history(spark: SparkSession, path: str, before: str) -> dict[str, int
 
     Newer dates are not even listed, and an old date with nothing to remove is not rewritten.
     """
-    old = read_history(spark, path, _dates_before(spark, path, before))
-    days = old.groupBy("date").agg(*named(kept=f"count_if({IS_PACKED_ANOMALY})", total="count(*)")).where("kept < total")
-    expiring = days.collect()
+    old, unchanged = _open_dates(spark, path, "", before)
+    days = old.groupBy("date").agg(*named(kept=f"count_if({IS_PACKED_ANOMALY})", total="count(*)"))
+    expiring = days.where("kept < total").collect()
     removed = {day.date: day.total - day.kept for day in expiring}
     if removed:
         anomalies = old.where(old.date.isin(list(removed))).where(IS_PACKED_ANOMALY)
-        replace_history_dates(anomalies, path, removed, sum(day.kept for day in expiring))
+        replace_history_dates(anomalies, path, removed, sum(day.kept for day in expiring), unchanged)
     log.info("removed %d rows from %d dates", sum(removed.values()), len(removed))
     return removed
 
@@ -68,8 +75,9 @@ def repair_history(served: DataFrame, path: str, order_by: Sequence[str] = BY_SE
 
 def rescore_serving(spark: SparkSession, path: str, model: Detector, threshold: float = THRESHOLD) -> DataFrame:
     """Replace the serving table's verdicts. Returns the new rows with ``old_status`` and ``changed``."""
+    unchanged = watch_serving(spark, path)
     rescored = rescore(read_serving(spark, path), model, threshold)
-    replace_serving(rescored, path)
+    replace_serving(rescored, path, unchanged)
     return rescored.selectExpr("*", "NOT old_status <=> status AS changed")
 
 

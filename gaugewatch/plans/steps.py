@@ -58,20 +58,21 @@ def json_decode(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(*MESSAGE_POSITION, "well_formed", "device_id", *SENSORS)
 
 
+def _envelopes(received: DataFrame) -> DataFrame:
+    return received.selectExpr(*MESSAGE_POSITION, "broker_ts", "sha2(payload, 256) AS payload_sha256")
+
+
 def message_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """The training readings, published to a topic of files and decoded from it again."""
+    """The envelope of every message, after it has been published to another topic."""
     topic = topics.Topic(topics.FILES, work_folder(spark, "topic"))
-    envelope = ("0L AS partition_id", "reading_id AS msg_offset", "current_timestamp() AS broker_ts", "payload")
-    topics.message_sink(messages.json_encode(reading_projection(spark, folder)).selectExpr(*envelope), topic)
-    decoded = messages.json_decode(spark.read.parquet(topic.location), number_type="double")
-    return decoded.selectExpr("msg_offset AS reading_id", "device_id", *SENSORS)
+    topics.message_sink(table(spark, folder, "sensor_messages"), topic)
+    return _envelopes(spark.read.parquet(topic.location))
 
 
 def message_source(spark: SparkSession, folder: str) -> DataFrame:
     """The envelope of every message, as a subscriber to the topic receives it."""
     received = topics.message_source(spark, topics.Topic.parse(path_of(folder, "sensor_messages")))
-    envelopes = received.selectExpr(*MESSAGE_POSITION, "broker_ts", "sha2(payload, 256) AS payload_sha256")
-    return running.drain(envelopes, work_folder(spark, "received"))
+    return running.drain(_envelopes(received), work_folder(spark, "received"))
 
 
 def stream_replay(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,10 +32,10 @@ FILL_MISSING = f"SELECT * REPLACE ({each(zero('{x}') + ' AS {x}', CONTINUOUS_SEN
 
 JSON_DECODE = f"SELECT partition_id, msg_offset, well_formed, device_id, {SENSOR_COLUMNS} FROM {decoded()}"
 
-MESSAGE_SINK = READING_PROJECTION
-
 MESSAGE_SOURCE = "SELECT partition_id, msg_offset, broker_ts, sha256(payload) AS payload_sha256 FROM sensor_messages"
 
+MESSAGE_SINK = MESSAGE_SOURCE
+
 STREAM_REPLAY = "FROM train_readings"
 
 ASSEMBLE_FEATURES = f"""

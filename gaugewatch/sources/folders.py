@@ -1,7 +1,7 @@
 """Folder operations on the file system that a path belongs to."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 _STAGING = "_staging"
 
 Writer = Callable[[str], None]
+Check = Callable[[], None]
 
 
 def _locate(spark: SparkSession, path: str):
@@ -50,19 +51,44 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def staging_folder(parent: str) -> str:
-    """An unused, hidden path from which folders can be moved into ``parent``."""
-    return f"{parent}/{_STAGING}/{uuid.uuid4().hex}"
+class ConcurrentWriteError(RuntimeError):
+    """A table changed while a job was rewriting it. Nothing was replaced, and the job can run again."""
+
+
+def watch(spark: SparkSession, paths: Iterable[str]) -> Check:
+    """Returns a check that fails if files have been added to or removed from these folders since now."""
+
+    def size_of(path: str) -> tuple[int, int] | None:
+        files, location = _locate(spark, path)
+        summary = files.getContentSummary(location) if files.exists(location) else None
+        return summary and (summary.getFileCount(), summary.getLength())
+
+    before = {path: size_of(path) for path in paths}
+
+    def check() -> None:
+        if changed := [path for path, size in before.items() if size_of(path) != size]:
+            raise ConcurrentWriteError(f"written to in the meantime: {', '.join(changed)}")
+
+    return check
 
 
 class OwnFolder:
-    """A folder that this run has written, and the only kind that can be removed."""
+    """A folder that this run has written, which is the only kind that the library removes.
 
-    def __init__(self, spark: SparkSession, path: str, write: Writer) -> None:
-        self._spark, self.path = spark, path
-        staged = staging_folder(path.rpartition("/")[0])
-        write(staged)
-        move(spark, staged, path)
+    It starts at a hidden place under ``parent``, from where it or its parts can be moved into sight.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, write: Writer) -> None:
+        self._spark, self.path = spark, f"{parent}/{_STAGING}/{uuid.uuid4().hex}"
+        try:
+            write(self.path)
+        except Exception:
+            self.remove()
+            raise
+
+    def move_to(self, target: str) -> None:
+        move(self._spark, self.path, target)
+        self.path = target
 
     def remove(self) -> None:
         files, location = _locate(self._spark, self.path)
@@ -74,4 +100,19 @@ def write_once(spark: SparkSession, path: str, write: Writer) -> OwnFolder | Non
 
     That makes a step safe to repeat after a failure.
     """
-    return None if exists(spark, path) else OwnFolder(spark, path, write)
+    if exists(spark, path):
+        return None
+    written = OwnFolder(spark, path.rpartition("/")[0], write)
+    written.move_to(path)
+    return written
+
+
+def checked(write: Writer, check: Check | None) -> Writer:
+    """A writer that runs a check from ``watch`` once it has written."""
+
+    def write_and_check(path: str) -> None:
+        write(path)
+        if check:
+            check()
+
+    return write_and_check

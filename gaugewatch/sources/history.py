@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.functions.sql import with_columns
 from gaugewatch.schema import HISTORY_SCHEMA
-from gaugewatch.sources import partitions
+from gaugewatch.sources import folders, partitions
 
 _ROWS_PER_TASK = 8_000_000
 _MIN_ROWS_PER_TASK = 100
@@ -52,9 +52,16 @@ def history_sink(rows: DataFrame, path: str, n_rows: int | None = None) -> None:
     _write(rows, path, n_rows)
 
 
-def replace_history_dates(rows: DataFrame, path: str, dates: Collection[str] = (), n_rows: int | None = None) -> None:
-    """Make ``rows`` the whole content of their dates, and empty any other of ``dates``."""
-    partitions.replace_partitions(rows.sparkSession, path, lambda staged: _write(rows, staged, n_rows), dates)
+def replace_history_dates(
+    rows: DataFrame,
+    path: str,
+    dates: Collection[str] = (),
+    n_rows: int | None = None,
+    unchanged: folders.Check | None = None,
+) -> None:
+    """Make ``rows`` the whole content of their dates and empty any other of ``dates``, if ``unchanged`` passes."""
+    write = folders.checked(lambda staged: _write(rows, staged, n_rows), unchanged)
+    partitions.replace_partitions(rows.sparkSession, path, write, dates)
 
 
 def history_dates(spark: SparkSession, path: str) -> list[str]:

@@ -55,21 +55,27 @@ def finish_replacing(spark: SparkSession, path: str) -> None:
         folders.move(spark, f"{path}/{_ASIDE}/{name}", target)
 
 
+def watch_partitions(spark: SparkSession, path: str, values: Collection[str]) -> folders.Check:
+    """Call this before reading partitions in order to replace them, and run its check before replacing."""
+    finish_replacing(spark, path)
+    return folders.watch(spark, (f"{path}/{name}" for value, name in _names(spark, path).items() if value in values))
+
+
 def replace_partitions(spark: SparkSession, path: str, write: folders.Writer, values: Collection[str] = ()) -> None:
     """Replace the partitions that ``write`` produces, and empty those of ``values`` that it does not.
 
     ``write`` may read the table itself, since nothing is moved until it has finished.
     """
-    staged = folders.staging_folder(path)
-    write(staged)
     finish_replacing(spark, path)
-    new, old = _names(spark, staged), _names(spark, path)
+    staged = folders.OwnFolder(spark, path, write)
+    new, old = _names(spark, staged.path), _names(spark, path)
     retired = f"{path}/{_REPLACED}/{uuid.uuid4().hex}"
     for value, name in new.items():
         if value in old:
             folders.move(spark, f"{path}/{name}", f"{path}/{_ASIDE}/{name}")
-        folders.move(spark, f"{staged}/{name}", f"{path}/{name}")
+        folders.move(spark, f"{staged.path}/{name}", f"{path}/{name}")
         if value in old:
             folders.move(spark, f"{path}/{_ASIDE}/{name}", f"{retired}/{name}")
     for value in sorted(old.keys() & set(values) - new.keys()):
         folders.move(spark, f"{path}/{old[value]}", f"{retired}/{old[value]}")
+    staged.remove()

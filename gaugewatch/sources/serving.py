@@ -49,9 +49,14 @@ def is_serving_table(spark: SparkSession, path: str) -> bool:
     return Snapshots(spark, path).latest() is not None
 
 
-def replace_serving(rows: DataFrame, path: str) -> str:
-    """Make ``rows`` the table's whole content, in one step."""
-    return Snapshots(rows.sparkSession, path).publish(_writer(rows))
+def watch_serving(spark: SparkSession, path: str) -> folders.Check:
+    """Call this before reading the table in order to replace it."""
+    return folders.watch(spark, filter(None, [Snapshots(spark, path).latest()]))
+
+
+def replace_serving(rows: DataFrame, path: str, unchanged: folders.Check | None = None) -> str:
+    """Make ``rows`` the table's whole content in one step, if ``unchanged`` passes."""
+    return Snapshots(rows.sparkSession, path).publish(folders.checked(_writer(rows), unchanged))
 
 
 def serving_reset(spark: SparkSession, path: str) -> str:

@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugewatch.schema import MESSAGE_SCHEMA
+from gaugewatch.session import parallelism
 from gaugewatch.sources import folders
 
 KAFKA = "kafka"
 FILES = "parquet"
 
+# The scorer caches each batch, so a backlog must not arrive as one.
+_BATCH_BYTES_PER_TASK = 128 * 2**20
+_BATCH_MESSAGES_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -42,10 +47,14 @@ def stream_replay(
     files_per_trigger: int | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stored Parquet rows as a stream, followed by any files that are added to the folder later."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **(options or {}))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    """Stored Parquet rows as a stream, followed by any files that are added to the folder later.
+
+    Unless a limit is given, a batch takes as many bytes as suit the session's tasks.
+    """
+    options = {**({"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}), **(options or {})}
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * parallelism(spark))
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     if folders.exists(spark, path) and not folders.is_folder(spark, path):
         # Spark streams a single file only if it is named by a pattern.
         parent, slash, name = path.rpartition("/")
@@ -53,6 +62,13 @@ def stream_replay(
     return reader.parquet(path)
 
 
+def kafka_options(spark: SparkSession, topic: Topic) -> dict[str, object]:
+    """By default a busy partition is read by several tasks, and a backlog in batches of bounded size."""
+    tasks = parallelism(spark)
+    limits = {"minPartitions": tasks, "maxOffsetsPerTrigger": _BATCH_MESSAGES_PER_TASK * tasks}
+    return {"subscribe": topic.location, **limits, **topic.options}
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.selectExpr(
         "bigint(partition) AS partition_id", "offset AS msg_offset", "timestamp AS broker_ts", "value AS payload"
@@ -62,7 +78,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def message_source(spark: SparkSession, topic: Topic) -> DataFrame:
     """The topic as an unbounded table."""
     if topic.format == KAFKA:
-        return from_kafka_records(spark.readStream.format(KAFKA).options(subscribe=topic.location, **topic.options).load())
+        return from_kafka_records(spark.readStream.format(KAFKA).options(**kafka_options(spark, topic)).load())
     return stream_replay(spark, topic.location, MESSAGE_SCHEMA, options=topic.options)
 
 

@@ -8,6 +8,8 @@ from gaugewatch.operators.ordering import SLICE, with_slice
 from gaugewatch.sources import folders
 from gaugewatch.sources.topics import stream_replay
 
+_ALL_FILES = 2**31 - 1
+
 
 class OrderedReplay:
     """A table cut into about ``count`` deliveries of rising ``order``.
@@ -26,8 +28,8 @@ class OrderedReplay:
         self._pending = deque(sorted(int(name.partition("=")[2]) for name in names))
 
     def stream(self) -> DataFrame:
-        """The rows delivered so far and from now on."""
-        return stream_replay(self._spark, self.inbox, self._schema)
+        """The rows delivered so far and from now on. A delivery is never split, as that would mix its order."""
+        return stream_replay(self._spark, self.inbox, self._schema, files_per_trigger=_ALL_FILES)
 
     def deliver(self) -> bool:
         """Make the next delivery; false if none is left."""

@@ -11,7 +11,7 @@ from gaugewatch.operators.prepare import reading_projection
 from gaugewatch.plans import ingestion, steps
 from gaugewatch.plans.tables import table
 from gaugewatch.schema import SENSORS
-from gaugewatch.sources.topics import Topic, from_kafka_records, to_records
+from gaugewatch.sources.topics import Topic, from_kafka_records, kafka_options, to_records
 from tests import by_hand
 from tests.compare import assert_rows
 
@@ -78,6 +78,7 @@ def test_every_message_is_either_sound_or_quarantined(spark, awkward, path):
 def test_kafka_records_map_to_messages_and_back(spark):
     topic = Topic.parse("kafka://one:9092,two:9092/readings?startingOffsets=earliest")
     assert topic == Topic("kafka", "readings", {"kafka.bootstrap.servers": "one:9092,two:9092", "startingOffsets": "earliest"})
+    assert {"subscribe", "minPartitions", "maxOffsetsPerTrigger", "startingOffsets"} < set(kafka_options(spark, topic))
     records = spark.sql(
         "SELECT binary(NULL) AS key, binary('{}') AS value, 'readings' AS topic, 3 AS partition, 9L AS offset, "
         "timestamp_seconds(5) AS timestamp, 0 AS timestampType"

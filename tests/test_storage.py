@@ -111,6 +111,21 @@ def test_a_stop_while_replacing_dates_loses_no_rows(spark, path, stored, monkeyp
     assert_rows(read_history(spark, path).collect(), stored.collect() + late.collect())
 
 
+def test_rows_appended_during_a_rewrite_are_not_swapped_away(spark, path, stored, monkeypatch):
+    late, read = history_of(spark, (1, "late", 5, "NORMAL|1.00|RAS")), upkeep.read_history
+
+    def read_then_append(*arguments):
+        rows = read(*arguments)
+        history_sink(late, path)
+        return rows
+
+    monkeypatch.setattr(upkeep, "read_history", read_then_append)
+    with pytest.raises(folders.ConcurrentWriteError):
+        upkeep.compact_history(spark, path)
+    assert read_history(spark, path).count() == 11
+    assert list(Path(path, "_staging").iterdir()) == []
+
+
 def test_expiry_keeps_anomalies_and_newer_files_and_can_run_again(spark, path, stored):
     newest = {file for file in visible_files(path) if "03-03" in str(file)}
     assert upkeep.expire_history(spark, path, "2025-03-03") == {"2025-03-01": 2, "2025-03-02": 4}

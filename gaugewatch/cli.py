@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch import schema
 from gaugewatch.jobs import monitor, publish, score, train, upkeep, workflows
+from gaugewatch.operators.device_models import score_by_device
+from gaugewatch.operators.prepare import name_device, prepare_readings
 from gaugewatch.operators.records import PROCESSING_TIME, parse_timestamp
+from gaugewatch.operators.scoring import score_readings
 from gaugewatch.operators.training import cluster_centers, describe_fit
 from gaugewatch.plans import catalog
 from gaugewatch.session import build_session
@@ -36,6 +39,7 @@ _OPTIONS = {
     "messages": {"help": "a Parquet table of messages"},
     "topic": {"type": Topic.parse, "help": "kafka://host:port/topic[?option=value], or a folder of Parquet files"},
     "model": {"help": "where the model is stored"},
+    "device-models": {"default": None, "help": "the output of train-devices, to use for the devices it knows"},
     "scaler": {"help": "a saved MLlib StandardScalerModel"},
     "kmeans": {"help": "a saved MLlib KMeansModel"},
     "history": {"help": "the history's folder"},
@@ -147,6 +151,17 @@ def _score(spark: SparkSession, args: Args) -> None:
     score.start_scoring(messages, model, paths, args.threshold, args.trigger, _CLOCKS[args.clock]).awaitTermination()
 
 
+@_command("score-table", "readings", "model", "device-models", "output", "threshold")
+def _score_table(spark: SparkSession, args: Args) -> None:
+    """Score a stored table of readings into a new Parquet table."""
+    readings, model = name_device(_readings(spark, args.readings)), model_load(spark, args.model)
+    if args.device_models:
+        scored = score_by_device(readings, train.read_device_models(spark, args.device_models), model, args.threshold)
+    else:
+        scored = score_readings(prepare_readings(readings, model.features), model, args.threshold)
+    scored.write.parquet(args.output)
+
+
 @_command("monitor", "serving", "output", "as-of")
 def _monitor(spark: SparkSession, args: Args) -> DataFrame:
     """Write the indicators, score chart, failing devices and live feed once."""

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.frames import cached, small_table
-from gaugewatch.model import Detector
+from gaugewatch.model import Detector, ModelError
 from gaugewatch.operators.clustering import Fit
 from gaugewatch.operators.device_models import DEVICE_MODEL_SCHEMA, fit_device_models
 from gaugewatch.operators.evaluation import f1_scores
@@ -63,6 +63,12 @@ def retrain_and_promote(
 
 def train_devices(readings: DataFrame, path: str) -> DataFrame:
     """Fit a model per device and store them as one table in place of any earlier. Returns that table."""
-    table = Snapshots(readings.sparkSession, path)
-    table.write(fit_device_models(name_device(readings)).hint("rebalance"))
+    Snapshots(readings.sparkSession, path).write(fit_device_models(name_device(readings)).hint("rebalance"))
+    return read_device_models(readings.sparkSession, path)
+
+
+def read_device_models(spark: SparkSession, path: str) -> DataFrame:
+    table = Snapshots(spark, path)
+    if table.latest() is None:
+        raise ModelError(f"no device models have been stored at {path}")
     return table.read(DEVICE_MODEL_SCHEMA)

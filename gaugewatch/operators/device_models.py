@@ -4,8 +4,9 @@ A device with few enough readings is fitted in one task. A busier one is never g
 centres are found on a summary of its readings, then settled by scans that sum the readings map-side.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,63 +16,68 @@ from pyspark.sql import functions as F
 from gaugewatch.frames import materialise
 from gaugewatch.functions.geometry import grid_cell, squared_distance
 from gaugewatch.functions.numbers import sample_std
-from gaugewatch.functions.sql import array, double, ident, named, text, with_columns
+from gaugewatch.functions.sql import array, compute_once, double, doubles, ident, named, text, with_columns
+from gaugewatch.model import Detector
 from gaugewatch.operators.clustering import CELL_WIDTH, MAX_STEPS
 from gaugewatch.operators.monitor import drop_missing_device
 from gaugewatch.operators.ordering import top_per_group
-from gaugewatch.operators.prepare import finite_readings
+from gaugewatch.operators.prepare import finite_readings, prepare_readings
 from gaugewatch.operators.scaling import scaled_names
-from gaugewatch.schema import SENSORS
+from gaugewatch.operators.scoring import cause_from_offsets, classify_status, offset_names, with_nearest
+from gaugewatch.schema import SENSORS, THRESHOLD
 from gaugewatch.session import parallelism
 
-_SCALER_SCHEMA = "device_id string, n_readings bigint, mean array<double>, std array<double>"
 _CENTRES_SCHEMA = "centres array<array<double>>, sizes array<bigint>"
-DEVICE_MODEL_SCHEMA = f"{_SCALER_SCHEMA}, {_CENTRES_SCHEMA}"
+DEVICE_MODEL_SCHEMA = f"device_id string, n_readings bigint, mean array<double>, std array<double>, {_CENTRES_SCHEMA}"
 
 # A model takes a few hundred bytes, so this many fit in some tens of megabytes.
 BROADCAST_DEVICES = 100_000
 
 # One task may get an even share of the readings, but within these bounds.
 _TASK_ROWS = (50_000, 1_000_000)
-_LOCAL_STEPS = 1000
+_STEPS_IN_TASK = 1000
 _TOLERANCE = 0.02
 
 
-def fleet_size(models: DataFrame) -> tuple[int, int]:
-    """The number of devices, and of their readings."""
-    return tuple(models.agg(*named(devices="count(*)", readings="coalesce(sum(n_readings), 0)")).first())
+class Fleet(NamedTuple):
+    """The size of a table of models."""
+
+    devices: int
+    readings: int
+
+    @classmethod
+    def of(cls, models: DataFrame) -> "Fleet":
+        return cls(*models.agg(*named(devices="count(*)", readings="coalesce(sum(n_readings), 0)")).first())
 
 
 def join_models(
-    readings: DataFrame, models: DataFrame, size: tuple[int, int], limit: int = BROADCAST_DEVICES
+    readings: DataFrame, models: DataFrame, fleet: Fleet, limit: int = BROADCAST_DEVICES, how: str = "inner"
 ) -> DataFrame:
     """Put each device's model beside its readings, broadcasting no more than ``limit`` models.
 
-    ``size`` is at least the models' ``fleet_size``. Of a larger fleet, at most ``limit`` devices can each
-    have a ``limit``-th of the readings, and these are broadcast. The others are too small to overload a
-    task and are joined by a shuffle.
+    ``models`` is all or part of ``fleet``. Of a larger fleet, at most ``limit`` devices can each have a
+    ``limit``-th of the readings, and these are broadcast. The others are too small to overload a task and
+    are joined by a shuffle.
     """
-    devices, total = size
-    if devices <= limit:
-        return readings.join(F.broadcast(models), "device_id")
-    is_busy = f"n_readings >= {double(total / limit)}"
-    busy, quiet = models.where(is_busy), models.where(f"NOT {is_busy}")
+    if fleet.devices <= limit:
+        return readings.join(F.broadcast(models), "device_id", how)
+    is_busy = f"n_readings >= {double(fleet.readings / limit)}"
+    busy, quiet = models.where(is_busy), models.where(f"NOT {is_busy}").hint("merge")
     others = readings.join(F.broadcast(busy.select("device_id")), "device_id", "left_anti")
-    return readings.join(F.broadcast(busy), "device_id").unionByName(others.join(quiet.hint("merge"), "device_id"))
+    return readings.join(F.broadcast(busy), "device_id").unionByName(others.join(quiet, "device_id", how))
 
 
 def _standardise(joined: DataFrame, features: Sequence[str]) -> DataFrame:
     units = {
-        z: f"coalesce(try_divide({ident(name)} - get(mean, {at}), get(std, {at})), 0D)"
-        for at, (z, name) in enumerate(zip(scaled_names(features), features))
+        z: f"coalesce(try_divide({ident(name)} - get(mean, {axis}), get(std, {axis})), 0D)"
+        for axis, (z, name) in enumerate(zip(scaled_names(features), features))
     }
-    return with_columns(joined, units)
+    return compute_once(joined, units)
 
 
-def _squares(point: Sequence[str], column: str, clusters: Iterable[int] = (0, 1)) -> list[str]:
-    """The squared distances from a point to the centres in an array column."""
-    axes = range(len(point))
-    return [squared_distance(point, [f"get(get({column}, {at}), {axis})" for axis in axes]) for at in clusters]
+def _centre(column: str, cluster: int | str, size: int) -> list[str]:
+    """The coordinates of one centre in an array column; null if there is no such centre."""
+    return [f"get(get({column}, {cluster}), {axis})" for axis in range(size)]
 
 
 def _fit_in_tasks(points: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -86,27 +92,29 @@ def _fit_in_tasks(points: DataFrame, columns: Sequence[str]) -> DataFrame:
         weights = table["weight"].to_numpy()
         weighted = values * weights[:, None]
 
-        def means(second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            sides = np.stack([~second, second])
+        def means_and_sizes(is_second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            sides = np.stack([~is_second, is_second])
             sizes = sides @ weights
             return sides @ weighted / sizes[:, None], sizes
 
-        main_axis = np.linalg.eigh(values.T @ weighted).eigenvectors[:, -1]
+        main_axis = np.linalg.eigh(values.T @ weighted)[1][:, -1]
         splits = (axis > np.average(axis, weights=weights) for axis in (*values.T, values @ main_axis))
-        starts = [means(second) for second in splits if second.any() and not second.all()]
-        whole = np.zeros((1, len(columns))), weights.sum(keepdims=True)
-        centres, sizes = max(starts, key=lambda start: start[1] @ (start[0] ** 2).sum(axis=1), default=whole)
-        for _ in range(_LOCAL_STEPS if starts else 0):
-            previous = centres
-            centres, sizes = means((values - previous.mean(axis=0)) @ (previous[1] - previous[0]) > 0)
-            if np.array_equal(centres, previous):
-                break
+        starts = [means_and_sizes(split) for split in splits if split.any() and not split.all()]
+        centres, sizes = np.zeros((1, len(columns))), weights.sum(keepdims=True)
+        if starts:
+            centres, sizes = max(starts, key=lambda start: start[1] @ (start[0] ** 2).sum(axis=1))
+            for _ in range(_STEPS_IN_TASK):
+                first, second = centres
+                centres, sizes = means_and_sizes((values - (first + second) / 2) @ (second - first) > 0)
+                if np.array_equal(centres, [first, second]):
+                    break
         return pa.table({"device_id": table["device_id"][:1], "centres": [centres.tolist()], "sizes": [sizes.tolist()]})
 
     return points.groupBy("device_id").applyInArrow(fit, f"device_id string, {_CENTRES_SCHEMA}")
 
 
 def _heaviest_cells(points: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
+    """Weighted points that summarise each device's readings well enough to start from."""
     point = [ident(name) for name in columns]
     cells = points.groupBy("device_id", *named(cell=grid_cell(point, CELL_WIDTH))).agg(
         *named(weight="count(*)", **{name: f"avg({ident(name)})" for name in columns})
@@ -114,26 +122,32 @@ def _heaviest_cells(points: DataFrame, columns: Sequence[str], limit: int) -> Da
     return top_per_group(cells, ["device_id"], ["weight DESC", "cell"], limit).select("device_id", "weight", *point)
 
 
-def _settle(models: DataFrame, points_of: Callable[..., DataFrame], columns: Sequence[str]) -> list[DataFrame]:
-    """Move two centres per device to the means of all its readings. A settled device leaves the loop."""
-    point = [ident(name) for name in columns]
-    first, second = _squares(point, "centres")
+def _measure(models: DataFrame, points: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Set ``sizes`` for two centres per device, and add their readings' ``means`` and the ``drift`` to those."""
+    point, size = [ident(name) for name in columns], len(columns)
+    to_first, to_second = (squared_distance(point, _centre("centres", cluster, size)) for cluster in (0, 1))
+    sides = with_columns(points, {"is_second": f"{to_second} < {to_first}"}).groupBy("device_id")
+    second = sides.agg(*named(n="count_if(is_second)", total=array(f"sum(if(is_second, {z}, 0D))" for z in point)))
     # A device's readings sum to zero in its own units, so the sum of one cluster gives that of the other.
-    totals = named(n="count_if(is_second)", total=array(f"sum(if(is_second, {z}, 0D))" for z in point))
-    sizes = "array(n_readings - n, n)"
-    means = array(f"transform(total, x -> try_divide({side}))" for side in ("-x, n_readings - n", "x, n"))
-    drifts = (_squares([f"means[{at}][{axis}]" for axis in range(len(point))], "centres", [at])[0] for at in (0, 1))
-    moving = f"n BETWEEN 1 AND n_readings - 1 AND greatest({', '.join(drifts)}) > {double(_TOLERANCE**2)}"
+    means = [
+        "transform(total, x -> try_divide(-x, n_readings - n))",
+        "transform(total, x -> try_divide(x, n))",
+    ]
+    measured = with_columns(models.join(second, "device_id"), {"sizes": "array(n_readings - n, n)", "means": array(means)})
+    moves = (squared_distance(_centre("means", cluster, size), _centre("centres", cluster, size)) for cluster in (0, 1))
+    return with_columns(measured, {"drift": f"if(array_min(sizes) = 0, 0D, sqrt(greatest({', '.join(moves)})))"})
+
+
+def _settle(models: DataFrame, points_of: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> list[DataFrame]:
+    """Move the centres to the means of all their readings. A device that has settled leaves the loop."""
     settled = []
-    for steps_left in reversed(range(MAX_STEPS)):
-        size = fleet_size(models)
-        if not size[0]:
+    for step in range(1, MAX_STEPS + 1):
+        if models.isEmpty():
             break
-        sides = with_columns(points_of(models, size), {"is_second": f"{second} < {first}"}).groupBy("device_id")
-        measured = with_columns(models.join(sides.agg(*totals), "device_id"), {"sizes": sizes, "means": means})
-        measured = materialise(with_columns(measured, {"moving": moving if steps_left else "false"}))
-        settled.append(measured.where("NOT moving").select(*models.columns))
-        models = with_columns(measured.where("moving"), {"centres": "means"}).select(*models.columns)
+        measured = materialise(_measure(models, points_of(models), columns))
+        moving = f"drift > {double(_TOLERANCE)}" if step < MAX_STEPS else "false"
+        settled.append(measured.where(f"NOT {moving}").select(*models.columns))
+        models = with_columns(measured.where(moving), {"centres": "means"}).select(*models.columns)
     return settled
 
 
@@ -155,31 +169,58 @@ def fit_device_models(
         std=array(f"coalesce({sample_std(x)}, 0D)" for x in sensors),
     )
     scalers = materialise(rows.groupBy("device_id").agg(*statistics))
-    fleet = fleet_size(scalers)
-    task_rows = task_rows or int(np.clip(fleet[1] / parallelism(rows.sparkSession), *_TASK_ROWS))
+    fleet = Fleet.of(scalers)
+    task_rows = task_rows or int(np.clip(fleet.readings / parallelism(rows.sparkSession), *_TASK_ROWS))
 
-    def points_of(models: DataFrame, size: tuple[int, int] = fleet) -> DataFrame:
-        return _standardise(join_models(rows, models, size, broadcast_limit), features)
+    def points_of(models: DataFrame) -> DataFrame:
+        return _standardise(join_models(rows, models, fleet, broadcast_limit), features)
 
     small, busy = scalers.where(f"n_readings <= {task_rows}"), scalers.where(f"n_readings > {task_rows}")
     whole = points_of(small).selectExpr("device_id", "1L AS weight", *map(ident, columns))
     fitted = [small.join(_fit_in_tasks(whole, columns), "device_id")]
     if not busy.isEmpty():
-        started = materialise(busy.join(_fit_in_tasks(_heaviest_cells(points_of(busy), columns, task_rows), columns), "device_id"))
-        fitted.append(started.where("size(centres) = 1"))
-        fitted += _settle(started.where("size(centres) = 2"), points_of, columns)
+        summary = _heaviest_cells(points_of(busy), columns, task_rows)
+        started = materialise(busy.join(_fit_in_tasks(summary, columns), "device_id"))
+        fitted += [started.where("size(centres) = 1"), *_settle(started.where("size(centres) = 2"), points_of, columns)]
     return reduce(DataFrame.unionByName, fitted)
 
 
 def describe_device_models(models: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
     """One row per device, cluster and sensor."""
     clusters = models.selectExpr("*", "posexplode(centres) AS (cluster, point)")
-    return clusters.selectExpr("*", f"posexplode({array(map(text, features))}) AS (at, sensor)").selectExpr(
+    return clusters.selectExpr("*", f"posexplode({array(map(text, features))}) AS (axis, sensor)").selectExpr(
         "device_id",
         "cluster",
         "sensor",
-        "mean[at] AS mean",
-        "std[at] AS std",
-        "point[at] AS centre",
+        "mean[axis] AS mean",
+        "std[axis] AS std",
+        "point[axis] AS centre",
         "sizes[cluster] AS n_readings",
     )
+
+
+def score_by_device(
+    readings: DataFrame,
+    models: DataFrame,
+    fallback: Detector,
+    threshold: float = THRESHOLD,
+    broadcast_limit: int = BROADCAST_DEVICES,
+) -> DataFrame:
+    """Score raw readings with their device's model, or with ``fallback`` if it has none.
+
+    ``model_scope`` says which was used: ``device`` or ``fleet``.
+    """
+    features, size = fallback.features, len(fallback.features)
+    joined = join_models(prepare_readings(readings, features), models, Fleet.of(models), broadcast_limit, "left")
+    chosen = {
+        "model_scope": "if(centres IS NULL, 'fleet', 'device')",
+        "mean": f"coalesce(mean, {doubles(fallback.scaler.mean)})",
+        "std": f"coalesce(std, {doubles(fallback.scaler.std)})",
+        "centres": f"coalesce(centres, {array(map(doubles, fallback.centres))})",
+    }
+    point = [ident(name) for name in scaled_names(features)]
+    centres = [_centre("centres", cluster, size) for cluster in range(max(2, len(fallback.centres)))]
+    assigned = with_nearest(_standardise(with_columns(joined, chosen), features), point, centres)
+    offsets = {name: f"{z} - {c}" for name, z, c in zip(offset_names(features), point, _centre("centres", "cluster", size))}
+    scored = cause_from_offsets(classify_status(compute_once(assigned, offsets), threshold), features)
+    return scored.select(*map(ident, readings.columns), "model_scope", "cluster", "distance", "status", "score", "cause")

@@ -18,9 +18,11 @@ from gaugewatch.functions.sql import (
     with_columns,
 )
 from gaugewatch.functions.times import micros, micros_between, period_number
+from gaugewatch.operators.ordering import with_running_max, with_slice
 from gaugewatch.schema import SENSORS
 
 RESEND_WINDOW = timedelta(seconds=10)
+GRACE = timedelta(minutes=1)
 
 
 def json_encode(df: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
@@ -67,6 +69,25 @@ def diagnose_messages(messages: DataFrame, features: Sequence[str] = SENSORS) ->
     return measured.selectExpr(*map(ident, messages.columns), f"{reason} AS reason", "bad_sensors", "payload_bytes")
 
 
+def topic_lateness(messages: DataFrame, grace: timedelta = GRACE) -> DataFrame:
+    """Per partition: the offsets that were skipped, and the messages that arrived late.
+
+    A message is as late as it is older than the newest one before it in its partition. The greatest delay
+    says how long a date of the history stays open, and so when it can be compacted.
+    """
+    envelopes = with_slice(messages.select("partition_id", "msg_offset", "broker_ts"), "msg_offset")
+    delay = micros_between("broker_ts", "newest")
+    partitions = with_running_max(envelopes, ["partition_id"], "msg_offset", "broker_ts", "newest").groupBy("partition_id")
+    return partitions.agg(
+        *named(
+            n_messages="count(*)",
+            n_skipped_offsets="max(msg_offset) - min(msg_offset) + 1 - count(*)",
+            n_late=f"count_if({delay} > {micros(grace)}L)",
+            max_delay_seconds=f"max({delay}) / 1e6",
+        )
+    )
+
+
 def payload_bursts(messages: DataFrame, window: timedelta = RESEND_WINDOW) -> DataFrame:
     """Count the copies of each payload per period of the resend window's length.
 

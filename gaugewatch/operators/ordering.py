@@ -45,23 +45,34 @@ def with_slice(df: DataFrame, key: str, tiebreak: str | None = None, count: int
     return bucketed.selectExpr(f"* EXCEPT ({', '.join([*values, *buckets])})", f"bigint({number}) AS {SLICE}")
 
 
-def with_running_total(sliced: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` up to each row as ``name``, and over all its group as ``<name>_total``.
+def _running(sliced: DataFrame, keys: Sequence[str], order: str, function: str, value: str) -> DataFrame:
+    """Add an aggregate up to the row as ``_within`` its slice, ``_before`` its slice and over ``_all`` slices.
 
     The rows have non-null ``keys``, a unique ``order`` within them, and a ``SLICE`` that follows it.
     """
     group = [*keys, SLICE]
-    carried = (
-        sliced.groupBy(*group)
-        .agg(*named(_sum=f"sum({value})"))
-        .selectExpr(
-            *group,
-            f"coalesce(sum(_sum) {over(keys, [SLICE], BEFORE_THIS_ROW)}, 0) AS _before",
-            f"sum(_sum) {over(keys)} AS {name}_total",
-        )
+    slices = sliced.groupBy(*group).agg(*named(_part=f"{function}({value})"))
+    carried = slices.selectExpr(
+        *group,
+        f"{function}(_part) {over(keys, [SLICE], BEFORE_THIS_ROW)} AS _before",
+        f"{function}(_part) {over(keys)} AS _all",
+    )
+    within = with_columns(sliced, {"_within": f"{function}({value}) {over(group, [order], UP_TO_THIS_ROW)}"})
+    return within.join(carried, group).drop(SLICE)
+
+
+def with_running_total(sliced: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` up to each row as ``name``, and over all its group as ``<name>_total``."""
+    return _running(sliced, keys, order, "sum", value).selectExpr(
+        "* EXCEPT (_within, _before, _all)", f"coalesce(_before, 0) + _within AS {name}", f"_all AS {name}_total"
+    )
+
+
+def with_running_max(sliced: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+    """Add the greatest ``value`` up to each row of its group as ``name``."""
+    return _running(sliced, keys, order, "max", value).selectExpr(
+        "* EXCEPT (_within, _before, _all)", f"greatest(_before, _within) AS {name}"
     )
-    local = with_columns(sliced, {"_within": f"sum({value}) {over(group, [order], UP_TO_THIS_ROW)}"})
-    return local.join(carried, group).selectExpr(f"* EXCEPT (_before, _within, {SLICE})", f"_before + _within AS {name}")
 
 
 def with_place(df: DataFrame, *order: Column | str) -> DataFrame:

@@ -75,12 +75,17 @@ def classify_status(df: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return with_columns(df, {"status": status, "score": f"coalesce({round_hundredths('distance')}, 0D)"})
 
 
-def root_cause(classified: DataFrame, model: Detector) -> DataFrame:
-    """Add ``cause``: for an anomaly, the sensor farthest from the centre (ties: the first)."""
-    sizes = [f"abs({ident(name)})" for name in offset_names(model.features)]
-    farthest = label_of(greatest(sizes), sizes, [text(name) for name in model.features])
+def cause_from_offsets(classified: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``cause``: for an anomaly, the feature with the greatest absolute offset (ties: the first)."""
+    sizes = [f"abs({ident(name)})" for name in offset_names(features)]
+    farthest = label_of(greatest(sizes), sizes, [text(name) for name in features])
     cause = f"CASE status WHEN '{NORMAL}' THEN '{NO_CAUSE}' WHEN '{ERROR}' THEN '{ERROR_CAUSE}' ELSE {farthest} END"
-    return with_columns(with_offsets(classified, model), {"cause": cause})
+    return with_columns(classified, {"cause": cause})
+
+
+def root_cause(classified: DataFrame, model: Detector) -> DataFrame:
+    """Add the offsets from the centre and ``cause``, the sensor to blame, to classified readings."""
+    return cause_from_offsets(with_offsets(classified, model), model.features)
 
 
 def _judge(readings: DataFrame, model: Detector, threshold: float) -> DataFrame:

@@ -70,6 +70,11 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return defective.select(*MESSAGE_POSITION, "reason", "bad_sensors", "payload_bytes")
 
 
+def late_messages_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """How many messages each partition skipped or delivered late, and how late at worst."""
+    return messages.topic_lateness(table(spark, folder, "sensor_messages"))
+
+
 def stream_drop_resent_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that remain when senders' retries are removed, each with its number of copies."""
     work = work_folder(spark, "resends")

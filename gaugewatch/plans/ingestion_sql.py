@@ -46,6 +46,17 @@ SELECT partition_id, msg_offset,
 FROM measured WHERE reason IS NOT NULL
 """
 
+LATE_MESSAGES_BY_PARTITION = """
+WITH delayed AS (
+    SELECT *, epoch_us(max(broker_ts) OVER arrival) - epoch_us(broker_ts) AS delay,
+           coalesce(msg_offset - lag(msg_offset) OVER arrival - 1, 0) AS skipped
+    FROM sensor_messages WINDOW arrival AS (PARTITION BY partition_id ORDER BY msg_offset)
+)
+SELECT partition_id, count(*) AS n_messages, sum(skipped)::BIGINT AS n_skipped_offsets,
+       count(*) FILTER (delay > 60e6) AS n_late, max(delay) / 1e6 AS max_delay_seconds
+FROM delayed GROUP BY partition_id
+"""
+
 STREAM_DROP_RESENT_MESSAGES = """
 WITH marked AS (
     SELECT *, coalesce(epoch_us(broker_ts) - epoch_us(lag(broker_ts) OVER sent) > 10e6, true) AS is_first

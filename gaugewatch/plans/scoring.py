@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.functions.sql import named
 from gaugewatch.functions.verdicts import IS_ANOMALY
-from gaugewatch.jobs import score, workflows
+from gaugewatch.jobs import score, train, workflows
 from gaugewatch.operators import scoring
+from gaugewatch.operators.device_models import score_by_device
 from gaugewatch.operators.prepare import cast_features, prepare_readings
 from gaugewatch.operators.records import pack_analysis
 from gaugewatch.plans.tables import readings, stored_model, stream, table
@@ -37,6 +38,13 @@ def score_readings_without_fill(spark: SparkSession, folder: str) -> DataFrame:
     return pack_analysis(scored).select("reading_id", "cluster", "analysis")
 
 
+def score_with_device_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts for the drill, each device judged by a model of its own training readings if it has any."""
+    models = train.train_devices(table(spark, folder, "train_readings"), work_folder(spark, "device-models"))
+    scored = score_by_device(readings(spark, folder, "drill_readings"), models, stored_model(spark, folder))
+    return scored.select("reading_id", "device_id", "model_scope", "cluster", "distance", "status", "score", "cause")
+
+
 def explain_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """For each anomaly of the drill, how far every sensor is off and how much it adds to the distance."""
     return scoring.explain_anomalies(table(spark, folder, "drill_readings"), stored_model(spark, folder), ["reading_id"])

@@ -75,6 +75,10 @@ def test_whole_workflows_and_queries(spark, tmp_path, tables, run):
     assert "|unit-0   |100 " in run("train-score-rank --readings @train.csv --topic @topic --output @system")
     assert "|unit-1   |100 " in run("replay-score-count --uploads @uploads --model @system/model --output @replay")
     assert "retrained" in run("promote --readings @train.csv --labelled @uploads --model @system/model")
+    run("train-devices --readings @train.csv --output @devices")
+    for number, more in enumerate(["", "--device-models @devices"]):
+        run(f"score-table --readings @uploads --model @system/model --output @scored-{number} {more}")
+        assert spark.read.parquet(str(tmp_path / f"scored-{number}")).where("cause IS NOT NULL").count() == 200
     assert "not_object" in run(f"quarantine --messages {tables}/sensor_messages.parquet --output @sorted")
     run(f"query --name recent_feed --tables {tables} --save @feed")
     assert spark.read.parquet(str(tmp_path / "feed")).count() == 10

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugewatch.frames import small_table
 from gaugewatch.jobs.publish import upload_messages
-from gaugewatch.operators.device_models import join_models
+from gaugewatch.operators.device_models import Fleet, join_models
 from gaugewatch.operators.incidents import score_trend
 from gaugewatch.operators.ordering import SLICE, with_place, with_running_total, with_slice
 from gaugewatch.operators.uploads import upload_readings
@@ -71,7 +71,7 @@ def test_one_huge_upload_is_parsed_by_many_tasks(spark):
 def test_beyond_the_broadcast_limit_only_busy_devices_are_broadcast(spark):
     readings = spark.range(3000).selectExpr("string(if(id < 1000, 0, id)) AS device_id")
     models = readings.groupBy("device_id").agg(F.count("*").alias("n_readings"))
-    joined = join_models(readings, models, (2001, 3000), limit=10)
+    joined = join_models(readings, models, Fleet.of(models), limit=10)
     assert joined.count() == 3000
     assert "SortMergeJoin" in plan_of(joined)
 

@@ -10,7 +10,7 @@ from gaugewatch.frames import small_table
 from gaugewatch.jobs import train
 from gaugewatch.model import Detector, ModelError, Scaler
 from gaugewatch.operators import clustering, scaling
-from gaugewatch.operators.device_models import describe_device_models, fit_device_models
+from gaugewatch.operators.device_models import describe_device_models, fit_device_models, score_by_device
 from gaugewatch.operators.prepare import MissingColumnError, finite_readings
 from gaugewatch.operators.training import fit_detector
 from gaugewatch.plans import scoring, steps, training
@@ -149,6 +149,28 @@ def test_so_do_devices_too_busy_for_one_task_and_fleets_too_large_to_broadcast(
     assert_device_models(by_hand.frame(describe_device_models(models)), awkward)
 
 
+@pytest.mark.parametrize("broadcast_limit", [1000, 3])
+def test_readings_are_scored_by_their_own_devices_model(spark, awkward, path, broadcast_limit):
+    models = train.train_devices(table(spark, awkward, "train_readings").where("device != 'a'"), path)
+    drill, live = readings(spark, awkward, "drill_readings"), stored_model(spark, awkward)
+    scored = by_hand.frame(score_by_device(drill, models, live, broadcast_limit=broadcast_limit))
+    own = {row.device_id: (row.mean, row.std, np.array(row.centres)) for row in models.collect()}
+    assert len(scored) == drill.count()
+    assert set(scored.device_id[scored.model_scope == "fleet"]) == {"a", None}
+    for device, rows in scored.groupby("device_id", dropna=False):
+        mean, std, centres = own.get(device, by_hand.stored_model(awkward))
+        clusters, distances = by_hand.judge(rows, mean, std, centres)
+        farthest = np.abs(by_hand.standard(by_hand.filled(rows), mean, std) - centres[clusters]).argmax(axis=1)
+        np.testing.assert_allclose(rows.distance, distances, atol=1e-9)
+        assert rows.cause.tolist() == np.where(distances < 3, "RAS", np.array(SENSORS)[farthest]).tolist()
+
+
+def test_device_models_catch_the_drills_faults(spark, tables):
+    scored = by_hand.frame(scoring.score_with_device_models(spark, tables))
+    labels = by_hand.load(tables, "drill_readings").set_index("reading_id").scenario[scored.reading_id].to_numpy()
+    assert (scored.status[np.isin(labels, ["overheat", "freeze", "gas_leak", "fire"])] == "ANOMALY").mean() > 0.95
+
+
 def best_model(folder):
     values, points = training_points(folder)
     return *by_hand.scaler(values), by_hand.best_two_centres(points)

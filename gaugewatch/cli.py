@@ -57,7 +57,7 @@ _OPTIONS = {
     "rejects": {"default": None, "help": "a folder for the list of rejected files"},
     "files-per-batch": {"type": int, "default": 1000, "help": "the most files in one batch (%(default)s)"},
     "threshold": {"type": float, "default": schema.THRESHOLD, "help": "the distance that is an anomaly (%(default)s)"},
-    "trigger": {"default": schema.TRIGGER, "help": f"an interval (%(default)s), or {AVAILABLE_NOW} to catch up and end"},
+    "trigger": {"default": schema.TRIGGER, "help": f"an interval (%(default)s), or {AVAILABLE_NOW} to catch up"},
     "clock": {"choices": _CLOCKS, "default": "processing", "help": "the time that dates a verdict (%(default)s)"},
     "as-of": {"type": datetime.fromisoformat, "default": None, "help": "the refresh time, in UTC; by default now"},
     "save": {"default": None, "help": "a new folder for the whole result as Parquet, instead of showing its start"},
@@ -218,7 +218,8 @@ def _summarise(spark: SparkSession, args: Args) -> None:
 def _train_score_rank(spark: SparkSession, args: Args) -> DataFrame:
     """Train, score what a topic holds, and rank the devices by their anomalies."""
     readings, messages = _readings(spark, args.readings), message_source(spark, args.topic)
-    return workflows.train_score_and_rank(readings, messages, args.output, args.k, args.seed, args.threshold).orderBy("place")
+    ranked = workflows.train_score_and_rank(readings, messages, args.output, args.k, args.seed, args.threshold)
+    return ranked.orderBy("place")
 
 
 @_command("replay-score-count", "uploads", "model", "output", "threshold")

@@ -36,6 +36,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
+def complete_with(groups: DataFrame, key: str, values: Iterable[object]) -> DataFrame:
+    """One row for each of a few ``values`` of ``key``. A group that is absent gets zeros for its counts."""
+    types = dict(groups.dtypes)
+    keys = small_table(groups.sparkSession, ([value] for value in values), f"{ident(key)} {types[key]}")
+    return keys.join(groups, key, "left").na.fill(0, [name for name, kind in types.items() if kind == "bigint"])
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
     """At most as many partitions as the session has tasks, without a shuffle.
 

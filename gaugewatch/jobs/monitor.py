@@ -50,7 +50,8 @@ def refresh(
                 report.write.parquet(f"{folder}/{name}")
 
         written = output.publish(write)
-    return {name: served.sparkSession.read.schema(df.schema).parquet(f"{written}/{name}") for name, df in reports.items()}
+    spark = served.sparkSession
+    return {name: spark.read.schema(report.schema).parquet(f"{written}/{name}") for name, report in reports.items()}
 
 
 def refresh_from(

@@ -93,8 +93,8 @@ def quarantine(messages: DataFrame, path: str) -> None:
     Both come from one scan and appear together, so each message is in exactly one of them.
     """
     outcome = f"if(reason IS NULL, '{SOUND}', '{QUARANTINED}')"
-    judged = with_columns(diagnose_messages(messages), {"outcome": outcome})
-    Snapshots(messages.sparkSession, path).publish(judged.write.partitionBy("outcome").parquet)
+    diagnosed = with_columns(diagnose_messages(messages), {"outcome": outcome})
+    Snapshots(messages.sparkSession, path).publish(diagnosed.write.partitionBy("outcome").parquet)
 
 
 def read_sorted_messages(spark: SparkSession, path: str, outcome: str) -> DataFrame:

@@ -36,7 +36,12 @@ class ScorerPaths:
 
     @classmethod
     def under(cls, folder: str, history: bool = True, serving: bool = True) -> "ScorerPaths":
-        return cls(f"{folder}/checkpoint", f"{folder}/history" if history else None, f"{folder}/serving" if serving else None)
+        """The usual places within one folder."""
+        return cls(
+            checkpoint=f"{folder}/checkpoint",
+            history=f"{folder}/history" if history else None,
+            serving=f"{folder}/serving" if serving else None,
+        )
 
 
 def _open_run(spark: SparkSession, paths: ScorerPaths) -> tuple[str, bool]:

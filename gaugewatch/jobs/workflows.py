@@ -19,7 +19,12 @@ def _serve(messages: DataFrame, model: Detector, folder: str, threshold: float)
 
 
 def train_score_and_rank(
-    readings: DataFrame, messages: DataFrame, folder: str, k: int = CLUSTERS, seed: int = SEED, threshold: float = THRESHOLD
+    readings: DataFrame,
+    messages: DataFrame,
+    folder: str,
+    k: int = CLUSTERS,
+    seed: int = SEED,
+    threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Train on ``readings``, score the stream ``messages`` with the stored model, and rank the devices."""
     model, _ = train(readings, f"{folder}/model", k, seed)

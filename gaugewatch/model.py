@@ -1,7 +1,7 @@
 """The detector's parameters: a few dozen numbers from which the scoring expressions are generated."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 Point = tuple[float, ...]
@@ -54,3 +54,8 @@ class Detector:
     @property
     def features(self) -> tuple[str, ...]:
         return self.scaler.features
+
+
+def all_features(models: Iterable[Detector]) -> tuple[str, ...]:
+    """The features that any of the models needs."""
+    return tuple(dict.fromkeys(name for model in models for name in model.features))

@@ -91,7 +91,9 @@ def _assign(points: DataFrame, columns: Sequence[str], layouts: Sequence[Layout]
     return with_nearest(repeated, point, _coordinates(layouts))
 
 
-def measure(points: DataFrame, columns: Sequence[str], layouts: Sequence[Layout], radius: float = math.inf) -> list[Fit]:
+def measure(
+    points: DataFrame, columns: Sequence[str], layouts: Sequence[Layout], radius: float = math.inf
+) -> list[Fit]:
     """Assign every point under each layout, in one scan. Points at ``radius`` or beyond are trimmed."""
     sums = array(f"sum({ident(name)})" for name in columns)
     totals = (
@@ -145,7 +147,8 @@ def _cells(points: DataFrame, columns: Sequence[str], width: float, seed: int) -
     point = [ident(name) for name in columns]
     means = array(f"sum({x}) / count(*)" for x in point)
     priority = f"count(*) / (1 - {uniform(['cell'], seed, 'cells')})"
-    cells = points.groupBy(*named(cell=grid_cell(point, width))).agg(*named(mean=means, n="count(*)", priority=priority))
+    grid = points.groupBy(*named(cell=grid_cell(point, width)))
+    cells = grid.agg(*named(mean=means, n="count(*)", priority=priority))
     rows = cells.orderBy(F.desc("priority")).take(_MAX_CELLS + 1)
     if not rows:
         raise ModelError("there are no readings to fit")
@@ -235,8 +238,8 @@ def silhouettes(points: DataFrame, columns: Sequence[str], fits: Sequence[Fit])
         "outside": least([f"if(cluster = {number}, NULL, {name})" for number, name in enumerate(averages)]),
     }
     coefficient = "coalesce(try_divide(outside - inside, greatest(outside, inside)), 0D)"
-    totals = compute_once(measured, sides).groupBy("layout").agg(*named(mean=f"avg(if(outside IS NULL, NULL, {coefficient}))"))
-    found = dict(totals.collect())
+    mean = f"avg({coefficient}) FILTER (WHERE outside IS NOT NULL)"
+    found = dict(compute_once(measured, sides).groupBy("layout").agg(*named(mean=mean)).collect())
     return [found.get(index) for index in range(len(fits))]
 
 

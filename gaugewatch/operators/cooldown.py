@@ -54,8 +54,10 @@ def decide_notifications(
                     device, notified_at, held = device_id, None, 0
                 is_due = not carried and (notified_at is None or at >= notified_at + wait)
                 before.append(held if is_due else None)
-                if carried or is_due:
-                    notified_at, held = at, n - is_due
+                if carried:
+                    notified_at, held = at, n
+                elif is_due:
+                    notified_at, held = at, n - 1
                 else:
                     held += n
                 waiting_since.append(notified_at)
@@ -71,7 +73,8 @@ def decide_notifications(
         .repartition("device_id")
         .sortWithinPartitions("device_id", *order_by)
     )
-    return ordered.mapInArrow(walk, f"{ordered.schema.toDDL()}, n_suppressed_before bigint, notified_at bigint, held bigint")
+    added = "n_suppressed_before bigint, notified_at bigint, held bigint"
+    return ordered.mapInArrow(walk, f"{ordered.schema.toDDL()}, {added}")
 
 
 def notifications(decisions: DataFrame, order_by: Sequence[str] = BY_SEQ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A scaler and two centres for every device, so that each is judged against its own behaviour.
+"""A scaler and two centres for every device, so that each is measured against its own behaviour.
 
 A device with few enough readings is fitted in one task. A busier one is never gathered in one place: its
 centres are found on a summary of its readings, then settled by scans that sum the readings map-side.
@@ -23,7 +23,7 @@ from gaugewatch.operators.monitor import drop_missing_device
 from gaugewatch.operators.ordering import top_per_group
 from gaugewatch.operators.prepare import finite_readings, prepare_readings
 from gaugewatch.operators.scaling import scaled_names
-from gaugewatch.operators.scoring import cause_from_offsets, classify_status, offset_names, with_nearest
+from gaugewatch.operators.scoring import VERDICT, cause_from_offsets, classify_status, offset_names, with_nearest
 from gaugewatch.schema import SENSORS, THRESHOLD
 from gaugewatch.session import parallelism
 
@@ -129,11 +129,8 @@ def _measure(models: DataFrame, points: DataFrame, columns: Sequence[str]) -> Da
     sides = with_columns(points, {"is_second": f"{to_second} < {to_first}"}).groupBy("device_id")
     second = sides.agg(*named(n="count_if(is_second)", total=array(f"sum(if(is_second, {z}, 0D))" for z in point)))
     # A device's readings sum to zero in its own units, so the sum of one cluster gives that of the other.
-    means = [
-        "transform(total, x -> try_divide(-x, n_readings - n))",
-        "transform(total, x -> try_divide(x, n))",
-    ]
-    measured = with_columns(models.join(second, "device_id"), {"sizes": "array(n_readings - n, n)", "means": array(means)})
+    means = "array(transform(total, x -> try_divide(-x, n_readings - n)), transform(total, x -> try_divide(x, n)))"
+    measured = with_columns(models.join(second, "device_id"), {"sizes": "array(n_readings - n, n)", "means": means})
     moves = (squared_distance(_centre("means", cluster, size), _centre("centres", cluster, size)) for cluster in (0, 1))
     return with_columns(measured, {"drift": f"if(array_min(sizes) = 0, 0D, sqrt(greatest({', '.join(moves)})))"})
 
@@ -221,6 +218,7 @@ def score_by_device(
     point = [ident(name) for name in scaled_names(features)]
     centres = [_centre("centres", cluster, size) for cluster in range(max(2, len(fallback.centres)))]
     assigned = with_nearest(_standardise(with_columns(joined, chosen), features), point, centres)
-    offsets = {name: f"{z} - {c}" for name, z, c in zip(offset_names(features), point, _centre("centres", "cluster", size))}
+    axes = zip(offset_names(features), point, _centre("centres", "cluster", size))
+    offsets = {name: f"{z} - {centre}" for name, z, centre in axes}
     scored = cause_from_offsets(classify_status(compute_once(assigned, offsets), threshold), features)
-    return scored.select(*map(ident, readings.columns), "model_scope", "cluster", "distance", "status", "score", "cause")
+    return scored.select(*map(ident, readings.columns), "model_scope", "distance", *VERDICT)

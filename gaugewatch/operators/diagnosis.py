@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from gaugewatch.frames import aggregate_sensors, for_sketching, materialise
 from gaugewatch.functions.numbers import finite_or_null
-from gaugewatch.functions.sql import double, ident, text, with_columns
+from gaugewatch.functions.sql import array, double, ident, text, with_columns
 from gaugewatch.model import Detector
 from gaugewatch.operators.clustering import kmeans_fit
 from gaugewatch.operators.scaling import assemble_features
@@ -48,7 +48,7 @@ class FaultClassifier:
         """Add ``predicted``."""
         if self.tree is None:
             return with_columns(readings, {"predicted": text(self.labels[0]) if self.labels else "string(NULL)"})
-        label = f"get(array({', '.join(map(text, self.labels))}), int(_class))"
+        label = f"get({array(map(text, self.labels))}, int(_class))"
         classified = self.tree.transform(_vectors(readings, self.typical))
         return classified.selectExpr("* EXCEPT (_vector, _class)", f"{label} AS predicted")
 

@@ -5,12 +5,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.frames import for_sketching, small_table
+from gaugewatch.frames import complete_with, for_sketching
 from gaugewatch.functions.geometry import least
 from gaugewatch.functions.numbers import is_missing
-from gaugewatch.functions.sql import BEFORE_THIS_ROW, double, doubles, ident, inline, named, over, struct, text, with_columns
+from gaugewatch.functions.sql import (
+    BEFORE_THIS_ROW,
+    double,
+    doubles,
+    ident,
+    inline,
+    named,
+    over,
+    struct,
+    text,
+    with_columns,
+)
 from gaugewatch.functions.verdicts import IS_ANOMALY
-from gaugewatch.model import Detector
+from gaugewatch.model import Detector, all_features
 from gaugewatch.operators.faults import NO_FAULT, SCENARIOS, Scenarios, plant_faults
 from gaugewatch.operators.ordering import SLICE, with_slice
 from gaugewatch.operators.prepare import cast_features, fill_missing, finite_readings, prepare_readings
@@ -21,7 +32,7 @@ from gaugewatch.schema import FAULT_RATE, SEED, THRESHOLD
 THRESHOLD_SWEEP = tuple(half / 2 for half in range(2, 21))
 ALERT_RATES = (0.05, 0.01, 0.001)
 
-_IS_FAULT = f"scenario != '{NO_FAULT}'"
+_IS_FAULT = f"(scenario != '{NO_FAULT}')"
 
 # Estimated thresholds are off by at most 1 / accuracy in rank.
 _QUANTILE_ACCURACY = 10_000
@@ -37,7 +48,9 @@ def detection_by_scenario(
     """Per label: how many readings alert, and how many of those blame a sensor that the fault affects."""
     scored = score_readings(prepare_readings(_labelled(readings), model.features), model, threshold)
     right_cause = " OR ".join(
-        f"(scenario = {text(name)} AND cause IN ({', '.join(map(text, sensors))}))" for name, sensors in scenarios.items()
+        f"(scenario = {text(scenario)} AND cause = {text(sensor)})"
+        for scenario, sensors in scenarios.items()
+        for sensor in sensors
     )
     return scored.groupBy("scenario").agg(
         *named(
@@ -60,8 +73,7 @@ def fault_drill(
     """Plant faults in ordinary readings and count what the model catches, for every scenario."""
     planted = plant_faults(prepare_readings(readings, model.features), key, rate, seed)
     caught = detection_by_scenario(planted, model, threshold).select("scenario", "n_readings", "n_detected")
-    scenarios = small_table(readings.sparkSession, ([name] for name in [NO_FAULT, *SCENARIOS]), "scenario string")
-    return scenarios.join(caught, "scenario", "left").na.fill(0)
+    return complete_with(caught, "scenario", [NO_FAULT, *SCENARIOS])
 
 
 def threshold_sweep(readings: DataFrame, model: Detector, thresholds: Sequence[float] = THRESHOLD_SWEEP) -> DataFrame:
@@ -69,44 +81,46 @@ def threshold_sweep(readings: DataFrame, model: Detector, thresholds: Sequence[f
 
     Readings are first counted by the number of thresholds they reach.
     """
-    thresholds = sorted(thresholds)
+    thresholds = sorted(set(thresholds))
     reached = " + ".join(f"int(distance >= {double(threshold)})" for threshold in thresholds)
     levels = (
         centroid_distance(prepare_readings(_labelled(readings), model.features), model)
         .groupBy(*named(reached=reached))
         .agg(*named(faults=f"count_if({_IS_FAULT})", others=f"count_if(NOT {_IS_FAULT})"))
     )
-    counts = levels.selectExpr("*", f"posexplode({doubles(thresholds)}) AS (index, threshold)").groupBy("threshold")
-    confusion = counts.agg(
-        *named(
-            true_pos="sum(if(reached > index, faults, 0))",
-            false_pos="sum(if(reached > index, others, 0))",
-            false_neg="sum(if(reached > index, 0, faults))",
-            true_neg="sum(if(reached > index, 0, others))",
+    confusion = (
+        levels.selectExpr("*", f"posexplode({doubles(thresholds)}) AS (index, threshold)")
+        .groupBy("threshold")
+        .agg(
+            *named(
+                true_pos="sum(if(reached > index, faults, 0))",
+                false_pos="sum(if(reached > index, others, 0))",
+                false_neg="sum(if(reached > index, 0, faults))",
+                true_neg="sum(if(reached > index, 0, others))",
+            )
         )
     )
-    every = small_table(readings.sparkSession, ([threshold] for threshold in thresholds), "threshold double")
-    rates = {"precision": "try_divide(true_pos, true_pos + false_pos)", "recall": "try_divide(true_pos, true_pos + false_neg)"}
-    return with_columns(every.join(confusion, "threshold", "left").na.fill(0), rates)
-
-
-def _distances(prepared: DataFrame, models: Sequence[Detector]) -> DataFrame:
-    """Add ``distance_<n>`` for the n-th model."""
-    for index, model in enumerate(models):
-        prepared = centroid_distance(prepared, model).withColumnRenamed("distance", f"distance_{index}")
-    return prepared
+    return complete_with(confusion, "threshold", thresholds).selectExpr(
+        "*",
+        "try_divide(true_pos, true_pos + false_pos) AS precision",
+        "try_divide(true_pos, true_pos + false_neg) AS recall",
+    )
 
 
-def _all_features(models: Mapping[str, Detector]) -> list[str]:
-    return list(dict.fromkeys(name for model in models.values() for name in model.features))
+def _with_distances(prepared: DataFrame, models: Mapping[str, Detector]) -> tuple[DataFrame, dict[str, str]]:
+    """Add each reading's distance under every model. Also returns each model's column."""
+    columns = {name: f"distance_{index}" for index, name in enumerate(models)}
+    for name, model in models.items():
+        prepared = centroid_distance(prepared, model).withColumnRenamed("distance", columns[name])
+    return prepared, columns
 
 
 def f1_scores(readings: DataFrame, models: Mapping[str, Detector], threshold: float = THRESHOLD) -> DataFrame:
     """Each model's errors and F1 on the finite, labelled readings, from one scan."""
-    measured = _distances(finite_readings(_labelled(readings), _all_features(models)), list(models.values()))
+    measured, distances = _with_distances(finite_readings(_labelled(readings), all_features(models.values())), models)
 
-    def errors(index: int, name: str) -> str:
-        alerts = f"distance_{index} >= {double(threshold)}"
+    def errors(name: str) -> str:
+        alerts = f"{distances[name]} >= {double(threshold)}"
         return struct(
             model_name=text(name),
             true_pos=f"count_if({_IS_FAULT} AND {alerts})",
@@ -114,65 +128,61 @@ def f1_scores(readings: DataFrame, models: Mapping[str, Detector], threshold: fl
             false_neg=f"count_if({_IS_FAULT} AND NOT {alerts})",
         )
 
-    counts = measured.agg(F.expr(inline(errors(index, name) for index, name in enumerate(models))))
+    counts = measured.agg(F.expr(inline(map(errors, models))))
     return with_columns(counts, {"f1": "coalesce(try_divide(2 * true_pos, 2 * true_pos + false_pos + false_neg), 0D)"})
 
 
+def _merge_in_order(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add up rows of counts, each covering greater distances than those before it in ``order``.
+
+    ``pairs`` counts the pairs in which the fault is farther: those within a row, and those that its faults
+    make with the non-faults of earlier rows.
+    """
+    nearer = f"coalesce(sum(others) {over(keys, [order], BEFORE_THIS_ROW)}, 0)"
+    crossed = with_columns(counts, {"pairs": f"pairs + double(faults) * {nearer}"})
+    totals = ("faults", "others", "pairs", "true_pos", "false_pos", "n_disagree")
+    return crossed.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in totals}))
+
+
 def compare_models(
     readings: DataFrame, models: Mapping[str, Detector], baseline: str, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Each model's errors, its exact area under the ROC curve and its disagreements with ``baseline``.
 
-    The area is the share of pairs of a fault and a non-fault that the distance orders correctly. Pairs
-    are counted, never formed: by running sums over the distinct distances of each slice, and then over
-    the slices.
+    The area is the share of pairs of a fault and a non-fault that the distance orders correctly, a tie
+    counting half. Pairs are counted, never formed: per distinct distance, then per slice, then per model.
     """
-    limit = double(threshold)
-    measured = _distances(prepare_readings(_labelled(readings), _all_features(models)), list(models.values()))
-    judged = measured.selectExpr(
+    measured, distances = _with_distances(prepare_readings(_labelled(readings), all_features(models.values())), models)
+    alerts = f"(distance >= {double(threshold)})"
+    by_model = measured.selectExpr(
         f"{_IS_FAULT} AS is_fault",
-        f"distance_{list(models).index(baseline)} >= {limit} AS baseline_alerts",
-        inline(struct(model_name=text(name), distance=f"distance_{index}") for index, name in enumerate(models)),
+        f"{distances[baseline]} >= {double(threshold)} AS baseline_alerts",
+        inline(struct(model_name=text(name), distance=column) for name, column in distances.items()),
     )
-    levels = (
-        with_slice(judged, "distance")
+    ties = (
+        with_slice(by_model, "distance")
         .groupBy("model_name", SLICE, "distance")
         .agg(
             *named(
                 faults="count_if(is_fault)",
                 others="count_if(NOT is_fault)",
-                disagreements=f"count_if((distance >= {limit}) != baseline_alerts)",
-            )
-        )
-    )
-    nearer = f"coalesce(sum(others) {over(['model_name', SLICE], ['distance'], BEFORE_THIS_ROW)}, 0)"
-    slices = (
-        with_columns(levels, {"pairs": f"double(faults) * ({nearer} + others / 2)"})
-        .groupBy("model_name", SLICE)
-        .agg(
-            *named(
-                **{name: f"sum({name})" for name in ("faults", "others", "disagreements", "pairs")},
-                hits=f"sum(if(distance >= {limit}, faults, 0))",
-                false_alarms=f"sum(if(distance >= {limit}, others, 0))",
+                pairs="double(count_if(is_fault)) * count_if(NOT is_fault) / 2",
+                true_pos=f"if({alerts}, count_if(is_fault), 0)",
+                false_pos=f"if({alerts}, count_if(NOT is_fault), 0)",
+                n_disagree=f"count_if({alerts} != baseline_alerts)",
             )
         )
     )
-    earlier = f"coalesce(sum(others) {over(['model_name'], [SLICE], BEFORE_THIS_ROW)}, 0)"
-    totals = (
-        with_columns(slices, {"pairs": f"pairs + double(faults) * {earlier}"})
-        .groupBy("model_name")
-        .agg(
-            *named(
-                true_pos="sum(hits)",
-                false_pos="sum(false_alarms)",
-                false_neg="sum(faults - hits)",
-                auc="try_divide(sum(pairs), double(sum(faults)) * sum(others))",
-                n_disagree="sum(disagreements)",
-            )
-        )
+    slices = _merge_in_order(ties, ["model_name", SLICE], "distance")
+    totals = _merge_in_order(slices, ["model_name"], SLICE).selectExpr(
+        "model_name",
+        "true_pos",
+        "false_pos",
+        "faults - true_pos AS false_neg",
+        "try_divide(pairs, double(faults) * others) AS auc",
+        "n_disagree",
     )
-    names = small_table(readings.sparkSession, ([name] for name in models), "model_name string")
-    return names.join(totals, "model_name", "left").na.fill(0, ["true_pos", "false_pos", "false_neg", "n_disagree"])
+    return complete_with(totals, "model_name", models)
 
 
 def calibrate_thresholds(readings: DataFrame, model: Detector, rates: Sequence[float] = ALERT_RATES) -> DataFrame:

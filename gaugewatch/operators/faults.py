@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from gaugewatch.functions.draws import uniform
-from gaugewatch.functions.sql import double, ident, text, with_columns
+from gaugewatch.functions.sql import array, double, ident, text, with_columns
 from gaugewatch.schema import FAULT_RATE, SEED
 
 Scenarios = Mapping[str, Mapping[str, tuple[float, float]]]
@@ -31,8 +31,7 @@ def fault_select(
     """
     if not 0 <= rate <= 1:
         raise ValueError(f"the fault rate must lie between 0 and 1, not {rate}")
-    names = f"array({', '.join(map(text, scenarios))})"
-    chosen = f"get({names}, int({uniform(key, seed, 'scenario')} * {len(scenarios)}))"
+    chosen = f"get({array(map(text, scenarios))}, int({uniform(key, seed, 'scenario')} * {len(scenarios)}))"
     return with_columns(df, {"scenario": f"if({uniform(key, seed, 'fault')} < {double(rate)}, {chosen}, '{NO_FAULT}')"})
 
 

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugewatch.frames import for_sketching
 from gaugewatch.functions.numbers import finite_or_null, is_missing
-from gaugewatch.functions.sql import double, inline, named, struct
+from gaugewatch.functions.sql import double, ident, inline, named, struct
 from gaugewatch.functions.times import period_start, utc_day, whole_seconds
 from gaugewatch.functions.verdicts import IS_ANOMALY, IS_PACKED_ANOMALY
 from gaugewatch.operators.monitor import BY_SEQ, drop_missing_device
@@ -94,7 +93,9 @@ def reconcile(history: DataFrame, served: DataFrame) -> DataFrame:
     sides = history.select(*named(**_FINGERPRINT, archived="true")).unionByName(
         served.where("timestamp IS NOT NULL").select(*named(**_FINGERPRINT, archived="false"))
     )
-    copies = sides.groupBy(*_FINGERPRINT).agg(*named(in_history="count_if(archived)", in_serving="count_if(NOT archived)"))
+    copies = sides.groupBy(*_FINGERPRINT).agg(
+        *named(in_history="count_if(archived)", in_serving="count_if(NOT archived)")
+    )
     return copies.groupBy(*named(day=utc_day("second")), "device_id").agg(
         *named(
             n_matched="sum(least(in_history, in_serving))",
@@ -104,19 +105,24 @@ def reconcile(history: DataFrame, served: DataFrame) -> DataFrame:
     )
 
 
+def _during(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The history within the whole seconds that ``rows`` span, as a filter that reaches the scan."""
+    start, end = rows.agg(*named(start="min(unix_seconds(timestamp))", end="max(unix_seconds(timestamp))")).first()
+    if start is None:
+        return history.limit(0)
+    return history.where(f"timestamp >= timestamp_seconds({start}L) AND timestamp < timestamp_seconds({end + 1}L)")
+
+
 def missing_from_history(history: DataFrame, served: DataFrame, order_by: Sequence[str] = BY_SEQ) -> DataFrame:
     """As history rows, the served readings with a complete verdict that the history lacks.
 
     Of a reading served several times, the first in ``order_by`` is returned, with those columns.
-    Only the part of the history within the serving table's times is shuffled.
     """
     complete = served.na.drop(subset=["device_id", "timestamp", "status", "cause"]).where(f"NOT {is_missing('score')}")
     rows = history_projection(complete, keep=order_by)
-    span = rows.agg(*named(start="min(unix_seconds(timestamp))", end="max(unix_seconds(timestamp)) + 1")).first()
-    within = f"timestamp BETWEEN timestamp_seconds({span.start or 0}L) AND timestamp_seconds({span.end or 0}L)"
-    stored = history.where(within).select(*named(**{f"_{name}": value for name, value in _FINGERPRINT.items()})).distinct()
-    candidates = rows.select(*named(**_FINGERPRINT, row="struct(*)"))
-    same = reduce(and_, (candidates[name].eqNullSafe(stored[f"_{name}"]) for name in _FINGERPRINT))
-    earliest = f"min_by(row, struct({', '.join(f'row.{name}' for name in order_by)}))"
+    stored = _during(history, rows).select(*named(**_FINGERPRINT)).distinct().alias("stored")
+    candidates = rows.select(*named(**_FINGERPRINT, row="struct(*)")).alias("served")
+    same = F.expr(" AND ".join(f"served.{name} <=> stored.{name}" for name in _FINGERPRINT))
+    earliest = f"min_by(row, struct({', '.join(f'row.{ident(name)}' for name in order_by)}))"
     missing = candidates.join(stored, same, "left_anti").groupBy(*_FINGERPRINT).agg(*named(row=earliest))
     return missing.select("row.*")

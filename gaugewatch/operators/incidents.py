@@ -125,13 +125,12 @@ def _trailing_anomalies(rows: DataFrame, lookback: timedelta) -> DataFrame:
     An anomaly adds one at its time and takes it away one period later; the count is the running sum.
     """
     step = f"if({IS_ANOMALY}, 1, 0)"
-    changes = rows.where("timestamp IS NOT NULL").selectExpr(
-        "device_id",
-        inline([struct(timestamp="timestamp", step=step), struct(timestamp=shifted("timestamp", lookback), step=f"-{step}")]),
-        "timestamp AS origin",
-    )
+    arrival = struct(timestamp="timestamp", step=step, needed="true")
+    expiry = struct(timestamp=shifted("timestamp", lookback), step=f"-{step}", needed=IS_ANOMALY)
     ticks = (
-        changes.where("timestamp = origin OR step != 0")
+        rows.where("timestamp IS NOT NULL")
+        .selectExpr("device_id", inline([arrival, expiry]))
+        .where("needed")
         .groupBy("device_id", "timestamp")
         .agg(*named(change="sum(step)"))
     )

@@ -77,8 +77,8 @@ def topic_lateness(messages: DataFrame, grace: timedelta = GRACE) -> DataFrame:
     """
     envelopes = with_slice(messages.select("partition_id", "msg_offset", "broker_ts"), "msg_offset")
     delay = micros_between("broker_ts", "newest")
-    partitions = with_running_max(envelopes, ["partition_id"], "msg_offset", "broker_ts", "newest").groupBy("partition_id")
-    return partitions.agg(
+    arrivals = with_running_max(envelopes, ["partition_id"], "msg_offset", "broker_ts", "newest")
+    return arrivals.groupBy("partition_id").agg(
         *named(
             n_messages="count(*)",
             n_skipped_offsets="max(msg_offset) - min(msg_offset) + 1 - count(*)",

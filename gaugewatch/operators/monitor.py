@@ -104,8 +104,8 @@ def rank_devices(counts: DataFrame) -> DataFrame:
 
 def anomalies_by_device(scored: DataFrame) -> DataFrame:
     """Every device with an anomaly: how many, their share of its rows, and its ``place``."""
-    failing = device_counts(scored).where("n_anomalies > 0")
-    return rank_devices(failing.selectExpr("device_id", "n_anomalies", "n_rows", "n_anomalies / n_rows AS anomaly_share"))
+    failing = device_counts(scored).where("n_anomalies > 0").select("device_id", "n_anomalies", "n_rows")
+    return rank_devices(with_columns(failing, {"anomaly_share": "n_anomalies / n_rows"}))
 
 
 def top_failures(served: DataFrame, as_of: datetime | None = None, lookback: timedelta = LOOKBACK) -> DataFrame:

@@ -24,13 +24,15 @@ _EXACT_IN_DOUBLE = 2**53
 
 
 def with_slice(df: DataFrame, key: str, tiebreak: str | None = None, count: int | None = None) -> DataFrame:
-    """Add ``SLICE``, a number that never falls as the numeric, non-null ``key`` rises.
+    """Add ``SLICE``, a number that never falls as the numeric, non-null ``key`` rises, in ``count`` steps.
 
     The cuts are quantiles, found in one scan of the key, so the slices are even however the values are
     spread. They become literals: a task that runs again puts its rows in the same slices. A key value
     too frequent for one slice is itself a cut, and its rows are divided further by ``tiebreak``.
     """
-    count = max(2, count or min(_SLICES_PER_TASK * parallelism(df.sparkSession), _MAX_SLICES))
+    count = count or min(_SLICES_PER_TASK * parallelism(df.sparkSession), _MAX_SLICES)
+    if count == 1:
+        return with_columns(df, {SLICE: "0L"})
     values = {"_key": f"double({key})"} | ({"_tie": f"double({tiebreak})"} if tiebreak else {})
     keyed = with_columns(df, values)
     quantiles = keyed.approxQuantile(list(values), [at / count for at in range(1, count)], 1 / (4 * count))

@@ -6,9 +6,20 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from gaugewatch.frames import aggregate_sensors, for_sketching, small_table
+from gaugewatch.frames import aggregate_sensors, complete_with, for_sketching
 from gaugewatch.functions.numbers import finite_or_null, sample_std
-from gaugewatch.functions.sql import UP_TO_THIS_ROW, double, ident, inline, named, over, struct, text, with_columns
+from gaugewatch.functions.sql import (
+    UP_TO_THIS_ROW,
+    array,
+    double,
+    ident,
+    inline,
+    named,
+    over,
+    struct,
+    text,
+    with_columns,
+)
 from gaugewatch.functions.times import micros, micros_between, period_number, seconds_between
 from gaugewatch.operators.monitor import drop_missing_device
 from gaugewatch.operators.ordering import SLICE, with_slice
@@ -76,10 +87,9 @@ def correlations(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataF
         .groupBy("pair")
         .agg(*named(n_readings="count(*)", correlation=coefficient))
     )
-    names = small_table(
-        readings.sparkSession, ((number, *pair) for number, pair in enumerate(pairs)), "pair int, sensor_a string, sensor_b string"
-    )
-    return names.join(measured, "pair", "left").drop("pair").na.fill(0, ["n_readings"])
+    first, second = (f"get({array(map(text, names))}, pair)" for names in zip(*pairs))
+    every_pair = complete_with(measured, "pair", range(len(pairs)))
+    return every_pair.select(*named(sensor_a=first, sensor_b=second), "n_readings", "correlation")
 
 
 def sensor_drift(
@@ -91,20 +101,19 @@ def sensor_drift(
     device and sensor before they are joined.
     """
 
-    def summarise(readings: DataFrame, side: str, **more) -> DataFrame:
+    def summarise(readings: DataFrame) -> DataFrame:
         return aggregate_sensors(
             finite_values(cast_features(drop_missing_device(readings), sensors), sensors),
             ["device_id"],
             sensors,
-            lambda x: {f"n_{side}": f"count({x})", f"{side}_mean": f"avg({x})"} | {k: f(x) for k, f in more.items()},
-        ).where(f"n_{side} > 0")
+            lambda x: {"n": f"count({x})", "mean": f"avg({x})", "std": sample_std(x)},
+        ).where("n > 0")
 
-    before = summarise(baseline, "baseline", std=sample_std)
-    after = summarise(served.where(f"status = '{NORMAL}'"), "recent")
-    shifted = before.join(after, ["device_id", "sensor"]).selectExpr(
-        "* EXCEPT (std)", "try_divide(recent_mean - baseline_mean, std) AS shift"
-    )
-    return with_columns(shifted, {"drifted": f"(abs(shift) >= {double(limit)}) IS TRUE"})
+    keys = ["device_id", "sensor"]
+    before = summarise(baseline).withColumnsRenamed({"n": "n_baseline", "mean": "baseline_mean"})
+    after = summarise(served.where(f"status = '{NORMAL}'")).select(*keys, *named(n_recent="n", recent_mean="mean"))
+    shifted = with_columns(before.join(after, keys), {"shift": "try_divide(recent_mean - baseline_mean, std)"})
+    return with_columns(shifted.drop("std"), {"drifted": f"(abs(shift) >= {double(limit)}) IS TRUE"})
 
 
 def silent_gaps(readings: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
@@ -119,30 +128,48 @@ def silent_gaps(readings: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
         .groupBy("device_id", *named(period=period_number("ts", silence)))
         .agg(*named(first="min(ts)", last="max(ts)"))
     )
-    gaps = periods.selectExpr("device_id", f"lag(last) {over(['device_id'], ['period'])} AS gap_start", "first AS gap_end")
+    previous_end = f"lag(last) {over(['device_id'], ['period'])}"
+    gaps = periods.select("device_id", *named(gap_start=previous_end, gap_end="first"))
     long_gaps = gaps.where(f"{micros_between('gap_start', 'gap_end')} > {micros(silence)}L")
     return with_columns(long_gaps, {"gap_seconds": seconds_between("gap_start", "gap_end")})
 
 
+def _with_run_bounds(sliced: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """Within each device's slice, number the rows and mark the last, and describe each sensor's current run.
+
+    ``start_<sensor>`` is the row at which the run began, and ``ends_<sensor>`` says that this row is its last.
+    """
+    group, order = ["device_id", SLICE], ["ts", "reading_id"]
+    window, so_far = over(group, order), over(group, order, UP_TO_THIS_ROW)
+    neighbours = {"row": f"row_number() {window}", "closes_slice": f"lead(ts) {window} IS NULL"}
+    starts = {}
+    for name in sensors:
+        value = ident(name)
+        neighbours[f"repeats_{name}"] = f"{value} = lag({value}) {window}"
+        neighbours[f"ends_{name}"] = f"({value} = lead({value}) {window}) IS NOT TRUE"
+        first_row = f"if({ident(f'repeats_{name}')}, NULL, struct(row, ts, reading_id))"
+        starts[f"start_{name}"] = f"last({first_row}, true) {so_far}"
+    return with_columns(with_columns(sliced, neighbours), starts)
+
+
 def _run_fragments(readings: DataFrame, sensors: Sequence[str], min_length: int) -> DataFrame:
-    """The runs within each device's slices that are long enough or may continue in another slice."""
-    sliced = with_slice(readings, "unix_micros(ts)", tiebreak="reading_id")
-    values = with_columns(sliced, {name: f"nanvl({ident(name)}, NULL)" for name in sensors})
-    in_order = ["device_id", SLICE], ["ts", "reading_id"]
-    neighbours = {"_row": f"row_number() {over(*in_order)}", "_closes": f"lead(ts) {over(*in_order)} IS NULL"}
-    starts, fragments = {}, []
-    for index, name in enumerate(sensors):
-        value, start = ident(name), f"_start_{index}"
-        neighbours[f"_follows_{index}"] = f"{value} = lag({value}) {over(*in_order)}"
-        neighbours[f"_goes_on_{index}"] = f"{value} = lead({value}) {over(*in_order)}"
-        first_row = f"if(_follows_{index}, NULL, struct(_row, ts, reading_id))"
-        starts[start] = f"last({first_row}, true) {over(*in_order, UP_TO_THIS_ROW)}"
-        length = f"_row - {start}._row + 1"
-        wanted = f"_goes_on_{index} IS NOT TRUE AND ({length} >= {int(min_length)} OR {start}._row = 1 OR _closes)"
-        fragments.append((wanted, struct(sensor=text(name), value=value, start=start, n=length, wanted=wanted)))
-    ends = with_columns(with_columns(values, neighbours), starts).where(" OR ".join(f"({w})" for w, _ in fragments))
-    rows = inline(fragment for _, fragment in fragments)
-    return ends.selectExpr("device_id", SLICE, "ts AS ended_at", "_closes", rows).where("wanted")
+    """The runs within each device's slices that are long enough or may continue in another slice.
+
+    Most runs are one reading long, so they are dropped before the sensors are turned into rows.
+    """
+    values = with_columns(readings, {name: f"nanvl({ident(name)}, NULL)" for name in sensors})
+    bounded = _with_run_bounds(with_slice(values, "unix_micros(ts)", tiebreak="reading_id"), sensors)
+    conditions, fragments = [], []
+    for name in sensors:
+        start, ends = ident(f"start_{name}"), ident(f"ends_{name}")
+        length, on_edge = f"row - {start}.row + 1", f"({start}.row = 1 OR closes_slice)"
+        wanted = f"({ends} AND ({length} >= {int(min_length)} OR {on_edge}))"
+        conditions.append(wanted)
+        fragments.append(
+            struct(sensor=text(name), value=ident(name), start=start, n=length, on_edge=on_edge, wanted=wanted)
+        )
+    last_rows = bounded.where(" OR ".join(conditions))
+    return last_rows.selectExpr("device_id", SLICE, "ts AS ended_at", inline(fragments)).where("wanted")
 
 
 def stuck_runs(readings: DataFrame, sensors: Sequence[str] = CONTINUOUS_SENSORS, min_length: int = 10) -> DataFrame:
@@ -152,9 +179,10 @@ def stuck_runs(readings: DataFrame, sensors: Sequence[str] = CONTINUOUS_SENSORS,
     slice of time; only those touching the edge of a slice meet again to be joined.
     """
     fragments = _run_fragments(drop_missing_device(readings).where("ts IS NOT NULL"), sensors, min_length)
-    lanes = with_columns(fragments, {"lane": "if(start._row = 1 OR _closes, NULL, start.reading_id)"})
-    in_order = ["device_id", "sensor", "lane"], [SLICE, "start._row"]
-    marked = with_columns(lanes, {"continues": f"start._row = 1 AND value = lag(value) {over(*in_order)}"})
+    # A sensor's edge fragments share one lane, in which they can meet. Every other run has a lane to itself.
+    lanes = with_columns(fragments, {"lane": "if(on_edge, NULL, start.reading_id)"})
+    in_order = ["device_id", "sensor", "lane"], [SLICE, "start.row"]
+    marked = with_columns(lanes, {"continues": f"start.row = 1 AND value = lag(value) {over(*in_order)}"})
     origin = f"last(if(continues, NULL, start.reading_id), true) {over(*in_order, UP_TO_THIS_ROW)}"
     runs = (
         with_columns(marked, {"first_reading_id": origin})

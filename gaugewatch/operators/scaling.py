@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugewatch.frames import aggregate_sensors, cached, small_table
 from gaugewatch.functions.geometry import standardised
 from gaugewatch.functions.numbers import is_finite, sample_std
-from gaugewatch.functions.sql import doubles, ident, named, with_columns
+from gaugewatch.functions.sql import array, doubles, ident, named, with_columns
 from gaugewatch.model import Scaler
 from gaugewatch.operators.prepare import cast_features
 from gaugewatch.schema import SENSORS
@@ -87,9 +87,8 @@ def clipped_scaler(
     rather than filled. The readings are scanned once, into a count per distinct 32-bit value, and
     every clipping step works on those counts.
     """
-    values = cast_features(readings, features).selectExpr(
-        f"posexplode(array({', '.join(f'double({ident(name)})' for name in features)})) AS (sensor, value)"
-    )
+    sensors = array(f"double({ident(name)})" for name in features)
+    values = cast_features(readings, features).selectExpr(f"posexplode({sensors}) AS (sensor, value)")
     counts = values.where(is_finite("value")).groupBy("sensor", "value").agg(*named(n="count(*)"))
     with cached(counts) as frequencies:
         start = kept = _describe(frequencies, [(-math.inf, math.inf)] * len(features))

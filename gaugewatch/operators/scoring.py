@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from gaugewatch.functions.geometry import greatest, label_of, least, squared_distance
 from gaugewatch.functions.numbers import round_hundredths
-from gaugewatch.functions.sql import compute_once, double, doubles, ident, struct, text, with_columns
+from gaugewatch.functions.sql import array, compute_once, double, doubles, ident, struct, text, with_columns
 from gaugewatch.functions.verdicts import IS_ANOMALY
 from gaugewatch.model import Detector
 from gaugewatch.operators.prepare import finite_readings, prepare_readings
@@ -20,6 +20,7 @@ from gaugewatch.schema import ANOMALY, ERROR, ERROR_CAUSE, NO_CAUSE, NORMAL, THR
 
 VERDICT = ("cluster", "status", "score", "cause")
 
+# Coordinates compared in one generated method, which must stay below the JVM's limit for compiling.
 _TERMS_AT_ONCE = 28
 
 
@@ -88,7 +89,7 @@ def root_cause(classified: DataFrame, model: Detector) -> DataFrame:
     return cause_from_offsets(with_offsets(classified, model), model.features)
 
 
-def _judge(readings: DataFrame, model: Detector, threshold: float) -> DataFrame:
+def _with_verdict(readings: DataFrame, model: Detector, threshold: float) -> DataFrame:
     return root_cause(classify_status(centroid_distance(readings, model), threshold), model)
 
 
@@ -98,7 +99,7 @@ def score_readings(readings: DataFrame, model: Detector, threshold: float = THRE
     A reading with a missing sensor gets the error verdict. The stream scorer avoids that by calling
     ``prepare_readings`` first.
     """
-    return _judge(readings, model, threshold).drop(*scaled_names(model.features), *offset_names(model.features))
+    return _with_verdict(readings, model, threshold).drop(*scaled_names(model.features), *offset_names(model.features))
 
 
 def rescore(served: DataFrame, model: Detector, threshold: float = THRESHOLD) -> DataFrame:
@@ -114,7 +115,7 @@ def score_with_choice(
 ) -> DataFrame:
     """Score each reading with the model that the expression ``choice`` names, kept as ``model_name``.
 
-    Every model judges every row, because the arithmetic is cheaper than reading the input again.
+    Every model scores every row, because the arithmetic is cheaper than reading the input again.
     """
     fields = ("distance", *VERDICT)
     for index, model in enumerate(models.values()):
@@ -128,7 +129,7 @@ def score_with_choice(
 
 def anomalies_with_offsets(readings: DataFrame, model: Detector, threshold: float = THRESHOLD) -> DataFrame:
     """The finite anomalies among raw readings, with their verdicts and ``offset_<feature>``."""
-    return _judge(finite_readings(readings, model.features), model, threshold).where(IS_ANOMALY)
+    return _with_verdict(finite_readings(readings, model.features), model, threshold).where(IS_ANOMALY)
 
 
 def explain_anomalies(
@@ -152,7 +153,7 @@ def explain_anomalies(
     )
     keys = [ident(name) for name in key]
     ranked = anomalies_with_offsets(readings, model, threshold).selectExpr(
-        *keys, "distance", f"posexplode(sort_array(array({', '.join(sensors)}))) AS (index, part)"
+        *keys, "distance", f"posexplode(sort_array({array(sensors)})) AS (index, part)"
     )
     return ranked.selectExpr(
         *keys,

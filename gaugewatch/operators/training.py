@@ -39,7 +39,7 @@ def refit_centres(
     """Move a model's centres to fit raw readings, keeping its scaler and its cluster numbers.
 
     With a ``radius``, readings at least that far from every centre do not pull on them, so faults
-    cannot capture a centre. Each step judges all readings afresh.
+    cannot capture a centre. Each step looks at all readings afresh.
     """
     points = scaler_transform(finite_readings(readings, model.features), model.scaler)
     columns = scaled_names(model.features)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from gaugewatch.functions.csv_text import field_value, split_fields
 from gaugewatch.functions.numbers import BOOLEAN_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN, parse_measurement
-from gaugewatch.functions.sql import compute_once, ident, named, text, with_columns
+from gaugewatch.functions.sql import array, compute_once, ident, named, text
 from gaugewatch.schema import SENSORS
 from gaugewatch.session import parallelism
 
@@ -38,10 +38,8 @@ def _data_lines(headed: DataFrame, **per_file: str) -> DataFrame:
     """
     lines = r"slice(split(replace(content, '\r\n', '\n'), '\n'), 2, octet_length(content))"
     files = compute_once(headed.where("content != ''"), {**per_file, "lines": f"array_remove({lines}, '')"})
-    starts = f"sequence(0, size(lines), {_BLOCK_LINES})"
-    blocks = files.selectExpr(
-        "file_name", *per_file, f"posexplode(transform({starts}, at -> slice(lines, at + 1, {_BLOCK_LINES}))) AS (block, lines)"
-    )
+    cut = f"transform(sequence(0, size(lines), {_BLOCK_LINES}), at -> slice(lines, at + 1, {_BLOCK_LINES}))"
+    blocks = files.selectExpr("file_name", *per_file, f"posexplode({cut}) AS (block, lines)")
     dealt = blocks.repartition(parallelism(headed.sparkSession), "file_name", "block")
     return dealt.selectExpr("*", "posexplode(lines) AS (at, line)").selectExpr(
         "file_name", *per_file, f"block * {_BLOCK_LINES} + at + 1 AS line_no", f"{split_fields('line')} AS fields"
@@ -60,7 +58,7 @@ def upload_readings(files: DataFrame, features: Sequence[str] = SENSORS) -> Data
     The device id is taken as written. A sensor is a double, or null if it is absent, empty or junk.
     """
     accepted = _with_header(files).where(f"{_position(_DEVICE)} >= 0")
-    lines = _data_lines(accepted, positions=f"array({', '.join(map(_position, [_DEVICE, *features]))})")
+    lines = _data_lines(accepted, positions=array(map(_position, [_DEVICE, *features])))
     fields = {name: field_value("fields", f"get(positions, {at})") for at, name in enumerate(["device_id", *features])}
     texts = compute_once(lines, fields, drop=["positions", "fields"])
     numbers = compute_once(texts, {f"_{name}": parse_measurement(ident(name)) for name in features}, drop=features)
@@ -71,7 +69,9 @@ def validate_uploads(files: DataFrame, features: Sequence[str] = SENSORS) -> Dat
     """Per file: whether it can be published, the sensors it lacks and its defective lines."""
     headed = _with_header(files)
     absent = ", ".join(f"if({_position(name)} < 0, {text(name)}, NULL)" for name in features)
-    verdicts = headed.select("file_name", *named(accepted=f"{_position(_DEVICE)} >= 0", missing_sensors=f"concat_ws(',', {absent})"))
+    headers = headed.select(
+        "file_name", *named(accepted=f"{_position(_DEVICE)} >= 0", missing_sensors=f"concat_ws(',', {absent})")
+    )
     counts = (
         _data_lines(headed, width="size(header)", device_at=_position(_DEVICE))
         .groupBy("file_name")
@@ -83,7 +83,7 @@ def validate_uploads(files: DataFrame, features: Sequence[str] = SENSORS) -> Dat
             )
         )
     )
-    return verdicts.join(counts, "file_name", "left").na.fill(0)
+    return headers.join(counts, "file_name", "left").na.fill(0)
 
 
 def infer_upload_types(files: DataFrame) -> DataFrame:
@@ -92,8 +92,9 @@ def infer_upload_types(files: DataFrame) -> DataFrame:
     One junk value makes a sensor's column ``string``, which is how a broken gateway shows up.
     """
     headed = _with_header(files)
-    cells = _data_lines(headed, width="size(header)").selectExpr("file_name", "posexplode(slice(fields, 1, width)) AS (at, value)")
-    # Kinds 1 and 2 are numbers, of which the second includes the first.
+    lines = _data_lines(headed, width="size(header)")
+    cells = lines.selectExpr("file_name", "posexplode(slice(fields, 1, width)) AS (at, value)")
+    # The kinds are 0 for a boolean, 1 for an integer, 2 for any other number and 3 for text.
     kind = f"""CASE WHEN value RLIKE r'{DECIMAL_PATTERN}' THEN if(value RLIKE r'{INTEGER_PATTERN}', 1, 2)
                     WHEN value RLIKE r'{BOOLEAN_PATTERN}' THEN 0
                     WHEN trim(value) = 'NaN' THEN 2 ELSE 3 END"""
@@ -103,6 +104,6 @@ def infer_upload_types(files: DataFrame) -> DataFrame:
     inferred = """CASE WHEN widest = 0 THEN 'boolean'
                        WHEN narrowest > 0 AND widest = 1 THEN 'integer'
                        WHEN narrowest > 0 AND widest = 2 THEN 'double' ELSE 'string' END"""
-    return columns.join(seen, ["file_name", "at"], "left").select(
-        "file_name", *named(column_no="at + 1", column_name="column_name", n_values="coalesce(n, 0)", inferred_type=inferred)
+    return columns.join(seen, ["file_name", "at"], "left").selectExpr(
+        "file_name", "at + 1 AS column_no", "column_name", "coalesce(n, 0) AS n_values", f"{inferred} AS inferred_type"
     )

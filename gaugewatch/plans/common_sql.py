@@ -96,7 +96,10 @@ def scored(source: str, models: str = "model_name = 'live'") -> str:
 
 
 def decoded(source: str = "sensor_messages") -> str:
-    sensor = "CASE WHEN json_type(doc, '$.{x}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN coalesce(try_cast((doc ->> '$.{x}')::DOUBLE AS FLOAT), 'inf') END AS {x}"
+    """Each message with ``well_formed``, ``device_id`` and its sensors. A float that overflows is infinite."""
+    sensor = """CASE WHEN json_type(doc, '$.{x}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN coalesce(
+                    try_cast((doc ->> '$.{x}')::DOUBLE AS FLOAT), sign((doc ->> '$.{x}')::DOUBLE) * 'inf'::FLOAT
+                ) END AS {x}"""
     return f"""(
         WITH texts AS (SELECT *, try(decode(payload)) AS body FROM {source}),
         valid AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS parsed FROM texts),

@@ -25,7 +25,7 @@ GROUP BY threshold
 """
 
 COMPARE_STORED_MODELS = f"""
-WITH judged AS (
+WITH alerting AS (
     SELECT model_name, is_fault, distance >= 3 AS alerts,
            bool_or(model_name = 'live' AND distance >= 3) OVER (PARTITION BY reading_id) AS live_alerts,
            rank() OVER (PARTITION BY model_name ORDER BY distance)
@@ -33,10 +33,11 @@ WITH judged AS (
     FROM {scored(_LABELLED, "true")}
 ), totals AS (
     SELECT model_name, count(*) FILTER (is_fault AND alerts) AS true_pos,
-           count(*) FILTER (NOT is_fault AND alerts) AS false_pos, count(*) FILTER (is_fault AND NOT alerts) AS false_neg,
+           count(*) FILTER (NOT is_fault AND alerts) AS false_pos,
+           count(*) FILTER (is_fault AND NOT alerts) AS false_neg,
            count(*) FILTER (alerts != live_alerts) AS n_disagree, count(*) FILTER (is_fault) AS faults,
            count(*) FILTER (NOT is_fault) AS others, sum(middle_rank) FILTER (is_fault) AS fault_ranks
-    FROM stored_models LEFT JOIN judged USING (model_name) GROUP BY model_name
+    FROM stored_models LEFT JOIN alerting USING (model_name) GROUP BY model_name
 )
 SELECT model_name, true_pos, false_pos, false_neg,
        (fault_ranks - faults * (faults + 1) / 2) / nullif(faults * others, 0) AS auc, n_disagree

@@ -46,4 +46,5 @@ def classify_fault_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_anomaly_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """The drill's anomalies grouped by the shape of their deviation, without using labels."""
-    return diagnosis.anomaly_patterns(table(spark, folder, "drill_readings"), stored_model(spark, folder), ["reading_id"])
+    drill = table(spark, folder, "drill_readings")
+    return diagnosis.anomaly_patterns(drill, stored_model(spark, folder), ["reading_id"])

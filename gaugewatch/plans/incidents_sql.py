@@ -51,7 +51,9 @@ FROM devices GROUP BY window_start HAVING n_failing >= 3 AND 5 * n_failing >= n_
 
 ROLLING_SCORE_TREND = f"""
 SELECT seq, device_id,
-       avg(score) FILTER (isfinite(score)) OVER (PARTITION BY device_id ORDER BY seq ROWS 49 PRECEDING) AS mean_score_50,
+       avg(score) FILTER (isfinite(score)) OVER (
+           PARTITION BY device_id ORDER BY seq ROWS 49 PRECEDING
+       ) AS mean_score_50,
        CASE WHEN timestamp IS NOT NULL THEN count(*) FILTER (status = 'ANOMALY') OVER (
            PARTITION BY device_id ORDER BY epoch_us(timestamp) RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW
        ) END AS anomalies_last_hour

@@ -1,10 +1,20 @@
 """The results of ``ingestion`` in DuckDB's SQL."""
 
-from gaugewatch.plans.common_sql import DECIMAL, SENSOR_COLUMNS, SENSOR_NAMES, UPLOAD_LINES, UPLOAD_READINGS, UPLOADS, decoded, each
+from gaugewatch.plans.common_sql import (
+    DECIMAL,
+    SENSOR_COLUMNS,
+    SENSOR_NAMES,
+    UPLOAD_LINES,
+    UPLOAD_READINGS,
+    UPLOADS,
+    decoded,
+    each,
+)
 
 VALIDATE_REPLAY_FILES = f"""
 SELECT f.file_name, list_contains(f.header, 'device') AS accepted,
-       coalesce(array_to_string([s FOR s IN {SENSOR_NAMES} IF NOT list_contains(f.header, s)], ','), '') AS missing_sensors,
+       coalesce(array_to_string([s FOR s IN {SENSOR_NAMES} IF NOT list_contains(f.header, s)], ','), '')
+           AS missing_sensors,
        count(line_no) AS n_lines,
        count(line_no) FILTER (len(fields) != len(f.header)) AS n_ragged,
        count(line_no) FILTER (coalesce(fields[list_position(f.header, 'device')], '') = '') AS n_without_device

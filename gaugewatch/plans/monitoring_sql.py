@@ -114,7 +114,8 @@ WITH scaler AS (
     FROM stored_models WHERE model_name = 'live'
 )
 SELECT sensor, count(value) AS n_values, avg(value) AS mean, stddev_samp(value) AS std,
-       (avg(value) - model_mean) / nullif(model_std, 0) AS mean_shift, stddev_samp(value) / nullif(model_std, 0) AS std_ratio
+       (avg(value) - model_mean) / nullif(model_std, 0) AS mean_shift,
+       stddev_samp(value) / nullif(model_std, 0) AS std_ratio
 FROM scaler LEFT JOIN (FROM {by_sensor(decoded())} WHERE isfinite(value)) USING (sensor)
 GROUP BY sensor, model_mean, model_std
 """

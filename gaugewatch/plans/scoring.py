@@ -39,7 +39,7 @@ def score_readings_without_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_with_device_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts for the drill, each device judged by a model of its own training readings if it has any."""
+    """Verdicts for the drill, each device scored by a model of its own training readings if it has any."""
     models = train.train_devices(table(spark, folder, "train_readings"), work_folder(spark, "device-models"))
     scored = score_by_device(readings(spark, folder, "drill_readings"), models, stored_model(spark, folder))
     return scored.select("reading_id", "device_id", "model_scope", "cluster", "distance", "status", "score", "cause")
@@ -47,7 +47,8 @@ def score_with_device_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def explain_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """For each anomaly of the drill, how far every sensor is off and how much it adds to the distance."""
-    return scoring.explain_anomalies(table(spark, folder, "drill_readings"), stored_model(spark, folder), ["reading_id"])
+    drill = table(spark, folder, "drill_readings")
+    return scoring.explain_anomalies(drill, stored_model(spark, folder), ["reading_id"])
 
 
 def _score_messages(spark: SparkSession, folder: str, paths: score.ScorerPaths) -> None:
@@ -96,7 +97,8 @@ def stream_online_centres(spark: SparkSession, folder: str, deliveries: int = 3)
     """The path that the live centres take while they score the messages in the order they were sent."""
     work = work_folder(spark, "online")
     scorer = OnlineScorer(f"{work}/scorer", stored_model(spark, folder))
-    replay = OrderedReplay(table(spark, folder, "sensor_messages"), "unix_micros(broker_ts)", deliveries, f"{work}/topic")
+    messages = table(spark, folder, "sensor_messages")
+    replay = OrderedReplay(messages, "unix_micros(broker_ts)", deliveries, f"{work}/topic")
     while replay.deliver():
         scorer.start(replay.stream(), AVAILABLE_NOW).awaitTermination()
     return scorer.steps(spark)

@@ -49,7 +49,8 @@ def fault_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_encode(spark: SparkSession, folder: str) -> DataFrame:
     """The message text of each training reading."""
-    return messages.json_encode(reading_projection(spark, folder)).selectExpr("reading_id", "string(payload) AS message")
+    encoded = messages.json_encode(reading_projection(spark, folder))
+    return encoded.selectExpr("reading_id", "string(payload) AS message")
 
 
 def json_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,9 +201,13 @@ def unpack_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return records.unpack_analysis(table(spark, folder, "history_rows").select("analysis"))
 
 
+def _scored_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return scorer.stream_score(stream(spark, folder, "sensor_messages"), stored_model(spark, folder), clock=BROKER_TIME)
+
+
 def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict that the stream gives each message, before any sink."""
-    scored = scorer.stream_score(stream(spark, folder, "sensor_messages"), stored_model(spark, folder), clock=BROKER_TIME)
+    scored = _scored_stream(spark, folder)
     verdicts = scored.select(*MESSAGE_POSITION, "device_id", "timestamp", "distance", *scoring.VERDICT)
     return running.drain(verdicts, work_folder(spark, "verdicts"))
 
@@ -210,7 +215,7 @@ def stream_score(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and anomalies in each sink after the scored stream has been handed to both."""
     paths = ScorerPaths.under(work_folder(spark, "scorer"))
-    scored = scorer.stream_score(stream(spark, folder, "sensor_messages"), stored_model(spark, folder), clock=BROKER_TIME)
+    scored = _scored_stream(spark, folder)
     sinks = [scorer.history_writer(paths.history, "fanout"), scorer.serving_writer(paths.serving)]
     writer = running.stream_fanout(scored, sinks, resumed=False)
     running.stream_run(writer, paths.checkpoint, running.AVAILABLE_NOW).awaitTermination()
@@ -230,7 +235,7 @@ def stream_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's counts and last verdict, aggregated straight from the scored message stream."""
-    scored = scorer.stream_score(stream(spark, folder, "sensor_messages"), stored_model(spark, folder), clock=BROKER_TIME)
+    scored = _scored_stream(spark, folder)
     return final_state(monitors.stream_monitor(scored, ["broker_ts", *MESSAGE_POSITION]))
 
 
@@ -248,9 +253,9 @@ def serving_sink(spark: SparkSession, folder: str) -> DataFrame:
 def serving_reset(spark: SparkSession, folder: str) -> DataFrame:
     """The size of a stored serving table before and after it is emptied."""
     path = load_serving(spark, folder, work_folder(spark, "serving"))
-    before = monitor.batch_count(serving.read_serving(spark, path)).selectExpr("'before' AS moment", "n_rows")
+    before = serving.read_serving(spark, path).selectExpr("'before' AS moment", "count(*) AS n_rows")
     serving.serving_reset(spark, path)
-    return before.unionByName(monitor.batch_count(serving.read_serving(spark, path)).selectExpr("'after' AS moment", "n_rows"))
+    return before.unionByName(serving.read_serving(spark, path).selectExpr("'after' AS moment", "count(*) AS n_rows"))
 
 
 def _serving_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,7 +269,8 @@ def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """The monitored numbers of each line of the serving file, with 0 for junk."""
-    return records.coerce_numeric(_serving_text(spark, folder)).select("seq", "temp", "humidity", "smoke", "co", "lpg", "score")
+    coerced = records.coerce_numeric(_serving_text(spark, folder))
+    return coerced.select("seq", "temp", "humidity", "smoke", "co", "lpg", "score")
 
 
 def drop_missing_device(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,7 +300,8 @@ def temperature_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each served temperature and score as the screen shows them."""
-    return monitor.format_metrics(records.coerce_numeric(table(spark, folder, "serving_rows").select("seq", "temp", "score")))
+    metrics = table(spark, folder, "serving_rows").select("seq", "temp", "score")
+    return monitor.format_metrics(records.coerce_numeric(metrics))
 
 
 def flag_cause(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ def train_detector(spark: SparkSession, folder: str, k: int = CLUSTERS, seed: in
 def refine_stored_centres(spark: SparkSession, folder: str) -> DataFrame:
     """The live model's centres brought up to date on the training readings."""
     model = stored_model(spark, folder)
-    described = training.describe_fit(spark, model, training.refit_centres(table(spark, folder, "train_readings"), model))
+    fit = training.refit_centres(table(spark, folder, "train_readings"), model)
+    described = training.describe_fit(spark, model, fit)
     return described.selectExpr("cluster", "sensor", "old_centre", "centre", "n_kept AS n_readings")
 
 
@@ -60,7 +61,8 @@ def retrain_and_promote_model(spark: SparkSession, folder: str) -> DataFrame:
     """Let a retrained detector challenge the live one on the drill's labels, and store the winner."""
     path = work_folder(spark, "model")
     model_save(spark, stored_model(spark, folder), path)
-    return train.retrain_and_promote(table(spark, folder, "train_readings"), table(spark, folder, "drill_readings"), path)
+    readings, drill = table(spark, folder, "train_readings"), table(spark, folder, "drill_readings")
+    return train.retrain_and_promote(readings, drill, path)
 
 
 def profile_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ def load_history(spark: SparkSession, folder: str, path: str) -> str:
 
 def load_serving(spark: SparkSession, folder: str, path: str) -> str:
     """Store ``serving_rows`` as a serving table at ``path``: one batch, with ``seq`` as the offset."""
-    rows = table(spark, folder, "serving_rows").selectExpr("*", "0L AS batch_id", "0L AS partition_id", "seq AS msg_offset")
+    rows = table(spark, folder, "serving_rows").select("*", *named(batch_id="0L", partition_id="0L", msg_offset="seq"))
     serving_sink(serving_projection(rows, keep=ARRIVAL_ORDER), path, 0)
     return path
 
@@ -35,8 +35,9 @@ def compact_history(spark: SparkSession, folder: str) -> DataFrame:
     original, path = table(spark, folder, "history_rows"), work_folder(spark, "history")
     upkeep.write_compacted(original, path)
     columns = ("date", "nullif(device_id, '') AS device_id", "timestamp")
-    both = original.selectExpr(*columns, "false AS kept").unionByName(read_history(spark, path).selectExpr(*columns, "true AS kept"))
-    return both.groupBy("date", "device_id").agg(
+    before = original.selectExpr(*columns, "false AS kept")
+    after = read_history(spark, path).selectExpr(*columns, "true AS kept")
+    return before.unionByName(after).groupBy("date", "device_id").agg(
         *named(
             rows_before="count_if(NOT kept)",
             rows_after="count_if(kept)",
@@ -82,5 +83,6 @@ def upsert_device_state(spark: SparkSession, folder: str, deliveries: int = 3) -
     """Each device's newest reading, after merging the training readings in several deliveries."""
     path = work_folder(spark, "device-state")
     sliced = with_slice(table(spark, folder, "train_readings"), "reading_id", count=deliveries)
-    states = [upkeep.upsert_device_state(sliced.where(f"{SLICE} = {number}"), path) for number in range(max(2, deliveries))]
-    return states[-1].drop("merged_up_to")
+    for number in range(deliveries):
+        state = upkeep.upsert_device_state(sliced.where(f"{SLICE} = {number}"), path)
+    return state.drop("merged_up_to")

@@ -59,7 +59,8 @@ FROM {scored(filled(f"(SELECT seq, status AS old_status, {SENSOR_COLUMNS} FROM s
 """
 
 DAILY_DEVICE_SUMMARY = f"""
-SELECT {utc("timestamp")}::DATE AS day, device_id, count(*) AS n_rows, count(*) FILTER ({PACKED_ANOMALY}) AS n_anomalies,
+SELECT {utc("timestamp")}::DATE AS day, device_id, count(*) AS n_rows,
+       count(*) FILTER ({PACKED_ANOMALY}) AS n_anomalies,
        count(*) FILTER (temp > 50 AND NOT isnan(temp)) AS n_hot,
        avg(score) FILTER (isfinite(score)) AS avg_score, max(score) FILTER (isfinite(score)) AS max_score,
        min(temp) FILTER (isfinite(temp)) AS min_temp, avg(temp) FILTER (isfinite(temp)) AS avg_temp,

@@ -25,7 +25,7 @@ def model_table(spark: SparkSession, models: Mapping[str, Detector]) -> DataFram
     return small_table(spark, rows, MODEL_SCHEMA)
 
 
-def model_from_row(row: Row) -> Detector:
+def _from_row(row: Row) -> Detector:
     """A row without feature names covers the seven sensors."""
     return Detector(Scaler(row.features or SENSORS, row.mean, row.std), row.centres)
 
@@ -48,7 +48,8 @@ def _rows(spark: SparkSession, path: str, name: str | None) -> list[Row]:
 
 def models_load(spark: SparkSession, path: str) -> dict[str, Detector]:
     """All models, by name, that ``model_save`` wrote or that a plain Parquet table holds."""
-    return {row.model_name: model_from_row(row) for row in sorted(_rows(spark, path, None), key=lambda row: row.model_name)}
+    rows = sorted(_rows(spark, path, None), key=lambda row: row.model_name)
+    return {row.model_name: _from_row(row) for row in rows}
 
 
 def model_load(spark: SparkSession, path: str, name: str = LIVE_MODEL) -> Detector:
@@ -56,7 +57,7 @@ def model_load(spark: SparkSession, path: str, name: str = LIVE_MODEL) -> Detect
     rows = _rows(spark, path, name)
     if len(rows) != 1:
         raise ModelError(f"expected one model named {name!r} in {path}, found {len(rows)}")
-    return model_from_row(rows[0])
+    return _from_row(rows[0])
 
 
 def model_from_mllib(scaler_path: str, kmeans_path: str, features: Sequence[str] = SENSORS) -> Detector:

@@ -37,7 +37,8 @@ class Topic:
         parts = urlsplit(address)
         if parts.scheme != KAFKA:
             return cls(FILES, address)
-        return cls(KAFKA, parts.path.strip("/"), {"kafka.bootstrap.servers": parts.netloc, **dict(parse_qsl(parts.query))})
+        options = {"kafka.bootstrap.servers": parts.netloc, **dict(parse_qsl(parts.query))}
+        return cls(KAFKA, parts.path.strip("/"), options)
 
 
 def stream_replay(

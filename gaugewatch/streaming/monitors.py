@@ -44,7 +44,8 @@ def slide_totals(scored: DataFrame, slide: timedelta = SLIDE) -> DataFrame:
         .where("timestamp IS NOT NULL")
         .groupBy(*named(slide_start=period_start("timestamp", slide)))
     )
-    return periods.agg(*named(rows="count(*)", anomalies=f"count_if({IS_ANOMALY})", peak=f"max({zero_if_missing('score')})"))
+    peak = f"max({zero_if_missing('score')})"
+    return periods.agg(*named(rows="count(*)", anomalies=f"count_if({IS_ANOMALY})", peak=peak))
 
 
 def trailing_windows(totals: DataFrame, length: timedelta = LOOKBACK, slide: timedelta = SLIDE) -> DataFrame:
@@ -57,7 +58,8 @@ def trailing_windows(totals: DataFrame, length: timedelta = LOOKBACK, slide: tim
         .groupBy(*named(window_start="timestamp_micros(unix_micros(slide_start) - age)"))
         .agg(*named(n_rows="sum(rows)", n_anomalies="sum(anomalies)", max_score="max(peak)"))
     )
-    return windows.selectExpr("window_start", f"{shifted('window_start', length)} AS window_end", "* EXCEPT (window_start)")
+    window_end = named(window_end=shifted("window_start", length))
+    return windows.select("window_start", *window_end, "n_rows", "n_anomalies", "max_score")
 
 
 def last_seen(messages: DataFrame) -> DataFrame:
@@ -84,4 +86,5 @@ def running_scaler(messages: DataFrame, scaler: Scaler) -> DataFrame:
     running = aggregate_sensors(json_decode(messages, scaler.features), [], scaler.features, statistics)
     names = [text(name) for name in scaler.features]
     mean, std = (label_of("sensor", names, list(map(double, values))) for values in (scaler.mean, scaler.std))
-    return with_columns(running, {"mean_shift": f"try_divide(mean - {mean}, {std})", "std_ratio": f"try_divide(std, {std})"})
+    comparison = named(mean_shift=f"try_divide(mean - {mean}, {std})", std_ratio=f"try_divide(std, {std})")
+    return running.select("*", *comparison)

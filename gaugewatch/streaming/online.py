@@ -13,7 +13,7 @@ from gaugewatch.operators.clustering import measure
 from gaugewatch.operators.messages import json_decode
 from gaugewatch.operators.prepare import fill_missing
 from gaugewatch.operators.scaling import scaled_names, scaler_transform
-from gaugewatch.operators.scoring import score_readings
+from gaugewatch.operators.scoring import VERDICT, score_readings
 from gaugewatch.schema import LIVE_MODEL, MESSAGE_POSITION, THRESHOLD, TRIGGER
 from gaugewatch.sources.batches import append_batch, read_batches
 from gaugewatch.sources.models import model_load, model_table
@@ -62,19 +62,27 @@ class OnlineScorer:
         spark = batch.rows.sparkSession
         previous = versions.latest(before=batch.number)
         model = model_load(spark, previous) if previous else self.initial
-        scored = score_readings(fill_missing(batch.rows, columns=model.features), model, self.threshold)
-        verdicts = scored.selectExpr(
-            *MESSAGE_POSITION, "device_id", "cluster", "status", "score", "cause", f"{batch.number}L AS batch_id"
+        append_batch(self._score(batch, model), f"{self.folder}/verdicts", batch.number)
+        moved, sizes = self._move(batch.rows, model)
+        steps = (
+            (batch.number, cluster, *step, size)
+            for cluster, (old, new, size) in enumerate(zip(model.centres, moved.centres, sizes))
+            for step in zip(model.features, old, new)
         )
-        append_batch(verdicts, f"{self.folder}/verdicts", batch.number)
+        append_batch(small_table(spark, steps, _STEP_SCHEMA).coalesce(1), f"{self.folder}/steps", batch.number)
+        versions.write(model_table(spark, {LIVE_MODEL: moved}), version=batch.number)
 
-        complete = batch.rows.where(" AND ".join(is_finite(ident(name)) for name in model.features))
+    def _score(self, batch: Batch, model: Detector) -> DataFrame:
+        scored = score_readings(fill_missing(batch.rows, columns=model.features), model, self.threshold)
+        return scored.selectExpr(*MESSAGE_POSITION, "device_id", *VERDICT, f"{batch.number}L AS batch_id")
+
+    def _move(self, readings: DataFrame, model: Detector) -> tuple[Detector, list[int]]:
+        """The model after these readings, and how many of them pulled on each centre."""
+        complete = readings.where(" AND ".join(is_finite(ident(name)) for name in model.features))
         points = scaler_transform(complete, model.scaler)
         (fit,) = measure(points, scaled_names(model.features), [model.centres], self.threshold)
-        centres, steps = [], []
-        for number, cluster in enumerate(fit.clusters):
+        centres = []
+        for cluster in fit.clusters:
             pull = 1 - 0.5 ** (cluster.n_kept / self.half_life)
             centres.append([old + pull * (mean - old) for old, mean in zip(cluster.centre, cluster.mean)])
-            steps += [(batch.number, number, *move, cluster.n_kept) for move in zip(model.features, cluster.centre, centres[-1])]
-        append_batch(small_table(spark, steps, _STEP_SCHEMA).coalesce(1), f"{self.folder}/steps", batch.number)
-        versions.write(model_table(spark, {LIVE_MODEL: replace(model, centres=centres)}), version=batch.number)
+        return replace(model, centres=centres), [cluster.n_kept for cluster in fit.clusters]

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from gaugewatch.functions.sql import instant, text, with_columns
-from gaugewatch.model import Detector
+from gaugewatch.model import Detector, all_features
 from gaugewatch.operators.messages import json_decode
 from gaugewatch.operators.prepare import fill_missing
 from gaugewatch.operators.records import PROCESSING_TIME, history_projection, serving_projection, stamp_time
@@ -47,9 +47,8 @@ def stream_score_switching(
     The message's own ``broker_ts`` decides, so late and repeated messages get the same model every time.
     """
     chosen = {name: models[name] for name in (before, after)}
-    features = tuple(dict.fromkeys(name for model in chosen.values() for name in model.features))
     choice = f"if(broker_ts < {instant(switch_at)}, {text(before)}, {text(after)})"
-    return score_with_choice(_readings(messages, features), chosen, choice, threshold)
+    return score_with_choice(_readings(messages, all_features(chosen.values())), chosen, choice, threshold)
 
 
 def history_writer(path: str, run: str) -> Sink:

@@ -31,6 +31,7 @@ _READING = pa.schema(
     [("reading_id", pa.int64()), ("ts", _TIME), ("device", pa.string())]
     + [(name, pa.float64() if name in CONTINUOUS_SENSORS else pa.bool_()) for name in SENSORS]
 )
+_DRILL = _READING.append(pa.field("scenario", pa.string()))
 _SERVED = pa.schema(
     [("seq", pa.int64()), ("device_id", pa.string())]
     + [(name, pa.float32()) for name in SERVING_FIELDS[1:8]]
@@ -67,7 +68,8 @@ class _Maker(random.Random):
     def readings(self, count: int, faults: bool) -> list[dict]:
         rows = []
         for number in range(count):
-            row = self.sensors() | {"reading_id": 2**40 + 7 * number, "device": self.device(), "ts": self.moment(30, 1800)}
+            row = self.sensors() | {"reading_id": 2**40 + 7 * number, "device": self.device()}
+            row["ts"] = self.moment(30, 1800)
             if faults:
                 row["scenario"] = self.choice(["none"] * 6 + ["overheat", "humidity", "None", None])
                 row |= {"overheat": {"temp": 99.0}, "humidity": {"humidity": 99.5}}.get(row["scenario"], {})
@@ -93,7 +95,7 @@ class _Maker(random.Random):
                     "device_id": self.device(),
                     "temp": self.spoil(row["temp"], [50.0, 50.25, 0.25, -0.04, 1e9], 0.2),
                     "cluster": self.choice([0, 1, None]),
-                    "status": self.spoil(self.choice(["ANOMALY", "ANOMALY", "NORMAL"]), [None, "anomaly", "ERROR"], 0.1),
+                    "status": self.choice(["ANOMALY"] * 18 + ["NORMAL"] * 9 + [None, "anomaly", "ERROR"]),
                     "score": self.spoil(self.randrange(2000) / 200, [None, math.nan, math.inf], 0.05),
                     "cause": self.choice([*SENSORS, "RAS", "Temp", None]),
                     "timestamp": self.spoil(self.moment(4, 300).replace(microsecond=0), [None], 0.03),
@@ -103,7 +105,8 @@ class _Maker(random.Random):
 
     def history(self, served: list[dict]) -> list[dict]:
         verdicts = ["ANOMALY|4.50|temp", "NORMAL|1.25|RAS", "ANOMALY|inf|co", "ANOMALY", "ANOMALYX|1|a", "ERROR|0|NONE"]
-        broken = [None, "", "|", "ANOMALY|n/a|", "NORMAL|nan|RAS|retry", "anomaly|1e2|co", "NORMAL|1d|RAS", " ANOMALY|3|co"]
+        broken = [None, "", "|", "ANOMALY|n/a|", "NORMAL|nan|RAS|retry", "anomaly|1e2|co", "NORMAL|1d|RAS"]
+        broken += [" ANOMALY|3|co"]
         rows = []
         for row in served:
             for _ in range(self.choice([0, 1, 1, 2]) if row["timestamp"] else 0):
@@ -125,12 +128,13 @@ class _Maker(random.Random):
             payload = self.choice(broken) if self.random() < 0.3 else body.encode()
             sent = self.moment(1, 10) + timedelta(hours=self.choice([0, 0, 0, 12]))
             sent = sent if payload == body.encode() else sent.replace(minute=0)
-            rows.append({"msg_offset": 2**33 + number // 3, "partition_id": number % 3, "broker_ts": sent, "payload": payload})
+            position = {"msg_offset": 2**33 + number // 3, "partition_id": number % 3}
+            rows.append(position | {"broker_ts": sent, "payload": payload})
         return rows
 
     def line(self, fields: list) -> str:
-        text = io.StringIO()
-        csv.writer(text, lineterminator="", quoting=self.choice([csv.QUOTE_MINIMAL] * 4 + [csv.QUOTE_ALL])).writerow(fields)
+        text, quoting = io.StringIO(), self.choice([csv.QUOTE_MINIMAL] * 4 + [csv.QUOTE_ALL])
+        csv.writer(text, lineterminator="", quoting=quoting).writerow(fields)
         line = text.getvalue()
         return self.spoil(line, ["", line[: self.randrange(len(line) + 1)], f"{line},", line + line], 0.1)
 
@@ -153,7 +157,8 @@ class _Maker(random.Random):
         for row in (row for row in served if row["device_id"] not in UNWRITABLE_IN_A_LINE):
             moment = self.spoil(row["timestamp"] and f"{row['timestamp']:%Y-%m-%d %H:%M:%S}", times, 0.1)
             row = row | {"timestamp": moment, "cluster": self.spoil(row["cluster"], ["1.0", "#ERR", "9" * 12], 0.1)}
-            rows.append({"seq": row["seq"], "line": self.spoil(self.line([row[name] for name in SERVING_FIELDS]), [None])})
+            line = self.line([row[name] for name in SERVING_FIELDS])
+            rows.append({"seq": row["seq"], "line": self.spoil(line, [None])})
         return rows
 
 
@@ -163,7 +168,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     served = make.served(900)
     tables = {
         "train_readings": pa.Table.from_pylist(make.readings(1500, faults=False), _READING),
-        "drill_readings": pa.Table.from_pylist(make.readings(1500, faults=True), _READING.append(pa.field("scenario", pa.string()))),
+        "drill_readings": pa.Table.from_pylist(make.readings(1500, faults=True), _DRILL),
         "replay_files": pa.Table.from_pylist(make.uploads()),
         "sensor_messages": pa.Table.from_pylist(make.messages(900), _MESSAGE),
         "stored_models": pa.Table.from_pylist(MODELS),

@@ -52,7 +52,7 @@ def stored_model(folder: str, name: str = "live") -> tuple[np.ndarray, np.ndarra
     return row["mean"], row["std"], np.stack(row["centres"])
 
 
-def judge(readings: pd.DataFrame, mean, std, centres) -> tuple[np.ndarray, np.ndarray]:
+def score(readings: pd.DataFrame, mean, std, centres) -> tuple[np.ndarray, np.ndarray]:
     return nearest(standard(filled(readings), mean, std), centres)
 
 

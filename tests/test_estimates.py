@@ -31,7 +31,7 @@ def test_sensor_quantiles_are_within_their_rank_error(spark, folder):
 def test_calibrated_thresholds_alert_at_their_rates(spark, folder):
     result = evaluation.calibrate_alert_threshold(spark, folder).collect()
     rows = by_hand.finite(by_hand.load(folder, "train_readings"))
-    clusters, distances = by_hand.judge(rows, *by_hand.stored_model(folder))
+    clusters, distances = by_hand.score(rows, *by_hand.stored_model(folder))
     expected = {(cluster, rate) for cluster in [None, *clusters] for rate in (0.05, 0.01, 0.001)}
     assert {(row.cluster, row.alert_rate) for row in result} == expected
     for row in result:
@@ -119,9 +119,10 @@ def test_patterns_are_tight_groups_of_directions(spark, folder):
     result = by_hand.frame(incidents.group_anomaly_patterns(spark, folder)).sort_values("reading_id")
     rows = by_hand.finite(by_hand.load(folder, "drill_readings")).sort_values("reading_id")
     mean, std, centres = by_hand.stored_model(folder)
-    clusters, distances = by_hand.judge(rows, mean, std, centres)
+    clusters, distances = by_hand.score(rows, mean, std, centres)
     anomalous = distances >= 3
-    directions = ((by_hand.standard(by_hand.filled(rows), mean, std) - centres[clusters]) / distances[:, None])[anomalous]
+    offsets = by_hand.standard(by_hand.filled(rows), mean, std) - centres[clusters]
+    directions = (offsets / distances[:, None])[anomalous]
     assert result.reading_id.tolist() == rows.reading_id[anomalous].tolist()
     np.testing.assert_allclose(result.distance, distances[anomalous])
     assert result.cause.tolist() == [SENSORS[axis] for axis in np.abs(directions).argmax(axis=1)]

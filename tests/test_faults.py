@@ -10,7 +10,7 @@ from gaugewatch.jobs import publish
 from gaugewatch.operators import faults
 from gaugewatch.plans import evaluation, ingestion, steps
 from gaugewatch.plans.tables import table
-from gaugewatch.schema import SENSORS
+from gaugewatch.schema import SENSORS, UPLOAD_SCHEMA
 from gaugewatch.sources.snapshots import Snapshots
 from gaugewatch.sources.topics import FILES, Topic
 from tests import by_hand
@@ -82,10 +82,10 @@ def test_published_readings_are_the_csv_lines_plus_faults(spark, folder):
 
 
 def test_publishing_reports_rejected_files_and_hides_the_scenario(spark, tmp_path, path, caplog):
-    uploads = [("good", "﻿ device ,temp\na,1\nb,2\n"), ("unnamed", "unit,temp\na,1\n"), ("void", None)]
+    uploads = [("good", "\ufeff device ,temp\na,1\nb,2\n"), ("unnamed", "unit,temp\na,1\n"), ("void", None)]
     report = str(tmp_path / "rejected")
     with caplog.at_level(logging.WARNING):
-        publish.publish(small_table(spark, uploads, "file_name string, content string"), Topic(FILES, path), 1.0, 3, report)
+        publish.publish(small_table(spark, uploads, UPLOAD_SCHEMA), Topic(FILES, path), 1.0, 3, report)
     assert "rejected 2 file(s)" in caplog.text
     rejected = Snapshots(spark, report).read("file_name string, reason string")
     assert sorted(rejected.collect()) == [("unnamed", "no_device_column"), ("void", "empty")]
@@ -96,7 +96,8 @@ def test_publishing_reports_rejected_files_and_hides_the_scenario(spark, tmp_pat
 
 def test_drill_counts_what_scoring_the_planted_readings_gives(spark, folder):
     planted = by_hand.frame(faults.plant_faults(steps.reading_projection(spark, folder), ["reading_id"]))
-    caught = planted.assign(alert=by_hand.judge(planted, *by_hand.stored_model(folder))[1] >= 3).groupby("scenario").alert
+    _, distances = by_hand.score(planted, *by_hand.stored_model(folder))
+    caught = planted.assign(alert=distances >= 3).groupby("scenario").alert
     result = evaluation.run_fault_drill(spark, folder).collect()
     assert sorted(result) == sorted(zip(caught.size().index, caught.size(), caught.sum()))
     assert sum(row.n_readings for row in result) == table(spark, folder, "train_readings").count()

@@ -10,7 +10,7 @@ from gaugewatch.operators.messages import json_decode, json_encode
 from gaugewatch.operators.prepare import reading_projection
 from gaugewatch.plans import ingestion, steps
 from gaugewatch.plans.tables import table
-from gaugewatch.schema import SENSORS
+from gaugewatch.schema import MESSAGE_SCHEMA, SENSORS
 from gaugewatch.sources.topics import Topic, from_kafka_records, kafka_options, to_records
 from tests import by_hand
 from tests.compare import assert_rows
@@ -54,14 +54,15 @@ def test_decoding_agrees_with_pythons_parser(spark, folder):
 
 
 def test_encoded_readings_are_what_a_json_parser_reads(spark, awkward):
-    readings = {row.reading_id: row.asDict() for row in steps.reading_projection(spark, awkward).collect()}
+    rows = (row.asDict() for row in steps.reading_projection(spark, awkward).collect())
+    readings = {row.pop("reading_id"): row for row in rows}
     for reading_id, message in steps.json_encode(spark, awkward).collect():
-        expected = {name: value for name, value in readings[reading_id].items() if value is not None and name != "reading_id"}
+        expected = {name: value for name, value in readings[reading_id].items() if value is not None}
         assert json.dumps(json.loads(message), sort_keys=True) == json.dumps(expected, sort_keys=True)
 
 
 def test_a_message_holds_only_the_device_and_the_sensors_present(spark):
-    rows = small_table(spark, [("007", " TRUE ", "junk", "fire")], "device string, light string, temp string, scenario string")
+    rows = spark.sql("SELECT '007' AS device, ' TRUE ' AS light, 'junk' AS temp, 'fire' AS scenario")
     (payload,) = json_encode(reading_projection(rows, keep=["scenario"])).select("payload").first()
     assert json.loads(payload) == {"light": 1.0, "device_id": "007"}
 
@@ -69,7 +70,8 @@ def test_a_message_holds_only_the_device_and_the_sensors_present(spark):
 def test_every_message_is_either_sound_or_quarantined(spark, awkward, path):
     messages = table(spark, awkward, "sensor_messages")
     publish.quarantine(messages, path)
-    sound, defective = (publish.read_sorted_messages(spark, path, kind) for kind in (publish.SOUND, publish.QUARANTINED))
+    sound = publish.read_sorted_messages(spark, path, publish.SOUND)
+    defective = publish.read_sorted_messages(spark, path, publish.QUARANTINED)
     assert_rows(sound.unionByName(defective).select(*messages.columns).collect(), messages.collect())
     assert sound.where("reason IS NOT NULL").isEmpty() and not sound.isEmpty()
     assert defective.count() == ingestion.quarantine_bad_messages(spark, awkward).count()
@@ -77,14 +79,15 @@ def test_every_message_is_either_sound_or_quarantined(spark, awkward, path):
 
 def test_kafka_records_map_to_messages_and_back(spark):
     topic = Topic.parse("kafka://one:9092,two:9092/readings?startingOffsets=earliest")
-    assert topic == Topic("kafka", "readings", {"kafka.bootstrap.servers": "one:9092,two:9092", "startingOffsets": "earliest"})
+    options = {"kafka.bootstrap.servers": "one:9092,two:9092", "startingOffsets": "earliest"}
+    assert topic == Topic("kafka", "readings", options)
     assert {"subscribe", "minPartitions", "maxOffsetsPerTrigger", "startingOffsets"} < set(kafka_options(spark, topic))
     records = spark.sql(
         "SELECT binary(NULL) AS key, binary('{}') AS value, 'readings' AS topic, 3 AS partition, 9L AS offset, "
         "timestamp_seconds(5) AS timestamp, 0 AS timestampType"
     )
     messages = from_kafka_records(records)
-    assert messages.dtypes == [("partition_id", "bigint"), ("msg_offset", "bigint"), ("broker_ts", "timestamp"), ("payload", "binary")]
+    assert messages.dtypes == small_table(spark, [], MESSAGE_SCHEMA).dtypes
     assert to_records(messages, topic).first().asDict() == {"value": b"{}"}
 
 

@@ -55,7 +55,11 @@ def test_places_run_across_partitions(spark):
 
 def test_mean_score_carries_over_the_chunks_of_a_busy_device(spark):
     served = spark.range(4000).selectExpr(
-        "id AS seq", "'busy' AS device_id", "timestamp_seconds(id) AS timestamp", "'ANOMALY' AS status", "double(id) AS score"
+        "id AS seq",
+        "'busy' AS device_id",
+        "timestamp_seconds(id) AS timestamp",
+        "'ANOMALY' AS status",
+        "double(id) AS score",
     )
     expected = [(seq, (seq + max(0, seq - 49)) / 2, min(seq + 1, 3600)) for seq in range(4000)]
     assert sorted(score_trend(served).drop("device_id").collect()) == expected

@@ -62,7 +62,8 @@ def test_history_is_kept_in_folders_by_date_then_device(spark, path, stored):
         "date=2025-03-02/device_id=__HIVE_DEFAULT_PARTITION__",
     }
     assert_rows(read_history(spark, path).collect(), stored.collect() * 2)
-    assert {Path(file).parts[-3] for file in read_history(spark, path, ["2025-03-03"]).inputFiles()} == {"date=2025-03-03"}
+    one_day = read_history(spark, path, ["2025-03-03"])
+    assert {Path(file).parts[-3] for file in one_day.inputFiles()} == {"date=2025-03-03"}
 
 
 def test_a_missing_history_has_no_rows(spark, path):
@@ -86,10 +87,11 @@ def test_a_hot_folder_is_written_by_several_tasks(spark, path):
 
 def test_compaction_leaves_one_file_per_folder_and_later_dates_alone(spark, path, stored):
     newest = {file for file in visible_files(path) if "03-03" in str(file)}
+    expected = stored.collect() + stored.where("date = '2025-03-03'").collect()
     for _ in range(2):
         upkeep.compact_history(spark, path, before="2025-03-03")
         assert len(visible_files(path) - newest) == 4 and newest < visible_files(path)
-        assert_rows(read_history(spark, path).collect(), stored.collect() + stored.where("date = '2025-03-03'").collect())
+        assert_rows(read_history(spark, path).collect(), expected)
 
 
 @pytest.mark.parametrize("moves_before_the_stop", range(4))
@@ -130,7 +132,8 @@ def test_expiry_keeps_anomalies_and_newer_files_and_can_run_again(spark, path, s
     newest = {file for file in visible_files(path) if "03-03" in str(file)}
     assert upkeep.expire_history(spark, path, "2025-03-03") == {"2025-03-01": 2, "2025-03-02": 4}
     assert history_dates(spark, path) == ["2025-03-02", "2025-03-03"]
-    assert_rows(read_history(spark, path).collect(), stored.where("device_id = 'a:b' OR date = '2025-03-03'").collect() * 2)
+    kept = stored.where("device_id = 'a:b' OR date = '2025-03-03'")
+    assert_rows(read_history(spark, path).collect(), kept.collect() * 2)
     after = visible_files(path)
     assert newest < after
     assert upkeep.expire_history(spark, path, "2025-03-03") == {}
@@ -150,7 +153,7 @@ def test_repair_only_adds_and_adds_once(spark, awkward, path):
 def test_summarising_a_day_again_replaces_that_day_only(spark, path):
     normal = "NORMAL|1.00|RAS"
     upkeep.update_daily_summary(history_of(spark, *((day, "a", 0, normal) for day in (1, 2, 3))), path)
-    revised = history_of(spark, (1, "b", 0, normal), (2, "b", 0, normal), (2, "b", 86399, normal), (2, "b", 86400 * 2, normal))
+    revised = history_of(spark, *((2, "b", second, normal) for second in (-1, 0, 86399, 2 * 86400)))
     summary = upkeep.update_daily_summary(revised, path, [date(2025, 3, 2), date(2025, 3, 3)])
     assert sorted(summary.selectExpr("day(day)", "device_id", "n_rows").collect()) == [(1, "a", 1), (2, "b", 2)]
 
@@ -220,13 +223,16 @@ def test_an_imported_mllib_model_assigns_the_same_clusters(spark, awkward, path)
     scaler.save(f"{path}/scaler")
     kmeans.save(f"{path}/kmeans")
     imported = models.model_from_mllib(f"{path}/scaler", f"{path}/kmeans")
-    assert centroid_distance(kmeans.transform(scaler.transform(vectors)), imported).where("cluster != prediction").isEmpty()
+    predicted = kmeans.transform(scaler.transform(vectors))
+    assert centroid_distance(predicted, imported).where("cluster != prediction").isEmpty()
 
 
 def test_csv_types_are_inferred_or_declared(spark, path):
     Path(path).write_text("device,light,temp\nd1,true,20.5\nd2,,21\n")
-    assert csv_files.csv_scan_inferred(spark, path).dtypes == [("device", "string"), ("light", "boolean"), ("temp", "double")]
-    assert csv_files.csv_scan_inferred(spark, path, "device string, light boolean, temp float").dtypes[2] == ("temp", "float")
+    inferred = csv_files.csv_scan_inferred(spark, path)
+    declared = csv_files.csv_scan_inferred(spark, path, "device string, light boolean, temp float")
+    assert dict(inferred.dtypes) == {"device": "string", "light": "boolean", "temp": "double"}
+    assert dict(declared.dtypes)["temp"] == "float"
 
 
 def test_csv_header_is_trimmed_and_needs_a_device(spark, path):
@@ -243,7 +249,8 @@ def test_csv_header_is_trimmed_and_needs_a_device(spark, path):
         (None, []),
         ("", []),
         ("a,b,c\n", []),
-        ('a,b,c\r\n1,2,3\r\n4,5\n\n6,7,8,9\n6,7,8,\n"x,""y""",,z', [("1", "2", "3"), ("4", "5", None), ('x,"y"', None, "z")]),
+        ("a,b,c\r\n1,2,3\r\n4,5\n\n6,7,8,9\n6,7,8,\n", [("1", "2", "3"), ("4", "5", None)]),
+        ('a,b,c\n"x,""y""",,z\n1,"torn, ', [('x,"y"', None, "z"), ("1", "torn, ", None)]),
     ],
 )
 def test_tolerant_csv_pads_short_lines_and_skips_long_ones(spark, path, content, expected):

@@ -123,7 +123,8 @@ def test_device_monitor(spark, awkward, path):
 
 
 def test_trailing_hour(spark, awkward, path):
-    state = final_state(spark, table(spark, awkward, "serving_rows"), path, monitors.slide_totals, monitors.trailing_windows)
+    served = table(spark, awkward, "serving_rows")
+    state = final_state(spark, served, path, monitors.slide_totals, monitors.trailing_windows)
     assert_matches_sql(state, awkward, monitoring_sql.STREAM_TRAILING_HOUR_ANOMALIES)
 
 
@@ -160,7 +161,7 @@ def test_online_centres_follow_each_batchs_normal_messages(spark, awkward, model
     assert len(rows) == len(stored)
     mean, std, centres = by_hand.stored_model(awkward)
     for _, batch in rows.groupby("batch_id"):
-        clusters, distances = by_hand.judge(batch, mean, std, centres)
+        clusters, distances = by_hand.score(batch, mean, std, centres)
         assert (batch.status == "NORMAL").tolist() == (distances < 3).tolist()
         teaches = (distances < 3) & batch[list(SENSORS)].notna().all(axis=1).to_numpy()
         for cluster in set(clusters[teaches]):

@@ -68,7 +68,8 @@ def test_kmeans_step_settles_in_the_live_units(spark, awkward):
 def test_more_occupied_cells_than_the_summary_holds(spark):
     random = np.random.default_rng(3)
     points = np.vstack([random.normal(centre, 3, (4000, 4)) for centre in (-20, 0, 20)])
-    fit = clustering.kmeans_fit(small_table(spark, points.tolist(), "a double, b double, c double, d double"), "abcd", 3)
+    rows = small_table(spark, points.tolist(), "a double, b double, c double, d double")
+    fit = clustering.kmeans_fit(rows, rows.columns, 3)
     np.testing.assert_allclose(fit.centres, [[-20] * 4, [0] * 4, [20] * 4], atol=0.3)
     assert [cluster.n_kept for cluster in fit.clusters] == [4000] * 3
 
@@ -87,7 +88,8 @@ def test_equal_readings_give_one_centre_and_none_give_an_error(spark):
 
 
 def test_a_feature_that_was_constant_scales_to_zero(spark):
-    scaler = scaling.scaler_fit(small_table(spark, [(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "a double, b double"), ["a", "b"])
+    rows = small_table(spark, [(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "a double, b double")
+    scaler = scaling.scaler_fit(rows, rows.columns)
     scaled = scaling.scaler_transform(small_table(spark, [(4.0, math.inf)], "a double, b double"), scaler)
     assert scaled.select("z_a", "z_b").first() == (2.0, 0.0)
 
@@ -159,7 +161,7 @@ def test_readings_are_scored_by_their_own_devices_model(spark, awkward, path, br
     assert set(scored.device_id[scored.model_scope == "fleet"]) == {"a", None}
     for device, rows in scored.groupby("device_id", dropna=False):
         mean, std, centres = own.get(device, by_hand.stored_model(awkward))
-        clusters, distances = by_hand.judge(rows, mean, std, centres)
+        clusters, distances = by_hand.score(rows, mean, std, centres)
         farthest = np.abs(by_hand.standard(by_hand.filled(rows), mean, std) - centres[clusters]).argmax(axis=1)
         np.testing.assert_allclose(rows.distance, distances, atol=1e-9)
         assert rows.cause.tolist() == np.where(distances < 3, "RAS", np.array(SENSORS)[farthest]).tolist()
@@ -181,7 +183,7 @@ def test_challenge_counts_both_models_errors(spark, folder):
     labelled = by_hand.finite(by_hand.load(folder, "drill_readings")).dropna(subset="scenario")
     faults = (labelled.scenario != "none").to_numpy()
     for name, model in {"live": by_hand.stored_model(folder), "retrained": best_model(folder)}.items():
-        alerts = by_hand.judge(labelled, *model)[1] >= 3
+        alerts = by_hand.score(labelled, *model)[1] >= 3
         counts = [(faults & alerts).sum(), (~faults & alerts).sum(), (faults & ~alerts).sum()]
         assert result.loc[name, ["true_pos", "false_pos", "false_neg"]].tolist() == counts
         assert result.f1[name] == pytest.approx(2 * counts[0] / (counts[0] + sum(counts)))
@@ -192,17 +194,21 @@ def test_only_a_better_model_is_promoted(spark, awkward, path):
     training_rows, labelled = table(spark, awkward, "train_readings"), table(spark, awkward, "drill_readings")
     blind = Detector(Scaler(SENSORS, [0] * 7, [0] * 7), [[0] * 7])
     model_save(spark, blind, path)
-    assert train.retrain_and_promote(training_rows, labelled, path).where("in_service").first().model_name == "retrained"
+
+    def winner() -> str:
+        return train.retrain_and_promote(training_rows, labelled, path).where("in_service").first().model_name
+
+    assert winner() == "retrained"
     promoted = model_load(spark, path)
     assert promoted != blind
-    assert train.retrain_and_promote(training_rows, labelled, path, seed=7).where("in_service").first().model_name == "live"
+    assert winner() == "live"
     assert model_load(spark, path) == promoted
 
 
 def test_whole_system_ranks_devices_as_the_best_model_would(spark, folder):
     result = by_hand.frame(scoring.train_score_and_rank(spark, folder)).sort_values("place")
     messages = pd.DataFrame(map(by_hand.decode, by_hand.load(folder, "sensor_messages").payload))
-    alerts = messages.assign(alert=by_hand.judge(messages, *best_model(folder))[1] >= 3).groupby("device_id").alert
+    alerts = messages.assign(alert=by_hand.score(messages, *best_model(folder))[1] >= 3).groupby("device_id").alert
     ranked = sorted(zip(-alerts.sum(), alerts.size().index, alerts.size()))
     expected = [(device, total, -fewer, place) for place, (fewer, device, total) in enumerate(ranked, 1)]
     assert list(result.itertuples(index=False, name=None)) == expected

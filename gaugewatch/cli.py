@@ -21,9 +21,12 @@ from gaugewatch.sources.history import read_history
 from gaugewatch.sources.models import model_from_mllib, model_load, model_save
 from gaugewatch.sources.serving import stream_serving
 from gaugewatch.sources.topics import Topic, message_source
+from gaugewatch.streaming import monitors
 from gaugewatch.streaming.alerts import start_alerts
-from gaugewatch.streaming.monitors import stream_monitor
-from gaugewatch.streaming.running import AVAILABLE_NOW, keep_current
+from gaugewatch.streaming.online import OnlineScorer
+from gaugewatch.streaming.resends import read_first_sends, start_resend_log
+from gaugewatch.streaming.running import AVAILABLE_NOW, keep_appending, keep_current
+from gaugewatch.streaming.scorer import stream_score_switching
 
 Args = argparse.Namespace
 Command = Callable[[SparkSession, Args], DataFrame | None]
@@ -39,6 +42,8 @@ _OPTIONS = {
     "messages": {"help": "a Parquet table of messages"},
     "topic": {"type": Topic.parse, "help": "kafka://host:port/topic[?option=value], or a folder of Parquet files"},
     "model": {"help": "where the model is stored"},
+    "next-model": {"help": "where the model to switch to is stored"},
+    "at": {"type": datetime.fromisoformat, "help": "the time of the switch, in UTC"},
     "device-models": {"default": None, "help": "the output of train-devices, to use for the devices it knows"},
     "scaler": {"help": "a saved MLlib StandardScalerModel"},
     "kmeans": {"help": "a saved MLlib KMeansModel"},
@@ -86,6 +91,10 @@ def _uploads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if _is_parquet(path) else read_uploads(spark, path)
 
 
+def _saved_or_shown(result: DataFrame, args: Args) -> DataFrame | None:
+    return result.write.parquet(args.save) if args.save else result
+
+
 @_command("train", "readings", "model", "k", "seed")
 def _train(spark: SparkSession, args: Args) -> DataFrame:
     """Learn normal behaviour and store the model that the scorer loads."""
@@ -162,19 +171,62 @@ def _score_table(spark: SparkSession, args: Args) -> None:
     scored.write.parquet(args.output)
 
 
+@_command("score-switching", "topic", "model", "next-model", "at", "output", "threshold", "trigger")
+def _score_switching(spark: SparkSession, args: Args) -> None:
+    """Score a topic into a table with one model up to a time and another after, recording which."""
+    models = {"current": model_load(spark, args.model), "next": model_load(spark, args.next_model)}
+    scored = stream_score_switching(message_source(spark, args.topic), models, *models, args.at, args.threshold)
+    keep_appending(scored, args.output, args.trigger).awaitTermination()
+
+
+@_command("score-adaptive", "topic", "model", "output", "threshold", "trigger")
+def _score_adaptive(spark: SparkSession, args: Args) -> None:
+    """Score a topic while the centres follow the drift of its normal messages."""
+    scorer = OnlineScorer(args.output, model_load(spark, args.model), args.threshold)
+    scorer.start(message_source(spark, args.topic), args.trigger).awaitTermination()
+
+
 @_command("monitor", "serving", "output", "as-of")
 def _monitor(spark: SparkSession, args: Args) -> DataFrame:
     """Write the indicators, score chart, failing devices and live feed once."""
     return monitor.refresh_from(spark, args.serving, args.output, args.as_of)["indicators"]
 
 
-@_command("watch", "serving", "output", "trigger")
-def _watch(spark: SparkSession, args: Args) -> None:
+@_command("watch-devices", "serving", "output", "trigger")
+def _watch_devices(spark: SparkSession, args: Args) -> None:
     """Keep each device's anomaly count and latest state current while the scorer runs."""
-    devices = stream_monitor(parse_timestamp(stream_serving(spark, args.serving)), schema.ARRIVAL_ORDER)
+    devices = monitors.stream_monitor(parse_timestamp(stream_serving(spark, args.serving)), schema.ARRIVAL_ORDER)
     keep_current(devices, args.output, args.trigger).awaitTermination()
 
 
+@_command("watch-hours", "serving", "output", "trigger")
+def _watch_hours(spark: SparkSession, args: Args) -> None:
+    """Keep the one-hour anomaly count of every five minutes current while the scorer runs."""
+    totals = monitors.slide_totals(parse_timestamp(stream_serving(spark, args.serving)))
+    keep_current(totals, args.output, args.trigger, monitors.trailing_windows).awaitTermination()
+
+
+@_command("watch-silence", "topic", "output", "trigger")
+def _watch_silence(spark: SparkSession, args: Args) -> None:
+    """Keep track of the devices that have stopped reporting."""
+    seen = monitors.last_seen(message_source(spark, args.topic))
+    keep_current(seen, args.output, args.trigger, monitors.silent_devices).awaitTermination()
+
+
+@_command("watch-scaler", "topic", "model", "output", "trigger")
+def _watch_scaler(spark: SparkSession, args: Args) -> None:
+    """Keep comparing each sensor's running mean and deviation with the model's."""
+    statistics = monitors.running_scaler(message_source(spark, args.topic), model_load(spark, args.model).scaler)
+    keep_current(statistics, args.output, args.trigger).awaitTermination()
+
+
+@_command("resends", "topic", "output", "save")
+def _resends(spark: SparkSession, args: Args) -> DataFrame | None:
+    """Log a topic's new messages, and list all so far that are not copies made by a sender's retry."""
+    start_resend_log(message_source(spark, args.topic), args.output, trigger=AVAILABLE_NOW).awaitTermination()
+    return _saved_or_shown(read_first_sends(spark, args.output), args)
+
+
 @_command("alerts", "serving", "output", "trigger")
 def _alerts(spark: SparkSession, args: Args) -> None:
     """Append a notification for each device's anomalies, at most once in ten minutes."""
@@ -214,6 +266,12 @@ def _summarise(spark: SparkSession, args: Args) -> None:
     upkeep.update_daily_summary(read_history(spark, args.history), args.output, args.days)
 
 
+@_command("merge-state", "readings", "output")
+def _merge_state(spark: SparkSession, args: Args) -> None:
+    """Merge a delivery of readings into the table of each device's newest one."""
+    upkeep.upsert_device_state(_readings(spark, args.readings), args.output)
+
+
 @_command("train-score-rank", "readings", "topic", "output", "k", "seed", "threshold")
 def _train_score_rank(spark: SparkSession, args: Args) -> DataFrame:
     """Train, score what a topic holds, and rank the devices by their anomalies."""
@@ -232,8 +290,7 @@ def _replay_score_count(spark: SparkSession, args: Args) -> DataFrame:
 @_command("query", "name", "tables", "save")
 def _query(spark: SparkSession, args: Args) -> DataFrame | None:
     """Run a named query over a folder of telemetry tables."""
-    result = catalog.queries()[args.name](spark, args.tables)
-    return result.write.parquet(args.save) if args.save else result
+    return _saved_or_shown(catalog.queries()[args.name](spark, args.tables), args)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -135,9 +135,11 @@ def _last_rows(served: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
     return coerce_numeric(drop_missing_device(served).orderBy(*map(F.desc, order_by)).limit(n))
 
 
-def _numbered(few: DataFrame, order_by: Sequence[str], direction: str) -> DataFrame:
-    order = ", ".join(f"{ident(name)} {direction}" for name in order_by)
-    return with_columns(few, {"place": f"row_number() OVER (ORDER BY {order})"}).orderBy("place")
+def _numbered(few: DataFrame, order_by: Sequence[str], ascending: bool) -> DataFrame:
+    """Sort the result of ``_last_rows`` and add ``place``."""
+    entry = struct(key=f"struct({', '.join(map(ident, order_by))})", row="struct(*)")
+    entries = few.agg(*named(entries=f"sort_array(collect_list({entry}), {ascending})"))
+    return entries.selectExpr("posexplode(entries) AS (index, entry)").selectExpr("index + 1 AS place", "entry.row.*")
 
 
 def latest_reading(served: DataFrame, order_by: Sequence[str] = BY_SEQ) -> DataFrame:
@@ -147,12 +149,14 @@ def latest_reading(served: DataFrame, order_by: Sequence[str] = BY_SEQ) -> DataF
 
 def score_series(served: DataFrame, order_by: Sequence[str] = BY_SEQ, n: int = SERIES_LENGTH) -> DataFrame:
     """The last ``n`` scores with their times, oldest first."""
-    return _numbered(_last_rows(served, order_by, n), order_by, "ASC").select("place", *order_by, "timestamp", "score")
+    points = served.select("device_id", *order_by, "timestamp", "score")
+    return _numbered(_last_rows(points, order_by, n), order_by, ascending=True).drop("device_id")
 
 
 def recent_feed(served: DataFrame, order_by: Sequence[str] = BY_SEQ, n: int = FEED_LENGTH) -> DataFrame:
     """The last ``n`` rows, newest first, with those feed columns that the input has."""
-    return select_available(_numbered(_last_rows(served, order_by, n), order_by, "DESC"), ["place", *FEED_FIELDS])
+    shown = select_available(served, [*order_by, *FEED_FIELDS])
+    return _numbered(_last_rows(shown, order_by, n), order_by, ascending=False).drop(*order_by)
 
 
 def worst_anomalies(served: DataFrame, order_by: Sequence[str] = BY_SEQ, n: int = 3) -> DataFrame:

@@ -12,7 +12,6 @@ from gaugewatch.functions.csv_text import field_value, split_fields
 from gaugewatch.functions.numbers import BOOLEAN_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN, parse_measurement
 from gaugewatch.functions.sql import array, compute_once, ident, named, text
 from gaugewatch.schema import SENSORS
-from gaugewatch.session import parallelism
 
 _DEVICE = "device"
 _BLOCK_LINES = 256
@@ -40,7 +39,7 @@ def _data_lines(headed: DataFrame, **per_file: str) -> DataFrame:
     files = compute_once(headed.where("content != ''"), {**per_file, "lines": f"array_remove({lines}, '')"})
     cut = f"transform(sequence(0, size(lines), {_BLOCK_LINES}), at -> slice(lines, at + 1, {_BLOCK_LINES}))"
     blocks = files.selectExpr("file_name", *per_file, f"posexplode({cut}) AS (block, lines)")
-    dealt = blocks.repartition(parallelism(headed.sparkSession), "file_name", "block")
+    dealt = blocks.repartition("file_name", "block")
     return dealt.selectExpr("*", "posexplode(lines) AS (at, line)").selectExpr(
         "file_name", *per_file, f"block * {_BLOCK_LINES} + at + 1 AS line_no", f"{split_fields('line')} AS fields"
     )

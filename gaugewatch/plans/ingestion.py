@@ -8,7 +8,7 @@ from gaugewatch.jobs import publish
 from gaugewatch.operators import faults, messages, prepare, uploads
 from gaugewatch.plans.tables import stream, table
 from gaugewatch.schema import FAULT_RATE, MESSAGE_POSITION, SEED, SENSORS, UPLOAD_SCHEMA
-from gaugewatch.session import parallelism, work_folder
+from gaugewatch.session import work_folder
 from gaugewatch.sources.topics import FILES, Topic, stream_replay
 from gaugewatch.streaming.resends import read_first_sends, start_resend_log
 from gaugewatch.streaming.running import AVAILABLE_NOW
@@ -39,10 +39,10 @@ def stream_replay_backfill(spark: SparkSession, folder: str, batches: int = 3) -
     """Publish the uploads unaltered, as a stream of about ``batches`` batches, and show what was sent.
 
     A file stream limits a batch by stored files, so the uploads are first packed into bundles of a fixed
-    number, enough bundles per batch to occupy every task.
+    number, enough bundles per batch to occupy every core.
     """
     work = work_folder(spark, "backfill")
-    files, bundles_per_batch = table(spark, folder, "replay_files"), parallelism(spark)
+    files, bundles_per_batch = table(spark, folder, "replay_files"), spark.sparkContext.defaultParallelism
     files_per_bundle = max(1, math.ceil(files.count() / (batches * bundles_per_batch)))
     files.write.option("maxRecordsPerFile", files_per_bundle).parquet(f"{work}/bundles")
     source = stream_replay(spark, f"{work}/bundles", UPLOAD_SCHEMA, bundles_per_batch)

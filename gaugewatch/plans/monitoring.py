@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugewatch.frames import small_table
 from gaugewatch.jobs.monitor import refresh
 from gaugewatch.operators import history, monitor, records
 from gaugewatch.plans.tables import PRESENT, stored_model, stream, table
@@ -78,7 +79,8 @@ def final_state(aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame] |
     """Run a streaming aggregate over all that is available, and return what it stored last."""
     spark, path = aggregate.sparkSession, work_folder(aggregate.sparkSession, "stream-state")
     keep_current(aggregate, path, AVAILABLE_NOW, finish).awaitTermination()
-    return Snapshots(spark, path).read((finish(aggregate) if finish else aggregate).schema.toDDL())
+    no_rows = small_table(spark, [], aggregate.schema.toDDL())
+    return Snapshots(spark, path).read((finish(no_rows) if finish else no_rows).schema.toDDL())
 
 
 def stream_device_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +95,7 @@ def stream_trailing_hour_anomalies(spark: SparkSession, folder: str) -> DataFram
 
 def stream_silent_devices(spark: SparkSession, folder: str) -> DataFrame:
     """When each device was last heard on the message stream, and whether it has fallen silent."""
-    return monitors.silent_devices(final_state(monitors.last_seen(stream(spark, folder, "sensor_messages"))))
+    return final_state(monitors.last_seen(stream(spark, folder, "sensor_messages")), monitors.silent_devices)
 
 
 def stream_running_scaler(spark: SparkSession, folder: str) -> DataFrame:

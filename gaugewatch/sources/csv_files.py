@@ -52,7 +52,7 @@ def csv_scan_tolerant(spark: SparkSession, path: str, columns: Sequence[str]) ->
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``, as ``file_name`` and ``content``."""
+    """One row per file under ``path``, as ``file_name`` and ``content``. Spark skips files of no bytes."""
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(*_AS_UPLOAD)
 
 

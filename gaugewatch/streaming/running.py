@@ -76,13 +76,22 @@ def keep_current(
     table = Snapshots(aggregate.sparkSession, path, keep=KEPT_VERSIONS)
 
     def store(totals: DataFrame, _: int) -> None:
-        table.write(finish(totals) if finish else totals)
+        if finish is None:
+            table.write(totals)
+            return
+        # The state store must be run through once per batch, however often ``finish`` reads it.
+        with cached(totals):
+            table.write(finish(totals))
 
     return stream_run(aggregate.writeStream.outputMode("complete").foreachBatch(store), checkpoint_in(path), trigger)
 
 
+def keep_appending(rows: DataFrame, path: str, trigger: str = TRIGGER) -> StreamingQuery:
+    """Append a stateless stream to a Parquet table, each row exactly once."""
+    return stream_run(rows.writeStream.format("parquet").option("path", path), checkpoint_in(path), trigger)
+
+
 def drain(rows: DataFrame, path: str) -> DataFrame:
-    """Append what a stateless stream has available to a Parquet table, exactly once, and return the table."""
-    writer = rows.writeStream.format("parquet").option("path", path)
-    stream_run(writer, checkpoint_in(path), AVAILABLE_NOW).awaitTermination()
+    """Append what a stateless stream has available, and return the table."""
+    keep_appending(rows, path, AVAILABLE_NOW).awaitTermination()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

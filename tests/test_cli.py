@@ -7,8 +7,10 @@ import pytest
 
 from gaugewatch.cli import main
 from gaugewatch.model import ModelError
+from gaugewatch.plans.tables import table
 from gaugewatch.schema import ARRIVAL_ORDER
 from gaugewatch.sources.history import read_history
+from gaugewatch.sources.models import model_load
 from gaugewatch.sources.serving import read_serving
 from gaugewatch.sources.snapshots import Snapshots
 from gaugewatch.streaming.alerts import read_alerts
@@ -29,6 +31,10 @@ def write_readings(file, count: int) -> None:
     file.write_text("\n".join(lines))
 
 
+def latest(spark, folder) -> list:
+    return spark.read.parquet(Snapshots(spark, str(folder)).latest()).collect()
+
+
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     """Runs a command line in which ``@`` stands for a scratch folder, and returns what it printed."""
@@ -54,9 +60,10 @@ def test_from_csv_files_to_reports_and_upkeep(spark, tmp_path, run):
     assert served.count() == 600 and 35 <= anomalies <= 80
 
     assert f"|{anomalies} " in run("monitor --serving @serving --output @reports")
-    run("watch --serving @serving --output @devices --trigger available-now")
-    devices = spark.read.parquet(Snapshots(spark, str(tmp_path / "devices")).latest()).collect()
-    assert sum(device.n_anomalies for device in devices) == anomalies
+    run("watch-devices --serving @serving --output @devices --trigger available-now")
+    assert sum(device.n_anomalies for device in latest(spark, tmp_path / "devices")) == anomalies
+    run("watch-hours --serving @serving --output @hours --trigger available-now")
+    assert sum(window.n_anomalies for window in latest(spark, tmp_path / "hours")) == 12 * anomalies
     run("alerts --serving @serving --output @alerts --trigger available-now")
     assert read_alerts(spark, str(tmp_path / "alerts"), ARRIVAL_ORDER).count() == 2
 
@@ -84,6 +91,25 @@ def test_whole_workflows_and_queries(spark, tmp_path, tables, run):
     assert spark.read.parquet(str(tmp_path / "feed")).count() == 10
 
 
+def test_jobs_that_follow_a_topic(spark, tmp_path, tables, run):
+    topic, model = f"--topic {tables}/sensor_messages.parquet", f"{tables}/stored_models.parquet"
+    catching_up = f"{topic} --trigger available-now"
+    total = table(spark, tables, "sensor_messages").count()
+    run(f"score-switching {catching_up} --model {model} --next-model {model} --at 2025-03-15T12:00 --output @switched")
+    per_model = dict(spark.read.parquet(str(tmp_path / "switched")).groupBy("model_name").count().collect())
+    assert per_model["current"] + per_model["next"] == total
+    run(f"score-adaptive {catching_up} --model {model} --output @adaptive")
+    assert model_load(spark, str(tmp_path / "adaptive" / "model")) != model_load(spark, model)
+    run(f"watch-silence {catching_up} --output @silence")
+    assert {device.is_silent for device in latest(spark, tmp_path / "silence")} == {True, False}
+    run(f"watch-scaler {catching_up} --model {model} --output @scaler")
+    assert len(latest(spark, tmp_path / "scaler")) == 7
+    run(f"resends {topic} --output @log --save @originals")
+    assert sum(row.n_copies for row in spark.read.parquet(str(tmp_path / "originals")).collect()) == total
+    run(f"merge-state --readings {tables}/train_readings.parquet --output @state")
+    assert all(device.n_readings > 0 for device in latest(spark, tmp_path / "state"))
+
+
 def test_the_scorer_stops_before_touching_anything_if_its_model_is_missing(tmp_path, run):
     with pytest.raises(ModelError):
         run("score --topic @uploads --model @model --history @history --serving @serving --checkpoint @progress")

@@ -66,9 +66,9 @@ def test_mean_score_carries_over_the_chunks_of_a_busy_device(spark):
 
 
 def test_one_huge_upload_is_parsed_by_many_tasks(spark):
-    content = "device,temp\n" + "".join(f"a,{number}\n" for number in range(1, 20_001))
+    content = "device,temp\n" + "".join(f"{number * 0.7:e},{number}\n" for number in range(1, 800_001))
     readings = upload_readings(small_table(spark, [("huge", content)], "file_name string, content string"))
-    assert readings.where("line_no = temp").count() == 20_000
+    assert readings.where("line_no = temp").count() == 800_000
     assert largest_share(readings, F.spark_partition_id()) < 0.3
 
 

@@ -129,8 +129,9 @@ def test_trailing_hour(spark, awkward, path):
 
 
 def test_silent_devices(spark, awkward, path):
-    state = final_state(spark, table(spark, awkward, "sensor_messages"), path, monitors.last_seen)
-    assert_matches_sql(monitors.silent_devices(state), awkward, monitoring_sql.STREAM_SILENT_DEVICES)
+    messages = table(spark, awkward, "sensor_messages")
+    state = final_state(spark, messages, path, monitors.last_seen, monitors.silent_devices)
+    assert_matches_sql(state, awkward, monitoring_sql.STREAM_SILENT_DEVICES)
 
 
 def test_running_scaler(spark, awkward, model, path):

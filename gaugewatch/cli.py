@@ -17,7 +17,7 @@ from gaugewatch.operators.training import cluster_centers, describe_fit
 from gaugewatch.plans import catalog
 from gaugewatch.session import build_session
 from gaugewatch.sources.csv_files import csv_scan_inferred, read_uploads, stream_uploads
-from gaugewatch.sources.history import read_history
+from gaugewatch.sources.history import history_dates, read_history
 from gaugewatch.sources.models import model_from_mllib, model_load, model_save
 from gaugewatch.sources.serving import stream_serving
 from gaugewatch.sources.topics import Topic, message_source
@@ -33,6 +33,11 @@ Command = Callable[[SparkSession, Args], DataFrame | None]
 
 _CLOCKS = {"processing": PROCESSING_TIME, "broker": score.BROKER_TIME}
 
+
+def _date_text(value: str) -> str:
+    return date.fromisoformat(value).isoformat()
+
+
 # Every option that a command can take. One without a default is required.
 _OPTIONS = {
     "readings": {"help": "readings, as CSV with a header or as a path ending in .parquet"},
@@ -53,8 +58,8 @@ _OPTIONS = {
     "output": {"help": "the folder to write to"},
     "tables": {"help": "a folder of <table>.parquet files"},
     "name": {"choices": sorted(catalog.queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
-    "before": {"type": date.fromisoformat, "help": "the first date to leave untouched"},
-    "since": {"type": date.fromisoformat, "default": date.min, "help": "the first date to rewrite"},
+    "before": {"type": _date_text, "help": "the first date to leave untouched"},
+    "since": {"type": _date_text, "default": date.min.isoformat(), "help": "the first date of the history to look at"},
     "days": {"type": date.fromisoformat, "nargs": "+", "default": (), "help": "the days to compute; by default all"},
     "k": {"type": int, "default": schema.CLUSTERS, "help": "the number of centres (%(default)s)"},
     "seed": {"type": int, "default": schema.SEED, "help": "the random seed (%(default)s)"},
@@ -237,20 +242,20 @@ def _alerts(spark: SparkSession, args: Args) -> None:
 @_command("compact", "history", "before", "since")
 def _compact(spark: SparkSession, args: Args) -> None:
     """Rewrite past dates of the history into few files, without exact repeats."""
-    upkeep.compact_history(spark, args.history, args.before.isoformat(), args.since.isoformat())
+    upkeep.compact_history(spark, args.history, args.before, args.since)
 
 
-@_command("expire", "history", "before")
+@_command("expire", "history", "before", "since")
 def _expire(spark: SparkSession, args: Args) -> None:
     """Remove all but the anomalies from old dates of the history."""
-    upkeep.expire_history(spark, args.history, args.before.isoformat())
+    upkeep.expire_history(spark, args.history, args.before, args.since)
 
 
-@_command("repair", "history", "serving")
+@_command("repair", "history", "serving", "since")
 def _repair(spark: SparkSession, args: Args) -> None:
     """Add to the history the served readings that it lacks."""
     served, order_by = monitor.open_serving(spark, args.serving)
-    upkeep.repair_history(served, args.history, order_by)
+    upkeep.repair_history(served, args.history, order_by, args.since)
 
 
 @_command("rescore", "serving", "model", "threshold")
@@ -260,10 +265,11 @@ def _rescore(spark: SparkSession, args: Args) -> DataFrame:
     return rescored.groupBy("old_status", "status").count()
 
 
-@_command("summarise", "history", "output", "days")
+@_command("summarise", "history", "output", "days", "since")
 def _summarise(spark: SparkSession, args: Args) -> None:
     """Update the daily summary of each device."""
-    upkeep.update_daily_summary(read_history(spark, args.history), args.output, args.days)
+    history = read_history(spark, args.history, history_dates(spark, args.history, args.since))
+    upkeep.update_daily_summary(history, args.output, args.days)
 
 
 @_command("merge-state", "readings", "output")

@@ -11,7 +11,8 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.frames import materialise
-from gaugewatch.functions.sql import instant, named
+from gaugewatch.functions.sql import instant, named, text
+from gaugewatch.functions.times import utc_day_text
 from gaugewatch.functions.verdicts import IS_PACKED_ANOMALY
 from gaugewatch.model import Detector
 from gaugewatch.operators.device_state import DEVICE_STATE_SCHEMA, merge_device_state
@@ -31,7 +32,7 @@ log = logging.getLogger(__name__)
 
 def _open_dates(spark: SparkSession, path: str, since: str, before: str | None) -> tuple[DataFrame, Check]:
     """The rows of a range of dates, and a check that none have been added to them since."""
-    dates = {day for day in history_dates(spark, path) if since <= day and (before is None or day < before)}
+    dates = history_dates(spark, path, since, before)
     unchanged = watch_partitions(spark, path, dates)
     return read_history(spark, path, dates), unchanged
 
@@ -48,12 +49,12 @@ def compact_history(spark: SparkSession, path: str, before: str | None = None, s
     write_compacted(history, path, unchanged)
 
 
-def expire_history(spark: SparkSession, path: str, before: str) -> dict[str, int]:
+def expire_history(spark: SparkSession, path: str, before: str, since: str = "") -> dict[str, int]:
     """Remove all but the anomalies from the dates before ``before``. Returns the rows removed per date.
 
-    Newer dates are not even listed, and an old date with nothing to remove is not rewritten.
+    Newer dates, and any before ``since``, are not even listed. A date with nothing to remove is not rewritten.
     """
-    old, unchanged = _open_dates(spark, path, "", before)
+    old, unchanged = _open_dates(spark, path, since, before)
     days = old.groupBy("date").agg(*named(kept=f"count_if({IS_PACKED_ANOMALY})", total="count(*)"))
     expiring = days.where("kept < total").collect()
     removed = {day.date: day.total - day.kept for day in expiring}
@@ -64,9 +65,15 @@ def expire_history(spark: SparkSession, path: str, before: str) -> dict[str, int
     return removed
 
 
-def repair_history(served: DataFrame, path: str, order_by: Sequence[str] = BY_SEQ) -> DataFrame:
-    """Append the served readings that the history lacks, and return them."""
-    missing = materialise(missing_from_history(read_history(served.sparkSession, path), served, order_by))
+def repair_history(served: DataFrame, path: str, order_by: Sequence[str] = BY_SEQ, since: str = "") -> DataFrame:
+    """Append the served readings that the history lacks, and return them.
+
+    ``since`` limits both tables to the dates from then on, which spares listing the rest of a long history.
+    """
+    spark = served.sparkSession
+    history = read_history(spark, path, history_dates(spark, path, since))
+    recent = served.where(f"{utc_day_text('timestamp')} >= {text(since)}") if since else served
+    missing = materialise(missing_from_history(history, recent, order_by))
     if count := missing.count():
         history_sink(missing.select(*HISTORY_FIELDS), path, count)
     log.info("added %d rows to the history", count)

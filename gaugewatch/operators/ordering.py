@@ -18,7 +18,9 @@ from gaugewatch.session import parallelism
 
 SLICE = "_slice"
 
+# Slices are hashed to tasks, so there must be several per task for the load to even out.
 _SLICES_PER_TASK = 4
+_MIN_SLICES = 128
 _MAX_SLICES = 10_000
 _EXACT_IN_DOUBLE = 2**53
 
@@ -30,7 +32,7 @@ def with_slice(df: DataFrame, key: str, tiebreak: str | None = None, count: int
     spread. They become literals: a task that runs again puts its rows in the same slices. A key value
     too frequent for one slice is itself a cut, and its rows are divided further by ``tiebreak``.
     """
-    count = count or min(_SLICES_PER_TASK * parallelism(df.sparkSession), _MAX_SLICES)
+    count = count or min(max(_SLICES_PER_TASK * parallelism(df.sparkSession), _MIN_SLICES), _MAX_SLICES)
     if count == 1:
         return with_columns(df, {SLICE: "0L"})
     values = {"_key": f"double({key})"} | ({"_tie": f"double({tiebreak})"} if tiebreak else {})

@@ -33,16 +33,16 @@ def _data_lines(headed: DataFrame, **per_file: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``fields`` for each non-empty line after the header, and ``per_file``.
 
     A file arrives as one row in one task. Its lines are dealt out in blocks before they are parsed, so a
-    very large file occupies many tasks.
+    very large file occupies many tasks. An empty block leaves a row with null ``fields``, so that a file
+    without lines is not lost.
     """
     lines = r"slice(split(replace(content, '\r\n', '\n'), '\n'), 2, octet_length(content))"
-    files = compute_once(headed.where("content != ''"), {**per_file, "lines": f"array_remove({lines}, '')"})
+    files = compute_once(headed, {**per_file, "lines": f"coalesce(array_remove({lines}, ''), array())"})
     cut = f"transform(sequence(0, size(lines), {_BLOCK_LINES}), at -> slice(lines, at + 1, {_BLOCK_LINES}))"
     blocks = files.selectExpr("file_name", *per_file, f"posexplode({cut}) AS (block, lines)")
-    dealt = blocks.repartition("file_name", "block")
-    return dealt.selectExpr("*", "posexplode(lines) AS (at, line)").selectExpr(
-        "file_name", *per_file, f"block * {_BLOCK_LINES} + at + 1 AS line_no", f"{split_fields('line')} AS fields"
-    )
+    dealt = blocks.repartition("file_name", "block").selectExpr("*", "posexplode_outer(lines) AS (at, line)")
+    numbered = named(line_no=f"block * {_BLOCK_LINES} + at + 1", fields=split_fields("line"))
+    return dealt.select("file_name", *per_file, *numbered)
 
 
 def rejected_uploads(files: DataFrame) -> DataFrame:
@@ -57,7 +57,8 @@ def upload_readings(files: DataFrame, features: Sequence[str] = SENSORS) -> Data
     The device id is taken as written. A sensor is a double, or null if it is absent, empty or junk.
     """
     accepted = _with_header(files).where(f"{_position(_DEVICE)} >= 0")
-    lines = _data_lines(accepted, positions=array(map(_position, [_DEVICE, *features])))
+    positions = array(map(_position, [_DEVICE, *features]))
+    lines = _data_lines(accepted, positions=positions).where("line_no IS NOT NULL")
     fields = {name: field_value("fields", f"get(positions, {at})") for at, name in enumerate(["device_id", *features])}
     texts = compute_once(lines, fields, drop=["positions", "fields"])
     numbers = compute_once(texts, {f"_{name}": parse_measurement(ident(name)) for name in features}, drop=features)
@@ -66,23 +67,20 @@ def upload_readings(files: DataFrame, features: Sequence[str] = SENSORS) -> Data
 
 def validate_uploads(files: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
     """Per file: whether it can be published, the sensors it lacks and its defective lines."""
-    headed = _with_header(files)
     absent = ", ".join(f"if({_position(name)} < 0, {text(name)}, NULL)" for name in features)
-    headers = headed.select(
-        "file_name", *named(accepted=f"{_position(_DEVICE)} >= 0", missing_sensors=f"concat_ws(',', {absent})")
+    lines = _data_lines(
+        _with_header(files),
+        width="size(header)",
+        device_at=_position(_DEVICE),
+        missing_sensors=f"concat_ws(',', {absent})",
     )
-    counts = (
-        _data_lines(headed, width="size(header)", device_at=_position(_DEVICE))
-        .groupBy("file_name")
-        .agg(
-            *named(
-                n_lines="count(*)",
-                n_ragged="count_if(size(fields) != width)",
-                n_without_device=f"count_if({field_value('fields', 'device_at')} IS NULL)",
-            )
+    return lines.groupBy("file_name", *named(accepted="device_at >= 0"), "missing_sensors").agg(
+        *named(
+            n_lines="count(line_no)",
+            n_ragged="count(line_no) FILTER (WHERE size(fields) != width)",
+            n_without_device=f"count(line_no) FILTER (WHERE {field_value('fields', 'device_at')} IS NULL)",
         )
     )
-    return headers.join(counts, "file_name", "left").na.fill(0)
 
 
 def infer_upload_types(files: DataFrame) -> DataFrame:
@@ -90,19 +88,15 @@ def infer_upload_types(files: DataFrame) -> DataFrame:
 
     One junk value makes a sensor's column ``string``, which is how a broken gateway shows up.
     """
-    headed = _with_header(files)
-    lines = _data_lines(headed, width="size(header)")
-    cells = lines.selectExpr("file_name", "posexplode(slice(fields, 1, width)) AS (at, value)")
+    cells = _data_lines(_with_header(files), names="header").selectExpr("*", "posexplode(names) AS (at, column_name)")
+    values = cells.select("file_name", "column_name", *named(column_no="at + 1", value="trim(get(fields, at))"))
     # The kinds are 0 for a boolean, 1 for an integer, 2 for any other number and 3 for text.
     kind = f"""CASE WHEN value RLIKE r'{DECIMAL_PATTERN}' THEN if(value RLIKE r'{INTEGER_PATTERN}', 1, 2)
                     WHEN value RLIKE r'{BOOLEAN_PATTERN}' THEN 0
-                    WHEN trim(value) = 'NaN' THEN 2 ELSE 3 END"""
-    kinds = cells.where("trim(value) != ''").selectExpr("file_name", "at", f"{kind} AS kind")
-    seen = kinds.groupBy("file_name", "at").agg(*named(n="count(*)", narrowest="min(kind)", widest="max(kind)"))
-    columns = headed.selectExpr("file_name", "posexplode(header) AS (at, column_name)")
-    inferred = """CASE WHEN widest = 0 THEN 'boolean'
-                       WHEN narrowest > 0 AND widest = 1 THEN 'integer'
-                       WHEN narrowest > 0 AND widest = 2 THEN 'double' ELSE 'string' END"""
-    return columns.join(seen, ["file_name", "at"], "left").selectExpr(
-        "file_name", "at + 1 AS column_no", "column_name", "coalesce(n, 0) AS n_values", f"{inferred} AS inferred_type"
-    )
+                    WHEN value = 'NaN' THEN 2
+                    WHEN value != '' THEN 3 END"""
+    inferred = """CASE WHEN max(kind) = 0 THEN 'boolean'
+                       WHEN min(kind) > 0 AND max(kind) = 1 THEN 'integer'
+                       WHEN min(kind) > 0 AND max(kind) = 2 THEN 'double' ELSE 'string' END"""
+    columns = compute_once(values, {"kind": kind}).groupBy("file_name", "column_no", "column_name")
+    return columns.agg(*named(n_values="count(kind)", inferred_type=inferred))

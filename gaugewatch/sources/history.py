@@ -64,8 +64,10 @@ def replace_history_dates(
     partitions.replace_partitions(rows.sparkSession, path, write, dates)
 
 
-def history_dates(spark: SparkSession, path: str) -> list[str]:
-    return partitions.partition_values(spark, path)
+def history_dates(spark: SparkSession, path: str, since: str = "", before: str | None = None) -> list[str]:
+    """The stored dates from ``since`` on and before ``before``; by default all."""
+    dates = partitions.partition_values(spark, path)
+    return [date for date in dates if since <= date and (before is None or date < before)]
 
 
 def read_history(spark: SparkSession, path: str, dates: Collection[str] | None = None, extra: str = "") -> DataFrame:

@@ -130,7 +130,8 @@ def test_rows_appended_during_a_rewrite_are_not_swapped_away(spark, path, stored
 
 def test_expiry_keeps_anomalies_and_newer_files_and_can_run_again(spark, path, stored):
     newest = {file for file in visible_files(path) if "03-03" in str(file)}
-    assert upkeep.expire_history(spark, path, "2025-03-03") == {"2025-03-01": 2, "2025-03-02": 4}
+    assert upkeep.expire_history(spark, path, "2025-03-03", since="2025-03-02") == {"2025-03-02": 4}
+    assert upkeep.expire_history(spark, path, "2025-03-03") == {"2025-03-01": 2}
     assert history_dates(spark, path) == ["2025-03-02", "2025-03-03"]
     kept = stored.where("device_id = 'a:b' OR date = '2025-03-03'")
     assert_rows(read_history(spark, path).collect(), kept.collect() * 2)
@@ -144,6 +145,7 @@ def test_repair_only_adds_and_adds_once(spark, awkward, path):
     served, history = table(spark, awkward, "serving_rows"), table(spark, awkward, "history_rows")
     history_sink(history, path)
     before = visible_files(path)
+    assert upkeep.repair_history(served, path, since="2025-03-16").collect() == []
     added = upkeep.repair_history(served, path).select(*HISTORY_FIELDS).collect()
     assert added and before < visible_files(path)
     assert upkeep.repair_history(served, path).collect() == []

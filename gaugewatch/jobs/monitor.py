@@ -32,16 +32,17 @@ def refresh(
 ) -> dict[str, DataFrame]:
     """Write the four ``REPORTS`` as one version of ``output``, so that a screen never mixes two refreshes.
 
-    The rows are parsed once for all of them. Returns the written tables by name.
+    The rows are parsed once for all of them. The indicators carry their labels and the feed its highlights.
+    Returns the written tables by name.
     """
     as_of = as_of or datetime.now(timezone.utc)
     shown = select_available(monitor.drop_missing_device(served), [*order_by, *FEED_FIELDS, "score"])
     with cached(shown) as rows:
         tables = (
-            monitor.kpi_snapshot(rows, order_by, as_of),
+            monitor.format_metrics(monitor.kpi_snapshot(rows, order_by, as_of)),
             monitor.score_series(rows, order_by),
             monitor.top_failures(rows, as_of),
-            monitor.recent_feed(rows, order_by),
+            monitor.flag_cause(monitor.recent_feed(rows, order_by)),
         )
         reports = dict(zip(REPORTS, tables, strict=True))
 

@@ -69,6 +69,7 @@ def repair_history(served: DataFrame, path: str, order_by: Sequence[str] = BY_SE
     """Append the served readings that the history lacks, and return them.
 
     ``since`` limits both tables to the dates from then on, which spares listing the rest of a long history.
+    Use it only if the history's rows are filed under the date of their timestamp, as the scorer files them.
     """
     spark = served.sparkSession
     history = read_history(spark, path, history_dates(spark, path, since))

@@ -25,7 +25,8 @@ def load_serving_lines(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_monitor(spark: SparkSession, folder: str, as_of: datetime = PRESENT) -> DataFrame:
     """Write the monitor's reports from the raw serving file, and return its indicators."""
     output = Snapshots(spark, work_folder(spark, "monitor"))
-    return refresh(load_serving_lines(spark, folder), output, as_of=as_of)["indicators"]
+    reports = refresh(load_serving_lines(spark, folder), output, as_of=as_of)
+    return reports["indicators"].drop("temp_label", "score_label")
 
 
 def top_failures(spark: SparkSession, folder: str, as_of: datetime = PRESENT) -> DataFrame:

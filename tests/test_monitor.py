@@ -60,10 +60,11 @@ def test_refresh_writes_all_reports_from_a_raw_file(spark, tmp_path, path):
     (tmp_path / "serving.csv").write_text("\n".join([HEADER, *LINES, LINES[0] * 2, ""]))
     reports = refresh_from(spark, str(tmp_path / "serving.csv"), path, NOON)
     assert sorted(folder.name for folder in Path(path).glob("version-*/*")) == sorted(REPORTS)
-    assert reports["indicators"].collect() == [("c", 51.0, "HOT", "NORMAL", 6.25, 2)]
+    assert reports["indicators"].collect() == [("c", 51.0, "HOT", "NORMAL", 6.25, 2, "51.0 °C", "Score: 6.25")]
     assert [row.score for row in reports["score_series"].orderBy("place").collect()] == [n + 0.25 for n in range(1, 7)]
     assert sorted(reports["top_failures"].collect()) == [("a", 3, 1), ("b", 2, 2)]
-    assert [row.temp for row in reports["feed"].orderBy("place").collect()] == [51, 50, 49, 48, 47, 46]
+    feed = reports["feed"].orderBy("place").select("temp", "cause_value").collect()
+    assert feed == [(51, None), (50, 50), (49, 49), (48, 48), (47, 47), (46, 46)]
 
 
 @pytest.mark.parametrize("content", [None, f"{HEADER}\n"])

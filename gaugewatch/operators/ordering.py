@@ -12,8 +12,8 @@ from itertools import accumulate
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 
-from gaugewatch.frames import materialise
-from gaugewatch.functions.sql import BEFORE_THIS_ROW, UP_TO_THIS_ROW, double, named, over, with_columns
+from gaugewatch.frames import for_sketching, materialise
+from gaugewatch.functions.sql import BEFORE_THIS_ROW, UP_TO_THIS_ROW, double, doubles, named, over, with_columns
 from gaugewatch.session import parallelism
 
 SLICE = "_slice"
@@ -22,23 +22,29 @@ SLICE = "_slice"
 _SLICES_PER_TASK = 4
 _MIN_SLICES = 128
 _MAX_SLICES = 10_000
+_ACCURACY_PER_PART = 8
 _EXACT_IN_DOUBLE = 2**53
 
 
+def quantile_cuts(df: DataFrame, columns: Sequence[str], count: int) -> list[list[float]]:
+    """For each numeric column, the distinct finite values that cut it into about ``count`` equal parts."""
+    shares = doubles(part / count for part in range(1, count))
+    estimates = (f"percentile_approx({name}, {shares}, {_ACCURACY_PER_PART * count})" for name in columns)
+    found = for_sketching(df).selectExpr(*estimates).first() if count > 1 else [None] * len(columns)
+    return [sorted(set(filter(math.isfinite, values or ()))) for values in found]
+
+
 def with_slice(df: DataFrame, key: str, tiebreak: str | None = None, count: int | None = None) -> DataFrame:
-    """Add ``SLICE``, a number that never falls as the numeric, non-null ``key`` rises, in ``count`` steps.
+    """Add ``SLICE``, a number that never falls as the numeric, non-null ``key`` rises, in about ``count`` steps.
 
     The cuts are quantiles, found in one scan of the key, so the slices are even however the values are
     spread. They become literals: a task that runs again puts its rows in the same slices. A key value
     too frequent for one slice is itself a cut, and its rows are divided further by ``tiebreak``.
     """
     count = count or min(max(_SLICES_PER_TASK * parallelism(df.sparkSession), _MIN_SLICES), _MAX_SLICES)
-    if count == 1:
-        return with_columns(df, {SLICE: "0L"})
     values = {"_key": f"double({key})"} | ({"_tie": f"double({tiebreak})"} if tiebreak else {})
     keyed = with_columns(df, values)
-    quantiles = keyed.approxQuantile(list(values), [at / count for at in range(1, count)], 1 / (4 * count))
-    cuts = [sorted(set(filter(math.isfinite, found))) or [0.0] for found in quantiles]
+    cuts = [found or [0.0] for found in quantile_cuts(keyed, list(values), count)]
     buckets = [f"{name}_bucket" for name in values]
     splits = [[-math.inf, *inner, math.inf] for inner in cuts]
     bucketed = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=buckets).transform(keyed)

@@ -6,6 +6,7 @@ from gaugewatch.frames import small_table
 from gaugewatch.functions.sql import named
 from gaugewatch.jobs import upkeep
 from gaugewatch.operators.history import reconcile
+from gaugewatch.operators.ordering import quantile_cuts
 from gaugewatch.operators.records import serving_projection
 from gaugewatch.plans.tables import stored_model, table
 from gaugewatch.schema import ARRIVAL_ORDER, HISTORY_FIELDS
@@ -81,8 +82,8 @@ def daily_device_summary(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_device_state(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
     """Each device's newest reading, after merging the training readings in several deliveries."""
     readings, path = table(spark, folder, "train_readings"), work_folder(spark, "device-state")
-    cuts = readings.approxQuantile("reading_id", [number / deliveries for number in range(1, deliveries)], 0.01)
-    for cut in map(int, cuts):
+    (cuts,) = quantile_cuts(readings, ["reading_id"], deliveries)
+    for cut in cuts:
         upkeep.upsert_device_state(readings.where(f"reading_id <= {cut}"), path)
         readings = readings.where(f"reading_id > {cut}")
     return upkeep.upsert_device_state(readings, path).drop("merged_up_to")

@@ -10,6 +10,9 @@ from gaugewatch.sources.topics import stream_replay
 
 _ALL_FILES = 2**31 - 1
 
+# A delivery comes from few of the input's tasks. Small row groups let many tasks read it.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 class OrderedReplay:
     """A table cut into about ``count`` deliveries of rising ``order``.
@@ -22,7 +25,7 @@ class OrderedReplay:
         self._spark, self._schema = table.sparkSession, table.schema.toDDL().replace(" NOT NULL", "")
         self._waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
         sliced = with_slice(table, order, count=count).withColumnRenamed(SLICE, "delivery")
-        sliced.write.partitionBy("delivery").parquet(self._waiting)
+        sliced.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("delivery").parquet(self._waiting)
         folders.make(self._spark, self.inbox)
         names = (name for name in folders.children(self._spark, self._waiting) if name.startswith("delivery="))
         self._pending = deque(sorted(int(name.partition("=")[2]) for name in names))

@@ -20,6 +20,7 @@ from gaugewatch.model import ModelError, Point
 from gaugewatch.operators.scoring import with_nearest
 from gaugewatch.schema import SEED
 
+# The centres of one clustering, in the order of their numbers.
 Layout = Sequence[Point]
 
 TOLERANCE = 1e-4
@@ -28,6 +29,7 @@ MAX_STEPS = 100
 # For points in standard units: small against the gaps between clusters, large enough to fill few cells.
 CELL_WIDTH = 0.5
 
+# The summary on which starts are tried. Its grid is made finer while the points fill too few cells.
 _MAX_CELLS = 2048
 _MIN_CELLS_PER_CENTRE = 4
 _REFINEMENTS = (1, 2**6, 2**40)
@@ -199,6 +201,7 @@ def kmeans_fit_each(
     for index in range(1, len(fits)):
         smaller, larger = fits[index - 1 : index + 1]
         if larger.cost > smaller.cost:
+            # A poor optimum. Adding centres to the smaller fit can only lower its cost, so start there.
             novel = sorted(larger.centres, key=lambda c: -min(math.dist(c, known) for known in smaller.centres))
             extended = [*smaller.centres, *novel][: len(larger.centres)]
             (fits[index],) = settle(points, columns, [extended], tolerance)

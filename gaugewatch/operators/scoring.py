@@ -35,15 +35,17 @@ def with_nearest(df: DataFrame, point: Sequence[str], centres: Sequence[Sequence
     Coordinates are expressions, and a centre with a null one is never nearest. The centres are compared a
     few at a time, so that the generated code stays small however many there are.
     """
-    df, best = df.drop("cluster", "distance"), {}
-    for group in batched(enumerate(centres), max(1, _TERMS_AT_ONCE // len(point))):
+    df = df.drop("cluster", "distance")
+    leader: dict[str, str] = {}
+    for step, group in enumerate(batched(enumerate(centres), max(1, _TERMS_AT_ONCE // len(point)))):
         squares = {f"_square_{number}": squared_distance(point, centre) for number, centre in group}
-        candidates = best | {name: str(number) for name, (number, _) in zip(squares, group)}
+        # Each candidate's squared distance, with its cluster. The leader so far is first and so wins ties.
+        candidates = leader | {f"_square_{number}": str(number) for number, _ in group}
         smallest = least(list(candidates))
-        square, cluster = f"_least_{group[0][0]}", f"_nearest_{group[0][0]}"
+        square, cluster = f"_least_{step}", f"_nearest_{step}"
         winner = {square: smallest, cluster: label_of(smallest, list(candidates), list(candidates.values()))}
-        df = compute_once(with_columns(df, squares), winner, drop=[*candidates, *best.values()])
-        best = {square: cluster}
+        df = compute_once(with_columns(df, squares), winner, drop=[*candidates, *leader.values()])
+        leader = {square: cluster}
     return df.selectExpr(f"* EXCEPT ({square}, {cluster})", f"{cluster} AS cluster", f"sqrt({square}) AS distance")
 
 

@@ -95,18 +95,19 @@ class OwnFolder:
         files.delete(location, True)
 
 
-def write_once(spark: SparkSession, path: str, write: Writer) -> OwnFolder | None:
-    """Make a folder appear complete or not at all; do nothing if it is already there.
-
-    That makes a step safe to repeat after a failure.
-    """
-    if exists(spark, path):
-        return None
+def write_new(spark: SparkSession, path: str, write: Writer) -> OwnFolder:
+    """Make a new folder appear complete or not at all."""
     written = OwnFolder(spark, path.rpartition("/")[0], write)
     written.move_to(path)
     return written
 
 
+def write_once(spark: SparkSession, path: str, write: Writer) -> None:
+    """``write_new`` unless the folder is already there, which makes a step safe to repeat after a failure."""
+    if not exists(spark, path):
+        write_new(spark, path, write)
+
+
 def checked(write: Writer, check: Check | None) -> Writer:
     """A writer that runs a check from ``watch`` once it has written."""
 

@@ -26,6 +26,13 @@ _FOLDER_COLUMNS = {
     "full_device_id": f"if({_FITS_FOLDER}, NULL, device_id)",
 }
 
+# On a mounted file system Hadoop would double the history's many files with a checksum file for each, although
+# Parquet pages carry their own checksums. Other file systems are not affected.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def _write(rows: DataFrame, path: str, n_rows: int | None) -> None:
     """Ranges of (date, device, time) give a folder one file, unless it is large enough to need more."""
@@ -39,6 +46,7 @@ def _write(rows: DataFrame, path: str, n_rows: int | None) -> None:
         spread.drop("_spread")
         .sortWithinPartitions(*order)
         .write.mode("append")
+        .options(**_WITHOUT_CHECKSUM_FILES)
         # Under the usual id 0, the commit would adopt the files that a killed job left behind.
         .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
         .partitionBy("date", "device_id")

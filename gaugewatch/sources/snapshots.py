@@ -38,11 +38,10 @@ class Snapshots:
     def publish(self, write: folders.Writer, version: int | None = None) -> str:
         """Let ``write`` fill the next version, or the given one unless it exists. Returns its folder."""
         folder = self._folder(max(self._versions(), default=0) + 1 if version is None else version)
-        written = folders.write_once(self._spark, folder, write)
-        if written and self._keep:
-            self._written.append(written)
-            if len(self._written) > self._keep:
-                self._written.popleft().remove()
+        if version is None or not folders.exists(self._spark, folder):
+            self._written.append(folders.write_new(self._spark, folder, write))
+        if self._keep and len(self._written) > self._keep:
+            self._written.popleft().remove()
         return folder
 
     def write(self, df: DataFrame, version: int | None = None) -> str:

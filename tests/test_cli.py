@@ -15,7 +15,7 @@ from gaugewatch.sources.serving import read_serving
 from gaugewatch.sources.snapshots import Snapshots
 from gaugewatch.streaming.alerts import read_alerts
 
-TOMORROW = (date.today() + timedelta(days=2)).isoformat()
+A_LATER_DATE = (date.today() + timedelta(days=2)).isoformat()
 
 
 def write_readings(file, count: int) -> None:
@@ -68,10 +68,10 @@ def test_from_csv_files_to_reports_and_upkeep(spark, tmp_path, run):
     assert read_alerts(spark, str(tmp_path / "alerts"), ARRIVAL_ORDER).count() == 2
 
     run("repair --history @history --serving @serving")
-    run(f"compact --history @history --before {TOMORROW}")
+    run(f"compact --history @history --before {A_LATER_DATE}")
     run("summarise --history @history --output @daily")
     assert sum(day.n_rows for day in spark.read.parquet(str(tmp_path / "daily")).collect()) == 600
-    run(f"expire --history @history --before {TOMORROW}")
+    run(f"expire --history @history --before {A_LATER_DATE}")
     assert read_history(spark, str(tmp_path / "history")).count() == anomalies
     run("rescore --serving @serving --model @model --threshold 1e9")
     assert read_serving(spark, str(tmp_path / "serving")).where("status = 'NORMAL'").count() == 600

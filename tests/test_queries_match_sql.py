@@ -1,13 +1,44 @@
-"""Every query that SQL can state gives DuckDB's result, on realistic tables and on awkward ones."""
+"""Every query that SQL can state gives DuckDB's result, on realistic, awkward and empty tables."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from gaugewatch.plans import catalog, steps
+from gaugewatch.plans.tables import SCHEMAS, path_of
 from tests.compare import assert_matches_sql
 
 STATED = {name: query for name, query in catalog.queries().items() if catalog.sql_of(query)}
 WHOLE_JOBS = [name for name, query in STATED.items() if query.__module__ != steps.__name__]
 
+# These must still give a row per sensor, threshold or model, or have nothing to estimate or rank from.
+DELICATE_WHEN_EMPTY = [
+    "anomaly_cause_rollup",
+    "compare_stored_models",
+    "count_recent_anomalies",
+    "fit_clipped_scaler",
+    "profile_clusters",
+    "refresh_monitor",
+    "repair_history_from_serving",
+    "score_message_stream",
+    "sensor_correlations",
+    "stream_running_scaler",
+    "stuck_sensor_runs",
+    "sweep_alert_thresholds",
+    "upsert_device_state",
+]
+
+
+@pytest.fixture(scope="module")
+def empty(awkward, tmp_path_factory) -> str:
+    """Tables without rows, beside the usual models."""
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in SCHEMAS:
+        pq.write_table(pq.read_table(path_of(awkward, name)).slice(0, 0), path_of(folder, name))
+    shutil.copytree(path_of(awkward, "stored_models"), path_of(folder, "stored_models"))
+    return folder
+
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
 def test_on_realistic_tables(spark, tables, name):
@@ -17,3 +48,8 @@ def test_on_realistic_tables(spark, tables, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_tables(spark, awkward, name):
     assert_matches_sql(STATED[name](spark, awkward), awkward, catalog.sql_of(STATED[name]))
+
+
+@pytest.mark.parametrize("name", DELICATE_WHEN_EMPTY)
+def test_on_empty_tables(spark, empty, name):
+    assert_matches_sql(STATED[name](spark, empty), empty, catalog.sql_of(STATED[name]))

@@ -66,6 +66,13 @@ def test_history_is_kept_in_folders_by_date_then_device(spark, path, stored):
     assert {Path(file).parts[-3] for file in one_day.inputFiles()} == {"date=2025-03-03"}
 
 
+def test_a_history_written_by_plain_spark_can_be_continued(spark, path):
+    earlier, later = history_of(spark, (1, "007", 0, "NORMAL|1.00|RAS")), history_of(spark, (1, "", 9, "ERROR|0|NONE"))
+    earlier.write.partitionBy("date", "device_id").parquet(path)
+    history_sink(later, path)
+    assert_rows(read_history(spark, path).collect(), earlier.collect() + later.collect())
+
+
 def test_a_missing_history_has_no_rows(spark, path):
     assert read_history(spark, path).columns == list(HISTORY_FIELDS)
     assert read_history(spark, path).collect() == []

@@ -20,7 +20,7 @@ from gaugewatch.sources.csv_files import csv_scan_inferred, read_uploads, stream
 from gaugewatch.sources.history import read_history
 from gaugewatch.sources.models import model_from_mllib, model_load, model_save
 from gaugewatch.sources.serving import stream_serving
-from gaugewatch.sources.topics import Topic, message_source
+from gaugewatch.sources.topics import Topic, message_source, read_messages
 from gaugewatch.streaming import monitors
 from gaugewatch.streaming.alerts import start_alerts
 from gaugewatch.streaming.online import OnlineScorer
@@ -44,7 +44,7 @@ _OPTIONS = {
     "labelled": {"help": "readings with a scenario column, as CSV or .parquet"},
     "uploads": {"help": "a folder of CSV files, or a .parquet table of file_name and content"},
     "csv": {"help": "one CSV table, as a file or a folder of files with the same header"},
-    "messages": {"help": "a Parquet table of messages"},
+    "messages": {"help": "a topic of Parquet files"},
     "topic": {"type": Topic.parse, "help": "kafka://host:port/topic[?option=value], or a folder of Parquet files"},
     "model": {"help": "where the model is stored"},
     "next-model": {"help": "where the model to switch to is stored"},
@@ -153,7 +153,7 @@ def _backfill(spark: SparkSession, args: Args) -> None:
 @_command("quarantine", "messages", "output")
 def _quarantine(spark: SparkSession, args: Args) -> DataFrame:
     """Separate defective messages from sound ones."""
-    publish.quarantine(spark.read.schema(schema.MESSAGE_SCHEMA).parquet(args.messages), args.output)
+    publish.quarantine(read_messages(spark, args.messages), args.output)
     return publish.read_sorted_messages(spark, args.output, publish.QUARANTINED).groupBy("reason").count()
 
 

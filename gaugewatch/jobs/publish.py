@@ -14,8 +14,8 @@ from gaugewatch.schema import FAULT_RATE, MESSAGE_SCHEMA, SEED, SENSORS
 from gaugewatch.sources.csv_files import csv_scan_validated
 from gaugewatch.sources.partitions import read_partitions
 from gaugewatch.sources.snapshots import Snapshots
-from gaugewatch.sources.topics import Topic, message_sink, message_stream_sink
-from gaugewatch.streaming.running import AVAILABLE_NOW, stream_run
+from gaugewatch.sources.topics import Topic, message_sink, read_messages
+from gaugewatch.streaming.running import AVAILABLE_NOW, begin_run, find_run, stream_run
 
 log = logging.getLogger(__name__)
 
@@ -76,12 +76,17 @@ def start_backfill(
     uploads: DataFrame, topic: Topic, checkpoint: str, rate: float = 0.0, seed: int = SEED, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Publish a stream of uploads. By default it ends when none remain; a restart goes on from there."""
-    return stream_run(message_stream_sink(upload_messages(uploads, rate, seed), topic), checkpoint, trigger)
+    run = find_run(uploads.sparkSession, checkpoint) or begin_run(uploads.sparkSession, checkpoint)
+
+    def send(batch: DataFrame, number: int) -> None:
+        message_sink(upload_messages(batch, rate, seed), topic, f"{run}-{number}")
+
+    return stream_run(uploads.writeStream.foreachBatch(send), f"{checkpoint}/{run}", trigger)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The readings in a topic of files that was filled from uploads, with the line each came from."""
-    messages = spark.read.schema(f"{MESSAGE_SCHEMA}, file_name string").parquet(path)
+    messages = read_messages(spark, path, "file_name string")
     return json_decode(messages, number_type="double").selectExpr(
         "file_name", "int(msg_offset) AS line_no", "device_id", *SENSORS
     )

@@ -1,6 +1,5 @@
 """The stream scorer."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,18 +12,24 @@ from gaugewatch.functions.verdicts import IS_ANOMALY
 from gaugewatch.model import Detector
 from gaugewatch.operators.records import PROCESSING_TIME, unpack_analysis
 from gaugewatch.schema import THRESHOLD, TRIGGER
-from gaugewatch.sources import folders
 from gaugewatch.sources.history import read_history
 from gaugewatch.sources.serving import read_serving, serving_reset
 from gaugewatch.streaming.replay import OrderedReplay
-from gaugewatch.streaming.running import AVAILABLE_NOW, Batch, Sink, log_batch, stream_fanout, stream_run
+from gaugewatch.streaming.running import (
+    AVAILABLE_NOW,
+    Batch,
+    Sink,
+    begin_run,
+    find_run,
+    log_batch,
+    stream_fanout,
+    stream_run,
+)
 from gaugewatch.streaming.scorer import history_writer, serving_writer, stream_score
 
 # As a clock: the time at which a message was sent, which makes a backfill repeatable.
 BROKER_TIME = "broker_ts"
 
-_RUN_PREFIX = "run-"
-
 
 @dataclass(frozen=True)
 class ScorerPaths:
@@ -44,18 +49,6 @@ class ScorerPaths:
         )
 
 
-def _open_run(spark: SparkSession, paths: ScorerPaths) -> tuple[str, bool]:
-    """The name of the checkpoint's run, and whether it existed. A new run begins with an empty serving table."""
-    for name in folders.children(spark, paths.checkpoint):
-        if name.startswith(_RUN_PREFIX):
-            return name, True
-    if paths.serving:
-        serving_reset(spark, paths.serving)
-    name = f"{_RUN_PREFIX}{uuid.uuid4().hex}"
-    folders.make(spark, f"{paths.checkpoint}/{name}")
-    return name, False
-
-
 def start_scoring(
     messages: DataFrame,
     model: Detector,
@@ -70,14 +63,18 @@ def start_scoring(
     A new checkpoint starts a new run, which empties the serving table and keeps the history. An existing
     one continues its run. ``extra_sinks`` get each batch after it is archived and before it is served.
     """
-    run, resumed = _open_run(messages.sparkSession, paths)
+    spark = messages.sparkSession
+    earlier = find_run(spark, paths.checkpoint)
+    if earlier is None and paths.serving:
+        serving_reset(spark, paths.serving)
+    run = earlier or begin_run(spark, paths.checkpoint)
     sinks = [
         *([history_writer(paths.history, run)] if paths.history else []),
         *extra_sinks,
         *([serving_writer(paths.serving)] if paths.serving else []),
         log_batch,
     ]
-    writer = stream_fanout(stream_score(messages, model, threshold, clock), sinks, resumed)
+    writer = stream_fanout(stream_score(messages, model, threshold, clock), sinks, resumed=earlier is not None)
     return stream_run(writer, f"{paths.checkpoint}/{run}", trigger)
 
 

@@ -68,6 +68,7 @@ def decide_notifications(
 
     carried = waits.selectExpr("device_id", "timestamp", "n_suppressed AS n", "true AS carried")
     rows = _steps(served, order_by).unionByName(carried, allowMissingColumns=True)
+    # A carried row has no position, so it sorts before its device's anomalies.
     ordered = (
         rows.selectExpr("* EXCEPT (timestamp)", "unix_micros(timestamp) AS at")
         .repartition("device_id")

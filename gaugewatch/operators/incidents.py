@@ -1,4 +1,8 @@
-"""From single anomalies to incidents: episodes, failures, trends and events across the fleet."""
+"""From single anomalies to incidents: episodes, failures, trends and events across the fleet.
+
+Where order matters it is that of a numeric ``seq``. Rows of the scorer's serving table get one from
+``with_position(rows, ARRIVAL_ORDER, "seq")``.
+"""
 
 from datetime import timedelta
 

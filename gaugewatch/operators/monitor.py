@@ -15,7 +15,7 @@ from gaugewatch.functions.numbers import fixed_point, zero_if_missing
 from gaugewatch.functions.sql import double, ident, instant, named, struct, text, with_columns
 from gaugewatch.functions.times import whole_seconds
 from gaugewatch.functions.verdicts import IS_ANOMALY
-from gaugewatch.operators.ordering import top_per_group, with_place
+from gaugewatch.operators.ordering import top_per_group, with_position
 from gaugewatch.operators.prepare import select_available
 from gaugewatch.operators.records import coerce_numeric, unpack_analysis
 from gaugewatch.schema import FEED_FIELDS, FEED_LENGTH, HOT_LIMIT, LOOKBACK, SENSORS, SERIES_LENGTH
@@ -98,8 +98,9 @@ def device_counts(scored: DataFrame, **more: str) -> DataFrame:
 
 
 def rank_devices(counts: DataFrame) -> DataFrame:
-    """Number devices by ``n_anomalies``, most first, then by id."""
-    return with_place(counts, F.desc("n_anomalies"), "device_id")
+    """Add ``place``, numbering devices by ``n_anomalies``, most first, then by id."""
+    ranked = with_position(counts, [F.desc("n_anomalies"), "device_id"], "place")
+    return with_columns(ranked, {"place": "int(place)"})
 
 
 def anomalies_by_device(scored: DataFrame) -> DataFrame:

@@ -85,8 +85,8 @@ def with_running_max(sliced: DataFrame, keys: Sequence[str], order: str, value:
     )
 
 
-def with_place(df: DataFrame, *order: Column | str) -> DataFrame:
-    """Add ``place``, numbering all rows from 1 in a total order, without gathering them in one task.
+def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in a total order, as the column ``name``, without gathering them in one task.
 
     The rows are sorted across partitions and stored; only the partitions' sizes are collected.
     """
@@ -97,7 +97,7 @@ def with_place(df: DataFrame, *order: Column | str) -> DataFrame:
     starts = accumulate((part.n for part in parts), initial=1)
     shifts = {part._part: start - part.first for part, start in zip(parts, starts)}
     lookup = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
-    return ordered.selectExpr("* EXCEPT (_part, _row)", f"int(_row + get(array({lookup}), _part)) AS place")
+    return ordered.selectExpr("* EXCEPT (_part, _row)", f"_row + get(array({lookup}), _part) AS {name}")
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:

@@ -67,7 +67,7 @@ def message_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The envelope of every message, after it has been published to another topic."""
     topic = topics.Topic(topics.FILES, work_folder(spark, "topic"))
     topics.message_sink(table(spark, folder, "sensor_messages"), topic)
-    return _envelopes(spark.read.parquet(topic.location))
+    return _envelopes(topics.read_messages(spark, topic.location))
 
 
 def message_source(spark: SparkSession, folder: str) -> DataFrame:

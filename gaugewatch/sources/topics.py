@@ -4,12 +4,12 @@ Either way a message is ``partition_id``, ``msg_offset``, ``broker_ts`` and ``pa
 ``spark-sql-kafka-0-10`` package for your Spark version on the class path.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from gaugewatch.schema import MESSAGE_SCHEMA
 from gaugewatch.session import parallelism
@@ -83,20 +83,25 @@ def message_source(spark: SparkSession, topic: Topic) -> DataFrame:
     return stream_replay(spark, topic.location, MESSAGE_SCHEMA, options=topic.options)
 
 
-def to_records(messages: DataFrame, topic: Topic) -> DataFrame:
-    """What is written for each message: an unkeyed value for Kafka, and for files the whole envelope."""
-    return messages.selectExpr("payload AS value") if topic.format == KAFKA else messages
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Unkeyed records; the broker assigns their position and time."""
+    return messages.selectExpr("payload AS value")
 
 
-def _sink_options(topic: Topic) -> dict[str, str]:
-    return {"topic" if topic.format == KAFKA else "path": topic.location, **topic.options}
+def message_sink(messages: DataFrame, topic: Topic, delivery: str | None = None) -> None:
+    """Publish a table of messages.
 
-
-def message_sink(messages: DataFrame, topic: Topic) -> None:
-    """Publish a table of messages."""
-    to_records(messages, topic).write.format(topic.format).options(**_sink_options(topic)).mode("append").save()
+    In a topic of files they appear all at once, as a folder named ``delivery``, and repeating a delivery adds
+    nothing. Spark's streaming file sink is avoided because its log would hide other publishers' files. Kafka
+    gets a repeated delivery again.
+    """
+    if topic.format == KAFKA:
+        to_kafka_records(messages).write.format(KAFKA).options(topic=topic.location, **topic.options).save()
+    else:
+        folder = f"{topic.location.rstrip('/')}/{delivery or uuid.uuid4().hex}"
+        folders.write_once(messages.sparkSession, folder, messages.write.parquet)
 
 
-def message_stream_sink(messages: DataFrame, topic: Topic) -> DataStreamWriter:
-    """Publish a stream of messages: exactly once to files, and at least once to Kafka."""
-    return to_records(messages, topic).writeStream.format(topic.format).options(**_sink_options(topic))
+def read_messages(spark: SparkSession, path: str, extra: str = "") -> DataFrame:
+    """What a topic of files holds now. ``extra`` declares further columns of the envelope."""
+    return spark.read.schema(", ".join(filter(None, [MESSAGE_SCHEMA, extra]))).parquet(path, recursiveFileLookup=True)

@@ -1,14 +1,16 @@
 """Start streaming queries and connect them to their sinks."""
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugewatch.frames import cached
 from gaugewatch.schema import TRIGGER
+from gaugewatch.sources import folders
 from gaugewatch.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
@@ -19,6 +21,8 @@ AVAILABLE_NOW = "available-now"
 # Enough for a reader that has just listed a table to finish reading it.
 KEPT_VERSIONS = 10
 
+_RUN_PREFIX = "run-"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -61,6 +65,21 @@ def stream_run(writer: DataStreamWriter, checkpoint: str, trigger: str = TRIGGER
     return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
 
+def find_run(spark: SparkSession, checkpoint: str) -> str | None:
+    """The name of the run that this checkpoint folder belongs to, if it has been used."""
+    return next((name for name in folders.children(spark, checkpoint) if name.startswith(_RUN_PREFIX)), None)
+
+
+def begin_run(spark: SparkSession, checkpoint: str) -> str:
+    """Name a new run, whose progress goes in ``<checkpoint>/<name>``.
+
+    Batch numbers start again with every checkpoint, so output that is shared between runs is tagged with both.
+    """
+    name = f"{_RUN_PREFIX}{uuid.uuid4().hex}"
+    folders.make(spark, f"{checkpoint}/{name}")
+    return name
+
+
 def checkpoint_in(folder: str) -> str:
     """Progress kept inside a query's output cannot be lost or reused without that output."""
     return f"{folder}/_checkpoint"

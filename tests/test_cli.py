@@ -7,6 +7,9 @@ import pytest
 
 from gaugewatch.cli import main
 from gaugewatch.model import ModelError
+from gaugewatch.operators.incidents import anomaly_episodes
+from gaugewatch.operators.ordering import with_position
+from gaugewatch.operators.records import parse_timestamp
 from gaugewatch.plans.tables import table
 from gaugewatch.schema import ARRIVAL_ORDER
 from gaugewatch.sources.history import read_history
@@ -58,6 +61,8 @@ def test_from_csv_files_to_reports_and_upkeep(spark, tmp_path, run):
     served = read_serving(spark, str(tmp_path / "serving"))
     anomalies = served.where("status = 'ANOMALY'").count()
     assert served.count() == 600 and 35 <= anomalies <= 80
+    episodes = anomaly_episodes(with_position(parse_timestamp(served), ARRIVAL_ORDER, "seq"))
+    assert sum(episode.n_rows for episode in episodes.collect()) == anomalies
 
     assert f"|{anomalies} " in run("monitor --serving @serving --output @reports")
     run("watch-devices --serving @serving --output @devices --trigger available-now")

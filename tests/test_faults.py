@@ -12,7 +12,7 @@ from gaugewatch.plans import evaluation, ingestion, steps
 from gaugewatch.plans.tables import table
 from gaugewatch.schema import SENSORS, UPLOAD_SCHEMA
 from gaugewatch.sources.snapshots import Snapshots
-from gaugewatch.sources.topics import FILES, Topic
+from gaugewatch.sources.topics import FILES, Topic, read_messages
 from tests import by_hand
 
 
@@ -89,7 +89,7 @@ def test_publishing_reports_rejected_files_and_hides_the_scenario(spark, tmp_pat
     assert "rejected 2 file(s)" in caplog.text
     rejected = Snapshots(spark, report).read("file_name string, reason string")
     assert sorted(rejected.collect()) == [("unnamed", "no_device_column"), ("void", "empty")]
-    payloads = [json.loads(row.payload) for row in spark.read.parquet(path).collect()]
+    payloads = [json.loads(row.payload) for row in read_messages(spark, path).collect()]
     assert sorted(payload["device_id"] for payload in payloads) == ["a", "b"]
     assert all(set(payload) <= {"device_id", *SENSORS} for payload in payloads)
 

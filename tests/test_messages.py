@@ -11,7 +11,7 @@ from gaugewatch.operators.prepare import reading_projection
 from gaugewatch.plans import ingestion, steps
 from gaugewatch.plans.tables import table
 from gaugewatch.schema import MESSAGE_SCHEMA, SENSORS
-from gaugewatch.sources.topics import Topic, from_kafka_records, kafka_options, to_records
+from gaugewatch.sources.topics import Topic, from_kafka_records, kafka_options, to_kafka_records
 from tests import by_hand
 from tests.compare import assert_rows
 
@@ -88,7 +88,7 @@ def test_kafka_records_map_to_messages_and_back(spark):
     )
     messages = from_kafka_records(records)
     assert messages.dtypes == small_table(spark, [], MESSAGE_SCHEMA).dtypes
-    assert to_records(messages, topic).first().asDict() == {"value": b"{}"}
+    assert to_kafka_records(messages).first().asDict() == {"value": b"{}"}
 
 
 def test_filtering_decoded_messages_parses_them_once(spark, awkward):

@@ -10,7 +10,7 @@ from gaugewatch.frames import small_table
 from gaugewatch.jobs.publish import upload_messages
 from gaugewatch.operators.device_models import Fleet, join_models
 from gaugewatch.operators.incidents import score_trend
-from gaugewatch.operators.ordering import SLICE, with_place, with_running_total, with_slice
+from gaugewatch.operators.ordering import SLICE, with_position, with_running_total, with_slice
 from gaugewatch.operators.uploads import upload_readings
 from gaugewatch.plans import catalog
 from gaugewatch.plans.tables import PRESENT, stored_model, stored_models, table
@@ -48,7 +48,7 @@ def test_places_run_across_partitions(spark):
     unmerged = spark.newSession()
     unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = unmerged.range(3000).selectExpr("id", "id % 3 AS n")
-    ranked = with_place(rows, F.desc("n"), "id")
+    ranked = with_position(rows, [F.desc("n"), "id"], "place")
     assert largest_share(ranked, F.spark_partition_id()) < 0.3
     assert [row.place for row in ranked.orderBy(F.desc("n"), "id").collect()] == list(range(1, 3001))
 

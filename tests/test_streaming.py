@@ -16,7 +16,7 @@ from gaugewatch.operators.records import history_projection
 from gaugewatch.plans import ingestion_sql, monitoring_sql, scoring
 from gaugewatch.plans.tables import stored_model, stream, table
 from gaugewatch.schema import MESSAGE_POSITION, MESSAGE_SCHEMA, SENSORS
-from gaugewatch.sources.csv_files import stream_uploads
+from gaugewatch.sources.csv_files import read_uploads, stream_uploads
 from gaugewatch.sources.history import read_history
 from gaugewatch.sources.models import model_load
 from gaugewatch.sources.serving import read_serving
@@ -27,7 +27,7 @@ from gaugewatch.streaming.alerts import read_alerts, start_alerts
 from gaugewatch.streaming.online import OnlineScorer
 from gaugewatch.streaming.replay import OrderedReplay
 from gaugewatch.streaming.resends import read_first_sends, start_resend_log
-from gaugewatch.streaming.running import AVAILABLE_NOW, keep_current
+from gaugewatch.streaming.running import AVAILABLE_NOW, drain, keep_current
 from gaugewatch.streaming.scorer import stream_score
 from tests import by_hand
 from tests.compare import assert_matches_sql, assert_rows
@@ -105,12 +105,23 @@ def test_backfill_takes_a_few_files_at_a_time_and_publishes_each_once(spark, tmp
         for number in arrivals:
             (inbox / f"{number}.csv").write_text(f"temp,device\r\n{number},a\r\n\r\n{number}.5,b\r\n")
         publish.start_backfill(stream_uploads(spark, str(inbox), 2), topic, f"{path}/checkpoint").awaitTermination()
-        assert len(list(Path(path).glob("checkpoint/commits/[0-9]"))) == (2 if 0 in arrivals else 3)
+        assert len(list(Path(path).glob("checkpoint/*/commits/[0-9]"))) == (2 if 0 in arrivals else 3)
         forget_last_commit(f"{path}/checkpoint")
     published = publish.read_published(spark, topic.location)
     assert sorted(row.temp for row in published.collect()) == [half / 2 for half in range(10)]
 
 
+def test_a_subscriber_sees_every_publisher_of_a_topic(spark, tmp_path, path):
+    inbox, topic = tmp_path / "uploads", Topic(FILES, f"{path}/topic")
+    inbox.mkdir()
+    (inbox / "day.csv").write_text("device,temp\na,1\n")
+    for checkpoint in ("first", "second"):
+        publish.publish(read_uploads(spark, str(inbox)), topic)
+        publish.start_backfill(stream_uploads(spark, str(inbox), 5), topic, f"{path}/{checkpoint}").awaitTermination()
+    received = drain(message_source(spark, topic), f"{path}/received")
+    assert received.count() == received.select(*MESSAGE_POSITION).distinct().count() == 4
+
+
 def final_state(spark, rows, path, aggregate, finish=None):
     run_with_restarts(rows, SHUFFLED, path, lambda source: keep_current(aggregate(source), path, AVAILABLE_NOW, finish))
     assert len(list(Path(path).glob("version-*"))) >= 3

@@ -1,0 +1,70 @@
+"""Joins that stay even when one key holds a third of the rows, and that spare texts a shuffle."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugewatch.frames import materialise
+from gaugewatch.functions.sql import named, over, with_columns
+from gaugewatch.session import parallelism
+
+BROADCAST_BYTES = 8 << 20
+
+_SALT = "_salt"
+_ID_SLOTS = 1 << 21
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which a null key matches a null key."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    same = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return with_columns(rows, {_SALT: f"int(pmod(xxhash64({spread_by}), {parallelism(rows.sparkSession)}))"})
+
+
+def with_group_totals(
+    rows: DataFrame, key: str, spread_by: str, only: str = "true", **totals: tuple[str, str]
+) -> DataFrame:
+    """Put totals of its group beside each row, for the groups whose totals satisfy ``only``.
+
+    A total is a function (``sum``, ``min`` or ``max``) and its argument. Each group is divided by a hash of
+    ``spread_by``, and only the totals of its parts meet in one task. ``rows`` is read twice.
+    """
+    salted = _salted(rows, spread_by)
+    parts = salted.groupBy(key, _SALT).agg(*named(**{name: f"{f}({value})" for name, (f, value) in totals.items()}))
+    whole = with_columns(parts, {name: f"{f}({name}) {over([key])}" for name, (f, _) in totals.items()})
+    return join_on(salted, whole.where(only), [key, _SALT]).drop(_SALT)
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Left-join ``table``, which has one row per ``key``.
+
+    The table is stored and measured. Up to ``broadcast_bytes`` it is broadcast; beyond, each key's rows are
+    divided by a hash of ``spread_by``, and each part is sent its own copy of the key's row.
+    """
+    table = materialise(table)
+    (size,) = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    if size <= broadcast_bytes:
+        return join_on(rows, F.broadcast(table), [key], "left")
+    salted = _salted(rows, spread_by)
+    answers = join_on(salted.select(key, _SALT).distinct(), table, [key])
+    return join_on(salted, answers, [key, _SALT], "left").drop(_SALT)
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be among ``ids``, and those whose id surely is not.
+
+    The ids are hashed to at most two million slots, so these can be broadcast however many ids there are.
+    An exact join then shuffles only the texts of the first part.
+    """
+    slot = f"pmod(xxhash64(doc_id), {_ID_SLOTS})"
+    taken = F.broadcast(ids.selectExpr(f"{slot} AS _id_slot").distinct())
+    return tuple(docs.join(taken, F.expr(f"{slot} = _id_slot"), how) for how in ("left_semi", "left_anti"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.functions.sql import named
-from gaugewatch.llm import mixing, packing, sharding, token_counts
+from gaugewatch.llm import mixing, near_duplicates, packing, quality, sharding, token_counts, toxicity, urls
 from gaugewatch.llm.spans import tokenizer_path
 from gaugewatch.session import work_folder
 
@@ -19,11 +19,51 @@ TOKEN_LIMIT = 512
 WEIGHT_CYCLE = (3, 1, 2)
 N_SHARDS = 16
 
+# A fifth of the documents, whose labels are never learnt from, so that their scores measure the classifier.
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
+
+URL_RULES = (
+    urls.Rule("allow", "org"),
+    urls.Rule("block", "example.org", "/es/"),
+    urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"),
+    urls.Rule("block", "com", "/de/"),
+)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "labels").where(f"NOT {HELD_OUT}")
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's verdict: by the longest rule that fits, else by how much junk its host is known for."""
+    pages = table(spark, folder, "pages")
+    return urls.judge_urls(pages.select("page_id", "url"), urls.label_junk(pages), URL_RULES).drop("url")
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity from 0 to 1, by a classifier that has not seen the held-out labels."""
+    docs = table(spark, folder, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, folder)))
+    return scored.select("doc_id", *named(held_out=HELD_OUT, score="toxicity", predicted="int(is_toxic)"))
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether the base rules and the trees keep it."""
+    docs = table(spark, folder, "documents")
+    judged = quality.judge_quality(docs, quality.fit_quality(docs, training_labels(spark, folder)))
+    return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "quality")
+
+
+def class_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicates.duplicate_classes(near_duplicates.find_near_duplicates(table(spark, folder, "documents")))
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = packing.pack(table(spark, folder, "documents"), tokenizer_path(PACKING_VOCABULARY))

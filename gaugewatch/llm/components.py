@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from gaugewatch.frames import materialise
 from gaugewatch.functions.sql import named
-from gaugewatch.llm.joins import with_group_totals
+from gaugewatch.operators.joins import with_group_totals
 
 
 def _oriented(links: DataFrame, a: str, b: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from gaugewatch.frames import materialise
 from gaugewatch.functions.sql import compute_once, double, ident, named, struct, text, with_columns
-from gaugewatch.llm.joins import BROADCAST_BYTES, join_on, look_up
 from gaugewatch.llm.licence_templates import RESERVED, TEMPLATES, Template
+from gaugewatch.operators.joins import BROADCAST_BYTES, join_on, look_up
 
 THRESHOLD = 0.7
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gaugewatch.frames import materialise
 from gaugewatch.functions.draws import uniform
 from gaugewatch.functions.sql import double, doubles, named, over, text, with_columns
-from gaugewatch.llm.joins import BROADCAST_BYTES, join_on, look_up
+from gaugewatch.operators.joins import BROADCAST_BYTES, join_on, look_up
 from gaugewatch.operators.ordering import with_position
 from gaugewatch.schema import SEED
 from gaugewatch.session import parallelism

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugewatch.frames import materialise
 from gaugewatch.functions.sql import named, over, with_columns
@@ -23,10 +24,11 @@ from gaugewatch.llm import weighted_minhash as minhash
 from gaugewatch.llm.arrays import TEXT, bytes_of, cut, small_batches
 from gaugewatch.llm.components import connected_components
 from gaugewatch.llm.counting import count_buckets
-from gaugewatch.llm.joins import join_on, look_up, split_by_ids, with_group_totals
+from gaugewatch.operators.joins import join_on, look_up, with_group_totals
 from gaugewatch.schema import SEED
 
 _DIGEST = "unhex(md5(coalesce(text, '')))"
+_ID_SLOTS = 1 << 21
 _LINK = "pivot bigint, a bigint, b bigint, similarity double"
 
 
@@ -58,6 +60,17 @@ class NearDuplicates(NamedTuple):
     links: DataFrame
 
 
+def _split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be among ``ids``, and those whose id surely is not.
+
+    The ids are hashed to at most two million slots, so these can be broadcast however many ids there are.
+    An exact join then shuffles only the texts of the first part.
+    """
+    slot = f"pmod(xxhash64(doc_id), {_ID_SLOTS})"
+    taken = F.broadcast(ids.selectExpr(f"{slot} AS _id_slot").distinct())
+    return tuple(docs.join(taken, F.expr(f"{slot} = _id_slot"), how) for how in ("left_semi", "left_anti"))
+
+
 def _members(docs: DataFrame) -> DataFrame:
     digests = materialise(docs.select(*named(doc_id="bigint(doc_id)", digest=_DIGEST)))
     totals = {"representative": ("min", "doc_id"), "n_copies": ("sum", "1")}
@@ -67,7 +80,7 @@ def _members(docs: DataFrame) -> DataFrame:
 def _distinct_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
     """``doc_id, text`` of the representatives. Only texts that may have copies are shuffled, once per task."""
     rows = docs.where("doc_id IS NOT NULL").select(*named(doc_id="bigint(doc_id)", text="coalesce(text, '')"))
-    doubtful, single = split_by_ids(rows, members.where("n_copies > 1"))
+    doubtful, single = _split_by_ids(rows, members.where("n_copies > 1"))
     originals = materialise(doubtful.groupBy("text").agg(*named(doc_id="min(doc_id)")))
     return single.unionByName(originals).select("doc_id", *named(text=TEXT))
 
@@ -117,7 +130,7 @@ def _vectors(texts: DataFrame, ids: DataFrame, idf: Broadcast, settings: Setting
             packed = [cut(values, bounds * values.itemsize, pa.binary()) for values in (shingles, weights)]
             yield pa.record_batch([batch["doc_id"], *packed], ["doc_id", "shingles", "weights"])
 
-    wanted, _ = split_by_ids(texts, ids)
+    wanted, _ = _split_by_ids(texts, ids)
     return materialise(wanted.mapInArrow(weigh, "doc_id bigint, shingles binary, weights binary"))
 
 
@@ -217,7 +230,7 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     classed = _classed(find_near_duplicates(docs, settings))
     doubts = materialise(classed.where("n_copies > 1 OR NOT doc_id <=> class_id").select("doc_id", "digest", "class_id"))
     rows = docs.select(*named(doc_id="bigint(doc_id)", document="struct(*)"))
-    doubtful, alone = split_by_ids(rows, doubts)
+    doubtful, alone = _split_by_ids(rows, doubts)
     digested = with_columns(doubtful, {"digest": _DIGEST.replace("text", "document.text")})
     staying = join_on(digested, doubts.where("NOT doc_id <=> class_id"), ["doc_id", "digest"], "left_anti")
     firsts = with_columns(staying, {"place": f"row_number() {over(['doc_id', 'digest'], ['to_json(document)'])}"})

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from gaugewatch.frames import materialise
 from gaugewatch.functions.sql import compute_once, double, ident, named, over, text, with_columns
-from gaugewatch.llm.joins import with_group_totals
+from gaugewatch.operators.joins import with_group_totals
 
 # The commonest articles, prepositions, conjunctions and auxiliaries of English, German, French and Spanish.
 ANCHORS = tuple(
@@ -63,7 +63,7 @@ def with_signatures(
         return ", ".join(f"get(content, {first} + {step * distance - 1})" for step in range(1, chain_length + 1))
 
     others = ", ".join(ident(other) for other in docs.columns if other.lower() != name.lower())
-    rows = docs.select(*named(document=f"struct({others})", whole=f"xxhash64({source})", lower=f"lower({source})"))
+    rows = docs.select(*named(document=f"struct({others})", whole=f"xxhash64(0, {source})", lower=f"lower({source})"))
     words = compute_once(rows, {"words": f"regexp_extract_all(lower, {text(_WORD)}, 0)"}, ["lower"])
     parts = {
         "content": f"filter(words, word -> NOT {is_anchor})",

@@ -7,14 +7,15 @@ pages condemn no host, while a new host inherits the name of its domain.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from gaugewatch.frames import materialise
 from gaugewatch.functions.sql import compute_once, double, ident, named, struct, text, with_columns
-from gaugewatch.llm.joins import BROADCAST_BYTES, look_up, with_group_totals
 from gaugewatch.llm.mixing import WORD
+from gaugewatch.operators.joins import BROADCAST_BYTES, look_up, with_group_totals
 
 MAX_BAD_SHARE = 0.3
 
@@ -28,6 +29,7 @@ SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.
 STRENGTH_RANGE = (2.0, 500.0)
 DEFAULT_STRENGTH = 20.0
 
+_LEVELS = ("site", "domain", "suffix", "web")
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w++;"
@@ -66,15 +68,15 @@ def label_junk(pages: DataFrame, min_words: int = 50, max_marks_per_word: float
 
 
 def _sites(urls: DataFrame, outcomes: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Each site with its ``domain``, its ``suffix`` and its labelled pages, ``n`` in all and ``k`` of them bad."""
+    """Each site with the levels above it and its labelled pages, ``n`` in all and ``k`` of them bad."""
     seen = urls.selectExpr("url", "boolean(NULL) AS bad").union(outcomes.selectExpr("url", "boolean(bad)"))
     sites = seen.groupBy(*named(site=_site(_HOST))).agg(*named(n="count(bad)", k="count_if(bad)"))
     by_length = sorted({suffix.count(".") + 1 for suffix in suffixes}, reverse=True)
     listed = "".join(f"WHEN substring_index(site, '.', -{n}) IN ({', '.join(map(text, suffixes))}) THEN {n} " for n in by_length)
-    # An address is its own domain, and all addresses share the empty suffix.
+    # A numeric address is its own domain and suffix.
     labels = f"CASE WHEN site RLIKE {text(r'^[\d.]+$|^\[')} THEN 0 {listed}ELSE 1 END"
-    domain, suffix = "if(labels = 0, site, substring_index(site, '.', -labels - 1))", "substring_index(site, '.', -labels)"
-    return with_columns(sites, {"labels": labels}).select("site", "n", "k", *named(domain=domain, suffix=suffix))
+    domain, suffix = (f"if(labels = 0, site, substring_index(site, '.', -labels - {more}))" for more in (1, 0))
+    return with_columns(sites, {"labels": labels}).select("site", "n", "k", *named(domain=domain, suffix=suffix, web="''"))
 
 
 def prior_strength(sites: DataFrame, child: str, parent: str) -> float:
@@ -102,29 +104,37 @@ def prior_strength(sites: DataFrame, child: str, parent: str) -> float:
     return min(max(found.pages / found.df_between * within / (between - within), least), most)
 
 
+def _updated(levels: DataFrame, n: str, k: str) -> DataFrame:
+    """The beta distribution of ``mean`` and ``strength`` after ``n`` more pages, ``k`` of them bad."""
+    return compute_once(levels, {"_n": n, "_k": k}).selectExpr(
+        "* EXCEPT (mean, strength, _n, _k)", "(strength * mean + _k) / (strength + _n) AS mean", "strength + _n AS strength"
+    )
+
+
 def host_reputation(urls: DataFrame, outcomes: DataFrame, suffixes: Sequence[str] = SUFFIXES, z: float = BOUND_Z) -> DataFrame:
     """``site, n, k, bad_share, bad_share_low`` for the hosts of ``urls`` and ``outcomes`` (``url, bad``; null: unlabelled).
 
-    Going down from suffix to host, each level's pages update the prior without those of the level below, so that no
-    page counts twice. The bound is Wilson's, for the mean and strength of the beta posterior.
+    Going up, a child's pages count for its parent at most as much as the prior's strength, so one huge host cannot
+    taint a suffix. Going down, each level's evidence updates the prior without that of the level below, so no page
+    counts twice. The bound is Wilson's, for the mean and strength of the beta posterior.
     """
     sites = materialise(_sites(urls, outcomes, suffixes))
-    n_pages, n_bad = sites.selectExpr("coalesce(sum(n), 0)", "coalesce(sum(k), 0)").first()
-    levels = sites
-    for level in ("domain", "suffix"):
-        levels = materialise(with_group_totals(levels, level, "site", **{f"{level}_{x}": ("sum", x) for x in "nk"}))
-    # Without any labels the mean is that of a weak prior which expects few bad pages.
-    levels = with_columns(levels, {"mean": double((n_bad + 0.2) / (n_pages + 2)), "strength": double(n_pages + 2)})
-    steps = [
-        ("suffix", "''", "suffix_n - domain_n", "suffix_k - domain_k"),
-        ("domain", "suffix", "domain_n - n", "domain_k - k"),
-        ("site", "domain", "n", "k"),
-    ]
-    for child, parent, n, k in steps:
-        tightness = double(prior_strength(sites, child, parent))
+    strengths = {child: double(prior_strength(sites, child, parent)) for child, parent in pairwise(_LEVELS)}
+    levels = with_columns(sites, {f"{part}_{x}": x for part in ("site", "share") for x in "nk"})
+    for child, parent in pairwise(_LEVELS):
+        # ``share`` is the site's part of the evidence that the child passes up.
+        discount = f"({strengths[child]} + 1) / ({child}_n + {strengths[child]})"
+        levels = with_columns(levels, {f"{child}_discount": discount} | {f"share_{x}": f"share_{x} * {discount}" for x in "nk"})
+        totals = {f"{parent}_{x}": ("sum", f"share_{x}") for x in "nk"}
+        levels = materialise(with_group_totals(levels, parent, "site", **totals))
+    # Without any labels, all that is left is a weak prior which expects few bad pages.
+    levels = with_columns(levels, {"mean": "0.1D", "strength": "2D"})
+    for parent, child in pairwise(reversed(_LEVELS)):
+        n, k = (f"greatest({parent}_{x} - {child}_{x} * {child}_discount, 0D)" for x in "nk")
         # The child's spread around its parent adds to what is unsure about the parent itself.
-        prior = f"({tightness} * strength / ({tightness} + strength + 1))"
-        levels = with_columns(levels, {"mean": f"({prior} * mean + {k}) / ({prior} + {n})", "strength": f"{prior} + {n}"})
+        spread = f"{strengths[child]} * strength / ({strengths[child]} + strength + 1)"
+        levels = with_columns(_updated(levels, n, k), {"strength": spread})
+    levels = _updated(levels, "n", "k")
     width = f"({double(z * z)} / strength)"
     low = f"(mean + {width} / 2 - sqrt({width} * mean * (1 - mean) + {width} * {width} / 4)) / (1 + {width})"
     return levels.select("site", "n", "k", *named(bad_share="mean", bad_share_low=f"greatest({low}, 0D)"))

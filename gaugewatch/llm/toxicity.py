@@ -1,11 +1,12 @@
 """A linear toxicity classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
-A feature is the presence of an n-gram anywhere in the text, times the log of how much more often toxic texts
+A feature is the presence of an n-gram, times the log of how much more often toxic texts
 have it than others (Wang and Manning, 2012). Logistic regression weighs these. Only n-grams whose ratio is
-unlikely to be chance take part, so a long clean text gathers no noise and one toxic passage is not diluted.
+unlikely to be chance take part. A text is as toxic as its worst passage, so a long clean text gathers no noise and
+one toxic passage is not diluted.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.functions.sql import double, with_columns
-from gaugewatch.llm.arrays import TEXT, counted_before, items_of, sigmoid, slices, small_batches
+from gaugewatch.llm.arrays import TEXT, counted_before, items_of, places_within, sigmoid, slices, small_batches
 from gaugewatch.llm.counting import count_buckets
 from gaugewatch.llm.examples import MAX_EXAMPLES, labelled_texts
 from gaugewatch.schema import SEED
@@ -23,6 +24,7 @@ from gaugewatch.schema import SEED
 NGRAM_SIZES = (3, 4, 5, 6)
 THRESHOLD = 0.5
 MAX_FEATURES = 4096
+PASSAGE_CHARS = 4096
 
 # The least likelihood-ratio statistic (G) of an n-gram that is used, and the weights' L2 penalty.
 MIN_EVIDENCE = 10.0
@@ -45,20 +47,32 @@ class ToxicityModel:
     bias: float
 
 
-def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hash buckets of all n-grams in lower case, with the number of each one's text, a stretch at a time."""
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts in lower case, with single spaces around their words, and each text's length."""
     plain = [f" {' '.join(text.split())} " for text in pc.utf8_lower(texts).to_pylist()]
-    codes = np.frombuffer("".join(plain).encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(plain), dtype=np.int32), list(map(len, plain)))
+    return np.frombuffer("".join(plain).encode("utf-32-le"), np.uint32), np.array(list(map(len, plain)))
+
+
+def _ngrams(codes: np.ndarray, lengths: np.ndarray, parts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hash buckets of all n-grams, a stretch at a time, each with the number of the part in which it starts.
+
+    ``lengths`` are those of the texts, which no n-gram leaves, and ``parts`` those of the texts or of their passages.
+    """
+    texts, owners = (np.repeat(np.arange(len(runs), dtype=np.int32), runs) for runs in (lengths, parts))
     for first in range(0, len(codes), _WINDOW):
         stretch = slice(first, first + _WINDOW + max(NGRAM_SIZES) - 1)
-        points, owner = codes[stretch].astype(np.uint64) + np.uint64(1), owners[stretch]
+        points, text = codes[stretch].astype(np.uint64) + np.uint64(1), texts[stretch]
         hashes = points * _MULTIPLIER
         for size in range(2, max(NGRAM_SIZES) + 1):
             hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(32)) ^ points[size - 1 :]) * _MULTIPLIER
             if size in NGRAM_SIZES:
-                inside = owner[: len(hashes)] == owner[size - 1 :]
-                yield (hashes >> np.uint64(64 - _BITS)).view(np.int64)[inside], owner[: len(hashes)][inside]
+                inside = text[: len(hashes)] == text[size - 1 :]
+                yield (hashes >> np.uint64(64 - _BITS)).view(np.int64)[inside], owners[stretch][: len(hashes)][inside]
+
+
+def _text_ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    codes, lengths = _characters(texts)
+    return _ngrams(codes, lengths, lengths)
 
 
 def _present(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,17 +83,12 @@ def _present(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray
     return keys & ((1 << _BITS) - 1), keys >> _BITS
 
 
-def _feature_finder(buckets: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """Finds which of these buckets each text has, as positions in ``buckets`` and numbers of texts."""
+def _features(ngrams: Iterable[tuple[np.ndarray, np.ndarray]], buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted ``buckets`` each part has, as positions among them and numbers of parts."""
     is_used = np.zeros(1 << _BITS, bool)
     is_used[buckets] = True
-
-    def hits(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for ids, owners in _ngrams(texts):
-            at = np.flatnonzero(is_used[ids])
-            yield np.searchsorted(buckets, ids[at]), owners[at]
-
-    return lambda texts: _present(hits(texts))
+    hits = ((ids, owners, np.flatnonzero(is_used[ids])) for ids, owners in ngrams)
+    return _present((np.searchsorted(buckets, ids[at]), owners[at]) for ids, owners, at in hits)
 
 
 def _telling_ngrams(counts: np.ndarray, sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,16 +163,15 @@ def fit_toxicity(
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), -np.inf)
 
     def buckets_by_class(batch: pa.RecordBatch) -> np.ndarray:
-        ids, owners = _present(_ngrams(batch["text"]))
+        ids, owners = _present(_text_ngrams(batch["text"]))
         return batch["label"].to_numpy()[owners] << _BITS | ids
 
     counts = count_buckets(examples, buckets_by_class, 2 << _BITS).reshape(2, -1)
     buckets, ratios = _telling_ngrams(counts, sizes, max_features)
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = _feature_finder(buckets)
         for batch in small_batches(batches):
-            found, owners = find(batch["text"])
+            found, owners = _features(_text_ngrams(batch["text"]), buckets)
             bounds = counted_before(np.bincount(owners, minlength=len(batch))).astype(np.int32)
             features = pa.ListArray.from_arrays(bounds, found.astype(np.int32))
             yield pa.record_batch({"label": batch["label"], "key": batch["key"], "features": features})
@@ -175,6 +183,15 @@ def fit_toxicity(
     return ToxicityModel(buckets, ratios, weights[:-1], float(weights[-1]))
 
 
+def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
+    codes, lengths = _characters(texts)
+    counts = -(-lengths // PASSAGE_CHARS)
+    passages = np.minimum(np.repeat(lengths, counts) - PASSAGE_CHARS * places_within(counts), PASSAGE_CHARS)
+    found, owners = _features(_ngrams(codes, lengths, passages), model.buckets)
+    margins = np.bincount(owners, (model.ratios * model.weights)[found], len(passages)) + model.bias
+    return sigmoid(np.maximum.reduceat(margins, counted_before(counts)[:-1]))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add or replace ``toxicity``, from 0 to 1, and ``is_toxic``, true from ``threshold`` on.
 
@@ -184,11 +201,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        find, effects = _feature_finder(model.buckets), model.ratios * model.weights
-        for texts in batches:
-            for rows in slices(texts):
-                found, owners = find(texts[rows])
-                yield pa.array(sigmoid(np.bincount(owners, effects[found], rows.stop - rows.start) + model.bias))
+        return (pa.array(_scores(texts[rows], model)) for texts in batches for rows in slices(texts))
 
     scored = docs.withColumn("toxicity", toxicity(F.expr(TEXT)))
     return with_columns(scored, {"is_toxic": f"toxicity >= {double(threshold)}"})

@@ -17,14 +17,19 @@ from gaugewatch.llm.spans import tokenizer_path
 from gaugewatch.session import build_session, work_folder
 
 
+def _labelled(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What the classifiers learn from, which does not depend on what earlier stages have removed."""
+    return table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove what a classifier, trained on the labelled documents, finds toxic. Null and empty texts score its bias."""
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels")))
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(*_labelled(spark, sf_dir)))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove null, short and repetitive texts, and those that trees trained on the labelled documents reject."""
-    return quality.drop_low_quality(docs, quality.fit_quality(docs, table(spark, sf_dir, "labels")))
+    return quality.drop_low_quality(docs, quality.fit_quality(*_labelled(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

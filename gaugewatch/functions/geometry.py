@@ -21,11 +21,6 @@ def squared_distance(point: Sequence[str], centre: Sequence[str]) -> str:
     return "(" + " + ".join(f"pow({a} - {b}, 2)" for a, b in zip(point, centre, strict=True)) + ")"
 
 
-def grid_cell(point: Sequence[str], width: float) -> str:
-    """A number for the cube of this width that holds the point. Adding 0 makes -0 the same as 0."""
-    return f"xxhash64({', '.join(f'rint({x} / {double(width)}) + 0D' for x in point)})"
-
-
 def least(values: Sequence[str]) -> str:
     """The smallest value that is not null."""
     return f"least({', '.join(values)})" if len(values) > 1 else values[0]

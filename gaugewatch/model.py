@@ -11,6 +11,10 @@ class ModelError(ValueError):
     """A model is missing, incomplete or cannot be fitted."""
 
 
+class NotSettledError(ModelError):
+    """A fit was still moving when it ran out of steps."""
+
+
 def _checked(values: Sequence[float] | None, size: int, what: str) -> Point:
     if values is None or len(values) != size:
         raise ModelError(f"{what} must have one value for each of the {size} features")

@@ -1,39 +1,32 @@
 """K-means as DataFrame aggregations.
 
 MLlib's ``KMeans`` cannot start from given centres, leave outliers out, try several starts or fit several
-k at once, and it caches a vector for every row. Here each step is one scan with map-side sums, which
-returns one row per centre and needs no cache.
+k at once. Here each step is one scan with map-side sums, which returns one row per centre.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, islice
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gaugewatch.functions.draws import uniform
-from gaugewatch.functions.geometry import grid_cell, label_of, least, squared_distance
+from gaugewatch.frames import cached
+from gaugewatch.functions.geometry import label_of, least, squared_distance
 from gaugewatch.functions.sql import array, compute_once, double, doubles, ident, named
-from gaugewatch.model import ModelError, Point
+from gaugewatch.model import NotSettledError, Point
 from gaugewatch.operators.scoring import with_nearest
+from gaugewatch.operators.seeding import promising_starts, weighted_candidates
 from gaugewatch.schema import SEED
 
 # The centres of one clustering, in the order of their numbers.
 Layout = Sequence[Point]
 
 TOLERANCE = 1e-4
-MAX_STEPS = 100
+MAX_STEPS = 500
 
-# For points in standard units: small against the gaps between clusters, large enough to fill few cells.
-CELL_WIDTH = 0.5
-
-# The summary on which starts are tried. Its grid is made finer while the points fill too few cells.
-_MAX_CELLS = 2048
-_MIN_CELLS_PER_CENTRE = 4
-_REFINEMENTS = (1, 2**6, 2**40)
-_STARTS = 12
+# So many starts for each k are measured against all points.
+_STARTS = 3
 
 
 @dataclass(frozen=True)
@@ -118,19 +111,20 @@ def measure(
     ]
 
 
-def settle(
+def refine(
     points: DataFrame,
     columns: Sequence[str],
-    layouts: Sequence[Layout],
-    tolerance: float = TOLERANCE,
-    max_steps: int = MAX_STEPS,
+    fits: Sequence[Fit],
+    tolerance: float,
+    max_steps: int,
     radius: float = math.inf,
 ) -> list[Fit]:
-    """Move each layout's centres to the means of their points until they lie within ``tolerance`` of them.
+    """Move each fit's centres to the means of their points until they lie within ``tolerance`` of them.
 
-    The layouts share their scans, and one that has settled drops out. ``max_steps`` bounds the scans.
+    The fits share their scans, and one that has settled drops out. Measuring them was the first of at most
+    ``max_steps`` steps; a fit that is still moving after the last shows it by its ``drift``.
     """
-    fits = measure(points, columns, layouts, radius)
+    fits = list(fits)
     for _ in range(max_steps - 1):
         moving = [index for index, fit in enumerate(fits) if fit.drift > tolerance]
         if not moving:
@@ -140,39 +134,12 @@ def settle(
     return fits
 
 
-def _cells(points: DataFrame, columns: Sequence[str], width: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Summarise all points in one scan by the means and weights of at most ``_MAX_CELLS`` grid cells.
-
-    If more cells are occupied, priority sampling (Duffield, Lund and Thorup, 2007) keeps every heavy one
-    and lets each light one that is kept stand for those left out.
-    """
-    point = [ident(name) for name in columns]
-    means = array(f"sum({x}) / count(*)" for x in point)
-    priority = f"count(*) / (1 - {uniform(['cell'], seed, 'cells')})"
-    grid = points.groupBy(*named(cell=grid_cell(point, width)))
-    cells = grid.agg(*named(mean=means, n="count(*)", priority=priority))
-    rows = cells.orderBy(F.desc("priority")).take(_MAX_CELLS + 1)
-    if not rows:
-        raise ModelError("there are no readings to fit")
-    floor = rows.pop().priority if len(rows) > _MAX_CELLS else 0
-    return np.array([row.mean for row in rows]), np.array([max(row.n, floor) for row in rows], dtype=float)
-
-
-def _try_start(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, Layout]:
-    """One run of k-means++ over the weighted cells: its cost and centres."""
-    centres, chances = np.empty((0, cells.shape[1])), weights
-    while len(centres) < k and chances.any():
-        centres = np.vstack([centres, random.choice(cells, p=chances / chances.sum())])
-        chances = weights * ((cells[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-    nearest = None
-    for _ in range(MAX_STEPS):
-        previous, nearest = nearest, ((centres**2).sum(axis=1) - 2 * cells @ centres.T).argmin(axis=1)
-        if np.array_equal(previous, nearest):
-            break
-        members = (nearest == np.arange(len(centres))[:, None]) * weights
-        mass = members.sum(axis=1, keepdims=True)
-        centres = np.divide(members @ cells, mass, out=centres, where=mass > 0)
-    return float(weights @ ((cells - centres[nearest]) ** 2).sum(axis=1)), sorted(map(tuple, centres.tolist()))
+def settle(points: DataFrame, columns: Sequence[str], fits: Sequence[Fit], tolerance: float, max_steps: int) -> list[Fit]:
+    """``refine``, but it is an error if the steps do not suffice."""
+    fits = refine(points, columns, fits, tolerance, max_steps)
+    if (drift := max(fit.drift for fit in fits)) > tolerance:
+        raise NotSettledError(f"a centre still moves by {drift:.3g} after {max_steps} steps; the tolerance is {tolerance}")
+    return fits
 
 
 def kmeans_fit_each(
@@ -181,30 +148,29 @@ def kmeans_fit_each(
     ks: Sequence[int],
     seed: int = SEED,
     tolerance: float = TOLERANCE,
-    cell_width: float = CELL_WIDTH,
+    max_steps: int = MAX_STEPS,
 ) -> list[Fit]:
     """Fit k-means for each of the rising ``ks``; the cost never rises with k.
 
-    A single random start readily spends a centre on a clump of zero-filled readings. So many starts are
-    tried on a small summary of the points, and only the best is settled on the points themselves. With
-    fewer than k distinct points there are fewer centres.
+    A single random start readily spends a centre on a clump of zero-filled readings. So several starts are
+    measured against all points, and the cheapest is settled. With fewer than k distinct points there are fewer
+    centres. The coordinates are cached meanwhile.
     """
     if min(ks) < 1:
         raise ValueError("k must be at least 1")
-    for finer in _REFINEMENTS:
-        cells, weights = _cells(points, columns, cell_width / finer, seed)
-        if len(cells) >= _MIN_CELLS_PER_CENTRE * max(ks):
-            break
-    random = np.random.default_rng(seed)
-    starts = [min(_try_start(cells, weights, k, random) for _ in range(_STARTS))[1] for k in ks]
-    fits = settle(points, columns, starts, tolerance)
-    for index in range(1, len(fits)):
-        smaller, larger = fits[index - 1 : index + 1]
-        if larger.cost > smaller.cost:
-            # A poor optimum. Adding centres to the smaller fit can only lower its cost, so start there.
-            novel = sorted(larger.centres, key=lambda c: -min(math.dist(c, known) for known in smaller.centres))
-            extended = [*smaller.centres, *novel][: len(larger.centres)]
-            (fits[index],) = settle(points, columns, [extended], tolerance)
+    with cached(points.select(*map(ident, columns))) as points:
+        means, weights = weighted_candidates(points, columns, max(ks), seed)
+        starts = [promising_starts(means, weights, k, _STARTS, seed) for k in ks]
+        measured = iter(measure(points, columns, list(chain.from_iterable(starts))))
+        cheapest = [min(islice(measured, len(rivals)), key=lambda fit: fit.cost) for rivals in starts]
+        fits = settle(points, columns, cheapest, tolerance, max_steps)
+        for index in range(1, len(fits)):
+            smaller, larger = fits[index - 1 : index + 1]
+            if larger.cost > smaller.cost:
+                # A poor optimum. Adding centres to the smaller fit can only lower its cost, so start there.
+                novel = sorted(larger.centres, key=lambda c: -min(math.dist(c, known) for known in smaller.centres))
+                extended = measure(points, columns, [[*smaller.centres, *novel][: len(larger.centres)]])
+                (fits[index],) = settle(points, columns, extended, tolerance, max_steps)
     return fits
 
 
@@ -214,10 +180,10 @@ def kmeans_fit(
     k: int,
     seed: int = SEED,
     tolerance: float = TOLERANCE,
-    cell_width: float = CELL_WIDTH,
+    max_steps: int = MAX_STEPS,
 ) -> Fit:
     """Fit k-means. Clusters are numbered by their coordinates, not by the luck of the start."""
-    (fit,) = kmeans_fit_each(points, columns, [k], seed, tolerance, cell_width)
+    (fit,) = kmeans_fit_each(points, columns, [k], seed, tolerance, max_steps)
     return Fit(tuple(sorted(fit.clusters, key=lambda cluster: cluster.centre)))
 
 

@@ -1,70 +1,50 @@
 """A scaler and two centres for every device, so that each is measured against its own behaviour.
 
-A device with few enough readings is fitted in one task. A busier one is never gathered in one place: its
-centres are found on a summary of its readings, then settled by scans that sum the readings map-side.
+All devices are fitted together by scans that sum their readings map-side. No device's readings are ever gathered
+in one place, and neither its size nor the cluster's changes its model.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.frames import materialise
-from gaugewatch.functions.geometry import grid_cell, squared_distance
+from gaugewatch.functions.geometry import squared_distance
 from gaugewatch.functions.numbers import sample_std
-from gaugewatch.functions.sql import array, compute_once, double, doubles, ident, named, text, with_columns
-from gaugewatch.model import Detector
-from gaugewatch.operators.clustering import CELL_WIDTH, MAX_STEPS
+from gaugewatch.functions.sql import array, compute_once, double, doubles, ident, named, struct, text, with_columns
+from gaugewatch.model import Detector, NotSettledError
+from gaugewatch.operators.clustering import MAX_STEPS
+from gaugewatch.operators.joins import join_spread
 from gaugewatch.operators.monitor import drop_missing_device
-from gaugewatch.operators.ordering import top_per_group
 from gaugewatch.operators.prepare import finite_readings, prepare_readings
 from gaugewatch.operators.scaling import scaled_names
 from gaugewatch.operators.scoring import VERDICT, cause_from_offsets, classify_status, offset_names, with_nearest
 from gaugewatch.schema import SENSORS, THRESHOLD
-from gaugewatch.session import parallelism
 
-_CENTRES_SCHEMA = "centres array<array<double>>, sizes array<bigint>"
-DEVICE_MODEL_SCHEMA = f"device_id string, n_readings bigint, mean array<double>, std array<double>, {_CENTRES_SCHEMA}"
+DEVICE_MODEL_SCHEMA = (
+    "device_id string, n_readings bigint, mean array<double>, std array<double>, "
+    "centres array<array<double>>, sizes array<bigint>"
+)
 
 # A model takes a few hundred bytes, so this many fit in some tens of megabytes.
 BROADCAST_DEVICES = 100_000
 
-# One task may get an even share of the readings, but within these bounds.
-_TASK_ROWS = (50_000, 1_000_000)
-_STEPS_IN_TASK = 1000
-_TOLERANCE = 0.02
+TOLERANCE = 0.04
 
+# Above rounding error, so that the order of a sum cannot put a reading at the mean on either side of it.
+_ABOVE_MEAN = 1e-9
 
-class Fleet(NamedTuple):
-    """The size of a table of models."""
 
-    devices: int
-    readings: int
+def join_models(readings: DataFrame, models: DataFrame, n_models: int, limit: int = BROADCAST_DEVICES) -> DataFrame:
+    """Put each device's model, if it has one, beside its readings, broadcasting no more than ``limit`` models.
 
-    @classmethod
-    def of(cls, models: DataFrame) -> "Fleet":
-        return cls(*models.agg(*named(devices="count(*)", readings="coalesce(sum(n_readings), 0)")).first())
-
-
-def join_models(
-    readings: DataFrame, models: DataFrame, fleet: Fleet, limit: int = BROADCAST_DEVICES, how: str = "inner"
-) -> DataFrame:
-    """Put each device's model beside its readings, broadcasting no more than ``limit`` models.
-
-    ``models`` is all or part of ``fleet``. Of a larger fleet, at most ``limit`` devices can each have a
-    ``limit``-th of the readings, and these are broadcast. The others are too small to overload a task and
-    are joined by a shuffle.
+    With more, every device's readings are divided over the tasks, whether its id is busy, unknown or null.
     """
-    if fleet.devices <= limit:
-        return readings.join(F.broadcast(models), "device_id", how)
-    is_busy = f"n_readings >= {double(fleet.readings / limit)}"
-    busy, quiet = models.where(is_busy), models.where(f"NOT {is_busy}").hint("merge")
-    others = readings.join(F.broadcast(busy.select("device_id")), "device_id", "left_anti")
-    return readings.join(F.broadcast(busy), "device_id").unionByName(others.join(quiet, "device_id", how))
+    if n_models <= limit:
+        return readings.join(F.broadcast(models), "device_id", "left")
+    return join_spread(readings, models, "device_id", ", ".join(map(ident, readings.columns)))
 
 
 def _standardise(joined: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -80,106 +60,77 @@ def _centre(column: str, cluster: int | str, size: int) -> list[str]:
     return [f"get(get({column}, {cluster}), {axis})" for axis in range(size)]
 
 
-def _fit_in_tasks(points: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Two-means over each device's weighted points, of which there is a bounded number.
+def _means(n: str, total: str) -> str:
+    """Both clusters' means from the size and sum of the second: a device's readings sum to zero in its own units."""
+    return f"array(transform({total}, x -> try_divide(-x, n_readings - {n})), transform({total}, x -> try_divide(x, {n})))"
 
-    It starts from the best split along a sensor or the main axis. That is repeatable, and the end can be
-    no worse than a split by any on-off sensor.
-    """
 
-    def fit(table: pa.Table) -> pa.Table:
-        values = np.column_stack([table[name].to_numpy() for name in columns])
-        weights = table["weight"].to_numpy()
-        weighted = values * weights[:, None]
-
-        def means_and_sizes(is_second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            sides = np.stack([~is_second, is_second])
-            sizes = sides @ weights
-            return sides @ weighted / sizes[:, None], sizes
-
-        main_axis = np.linalg.eigh(values.T @ weighted)[1][:, -1]
-        splits = (axis > np.average(axis, weights=weights) for axis in (*values.T, values @ main_axis))
-        starts = [means_and_sizes(split) for split in splits if split.any() and not split.all()]
-        centres, sizes = np.zeros((1, len(columns))), weights.sum(keepdims=True)
-        if starts:
-            centres, sizes = max(starts, key=lambda start: start[1] @ (start[0] ** 2).sum(axis=1))
-            for _ in range(_STEPS_IN_TASK):
-                first, second = centres
-                centres, sizes = means_and_sizes((values - (first + second) / 2) @ (second - first) > 0)
-                if np.array_equal(centres, [first, second]):
-                    break
-        return pa.table({"device_id": table["device_id"][:1], "centres": [centres.tolist()], "sizes": [sizes.tolist()]})
-
-    return points.groupBy("device_id").applyInArrow(fit, f"device_id string, {_CENTRES_SCHEMA}")
-
-
-def _heaviest_cells(points: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
-    """Weighted points that summarise each device's readings well enough to start from."""
-    point = [ident(name) for name in columns]
-    cells = points.groupBy("device_id", *named(cell=grid_cell(point, CELL_WIDTH))).agg(
-        *named(weight="count(*)", **{name: f"avg({ident(name)})" for name in columns})
-    )
-    return top_per_group(cells, ["device_id"], ["weight DESC", "cell"], limit).select("device_id", "weight", *point)
+def _side(is_second: str, point: Sequence[str]) -> str:
+    """Aggregate: the number ``n`` and the ``total`` of the points for which a condition holds."""
+    return struct(n=f"count_if({is_second})", total=array(f"sum(if({is_second}, {z}, 0D))" for z in point))
 
 
-def _measure(models: DataFrame, points: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Set ``sizes`` for two centres per device, and add their readings' ``means`` and the ``drift`` to those."""
-    point, size = [ident(name) for name in columns], len(columns)
+def _start(scalers: DataFrame, points: DataFrame, point: Sequence[str]) -> DataFrame:
+    """Add the ``centres`` of the best split at a sensor's mean, so the end is no worse than a split by an on-off sensor."""
+    splits = points.groupBy("device_id").agg(*named(splits=array(_side(f"{z} > {double(_ABOVE_MEAN)}", point) for z in point)))
+    gain = "round(try_divide(aggregate(s.total, 0D, (a, x) -> a + x * x), double(s.n) * (n_readings - s.n)), 9)"
+    best = f"array_max(transform(splits, (s, axis) -> {struct(gain=gain, earlier='-axis', side='s')}))"
+    centres = f"if(best.gain IS NULL, array({doubles([0] * len(point))}), {_means('best.side.n', 'best.side.total')})"
+    chosen = with_columns(scalers.join(splits, "device_id"), {"best": best})
+    return chosen.select(*scalers.columns, *named(centres=centres, sizes="array(n_readings)"))
+
+
+def _measure(models: DataFrame, points: DataFrame, point: Sequence[str]) -> DataFrame:
+    """Set ``sizes`` for each device's centres, and add their readings' ``means`` and the ``drift`` to those."""
+    size = len(point)
     to_first, to_second = (squared_distance(point, _centre("centres", cluster, size)) for cluster in (0, 1))
     sides = with_columns(points, {"is_second": f"{to_second} < {to_first}"}).groupBy("device_id")
-    second = sides.agg(*named(n="count_if(is_second)", total=array(f"sum(if(is_second, {z}, 0D))" for z in point)))
-    # A device's readings sum to zero in its own units, so the sum of one cluster gives that of the other.
-    means = "array(transform(total, x -> try_divide(-x, n_readings - n)), transform(total, x -> try_divide(x, n)))"
-    measured = with_columns(models.join(second, "device_id"), {"sizes": "array(n_readings - n, n)", "means": means})
+    second = sides.agg(*named(second=_side("is_second", point)))
+    found = {"sizes": "slice(array(n_readings - second.n, second.n), 1, size(centres))", "means": _means("second.n", "second.total")}
     moves = (squared_distance(_centre("means", cluster, size), _centre("centres", cluster, size)) for cluster in (0, 1))
-    return with_columns(measured, {"drift": f"if(array_min(sizes) = 0, 0D, sqrt(greatest({', '.join(moves)})))"})
-
-
-def _settle(models: DataFrame, points_of: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> list[DataFrame]:
-    """Move the centres to the means of all their readings. A device that has settled leaves the loop."""
-    settled = []
-    for step in range(1, MAX_STEPS + 1):
-        if models.isEmpty():
-            break
-        measured = materialise(_measure(models, points_of(models), columns))
-        moving = f"drift > {double(_TOLERANCE)}" if step < MAX_STEPS else "false"
-        settled.append(measured.where(f"NOT {moving}").select(*models.columns))
-        models = with_columns(measured.where(moving), {"centres": "means"}).select(*models.columns)
-    return settled
+    drift = f"if(second.n IN (0, n_readings), 0D, sqrt(greatest({', '.join(moves)})))"
+    return with_columns(with_columns(models.join(second, "device_id"), found), {"drift": drift})
 
 
 def fit_device_models(
     readings: DataFrame,
     features: Sequence[str] = SENSORS,
-    task_rows: int | None = None,
     broadcast_limit: int = BROADCAST_DEVICES,
+    tolerance: float = TOLERANCE,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """One model per device, as ``DEVICE_MODEL_SCHEMA``; a device whose readings are all equal has one centre.
 
-    No task receives more than ``task_rows`` rows of one device.
+    Centres move to the means of their readings until they are within ``tolerance`` of them; it is an error if
+    ``max_steps`` do not suffice. Settled devices leave the loop, and their readings leave the scans.
     """
-    sensors, columns = [ident(name) for name in features], scaled_names(features)
-    rows = finite_readings(drop_missing_device(readings), features).select("device_id", *sensors)
+    sensors, point = [ident(name) for name in features], [ident(name) for name in scaled_names(features)]
+    used = finite_readings(drop_missing_device(readings), features)
+    # The row number lets even equal readings be divided over tasks.
+    rows = materialise(used.select("device_id", *sensors, *named(_row="monotonically_increasing_id()")))
     statistics = named(
         n_readings="count(*)",
         mean=array(f"avg({x})" for x in sensors),
         std=array(f"coalesce({sample_std(x)}, 0D)" for x in sensors),
     )
-    scalers = materialise(rows.groupBy("device_id").agg(*statistics))
-    fleet = Fleet.of(scalers)
-    task_rows = task_rows or int(np.clip(fleet.readings / parallelism(rows.sparkSession), *_TASK_ROWS))
-
-    def points_of(models: DataFrame) -> DataFrame:
-        return _standardise(join_models(rows, models, fleet, broadcast_limit), features)
-
-    small, busy = scalers.where(f"n_readings <= {task_rows}"), scalers.where(f"n_readings > {task_rows}")
-    whole = points_of(small).selectExpr("device_id", "1L AS weight", *map(ident, columns))
-    fitted = [small.join(_fit_in_tasks(whole, columns), "device_id")]
-    if not busy.isEmpty():
-        summary = _heaviest_cells(points_of(busy), columns, task_rows)
-        started = materialise(busy.join(_fit_in_tasks(summary, columns), "device_id"))
-        fitted += [started.where("size(centres) = 1"), *_settle(started.where("size(centres) = 2"), points_of, columns)]
-    return reduce(DataFrame.unionByName, fitted)
+    sizes = named(devices="count(*)", readings="coalesce(sum(n_readings), 0)")
+    models = materialise(rows.groupBy("device_id").agg(*statistics))
+    n_moving, n_rows = models.agg(*sizes).first()
+
+    def joined() -> DataFrame:
+        return join_models(rows, models, n_moving, broadcast_limit).where("mean IS NOT NULL")
+
+    models, settled = materialise(_start(models, _standardise(joined(), features), point)), []
+    for _ in range(max_steps):
+        measured = materialise(_measure(models, _standardise(joined(), features), point))
+        settled.append(measured.where(f"drift <= {double(tolerance)}").select(*models.columns))
+        models = with_columns(measured.where(f"drift > {double(tolerance)}"), {"centres": "means"}).select(*models.columns)
+        n_moving, n_needed = models.agg(*sizes).first()
+        if not n_moving:
+            return reduce(DataFrame.unionByName, settled)
+        if n_needed < n_rows / 4:
+            rows, n_rows = materialise(joined().select(*map(ident, rows.columns))), n_needed
+    raise NotSettledError(f"the centres of {n_moving} devices still move after {max_steps} steps")
 
 
 def describe_device_models(models: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
@@ -208,7 +159,7 @@ def score_by_device(
     ``model_scope`` says which was used: ``device`` or ``fleet``.
     """
     features, size = fallback.features, len(fallback.features)
-    joined = join_models(prepare_readings(readings, features), models, Fleet.of(models), broadcast_limit, "left")
+    joined = join_models(prepare_readings(readings, features), models, models.count(), broadcast_limit)
     chosen = {
         "model_scope": "if(centres IS NULL, 'fleet', 'device')",
         "mean": f"coalesce(mean, {doubles(fallback.scaler.mean)})",

@@ -18,8 +18,7 @@ from gaugewatch.schema import SEED, SENSORS, THRESHOLD
 
 PATTERNS = 8
 
-# Directions have length 1, so they need a finer scale than readings in standard units.
-_PATTERN_FIT = {"tolerance": 0.001, "cell_width": 0.1}
+_PATTERN_TOLERANCE = 0.001
 
 # Each fault is a few percent of the readings, so the bins must be finer than that. Leaves of several
 # rows keep the tree from learning single wrong labels.
@@ -102,6 +101,6 @@ def anomaly_patterns(
     )
     centres = [(0.0,) * len(axes)]
     if not directions.isEmpty():
-        centres = kmeans_fit(directions, axes, k, seed, **_PATTERN_FIT).centres
+        centres = kmeans_fit(directions, axes, k, seed, _PATTERN_TOLERANCE).centres
     assigned = with_nearest(directions, list(map(ident, axes)), [list(map(double, centre)) for centre in centres])
     return assigned.selectExpr(*keys, "_distance AS distance", "cause", "cluster AS pattern")

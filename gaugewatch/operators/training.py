@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugewatch.frames import aggregate_sensors, small_table
 from gaugewatch.functions.sql import double
 from gaugewatch.model import Detector, Scaler
-from gaugewatch.operators.clustering import TOLERANCE, Fit, kmeans_fit, kmeans_fit_each, measure, settle, silhouettes
+from gaugewatch.operators.clustering import TOLERANCE, Fit, kmeans_fit, kmeans_fit_each, measure, refine, silhouettes
 from gaugewatch.operators.prepare import finite_readings
 from gaugewatch.operators.scaling import scaled_names, scaler_fit, scaler_transform
 from gaugewatch.operators.scoring import centroid_distance
@@ -39,11 +39,12 @@ def refit_centres(
     """Move a model's centres to fit raw readings, keeping its scaler and its cluster numbers.
 
     With a ``radius``, readings at least that far from every centre do not pull on them, so faults
-    cannot capture a centre. Each step looks at all readings afresh.
+    cannot capture a centre. Each step looks at all readings afresh. This is an update and not a full fit, so it
+    stops after ``max_steps`` in any case; the result's ``drift`` says how far the centres would still move.
     """
     points = scaler_transform(finite_readings(readings, model.features), model.scaler)
     columns = scaled_names(model.features)
-    (last,) = settle(points, columns, [model.centres], tolerance, max_steps, radius)
+    (last,) = refine(points, columns, measure(points, columns, [model.centres], radius), tolerance, max_steps, radius)
     return measure(points, columns, [last.means], radius)[0] if last.drift else last
 
 

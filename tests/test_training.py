@@ -8,7 +8,7 @@ from pyspark.ml.feature import StandardScaler
 
 from gaugewatch.frames import small_table
 from gaugewatch.jobs import train
-from gaugewatch.model import Detector, ModelError, Scaler
+from gaugewatch.model import Detector, ModelError, NotSettledError, Scaler
 from gaugewatch.operators import clustering, scaling
 from gaugewatch.operators.device_models import describe_device_models, fit_device_models, score_by_device
 from gaugewatch.operators.prepare import MissingColumnError, finite_readings
@@ -65,7 +65,7 @@ def test_kmeans_step_settles_in_the_live_units(spark, awkward):
     assert_settled(points, centres_of(result), centres_of(result, "n_readings")[:, 0], 1e-3)
 
 
-def test_more_occupied_cells_than_the_summary_holds(spark):
+def test_widely_spread_points_find_their_centres(spark):
     random = np.random.default_rng(3)
     points = np.vstack([random.normal(centre, 3, (4000, 4)) for centre in (-20, 0, 20)])
     rows = small_table(spark, points.tolist(), "a double, b double, c double, d double")
@@ -74,11 +74,28 @@ def test_more_occupied_cells_than_the_summary_holds(spark):
     assert [cluster.n_kept for cluster in fit.clusters] == [4000] * 3
 
 
-def test_points_closer_than_a_cell_still_get_k_centres(spark):
+def test_very_close_points_still_get_k_centres(spark):
     fit = clustering.kmeans_fit(small_table(spark, [[0.0], [1e-5], [2e-5], [2e-5]], "a double"), "a", 3)
     assert [cluster.n_kept for cluster in fit.clusters] == [1, 1, 2]
 
 
+def test_a_few_far_points_among_many_get_a_centre_whatever_the_partitions(spark):
+    points = np.vstack([np.random.default_rng(4).normal(0, 5, (30_000, 4)), [[3000.0, 0, 0, n] for n in range(3)]])
+    rows = small_table(spark, points.tolist(), "a double, b double, c double, d double")
+    few, many = (clustering.kmeans_fit(rows.repartition(n), rows.columns, 2) for n in (1, 16))
+    assert [cluster.n_kept for cluster in few.clusters] == [30_000, 3]
+    np.testing.assert_allclose(few.centres, many.centres, atol=1e-9)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark):
+    values = np.random.default_rng(5).exponential(1, (2000, 1))
+    rows = small_table(spark, (values**2).tolist(), "a double").selectExpr("a", "'d' AS device_id")
+    with pytest.raises(NotSettledError, match="after 1 steps"):
+        clustering.kmeans_fit(rows, ["a"], 5, max_steps=1)
+    with pytest.raises(NotSettledError, match="1 devices"):
+        fit_device_models(rows, ["a"], max_steps=1)
+
+
 def test_equal_readings_give_one_centre_and_none_give_an_error(spark):
     same = small_table(spark, [(0.1, 5.0)] * 9, "a double, b double").repartition(4)
     model, fit = fit_detector(same, features=["a", "b"])
@@ -143,12 +160,15 @@ def test_every_device_gets_settled_centres(spark, folder):
     assert_device_models(by_hand.frame(training.train_per_device_detectors(spark, folder)), folder)
 
 
-@pytest.mark.parametrize("task_rows, broadcast_limit", [(10, 1000), (100, 4)])
-def test_so_do_devices_too_busy_for_one_task_and_fleets_too_large_to_broadcast(
-    spark, awkward, task_rows, broadcast_limit
-):
-    models = fit_device_models(readings(spark, awkward), task_rows=task_rows, broadcast_limit=broadcast_limit)
-    assert_device_models(by_hand.frame(describe_device_models(models)), awkward)
+def test_device_models_depend_on_neither_partitions_nor_broadcasts(spark, awkward):
+    results = []
+    for partitions, broadcast_limit in ((2, 1000), (64, 4)):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        models = fit_device_models(readings(session, awkward).repartition(partitions), broadcast_limit=broadcast_limit)
+        results.append(by_hand.frame(describe_device_models(models)))
+        assert_device_models(results[-1], awkward)
+    assert_rows(*(list(result.itertuples(index=False)) for result in results))
 
 
 @pytest.mark.parametrize("broadcast_limit", [1000, 3])

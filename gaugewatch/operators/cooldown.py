@@ -1,36 +1,85 @@
-"""Notify operators of a device's anomalies, but not more often than once per waiting period."""
+"""Notify operators of a device's anomalies, but not more often than once per waiting period.
 
-from collections.abc import Iterator, Sequence
+Whether an anomaly is notified depends on the last that was, which no window can express. So each device is walked
+from notification to notification, but over cells of time and not over rows. Cells start one second wide, and only
+those in which a wait may end are divided further. What a task gets thus depends on the time that a batch spans,
+however many rows a device has in it.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gaugewatch.functions.sql import UP_TO_THIS_ROW, ident, named, over, with_columns
+from gaugewatch.frames import materialise
+from gaugewatch.functions.sql import ident, named, struct, with_columns
 from gaugewatch.functions.times import micros
+from gaugewatch.operators.joins import look_up
 from gaugewatch.operators.monitor import BY_SEQ, drop_missing_device, filter_anomalies
-from gaugewatch.operators.ordering import SLICE, with_slice
+from gaugewatch.operators.ordering import with_running_max, with_slice
 
 COOLDOWN = timedelta(minutes=10)
 
 WAIT_SCHEMA = "device_id string, timestamp timestamp, n_suppressed bigint"
 
+# In microseconds. An unsure cell is divided into so many.
+_FIRST_WIDTH = 1_000_000
+_DIVISOR = 100
 
-def _steps(served: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """The anomalies that could be notified, each with the number ``n`` of rows it stands for.
+_CELL = struct(device_id="device_id", start="at - pmod(at, width)", width="width")
 
-    A notified anomaly is later in time than all of its device's earlier ones. So only rows that raise
-    the running maximum matter, and the rows after them can be reduced to a count. That leaves a device
-    one row per tick of the clock and slice, however many it sends.
-    """
+
+def _anomalies(served: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The anomalies with ``at``, the latest time up to each: only a row that raises it can be notified."""
     order = [ident(name) for name in order_by]
     anomalies = filter_anomalies(drop_missing_device(served)).where("timestamp IS NOT NULL")
-    sliced = with_slice(anomalies, *order[:2])
-    latest = with_columns(sliced, {"timestamp": f"max(timestamp) {over(['device_id', SLICE], order, UP_TO_THIS_ROW)}"})
-    steps = latest.groupBy("device_id", SLICE, "timestamp").agg(
-        *named(first=f"min(struct({', '.join(order)}, cause))", n="count(*)")
-    )
-    return steps.selectExpr("device_id", "first.*", "timestamp", "n", "false AS carried")
+    narrow = anomalies.select("device_id", *order, "cause", "timestamp")
+    timed = with_running_max(with_slice(narrow, *order[:2]), ["device_id"], ", ".join(order), "unix_micros(timestamp)", "at")
+    return timed.select("device_id", "at", *named(row=f"struct({', '.join(order)}, cause)", width=f"{_FIRST_WIDTH}L"))
+
+
+def _walk(cells: DataFrame, wait: int) -> DataFrame:
+    """The cells that start with a notification, or if that cannot be told yet, those that are ``unsure``.
+
+    A cell has ``n`` rows from ``earliest`` to ``latest``. A carried wait is a row without a ``cell``. Every device's
+    last row has ``held``, the number suppressed since its last notification.
+    """
+
+    def walk(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("is_carried", "descending"), ("earliest", "ascending")])
+        earliest, latest, n = (table[name].to_numpy() for name in ("earliest", "latest", "n"))
+        carried = int(table["is_carried"][0].as_py())
+        starts, ends = earliest[carried:], latest[carried:]
+        # Bounds on the moment from which the next anomaly is notified.
+        low = high = earliest[0] + wait * carried
+        chosen, unsure = [0] * carried, np.zeros(len(table), bool)
+        while (first := ends.searchsorted(low)) < len(ends):
+            last = min(ends.searchsorted(high), len(ends) - 1)
+            if starts[first] < high:
+                unsure[carried + first : carried + last + 1] = True
+            chosen.append(carried + first)
+            low = max(low, starts[first]) + wait
+            high = (starts[last] if starts[last] >= high else max(high, ends[last])) + wait
+        unsure &= latest > earliest
+        kept = np.flatnonzero(unsure) if unsure.any() else np.array(chosen)
+        suppressed = np.add.reduceat(n, kept) - 1
+        found = {
+            "unsure": unsure[kept],
+            "n_suppressed_before": np.append(0, suppressed[:-1]),
+            "held": pa.array(suppressed, mask=kept < kept[-1]),
+        }
+        return pa.table({name: table[name].take(kept) for name in table.column_names} | found)
+
+    added = "unsure boolean, n_suppressed_before bigint, held bigint"
+    return cells.groupBy("device_id").applyInArrow(walk, f"{cells.schema.toDDL()}, {added}")
+
+
+def time_cells(rows: DataFrame) -> DataFrame:
+    """Reduce rows of ``device_id, at, width, row`` map-side to one per cell."""
+    totals = named(earliest="min(at)", latest="max(at)", n="count(*)", first="min(row)")
+    return rows.groupBy("device_id", *named(cell=_CELL)).agg(*totals)
 
 
 def decide_notifications(
@@ -38,54 +87,33 @@ def decide_notifications(
 ) -> DataFrame:
     """Go through each device's anomalies in order, starting from its row in ``waits``.
 
-    Whether one is notified depends on the last that was, which no window can express. The reduced rows
-    therefore stream through Python in sorted Arrow batches, with one device's wait in memory at a time.
-    Pass the result to ``notifications`` and ``remaining_waits``.
+    Times in whole seconds take one pass, and times in microseconds up to four. Pass the result, which is stored, to
+    ``notifications`` and ``remaining_waits``.
     """
-    wait = micros(cooldown)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        device, notified_at, held = None, None, 0
-        for batch in batches:
-            before, waiting_since, pending = [], [], []
-            inputs = (batch.column(name).to_pylist() for name in ("device_id", "carried", "at", "n"))
-            for device_id, carried, at, n in zip(*inputs):
-                if device_id != device:
-                    device, notified_at, held = device_id, None, 0
-                is_due = not carried and (notified_at is None or at >= notified_at + wait)
-                before.append(held if is_due else None)
-                if carried:
-                    notified_at, held = at, n
-                elif is_due:
-                    notified_at, held = at, n - 1
-                else:
-                    held += n
-                waiting_since.append(notified_at)
-                pending.append(held)
-            for name, values in (("n_suppressed_before", before), ("notified_at", waiting_since), ("held", pending)):
-                batch = batch.append_column(name, pa.array(values, pa.int64()))
-            yield batch
-
-    carried = waits.selectExpr("device_id", "timestamp", "n_suppressed AS n", "true AS carried")
-    rows = _steps(served, order_by).unionByName(carried, allowMissingColumns=True)
-    # A carried row has no position, so it sorts before its device's anomalies.
-    ordered = (
-        rows.selectExpr("* EXCEPT (timestamp)", "unix_micros(timestamp) AS at")
-        .repartition("device_id")
-        .sortWithinPartitions("device_id", *order_by)
-    )
-    added = "n_suppressed_before bigint, notified_at bigint, held bigint"
-    return ordered.mapInArrow(walk, f"{ordered.schema.toDDL()}, {added}")
-
-
-def notifications(decisions: DataFrame, order_by: Sequence[str] = BY_SEQ) -> DataFrame:
+    if micros(cooldown) <= 0:
+        raise ValueError("the cooldown must be positive")
+    since = "unix_micros(timestamp)"
+    carried = waits.select("device_id", *named(earliest=since, latest=since, n="n_suppressed + 1"))
+    rows = _anomalies(served, order_by)
+    while True:
+        cells = time_cells(rows).unionByName(carried, allowMissingColumns=True)
+        decisions = materialise(_walk(with_columns(cells, {"is_carried": "cell IS NULL"}), micros(cooldown)))
+        unsure = decisions.where("unsure").select("cell", "unsure")
+        if unsure.isEmpty():
+            return decisions
+        marked = look_up(with_columns(materialise(rows), {"cell": _CELL}), unsure, "cell", "row")
+        rows = with_columns(marked, {"width": f"if(unsure, width div {_DIVISOR}, width)"}).select(*rows.columns)
+
+
+def notifications(decisions: DataFrame) -> DataFrame:
     """The notified anomalies, each with the number suppressed since its device's previous one."""
-    return decisions.where("n_suppressed_before IS NOT NULL").selectExpr(
-        "device_id", *map(ident, order_by), "timestamp_micros(at) AS timestamp", "cause", "n_suppressed_before"
+    *position, cause = (f"first.{ident(name)}" for name in decisions.schema["first"].dataType.names)
+    return decisions.where("NOT is_carried").selectExpr(
+        "device_id", *position, "timestamp_micros(earliest) AS timestamp", cause, "n_suppressed_before"
     )
 
 
 def remaining_waits(decisions: DataFrame) -> DataFrame:
     """Per device, as ``WAIT_SCHEMA``: its last notification and the anomalies suppressed since."""
-    last = decisions.groupBy("device_id").agg(*named(last="max(struct(notified_at, held))"))
-    return last.selectExpr("device_id", "timestamp_micros(last.notified_at) AS timestamp", "last.held AS n_suppressed")
+    last = decisions.where("held IS NOT NULL")
+    return last.selectExpr("device_id", "timestamp_micros(earliest) AS timestamp", "held AS n_suppressed")

@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugewatch.frames import cached
 from gaugewatch.operators.cooldown import COOLDOWN, WAIT_SCHEMA, decide_notifications, notifications, remaining_waits
 from gaugewatch.operators.monitor import BY_SEQ
 from gaugewatch.schema import TRIGGER, ddl
@@ -31,9 +30,9 @@ def start_alerts(
     waits = Snapshots(scored.sparkSession, f"{folder}/waits", keep=KEPT_VERSIONS)
 
     def notify(batch: DataFrame, number: int) -> None:
-        with cached(decide_notifications(batch, waits.read(WAIT_SCHEMA, before=number), order_by, cooldown)) as decided:
-            append_batch(notifications(decided, order_by), f"{folder}/alerts", number)
-            waits.write(remaining_waits(decided), version=number)
+        decided = decide_notifications(batch, waits.read(WAIT_SCHEMA, before=number), order_by, cooldown)
+        append_batch(notifications(decided), f"{folder}/alerts", number)
+        waits.write(remaining_waits(decided), version=number)
 
     return stream_run(scored.writeStream.foreachBatch(notify), checkpoint_in(folder), trigger)
 

@@ -56,6 +56,8 @@ _OPTIONS = {
     "serving": {"help": "the serving table's folder; for monitor and repair also a raw serving file"},
     "checkpoint": {"help": "where progress is recorded; use the same folder to continue after a stop"},
     "output": {"help": "the folder to write to"},
+    "watch": {"choices": monitors.WATCHES, "help": "which watch command wrote the state"},
+    "state": {"help": "the output folder of that command"},
     "tables": {"help": "a folder of <table>.parquet files"},
     "name": {"choices": sorted(catalog.queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
     "before": {"type": _date_text, "help": "the first date to leave untouched"},
@@ -201,28 +203,35 @@ def _monitor(spark: SparkSession, args: Args) -> DataFrame:
 def _watch_devices(spark: SparkSession, args: Args) -> None:
     """Keep each device's anomaly count and latest state current while the scorer runs."""
     devices = monitors.stream_monitor(parse_timestamp(stream_serving(spark, args.serving)), schema.ARRIVAL_ORDER)
-    keep_current(devices, args.output, args.trigger).awaitTermination()
+    keep_current(devices, ["device_id"], args.output, args.trigger).awaitTermination()
 
 
 @_command("watch-hours", "serving", "output", "trigger")
 def _watch_hours(spark: SparkSession, args: Args) -> None:
     """Keep the one-hour anomaly count of every five minutes current while the scorer runs."""
     totals = monitors.slide_totals(parse_timestamp(stream_serving(spark, args.serving)))
-    keep_current(totals, args.output, args.trigger, monitors.trailing_windows).awaitTermination()
+    keep_current(totals, ["slide_start"], args.output, args.trigger).awaitTermination()
 
 
 @_command("watch-silence", "topic", "output", "trigger")
 def _watch_silence(spark: SparkSession, args: Args) -> None:
     """Keep track of the devices that have stopped reporting."""
     seen = monitors.last_seen(message_source(spark, args.topic))
-    keep_current(seen, args.output, args.trigger, monitors.silent_devices).awaitTermination()
+    keep_current(seen, ["device_id"], args.output, args.trigger).awaitTermination()
 
 
 @_command("watch-scaler", "topic", "model", "output", "trigger")
 def _watch_scaler(spark: SparkSession, args: Args) -> None:
     """Keep comparing each sensor's running mean and deviation with the model's."""
     statistics = monitors.running_scaler(message_source(spark, args.topic), model_load(spark, args.model).scaler)
-    keep_current(statistics, args.output, args.trigger).awaitTermination()
+    keep_current(statistics, ["sensor"], args.output, args.trigger).awaitTermination()
+
+
+@_command("watched", "watch", "state", "save")
+def _watched(spark: SparkSession, args: Args) -> DataFrame | None:
+    """Report what one of the watch commands has found so far."""
+    report = monitors.read_watch(spark, args.state, args.watch)
+    return report and _saved_or_shown(report, args)
 
 
 @_command("resends", "topic", "output", "save")

@@ -1,6 +1,5 @@
 """What operators watch, from stored tables and from streams."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from gaugewatch.jobs.monitor import refresh
 from gaugewatch.operators import history, monitor, records
 from gaugewatch.plans.tables import PRESENT, stored_model, stream, table
 from gaugewatch.session import work_folder
+from gaugewatch.sources.changes import ChangeLog
 from gaugewatch.sources.snapshots import Snapshots
 from gaugewatch.streaming import monitors
 from gaugewatch.streaming.alerts import read_alerts, start_alerts
@@ -76,12 +76,11 @@ def approx_alerting_devices(spark: SparkSession, folder: str) -> DataFrame:
     return history.active_devices(table(spark, folder, "history_rows"))
 
 
-def final_state(aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Run a streaming aggregate over all that is available, and return what it stored last."""
+def final_state(aggregate: DataFrame, key: str = "device_id") -> DataFrame:
+    """Run a streaming aggregate over all that is available, and return what it has stored."""
     spark, path = aggregate.sparkSession, work_folder(aggregate.sparkSession, "stream-state")
-    keep_current(aggregate, path, AVAILABLE_NOW, finish).awaitTermination()
-    no_rows = small_table(spark, [], aggregate.schema.toDDL())
-    return Snapshots(spark, path).read((finish(no_rows) if finish else no_rows).schema.toDDL())
+    keep_current(aggregate, [key], path, AVAILABLE_NOW).awaitTermination()
+    return ChangeLog(spark, path, [key]).read() or small_table(spark, [], aggregate.schema.toDDL())
 
 
 def stream_device_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,18 +90,18 @@ def stream_device_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_trailing_hour_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The one-hour anomaly count, every five minutes, kept current as served rows arrive."""
-    return final_state(monitors.slide_totals(stream(spark, folder, "serving_rows")), monitors.trailing_windows)
+    return monitors.trailing_windows(final_state(monitors.slide_totals(stream(spark, folder, "serving_rows")), "slide_start"))
 
 
 def stream_silent_devices(spark: SparkSession, folder: str) -> DataFrame:
     """When each device was last heard on the message stream, and whether it has fallen silent."""
-    return final_state(monitors.last_seen(stream(spark, folder, "sensor_messages")), monitors.silent_devices)
+    return monitors.silent_devices(final_state(monitors.last_seen(stream(spark, folder, "sensor_messages"))))
 
 
 def stream_running_scaler(spark: SparkSession, folder: str) -> DataFrame:
     """Running means and deviations of the message stream, compared with the live model's scaler."""
     scaler = stored_model(spark, folder).scaler
-    return final_state(monitors.running_scaler(stream(spark, folder, "sensor_messages"), scaler))
+    return final_state(monitors.running_scaler(stream(spark, folder, "sensor_messages"), scaler), "sensor")
 
 
 def stream_alert_cooldown(spark: SparkSession, folder: str, deliveries: int = 2) -> DataFrame:

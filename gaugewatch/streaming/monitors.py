@@ -1,13 +1,14 @@
 """Monitoring aggregates that grow with each batch instead of rereading a table.
 
 Their state is one row per device, per five minutes or in all, and they need no watermark: a row
-counts however late it comes. Each also works on a table. Store one with ``keep_current``.
+counts however late it comes. Each also works on a table. Store one with ``keep_current``, and
+read it with ``read_watch``.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewatch.frames import aggregate_sensors
@@ -21,6 +22,7 @@ from gaugewatch.operators.messages import json_decode
 from gaugewatch.operators.monitor import BY_SEQ, device_counts, drop_missing_device, temperature_flag
 from gaugewatch.operators.quality import SILENCE
 from gaugewatch.schema import LOOKBACK
+from gaugewatch.sources.changes import ChangeLog
 
 SLIDE = timedelta(minutes=5)
 
@@ -88,3 +90,19 @@ def running_scaler(messages: DataFrame, scaler: Scaler) -> DataFrame:
     mean, std = (label_of("sensor", names, list(map(double, values))) for values in (scaler.mean, scaler.std))
     comparison = named(mean_shift=f"try_divide(mean - {mean}, {std})", std_ratio=f"try_divide(std, {std})")
     return running.select("*", *comparison)
+
+
+# For each kind of watch: the key of its aggregate, and what turns the stored totals into its report.
+WATCHES = {
+    "devices": ("device_id", None),
+    "hours": ("slide_start", trailing_windows),
+    "silence": ("device_id", silent_devices),
+    "scaler": ("sensor", None),
+}
+
+
+def read_watch(spark: SparkSession, path: str, kind: str) -> DataFrame | None:
+    """The current report of one of the ``WATCHES``, also while it runs; None before its first batch."""
+    key, report = WATCHES[kind]
+    totals = ChangeLog(spark, path, [key]).read()
+    return report(totals) if report and totals else totals

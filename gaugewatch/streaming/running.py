@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gaugewatch.frames import cached
 from gaugewatch.schema import TRIGGER
 from gaugewatch.sources import folders
-from gaugewatch.sources.snapshots import Snapshots
+from gaugewatch.sources.changes import ChangeLog
 
 log = logging.getLogger(__name__)
 
@@ -85,24 +85,13 @@ def checkpoint_in(folder: str) -> str:
     return f"{folder}/_checkpoint"
 
 
-def keep_current(
-    aggregate: DataFrame, path: str, trigger: str = TRIGGER, finish: Callable[[DataFrame], DataFrame] | None = None
-) -> StreamingQuery:
-    """Store a streaming aggregate as a snapshot after every batch, optionally passed through ``finish``.
+def keep_current(aggregate: DataFrame, keys: Sequence[str], path: str, trigger: str = TRIGGER) -> StreamingQuery:
+    """Store a streaming aggregate as a ``ChangeLog``: every batch writes only the groups that it changed.
 
-    The totals live in Spark's state store and the snapshot is complete, so a repeated batch doubles nothing.
+    The totals live in Spark's state store and each stored row is a total, so a repeated batch doubles nothing.
     """
-    table = Snapshots(aggregate.sparkSession, path, keep=KEPT_VERSIONS)
-
-    def store(totals: DataFrame, _: int) -> None:
-        if finish is None:
-            table.write(totals)
-            return
-        # The state store must be run through once per batch, however often ``finish`` reads it.
-        with cached(totals):
-            table.write(finish(totals))
-
-    return stream_run(aggregate.writeStream.outputMode("complete").foreachBatch(store), checkpoint_in(path), trigger)
+    table = ChangeLog(aggregate.sparkSession, path, keys)
+    return stream_run(aggregate.writeStream.outputMode("update").foreachBatch(table.append), checkpoint_in(path), trigger)
 
 
 def keep_appending(rows: DataFrame, path: str, trigger: str = TRIGGER) -> StreamingQuery:

@@ -17,6 +17,7 @@ from gaugewatch.sources.models import model_load
 from gaugewatch.sources.serving import read_serving
 from gaugewatch.sources.snapshots import Snapshots
 from gaugewatch.streaming.alerts import read_alerts
+from gaugewatch.streaming.monitors import read_watch
 
 A_LATER_DATE = (date.today() + timedelta(days=2)).isoformat()
 
@@ -34,6 +35,10 @@ def write_readings(file, count: int) -> None:
     file.write_text("\n".join(lines))
 
 
+def watched(spark, folder, kind):
+    return read_watch(spark, str(folder / kind), kind).collect()
+
+
 def latest(spark, folder) -> list:
     return spark.read.parquet(Snapshots(spark, str(folder)).latest()).collect()
 
@@ -66,9 +71,10 @@ def test_from_csv_files_to_reports_and_upkeep(spark, tmp_path, run):
 
     assert f"|{anomalies} " in run("monitor --serving @serving --output @reports")
     run("watch-devices --serving @serving --output @devices --trigger available-now")
-    assert sum(device.n_anomalies for device in latest(spark, tmp_path / "devices")) == anomalies
+    run("watched --watch devices --state @devices --save @report")
+    assert sum(device.n_anomalies for device in spark.read.parquet(str(tmp_path / "report")).collect()) == anomalies
     run("watch-hours --serving @serving --output @hours --trigger available-now")
-    assert sum(window.n_anomalies for window in latest(spark, tmp_path / "hours")) == 12 * anomalies
+    assert sum(window.n_anomalies for window in watched(spark, tmp_path, "hours")) == 12 * anomalies
     run("alerts --serving @serving --output @alerts --trigger available-now")
     assert read_alerts(spark, str(tmp_path / "alerts"), ARRIVAL_ORDER).count() == 2
 
@@ -106,9 +112,9 @@ def test_jobs_that_follow_a_topic(spark, tmp_path, tables, run):
     run(f"score-adaptive {catching_up} --model {model} --output @adaptive")
     assert model_load(spark, str(tmp_path / "adaptive" / "model")) != model_load(spark, model)
     run(f"watch-silence {catching_up} --output @silence")
-    assert {device.is_silent for device in latest(spark, tmp_path / "silence")} == {True, False}
+    assert {device.is_silent for device in watched(spark, tmp_path, "silence")} == {True, False}
     run(f"watch-scaler {catching_up} --model {model} --output @scaler")
-    assert len(latest(spark, tmp_path / "scaler")) == 7
+    assert len(watched(spark, tmp_path, "scaler")) == 7
     run(f"resends {topic} --output @log --save @originals")
     assert sum(row.n_copies for row in spark.read.parquet(str(tmp_path / "originals")).collect()) == total
     run(f"merge-state --readings {tables}/train_readings.parquet --output @state")

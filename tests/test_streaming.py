@@ -16,11 +16,11 @@ from gaugewatch.operators.records import history_projection
 from gaugewatch.plans import ingestion_sql, monitoring_sql, scoring
 from gaugewatch.plans.tables import stored_model, stream, table
 from gaugewatch.schema import MESSAGE_POSITION, MESSAGE_SCHEMA, SENSORS
+from gaugewatch.sources.changes import ChangeLog
 from gaugewatch.sources.csv_files import read_uploads, stream_uploads
 from gaugewatch.sources.history import read_history
 from gaugewatch.sources.models import model_load
 from gaugewatch.sources.serving import read_serving
-from gaugewatch.sources.snapshots import Snapshots
 from gaugewatch.sources.topics import FILES, Topic, message_source
 from gaugewatch.streaming import monitors
 from gaugewatch.streaming.alerts import read_alerts, start_alerts
@@ -122,35 +122,55 @@ def test_a_subscriber_sees_every_publisher_of_a_topic(spark, tmp_path, path):
     assert received.count() == received.select(*MESSAGE_POSITION).distinct().count() == 4
 
 
-def final_state(spark, rows, path, aggregate, finish=None):
-    run_with_restarts(rows, SHUFFLED, path, lambda source: keep_current(aggregate(source), path, AVAILABLE_NOW, finish))
-    assert len(list(Path(path).glob("version-*"))) >= 3
-    return spark.read.parquet(Snapshots(spark, path).latest())
+def final_state(spark, rows, path, aggregate, kind):
+    keys = [monitors.WATCHES[kind][0]]
+    run_with_restarts(rows, SHUFFLED, path, lambda source: keep_current(aggregate(source), keys, path, AVAILABLE_NOW))
+    assert len(list(Path(path).glob("changes-*"))) >= 3
+    return monitors.read_watch(spark, path, kind)
 
 
 def test_device_monitor(spark, awkward, path):
-    state = final_state(spark, table(spark, awkward, "serving_rows"), path, monitors.stream_monitor)
+    state = final_state(spark, table(spark, awkward, "serving_rows"), path, monitors.stream_monitor, "devices")
     assert_matches_sql(state, awkward, monitoring_sql.STREAM_DEVICE_MONITOR)
 
 
 def test_trailing_hour(spark, awkward, path):
-    served = table(spark, awkward, "serving_rows")
-    state = final_state(spark, served, path, monitors.slide_totals, monitors.trailing_windows)
+    state = final_state(spark, table(spark, awkward, "serving_rows"), path, monitors.slide_totals, "hours")
     assert_matches_sql(state, awkward, monitoring_sql.STREAM_TRAILING_HOUR_ANOMALIES)
 
 
 def test_silent_devices(spark, awkward, path):
-    messages = table(spark, awkward, "sensor_messages")
-    state = final_state(spark, messages, path, monitors.last_seen, monitors.silent_devices)
+    state = final_state(spark, table(spark, awkward, "sensor_messages"), path, monitors.last_seen, "silence")
     assert_matches_sql(state, awkward, monitoring_sql.STREAM_SILENT_DEVICES)
 
 
 def test_running_scaler(spark, awkward, model, path):
     messages = table(spark, awkward, "sensor_messages")
-    state = final_state(spark, messages, path, lambda source: monitors.running_scaler(source, model.scaler))
+    state = final_state(spark, messages, path, lambda source: monitors.running_scaler(source, model.scaler), "scaler")
     assert_matches_sql(state, awkward, monitoring_sql.STREAM_RUNNING_SCALER)
 
 
+def test_a_restarted_monitor_writes_only_the_devices_that_changed(spark, path):
+    rows = spark.range(300).selectExpr("id AS seq", "string(if(id < 100, id, 7)) AS device_id")
+    run_with_restarts(
+        rows, "seq", path, lambda s: keep_current(s.groupBy("device_id").count(), ["device_id"], path, AVAILABLE_NOW)
+    )
+    assert spark.read.parquet(str(max(Path(path).glob("changes-*")))).select("device_id").collect() == [("7",)]
+    assert dict(ChangeLog(spark, path, ["device_id"]).read().collect()) == {str(n): 1 for n in range(100)} | {"7": 201}
+
+
+def test_a_change_log_is_folded_and_each_run_clears_up_only_after_itself(spark, path):
+    for batches in (range(8), range(8, 16)):
+        before = set(Path(path).glob("*-*"))
+        log = ChangeLog(spark, path, ["key"], fold_after=2)
+        for batch in batches:
+            log.append(spark.sql(f"SELECT nullif({batch % 3}, 0) AS key, nullif({batch}, 14) AS value"), batch)
+        after = set(Path(path).glob("*-*"))
+        assert before <= after
+        assert len(after - before) <= 5
+    assert dict(log.read().collect()) == {None: 15, 1: 13, 2: None}
+
+
 def test_resend_chains_span_batches_in_any_order(spark, awkward, path):
     messages = table(spark, awkward, "sensor_messages")
     run_with_restarts(messages, SHUFFLED, path, lambda source: start_resend_log(source, path, trigger=AVAILABLE_NOW))

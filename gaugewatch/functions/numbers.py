@@ -5,6 +5,7 @@ INFINITY = "double('inf')"
 # Spark's cast alone would also take "1d", "0x1p3" and "infinity".
 INTEGER_PATTERN = r"^ *[+-]?\d+ *\z"
 DECIMAL_PATTERN = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+INFINITE_PATTERN = r"^[+-]?(?i:inf|infinity)\z"
 BOOLEAN_PATTERN = r"(?i)^ *(?:true|false) *\z"
 
 
@@ -45,8 +46,8 @@ def parse_decimal(field: str) -> str:
 
 
 def parse_number(field: str) -> str:
-    """A decimal number or ``inf``, as the serving file and the history write them."""
-    return f"CASE {field} WHEN 'inf' THEN {INFINITY} WHEN '-inf' THEN -{INFINITY} ELSE {parse_decimal(field)} END"
+    """A decimal number, or unpadded ``inf`` or ``infinity`` in any case and with any sign."""
+    return f"if({field} RLIKE r'{DECIMAL_PATTERN}|{INFINITE_PATTERN}', try_cast({field} AS double), NULL)"
 
 
 def parse_measurement(field: str) -> str:

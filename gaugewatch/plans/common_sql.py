@@ -42,7 +42,8 @@ def decimal(field: str) -> str:
 
 
 def number(field: str) -> str:
-    return f"CASE WHEN {field} IN ('inf', '-inf') THEN {field}::DOUBLE ELSE {decimal(field)} END"
+    infinite = f"regexp_full_match(lower({field}), '[+-]?inf(inity)?')"
+    return f"CASE WHEN {infinite} THEN if({field}[1] = '-', '-inf', 'inf')::DOUBLE ELSE {decimal(field)} END"
 
 
 def parsed_time(field: str) -> str:

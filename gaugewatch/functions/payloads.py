@@ -8,6 +8,7 @@ from gaugewatch.functions.sql import ident, text
 # A key appended to each payload before parsing; see ``parse_payload``.
 CLOSED = "__closed__"
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _EMPTY_OBJECT = r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
 
 
@@ -51,6 +52,25 @@ def is_empty_object(payload: str) -> str:
     return f"coalesce(string({payload}) RLIKE r'{_EMPTY_OBJECT}', false)"
 
 
+def typed_keys(payload: str) -> str:
+    """The top-level members of a well-formed object, in order, as structs of ``key_name`` and ``value_type``.
+
+    Read into a map of texts, a string cannot be told from a number. So every string, keys too, is first marked
+    by a leading letter that starts no other value.
+    """
+    marked = f"regexp_replace(string({payload}), {text(_STRING)}, '\"s$1\"')"
+    kinds = "WHEN '' THEN 'null' WHEN 's' THEN 'string' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'"
+    kind = f"CASE left(coalesce(e.value, ''), 1) {kinds} WHEN '{{' THEN 'object' WHEN '[' THEN 'array' ELSE 'number' END"
+    members = f"map_entries(from_json({marked}, 'map<string, string>'))"
+    return f"transform({members}, e -> struct(substring(e.key, 2) AS key_name, {kind} AS value_type))"
+
+
+def last_of_each_key(keys: str) -> str:
+    """The members of ``typed_keys`` that no later one overrides."""
+    last = f"filter({keys}, (k, i) -> NOT array_contains(slice({keys}.key_name, i + 2, size({keys})), k.key_name))"
+    return f"if(size(array_distinct({keys}.key_name)) = size({keys}), {keys}, {last})"
+
+
 def reading_json(columns: Sequence[str]) -> str:
     """A JSON object of the columns. Nulls are left out, and non-finite numbers are quoted."""
     return f"to_json(struct({', '.join(map(ident, columns))}), map('ignoreNullFields', 'true'))"

@@ -1,6 +1,7 @@
 """How well a detector works: on labelled readings, on planted faults and at other thresholds."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from gaugewatch.functions.geometry import least
 from gaugewatch.functions.numbers import is_missing
 from gaugewatch.functions.sql import (
     BEFORE_THIS_ROW,
+    UP_TO_THIS_ROW,
     double,
     doubles,
     ident,
@@ -20,6 +22,7 @@ from gaugewatch.functions.sql import (
     text,
     with_columns,
 )
+from gaugewatch.functions.times import micros, micros_between, seconds_between
 from gaugewatch.functions.verdicts import IS_ANOMALY
 from gaugewatch.model import Detector, all_features
 from gaugewatch.operators.faults import NO_FAULT, SCENARIOS, Scenarios, plant_faults
@@ -31,6 +34,7 @@ from gaugewatch.schema import FAULT_RATE, SEED, THRESHOLD
 
 THRESHOLD_SWEEP = tuple(half / 2 for half in range(2, 21))
 ALERT_RATES = (0.05, 0.01, 0.001)
+FAULT_GAP = timedelta(minutes=10)
 
 _IS_FAULT = f"(scenario != '{NO_FAULT}')"
 
@@ -225,3 +229,45 @@ def fill_alerts(readings: DataFrame, model: Detector, threshold: float = THRESHO
             )
         )
     )
+
+
+def _merge_runs(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Merge each piece that ``may_continue`` with the one before it, if that has its label and ended within ``gap``."""
+    order = ["started_at", "first_reading_id"]
+    follows = f"{micros_between(f'lag(ended_at) {over(keys, order)}', 'started_at')} <= {micros(gap)}L"
+    continues = f"may_continue AND scenario = lag(scenario) {over(keys, order)} AND {follows}"
+    so_far = over(keys, order, UP_TO_THIS_ROW)
+    numbered = with_columns(
+        with_columns(pieces, {"starts": f"if({continues}, 0, 1)"}),
+        {"run": f"sum(starts) {so_far}", "n_runs": f"sum(starts) {over(keys)}", "before": f"sum(n_readings) {so_far} - n_readings"},
+    )
+    return numbered.groupBy(*keys, "run", "n_runs", "scenario").agg(
+        *named(
+            first_reading_id="min_by(first_reading_id, before)",
+            started_at="min(started_at)",
+            ended_at="max(ended_at)",
+            n_readings="sum(n_readings)",
+            n_missed="coalesce(min(if(alert_at IS NULL, NULL, before + n_missed)) - min(before), sum(n_readings))",
+            alert_at="min(alert_at)",
+        )
+    )
+
+
+def detection_delays(
+    readings: DataFrame, model: Detector, threshold: float = THRESHOLD, gap: timedelta = FAULT_GAP
+) -> DataFrame:
+    """Each labelled fault, with the readings and seconds that pass before its first alert.
+
+    A fault is an unbroken run of one label among a device's labelled readings, in order of ``ts`` and ``reading_id``,
+    without a pause longer than ``gap``. One that never alerts has all its readings missed and no delay. Runs are
+    found per slice of time, and only each slice's first and last run go through the task that joins a device's up.
+    """
+    usable = _labelled(readings).where("device_id IS NOT NULL AND ts IS NOT NULL")
+    measured = centroid_distance(prepare_readings(with_slice(usable, "unix_micros(ts)", "reading_id"), model.features), model)
+    single = named(first_reading_id="reading_id", started_at="ts", ended_at="ts", n_readings="1L", n_missed="0L")
+    alerts = named(alert_at=f"if(distance < {double(threshold)}, NULL, ts)", may_continue="true")
+    runs = _merge_runs(measured.select("device_id", SLICE, "scenario", *single, *alerts), ["device_id", SLICE], gap)
+    edges = with_columns(runs.where("run IN (1, n_runs)"), {"may_continue": "run = 1"})
+    whole = _merge_runs(edges, ["device_id"], gap).unionByName(runs.where("run NOT IN (1, n_runs)").drop(SLICE))
+    fault = ("first_reading_id", "device_id", "scenario", "started_at", "ended_at", "n_readings", "n_missed")
+    return whole.where(_IS_FAULT).select(*fault, *named(delay_seconds=seconds_between("started_at", "alert_at")))

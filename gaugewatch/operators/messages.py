@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from gaugewatch.frames import materialise
 from gaugewatch.functions import payloads
 from gaugewatch.functions.numbers import is_finite
 from gaugewatch.functions.sql import (
@@ -17,13 +18,15 @@ from gaugewatch.functions.sql import (
     text,
     with_columns,
 )
-from gaugewatch.functions.times import micros, micros_between, period_number
+from gaugewatch.functions.times import micros, micros_between, period_number, period_start, shifted, utc_day
 from gaugewatch.operators.ordering import with_running_max, with_slice
 from gaugewatch.schema import SENSORS
 
 RESEND_WINDOW = timedelta(seconds=10)
 GRACE = timedelta(minutes=1)
 
+_WINDOWS_PER_SLICE = 360
+
 
 def json_encode(df: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
     """Add ``payload``: UTF-8 JSON with the device id and the sensors present, and nothing else."""
@@ -104,16 +107,53 @@ def payload_bursts(messages: DataFrame, window: timedelta = RESEND_WINDOW) -> Da
     )
 
 
+def _chains(pieces: DataFrame, keys: Sequence[str], window: timedelta) -> DataFrame:
+    """Merge the pieces of each group that follow one another within ``window``."""
+    previous_end = f"max(last_ts) {over(keys, ['first'], BEFORE_THIS_ROW)}"
+    resent = f"coalesce({micros_between(previous_end, 'first.broker_ts')} <= {micros(window)}L, false)"
+    origin = f"last(if(resent, NULL, first), true) {over(keys, ['first'], UP_TO_THIS_ROW)}"
+    chained = with_columns(with_columns(pieces, {"resent": resent}), {"origin": origin})
+    merged = chained.groupBy(*keys, "origin").agg(*named(last_ts="max(last_ts)", n_copies="sum(n_copies)"))
+    return merged.withColumnRenamed("origin", "first")
+
+
 def first_sends(bursts: DataFrame, window: timedelta = RESEND_WINDOW) -> DataFrame:
     """The messages that are not resends, each with the number of copies in its chain.
 
-    A resend follows an equal payload within ``window``. However often a payload is sent, its task
-    sees one row per period and batch.
+    A resend follows an equal payload within ``window``. Chains are formed per payload and slice of time, so a
+    payload that is sent all the time is spread over tasks. Only the chains at a slice's edges are then joined up.
     """
-    in_order = ["digest"], ["first"]
-    previous_end = f"max(last_ts) {over(*in_order, BEFORE_THIS_ROW)}"
-    resent = f"coalesce({micros_between(previous_end, 'first.broker_ts')} <= {micros(window)}L, false)"
-    marked = with_columns(bursts, {"resent": resent})
-    chained = with_columns(marked, {"origin": f"last(if(resent, NULL, first), true) {over(*in_order, UP_TO_THIS_ROW)}"})
-    chains = chained.groupBy("digest", "origin.partition_id", "origin.msg_offset", "origin.broker_ts")
-    return chains.agg(*named(n_copies="sum(n_copies)")).drop("digest")
+    width = _WINDOWS_PER_SLICE * window
+    sliced = with_columns(bursts, {"slice_start": period_start("first.broker_ts", width)})
+    chains = _chains(sliced, ["digest", "slice_start"], window)
+    at_edge = (
+        f"first.broker_ts <= {shifted('slice_start', window)} OR last_ts >= {shifted('slice_start', width - window)}"
+    )
+    inner, joined = chains.where(f"NOT ({at_edge})"), _chains(chains.where(at_edge), ["digest"], window)
+    result = ("first.partition_id", "first.msg_offset", "first.broker_ts", "n_copies")
+    return inner.select(*result).union(joined.select(*result))
+
+
+def key_profile(messages: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
+    """Per UTC day, top-level key and JSON type of its value: the messages that have it, and their share.
+
+    Only payloads that are one well-formed object count, and the share is of all those. Of a repeated key the last
+    counts. ``in_schema`` says whether the scorer reads the key; the others it ignores without a word.
+    """
+    objects = json_decode(messages.select("broker_ts", "payload"), features=()).where("well_formed")
+    parsed = compute_once(objects.select("broker_ts", "payload"), {"keys": payloads.typed_keys("payload")}, ["payload"])
+    # The null item counts the object itself, even if it has no key.
+    found = parsed.selectExpr("broker_ts", f"inline(concat({payloads.last_of_each_key('keys')}, array(NULL)))")
+    totals = named(n_messages="count(*)", first_seen="min(broker_ts)", last_seen="max(broker_ts)")
+    counts = materialise(found.groupBy(*named(day=utc_day("broker_ts")), "key_name", "value_type").agg(*totals))
+    days = counts.where("value_type IS NULL").selectExpr("day", "n_messages AS n_objects")
+    return counts.where("value_type IS NOT NULL").join(days, "day").select(
+        "day",
+        "key_name",
+        "value_type",
+        "n_messages",
+        *named(share="n_messages / n_objects"),
+        "first_seen",
+        "last_seen",
+        *named(in_schema=f"key_name IN ({', '.join(map(text, ['device_id', *features]))})"),
+    )

@@ -12,6 +12,11 @@ def evaluate_detector_by_scenario(spark: SparkSession, folder: str) -> DataFrame
     return evaluation.detection_by_scenario(table(spark, folder, "drill_readings"), stored_model(spark, folder))
 
 
+def measure_detection_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How quickly the live model reacts to each labelled fault of the drill, and which faults it misses."""
+    return evaluation.detection_delays(readings(spark, folder, "drill_readings"), stored_model(spark, folder))
+
+
 def run_fault_drill(spark: SparkSession, folder: str) -> DataFrame:
     """What the live model catches of faults planted in the training readings; needs no labels."""
     return evaluation.fault_drill(table(spark, folder, "train_readings"), stored_model(spark, folder), ["reading_id"])

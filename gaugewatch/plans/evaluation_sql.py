@@ -57,3 +57,19 @@ FROM (
     FROM {scored(filled(_WITH_GAPS))}
 ) GROUP BY device
 """
+
+MEASURE_DETECTION_DELAY = f"""
+WITH marked AS (
+    SELECT *, coalesce(scenario = lag(scenario) OVER w AND epoch_us(ts) - epoch_us(lag(ts) OVER w) <= 600e6, false) AS continues
+    FROM {scored(_LABELLED)} WHERE device IS NOT NULL AND ts IS NOT NULL
+    WINDOW w AS (PARTITION BY device ORDER BY ts, reading_id)
+), runs AS (
+    SELECT *, count(*) FILTER (NOT continues) OVER (PARTITION BY device ORDER BY ts, reading_id) AS run FROM marked
+), watched AS (
+    SELECT *, bool_or(distance >= 3) OVER (PARTITION BY device, run ORDER BY ts, reading_id) AS detected FROM runs
+)
+SELECT first(reading_id ORDER BY ts, reading_id) AS first_reading_id, device AS device_id, scenario,
+       min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_readings, count(*) FILTER (NOT detected) AS n_missed,
+       (epoch_us(min(ts) FILTER (detected)) - epoch_us(started_at)) / 1e6 AS delay_seconds
+FROM watched WHERE is_fault GROUP BY device, run, scenario
+"""

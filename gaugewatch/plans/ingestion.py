@@ -70,6 +70,11 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return defective.select(*MESSAGE_POSITION, "reason", "bad_sensors", "payload_bytes")
 
 
+def profile_message_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Which keys and value types the messages carry each day, which shows changes that the scorer would ignore."""
+    return messages.key_profile(table(spark, folder, "sensor_messages"))
+
+
 def late_messages_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """How many messages each partition skipped or delivered late, and how late at worst."""
     return messages.topic_lateness(table(spark, folder, "sensor_messages"))

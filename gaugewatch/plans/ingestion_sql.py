@@ -78,3 +78,21 @@ WITH marked AS (
 SELECT partition_id, msg_offset, broker_ts, count(*) OVER (PARTITION BY payload, chain) AS n_copies
 FROM chained QUALIFY is_first
 """
+
+PROFILE_MESSAGE_KEYS = f"""
+WITH objects AS (
+    SELECT partition_id, msg_offset, broker_ts, try(decode(payload)) AS doc, (broker_ts AT TIME ZONE 'UTC')::DATE AS day,
+           count(*) OVER (PARTITION BY day) AS n_objects
+    FROM {decoded()} WHERE well_formed
+), members AS (
+    SELECT day, n_objects, broker_ts, member.key AS key_name, arg_max(member.type, member.id) AS kind
+    FROM objects, json_each(doc) member GROUP BY partition_id, msg_offset, day, n_objects, broker_ts, key_name
+)
+SELECT day, key_name,
+       CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
+            ELSE lower(kind) END AS value_type,
+       count(*) AS n_messages, n_messages / any_value(n_objects) AS share,
+       min(broker_ts) AS first_seen, max(broker_ts) AS last_seen,
+       key_name = 'device_id' OR list_contains({SENSOR_NAMES}, key_name) AS in_schema
+FROM members GROUP BY day, key_name, value_type
+"""

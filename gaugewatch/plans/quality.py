@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugewatch.operators import quality
+from gaugewatch.operators import quality, resampling
 from gaugewatch.plans.tables import readings, table
 
 
@@ -16,6 +16,11 @@ def approx_sensor_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return quality.operating_ranges(readings(spark, folder))
 
 
+def resample_device_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's readings on a one-minute grid, with gaps of up to five minutes bridged, for charts and comparisons."""
+    return resampling.resample(readings(spark, folder)).withColumnRenamed("period_start", "minute_start")
+
+
 def sensor_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Which sensors move together, and so count several times in the distance."""
     return quality.correlations(readings(spark, folder))

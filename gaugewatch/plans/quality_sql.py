@@ -48,3 +48,15 @@ SELECT device AS device_id, sensor, first(reading_id ORDER BY ts, reading_id) AS
        min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_readings
 FROM numbered WHERE NOT isnan(value) GROUP BY device, sensor, value, run HAVING count(*) >= 10
 """
+
+RESAMPLE_DEVICE_SERIES = f"""
+WITH minutes AS (
+    SELECT device AS device_id, floor(epoch_us(ts) / 60e6)::BIGINT AS minute, count(*) AS n,
+           {each("avg({x}::DOUBLE) FILTER (isfinite({x}::DOUBLE)) AS {x}")}
+    FROM train_readings WHERE device IS NOT NULL AND ts IS NOT NULL GROUP BY device_id, minute
+), grid AS (SELECT DISTINCT device_id, minute + later AS minute FROM minutes, range(6) steps(later))
+SELECT device_id, to_timestamp(minute * 60) AS minute_start, coalesce(n, 0) AS n_readings,
+       {each("last_value({x} IGNORE NULLS) OVER recent AS {x}")}
+FROM grid LEFT JOIN minutes USING (device_id, minute)
+WINDOW recent AS (PARTITION BY device_id ORDER BY minute RANGE BETWEEN 5 PRECEDING AND CURRENT ROW)
+"""

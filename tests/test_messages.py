@@ -6,7 +6,7 @@ import pandas as pd
 
 from gaugewatch.frames import small_table
 from gaugewatch.jobs import publish
-from gaugewatch.operators.messages import json_decode, json_encode
+from gaugewatch.operators.messages import json_decode, json_encode, key_profile
 from gaugewatch.operators.prepare import reading_projection
 from gaugewatch.plans import ingestion, steps
 from gaugewatch.plans.tables import table
@@ -94,3 +94,29 @@ def test_kafka_records_map_to_messages_and_back(spark):
 def test_filtering_decoded_messages_parses_them_once(spark, awkward):
     decoded = json_decode(table(spark, awkward, "sensor_messages")).where("device_id IS NOT NULL AND temp > 1")
     assert decoded.select(*SENSORS)._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_keys_are_profiled_by_their_last_value_and_its_type(spark):
+    # Odd payloads, made up for the test.
+    payloads = [
+        rb'{"t\u0065mp": "1", "temp": NaN, "": null, "a\"b": "x\\", "Temp ": [1], "o": {"co": "\""}, "light": false}',
+        b'{"temp": -Infinity, "device_id": 7, "long": "' + b"\\n" * 20_000 + b'"}',
+        b"{ }",
+        b'{"temp": "true"}',
+        b'{"temp": 1} x',
+        None,
+    ]
+    messages = small_table(spark, zip(payloads), "payload binary").selectExpr("*", "timestamp_seconds(-1) AS broker_ts")
+    found = key_profile(messages).selectExpr("string(day)", "key_name", "value_type", "share", "in_schema")
+    expected = [
+        ("temp", "number", 0.5, True),
+        ("temp", "string", 0.25, True),
+        ("", "null", 0.25, False),
+        ('a"b', "string", 0.25, False),
+        ("Temp ", "array", 0.25, False),
+        ("o", "object", 0.25, False),
+        ("light", "boolean", 0.25, True),
+        ("device_id", "number", 0.25, True),
+        ("long", "string", 0.25, False),
+    ]
+    assert_rows(found.collect(), [("1969-12-31", *row) for row in expected])

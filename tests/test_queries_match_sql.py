@@ -18,7 +18,9 @@ DELICATE_WHEN_EMPTY = [
     "compare_stored_models",
     "count_recent_anomalies",
     "fit_clipped_scaler",
+    "measure_detection_delay",
     "profile_clusters",
+    "profile_message_keys",
     "refresh_monitor",
     "repair_history_from_serving",
     "score_message_stream",

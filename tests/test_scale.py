@@ -1,25 +1,42 @@
 """What keeps the jobs fast on a cluster: hot keys are divided, and plans have the intended shape."""
 
 import re
+from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gaugewatch.frames import small_table
+from gaugewatch.frames import materialise, small_table
+from gaugewatch.functions.times import micros
 from gaugewatch.jobs.publish import upload_messages
-from gaugewatch.operators.device_models import Fleet, join_models
+from gaugewatch.operators import cooldown
+from gaugewatch.operators.device_models import join_models
 from gaugewatch.operators.incidents import score_trend
+from gaugewatch.operators.messages import first_sends, payload_bursts
 from gaugewatch.operators.ordering import SLICE, with_position, with_running_total, with_slice
 from gaugewatch.operators.uploads import upload_readings
 from gaugewatch.plans import catalog
 from gaugewatch.plans.tables import PRESENT, stored_model, stored_models, table
 from gaugewatch.streaming.scorer import stream_score, stream_score_switching
+from tests.compare import assert_rows
 
 # The JVM interprets a method with more bytecode than this, some twenty times slower.
 JIT_LIMIT = 8000
 
 
+@pytest.fixture(scope="module")
+def unmerged(spark):
+    """A session that shuffles and keeps its partitions, as it would for large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -44,9 +61,7 @@ def test_running_total_equals_a_plain_window(spark):
     assert sorted(running.select("id", "sum", "sum_total").collect()) == sorted(expected.collect())
 
 
-def test_places_run_across_partitions(spark):
-    unmerged = spark.newSession()
-    unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_places_run_across_partitions(unmerged):
     rows = unmerged.range(3000).selectExpr("id", "id % 3 AS n")
     ranked = with_position(rows, [F.desc("n"), "id"], "place")
     assert largest_share(ranked, F.spark_partition_id()) < 0.3
@@ -72,12 +87,51 @@ def test_one_huge_upload_is_parsed_by_many_tasks(spark):
     assert largest_share(readings, F.spark_partition_id()) < 0.3
 
 
-def test_beyond_the_broadcast_limit_only_busy_devices_are_broadcast(spark):
-    readings = spark.range(3000).selectExpr("string(if(id < 1000, 0, id)) AS device_id")
-    models = readings.groupBy("device_id").agg(F.count("*").alias("n_readings"))
-    joined = join_models(readings, models, Fleet.of(models), limit=10)
-    assert joined.count() == 3000
-    assert "SortMergeJoin" in plan_of(joined)
+def test_beyond_the_broadcast_limit_null_unknown_and_busy_devices_are_divided(unmerged):
+    device = "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 'new' WHEN 2 THEN '0' ELSE string(id % 100) END"
+    readings = unmerged.range(8000).selectExpr("id", f"{device} AS device_id")
+    models = unmerged.range(100).selectExpr("string(id) AS device_id", "id AS model")
+    joined = materialise(join_models(readings, models, 100, limit=10))
+    assert_rows(joined.select("id", "model").collect(), [(n, [None, None, 0, n % 100][n % 4]) for n in range(8000)])
+    for ids in ("device_id IS NULL", "device_id = 'new'", "device_id = '0'"):
+        assert largest_share(joined.where(ids), F.spark_partition_id()) < 0.3
+
+
+def notified_by_hand(times: list[int], wait: int) -> list[tuple]:
+    found, last, held = [], None, 0
+    for seq, at in enumerate(times):
+        if last is None or at >= last + wait:
+            found.append((seq, at, held))
+            last, held = at, 0
+        else:
+            held += 1
+    return found
+
+
+@pytest.mark.parametrize("wait", [timedelta(seconds=7), timedelta(milliseconds=1500)])
+def test_a_device_with_a_new_microsecond_in_every_row_reaches_its_task_as_few_cells(spark, monkeypatch, wait):
+    random = np.random.default_rng(6)
+    times = np.cumsum(random.integers(1, 300, 200_000)) - 9_000_000 - (random.random(200_000) < 0.1) * 2_000_000
+    rows = spark.createDataFrame(pa.table({"seq": np.arange(len(times)), "at": times}))
+    served = rows.selectExpr("seq", "'hot' AS device_id", "'ANOMALY' AS status", "'co' AS cause", "timestamp_micros(at) AS timestamp")
+    sizes, time_cells = [], cooldown.time_cells
+    monkeypatch.setattr(cooldown, "time_cells", lambda rows: sizes.append(time_cells(rows).count()) or time_cells(rows))
+    decided = cooldown.decide_notifications(served, small_table(spark, [], cooldown.WAIT_SCHEMA), cooldown=wait)
+    expected = notified_by_hand(times.tolist(), micros(wait))
+    found = cooldown.notifications(decided).selectExpr("seq", "unix_micros(timestamp)", "n_suppressed_before")
+    assert sorted(found.collect()) == expected
+    assert cooldown.remaining_waits(decided).first().n_suppressed == len(times) - 1 - expected[-1][0]
+    assert max(sizes) < len(times) / 20
+
+
+def test_a_payload_that_is_sent_all_the_time_is_chained_by_many_tasks(unmerged):
+    # Pauses of 10 seconds continue a chain, and the one in 500 of 11 seconds breaks it.
+    sent = "timestamp_seconds(10 * id + id div 500) AS broker_ts"
+    messages = unmerged.range(40_000).selectExpr("0L AS partition_id", "id AS msg_offset", sent, "binary(NULL) AS payload")
+    bursts = payload_bursts(messages)
+    chains = first_sends(bursts).select("msg_offset", "n_copies")
+    assert sorted(chains.collect()) == [(first, 500) for first in range(0, 40_000, 500)]
+    assert re.search(r"Exchange hashpartitioning\(digest#\d+, slice_start#", plan_of(first_sends(materialise(bursts))))
 
 
 @pytest.mark.parametrize(

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from gaugewatch.functions.sql import named
-from gaugewatch.llm.arrays import ROW_BYTES, TEXT, bytes_of, cut, places_within, small_batches
-from gaugewatch.llm.spans import SPAN_SLICE_BYTES, Memo, load_tokenizer, spans_of
+from gaugewatch.llm.arrays import ROW_BYTES, TEXT, bytes_of, counted_before, cut, places_within, slices, small_batches
+from gaugewatch.llm.spans import BATCH_BYTES, Part, load_tokenizer, spans_of
 from gaugewatch.schema import SEED
 
 SEQUENCE_LENGTH = 2048
@@ -26,7 +26,8 @@ END_ID = 1
 GROUP_BYTES = 4 << 20
 
 _ID = np.dtype("<u4")
-_ENCODE_SPANS = 10_000
+_WORD = r"^[ \n]\pL+$"
+_ENCODE_BYTES = 32 << 10
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -54,30 +55,48 @@ def first_fit(sizes: Sequence[int], capacity: int) -> list[tuple[int, int]]:
     return list(map(Bins(len(sizes), capacity).place, sizes))
 
 
-def _span_encoder(tokenizer: Tokenizer) -> Memo:
-    # A task has one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+def _encode_each(tokenizer: Tokenizer, spans: pa.Array) -> pa.Array:
+    found = tokenizer.encode(spans.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+    counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(spans))
+    return cut(np.array(found.ids, _ID), counted_before(counts) * _ID.itemsize, pa.binary())
 
-    def encode(spans: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(spans), _ENCODE_SPANS):
-            for found in tokenizer.encode_batch_fast(spans[first : first + _ENCODE_SPANS], add_special_tokens=False):
-                yield np.array(found.ids, _ID).tobytes()
 
-    return Memo(encode)
+def _encode_words(tokenizer: Tokenizer, ends_word: np.ndarray, words: pa.Array) -> pa.Array:
+    """Encode words as one text and part them at the tokens that end a word, which is twice as fast as one by one."""
+    (found,) = tokenizer.encode_batch_fast([bytes_of(words)[0].tobytes().decode()], add_special_tokens=False)
+    ids = np.array(found.ids, _ID)
+    ends = np.flatnonzero(ends_word[ids]) + 1
+    if len(ends) != len(words):
+        return _encode_each(tokenizer, words)
+    return cut(ids, np.append(0, ends) * _ID.itemsize, pa.binary())
 
 
-def _pieces(batch: pa.RecordBatch, encode: Memo, capacity: int, end_id: int) -> pa.RecordBatch:
-    """Each document's ids and its end id, cut into full sequences and a remainder."""
-    spans, span_bounds = spans_of(batch["text"])
-    data, byte_bounds = bytes_of(pa.array(encode(spans.dictionary), pa.binary()).take(spans.indices))
-    bounds = byte_bounds[span_bounds] // _ID.itemsize
-    ids = np.insert(data.view(_ID), bounds[1:], end_id)
-    totals = np.diff(bounds) + 1
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Whether each id ends a word; None if the vocabulary does not mark that."""
+    if not (suffix := getattr(tokenizer.model, "end_of_word_suffix", None)):
+        return None
+    vocabulary = tokenizer.get_vocab()
+    return np.isin(np.arange(max(vocabulary.values()) + 1), [n for token, n in vocabulary.items() if token.endswith(suffix)])
+
+
+def _encode(tokenizer: Tokenizer, ends_word: np.ndarray | None, spans: pa.Array) -> pa.Array:
+    """The ids of each span, as bytes."""
+    is_word = pc.match_substring_regex(spans, _WORD).to_numpy(zero_copy_only=False) & (ends_word is not None)
+    others, words = spans.filter(~is_word), spans.filter(is_word)
+    encoded = [_encode_each(tokenizer, others[rows]) for rows in slices(others, _ENCODE_BYTES)]
+    encoded += [_encode_words(tokenizer, ends_word, words[rows]) for rows in slices(words, _ENCODE_BYTES)]
+    return pa.concat_arrays(encoded).take(np.where(is_word, len(others) + is_word.cumsum(), (~is_word).cumsum()) - 1)
+
+
+def _pieces(batch: pa.RecordBatch, span_ids: pa.Array, part: Part, capacity: int) -> pa.RecordBatch:
+    """Each document's ids, cut into full sequences and a remainder. The last of ``span_ids`` is the end id."""
+    data, byte_bounds = bytes_of(span_ids.take(np.insert(part.codes, part.bounds[1:], len(span_ids) - 1)))
+    totals = np.diff(byte_bounds[part.bounds + np.arange(len(part.bounds))]) // _ID.itemsize
     counts = -(-totals // capacity)
     owners, starts = np.repeat(np.arange(len(batch)), counts), places_within(counts) * capacity
     lengths = np.minimum(totals[owners] - starts, capacity)
     columns = {"start": starts, "length": lengths, "doc_tokens": totals[owners]}
-    columns["ids"] = cut(ids, np.cumsum([0, *lengths]) * _ID.itemsize, pa.binary())
+    columns["ids"] = cut(data, counted_before(lengths) * _ID.itemsize, pa.binary())
     return pa.record_batch({"doc_id": batch["doc_id"].take(owners), **columns, "group": batch["group"].take(owners)})
 
 
@@ -100,13 +119,19 @@ def pack(
     """
     if sequence_length < 1 or group_bytes < 1:
         raise ValueError("sequence_length and group_bytes must be positive")
-    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
+    tokenizer = load_tokenizer(tokenizer_file)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((tokenizer, _word_ends(tokenizer)))
     (size,) = docs.selectExpr(f"coalesce(sum(coalesce(octet_length(text), 0) + {ROW_BYTES}), 0)").first()
     group = f"pmod(xxhash64({int(seed)}L, doc_id, text), {max(1, math.ceil(size / group_bytes))}L)"
 
     def to_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _span_encoder(tokenizer.value)
-        return (_pieces(batch, encode, sequence_length, end_id) for batch in small_batches(batches, SPAN_SLICE_BYTES))
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        end = pa.array([np.array(end_id, _ID).tobytes()])
+        for batch in small_batches(batches, BATCH_BYTES):
+            distinct, parts = spans_of(batch["text"])
+            span_ids = pa.concat_arrays([_encode(*vocabulary.value, distinct), end])
+            yield from (_pieces(batch[part.rows], span_ids, part, sequence_length) for part in parts)
 
     def place(pieces: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]

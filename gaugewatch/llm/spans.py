@@ -1,55 +1,61 @@
 """Tokenize each distinct stretch of text once.
 
-Texts are cut where white space begins, which no token crosses. Most of the resulting spans recur, so a task
-remembers what it has worked out for them.
+Texts are cut where white space begins and between a word and its punctuation, which no token crosses. In a batch
+of some tens of megabytes, about one of the resulting spans in fourteen is new.
 """
 
 import os
-from collections.abc import Callable, Iterable
+import string
+from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from gaugewatch.llm.arrays import bytes_of, cut
+from gaugewatch.llm.arrays import bytes_of, cut, slices
 
-# Larger slices hold more repeats of each span.
-SPAN_SLICE_BYTES = 4 << 20
+# The text that shares one table of distinct spans.
+BATCH_BYTES = 48 << 20
 
-_MEMO_BYTES = 96 << 20
-_ENTRY_BYTES = 160
-_PROBE = "It's  a\tprobe,\n\n of 12 3 naïve cuts \n: É   x  y 'll  "
+_PROBE = "It's  a\tprobe,\n\n of 12 3 naïve cuts. And!! so#\n: É   x  y 'll  "
+_IS_GAP, _IS_LETTER, _IS_PUNCTUATION = (
+    np.isin(np.arange(256), list(characters.encode())) for characters in (" \n", string.ascii_letters, "!#$%&*,.:;?")
+)
 
 
-def spans_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts' spans end to end, and the bounds between the spans of one text and the next."""
+class Part(NamedTuple):
+    """Some ``rows`` of a batch: their spans as positions among the distinct ones, and the bounds between texts."""
+
+    rows: slice
+    codes: np.ndarray
+    bounds: np.ndarray
+
+
+def _cut_up(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, text_bounds = bytes_of(texts)
-    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    at = np.flatnonzero((_IS_GAP | _IS_PUNCTUATION).take(data))
     padded = np.concatenate([np.zeros(3, np.uint8), data])
-    last, second_last, third_last = padded[gaps + 2], padded[gaps + 1], padded[gaps]
+    last, second_last, third_last = padded[2:][at], padded[1:][at], padded[at]
     # In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3. No cut is made after such characters.
     after_ink = (last > ord(" ")) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[gaps[after_ink]] = is_bound[text_bounds] = True
+    is_bound[at] = _IS_LETTER.take(last) | (after_ink & _IS_GAP.take(data[at]))
+    is_bound[text_bounds] = True
     bounds = np.flatnonzero(is_bound)
-    return cut(data, bounds, pa.string()).dictionary_encode(), np.searchsorted(bounds, text_bounds)
-
-
-class Memo:
-    """The results of a function of many spans. It starts afresh when it is full, which changes no result."""
+    return cut(data, bounds, pa.string()), np.searchsorted(bounds, text_bounds)
 
-    def __init__(self, compute: Callable[[list[str]], Iterable]) -> None:
-        self._compute, self._known, self._size = compute, {}, 0
 
-    def __call__(self, distinct: pa.Array) -> list:
-        if self._size > _MEMO_BYTES:
-            self._known, self._size = {}, 0
-        spans, known = distinct.to_numpy(zero_copy_only=False).tolist(), self._known
-        new = [span for span in spans if span not in known]
-        known.update(zip(new, self._compute(new)))
-        self._size += _ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
-        return list(map(known.__getitem__, spans))
+def spans_of(texts: pa.Array) -> tuple[pa.Array, Iterator[Part]]:
+    """The distinct spans of the texts, and the texts in terms of them, a small part at a time."""
+    ranges = slices(texts)
+    spans, bounds = zip(*(_cut_up(texts[rows]) for rows in ranges))
+    encoded = pa.chunked_array([pa.array([""]), *spans]).dictionary_encode()
+    codes = pa.chunked_array([chunk.indices for chunk in encoded.chunks])
+    firsts = np.cumsum([1, *map(len, spans)]).tolist()
+    parts = (Part(rows, codes[first : first + own[-1]].to_numpy(), own) for rows, first, own in zip(ranges, firsts, bounds))
+    return encoded.chunks[0].dictionary, parts
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -62,10 +68,10 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    parts = [tokenizer.encode(span, add_special_tokens=False) for span in spans_of(pa.array([_PROBE]))[0].to_pylist()]
     added = tokenizer.get_added_tokens_decoder().values()
-    if [token for part in parts for token in part.ids] != tokenizer.encode(_PROBE, add_special_tokens=False).ids or any(
-        token.rstrip or any(map(str.isspace, token.content)) for token in added
-    ):
-        raise ValueError(f"the tokens of {path} cross the start of white space")
+    whole, *parts = (
+        tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *_cut_up(pa.array([_PROBE]))[0].to_pylist()]
+    )
+    if whole != sum(parts, []) or any(token.rstrip or len(_cut_up(pa.array([token.content]))[0]) > 1 for token in added):
+        raise ValueError(f"the tokens of {path} reach across white space or punctuation")
     return tokenizer

@@ -6,7 +6,7 @@ without any merging, and only the others go through the BPE model.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugewatch.llm.arrays import TEXT, counted_before, slices
-from gaugewatch.llm.spans import SPAN_SLICE_BYTES, Memo, load_tokenizer, spans_of
+from gaugewatch.llm.spans import BATCH_BYTES, load_tokenizer, spans_of
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -24,8 +24,8 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(string for string in vocabulary if len(tokenizer.model.tokenize(string)) == 1)
 
 
-def span_counter(tokenizer: Tokenizer, whole: frozenset[str]) -> Memo:
-    """Counts the tokens of spans, merging only the pre-tokens that are not in ``whole``."""
+def span_counter(tokenizer: Tokenizer, whole: frozenset[str]) -> Callable[[str], int]:
+    """Counts the tokens of a span, merging only the pre-tokens that are not in ``whole``."""
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     has_added = re.compile("|".join(map(re.escape, added)) or "(?!)").search
     normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
@@ -37,7 +37,7 @@ def span_counter(tokenizer: Tokenizer, whole: frozenset[str]) -> Memo:
             return len(tokenizer.encode(span, add_special_tokens=False))
         return sum(1 if piece in whole else len(merge(piece)) for piece, _ in pre_tokenize(normal))
 
-    return Memo(lambda spans: map(count, spans))
+    return count
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -54,9 +54,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         count = span_counter(*shared.value)
         for texts in batches:
-            for rows in slices(texts, SPAN_SLICE_BYTES):
-                spans, bounds = spans_of(texts[rows])
-                counts = np.array(count(spans.dictionary), np.int64)[spans.indices.to_numpy()]
-                yield pa.array(np.diff(counted_before(counts)[bounds]))
+            for rows in slices(texts, BATCH_BYTES):
+                distinct, parts = spans_of(texts[rows])
+                counts = np.fromiter(map(count, distinct.to_numpy(zero_copy_only=False)), np.int64, len(distinct))
+                for part in parts:
+                    yield pa.array(np.diff(counted_before(counts[part.codes])[part.bounds]))
 
     return docs.withColumn("n_tokens", n_tokens(F.expr(TEXT)))

@@ -7,9 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The text as tasks receive it: never null, and with U+FFFD for bytes that are not UTF-8.
-TEXT = "coalesce(make_valid_utf8(text), '')"
-
 # Working arrays are some tens of times as large as their text, so a task takes this much at a time.
 SLICE_BYTES = 1 << 20
 ROW_BYTES = 64

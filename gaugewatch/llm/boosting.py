@@ -14,7 +14,7 @@ _MIN_LEAF_ROWS = 3
 
 @dataclass(frozen=True)
 class Forest:
-    """The nodes of all trees. A row goes to ``left`` if its ``feature`` is at most ``threshold``, else to the next node.
+    """All trees' nodes. A row goes to ``left`` if its ``feature`` is at most ``threshold``, else to the one after.
 
     A leaf is its own ``left`` under an infinite threshold, so every tree can be walked for ``depth`` steps.
     """
@@ -72,7 +72,12 @@ def _best_split(
 
 
 def fit_forest(
-    rows: np.ndarray, labels: np.ndarray, directions: Sequence[int], n_trees: int = 60, depth: int = 3, rate: float = 0.2
+    rows: np.ndarray,
+    labels: np.ndarray,
+    directions: Sequence[int],
+    n_trees: int = 60,
+    depth: int = 3,
+    rate: float = 0.2,
 ) -> Forest:
     """Boost on the logistic loss. The prediction never falls with a feature of direction 1 or rises with one of -1.
 
@@ -93,7 +98,8 @@ def fit_forest(
             if level < depth and (split := _best_split(*sample, signs, (floor, ceiling))):
                 feature, last, middle = split
                 nodes.append((feature, cuts[feature][last], roots[-1] + len(waiting), 0.0))
-                sides = [(floor, middle), (middle, ceiling)][:: signs[feature]] if signs[feature] else [(floor, ceiling)] * 2
+                below, above, free = (floor, middle), (middle, ceiling), (floor, ceiling)
+                sides = {1: (below, above), -1: (above, below), 0: (free, free)}[signs[feature]]
                 goes_left = bins[members, feature] <= last
                 waiting += [(members[goes_left], level + 1, sides[0]), (members[~goes_left], level + 1, sides[1])]
             else:

@@ -13,7 +13,9 @@ def _oriented(links: DataFrame, a: str, b: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least of it and its neighbours."""
-    both = edges.selectExpr("inline(array(struct(node AS centre, root AS other), struct(root AS centre, node AS other)))")
+    both = edges.selectExpr(
+        "inline(array(struct(node AS centre, root AS other), struct(root AS centre, node AS other)))"
+    )
     around = with_group_totals(both, "centre", "other", least=("min", "least(centre, other)"))
     return _oriented(around.where("other > centre"), "other", "least")
 

@@ -7,15 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugewatch.llm.arrays import small_batches
+from gaugewatch.session import parallelism
 
-# The buckets are added up in this many stripes, so that no task receives every task's counts whole.
-_STRIPES = 128
+# The buckets are added up in stripes, one for each task of the session but within these bounds, so that no task
+# receives every task's counts whole.
+_STRIPES = (128, 8192)
 _SCHEMA = "stripe int, buckets array<int>, counts array<bigint>"
 
 
-def _striped(totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _striped(totals: np.ndarray, n_stripes: int) -> Iterator[pa.RecordBatch]:
     used = np.flatnonzero(totals)
-    stripes, firsts = np.unique(used * _STRIPES // len(totals), return_index=True)
+    stripes, firsts = np.unique(used * n_stripes // len(totals), return_index=True)
     bounds = np.append(firsts, len(used)).astype(np.int32)
     buckets, counts = (pa.ListArray.from_arrays(bounds, values) for values in (used.astype(np.int32), totals[used]))
     yield pa.record_batch({"stripe": stripes.astype(np.int32), "buckets": buckets, "counts": counts})
@@ -33,15 +35,16 @@ def count_buckets(docs: DataFrame, buckets_of: Callable[[pa.RecordBatch], np.nda
 
     Tasks count before they shuffle, so a frequent bucket costs no more than a rare one.
     """
+    n_stripes = int(np.clip(parallelism(docs.sparkSession), *_STRIPES))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size, np.int64)
         for batch in small_batches(batches):
             np.add.at(totals, buckets_of(batch), 1)
-        return _striped(totals)
+        return _striped(totals, n_stripes)
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _striped(_added(batches, size))
+        return _striped(_added(batches, size), n_stripes)
 
     stripes = docs.mapInArrow(count, _SCHEMA).repartition("stripe").mapInArrow(add, _SCHEMA)
     return _added(stripes.toArrow().to_batches(), size)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugewatch.frames import materialise
 from gaugewatch.functions.sql import ident, named
-from gaugewatch.llm.arrays import TEXT
+from gaugewatch.llm.expressions import TEXT
 
 MAX_EXAMPLES = 30_000
 

@@ -29,7 +29,11 @@ _NAMES = {
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
 }
 
-_STATEMENTS = ("This work is licensed under the {}.", "Released under the {}.", "Distributed under the terms of the {}.")
+_STATEMENTS = (
+    "This work is licensed under the {}.",
+    "Released under the {}.",
+    "Distributed under the terms of the {}.",
+)
 
 # The operative paragraphs of the licences and of the headers that they recommend, in their public wording.
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {} as
@@ -59,7 +63,12 @@ _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Pu
 MPL was not distributed with this file, You can obtain one at"""
 
 TEMPLATES = (
-    *(Template(licence, form.format(name)) for licence, names in _NAMES.items() for name in names for form in _STATEMENTS),
+    *(
+        Template(licence, form.format(name))
+        for licence, names in _NAMES.items()
+        for name in names
+        for form in _STATEMENTS
+    ),
     *(Template(licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
     Template("AGPL-3.0", _GNU_HEADER.format("GNU Affero General Public License", 3)),
     Template("Apache-2.0", _APACHE_HEADER),

@@ -52,7 +52,9 @@ def index_templates(templates: Sequence[Template], threshold: float) -> Template
         total, remaining = sum(n * idf[term] ** 2 for term, n in terms.items()), 1.0
         for term in sorted(terms, key=lambda term: (-idf[term], -len(term), term)):
             share = terms[term] * idf[term] ** 2 / total
-            postings.append({"term": term, "template": number, "licence": template.licence, "weight": idf[term] * share**0.5})
+            postings.append(
+                {"term": term, "template": number, "licence": template.licence, "weight": idf[term] * share**0.5}
+            )
             if remaining >= threshold**2 - 1e-9:
                 key_terms.add(term)
             remaining -= share
@@ -79,7 +81,9 @@ def _candidate_passages(files: DataFrame, index: TemplateIndex, threshold: float
     return known.where(f"{mostly_known} AND {has_key}").select("path", *bags).distinct()
 
 
-def match_licences(files: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
+def match_licences(
+    files: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = THRESHOLD
+) -> DataFrame:
     """``path, licence, similarity`` for the files with a passage whose cosine to a template reaches ``threshold``.
 
     Each passage takes its closest template. Of a file's passages, a licence goes before a mere reservation of
@@ -87,13 +91,12 @@ def match_licences(files: DataFrame, templates: Sequence[Template] = TEMPLATES,
     """
     index = index_templates(templates, threshold)
     squares = f"map({', '.join(f'{text(term)}, {double(idf**2)}' for term, idf in index.idf.items())})"
-    norm = f"sqrt(aggregate(known, n_unknown * {double(index.unseen_idf**2)}, (total, term) -> total + {squares}[term]))"
+    unknown = f"n_unknown * {double(index.unseen_idf**2)}"
+    norm = f"sqrt(aggregate(known, {unknown}, (total, term) -> total + {squares}[term]))"
+    entry = struct(term="t", x="sqrt(size(filter(known, k -> k = t))) / norm")
     passages = _candidate_passages(files, index, threshold)
-    sparse = compute_once(passages, {"passage": "xxhash64(known, n_unknown)", "norm": norm}).selectExpr(
-        "path",
-        "passage",
-        "inline(transform(array_distinct(known), t -> struct(t AS term, sqrt(size(filter(known, k -> k = t))) / norm AS x)))",
-    )
+    measured = compute_once(passages, {"passage": "xxhash64(known, n_unknown)", "norm": norm})
+    sparse = measured.selectExpr("path", "passage", f"inline(transform(array_distinct(known), t -> {entry}))")
     products = sparse.join(F.broadcast(_postings(files.sparkSession, index)), "term")
     cosines = products.groupBy("path", "passage", "template", "licence").agg(
         *named(similarity="least(round(sum(x * weight), 9), 1D)", n_shared="count(*)")
@@ -101,7 +104,8 @@ def match_licences(files: DataFrame, templates: Sequence[Template] = TEMPLATES,
     close = cosines.where(f"similarity >= {double(threshold)} AND n_shared >= {MIN_SHARED_TERMS}")
     closest = close.groupBy("path", "passage").agg(*named(best="max(struct(similarity, n_shared, licence))"))
     rank = struct(grants=f"best.licence != {text(RESERVED)}", terms="best.n_shared * best.similarity", best="best")
-    return closest.groupBy("path").agg(*named(best=f"max({rank}).best")).select("path", "best.licence", "best.similarity")
+    chosen = closest.groupBy("path").agg(*named(best=f"max({rank}).best"))
+    return chosen.select("path", "best.licence", "best.similarity")
 
 
 def _directory(path: str) -> str:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from gaugewatch.frames import materialise
 from gaugewatch.functions.draws import uniform
-from gaugewatch.functions.sql import double, doubles, named, over, text, with_columns
+from gaugewatch.functions.sql import double, doubles, named, over, with_columns
+from gaugewatch.llm.expressions import word_count
 from gaugewatch.operators.joins import BROADCAST_BYTES, join_on, look_up
 from gaugewatch.operators.ordering import with_position
 from gaugewatch.schema import SEED
 from gaugewatch.session import parallelism
 
-WORD = r"[^\x20\x09-\x0D]+"
 BUDGET = 1.5
 MAX_EPOCHS = 2.0
 
@@ -43,7 +43,7 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def fill_targets(sources: DataFrame, budget: float = BUDGET, max_epochs: float = MAX_EPOCHS) -> DataFrame:
-    """Add ``target`` to ``source_size, weight``: a share of ``budget`` times all sizes, at most ``max_epochs`` own sizes.
+    """Add ``target``: by ``weight`` a share of ``budget`` times all sizes, up to ``max_epochs`` of ``source_size``.
 
     Each step clamps the sources that are over their cap and shares the rest among the others, until a step
     clamps no more. A step is one aggregate, so the sources are never collected. If the caps cannot hold the
@@ -94,7 +94,7 @@ def plan_mix(
     """
     if not (0 <= budget < math.inf and 0 <= max_epochs < math.inf):
         raise ValueError("budget and max_epochs must be finite and not negative")
-    size = f"bigint(coalesce(regexp_count(text, {text(WORD)}), 0))"
+    size = f"bigint(coalesce({word_count('text')}, 0))"
     sizes = materialise(docs.select("doc_id", "source", *named(size=size, draw=_draw(seed))))
     usable = weights.groupBy("source").agg(*named(weight="sum(greatest(nanvl(double(weight), 0D), 0D))"))
     weighed = join_on(sizes.groupBy("source").agg(*named(source_size="sum(size)")), usable, ["source"], "left")

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from gaugewatch.frames import materialise
 from gaugewatch.functions.sql import named, over, with_columns
 from gaugewatch.llm import weighted_minhash as minhash
-from gaugewatch.llm.arrays import TEXT, bytes_of, cut, small_batches
+from gaugewatch.llm.arrays import bytes_of, cut, small_batches
 from gaugewatch.llm.components import connected_components
 from gaugewatch.llm.counting import count_buckets
+from gaugewatch.llm.expressions import TEXT
 from gaugewatch.operators.joins import join_on, look_up, with_group_totals
 from gaugewatch.schema import SEED
 
@@ -37,8 +38,8 @@ class Settings:
     """A pair at the default threshold shares one of the default bands with probability 0.998.
 
     ``smoothing`` is a share of the corpus that is added to every document frequency. Boilerplate in a tenth of
-    the corpus weighs less than half as much as a rare shingle, but a family of near copies does not discount
-    its own text merely by being numerous. ``block_bytes`` is the text on each side of a tile.
+    the corpus weighs half as much as a rare shingle, but a family of near copies does not discount
+    its own text merely by being numerous. Each side of a tile holds about ``block_bytes`` of shingles.
     """
 
     threshold: float = 0.8
@@ -64,7 +65,8 @@ def _split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame
     """The documents whose ``doc_id`` may be among ``ids``, and those whose id surely is not.
 
     The ids are hashed to at most two million slots, so these can be broadcast however many ids there are.
-    An exact join then shuffles only the texts of the first part.
+    An exact join then shuffles only the texts of the first part. That spares a shuffle of the corpus while the
+    ids are few; with many millions, all documents are in the first part.
     """
     slot = f"pmod(xxhash64(doc_id), {_ID_SLOTS})"
     taken = F.broadcast(ids.selectExpr(f"{slot} AS _id_slot").distinct())
@@ -104,7 +106,9 @@ def _buckets(texts: DataFrame, idf: Broadcast, settings: Settings) -> DataFrame:
             samples = sampler.sample(minhash.tf_idf(batch["text"], settings.shingle_words, idf.value))
             keys = minhash.band_keys(samples, settings.n_bands)
             bounds = np.arange(len(batch) + 1, dtype=np.int32) * settings.n_bands
-            yield pa.record_batch({"doc_id": batch["doc_id"], "buckets": pa.ListArray.from_arrays(bounds, keys.ravel())})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "buckets": pa.ListArray.from_arrays(bounds, keys.ravel())}
+            )
 
     signed = materialise(texts.mapInArrow(sign, "doc_id bigint, buckets array<bigint>"))
     return signed.selectExpr("doc_id", "explode(buckets) AS bucket")
@@ -130,7 +134,7 @@ def _vectors(texts: DataFrame, ids: DataFrame, idf: Broadcast, settings: Setting
             packed = [cut(values, bounds * values.itemsize, pa.binary()) for values in (shingles, weights)]
             yield pa.record_batch([batch["doc_id"], *packed], ["doc_id", "shingles", "weights"])
 
-    wanted, _ = _split_by_ids(texts, ids)
+    wanted = _split_by_ids(texts, ids)[0].join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
     return materialise(wanted.mapInArrow(weigh, "doc_id bigint, shingles binary, weights binary"))
 
 
@@ -166,7 +170,9 @@ def _blocks(total: str, settings: Settings) -> str:
 
 def _links_to_pivots(neighbours: DataFrame, vectors: DataFrame, settings: Settings) -> DataFrame:
     blocks = _blocks("all_bytes", settings)
-    others = neighbours.select("pivot", "doc_id", *named(is_probe="false", tiles=f"array(pmod(xxhash64(doc_id), {blocks}))"))
+    others = neighbours.select(
+        "pivot", "doc_id", *named(is_probe="false", tiles=f"array(pmod(xxhash64(doc_id), {blocks}))")
+    )
     pivots = neighbours.select("pivot", "all_bytes").distinct()
     probes = pivots.select("pivot", *named(doc_id="pivot", is_probe="true", tiles=f"sequence(0L, {blocks} - 1)"))
     return _compare(others.unionByName(probes), vectors, settings.threshold)
@@ -225,13 +231,14 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     """One row of each class, that with the least id, with its columns unchanged.
 
     Of repeated rows, one stays. Texts that only have null ids are not compared, and one row of each stays.
-    Documents that are alone in their class are not shuffled.
     """
     classed = _classed(find_near_duplicates(docs, settings))
-    doubts = materialise(classed.where("n_copies > 1 OR NOT doc_id <=> class_id").select("doc_id", "digest", "class_id"))
-    rows = docs.select(*named(doc_id="bigint(doc_id)", document="struct(*)"))
+    doubts = materialise(
+        classed.where("n_copies > 1 OR NOT doc_id <=> class_id").select("doc_id", "digest", "class_id")
+    )
+    rows = docs.select(*named(doc_id="bigint(doc_id)", text="text", document="struct(*)"))
     doubtful, alone = _split_by_ids(rows, doubts)
-    digested = with_columns(doubtful, {"digest": _DIGEST.replace("text", "document.text")})
+    digested = with_columns(doubtful, {"digest": _DIGEST})
     staying = join_on(digested, doubts.where("NOT doc_id <=> class_id"), ["doc_id", "digest"], "left_anti")
     firsts = with_columns(staying, {"place": f"row_number() {over(['doc_id', 'digest'], ['to_json(document)'])}"})
     return alone.select("document.*").union(firsts.where("place = 1").select("document.*"))

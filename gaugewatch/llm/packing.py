@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from gaugewatch.functions.sql import named
-from gaugewatch.llm.arrays import ROW_BYTES, TEXT, bytes_of, counted_before, cut, places_within, slices, small_batches
+from gaugewatch.llm.arrays import ROW_BYTES, bytes_of, counted_before, cut, places_within, slices, small_batches
+from gaugewatch.llm.expressions import TEXT
 from gaugewatch.llm.spans import BATCH_BYTES, Part, load_tokenizer, spans_of
 from gaugewatch.schema import SEED
 
@@ -76,7 +77,9 @@ def _word_ends(tokenizer: Tokenizer) -> np.ndarray | None:
     if not (suffix := getattr(tokenizer.model, "end_of_word_suffix", None)):
         return None
     vocabulary = tokenizer.get_vocab()
-    return np.isin(np.arange(max(vocabulary.values()) + 1), [n for token, n in vocabulary.items() if token.endswith(suffix)])
+    return np.isin(
+        np.arange(max(vocabulary.values()) + 1), [n for token, n in vocabulary.items() if token.endswith(suffix)]
+    )
 
 
 def _encode(tokenizer: Tokenizer, ends_word: np.ndarray | None, spans: pa.Array) -> pa.Array:
@@ -137,8 +140,8 @@ def pack(
         ties = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]
         ordered = pieces.sort_by([("length", "descending"), *ties])
         bins, offsets = np.array(first_fit(ordered["length"].to_numpy().tolist(), sequence_length), np.int64).T
-        sequence_ids = pc.add(pc.shift_left(ordered["group"], 32), bins)
-        return ordered.drop_columns("group").append_column("sequence_id", sequence_ids).append_column("offset", [offsets])
+        numbered = ordered.append_column("sequence_id", pc.add(pc.shift_left(ordered["group"], 32), bins))
+        return numbered.append_column("offset", [offsets]).drop_columns("group")
 
     dealt = docs.select(*named(doc_id="bigint(doc_id)", text=TEXT, group=group))
     pieces = dealt.mapInArrow(to_pieces, f"{_PIECE}, group bigint")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.functions.sql import ident, named
-from gaugewatch.llm.arrays import TEXT, bytes_of, counted_before, items_of, slices, words_of
+from gaugewatch.llm.arrays import bytes_of, counted_before, items_of, slices, words_of
 from gaugewatch.llm.boosting import Forest, fit_forest
 from gaugewatch.llm.examples import MAX_EXAMPLES, labelled_texts
+from gaugewatch.llm.expressions import TEXT
 from gaugewatch.schema import SEED
 
 MIN_WORDS = 50
@@ -112,7 +113,8 @@ def fit_quality(
                 yield pa.array(list(features(statistics(texts[rows]))), pa.list_(pa.float64()))
 
     examples = labelled_texts(docs, labels, column, max_examples, seed)
-    table = examples.select("label", featurise("text").alias("row"), *named(key="xxhash64(text)")).toArrow().sort_by("key")
+    measured = examples.select("label", featurise("text").alias("row"), *named(key="xxhash64(text)"))
+    table = measured.toArrow().sort_by("key")
     rows = pc.list_flatten(table["row"]).to_numpy().reshape(-1, len(FEATURES))
     return fit_forest(rows, table["label"].to_numpy(), [direction for *_, direction in FEATURES.values()])
 

@@ -117,7 +117,9 @@ def with_shard(docs: DataFrame, slot_map: SlotMap, key: str = "doc_id") -> DataF
     return with_columns(docs, {"virtual_slot": slot, "shard": f"int({_by_slot(slot_map.shards, slot)})"})
 
 
-def shard_documents(docs: DataFrame, map_path: str, n_shards: int, key: str = "doc_id", n_slots: int = SLOTS) -> DataFrame:
+def shard_documents(
+    docs: DataFrame, map_path: str, n_shards: int, key: str = "doc_id", n_slots: int = SLOTS
+) -> DataFrame:
     """Add ``virtual_slot``, ``shard`` and ``position`` (gapless from 0 in the shard), replacing columns of those names.
 
     The map under ``map_path`` is made if there is none, and otherwise rebalanced; a changed map is stored as a new

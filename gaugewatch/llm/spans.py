@@ -54,7 +54,9 @@ def spans_of(texts: pa.Array) -> tuple[pa.Array, Iterator[Part]]:
     encoded = pa.chunked_array([pa.array([""]), *spans]).dictionary_encode()
     codes = pa.chunked_array([chunk.indices for chunk in encoded.chunks])
     firsts = np.cumsum([1, *map(len, spans)]).tolist()
-    parts = (Part(rows, codes[first : first + own[-1]].to_numpy(), own) for rows, first, own in zip(ranges, firsts, bounds))
+    parts = (
+        Part(rows, codes[first : first + own[-1]].to_numpy(), own) for rows, first, own in zip(ranges, firsts, bounds)
+    )
     return encoded.chunks[0].dictionary, parts
 
 
@@ -68,10 +70,14 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    added = tokenizer.get_added_tokens_decoder().values()
-    whole, *parts = (
-        tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *_cut_up(pa.array([_PROBE]))[0].to_pylist()]
-    )
-    if whole != sum(parts, []) or any(token.rstrip or len(_cut_up(pa.array([token.content]))[0]) > 1 for token in added):
+
+    def spans(text: str) -> list[str]:
+        return _cut_up(pa.array([text]))[0].to_pylist()
+
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    cuts_added = any(t.rstrip or len(spans(t.content)) > 1 for t in tokenizer.get_added_tokens_decoder().values())
+    if cuts_added or ids(_PROBE) != [token for span in spans(_PROBE) for token in ids(span)]:
         raise ValueError(f"the tokens of {path} reach across white space or punctuation")
     return tokenizer

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gaugewatch.llm.arrays import TEXT, counted_before, slices
+from gaugewatch.llm.arrays import counted_before, slices
+from gaugewatch.llm.expressions import TEXT
 from gaugewatch.llm.spans import BATCH_BYTES, load_tokenizer, spans_of
 
 

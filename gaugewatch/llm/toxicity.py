@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.functions.sql import double, with_columns
-from gaugewatch.llm.arrays import TEXT, counted_before, items_of, places_within, sigmoid, slices, small_batches
+from gaugewatch.llm.arrays import counted_before, items_of, places_within, sigmoid, slices, small_batches
 from gaugewatch.llm.counting import count_buckets
 from gaugewatch.llm.examples import MAX_EXAMPLES, labelled_texts
+from gaugewatch.llm.expressions import TEXT
 from gaugewatch.schema import SEED
 
 NGRAM_SIZES = (3, 4, 5, 6)

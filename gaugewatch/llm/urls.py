@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from gaugewatch.frames import materialise
 from gaugewatch.functions.sql import compute_once, double, ident, named, struct, text, with_columns
-from gaugewatch.llm.mixing import WORD
+from gaugewatch.llm.expressions import word_count
 from gaugewatch.operators.joins import BROADCAST_BYTES, look_up, with_group_totals
 
 MAX_BAD_SHARE = 0.3
@@ -57,12 +57,14 @@ def _site(host: str) -> str:
 
 
 def label_junk(pages: DataFrame, min_words: int = 50, max_marks_per_word: float = 0.1) -> DataFrame:
-    """``url, bad`` for crawls without reviews: a page is bad if it shows few words or many marks such as ``|`` or ``!``.
+    """``url, bad`` for crawls without reviews: a page is bad if it shows few words or many marks such as ``|``.
 
     A page without HTML has no outcome.
     """
-    visible = compute_once(pages.select("url", "html"), {"shown": f"regexp_replace(html, {text(_MARKUP)}, ' ')"}, ["html"])
-    counts = {"words": f"regexp_count(shown, {text(WORD)})", "marks": "regexp_count(shown, '[#*$%&|!]')"}
+    visible = compute_once(
+        pages.select("url", "html"), {"shown": f"regexp_replace(html, {text(_MARKUP)}, ' ')"}, ["html"]
+    )
+    counts = {"words": word_count("shown"), "marks": "regexp_count(shown, '[#*$%&|!]')"}
     bad = f"words < {int(min_words)} OR marks > {double(max_marks_per_word)} * words"
     return compute_once(visible, counts, ["shown"]).select("url", *named(bad=bad))
 
@@ -72,11 +74,14 @@ def _sites(urls: DataFrame, outcomes: DataFrame, suffixes: Sequence[str]) -> Dat
     seen = urls.selectExpr("url", "boolean(NULL) AS bad").union(outcomes.selectExpr("url", "boolean(bad)"))
     sites = seen.groupBy(*named(site=_site(_HOST))).agg(*named(n="count(bad)", k="count_if(bad)"))
     by_length = sorted({suffix.count(".") + 1 for suffix in suffixes}, reverse=True)
-    listed = "".join(f"WHEN substring_index(site, '.', -{n}) IN ({', '.join(map(text, suffixes))}) THEN {n} " for n in by_length)
+    listed = "".join(
+        f"WHEN substring_index(site, '.', -{n}) IN ({', '.join(map(text, suffixes))}) THEN {n} " for n in by_length
+    )
     # A numeric address is its own domain and suffix.
     labels = f"CASE WHEN site RLIKE {text(r'^[\d.]+$|^\[')} THEN 0 {listed}ELSE 1 END"
     domain, suffix = (f"if(labels = 0, site, substring_index(site, '.', -labels - {more}))" for more in (1, 0))
-    return with_columns(sites, {"labels": labels}).select("site", "n", "k", *named(domain=domain, suffix=suffix, web="''"))
+    above = named(domain=domain, suffix=suffix, web="''")
+    return with_columns(sites, {"labels": labels}).select("site", "n", "k", *above)
 
 
 def prior_strength(sites: DataFrame, child: str, parent: str) -> float:
@@ -86,15 +91,14 @@ def prior_strength(sites: DataFrame, child: str, parent: str) -> float:
     """
     children = sites.where("n > 0").groupBy(*named(child=child, parent=parent)).agg(*named(n="sum(n)", k="sum(k)"))
     sums = named(size="count(*)", n="sum(n)", k="sum(k)", n2="sum(pow(n, 2))", k2="sum(pow(k, 2) / n)")
-    found = children.groupBy("parent").agg(*sums).agg(
-        *named(
-            between="sum(k2 - pow(k, 2) / n)",
-            within="sum(k - k2)",
-            df_between="sum(size - 1)",
-            df_within="sum(n - size)",
-            pages="sum(n - n2 / n)",
-        )
-    ).first()
+    moments = named(
+        between="sum(k2 - pow(k, 2) / n)",
+        within="sum(k - k2)",
+        df_between="sum(size - 1)",
+        df_within="sum(n - size)",
+        pages="sum(n - n2 / n)",
+    )
+    found = children.groupBy("parent").agg(*sums).agg(*moments).first()
     if not found.df_between or not found.df_within:
         return DEFAULT_STRENGTH
     between, within = found.between / found.df_between, found.within / found.df_within
@@ -106,13 +110,16 @@ def prior_strength(sites: DataFrame, child: str, parent: str) -> float:
 
 def _updated(levels: DataFrame, n: str, k: str) -> DataFrame:
     """The beta distribution of ``mean`` and ``strength`` after ``n`` more pages, ``k`` of them bad."""
-    return compute_once(levels, {"_n": n, "_k": k}).selectExpr(
-        "* EXCEPT (mean, strength, _n, _k)", "(strength * mean + _k) / (strength + _n) AS mean", "strength + _n AS strength"
-    )
+    posterior = {"mean": "(strength * mean + _k) / (strength + _n)", "strength": "strength + _n"}
+    return with_columns(compute_once(levels, {"_n": n, "_k": k}), posterior).drop("_n", "_k")
+
 
+def host_reputation(
+    urls: DataFrame, outcomes: DataFrame, suffixes: Sequence[str] = SUFFIXES, z: float = BOUND_Z
+) -> DataFrame:
+    """``site, n, k, bad_share, bad_share_low`` for the hosts of ``urls`` and of ``outcomes``, which is ``url, bad``.
 
-def host_reputation(urls: DataFrame, outcomes: DataFrame, suffixes: Sequence[str] = SUFFIXES, z: float = BOUND_Z) -> DataFrame:
-    """``site, n, k, bad_share, bad_share_low`` for the hosts of ``urls`` and ``outcomes`` (``url, bad``; null: unlabelled).
+    A null outcome is no label, and a repeated one counts again.
 
     Going up, a child's pages count for its parent at most as much as the prior's strength, so one huge host cannot
     taint a suffix. Going down, each level's evidence updates the prior without that of the level below, so no page
@@ -124,7 +131,9 @@ def host_reputation(urls: DataFrame, outcomes: DataFrame, suffixes: Sequence[str
     for child, parent in pairwise(_LEVELS):
         # ``share`` is the site's part of the evidence that the child passes up.
         discount = f"({strengths[child]} + 1) / ({child}_n + {strengths[child]})"
-        levels = with_columns(levels, {f"{child}_discount": discount} | {f"share_{x}": f"share_{x} * {discount}" for x in "nk"})
+        levels = with_columns(
+            levels, {f"{child}_discount": discount} | {f"share_{x}": f"share_{x} * {discount}" for x in "nk"}
+        )
         totals = {f"{parent}_{x}": ("sum", f"share_{x}") for x in "nk"}
         levels = materialise(with_group_totals(levels, parent, "site", **totals))
     # Without any labels, all that is left is a weak prior which expects few bad pages.

@@ -30,7 +30,7 @@ def test_unseen_toxic_texts_are_told_from_clean_ones(spark, toxicity_model):
     toxic = [writer.edited(text, 3, ["ZORBLAKS", "grumphy", "snivving"]) for text in clean]
     texts = [*clean, *ODD_TEXTS, long, *toxic, f"{long} zorblak grumpher snivv"]
     docs = with_clashing_columns(documents(spark, texts), "toxicity")
-    scored = toxicity.score_toxicity(docs, toxicity_model).select("doc_id", "toxicity", "is_toxic").orderBy("doc_id").collect()
+    scored = sorted(toxicity.score_toxicity(docs, toxicity_model).select("doc_id", "toxicity", "is_toxic").collect())
     n_clean = len(clean) + len(ODD_TEXTS) + 1
     verdicts = [row.is_toxic for row in scored]
     assert not any(verdicts[:n_clean])
@@ -129,7 +129,8 @@ def test_without_labels_only_the_base_rules_reject(spark):
 def test_constraints_hold_everywhere_even_against_the_data():
     random = np.random.default_rng(8)
     rows = random.random((3000, 3))
-    outcomes = (np.sin(9 * rows[:, 0]) + 2 * rows[:, 0] - np.cos(7 * rows[:, 1]) - 2 * rows[:, 1] + 2 * (abs(rows[:, 2] - 0.5) < 0.2)) > 1
+    x, y, z = rows.T
+    outcomes = np.sin(9 * x) + 2 * x - np.cos(7 * y) - 2 * y + 2 * (abs(z - 0.5) < 0.2) > 1
     bound, free = (fit_forest(rows, outcomes.astype(int), directions) for directions in ([1, -1, 0], [0, 0, 0]))
     probes = random.uniform(-0.2, 1.2, (5000, 3))
     for step in ([0.07, 0, 0], [0, -0.07, 0]):
@@ -140,7 +141,8 @@ def test_constraints_hold_everywhere_even_against_the_data():
 
 
 def test_held_out_quality_labels_are_predicted(spark, tables):
-    marks = queries.table(spark, tables, "labels").where(queries.HELD_OUT).selectExpr("doc_id", "quality = 1 AS is_good")
+    held_out = queries.table(spark, tables, "labels").where(queries.HELD_OUT)
+    marks = held_out.selectExpr("doc_id", "quality = 1 AS is_good")
     judged = queries.judge_document_quality(spark, tables).join(marks, "doc_id").where("NOT base_failed").toPandas()
     assert (judged.kept == judged.is_good).mean() > 0.97
     assert not judged.kept.all()

@@ -34,14 +34,19 @@ def best_cosine_by_hand(line: str) -> float:
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     own, others = unit_vector(line), [unit_vector(template.text) for template in TEMPLATES]
-    return max((sum(own[t] * other[t] for t in own.keys() & other) for other in others if len(own.keys() & other) >= 3), default=0)
+    return max(
+        (sum(own[t] * other[t] for t in own.keys() & other) for other in others if len(own.keys() & other) >= 3),
+        default=0,
+    )
 
 
 def test_the_bounds_lose_no_passage_that_reaches_the_threshold(spark):
     writer = Writer(17)
     plain = [" ".join(template.text.split()) for template in TEMPLATES[::3]]
     lines = [writer.edited(text, round(share * text.count(" "))) for text in plain for share in (0, 0.15, 0.3, 0.6)]
-    expected = {str(n): cosine for n, cosine in enumerate(map(best_cosine_by_hand, lines)) if cosine >= licences.THRESHOLD}
+    expected = {
+        str(n): cosine for n, cosine in enumerate(map(best_cosine_by_hand, lines)) if cosine >= licences.THRESHOLD
+    }
     found = licences.match_licences(small_table(spark, [(str(n), line) for n, line in enumerate(lines)], FILES))
     assert dict(found.select("path", "similarity").collect()) == pytest.approx(expected)
     assert len(plain) < len(expected) < len(lines) - len(plain)
@@ -74,7 +79,9 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark, broadca
         (None, APACHE, None, None),
         *((f"ab/{n}", text, None, None) for n, text in enumerate(ODD_TEXTS)),
     ]
-    files = with_clashing_columns(small_table(spark, [case[:2] for case in cases], FILES), "licence", "directory", "file")
+    files = with_clashing_columns(
+        small_table(spark, [case[:2] for case in cases], FILES), "licence", "directory", "file"
+    )
     scanned = licences.scan_licences(files, broadcast_bytes=broadcast_bytes)
     found = scanned.select("path", "licence", "inherited_from", "directory").collect()
     assert Counter(map(tuple, found)) == Counter((path, licence, origin, "extra") for path, _, licence, origin in cases)

@@ -48,7 +48,8 @@ def corpus():
 def test_sources_reach_their_targets_and_the_mix_holds_what_was_planned(spark, corpus, broadcast_bytes):
     docs = with_clashing_columns(documents(spark, *corpus), "size", "draw", "copies", "weight")
     mix = mixing.plan_mix(docs, mixing.cycled_weights(docs, (3, 1, 2)))
-    described, mixed = mixing.describe_mix(mix, broadcast_bytes), mixing.apply_mix(docs.repartition(5), mix, broadcast_bytes)
+    described = mixing.describe_mix(mix, broadcast_bytes)
+    mixed = mixing.apply_mix(docs.repartition(5), mix, broadcast_bytes)
     rows = described.collect()
     assert {row.doc_id: row.size for row in rows} == {n: len(words(text)) for n, text in enumerate(corpus[0])}
     assert_follows_targets(rows)

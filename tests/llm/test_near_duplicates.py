@@ -61,11 +61,15 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, texts, block_byt
     found = find_near_duplicates(with_clashing_columns(documents(spark, texts), "digest", "class_id"), settings)
     classes = duplicate_classes(found).collect()
     # Frequencies are kept per hash bucket, so a similarity may be off in its third decimal.
-    surely, possibly = (components_by_hand(range(len(texts)), [p for p in exact if exact[p] >= t]) for t in (0.805, 0.795))
+    surely, possibly = (
+        components_by_hand(range(len(texts)), [p for p in exact if exact[p] >= t]) for t in (0.805, 0.795)
+    )
     by_id = {row.doc_id: row.class_id for row in classes}
     assert len(classes) == len(texts)
     assert all(by_id[n] == by_id[surely[n]] and possibly[n] == possibly[by_id[n]] for n in range(len(texts)))
-    assert {row.doc_id for row in classes if row.keep} == {min(n for n in by_id if by_id[n] == c) for c in by_id.values()}
+    assert {row.doc_id for row in classes if row.keep} == {
+        min(n for n in by_id if by_id[n] == c) for c in by_id.values()
+    }
     assert len(set(surely.values())) < len(texts) - 60
     for a, b, similarity in found.links.collect():
         assert similarity == pytest.approx(exact[min(a, b), max(a, b)], abs=0.005)

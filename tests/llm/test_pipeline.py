@@ -23,7 +23,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     spoilt = [*(junk(writer, n) for n in range(60)), *ODD_TEXTS]
     copies = [*clean[:5], *(writer.edited(clean[9], 1) for _ in range(5))]
     texts = [*clean, *toxic, *spoilt, *copies]
-    docs = with_clashing_columns(documents(spark, texts, [["a", "b", None][n % 3] for n in range(len(texts))]), "kept", "size")
+    docs = with_clashing_columns(
+        documents(spark, texts, [["a", "b", None][n % 3] for n in range(len(texts))]), "kept", "size"
+    )
     marks = [(n, int(text not in spoilt), int(text in toxic)) for n, text in enumerate(texts) if n % 4 and n < 380]
     folder = write_tables(spark, tmp_path, docs.union(docs.where("doc_id = 20")), marks)
     pieces = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))

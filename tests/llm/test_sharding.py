@@ -37,7 +37,9 @@ def test_a_rebalance_evens_the_shards_and_moves_no_more_than_it_must(n_shards):
 
 
 def test_versions_are_stored_only_when_the_map_changes(spark, path):
-    docs = with_clashing_columns(documents(spark, ["same text"] * 2000 + ["x" * n for n in range(900)]), "shard", "position")
+    docs = with_clashing_columns(
+        documents(spark, ["same text"] * 2000 + ["x" * n for n in range(900)]), "shard", "position"
+    )
 
     def shards(n_shards: int) -> dict[int, int]:
         sharded = sharding.shard_documents(docs, path, n_shards)

@@ -111,7 +111,8 @@ def test_repeats_and_null_ids_are_packed_alike_whatever_the_partitions(spark):
     assert sorted(few.collect(), key=str) == sorted(many.collect(), key=str)
     sequences = packing.to_sequences(few, 9, pad_id=7).orderBy("sequence_id").collect()
     assert [(row.n_tokens, row.offsets) for row in sequences] == [(9, [0, 4, 8]), (8, [0, 4]), (4, [0])]
-    assert np.frombuffer(sequences[1].ids, "<u4").tolist() == [*ids_of("j k l", PACKING), 1, *ids_of("d e f", PACKING), 1, 7]
+    expected = [*ids_of("j k l", PACKING), 1, *ids_of("d e f", PACKING), 1, 7]
+    assert np.frombuffer(sequences[1].ids, "<u4").tolist() == expected
 
 
 def test_no_documents_give_no_rows(spark):

@@ -28,7 +28,9 @@ CASES = [
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
-    pages = with_clashing_columns(small_table(spark, [case[:1] for case in CASES * 2], "url string"), "host", "site", "fit")
+    pages = with_clashing_columns(
+        small_table(spark, [case[:1] for case in CASES * 2], "url string"), "host", "site", "fit"
+    )
     judged = urls.judge_urls(pages, small_table(spark, [], OUTCOMES), queries.URL_RULES)
     verdicts = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
     expected = [(*case, verdicts.get(case[3], "allow"), "extra") for case in CASES * 2]
@@ -44,7 +46,9 @@ def pages_of(host: str, n: int, n_bad: int) -> list[tuple[str, bool]]:
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 def test_evidence_flows_from_domains_to_hosts(spark, broadcast_bytes):
-    outcomes = [page for d in range(20) for h in "abc" for page in pages_of(f"{h}.site{d}.com", 20, 1 + (d + ord(h)) % 3)]
+    outcomes = [
+        page for d in range(20) for h in "abc" for page in pages_of(f"{h}.site{d}.com", 20, 1 + (d + ord(h)) % 3)
+    ]
     outcomes += [page for h in range(6) for page in pages_of(f"h{h}.farm.co.uk", 500, 480)]
     outcomes += [page for d in range(4) for page in pages_of(f"shop{d}.co.uk", 10, 1)]
     outcomes += [*pages_of("unlucky.site1.com", 1, 1), *pages_of("10.0.0.1", 60, 58), ("https://a.site1.com/", None)]
@@ -67,7 +71,9 @@ def test_evidence_flows_from_domains_to_hosts(spark, broadcast_bytes):
 def test_shrinking_beats_raw_shares_and_the_bound_holds(spark):
     random = np.random.default_rng(19)
     means = random.beta(2, 6, 60)
-    rates = {f"h{h}.d{d}.com": random.beta(12 * mean, 12 * (1 - mean)) for d, mean in enumerate(means) for h in range(15)}
+    rates = {
+        f"h{h}.d{d}.com": random.beta(12 * mean, 12 * (1 - mean)) for d, mean in enumerate(means) for h in range(15)
+    }
     sizes = zip(rates, random.integers(2, 20, len(rates)))
     outcomes = [page for host, n in sizes for page in pages_of(host, n, random.binomial(n, rates[host]))]
     labelled = small_table(spark, [(url, bool(bad)) for url, bad in outcomes], OUTCOMES)
@@ -75,7 +81,8 @@ def test_shrinking_beats_raw_shares_and_the_bound_holds(spark):
     truth = found.site.map(rates)
     assert ((found.bad_share - truth) ** 2).mean() < 0.5 * ((found.k / found.n - truth) ** 2).mean()
     assert 0.9 < (found.bad_share_low <= truth).mean() < 0.99
-    assert urls.prior_strength(urls._sites(labelled, labelled, urls.SUFFIXES), "site", "domain") == pytest.approx(12, rel=0.35)
+    strength = urls.prior_strength(urls._sites(labelled, labelled, urls.SUFFIXES), "site", "domain")
+    assert strength == pytest.approx(12, rel=0.35)
 
 
 def test_junk_is_judged_by_what_a_page_shows(spark):

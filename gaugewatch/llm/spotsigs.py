@@ -58,25 +58,26 @@ def with_signatures(
     Repeated rows and other columns pass through.
     """
     is_anchor, source = f"word IN ({', '.join(map(text, anchors))})", f"coalesce({ident(column)}, '')"
+    # Working columns stand beside the others, so that the partitioning is kept; their names are longer than any.
+    unused = "_" * max(map(len, docs.columns))
+    words, content, spots, found = (unused + role for role in ("words", "content", "spots", "found"))
 
     def chain(first: str) -> str:
-        return ", ".join(f"get(content, {first} + {step * distance - 1})" for step in range(1, chain_length + 1))
+        return ", ".join(f"get({content}, {first} + {step * distance - 1})" for step in range(1, chain_length + 1))
 
-    others = ", ".join(ident(other) for other in docs.columns if other.lower() != name.lower())
-    rows = docs.select(*named(document=f"struct({others})", whole=f"xxhash64(0, {source})", lower=f"lower({source})"))
-    words = compute_once(rows, {"words": f"regexp_extract_all(lower, {text(_WORD)}, 0)"}, ["lower"])
     parts = {
-        "content": f"filter(words, word -> NOT {is_anchor})",
-        "spots": f"array_compact(transform(words, (word, i) -> if({is_anchor}, i, NULL)))",
+        content: f"filter({words}, word -> NOT {is_anchor})",
+        spots: f"array_compact(transform({words}, (word, i) -> if({is_anchor}, i, NULL)))",
     }
     # The anchor at word i that has j anchors before it is followed by content word i - j.
-    spotted = f"transform(filter(spots, (i, j) -> i - j < size(content)), (i, j) -> xxhash64(words[i], {chain('i - j')}))"
-    found = (
-        f"CASE WHEN size(content) = 0 THEN array(whole) WHEN get(spots, 0) < size(content) THEN {spotted} "
-        f"ELSE transform(content, (word, i) -> xxhash64(word, {chain('i + 1')})) END"
-    )
-    signed = compute_once(compute_once(words, parts), {"found": f"sort_array(array_distinct({found}))"})
-    return signed.selectExpr("document.*", f"found AS {ident(name)}")
+    followed = f"filter({spots}, (i, j) -> i - j < size({content}))"
+    hashes = f"""CASE WHEN size({content}) = 0 THEN array(xxhash64(0, {source}))
+        WHEN get({spots}, 0) < size({content})
+            THEN transform({followed}, (i, j) -> xxhash64({words}[i], {chain("i - j")}))
+        ELSE transform({content}, (word, i) -> xxhash64(word, {chain("i + 1")})) END"""
+    split = compute_once(docs, {words: f"regexp_extract_all(lower({source}), {text(_WORD)}, 0)"})
+    signed = compute_once(compute_once(split, parts), {found: f"sort_array(array_distinct({hashes}))"}, [words, *parts])
+    return with_columns(signed, {name: found}).drop(found)
 
 
 def fingerprint(signatures: str) -> str:
@@ -125,7 +126,8 @@ def match_signatures(signed: DataFrame, threshold: float = THRESHOLD) -> Matches
     sets = materialise(rows.groupBy("digest").agg(*named(id="min(doc_id)", signatures="first(signatures)")))
     members = with_group_totals(rows.drop("signatures"), "digest", "doc_id", representative=("min", "doc_id"))
     indexed = materialise(_prefixes(sets, threshold))
-    probes = indexed.selectExpr("id AS a", "size AS a_size", "signature", "explode(array(part - 1, part, part + 1)) AS part")
+    neighbours = "explode(array(part - 1, part, part + 1)) AS part"
+    probes = indexed.selectExpr("id AS a", "size AS a_size", "signature", neighbours)
     met = probes.join(indexed, ["signature", "part"]).where(f"a < id AND {_sizes_allow('a_size', 'size', threshold)}")
     pairs = met.selectExpr("a", "id AS b").distinct()
     for side in "ab":

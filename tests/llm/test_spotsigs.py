@@ -15,10 +15,16 @@ def signatures_by_hand(text: str | None, length: int = 3, distance: int = 1) ->
 
     def chains(starts) -> set:
         after = ((found[at], [word for word in found[at + 1 :] if word not in spotsigs.ANCHORS]) for at in starts)
-        return {(word, *rest[distance - 1 :: distance][:length]) for word, rest in after if rest or word not in spotsigs.ANCHORS}
+        return {
+            (word, *rest[distance - 1 :: distance][:length])
+            for word, rest in after
+            if rest or word not in spotsigs.ANCHORS
+        }
 
     spotted = chains(at for at, word in enumerate(found) if word in spotsigs.ANCHORS)
-    return frozenset(spotted or chains(at for at, word in enumerate(found) if word not in spotsigs.ANCHORS) or {text or ""})
+    return frozenset(
+        spotted or chains(at for at, word in enumerate(found) if word not in spotsigs.ANCHORS) or {text or ""}
+    )
 
 
 def jaccard(a: frozenset, b: frozenset) -> float:
@@ -42,7 +48,9 @@ def test_sets_overlap_as_those_made_by_hand(spark, texts, length, distance):
     found = {row.doc_id: frozenset(row.signatures) for row in signed.collect()}
     expected = [signatures_by_hand(text, length, distance) for text in texts]
     assert [len(found[n]) for n in range(len(texts))] == list(map(len, expected))
-    assert all(len(found[a] & found[b]) == len(expected[a] & expected[b]) for a, b in combinations(range(len(texts)), 2))
+    assert all(
+        len(found[a] & found[b]) == len(expected[a] & expected[b]) for a, b in combinations(range(len(texts)), 2)
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8])

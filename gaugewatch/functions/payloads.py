@@ -9,6 +9,7 @@ from gaugewatch.functions.sql import ident, text
 CLOSED = "__closed__"
 
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_KINDS = {"": "null", "s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 _EMPTY_OBJECT = r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
 
 
@@ -59,8 +60,8 @@ def typed_keys(payload: str) -> str:
     by a leading letter that starts no other value.
     """
     marked = f"regexp_replace(string({payload}), {text(_STRING)}, '\"s$1\"')"
-    kinds = "WHEN '' THEN 'null' WHEN 's' THEN 'string' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'"
-    kind = f"CASE left(coalesce(e.value, ''), 1) {kinds} WHEN '{{' THEN 'object' WHEN '[' THEN 'array' ELSE 'number' END"
+    kinds = " ".join(f"WHEN {text(start)} THEN {text(kind)}" for start, kind in _KINDS.items())
+    kind = f"CASE left(coalesce(e.value, ''), 1) {kinds} ELSE 'number' END"
     members = f"map_entries(from_json({marked}, 'map<string, string>'))"
     return f"transform({members}, e -> struct(substring(e.key, 2) AS key_name, {kind} AS value_type))"
 

@@ -134,11 +134,15 @@ def refine(
     return fits
 
 
-def settle(points: DataFrame, columns: Sequence[str], fits: Sequence[Fit], tolerance: float, max_steps: int) -> list[Fit]:
+def settle(
+    points: DataFrame, columns: Sequence[str], fits: Sequence[Fit], tolerance: float, max_steps: int
+) -> list[Fit]:
     """``refine``, but it is an error if the steps do not suffice."""
     fits = refine(points, columns, fits, tolerance, max_steps)
     if (drift := max(fit.drift for fit in fits)) > tolerance:
-        raise NotSettledError(f"a centre still moves by {drift:.3g} after {max_steps} steps; the tolerance is {tolerance}")
+        raise NotSettledError(
+            f"a centre still moves by {drift:.3g} after {max_steps} steps; the tolerance is {tolerance}"
+        )
     return fits
 
 

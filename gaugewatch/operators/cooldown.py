@@ -36,7 +36,9 @@ def _anomalies(served: DataFrame, order_by: Sequence[str]) -> DataFrame:
     order = [ident(name) for name in order_by]
     anomalies = filter_anomalies(drop_missing_device(served)).where("timestamp IS NOT NULL")
     narrow = anomalies.select("device_id", *order, "cause", "timestamp")
-    timed = with_running_max(with_slice(narrow, *order[:2]), ["device_id"], ", ".join(order), "unix_micros(timestamp)", "at")
+    timed = with_running_max(
+        with_slice(narrow, *order[:2]), ["device_id"], ", ".join(order), "unix_micros(timestamp)", "at"
+    )
     return timed.select("device_id", "at", *named(row=f"struct({', '.join(order)}, cause)", width=f"{_FIRST_WIDTH}L"))
 
 

@@ -62,7 +62,7 @@ def _centre(column: str, cluster: int | str, size: int) -> list[str]:
 
 def _means(n: str, total: str) -> str:
     """Both clusters' means from the size and sum of the second: a device's readings sum to zero in its own units."""
-    return f"array(transform({total}, x -> try_divide(-x, n_readings - {n})), transform({total}, x -> try_divide(x, {n})))"
+    return array(f"transform({total}, x -> try_divide(x, {size}))" for size in (f"{n} - n_readings", n))
 
 
 def _side(is_second: str, point: Sequence[str]) -> str:
@@ -71,8 +71,10 @@ def _side(is_second: str, point: Sequence[str]) -> str:
 
 
 def _start(scalers: DataFrame, points: DataFrame, point: Sequence[str]) -> DataFrame:
-    """Add the ``centres`` of the best split at a sensor's mean, so the end is no worse than a split by an on-off sensor."""
-    splits = points.groupBy("device_id").agg(*named(splits=array(_side(f"{z} > {double(_ABOVE_MEAN)}", point) for z in point)))
+    """Add the ``centres`` of the best split at a sensor's mean. The fit ends no worse than any on-off split."""
+    splits = points.groupBy("device_id").agg(
+        *named(splits=array(_side(f"{z} > {double(_ABOVE_MEAN)}", point) for z in point))
+    )
     gain = "round(try_divide(aggregate(s.total, 0D, (a, x) -> a + x * x), double(s.n) * (n_readings - s.n)), 9)"
     best = f"array_max(transform(splits, (s, axis) -> {struct(gain=gain, earlier='-axis', side='s')}))"
     centres = f"if(best.gain IS NULL, array({doubles([0] * len(point))}), {_means('best.side.n', 'best.side.total')})"
@@ -86,7 +88,10 @@ def _measure(models: DataFrame, points: DataFrame, point: Sequence[str]) -> Data
     to_first, to_second = (squared_distance(point, _centre("centres", cluster, size)) for cluster in (0, 1))
     sides = with_columns(points, {"is_second": f"{to_second} < {to_first}"}).groupBy("device_id")
     second = sides.agg(*named(second=_side("is_second", point)))
-    found = {"sizes": "slice(array(n_readings - second.n, second.n), 1, size(centres))", "means": _means("second.n", "second.total")}
+    found = {
+        "sizes": "slice(array(n_readings - second.n, second.n), 1, size(centres))",
+        "means": _means("second.n", "second.total"),
+    }
     moves = (squared_distance(_centre("means", cluster, size), _centre("centres", cluster, size)) for cluster in (0, 1))
     drift = f"if(second.n IN (0, n_readings), 0D, sqrt(greatest({', '.join(moves)})))"
     return with_columns(with_columns(models.join(second, "device_id"), found), {"drift": drift})
@@ -124,7 +129,8 @@ def fit_device_models(
     for _ in range(max_steps):
         measured = materialise(_measure(models, _standardise(joined(), features), point))
         settled.append(measured.where(f"drift <= {double(tolerance)}").select(*models.columns))
-        models = with_columns(measured.where(f"drift > {double(tolerance)}"), {"centres": "means"}).select(*models.columns)
+        moving = measured.where(f"drift > {double(tolerance)}")
+        models = with_columns(moving, {"centres": "means"}).select(*models.columns)
         n_moving, n_needed = models.agg(*sizes).first()
         if not n_moving:
             return reduce(DataFrame.unionByName, settled)

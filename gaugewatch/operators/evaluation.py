@@ -239,7 +239,11 @@ def _merge_runs(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataF
     so_far = over(keys, order, UP_TO_THIS_ROW)
     numbered = with_columns(
         with_columns(pieces, {"starts": f"if({continues}, 0, 1)"}),
-        {"run": f"sum(starts) {so_far}", "n_runs": f"sum(starts) {over(keys)}", "before": f"sum(n_readings) {so_far} - n_readings"},
+        {
+            "run": f"sum(starts) {so_far}",
+            "n_runs": f"sum(starts) {over(keys)}",
+            "before": f"sum(n_readings) {so_far} - n_readings",
+        },
     )
     return numbered.groupBy(*keys, "run", "n_runs", "scenario").agg(
         *named(
@@ -263,7 +267,9 @@ def detection_delays(
     found per slice of time, and only each slice's first and last run go through the task that joins a device's up.
     """
     usable = _labelled(readings).where("device_id IS NOT NULL AND ts IS NOT NULL")
-    measured = centroid_distance(prepare_readings(with_slice(usable, "unix_micros(ts)", "reading_id"), model.features), model)
+    measured = centroid_distance(
+        prepare_readings(with_slice(usable, "unix_micros(ts)", "reading_id"), model.features), model
+    )
     single = named(first_reading_id="reading_id", started_at="ts", ended_at="ts", n_readings="1L", n_missed="0L")
     alerts = named(alert_at=f"if(distance < {double(threshold)}, NULL, ts)", may_continue="true")
     runs = _merge_runs(measured.select("device_id", SLICE, "scenario", *single, *alerts), ["device_id", SLICE], gap)

@@ -24,7 +24,9 @@ _LOCAL_STEPS = 100
 Summary = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], list[np.ndarray]]
 
 
-def _summarise(points: DataFrame, axes: Sequence[str], candidates: np.ndarray, summary: Summary, head: str) -> DataFrame:
+def _summarise(
+    points: DataFrame, axes: Sequence[str], candidates: np.ndarray, summary: Summary, head: str
+) -> DataFrame:
     """Scan the points in tasks. The result has the columns of ``head``, then one per axis."""
     names = [field.split()[0] for field in head.split(",")] + list(axes)
 
@@ -62,7 +64,7 @@ def _draw(points: DataFrame, axes: Sequence[str], candidates: np.ndarray, count:
 
 
 def weighted_candidates(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The means and sizes of the groups that the candidates divide all points into; at least ``k`` if the points allow."""
+    """The means and sizes of the groups into which the candidates divide all points; ``k`` or more if possible."""
     axes = [f"x{axis}" for axis in range(len(columns))]
     points = points.select(*named(**{axis: f"double({ident(name)})" for axis, name in zip(axes, columns)}))
     known, rounds = set(), 0
@@ -84,7 +86,9 @@ def weighted_candidates(points: DataFrame, columns: Sequence[str], k: int, seed:
     return table[:, 2:], table[:, 1]
 
 
-def _try_start(means: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, tuple[Point, ...]]:
+def _try_start(
+    means: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, tuple[Point, ...]]:
     """One run of k-means++ over the weighted means: its cost and centres."""
     centres, chances = np.empty((0, means.shape[1])), weights
     while len(centres) < k and chances.any():

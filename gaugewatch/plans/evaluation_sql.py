@@ -60,7 +60,8 @@ FROM (
 
 MEASURE_DETECTION_DELAY = f"""
 WITH marked AS (
-    SELECT *, coalesce(scenario = lag(scenario) OVER w AND epoch_us(ts) - epoch_us(lag(ts) OVER w) <= 600e6, false) AS continues
+    SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER w) AS pause,
+           coalesce(scenario = lag(scenario) OVER w AND pause <= 600e6, false) AS continues
     FROM {scored(_LABELLED)} WHERE device IS NOT NULL AND ts IS NOT NULL
     WINDOW w AS (PARTITION BY device ORDER BY ts, reading_id)
 ), runs AS (

@@ -81,8 +81,8 @@ FROM chained QUALIFY is_first
 
 PROFILE_MESSAGE_KEYS = f"""
 WITH objects AS (
-    SELECT partition_id, msg_offset, broker_ts, try(decode(payload)) AS doc, (broker_ts AT TIME ZONE 'UTC')::DATE AS day,
-           count(*) OVER (PARTITION BY day) AS n_objects
+    SELECT partition_id, msg_offset, broker_ts, try(decode(payload)) AS doc,
+           (broker_ts AT TIME ZONE 'UTC')::DATE AS day, count(*) OVER (PARTITION BY day) AS n_objects
     FROM {decoded()} WHERE well_formed
 ), members AS (
     SELECT day, n_objects, broker_ts, member.key AS key_name, arg_max(member.type, member.id) AS kind

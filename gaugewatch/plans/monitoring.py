@@ -90,7 +90,8 @@ def stream_device_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_trailing_hour_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The one-hour anomaly count, every five minutes, kept current as served rows arrive."""
-    return monitors.trailing_windows(final_state(monitors.slide_totals(stream(spark, folder, "serving_rows")), "slide_start"))
+    totals = monitors.slide_totals(stream(spark, folder, "serving_rows"))
+    return monitors.trailing_windows(final_state(totals, "slide_start"))
 
 
 def stream_silent_devices(spark: SparkSession, folder: str) -> DataFrame:

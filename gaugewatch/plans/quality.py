@@ -17,7 +17,7 @@ def approx_sensor_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resample_device_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Each device's readings on a one-minute grid, with gaps of up to five minutes bridged, for charts and comparisons."""
+    """Each device's readings on a one-minute grid, with gaps of up to five minutes bridged, for charts."""
     return resampling.resample(readings(spark, folder)).withColumnRenamed("period_start", "minute_start")
 
 

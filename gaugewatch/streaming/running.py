@@ -91,7 +91,8 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], path: str, trigger:
     The totals live in Spark's state store and each stored row is a total, so a repeated batch doubles nothing.
     """
     table = ChangeLog(aggregate.sparkSession, path, keys)
-    return stream_run(aggregate.writeStream.outputMode("update").foreachBatch(table.append), checkpoint_in(path), trigger)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.append)
+    return stream_run(writer, checkpoint_in(path), trigger)
 
 
 def keep_appending(rows: DataFrame, path: str, trigger: str = TRIGGER) -> StreamingQuery:

@@ -77,6 +77,8 @@ def test_refresh_without_rows_gives_empty_reports(spark, tmp_path, path, content
 
 
 def test_infinity_is_read_in_any_case_but_only_unpadded(spark):
-    spellings = {"inf": math.inf, "-Inf": -math.inf, "+INFINITY": math.inf, " inf": 0, "infinit": 0, "nan": 0, " 1e1 ": 10}
+    spellings = {
+        "inf": math.inf, "-Inf": -math.inf, "+INFINITY": math.inf, " inf": 0, "infinit": 0, "nan": 0, " 1e1 ": 10
+    }
     lines = small_table(spark, ((field, f"a,{field}") for field in spellings), "field string, line string")
     assert dict(records.parse_serving_lines(lines).select("field", "temp").collect()) == spellings

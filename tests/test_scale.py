@@ -113,7 +113,9 @@ def test_a_device_with_a_new_microsecond_in_every_row_reaches_its_task_as_few_ce
     random = np.random.default_rng(6)
     times = np.cumsum(random.integers(1, 300, 200_000)) - 9_000_000 - (random.random(200_000) < 0.1) * 2_000_000
     rows = spark.createDataFrame(pa.table({"seq": np.arange(len(times)), "at": times}))
-    served = rows.selectExpr("seq", "'hot' AS device_id", "'ANOMALY' AS status", "'co' AS cause", "timestamp_micros(at) AS timestamp")
+    served = rows.selectExpr(
+        "seq", "'hot' AS device_id", "'ANOMALY' AS status", "'co' AS cause", "timestamp_micros(at) AS timestamp"
+    )
     sizes, time_cells = [], cooldown.time_cells
     monkeypatch.setattr(cooldown, "time_cells", lambda rows: sizes.append(time_cells(rows).count()) or time_cells(rows))
     decided = cooldown.decide_notifications(served, small_table(spark, [], cooldown.WAIT_SCHEMA), cooldown=wait)
@@ -127,7 +129,9 @@ def test_a_device_with_a_new_microsecond_in_every_row_reaches_its_task_as_few_ce
 def test_a_payload_that_is_sent_all_the_time_is_chained_by_many_tasks(unmerged):
     # Pauses of 10 seconds continue a chain, and the one in 500 of 11 seconds breaks it.
     sent = "timestamp_seconds(10 * id + id div 500) AS broker_ts"
-    messages = unmerged.range(40_000).selectExpr("0L AS partition_id", "id AS msg_offset", sent, "binary(NULL) AS payload")
+    messages = unmerged.range(40_000).selectExpr(
+        "0L AS partition_id", "id AS msg_offset", sent, "binary(NULL) AS payload"
+    )
     bursts = payload_bursts(messages)
     chains = first_sends(bursts).select("msg_offset", "n_copies")
     assert sorted(chains.collect()) == [(first, 500) for first in range(0, 40_000, 500)]

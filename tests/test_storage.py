@@ -268,6 +268,14 @@ def test_tolerant_csv_pads_short_lines_and_skips_long_ones(spark, path, content,
     assert csv_files.csv_scan_tolerant(spark, path, "abc").orderBy("seq").select(*"abc").collect() == expected
 
 
+def test_tolerant_csv_skips_the_header_of_every_file(spark, path):
+    Path(path).mkdir()
+    for number, lines in enumerate(["1,2,3\n4,5", "", "6,7,8,9\n10,11,12\r"]):
+        Path(path, f"part-{number}.csv").write_text(f"a,b,c\n{lines}\n")
+    found = csv_files.csv_scan_tolerant(spark, path, "abc").select(*"abc").collect()
+    assert sorted(found) == [("1", "2", "3"), ("10", "11", "12"), ("4", "5", None)]
+
+
 def test_lines_keep_their_order_when_a_file_is_split(spark, path):
     Path(path).write_text("".join(f"{number}\n" for number in range(3000)))
     splitting = spark.newSession()

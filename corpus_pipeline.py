@@ -16,6 +16,17 @@ from gaugewatch.llm.queries import PACKING_VOCABULARY, WEIGHT_CYCLE, table
 from gaugewatch.llm.spans import tokenizer_path
 from gaugewatch.session import build_session, work_folder
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """Let texts go to Python 4 MB at a time, unless the session has its own limit.
+
+    Spark's default is 64 MB, and every task holds a batch several times over outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 << 20)
+
 
 def _labelled(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     """What the classifiers learn from, which does not depend on what earlier stages have removed."""
@@ -24,16 +35,19 @@ def _labelled(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove what a classifier, trained on the labelled documents, finds toxic. Null and empty texts score its bias."""
+    _send_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(*_labelled(spark, sf_dir)))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove null, short and repetitive texts, and those that trees trained on the labelled documents reject."""
+    _send_small_batches(spark)
     return quality.drop_low_quality(docs, quality.fit_quality(*_labelled(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of exact and near copies, that with the least id."""
+    _send_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -44,6 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and place its pieces in sequences of 2,048 tokens."""
+    _send_small_batches(spark)
     return packing.pack(docs, tokenizer_path(PACKING_VOCABULARY))
 
 

@@ -24,6 +24,25 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -
     return (batch[rows] for batch in batches for rows in slices(batch["text"], limit))
 
 
+def large_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes, however small or large those are that Spark sends."""
+    held, size = [], 0
+    for batch in small_batches(batches):
+        held.append(batch)
+        if (size := size + batch.nbytes) >= limit:
+            whole, held, size = pa.concat_batches(held), [], 0
+            yield whole
+    if held:
+        whole, held = pa.concat_batches(held), []
+        yield whole
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries end to end, and the bounds between them."""
     values = values.cast(pa.large_binary())

@@ -6,21 +6,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gaugewatch.llm.arrays import small_batches
+from gaugewatch.llm.arrays import release_memory, small_batches
 from gaugewatch.session import parallelism
 
 # The buckets are added up in stripes, one for each task of the session but within these bounds, so that no task
 # receives every task's counts whole.
 _STRIPES = (128, 8192)
+
+# A character can name several buckets, so the texts are taken in smaller slices than usual.
+_SLICE_BYTES = 256 << 10
 _SCHEMA = "stripe int, buckets array<int>, counts array<bigint>"
 
 
 def _striped(totals: np.ndarray, n_stripes: int) -> Iterator[pa.RecordBatch]:
     used = np.flatnonzero(totals)
-    stripes, firsts = np.unique(used * n_stripes // len(totals), return_index=True)
-    bounds = np.append(firsts, len(used)).astype(np.int32)
+    bounds = used.searchsorted(np.arange(n_stripes + 1) * len(totals) // n_stripes).astype(np.int32)
     buckets, counts = (pa.ListArray.from_arrays(bounds, values) for values in (used.astype(np.int32), totals[used]))
-    yield pa.record_batch({"stripe": stripes.astype(np.int32), "buckets": buckets, "counts": counts})
+    stripes = pa.record_batch({"stripe": np.arange(n_stripes, dtype=np.int32), "buckets": buckets, "counts": counts})
+    return (stripes[at : at + 1] for at in np.flatnonzero(np.diff(bounds)).tolist())
 
 
 def _added(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
@@ -39,8 +42,9 @@ def count_buckets(docs: DataFrame, buckets_of: Callable[[pa.RecordBatch], np.nda
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size, np.int64)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _SLICE_BYTES):
             np.add.at(totals, buckets_of(batch), 1)
+        release_memory()
         return _striped(totals, n_stripes)
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ megabytes, and each group is packed on its own, so no task sees more than that h
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,16 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from gaugewatch.functions.sql import named
-from gaugewatch.llm.arrays import ROW_BYTES, bytes_of, counted_before, cut, places_within, slices, small_batches
+from gaugewatch.llm.arrays import (
+    ROW_BYTES,
+    bytes_of,
+    counted_before,
+    cut,
+    large_batches,
+    places_within,
+    release_memory,
+    slices,
+)
 from gaugewatch.llm.expressions import TEXT
 from gaugewatch.llm.spans import BATCH_BYTES, Part, load_tokenizer, spans_of
 from gaugewatch.schema import SEED
@@ -127,14 +137,16 @@ def pack(
     (size,) = docs.selectExpr(f"coalesce(sum(coalesce(octet_length(text), 0) + {ROW_BYTES}), 0)").first()
     group = f"pmod(xxhash64({int(seed)}L, doc_id, text), {max(1, math.ceil(size / group_bytes))}L)"
 
+    def cut_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        distinct, parts = spans_of(batch["text"])
+        span_ids = pa.concat_arrays([_encode(*vocabulary.value, distinct), pa.array([np.array(end_id, _ID).tobytes()])])
+        return (_pieces(batch[part.rows], span_ids, part, sequence_length) for part in parts)
+
     def to_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        end = pa.array([np.array(end_id, _ID).tobytes()])
-        for batch in small_batches(batches, BATCH_BYTES):
-            distinct, parts = spans_of(batch["text"])
-            span_ids = pa.concat_arrays([_encode(*vocabulary.value, distinct), end])
-            yield from (_pieces(batch[part.rows], span_ids, part, sequence_length) for part in parts)
+        yield from chain.from_iterable(map(cut_up, large_batches(batches, BATCH_BYTES)))
+        release_memory()
 
     def place(pieces: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gaugewatch.llm.arrays import counted_before, slices
+from gaugewatch.llm.arrays import counted_before, large_batches
 from gaugewatch.llm.expressions import TEXT
 from gaugewatch.llm.spans import BATCH_BYTES, load_tokenizer, spans_of
 
@@ -54,11 +54,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     @F.arrow_udf("bigint")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         count = span_counter(*shared.value)
-        for texts in batches:
-            for rows in slices(texts, BATCH_BYTES):
-                distinct, parts = spans_of(texts[rows])
-                counts = np.fromiter(map(count, distinct.to_numpy(zero_copy_only=False)), np.int64, len(distinct))
-                for part in parts:
-                    yield pa.array(np.diff(counted_before(counts[part.codes])[part.bounds]))
+        for batch in large_batches((pa.record_batch({"text": texts}) for texts in batches), BATCH_BYTES):
+            distinct, parts = spans_of(batch["text"])
+            counts = np.fromiter(map(count, distinct.to_numpy(zero_copy_only=False)), np.int64, len(distinct))
+            for part in parts:
+                yield pa.array(np.diff(counted_before(counts[part.codes])[part.bounds]))
 
     return docs.withColumn("n_tokens", n_tokens(F.expr(TEXT)))

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from gaugewatch.frames import small_table
 from gaugewatch.llm import packing, queries, spans, token_counts
+from gaugewatch.llm.arrays import large_batches
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, plan_of, with_clashing_columns
 
 COUNTING, PACKING = map(spans.tokenizer_path, (queries.COUNTING_VOCABULARY, queries.PACKING_VOCABULARY))
@@ -48,6 +49,13 @@ def test_counts_equal_the_librarys(spark, path):
     assert counted.columns == docs.columns
 
 
+def test_batches_are_regrouped_without_losing_or_reordering_rows():
+    batches = [pa.record_batch({"text": [f"{n} {'x' * 400_000}"] * n}) for n in (1, 2, 9, 1, 1)]
+    regrouped = list(large_batches(batches, 2 << 20))
+    assert pa.concat_batches(regrouped) == pa.concat_batches(batches)
+    assert [len(batch) for batch in regrouped] == [6, 6, 2]
+
+
 def test_a_vocabulary_string_that_merges_otherwise_is_not_whole():
     vocabulary = {token: n for n, token in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("b", "c"), ("a", "bc")]))

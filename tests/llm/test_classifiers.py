@@ -11,10 +11,7 @@ from hypothesis import strategies as st
 from gaugewatch.llm import quality, queries, toxicity
 from gaugewatch.llm.boosting import fit_forest
 from gaugewatch.llm.examples import labelled_texts
-from tests.llm.corpus import ODD_TEXTS, Writer, documents, labels, with_clashing_columns, words
-
-# Invented words that stand in for insults.
-INSULTS = [stem + ending for stem in ("grumph", "zorblak", "snivv") for ending in ("", "er", "ish", "head")]
+from tests.llm.corpus import INSULTS, ODD_TEXTS, Writer, documents, junk, labels, with_clashing_columns, words
 
 
 @pytest.fixture(scope="module")
@@ -96,12 +93,6 @@ def test_statistics_equal_a_count_by_hand(texts):
     assert list(zip(*(counts[name] for name in quality.COUNTS))) == list(map(counts_by_hand, texts))
 
 
-def junk(writer: Writer, n: int) -> str:
-    """Deliberately spoilt text of three kinds."""
-    text = writer.prose(100)
-    return [text.replace(" ", " | "), text.upper().replace(" ", "!! "), text.replace(" ", "### ")][n % 3]
-
-
 def test_trees_reject_unseen_junk_and_base_rules_come_first(spark):
     writer = Writer(6)
     taught = [junk(writer, n) if n < 45 else writer.prose(60 + n) for n in range(200)]

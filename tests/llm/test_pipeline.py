@@ -5,9 +5,9 @@ from pathlib import Path
 
 import corpus_pipeline
 from gaugewatch.frames import small_table
+from gaugewatch.llm import __main__ as command_line
 from gaugewatch.llm.queries import SCHEMAS
-from tests.llm.corpus import ODD_TEXTS, Writer, documents, with_clashing_columns
-from tests.llm.test_classifiers import INSULTS, junk
+from tests.llm.corpus import INSULTS, ODD_TEXTS, Writer, documents, junk, with_clashing_columns
 
 
 def write_tables(spark, folder: Path, docs, marks) -> str:
@@ -42,3 +42,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []), [])).collect() == []
+
+
+def test_one_operator_from_the_command_line(spark, tmp_path, path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["count_document_tokens", write_tables(spark, tmp_path, documents(spark, ["a b"]), []), path])
+    assert spark.read.parquet(path).collect() == [(0, 3, 2, False)]

@@ -32,6 +32,9 @@ _DIGEST = "unhex(md5(coalesce(text, '')))"
 _ID_SLOTS = 1 << 21
 _LINK = "pivot bigint, a bigint, b bigint, similarity double"
 
+# What a text takes of a block besides its shingles, so that a tile of short texts has few rows too.
+_ROW_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -209,7 +212,7 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Ne
     idf = docs.sparkSession.sparkContext.broadcast(_inverse_frequencies(texts, settings))
     pairs = materialise(_neighbours(_buckets(texts, idf, settings)))
     vectors = _vectors(texts, pairs.selectExpr("explode(array(pivot, doc_id)) AS doc_id"), idf, settings)
-    sized = pairs.join(vectors.selectExpr("doc_id", "length(shingles) AS n_bytes"), "doc_id")
+    sized = pairs.join(vectors.selectExpr("doc_id", f"length(shingles) + {_ROW_BYTES} AS n_bytes"), "doc_id")
     neighbours = materialise(with_group_totals(sized, "pivot", "doc_id", all_bytes=("sum", "n_bytes")))
     direct = _links_to_pivots(neighbours, vectors, settings)
     links = direct.unionByName(_links_of_strays(neighbours, direct, vectors, settings))

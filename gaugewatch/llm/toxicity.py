@@ -1,13 +1,16 @@
 """A linear toxicity classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
-A feature is the presence of an n-gram, times the log of how much more often toxic texts
-have it than others (Wang and Manning, 2012). Logistic regression weighs these. Only n-grams whose ratio is
-unlikely to be chance take part. A text is as toxic as its worst passage, so a long clean text gathers no noise and
-one toxic passage is not diluted.
+A feature is the logarithm of an n-gram's count, times the log of how much more often toxic texts have it than others
+(after Wang and Manning, 2012). Logistic regression weighs these. N-grams stay inside a word, and only those whose
+ratio is unlikely to be chance take part. A text is as toxic as its worst passage, so a long clean text gathers
+little noise and one toxic passage is not diluted.
 """
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +32,24 @@ PASSAGE_CHARS = 4096
 
 # The least likelihood-ratio statistic (G) of an n-gram that is used, and the weights' L2 penalty.
 MIN_EVIDENCE = 10.0
-PENALTY = 2.0
+PENALTY = 10.0
+
+# Towards a ratio, one text counts an n-gram at most so often, lest a repeated line pass for evidence.
+MAX_COUNT = 4
+
+# Toxic examples are few, so each weighs the odds against its class to this power (0: as any other, 1: even classes).
+BALANCE = 0.7
+
+# Punctuation ends a word, except for the marks that writers put in the place of letters.
+_MASKS = "*@#"
+_BLANK = np.uint32(ord(" "))
 
 _BITS = 21
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOW = 1 << 17
 _NEWTON_STEPS = 100
 _CONJUGATE_STEPS = 100
+_EXAMPLE = "label int, key bigint, columns array<int>, values array<float>"
 
 
 @dataclass(frozen=True)
@@ -48,80 +62,95 @@ class ToxicityModel:
     bias: float
 
 
+class Tally(NamedTuple):
+    """A sparse matrix in order of rows: how often each text or passage has each n-gram."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    counts: np.ndarray
+
+
+@cache
+def _ends_word() -> np.ndarray:
+    """By code point, up to the end of the Basic Multilingual Plane."""
+    characters = map(chr, range(1 << 16))
+    return np.array([c.isspace() or (unicodedata.category(c)[0] == "P" and c not in _MASKS) for c in characters])
+
+
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts in lower case, with single spaces around their words, and each text's length."""
-    plain = [f" {' '.join(text.split())} " for text in pc.utf8_lower(texts).to_pylist()]
-    return np.frombuffer("".join(plain).encode("utf-32-le"), np.uint32), np.array(list(map(len, plain)))
+    """The code points of all texts in lower case, with only blanks around their words, and each text's length."""
+    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    return np.where(_ends_word().take(codes, mode="clip"), _BLANK, codes), np.array(list(map(len, padded)))
 
 
-def _ngrams(codes: np.ndarray, lengths: np.ndarray, parts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(codes: np.ndarray, parts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hash buckets of all n-grams, a stretch at a time, each with the number of the part in which it starts.
 
-    ``lengths`` are those of the texts, which no n-gram leaves, and ``parts`` those of the texts or of their passages.
+    ``parts`` are the lengths of the texts or of their passages. An n-gram has a blank at most at its ends.
     """
-    texts, owners = (np.repeat(np.arange(len(runs), dtype=np.int32), runs) for runs in (lengths, parts))
+    owners = np.repeat(np.arange(len(parts), dtype=np.int32), parts)
     for first in range(0, len(codes), _WINDOW):
-        stretch = slice(first, first + _WINDOW + max(NGRAM_SIZES) - 1)
-        points, text = codes[stretch].astype(np.uint64) + np.uint64(1), texts[stretch]
-        hashes = points * _MULTIPLIER
+        stretch = codes[first : first + _WINDOW + max(NGRAM_SIZES) - 1]
+        points, in_word = stretch.astype(np.uint64) + np.uint64(1), stretch != _BLANK
+        hashes, unbroken = points * _MULTIPLIER, np.arange(len(stretch)) < _WINDOW
         for size in range(2, max(NGRAM_SIZES) + 1):
             hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(32)) ^ points[size - 1 :]) * _MULTIPLIER
+            unbroken = unbroken[:-1] & (in_word[size - 2 : -1] if size > 2 else True)
             if size in NGRAM_SIZES:
-                inside = text[: len(hashes)] == text[size - 1 :]
-                yield (hashes >> np.uint64(64 - _BITS)).view(np.int64)[inside], owners[stretch][: len(hashes)][inside]
-
-
-def _text_ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    codes, lengths = _characters(texts)
-    return _ngrams(codes, lengths, lengths)
+                starts = np.flatnonzero(unbroken)
+                yield (hashes[starts] >> np.uint64(64 - _BITS)).view(np.int64), owners[first + starts]
 
 
-def _present(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of number and text, by text."""
+def _tally(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> Tally:
     keys = np.concatenate([np.empty(0, np.int64), *(owners.astype(np.int64) << _BITS | ids for ids, owners in found)])
-    keys.sort()
-    keys = keys[np.diff(keys, prepend=-1) > 0]
-    return keys & ((1 << _BITS) - 1), keys >> _BITS
+    keys, counts = np.unique(keys, return_counts=True)
+    return Tally(keys >> _BITS, keys & ((1 << _BITS) - 1), counts)
 
 
-def _features(ngrams: Iterable[tuple[np.ndarray, np.ndarray]], buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the sorted ``buckets`` each part has, as positions among them and numbers of parts."""
+def _features(ngrams: Iterable[tuple[np.ndarray, np.ndarray]], buckets: np.ndarray) -> Tally:
+    """How often each part has each of the sorted ``buckets``; a column is a position among them."""
     is_used = np.zeros(1 << _BITS, bool)
     is_used[buckets] = True
     hits = ((ids, owners, np.flatnonzero(is_used[ids])) for ids, owners in ngrams)
-    return _present((np.searchsorted(buckets, ids[at]), owners[at]) for ids, owners, at in hits)
+    return _tally((np.searchsorted(buckets, ids[at]), owners[at]) for ids, owners, at in hits)
+
+
+def _n_passages(lengths: np.ndarray) -> np.ndarray:
+    return -(-lengths // PASSAGE_CHARS)
 
 
-def _telling_ngrams(counts: np.ndarray, sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that best tell the classes apart, and their log-count ratios. Both arguments are by class."""
-    seen = np.flatnonzero(counts.sum(axis=0) > 1)
-    having, sizes = counts[:, seen], sizes[:, None]
-    evidence = np.zeros(len(seen))
-    for cells in (having, sizes - having):
-        expected = cells.sum(axis=0) * (sizes / sizes.sum())
-        evidence += 2 * (cells * np.log(np.maximum(cells, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+def _telling_ngrams(counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that best tell the classes apart, and their log-count ratios. ``counts`` has a row per class."""
+    seen = np.flatnonzero(counts.sum(axis=0) > MAX_COUNT)
+    having, totals = counts[:, seen], counts.sum(axis=1, keepdims=True) + 1
+    shares = totals / totals.sum()
+    evidence = 2 * (having * np.log(np.maximum(having, 1) / (having.sum(axis=0) * shares))).sum(axis=0)
     best = np.argsort(-evidence, kind="stable")[:limit]
     best = np.sort(best[evidence[best] >= MIN_EVIDENCE])
     # The pseudo-count is shared by class size, so that an n-gram seen nowhere would have ratio 0.
-    rates = (having[:, best] + sizes / sizes.sum()) / (sizes + 1)
+    rates = (having[:, best] + shares) / totals
     return seen[best], np.log(rates[1] / rates[0])
 
 
-def _fit_logistic(columns: np.ndarray, rows: np.ndarray, scale: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _fit_logistic(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int, labels: np.ndarray, importance: np.ndarray
+) -> np.ndarray:
     """The weights, and last the bias, of a penalised logistic regression, by Newton's method with conjugate gradients.
 
-    The design matrix has ``scale[column]`` at each pair of row and column, and 0 elsewhere.
+    The design matrix has ``width`` columns, with ``values`` at the pairs of row and column and 0 elsewhere.
     """
-    penalty = np.append(np.full(len(scale), PENALTY), 1e-3)
+    penalty = np.append(np.full(width, PENALTY), 1e-3)
 
     def times(vector: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, (vector[:-1] * scale)[columns], len(labels)) + vector[-1]
+        return np.bincount(rows, vector[columns] * values, len(labels)) + vector[-1]
 
     def transposed(vector: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(columns, vector[rows], len(scale)) * scale, vector.sum())
+        weighed = vector * importance
+        return np.append(np.bincount(columns, weighed[rows] * values, width), weighed.sum())
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, times(weights) * (1 - 2 * labels)).sum() + penalty @ weights**2 / 2
+        return importance @ np.logaddexp(0, times(weights) * (1 - 2 * labels)) + penalty @ weights**2 / 2
 
     weights = np.zeros(len(penalty))
     for _ in range(_NEWTON_STEPS):
@@ -155,7 +184,8 @@ def fit_toxicity(
     """Learn from the texts of a seeded sample of at most ``max_examples`` documents that ``labels`` marks 0 or 1.
 
     N-grams are counted on the cluster. The regression is solved here, on at most ``max_examples`` lists of at most
-    ``max_features`` numbers. Without examples of both classes the model finds nothing toxic.
+    ``max_features`` n-grams; a long example stands for its average passage. Without examples of both classes the
+    model finds nothing toxic.
     """
     examples = labelled_texts(docs, labels, column, max_examples, seed)
     by_label = dict(examples.groupBy("label").count().collect())
@@ -164,33 +194,38 @@ def fit_toxicity(
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), -np.inf)
 
     def buckets_by_class(batch: pa.RecordBatch) -> np.ndarray:
-        ids, owners = _present(_text_ngrams(batch["text"]))
-        return batch["label"].to_numpy()[owners] << _BITS | ids
+        rows, ids, counts = _tally(_ngrams(*_characters(batch["text"])))
+        return np.repeat(batch["label"].to_numpy()[rows] << _BITS | ids, np.minimum(counts, MAX_COUNT))
 
-    counts = count_buckets(examples, buckets_by_class, 2 << _BITS).reshape(2, -1)
-    buckets, ratios = _telling_ngrams(counts, sizes, max_features)
+    by_class = count_buckets(examples, buckets_by_class, 2 << _BITS).reshape(2, -1)
+    buckets, ratios = _telling_ngrams(by_class, max_features)
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found, owners = _features(_text_ngrams(batch["text"]), buckets)
-            bounds = counted_before(np.bincount(owners, minlength=len(batch))).astype(np.int32)
-            features = pa.ListArray.from_arrays(bounds, found.astype(np.int32))
-            yield pa.record_batch({"label": batch["label"], "key": batch["key"], "features": features})
+            codes, lengths = _characters(batch["text"])
+            rows, columns, counts = _features(_ngrams(codes, lengths), buckets)
+            values = np.log2(1 + counts / _n_passages(lengths)[rows]) * ratios[columns]
+            bounds = counted_before(np.bincount(rows, minlength=len(batch))).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(bounds, x) for x in (columns.astype(np.int32), values.astype(np.float32))]
+            yield pa.record_batch([batch["label"], batch["key"], *lists], ["label", "key", "columns", "values"])
 
     keyed = with_columns(examples, {"key": "xxhash64(text)"})
-    table = keyed.mapInArrow(featurise, "label int, key bigint, features array<int>").toArrow().sort_by("key")
-    columns, rows = items_of(table["features"].combine_chunks())
-    weights = _fit_logistic(columns.to_numpy(), rows, ratios, table["label"].to_numpy())
+    table = keyed.mapInArrow(featurise, _EXAMPLE).toArrow().sort_by("key")
+    (columns, rows), values = items_of(table["columns"].combine_chunks()), pc.list_flatten(table["values"])
+    marks = table["label"].to_numpy()
+    importance = (sizes[0] / sizes[marks]) ** BALANCE
+    weights = _fit_logistic(rows, columns.to_numpy().astype(np.intp), values.to_numpy(), len(ratios), marks, importance)
     return ToxicityModel(buckets, ratios, weights[:-1], float(weights[-1]))
 
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     codes, lengths = _characters(texts)
-    counts = -(-lengths // PASSAGE_CHARS)
-    passages = np.minimum(np.repeat(lengths, counts) - PASSAGE_CHARS * places_within(counts), PASSAGE_CHARS)
-    found, owners = _features(_ngrams(codes, lengths, passages), model.buckets)
-    margins = np.bincount(owners, (model.ratios * model.weights)[found], len(passages)) + model.bias
-    return sigmoid(np.maximum.reduceat(margins, counted_before(counts)[:-1]))
+    n_passages = _n_passages(lengths)
+    passages = np.minimum(np.repeat(lengths, n_passages) - PASSAGE_CHARS * places_within(n_passages), PASSAGE_CHARS)
+    rows, columns, counts = _features(_ngrams(codes, passages), model.buckets)
+    terms = np.log2(1 + counts) * (model.ratios * model.weights)[columns]
+    margins = np.bincount(rows, terms, len(passages)) + model.bias
+    return sigmoid(np.maximum.reduceat(margins, counted_before(n_passages)[:-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

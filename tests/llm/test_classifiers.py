@@ -1,5 +1,6 @@
 """Toxicity and quality: held-out accuracy, brute-force statistics and odd inputs."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -37,24 +38,46 @@ def test_unseen_toxic_texts_are_told_from_clean_ones(spark, toxicity_model):
     assert (kept.columns, kept.count()) == (docs.columns, 2 * verdicts.count(False))
 
 
-def test_ngrams_stay_inside_their_text_and_span_the_stretches():
-    texts = ["Ab  c", "", "ab c", Writer(4).prose(30_000)]
-    ids, owners = toxicity._present(toxicity._text_ngrams(pa.array(texts)))
-    assert ids[owners == 0].tolist() == ids[owners == 2].tolist()
-    assert (owners == 0).sum() == 4 + 3 + 2 + 1
-    assert ids[owners == 3].tolist() == toxicity._present(toxicity._text_ngrams(pa.array(texts[3:])))[0].tolist()
+def ngrams_by_hand(text: str) -> Counter:
+    padded = [f" {word} " for word in re.split(r"[\s,.!]+", text.lower()) if word]
+    return Counter(w[at : at + n] for w in padded for n in toxicity.NGRAM_SIZES for at in range(len(w) - n + 1))
+
+
+def test_ngrams_stay_inside_their_words_and_count_once_across_the_stretches():
+    texts = ["Ab,  c!", "", "ab c", "a*c 😀😀", "abcd " * 60_000, Writer(4).prose(30_000)]
+    rows, ids, counts = toxicity._tally(toxicity._ngrams(*toxicity._characters(pa.array(texts))))
+    assert ids[rows == 0].tolist() == ids[rows == 2].tolist()
+    for number, text in enumerate(texts[:-1]):
+        assert sorted(counts[rows == number]) == sorted(ngrams_by_hand(text).values())
+    assert counts[rows == 5].sum() == ngrams_by_hand(texts[5]).total()
+    alone = toxicity._tally(toxicity._ngrams(*toxicity._characters(pa.array(texts[5:]))))
+    assert (ids[rows == 5].tolist(), counts[rows == 5].tolist()) == (alone.columns.tolist(), alone.counts.tolist())
+
+
+def test_ratios_compare_rates_and_need_more_than_one_text():
+    counts = np.array([[9000, 0, 0, 900, 100], [860, 40, toxicity.MAX_COUNT, 96, 0]])
+    buckets, ratios = toxicity._telling_ngrams(counts, 10)
+    assert buckets.tolist() == [1, 4]
+    assert ratios[0] > 5 and ratios[1] < -4
+    assert toxicity._telling_ngrams(counts, 1)[0].tolist() == [1]
 
 
 def test_the_regression_reaches_the_minimum():
     random = np.random.default_rng(5)
-    present, scale = random.random((300, 12)) < 0.3, random.normal(size=12)
-    design, outcomes = present * scale, (random.random(300) < 0.2 + 0.6 * present[:, 0]).astype(int)
-    rows, columns = np.nonzero(present)
-    *weights, bias = toxicity._fit_logistic(columns, rows, scale, outcomes)
-    errors = 1 / (1 + np.exp(-design @ weights - bias)) - outcomes
+    design = (random.random((300, 12)) < 0.3) * random.normal(size=(300, 12))
+    outcomes = (random.random(300) < 0.2 + 0.6 * (design[:, 0] > 0)).astype(int)
+    (rows, columns), importance = np.nonzero(design), 1.0 + 2 * outcomes
+    *weights, bias = toxicity._fit_logistic(rows, columns, design[rows, columns], 12, outcomes, importance)
+    errors = importance * (1 / (1 + np.exp(-design @ weights - bias)) - outcomes)
     np.testing.assert_allclose(design.T @ errors + toxicity.PENALTY * np.array(weights), 0, atol=0.05)
 
 
+def test_examples_without_a_word_teach_only_the_bias(spark):
+    docs = documents(spark, ["", "!", "?", None])
+    model = toxicity.fit_toxicity(docs, labels(spark, "toxic", [0, 0, 1, 0]))
+    assert toxicity.drop_toxic(docs, model).count() == 4
+
+
 @pytest.mark.parametrize("values", [[], [0, 0, None], [1, 1, 7]])
 def test_without_both_classes_nothing_is_toxic(spark, values):
     docs = documents(spark, ["one", None, "three"])

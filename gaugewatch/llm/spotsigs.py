@@ -28,6 +28,9 @@ CHAIN_LENGTH = 3
 SPOT_DISTANCE = 1
 THRESHOLD = 0.8
 
+# The sets that share a signature meet in tiles with about so many on each side.
+BLOCK_SETS = 256
+
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _SLACK = 1e-9
 
@@ -112,12 +115,23 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     return prefix.select("id", "size", "signature", *named(part=length_partition("size", threshold)))
 
 
-def match_signatures(signed: DataFrame, threshold: float = THRESHOLD) -> Matches:
+def _tiled(prefixes: DataFrame, block_sets: int) -> tuple[DataFrame, DataFrame]:
+    """Two sides to join on ``signature, tile``. Each block of a signature's sets meets each block in one tile."""
+    counted = materialise(with_group_totals(prefixes, "signature", "id", only="n > 1", n=("sum", "1")))
+    blocks = f"ceil(n / {int(block_sets)})"
+    own = f"pmod(xxhash64(id), {blocks})"
+    met = counted.selectExpr("*", f"explode(sequence(0L, {blocks} - 1)) AS other")
+    tiles = f"{own} * {blocks} + other", f"other * {blocks} + {own}"
+    return tuple(met.select("id", "size", "signature", "part", *named(tile=tile)) for tile in tiles)
+
+
+def match_signatures(signed: DataFrame, threshold: float = THRESHOLD, block_sets: int = BLOCK_SETS) -> Matches:
     """All pairs of different signature sets with a Jaccard similarity of at least ``threshold``, none lost.
 
     ``signed`` has ``doc_id, signatures``. Equal sets are reduced to one first. Sets meet only within neighbouring
-    length partitions and on one of their rarest signatures, so boilerplate brings no candidates. Rows with a null
-    id are left out, and repeated rows count once.
+    length partitions and on one of their rarest signatures, so boilerplate brings no candidates. A family of
+    near copies has a pair for any two members, but its work is spread over tiles of bounded size. Rows with a null id
+    are left out, and repeated rows count once.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -125,11 +139,11 @@ def match_signatures(signed: DataFrame, threshold: float = THRESHOLD) -> Matches
     rows = materialise(signed.where("doc_id IS NOT NULL").select("doc_id", "signatures", *named(digest=digest)))
     sets = materialise(rows.groupBy("digest").agg(*named(id="min(doc_id)", signatures="first(signatures)")))
     members = with_group_totals(rows.drop("signatures"), "digest", "doc_id", representative=("min", "doc_id"))
-    indexed = materialise(_prefixes(sets, threshold))
+    probing, indexed = _tiled(materialise(_prefixes(sets, threshold)), block_sets)
     neighbours = "explode(array(part - 1, part, part + 1)) AS part"
-    probes = indexed.selectExpr("id AS a", "size AS a_size", "signature", neighbours)
-    met = probes.join(indexed, ["signature", "part"]).where(f"a < id AND {_sizes_allow('a_size', 'size', threshold)}")
-    pairs = met.selectExpr("a", "id AS b").distinct()
+    probes = probing.selectExpr("id AS a", "size AS a_size", "signature", "tile", neighbours)
+    met = probes.join(indexed, ["signature", "tile", "part"])
+    pairs = met.where(f"a < id AND {_sizes_allow('a_size', 'size', threshold)}").selectExpr("a", "id AS b").distinct()
     for side in "ab":
         pairs = pairs.join(sets.selectExpr(f"id AS {side}", f"signatures AS {side}_set"), side)
     scored = compute_once(pairs, {"likeness": likeness("a_set", "b_set")}).where(f"likeness >= {double(threshold)}")

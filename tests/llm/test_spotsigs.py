@@ -65,6 +65,16 @@ def test_pruning_loses_no_pair(spark, texts, threshold):
     assert is_native(matches.pairs)
 
 
+def test_a_family_of_near_copies_is_matched_whole_in_small_tiles(spark):
+    family = spark.range(60).selectExpr("id AS doc_id", "array_append(sequence(1L, 20L), 100 + id) AS signatures")
+    pairs = spotsigs.match_signatures(family, block_sets=8).pairs
+    assert sorted(pairs.collect()) == [(a, b, 20 / 22) for a, b in combinations(range(60), 2)]
+    postings = spark.range(60).selectExpr("id", "21 AS size", "7L AS signature", "0L AS part")
+    for side in spotsigs._tiled(postings, 8):
+        sizes = dict(side.groupBy("tile").count().collect())
+        assert len(sizes) == 64 and max(sizes.values()) <= 16
+
+
 def test_sets_of_too_different_sizes_are_not_compared(spark):
     pairs = spark.range(1, 13).selectExpr("sequence(1L, 10L) AS a", "sequence(1L, id) AS b").orderBy("id")
     found = [row[0] for row in pairs.selectExpr(spotsigs.likeness("a", "b", 0.8)).collect()]

@@ -33,17 +33,18 @@ def _summarise(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.column_stack([batch[axis].to_numpy() for axis in axes])
-            nearest, squares = np.zeros(len(values), np.int64), np.ones(len(values))
-            if len(candidates):
-                nearest = ((candidates**2).sum(axis=1) - 2 * values @ candidates.T).argmin(axis=1)
-                squares = ((values - candidates[nearest]) ** 2).sum(axis=1)
+            nearest = ((candidates**2).sum(axis=1) - 2 * values @ candidates.T).argmin(axis=1)
+            squares = ((values - candidates[nearest]) ** 2).sum(axis=1)
             yield pa.record_batch(summary(batch, values, nearest, squares), names)
 
     return points.mapInArrow(scan, ", ".join([head, *(f"{axis} double" for axis in axes)]))
 
 
 def _draw(points: DataFrame, axes: Sequence[str], candidates: np.ndarray, count: int, seed: int) -> list[Point]:
-    """Up to ``count`` new points: the winner of each of so many hash stripes, with odds by squared distance."""
+    """Up to ``count`` new points: the winner of each of so many hash stripes, with odds by squared distance.
+
+    Before the first candidates all odds are even, so that round needs no distances and stays in the JVM.
+    """
 
     def winners(batch: pa.RecordBatch, values: np.ndarray, _: np.ndarray, squares: np.ndarray) -> list[np.ndarray]:
         stripes, keys = batch["stripe"].to_numpy(), squares / batch["wait"].to_numpy()
@@ -58,7 +59,11 @@ def _draw(points: DataFrame, axes: Sequence[str], candidates: np.ndarray, count:
         stripe=f"floor({uniform(axes, seed, f'{purpose}-stripe')} * {count})",
         wait=f"1e-300 - log1p(-{uniform(axes, seed, purpose)})",
     )
-    found = _summarise(points.select(*axes, *luck), axes, candidates, winners, "stripe bigint, key double")
+    entrants = points.select(*axes, *luck)
+    if len(candidates):
+        found = _summarise(entrants, axes, candidates, winners, "stripe bigint, key double")
+    else:
+        found = entrants.select("stripe", *named(key="1 / wait"), *axes)
     drawn = found.groupBy("stripe").agg(*named(**{axis: f"max_by({axis}, key)" for axis in axes}))
     return list(map(tuple, drawn.drop("stripe").collect()))
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugewatch.frames import cached
+from gaugewatch.frames import cached, side_by_side
 from gaugewatch.operators import monitor
 from gaugewatch.operators.prepare import select_available
 from gaugewatch.operators.records import parse_timestamp, type_serving_fields
@@ -32,10 +33,10 @@ def refresh(
 ) -> dict[str, DataFrame]:
     """Write the four ``REPORTS`` as one version of ``output``, so that a screen never mixes two refreshes.
 
-    The rows are parsed once for all of them. The indicators carry their labels and the feed its highlights.
-    Returns the written tables by name.
+    The rows are parsed once for all of them, and they are written side by side. The indicators carry their labels
+    and the feed its highlights. Returns the written tables by name.
     """
-    as_of = as_of or datetime.now(timezone.utc)
+    spark, as_of = served.sparkSession, as_of or datetime.now(timezone.utc)
     shown = select_available(monitor.drop_missing_device(served), [*order_by, *FEED_FIELDS, "score"])
     with cached(shown) as rows:
         tables = (
@@ -47,11 +48,9 @@ def refresh(
         reports = dict(zip(REPORTS, tables, strict=True))
 
         def write(folder: str) -> None:
-            for name, report in reports.items():
-                report.write.parquet(f"{folder}/{name}")
+            side_by_side(spark, [partial(report.write.parquet, f"{folder}/{name}") for name, report in reports.items()])
 
         written = output.publish(write)
-    spark = served.sparkSession
     return {name: spark.read.schema(report.schema).parquet(f"{written}/{name}") for name, report in reports.items()}
 
 

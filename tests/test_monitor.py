@@ -1,10 +1,11 @@
 import math
 from datetime import datetime, timedelta
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
-from gaugewatch.frames import small_table
+from gaugewatch.frames import side_by_side, small_table
 from gaugewatch.jobs.monitor import REPORTS, refresh_from
 from gaugewatch.operators import monitor, records
 from gaugewatch.schema import SERVING_FIELDS
@@ -76,6 +77,22 @@ def test_refresh_without_rows_gives_empty_reports(spark, tmp_path, path, content
     assert {name: report.count() for name, report in reports.items()} == dict.fromkeys(REPORTS, 0)
 
 
+def test_writes_side_by_side_overlap_and_all_end_before_an_error_is_raised(spark):
+    started, ended = Barrier(2, timeout=30), []
+
+    def fail() -> None:
+        started.wait()
+        raise OSError("disk full")
+
+    def count() -> None:
+        started.wait()
+        ended.append(spark.range(5).count())
+
+    with pytest.raises(OSError, match="disk full"):
+        side_by_side(spark, [fail, count])
+    assert ended == [5]
+
+
 def test_infinity_is_read_in_any_case_but_only_unpadded(spark):
     spellings = {
         "inf": math.inf, "-Inf": -math.inf, "+INFINITY": math.inf, " inf": 0, "infinit": 0, "nan": 0, " 1e1 ": 10

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 ROW_BYTES = 64
 
+_ARROW_TYPES = {"bigint": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_(), "string": pa.string()}
+
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of rows, each of about ``limit`` bytes. A longer text is never divided."""
@@ -37,6 +39,17 @@ def large_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.
         yield whole
 
 
+def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in batch.columns))
+
+
+def batch_of(rows: Iterable[tuple], schema: str) -> pa.RecordBatch:
+    """The inverse of ``rows_of``, for a flat schema in Spark's words."""
+    names, kinds = zip(*map(str.split, schema.split(",")))
+    columns = list(zip(*rows)) or [()] * len(names)
+    return pa.record_batch([pa.array(values, _ARROW_TYPES[kind]) for values, kind in zip(columns, kinds)], list(names))
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak."""
     pa.default_memory_pool().release_unused()
@@ -74,6 +87,11 @@ def counted_before(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and last where they all end."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [len(values) > 0]]))
+
+
 def places_within(counts: np.ndarray) -> np.ndarray:
     """0, 1, ... afresh for each run of these lengths."""
     bounds = counted_before(counts)

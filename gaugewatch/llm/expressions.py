@@ -2,12 +2,19 @@
 
 from gaugewatch.functions.sql import text
 
-# The text as tasks receive it: never null, and with U+FFFD for bytes that are not UTF-8.
+# A text and a speaker's role as tasks receive them: never null, and with U+FFFD for bytes that are not UTF-8.
 TEXT = "coalesce(make_valid_utf8(text), '')"
+ROLE = "coalesce(make_valid_utf8(role), '')"
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_NOT_ONE_BLANK = r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]"
 
 
 def word_count(value: str) -> str:
     """The number of runs of characters other than ASCII white space; null for null."""
     return f"regexp_count({value}, {text(_WORD)})"
+
+
+def single_spaced(value: str) -> str:
+    """The words of a text, joined by one blank."""
+    return f"trim(regexp_replace({value}, {text(_NOT_ONE_BLANK)}, ' '))"

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.functions.sql import named
-from gaugewatch.llm import mixing, near_duplicates, packing, quality, sharding, token_counts, toxicity, urls
+from gaugewatch.llm import mixing, near_duplicates, packing, quality, sharding, substrings, token_counts, toxicity, urls
+from gaugewatch.llm.expressions import single_spaced
 from gaugewatch.llm.spans import tokenizer_path
 from gaugewatch.session import work_folder
 
@@ -11,6 +12,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -64,6 +66,12 @@ def class_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.duplicate_classes(near_duplicates.find_near_duplicates(table(spark, folder, "documents")))
 
 
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that each document loses to passages of 50 or more in earlier ones, and a checksum of the rest."""
+    shortened = substrings.remove_repeated_passages(table(spark, folder, "documents"))
+    return shortened.select("doc_id", "n_words", "n_removed", *named(kept_sha256=f"sha2({single_spaced('text')}, 256)"))
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = packing.pack(table(spark, folder, "documents"), tokenizer_path(PACKING_VOCABULARY))

@@ -3,6 +3,8 @@
 import random
 import re
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,6 +81,15 @@ def labels(spark: SparkSession, column: str, values: list[int | None]) -> DataFr
     return small_table(spark, enumerate(values), f"doc_id bigint, {column} int")
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", n_rows)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

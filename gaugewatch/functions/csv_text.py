@@ -7,6 +7,7 @@ Uploads each have their own header, and damaged lines are recognised by their nu
 # A field is quoted only if it starts with a quote. One that is never closed takes the rest of the line.
 _FIELD = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 _QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
+_CLOSED_FIELDS = r'^(?:,(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+)*+\z'
 
 
 def split_fields(line: str) -> str:
@@ -20,3 +21,14 @@ def split_fields(line: str) -> str:
 def field_value(fields: str, index: str | int) -> str:
     """The field at a position counted from 0; null if it is absent or empty."""
     return f"nullif(get({fields}, {index}), '')"
+
+
+def without_line_end(line: str) -> str:
+    """A line that was cut at LF, without the CR of a CRLF."""
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
+def ends_inside_quotes(line: str, starts_inside: bool) -> str:
+    """Whether a quoted field is still open at the end of a line."""
+    opening = ',"' if starts_inside else ","
+    return f"""if(contains({line}, '"'), concat('{opening}', {line}) NOT RLIKE r'{_CLOSED_FIELDS}', {starts_inside})"""

@@ -3,29 +3,62 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gaugewatch.frames import small_table
-from gaugewatch.functions.sql import struct, text
-from gaugewatch.operators.prepare import require_columns
+from gaugewatch.functions.sql import compute_once, named, struct, text, with_columns
+from gaugewatch.operators.csv_records import join_records
+from gaugewatch.operators.csv_types import infer_types, with_types
+from gaugewatch.operators.prepare import MissingColumnError, require_columns
 from gaugewatch.operators.records import split_lines
+from gaugewatch.schema import SERVING_FIELDS
 from gaugewatch.sources import folders
+from gaugewatch.sources.csv_folders import CsvFolder, split_text
 
 # An upload is known by its path, since gateways may use the same file names in different folders.
 _AS_UPLOAD = ("_metadata.file_path AS file_name", "value AS content")
+_SHOWN_FILES = 10
 
 
-def csv_scan_inferred(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A CSV table with a header. Types are inferred, at the cost of a scan, unless ``schema`` gives them."""
-    return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, escape='"')
+def _text_table(files: CsvFolder, columns: Sequence[str]) -> DataFrame:
+    """Spark cannot tell names apart by case, so the later of two such columns gets its position added to its name."""
+    if not columns:
+        raise MissingColumnError("no file has a header")
+    names: dict[str, str] = {}
+    for at, name in enumerate(columns):
+        while name.lower() in names:
+            name += str(at)
+        names[name.lower()] = name
+    fields = {f"_{at}": f"fields[{at}]" for at in range(len(columns))}
+    return compute_once(files.read(columns), fields).select(*fields).toDF(*names.values())
+
+
+def csv_scan_inferred(
+    spark: SparkSession, path: str, schema: str | None = None, opaque: Sequence[str] = ("device", "device_id")
+) -> DataFrame:
+    """A CSV file or folder as one typed table. Every file is read by its own header, and what it lacks is null.
+
+    Types are inferred from all rows, at the cost of a scan, but the ``opaque`` columns stay text: device ``007``
+    is not 7. A ``schema`` instead names the columns to read and their types.
+    """
+    files = CsvFolder(spark, path)
+    if schema:
+        types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        return with_types(_text_table(files, list(types)), types)
+    texts = _text_table(files, files.columns())
+    return with_types(texts, infer_types(texts, [name for name in texts.columns if name not in opaque]))
 
 
 def csv_scan_validated(spark: SparkSession, path: str, required: Sequence[str] = ("device",)) -> DataFrame:
-    """A CSV table with its column names trimmed; fails unless it has the ``required`` ones.
+    """A CSV file or folder as one table of text, each file read by its own trimmed header.
 
-    All columns are text. That needs no extra scan, and device ``007`` does not become 7.
+    Fails, before any row is used, unless every file has the ``required`` columns. The error names the first such files.
     """
-    table = spark.read.csv(path, header=True, escape='"')
-    return require_columns(table.toDF(*(name.strip() for name in table.columns)), required)
+    files = CsvFolder(spark, path)
+    if lacking := files.lacking(required).orderBy("file_name").take(_SHOWN_FILES):
+        shown = "; ".join(f"{row.file_name} has {', '.join(row.header) or 'none'}" for row in lacking)
+        raise MissingColumnError(f"every file needs the column(s) {', '.join(required)}, but {shown}")
+    return require_columns(_text_table(files, files.columns()), required)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,13 +75,37 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr(f"{position} AS seq", "value AS line")
 
 
-def csv_scan_tolerant(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_records(spark: SparkSession, path: str, in_pieces: bool = False) -> DataFrame:
+    """``read_lines`` for CSV whose quoted fields hold line breaks: ``line`` is a whole record of ``n_lines`` lines.
+
+    ``seq`` is the record's ``file`` and ``first_line``. If ``in_pieces``, a folder holds one file that was cut at the
+    ends of lines, into pieces whose names are in order. Either way a large file is read by many tasks.
+    """
+    if not folders.exists(spark, path):
+        return small_table(spark, [], "seq struct<file: string, first_line: bigint>, n_lines int, line string")
+    whole = {"split": "struct(length(file), file, split)", "file": text(path) if in_pieces else "file"}
+    lines = with_columns(split_text(spark, path), whole).select("file", "split", "place", "line")
+    return join_records(lines).select(*named(seq="struct(file, first_line)"), "n_lines", "line")
+
+
+def csv_scan_tolerant(spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = False) -> DataFrame:
     """``seq`` and text columns from CSV that may be damaged or still being written.
 
     Header lines and lines with too many fields are skipped, short lines are padded with nulls, and a
-    missing file has no rows.
+    missing file has no rows. With ``multiline`` a quoted field may hold line breaks. Without it every line is a
+    record, so one that was torn inside its quotes cannot swallow the next ones.
+    """
+    records = read_records(spark, path).drop("n_lines") if multiline else read_lines(spark, path)
+    return split_lines(records.where(f"line != {text(','.join(columns))}"), columns)
+
+
+def read_serving_file(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a raw serving file, or of a folder of its pieces, as text with ``first_line`` and ``n_lines``.
+
+    Quoted line breaks belong to their field. The header, empty lines and records with too many fields are skipped.
     """
-    return split_lines(read_lines(spark, path).where(f"line != {text(','.join(columns))}"), columns)
+    records = read_records(spark, path, in_pieces=True).select("seq.first_line", "n_lines", "line")
+    return split_lines(records.where(f"first_line > 1 OR line != {text(','.join(SERVING_FIELDS))}"), SERVING_FIELDS)
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:

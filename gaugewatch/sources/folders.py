@@ -1,8 +1,11 @@
 """Folder operations on the file system that a path belongs to."""
 
+import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import closing
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 # Spark's readers skip names that start with an underscore.
@@ -27,6 +30,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.isDirectory(location)
 
 
+def base_of(spark: SparkSession, path: str) -> str:
+    """The nearest folder that holds what ``path`` names, from the root of its file system and ending in a slash."""
+    files, location = _locate(spark, path)
+    location = files.makeQualified(location)
+    while not (files.isDirectory(location) or location.isRoot()):
+        location = location.getParent()
+    return location.toUri().getPath().rstrip("/") + "/"
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     files, location = _locate(spark, path)
@@ -35,6 +47,46 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest name that fits a pattern with ``*``. Hadoop sorts the matches, so the others never leave the JVM."""
+    files, location = _locate(spark, pattern)
+    found = files.globStatus(location)
+    return found[-1].getPath().getName() if found else None
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit a pattern with ``*``."""
+    files, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(location) or ()]
+
+
+def _locate_record(spark: SparkSession, path: str):
+    """A record is one file. A checksum file beside it could be torn separately, and would then make it unreadable."""
+    files, location = _locate(spark, path)
+    has_checksums = is_instance_of(spark.sparkContext._gateway, files, "org.apache.hadoop.fs.ChecksumFileSystem")
+    return files.getRawFileSystem() if has_checksums else files, location
+
+
+def write_record(spark: SparkSession, path: str, record: Mapping[str, object]) -> None:
+    """Write a small JSON object to a new file; fails if there is one already."""
+    files, location = _locate_record(spark, path)
+    with closing(files.create(location, False)) as file:
+        file.write(json.dumps(record).encode())
+
+
+def read_record(spark: SparkSession, path: str) -> dict | None:
+    """What ``write_record`` wrote; None if the file is missing or was not written to its end."""
+    files, location = _locate_record(spark, path)
+    if not files.exists(location):
+        return None
+    with closing(files.open(location)) as file:
+        content = file.readAllBytes()
+    try:
+        return json.loads(content)
+    except ValueError:
+        return None
+
+
 def make(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     if not files.mkdirs(location):

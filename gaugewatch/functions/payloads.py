@@ -5,52 +5,61 @@ from collections.abc import Sequence
 
 from gaugewatch.functions.sql import ident, text
 
-# A key appended to each payload before parsing; see ``parse_payload``.
-CLOSED = "__closed__"
+# The tokens of JSON (RFC 8259), with the bare NaN and Infinity that sensors write.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"((?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+)"'
+_NON_FINITE = "NaN|-?Infinity"
+_NUMBER = rf"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|{_NON_FINITE}"
+
+_TOKENS_ONLY = rf"^(?:[ \t\r\n{{}}\[\],:]|{_STRING}|{_NUMBER}|true|false|null)*+\z"
+_LAST_BRACE = rf"\}}{_SPACE}\z"
+
+# What nearly all payloads are: one flat object of numbers and the device's id. This pattern proves that by itself.
+_PLAIN_MEMBER = rf'"\w++":{_SPACE}(?:{_NUMBER}|null)|"device_id":{_SPACE}{_STRING}'
+_PLAIN = rf'^{_SPACE}\{{{_SPACE}(?:(?:{_PLAIN_MEMBER})(?:,{_SPACE}(?=")|(?=\}})))*+{_LAST_BRACE}'
 
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _KINDS = {"": "null", "s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
-_EMPTY_OBJECT = r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
 
 
-def _replace_quoted_non_finite(json: str, features: Sequence[str], replacement: str) -> str:
-    """Rewrite sensor values such as ``"NaN"``, which Spark reads and writes as numbers."""
-    if not features:
-        return json
-    keys = "|".join(map(re.escape, features))
-    pattern = rf'("(?:{keys})"\s*:\s*)"([+-]?(?:NaN|INF|Infinity))"'
-    suspect = " OR ".join(f"""contains({json}, '{word}"')""" for word in ("NaN", "INF", "Infinity"))
-    return f"if({suspect}, regexp_replace({json}, {text(pattern)}, '{replacement}'), {json})"
+def _is_one_object(json: str) -> str:
+    """Whether the whole text is one well-formed object.
 
+    Spark's parsers pass over some bad tokens and ignore whatever follows the first value. So a pattern checks the
+    tokens, and the parser only checks how they nest. It gets the text with every string emptied and a key added before
+    the last brace. That key comes back only if the object ends there, and no payload can bring it along.
+    """
+    skeleton = f"""regexp_replace(regexp_replace({json}, {text(_STRING)}, '""'), {text(_NON_FINITE)}, 'null')"""
+    keys = f"""json_object_keys(regexp_replace({skeleton}, {text(_LAST_BRACE)}, ',"end":0}}'))"""
+    return f"({json} RLIKE {text(_TOKENS_ONLY)} AND array_contains({keys}, 'end'))"
 
-def payload_text(payload: str) -> str:
-    """The payload without trailing white space; null unless it is UTF-8."""
-    json = f"string({payload})"
-    trimmed = f"if(endswith({json}, '}}'), {json}, trim(TRAILING ' \\t\\r\\n' FROM {json}))"
-    return f"if(is_valid_utf8({json}), {trimmed}, NULL)"
 
+def _any_spelling(name: str) -> str:
+    """A pattern for a key in which any character may be written as an escape."""
 
-def unquoted_numbers_only(json: str, features: Sequence[str]) -> str:
-    """Null out the only quoted values that ``from_json`` would accept as numbers."""
-    return _replace_quoted_non_finite(json, features, "$1null")
+    def escaped(character: str) -> str:
+        return "".join(rf"\\u(?i:{unit})" for unit in character.encode("utf-16-be").hex(" ", 2).split())
 
+    return "".join(f"(?:{re.escape(character)}|{escaped(character)})" for character in name)
 
-def parse_payload(json: str, features: Sequence[str], number_type: str) -> str:
-    """A struct of ``device_id``, the features and ``CLOSED``.
 
-    ``from_json`` gives nulls both for a broken text and for absent keys, and ignores whatever
-    follows the first value. A marker key is therefore put before the final brace: it is read back
-    only if the whole text is one object, so a single parse both decodes and validates.
+def _numbers_only(json: str, features: Sequence[str]) -> str:
+    """A well-formed object in which a feature's value, unless it is a number, has moved to an unused key.
+
+    Spark would read ``"NaN"`` as a number, and for other such values it would keep what the same key held before.
     """
-    body = f"string(substring(binary({json}), 1, octet_length({json}) - 1))"
-    marked = f"""if(endswith({json}, '}}'), concat({body}, ',"{CLOSED}":true}}'), NULL)"""
-    fields = ["device_id string", *(f"{ident(name)} {number_type}" for name in features), f"{CLOSED} boolean"]
-    return f"from_json({marked}, {text(', '.join(fields))}, map('allowSingleQuotes', 'false'))"
+    if not features:
+        return json
+    not_a_number = rf'[{{,]{_SPACE}"(?:{"|".join(map(_any_spelling, features))})"{_SPACE}:{_SPACE}(?=["tf\[{{])'
+    return f"""regexp_replace({json}, {text(not_a_number)}, '$0null,"":')"""
 
 
-def is_empty_object(payload: str) -> str:
-    """The one well-formed object that cannot take the marker key."""
-    return f"coalesce(string({payload}) RLIKE r'{_EMPTY_OBJECT}', false)"
+def parse_payload(payload: str, features: Sequence[str], number_type: str) -> str:
+    """A struct of ``device_id`` and the features; null unless the payload is one well-formed UTF-8 JSON object."""
+    json = f"string({payload})"
+    checked = f"""CASE WHEN NOT is_valid_utf8({json}) THEN NULL WHEN {json} RLIKE {text(_PLAIN)} THEN {json}
+                       WHEN {_is_one_object(json)} THEN {_numbers_only(json, features)} END"""
+    fields = ["device_id string", *(f"{ident(name)} {number_type}" for name in features)]
+    return f"from_json({checked}, {text(', '.join(fields))})"
 
 
 def typed_keys(payload: str) -> str:
@@ -79,4 +88,8 @@ def reading_json(columns: Sequence[str]) -> str:
 
 def bare_non_finite(json: str, features: Sequence[str]) -> str:
     """Write NaN and Infinity without quotes, as sensors do, so that they decode as numbers."""
-    return _replace_quoted_non_finite(json, features, "$1$2")
+    if not features:
+        return json
+    quoted = rf'("(?:{"|".join(map(re.escape, features))})":)"({_NON_FINITE})"'
+    suspect = " OR ".join(f"""contains({json}, '{word}"')""" for word in ("NaN", "Infinity"))
+    return f"if({suspect}, regexp_replace({json}, {text(quoted)}, '$1$2'), {json})"

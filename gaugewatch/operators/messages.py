@@ -19,6 +19,7 @@ from gaugewatch.functions.sql import (
     with_columns,
 )
 from gaugewatch.functions.times import micros, micros_between, period_number, period_start, shifted, utc_day
+from gaugewatch.operators.joins import look_up
 from gaugewatch.operators.ordering import with_running_max, with_slice
 from gaugewatch.schema import SENSORS
 
@@ -40,15 +41,12 @@ def json_decode(messages: DataFrame, features: Sequence[str] = SENSORS, number_t
     """Add ``device_id``, the sensors and ``well_formed`` to each message, parsing its payload once.
 
     No message is dropped and nothing is filled. Unless the payload is one UTF-8 JSON object, the
-    device and all sensors are null. A sensor that is not an unquoted number is null on its own.
+    device and all sensors are null. A sensor that is not an unquoted number is null on its own. Keys are
+    compared with their escapes resolved, and of a repeated key the last counts.
     """
-    texts = with_columns(messages, {"_json": payloads.payload_text("payload")})
-    texts = with_columns(texts, {"_json": payloads.unquoted_numbers_only("_json", features)})
-    parsed = with_columns(texts, {"_json": payloads.parse_payload("_json", features, number_type)})
-    closed = f"_json.{payloads.CLOSED} IS NOT NULL"
-    fields = {name: f"if({closed}, _json.{ident(name)}, NULL)" for name in ["device_id", *features]}
-    decoded = compute_once(parsed, {**fields, "_closed": closed}, drop=["_json"])
-    return decoded.selectExpr("* EXCEPT (_closed)", f"_closed OR {payloads.is_empty_object('payload')} AS well_formed")
+    parsed = with_columns(messages, {"_json": payloads.parse_payload("payload", features, number_type)})
+    fields = {name: f"_json.{ident(name)}" for name in ["device_id", *features]}
+    return compute_once(parsed, {**fields, "well_formed": "_json IS NOT NULL"}, drop=["_json"])
 
 
 def diagnose_messages(messages: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
@@ -91,6 +89,14 @@ def topic_lateness(messages: DataFrame, grace: timedelta = GRACE) -> DataFrame:
     )
 
 
+def with_offset_share(messages: DataFrame, n_batches: int) -> DataFrame:
+    """Add ``batch_no``, which cuts the range of each partition's offsets into equal parts, as a subscriber would."""
+    ranges = messages.groupBy("partition_id").agg(*named(_first="min(msg_offset)", _last="max(msg_offset)"))
+    place, width = (f"(CAST({offset} AS decimal(20)) - _first)" for offset in ("msg_offset", "_last"))
+    ranged = look_up(messages, ranges, "partition_id", "msg_offset")
+    return with_columns(ranged, {"batch_no": f"int({n_batches} * {place} DIV ({width} + 1))"}).drop("_first", "_last")
+
+
 def payload_bursts(messages: DataFrame, window: timedelta = RESEND_WINDOW) -> DataFrame:
     """Count the copies of each payload per period of the resend window's length.
 

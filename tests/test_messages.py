@@ -1,5 +1,6 @@
 import json
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,15 @@ PAYLOADS = [
     (b'{"TEMP":1,"board":{"temp":2}}', True, None, None),
     (b'{"note":"}"}', True, None, None),
     (b"{ }", True, None, None),
+    (rb'{"t\u0065mp":"Infinity"}', True, None, None),
+    (rb'{"\u0074e\u006Dp":1.5,"device_\u0069d":"a"}', True, "a", 1.5),
+    (rb'{"temp":"Infinit\u0079"}', True, None, None),
+    (b'{"temp":1,"temp":true}', True, None, None),
+    (b'{"temp":[],"temp":2,"end":0}', True, None, 2.0),
+    (b'{"device_id":"d","temp":5,"__closed__":true} junk }', False, None, None),
+    (b'{"device_id":"d","temp":5,"end":0} {}', False, None, None),
+    (rb'{"device_id":"\q","temp":5}', False, None, None),
+    (b'{"temp":+INF}', False, None, None),
     (b'{"temp":1,}', False, None, None),
     (b'{"temp":1}}', False, None, None),
     (b'{"temp":1} {"temp":2}', False, None, None),
@@ -53,6 +63,50 @@ def test_decoding_agrees_with_pythons_parser(spark, folder):
     np.testing.assert_array_equal(by_hand.filled(decoded), by_hand.filled(expected))
 
 
+def random_json(draw: random.Random, depth: int = 0) -> str:
+    """A made-up value, at depth 0 an object, whose keys and strings look like what a decoder might trust."""
+    keys = ["temp", "temp", r"t\u0065mp", "co", "Temp", "end", "", "}", r"\",\"temp\":\"", "device_id"]
+    scalars = ["0", "-0.5", "12e2", "1E+39", "NaN", "-Infinity", "null", "true", '"NaN"', '"7"', r'"\\"', '"é{[,"']
+
+    def spaced(token: str) -> str:
+        return draw.choice(["", "", "", " ", "\r\n\t"]) + token + draw.choice([""] * 9 + [" "])
+
+    def member(key: str) -> str:
+        value = draw.choice(['"a"', r'"\u00e9\n"', "7", "null"]) if key == "device_id" else random_json(draw, depth + 1)
+        return spaced(f'"{key}"') + ":" + value
+
+    kind, size = draw.choice("ssssoa" if depth < 4 else "s") if depth else "o", draw.randrange(4)
+    if kind == "o":
+        return spaced("{" + ",".join(map(member, draw.choices(keys, k=size))) + "}")
+    items = (random_json(draw, depth + 1) for _ in range(size))
+    return spaced(f"[{','.join(items)}]" if kind == "a" else draw.choice(scalars))
+
+
+def test_random_and_randomly_damaged_payloads_decode_as_in_python(spark):
+    draw, payloads, splinters = random.Random(1), [], [*"{}[]\",:\\'01-+.eu/ \t\0\x0c\ufeff", "", ""]
+    for _ in range(40_000):
+        payload = random_json(draw)
+        for _ in range(draw.choice([0, 1, 1, 2])):
+            at = draw.randrange(len(payload) + 1)
+            payload = payload[:at] + draw.choice(splinters) + payload[at + draw.randrange(2) :]
+        payloads.append(payload.encode())
+
+    def by_python(payload: bytes) -> tuple:
+        try:
+            is_object = isinstance(json.loads(payload.decode()), dict)
+        except ValueError:
+            is_object = False
+        fields = by_hand.decode(payload)
+        with np.errstate(over="ignore"):
+            numbers = (None if fields[n] is None else float(np.float32(fields[n])) for n in ("temp", "co"))
+            return payload, is_object, fields["device_id"] is None, *numbers
+
+    decoded = json_decode(small_table(spark, zip(payloads), "payload binary"))
+    expected = list(map(by_python, payloads))
+    assert_rows(decoded.selectExpr("payload", "well_formed", "device_id IS NULL", "temp", "co").collect(), expected)
+    assert 0.25 < np.mean([row[1] for row in expected]) < 0.75
+
+
 def test_encoded_readings_are_what_a_json_parser_reads(spark, awkward):
     rows = (row.asDict() for row in steps.reading_projection(spark, awkward).collect())
     readings = {row.pop("reading_id"): row for row in rows}

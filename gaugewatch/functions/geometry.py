@@ -5,8 +5,9 @@ them instead of compiling them.
 """
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
-from gaugewatch.functions.sql import double
+from gaugewatch.functions.sql import double, doubles
 
 
 def standardised(value: str, mean: float, std: float) -> str:
@@ -21,6 +22,24 @@ def squared_distance(point: Sequence[str], centre: Sequence[str]) -> str:
     return "(" + " + ".join(f"pow({a} - {b}, 2)" for a, b in zip(point, centre, strict=True)) + ")"
 
 
+def dot(point: Sequence[str], weights: Sequence[float]) -> str:
+    return "(" + " + ".join(f"{a} * {double(b)}" for a, b in zip(point, weights, strict=True)) + ")"
+
+
+def chosen_values(options: Sequence[Sequence[float | None]], choice: str) -> list[str]:
+    """For each position, the value of the option that ``choice`` numbers; null where that option is shorter.
+
+    Looking numbers up in array literals keeps the generated code the same whatever they are, so it is compiled once.
+    """
+    return [f"get({doubles(values)}, {choice})" for values in zip_longest(*options)]
+
+
+def chosen_points(options: Sequence[Sequence[Sequence[float]]], choice: str) -> list[Sequence[str]]:
+    """``chosen_values`` for options that are lists of points."""
+    axes = ([[point[axis] for point in option] for option in options] for axis in range(len(options[0][0])))
+    return list(zip(*(chosen_values(values, choice) for values in axes)))
+
+
 def least(values: Sequence[str]) -> str:
     """The smallest value that is not null."""
     return f"least({', '.join(values)})" if len(values) > 1 else values[0]

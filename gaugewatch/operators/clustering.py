@@ -1,18 +1,19 @@
 """K-means as DataFrame aggregations.
 
 MLlib's ``KMeans`` cannot start from given centres, leave outliers out, try several starts or fit several
-k at once. Here each step is one scan with map-side sums, which returns one row per centre.
+k at once. Here each step is at most one scan with map-side sums, which returns a few rows per centre.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import chain, islice
 
 from pyspark.sql import DataFrame
 
 from gaugewatch.frames import cached
-from gaugewatch.functions.geometry import label_of, least, squared_distance
+from gaugewatch.functions.geometry import chosen_points, chosen_values, label_of, least, squared_distance
 from gaugewatch.functions.sql import array, compute_once, double, doubles, ident, named
 from gaugewatch.model import NotSettledError, Point
 from gaugewatch.operators.scoring import with_nearest
@@ -28,6 +29,10 @@ MAX_STEPS = 500
 # So many starts for each k are measured against all points.
 _STARTS = 3
 
+# How far centres may move before all points are surveyed again: in steps, and at most in a point's typical distance.
+_STEPS_PER_SURVEY = 16
+_GREATEST_REACH = 0.1
+
 
 @dataclass(frozen=True)
 class Cluster:
@@ -65,50 +70,122 @@ class Fit:
         return max(math.dist(cluster.centre, cluster.mean) for cluster in self.clusters)
 
 
-def _per_layout(values: Sequence[Sequence[float]]) -> list[str]:
-    """For each position, the value of the row's layout; null where that layout has fewer values.
+@dataclass(frozen=True)
+class _Group:
+    """The totals of some points of one cluster, with their cost from ``centre``."""
+
+    layout: int
+    cluster: int
+    kept: bool
+    settled: bool
+    n: int
+    sums: Sequence[float]
+    cost: float
+    centre: Point
 
-    Looking numbers up in array literals keeps the generated code the same from step to step, so it
-    is compiled once.
-    """
-    positions = range(max(map(len, values)))
-    return [f"get({doubles(row[at] if at < len(row) else None for row in values)}, layout)" for at in positions]
+    def cost_from(self, centre: Point) -> float:
+        mean = [total / self.n for total in self.sums]
+        return self.cost + self.n * (math.dist(mean, centre) ** 2 - math.dist(mean, self.centre) ** 2)
 
 
-def _coordinates(layouts: Sequence[Layout]) -> list[Sequence[str]]:
-    axes = range(len(layouts[0][0]))
-    return list(zip(*(_per_layout([[point[axis] for point in layout] for layout in layouts]) for axis in axes)))
+def _repeated(points: DataFrame, columns: Sequence[str], numbers: Iterable[int]) -> DataFrame:
+    return points.selectExpr(*map(ident, columns), f"explode({array(map(str, numbers))}) AS layout")
 
 
-def _assign(points: DataFrame, columns: Sequence[str], layouts: Sequence[Layout]) -> DataFrame:
-    point = [ident(name) for name in columns]
-    repeated = points.selectExpr(*point, f"explode(sequence(0, {len(layouts) - 1})) AS layout")
-    return with_nearest(repeated, point, _coordinates(layouts))
+def _assign(repeated: DataFrame, columns: Sequence[str], layouts: Sequence[Layout]) -> DataFrame:
+    return with_nearest(repeated, list(map(ident, columns)), chosen_points(layouts, "layout"))
+
+
+def _groups(
+    assigned: DataFrame, columns: Sequence[str], layouts: Sequence[Layout], radius: float, settled: str = "false"
+) -> list[_Group]:
+    kinds = assigned.groupBy("layout", "cluster", *named(kept=f"distance < {double(radius)}", settled=settled))
+    sums = array(f"sum({ident(name)})" for name in columns)
+    totals = kinds.agg(*named(n="count(*)", sums=sums, cost="sum(distance * distance)"))
+    return [_Group(*row, layouts[row.layout][row.cluster]) for row in sorted(totals.collect())]
+
+
+def _fit(groups: Sequence[_Group], layouts: Sequence[Layout], index: int) -> Fit:
+    def cluster(number: int, centre: Point) -> Cluster:
+        own = [group for group in groups if (group.layout, group.cluster) == (index, number)]
+        kept = [group for group in own if group.kept]
+        n_kept, cost = sum(group.n for group in kept), sum((group.cost_from(centre) for group in kept), 0.0)
+        mean = tuple(sum(axis) / n_kept for axis in zip(*(group.sums for group in kept)))
+        return Cluster(centre, n_kept, sum(group.n for group in own) - n_kept, mean or centre, cost)
+
+    return Fit(tuple(cluster(number, tuple(centre)) for number, centre in enumerate(layouts[index])))
 
 
 def measure(
     points: DataFrame, columns: Sequence[str], layouts: Sequence[Layout], radius: float = math.inf
 ) -> list[Fit]:
     """Assign every point under each layout, in one scan. Points at ``radius`` or beyond are trimmed."""
-    sums = array(f"sum({ident(name)})" for name in columns)
-    totals = (
-        _assign(points, columns, layouts)
-        .groupBy("layout", "cluster", *named(kept=f"distance < {double(radius)}"))
-        .agg(*named(n="count(*)", sums=sums, cost="sum(distance * distance)"))
-    )
-    found = {(row.layout, row.cluster, row.kept): row for row in totals.collect()}
-
-    def cluster(layout: int, number: int, centre: Point) -> Cluster:
-        kept, trimmed = found.get((layout, number, True)), found.get((layout, number, False))
-        n_trimmed = trimmed.n if trimmed else 0
-        if kept is None:
-            return Cluster(centre, 0, n_trimmed, centre, 0.0)
-        return Cluster(centre, kept.n, n_trimmed, tuple(total / kept.n for total in kept.sums), kept.cost)
-
-    return [
-        Fit(tuple(cluster(index, number, tuple(centre)) for number, centre in enumerate(layout)))
-        for index, layout in enumerate(layouts)
-    ]
+    numbers = range(len(layouts))
+    groups = _groups(_assign(_repeated(points, columns, numbers), columns, layouts), columns, layouts, radius)
+    return [_fit(groups, layouts, index) for index in numbers]
+
+
+class _BoundedSteps:
+    """Lloyd steps that skip the points which cannot change cluster (after Hamerly, 2010).
+
+    While no centre is farther than ``reach`` from where it was at a survey of all points, no distance has changed by
+    more than that. A point whose second centre was over twice the reach farther than its first is then settled, unless
+    it was within reach of being trimmed. Only the totals of such points are kept. The doubtful ones are cached and
+    assigned anew at each step, until a centre leaves its reach and the next survey is due. The result is exact.
+    """
+
+    def __init__(self, points: DataFrame, columns: Sequence[str], radius: float) -> None:
+        self._points, self._columns, self._radius = points, columns, radius
+        self._surveyed: Sequence[Layout] = []
+        self._reach: Sequence[float] = []
+        self._groups: Sequence[_Group] = []
+        self._doubtful: DataFrame | None = None
+
+    def step(self, fits: Sequence[Fit], moving: Sequence[int]) -> list[Fit]:
+        """All fits, with the centres of the ``moving`` ones moved to their means and measured there."""
+        layouts = [fit.means for fit in fits]
+        if self._surveyed and all(self._within_reach(layouts, index) for index in moving):
+            groups = [group for group in self._groups if group.settled] + self._reassign(layouts, moving)
+        else:
+            groups = self._survey(layouts, moving, list(map(_reach_for, fits)))
+        return [_fit(groups, layouts, index) if index in moving else fit for index, fit in enumerate(fits)]
+
+    def close(self) -> None:
+        if self._doubtful:
+            self._doubtful.unpersist()
+
+    def _within_reach(self, layouts: Sequence[Layout], index: int) -> bool:
+        return max(map(math.dist, layouts[index], self._surveyed[index])) < self._reach[index]
+
+    def _survey(self, layouts: Sequence[Layout], moving: Sequence[int], reaches: Sequence[float]) -> Sequence[_Group]:
+        self.close()
+        assigned = _assign(_repeated(self._points, self._columns, moving), self._columns, layouts)
+        centres = enumerate(chosen_points(layouts, "layout"))
+        rivals = [(f"if(_cluster = {number}, NULL, {first})", *rest) for number, (first, *rest) in centres]
+        own = assigned.withColumnsRenamed({"cluster": "_cluster", "distance": "_distance"})
+        point, reach = list(map(ident, self._columns)), f"get({doubles(reaches)}, layout)"
+        room = f"least((distance - _distance) / 2, abs(_distance - {double(self._radius)}))"
+        judged = with_nearest(own, point, rivals).selectExpr(
+            *point, "layout", "_cluster AS cluster", "_distance AS distance", f"{room} > {reach} AS _settled"
+        )
+        self._surveyed, self._reach = layouts, reaches
+        self._groups = _groups(judged, self._columns, layouts, self._radius, "_settled")
+        self._doubtful = judged.where("NOT _settled").selectExpr(*point, "layout")
+        return self._groups
+
+    def _reassign(self, layouts: Sequence[Layout], moving: Sequence[int]) -> list[_Group]:
+        if all(group.settled for group in self._groups if group.layout in moving):
+            return []
+        if not self._doubtful.is_cached:
+            self._doubtful.persist()
+        doubtful = self._doubtful.where(f"layout IN ({', '.join(map(str, moving))})")
+        return _groups(_assign(doubtful, self._columns, layouts), self._columns, layouts, self._radius)
+
+
+def _reach_for(fit: Fit) -> float:
+    """Room for some more steps like the last, but small beside the clusters, so that few points are in doubt."""
+    typical_distance = math.sqrt(max(fit.cost, 0) / max(sum(cluster.n_kept for cluster in fit.clusters), 1))
+    return min(_STEPS_PER_SURVEY * fit.drift, _GREATEST_REACH * typical_distance)
 
 
 def refine(
@@ -125,12 +202,12 @@ def refine(
     ``max_steps`` steps; a fit that is still moving after the last shows it by its ``drift``.
     """
     fits = list(fits)
-    for _ in range(max_steps - 1):
-        moving = [index for index, fit in enumerate(fits) if fit.drift > tolerance]
-        if not moving:
-            break
-        for index, fit in zip(moving, measure(points, columns, [fits[index].means for index in moving], radius)):
-            fits[index] = fit
+    with closing(_BoundedSteps(points, columns, radius)) as steps:
+        for _ in range(max_steps - 1):
+            moving = [index for index, fit in enumerate(fits) if fit.drift > tolerance]
+            if not moving:
+                break
+            fits = steps.step(fits, moving)
     return fits
 
 
@@ -198,14 +275,15 @@ def silhouettes(points: DataFrame, columns: Sequence[str], fits: Sequence[Fit])
     cluster's spread, so no pairs of points are needed and all fits share one scan.
     """
     point = [ident(name) for name in columns]
-    spreads = _per_layout([[_spread(cluster) for cluster in fit.clusters] for fit in fits])
-    means = _coordinates([fit.means for fit in fits])
-    measured = _assign(points, columns, [fit.centres for fit in fits])
+    spreads = chosen_values([[_spread(cluster) for cluster in fit.clusters] for fit in fits], "layout")
+    means = chosen_points([fit.means for fit in fits], "layout")
+    measured = _assign(_repeated(points, columns, range(len(fits))), columns, [fit.centres for fit in fits])
     averages = [f"_to_{number}" for number in range(len(spreads))]
     for name, mean, spread in zip(averages, means, spreads):
         measured = compute_once(measured, {name: f"{squared_distance(point, mean)} + {spread}"})
     numbers = range(len(averages))
-    size = label_of("cluster", numbers, _per_layout([[cluster.n_kept for cluster in fit.clusters] for fit in fits]))
+    sizes = chosen_values([[cluster.n_kept for cluster in fit.clusters] for fit in fits], "layout")
+    size = label_of("cluster", numbers, sizes)
     sides = {
         "inside": f"{label_of('cluster', numbers, averages)} / nullif(1 - 1 / {size}, 0)",
         "outside": least([f"if(cluster = {number}, NULL, {name})" for number, name in enumerate(averages)]),

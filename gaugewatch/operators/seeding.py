@@ -1,94 +1,64 @@
-"""Starts for k-means by k-means|| (Bahmani et al., 2012).
+"""Starts for k-means from a tree of candidates, after k-means|| (Bahmani et al., 2012).
 
-Candidates are drawn from all points, in rounds that favour those far from the candidates so far. Every point
-then adds its weight to its nearest candidate, and k-means++ is run on those weighted means.
+Each candidate has a cell of points. In every round each cell draws a few more candidates from all its points,
+favouring those far from its own, and is divided among them. A point is compared only with the candidates of its cell,
+so the search is a short, compiled expression however many there are. K-means++ is then run on the cells' means.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugewatch.functions.draws import uniform
-from gaugewatch.functions.sql import ident, named
+from gaugewatch.functions.geometry import chosen_points
+from gaugewatch.functions.sql import array, ident, named
 from gaugewatch.model import ModelError, Point
+from gaugewatch.operators.scoring import with_nearest
 
-_ROUNDS = 2
-_MIN_DRAWS_PER_ROUND = 48
-_DRAWS_PER_CENTRE = 12
+_BRANCHES = 8
+_CELLS_PER_CENTRE = 12
 _TRIALS = 12
 _LOCAL_STEPS = 100
 
-# Gives columns for a batch, its coordinates, and each point's nearest candidate and squared distance to it.
-Summary = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], list[np.ndarray]]
 
-
-def _summarise(
-    points: DataFrame, axes: Sequence[str], candidates: np.ndarray, summary: Summary, head: str
-) -> DataFrame:
-    """Scan the points in tasks. The result has the columns of ``head``, then one per axis."""
-    names = [field.split()[0] for field in head.split(",")] + list(axes)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.column_stack([batch[axis].to_numpy() for axis in axes])
-            nearest = ((candidates**2).sum(axis=1) - 2 * values @ candidates.T).argmin(axis=1)
-            squares = ((values - candidates[nearest]) ** 2).sum(axis=1)
-            yield pa.record_batch(summary(batch, values, nearest, squares), names)
-
-    return points.mapInArrow(scan, ", ".join([head, *(f"{axis} double" for axis in axes)]))
-
-
-def _draw(points: DataFrame, axes: Sequence[str], candidates: np.ndarray, count: int, seed: int) -> list[Point]:
-    """Up to ``count`` new points: the winner of each of so many hash stripes, with odds by squared distance.
-
-    Before the first candidates all odds are even, so that round needs no distances and stays in the JVM.
-    """
-
-    def winners(batch: pa.RecordBatch, values: np.ndarray, _: np.ndarray, squares: np.ndarray) -> list[np.ndarray]:
-        stripes, keys = batch["stripe"].to_numpy(), squares / batch["wait"].to_numpy()
-        best = np.zeros(count)
-        np.maximum.at(best, stripes, keys)
-        won = (keys == best[stripes]) & (keys > 0)
-        won = np.flatnonzero(won)[np.unique(stripes[won], return_index=True)[1]]
-        return [stripes[won], keys[won], *values[won].T]
-
-    purpose = f"candidates-{len(candidates)}"
+def _draw(cells: DataFrame, axes: Sequence[str], count: int, seed: int, purpose: str) -> list[tuple[int, Point]]:
+    """Up to ``count`` new points per cell: the winners of so many hash stripes, with odds by squared distance."""
     luck = named(
         stripe=f"floor({uniform(axes, seed, f'{purpose}-stripe')} * {count})",
-        wait=f"1e-300 - log1p(-{uniform(axes, seed, purpose)})",
+        key=f"pow(distance, 2) / (1e-300 - log1p(-{uniform(axes, seed, purpose)}))",
     )
-    entrants = points.select(*axes, *luck)
-    if len(candidates):
-        found = _summarise(entrants, axes, candidates, winners, "stripe bigint, key double")
-    else:
-        found = entrants.select("stripe", *named(key="1 / wait"), *axes)
-    drawn = found.groupBy("stripe").agg(*named(**{axis: f"max_by({axis}, key)" for axis in axes}))
-    return list(map(tuple, drawn.drop("stripe").collect()))
+    entrants = cells.where("distance > 0").select("cell", *axes, *luck)
+    winners = entrants.groupBy("cell", "stripe").agg(*named(point=array(f"max_by({axis}, key)" for axis in axes)))
+    return sorted((row.cell, tuple(row.point)) for row in winners.collect())
+
+
+def _divide(cells: DataFrame, axes: Sequence[str], candidates: Sequence[Sequence[Point]]) -> DataFrame:
+    """Move each point to the nearest of its cell's ``candidates``, which are the new cells in their order."""
+    firsts = array(map(str, accumulate(map(len, candidates), initial=0)))
+    nearest = with_nearest(cells, axes, chosen_points(candidates, "cell"))
+    return nearest.selectExpr(*axes, f"get({firsts}, cell) + cluster AS cell", "distance")
 
 
 def weighted_candidates(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The means and sizes of the groups into which the candidates divide all points; ``k`` or more if possible."""
+    """The means and sizes of the cells into which the candidates divide all points; ``k`` or more if possible."""
     axes = [f"x{axis}" for axis in range(len(columns))]
-    points = points.select(*named(**{axis: f"double({ident(name)})" for axis, name in zip(axes, columns)}))
-    known, rounds = set(), 0
-    while rounds < _ROUNDS or len(known) < k:
-        drawn = _draw(points, axes, np.array(sorted(known)), max(_MIN_DRAWS_PER_ROUND, _DRAWS_PER_CENTRE * k), seed)
-        if known.issuperset(drawn):
+    coordinates = (f"double({ident(name)}) AS {axis}" for axis, name in zip(axes, columns))
+    cells, leaders = points.selectExpr(*coordinates, "0 AS cell", "1D AS distance"), []
+    while len(leaders) < _CELLS_PER_CENTRE * k:
+        drawn = _draw(cells, axes, _BRANCHES - bool(leaders), seed, f"candidates-{len(leaders)}")
+        if not drawn:
             break
-        known, rounds = known.union(drawn), rounds + 1
-    if not known:
+        candidates = [[leader] for leader in leaders] or [[]]
+        for cell, point in drawn:
+            candidates[cell].append(point)
+        cells, leaders = _divide(cells, axes, candidates), [point for group in candidates for point in group]
+    if not leaders:
         raise ModelError("there are no readings to fit")
-
-    def totals(_: pa.RecordBatch, values: np.ndarray, nearest: np.ndarray, __: np.ndarray) -> list[np.ndarray]:
-        sums = [np.bincount(nearest, axis, len(known)) for axis in values.T]
-        return [np.arange(len(known)), np.bincount(nearest, minlength=len(known)), *sums]
-
-    parts = _summarise(points, axes, np.array(sorted(known)), totals, "candidate bigint, n bigint").where("n > 0")
-    groups = parts.groupBy("candidate").agg(*named(size="sum(n)", **{axis: f"sum({axis}) / sum(n)" for axis in axes}))
-    table = np.array(sorted(groups.collect()))
-    return table[:, 2:], table[:, 1]
+    totals = cells.groupBy("cell").agg(*named(size="count(*)", mean=array(f"avg({axis})" for axis in axes)))
+    _, sizes, means = zip(*sorted(totals.collect()))
+    return np.array(means), np.array(sizes, float)
 
 
 def _try_start(

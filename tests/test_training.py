@@ -87,6 +87,42 @@ def test_a_few_far_points_among_many_get_a_centre_whatever_the_partitions(spark)
     np.testing.assert_allclose(few.centres, many.centres, atol=1e-9)
 
 
+@pytest.mark.parametrize("radius", [math.inf, 1.5])
+def test_steps_that_skip_settled_points_equal_plain_lloyd_steps(spark, monkeypatch, radius):
+    points, starts = np.random.default_rng(6).normal(size=(5000, 2)), [[(0.0, 0.1), (0.2, 0.0)], [(0.0, 1.0)] * 3]
+    rows, assigned, groups = small_table(spark, points.tolist(), "a double, b double"), [], clustering._groups
+
+    def counting(*arguments):
+        found = groups(*arguments)
+        assigned.append(sum(group.n for group in found))
+        return found
+
+    monkeypatch.setattr(clustering, "_groups", counting)
+    fits = clustering.refine(rows, "ab", clustering.measure(rows, "ab", starts, radius), 0, 16, radius)
+    for centres, fit in zip(map(np.array, starts), fits):
+        for _ in range(16):
+            clusters, distances = by_hand.nearest(points, centres)
+            kept = [(clusters == number) & (distances < radius) for number in range(len(centres))]
+            centres = np.array([points[own].mean(axis=0) if own.any() else old for own, old in zip(kept, centres)])
+        np.testing.assert_allclose(fit.means, centres, atol=1e-12)
+        assert [cluster.n_kept for cluster in fit.clusters] == [own.sum() for own in kept]
+        assert fit.cost == pytest.approx((distances[distances < radius] ** 2).sum(), rel=1e-12)
+    assert np.median(assigned) < 0.3 * len(points) * len(starts)
+
+
+def test_fitting_runs_no_python_in_tasks(spark, awkward, monkeypatch):
+    frame = type(spark.range(1))
+    collect, plans = frame.collect, []
+
+    def recording(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return collect(df)
+
+    monkeypatch.setattr(frame, "collect", recording)
+    fit_detector(table(spark, awkward, "train_readings"))
+    assert plans and not any(word in plan for plan in plans for word in ("Python", "Arrow", "Pandas"))
+
+
 def test_a_fit_that_runs_out_of_steps_says_so(spark):
     values = np.random.default_rng(5).exponential(1, (2000, 1))
     rows = small_table(spark, (values**2).tolist(), "a double").selectExpr("a", "'d' AS device_id")

@@ -45,6 +45,11 @@ def parse_decimal(field: str) -> str:
     return f"if({field} RLIKE r'{DECIMAL_PATTERN}', try_cast({field} AS double), NULL)"
 
 
+def parse_boolean(field: str) -> str:
+    """True or false in any case; null for any other text, even ``yes`` or ``1``."""
+    return f"if({field} RLIKE r'{BOOLEAN_PATTERN}', try_cast({field} AS boolean), NULL)"
+
+
 def parse_number(field: str) -> str:
     """A decimal number, or unpadded ``inf`` or ``infinity`` in any case and with any sign."""
     return f"if({field} RLIKE r'{DECIMAL_PATTERN}|{INFINITE_PATTERN}', try_cast({field} AS double), NULL)"

@@ -2,6 +2,9 @@
 
 from datetime import timedelta
 
+from gaugewatch.functions.numbers import parse_decimal
+
+_YEAR_10000 = 253_402_300_800
 _CLOCK_PATTERN = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
@@ -52,3 +55,13 @@ def clock_text(moment: str) -> str:
 def parse_clock_text(field: str) -> str:
     """The inverse of ``clock_text``; null for an impossible time or any other spelling."""
     return f"if({field} RLIKE r'{_CLOCK_PATTERN}', try_cast(concat({field}, 'Z') AS timestamp), NULL)"
+
+
+def parse_epoch_seconds(field: str) -> str:
+    """Decimal seconds since 1970, to the nearest millisecond; null for other text or outside the years 1970 to 9999.
+
+    The digits are rounded as a decimal, which is exact. The double only keeps absurd exponents away from that.
+    """
+    size, exact = f"abs({parse_decimal(field)})", f"try_cast({field} AS decimal(15, 3))"
+    seconds = f"CASE WHEN {size} < 1e-4 THEN 0 WHEN {size} < 1e12 THEN {exact} END"
+    return f"if({seconds} >= 0 AND {seconds} < {_YEAR_10000}, timestamp_millis(bigint({seconds} * 1000)), NULL)"

@@ -1,9 +1,9 @@
-"""Fit scalers and centres."""
+"""Prepare the training readings, and fit scalers, centres and maps to them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugewatch.jobs import train
-from gaugewatch.operators import scaling, training
+from gaugewatch.jobs import prepare, train
+from gaugewatch.operators import projection, scaling, training
 from gaugewatch.operators.device_models import describe_device_models
 from gaugewatch.operators.prepare import finite_readings
 from gaugewatch.plans.tables import stored_model, table
@@ -12,6 +12,11 @@ from gaugewatch.session import work_folder
 from gaugewatch.sources.models import model_save
 
 
+def clean_training_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return each device's first reading at each time, with missing sensors estimated from its others."""
+    return prepare.clean(table(spark, folder, "train_readings"), work_folder(spark, "clean"))["readings"]
+
+
 def standardise_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The training readings with every sensor brought to mean 0 and standard deviation 1."""
     readings = finite_readings(table(spark, folder, "train_readings"))
@@ -68,3 +73,10 @@ def retrain_and_promote_model(spark: SparkSession, folder: str) -> DataFrame:
 def profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """What each live cluster means: its centre in physical units and the range of its readings."""
     return training.profile_clusters(table(spark, folder, "train_readings"), stored_model(spark, folder))
+
+
+def project_principal_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each drill reading's place along the two main directions of normal variation, and its distance from them."""
+    fitted = projection.fit_projection(table(spark, folder, "train_readings"))
+    mapped = projection.project(table(spark, folder, "drill_readings"), fitted)
+    return mapped.select("reading_id", "scenario", "pc1", "pc2", "residual", "explained_share")

@@ -1,6 +1,29 @@
 """The results of ``training`` in DuckDB's SQL, where they do not depend on a random start."""
 
 from gaugewatch.plans.common_sql import SENSOR_NAMES, by_sensor, each, finite, floats, scored
+from gaugewatch.schema import CONTINUOUS_SENSORS, SENSORS
+
+_REAL = "if(isfinite({x}::DOUBLE), {'at': epoch_us(ts), 'value': {x}}, NULL) AS real_{x}"
+_NEIGHBOURS = (
+    "last_value(real_{x} IGNORE NULLS) OVER (PARTITION BY device ORDER BY ts) AS a_{x}, "
+    "last_value(real_{x} IGNORE NULLS) OVER (PARTITION BY device ORDER BY ts DESC) AS b_{x}"
+)
+_SWITCH = "coalesce(a_{x}.value, b_{x}.value) AS {x}"
+_NUMBER = """coalesce(real_{x}.value,
+    a_{x}.value + (b_{x}.value - a_{x}.value) * ((epoch_us(ts) - a_{x}['at']) / (b_{x}['at'] - a_{x}['at'])),
+    a_{x}.value, b_{x}.value) AS {x}"""
+_ESTIMATED = "(real_{x} IS NULL AND coalesce(a_{x}, b_{x}) IS NOT NULL)::INT"
+
+CLEAN_TRAINING_READINGS = f"""
+WITH kept AS (
+    SELECT *, {each(_REAL)} FROM train_readings WHERE device IS NOT NULL AND ts IS NOT NULL
+    QUALIFY reading_id = min(reading_id) OVER (PARTITION BY device, ts)
+)
+SELECT reading_id, ts, device,
+       {", ".join(each(_NUMBER if name in CONTINUOUS_SENSORS else _SWITCH, [name]) for name in SENSORS)},
+       {each(_ESTIMATED, separator=" + ")} AS n_estimated
+FROM (SELECT *, {each(_NEIGHBOURS)} FROM kept)
+"""
 
 _STANDARD = (
     "CASE WHEN min({x}) OVER () = max({x}) OVER () THEN 0 "

@@ -2,10 +2,12 @@
 
 import re
 from collections import deque
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugewatch.frames import small_table
+from gaugewatch.frames import side_by_side, small_table
 from gaugewatch.sources import folders
 
 _VERSION = re.compile(r"version-(\d+)")
@@ -47,6 +49,21 @@ class Snapshots:
     def write(self, df: DataFrame, version: int | None = None) -> str:
         return self.publish(df.write.parquet, version)
 
+    def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several tables side by side as one version, so that they appear together. Returns them as stored."""
+
+        def write(folder: str) -> None:
+            side_by_side(self._spark, [partial(df.write.parquet, f"{folder}/{name}") for name, df in tables.items()])
+
+        written = self.publish(write)
+        return {name: self._spark.read.schema(df.schema).parquet(f"{written}/{name}") for name, df in tables.items()}
+
+    def read_tables(self) -> dict[str, DataFrame]:
+        """What ``write_tables`` last wrote; nothing before that."""
+        folder = self.latest()
+        names = folders.children(self._spark, folder) if folder else []
+        return {name: self._spark.read.parquet(f"{folder}/{name}") for name in names}
+
     def read(self, schema: str, before: int | None = None) -> DataFrame:
         """The newest Parquet content; no rows if nothing has been written."""
         folder = self.latest(before)

@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch import schema
 from gaugewatch.jobs import monitor, publish, score, train, upkeep, workflows
+from gaugewatch.jobs.prepare import clean, import_uploads, is_csv, open_readings
 from gaugewatch.operators.device_models import score_by_device
 from gaugewatch.operators.prepare import name_device, prepare_readings
+from gaugewatch.operators.projection import fit_projection, project
 from gaugewatch.operators.records import PROCESSING_TIME, parse_timestamp
 from gaugewatch.operators.scoring import score_readings
 from gaugewatch.operators.training import cluster_centers, describe_fit
 from gaugewatch.plans import catalog
 from gaugewatch.session import build_session
-from gaugewatch.sources.csv_files import csv_scan_inferred, read_uploads, stream_uploads
+from gaugewatch.sources.csv_files import read_serving_file, read_uploads, stream_uploads
 from gaugewatch.sources.history import read_history
+from gaugewatch.sources.ledger import Ledger
 from gaugewatch.sources.models import model_from_mllib, model_load, model_save
 from gaugewatch.sources.serving import stream_serving
 from gaugewatch.sources.topics import Topic, message_source, read_messages
@@ -40,10 +43,10 @@ def _date_text(value: str) -> str:
 
 # Every option that a command can take. One without a default is required.
 _OPTIONS = {
-    "readings": {"help": "readings, as CSV with a header or as a path ending in .parquet"},
+    "readings": {"help": "CSV files with headers, a path ending in .parquet, or the output of import or clean"},
     "labelled": {"help": "readings with a scenario column, as CSV or .parquet"},
     "uploads": {"help": "a folder of CSV files, or a .parquet table of file_name and content"},
-    "csv": {"help": "one CSV table, as a file or a folder of files with the same header"},
+    "csv": {"help": "a CSV file, or a folder of them that each have their own header"},
     "messages": {"help": "a topic of Parquet files"},
     "topic": {"type": Topic.parse, "help": "kafka://host:port/topic[?option=value], or a folder of Parquet files"},
     "model": {"help": "where the model is stored"},
@@ -53,7 +56,7 @@ _OPTIONS = {
     "scaler": {"help": "a saved MLlib StandardScalerModel"},
     "kmeans": {"help": "a saved MLlib KMeansModel"},
     "history": {"help": "the history's folder"},
-    "serving": {"help": "the serving table's folder; for monitor and repair also a raw serving file"},
+    "serving": {"help": "the serving table's folder; for monitor, repair and records a raw serving file too"},
     "checkpoint": {"help": "where progress is recorded; use the same folder to continue after a stop"},
     "output": {"help": "the folder to write to"},
     "watch": {"choices": monitors.WATCHES, "help": "which watch command wrote the state"},
@@ -72,6 +75,7 @@ _OPTIONS = {
     "trigger": {"default": schema.TRIGGER, "help": f"an interval (%(default)s), or {AVAILABLE_NOW} to catch up"},
     "clock": {"choices": _CLOCKS, "default": "processing", "help": "the time that dates a verdict (%(default)s)"},
     "as-of": {"type": datetime.fromisoformat, "default": None, "help": "the refresh time, in UTC; by default now"},
+    "multiline": {"action": "store_true", "default": False, "help": "a raw file's quoted fields may hold line breaks"},
     "save": {"default": None, "help": "a new folder for the whole result as Parquet, instead of showing its start"},
 }
 
@@ -86,43 +90,54 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _uploads(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_uploads(spark, path)
 
 
-def _readings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path) if _is_parquet(path) else csv_scan_inferred(spark, path)
+def _saved_or_shown(result: DataFrame, args: Args) -> DataFrame | None:
+    return result.write.parquet(args.save) if args.save else result
 
 
-def _uploads(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path) if _is_parquet(path) else read_uploads(spark, path)
+@_command("import", "csv", "output")
+def _import(spark: SparkSession, args: Args) -> DataFrame:
+    """Turn CSV files with differing headers into one table of distinct readings, and list the rejected files."""
+    return import_uploads(spark, args.csv, args.output)["rejected"]
 
 
-def _saved_or_shown(result: DataFrame, args: Args) -> DataFrame | None:
-    return result.write.parquet(args.save) if args.save else result
+@_command("clean", "readings", "output")
+def _clean(spark: SparkSession, args: Args) -> DataFrame:
+    """Set aside repeated readings and those without a device or a time, and estimate missing sensors."""
+    return clean(open_readings(spark, args.readings), args.output)["quarantine"].groupBy("reason").count()
 
 
 @_command("train", "readings", "model", "k", "seed")
 def _train(spark: SparkSession, args: Args) -> DataFrame:
     """Learn normal behaviour and store the model that the scorer loads."""
-    if _is_parquet(args.readings):
-        trained = train.train(spark.read.parquet(args.readings), args.model, args.k, args.seed)
-    else:
+    if is_csv(spark, args.readings):
         trained = train.train_from_csv(spark, args.readings, args.model, args.k, args.seed)
+    else:
+        trained = train.train(open_readings(spark, args.readings), args.model, args.k, args.seed)
     return describe_fit(spark, *trained).drop("old_centre", "n_trimmed")
 
 
 @_command("promote", "readings", "labelled", "model", "k", "seed", "threshold")
 def _promote(spark: SparkSession, args: Args) -> DataFrame:
     """Retrain, and replace the stored model only if the new one does better on labelled readings."""
-    readings, labelled = _readings(spark, args.readings), _readings(spark, args.labelled)
+    readings, labelled = open_readings(spark, args.readings), open_readings(spark, args.labelled)
     return train.retrain_and_promote(readings, labelled, args.model, args.k, args.seed, args.threshold)
 
 
 @_command("train-devices", "readings", "output")
 def _train_devices(spark: SparkSession, args: Args) -> None:
     """Train and store a model for each device."""
-    train.train_devices(_readings(spark, args.readings), args.output)
+    train.train_devices(open_readings(spark, args.readings), args.output)
+
+
+@_command("project", "readings", "labelled", "save")
+def _project(spark: SparkSession, args: Args) -> DataFrame | None:
+    """Map labelled readings onto the two directions in which the ordinary readings vary most."""
+    fitted = fit_projection(open_readings(spark, args.readings))
+    return _saved_or_shown(project(open_readings(spark, args.labelled), fitted), args)
 
 
 @_command("import-model", "scaler", "kmeans", "model")
@@ -167,10 +182,17 @@ def _score(spark: SparkSession, args: Args) -> None:
     score.start_scoring(messages, model, paths, args.threshold, args.trigger, _CLOCKS[args.clock]).awaitTermination()
 
 
+@_command("ledger", "checkpoint", "save")
+def _ledger(spark: SparkSession, args: Args) -> DataFrame | None:
+    """List the batches that a scoring run has committed, the newest first."""
+    batches = Ledger(spark, score.ScorerPaths(args.checkpoint).ledger).read()
+    return _saved_or_shown(batches.orderBy("batch_id", ascending=False), args)
+
+
 @_command("score-table", "readings", "model", "device-models", "output", "threshold")
 def _score_table(spark: SparkSession, args: Args) -> None:
     """Score a stored table of readings into a new Parquet table."""
-    readings, model = name_device(_readings(spark, args.readings)), model_load(spark, args.model)
+    readings, model = name_device(open_readings(spark, args.readings)), model_load(spark, args.model)
     if args.device_models:
         scored = score_by_device(readings, train.read_device_models(spark, args.device_models), model, args.threshold)
     else:
@@ -193,10 +215,16 @@ def _score_adaptive(spark: SparkSession, args: Args) -> None:
     scorer.start(message_source(spark, args.topic), args.trigger).awaitTermination()
 
 
-@_command("monitor", "serving", "output", "as-of")
+@_command("monitor", "serving", "output", "as-of", "multiline")
 def _monitor(spark: SparkSession, args: Args) -> DataFrame:
     """Write the indicators, score chart, failing devices and live feed once."""
-    return monitor.refresh_from(spark, args.serving, args.output, args.as_of)["indicators"]
+    return monitor.refresh_from(spark, args.serving, args.output, args.as_of, args.multiline)["indicators"]
+
+
+@_command("records", "serving", "save")
+def _records(spark: SparkSession, args: Args) -> DataFrame | None:
+    """List the records of a raw serving file with their line numbers. Quoted fields may hold line breaks."""
+    return _saved_or_shown(read_serving_file(spark, args.serving), args)
 
 
 @_command("watch-devices", "serving", "output", "trigger")
@@ -210,7 +238,7 @@ def _watch_devices(spark: SparkSession, args: Args) -> None:
 def _watch_hours(spark: SparkSession, args: Args) -> None:
     """Keep the one-hour anomaly count of every five minutes current while the scorer runs."""
     totals = monitors.slide_totals(parse_timestamp(stream_serving(spark, args.serving)))
-    keep_current(totals, ["slide_start"], args.output, args.trigger).awaitTermination()
+    keep_current(totals, ["slide_start"], args.output, args.trigger, few_keys=True).awaitTermination()
 
 
 @_command("watch-silence", "topic", "output", "trigger")
@@ -224,7 +252,7 @@ def _watch_silence(spark: SparkSession, args: Args) -> None:
 def _watch_scaler(spark: SparkSession, args: Args) -> None:
     """Keep comparing each sensor's running mean and deviation with the model's."""
     statistics = monitors.running_scaler(message_source(spark, args.topic), model_load(spark, args.model).scaler)
-    keep_current(statistics, ["sensor"], args.output, args.trigger).awaitTermination()
+    keep_current(statistics, ["sensor"], args.output, args.trigger, few_keys=True).awaitTermination()
 
 
 @_command("watched", "watch", "state", "save")
@@ -260,10 +288,10 @@ def _expire(spark: SparkSession, args: Args) -> None:
     upkeep.expire_history(spark, args.history, args.before, args.since)
 
 
-@_command("repair", "history", "serving", "since")
+@_command("repair", "history", "serving", "since", "multiline")
 def _repair(spark: SparkSession, args: Args) -> None:
     """Add to the history the served readings that it lacks."""
-    served, order_by = monitor.open_serving(spark, args.serving)
+    served, order_by = monitor.open_serving(spark, args.serving, args.multiline)
     upkeep.repair_history(served, args.history, order_by, args.since)
 
 
@@ -283,13 +311,13 @@ def _summarise(spark: SparkSession, args: Args) -> None:
 @_command("merge-state", "readings", "output")
 def _merge_state(spark: SparkSession, args: Args) -> None:
     """Merge a delivery of readings into the table of each device's newest one."""
-    upkeep.upsert_device_state(_readings(spark, args.readings), args.output)
+    upkeep.upsert_device_state(open_readings(spark, args.readings), args.output)
 
 
 @_command("train-score-rank", "readings", "topic", "output", "k", "seed", "threshold")
 def _train_score_rank(spark: SparkSession, args: Args) -> DataFrame:
     """Train, score what a topic holds, and rank the devices by their anomalies."""
-    readings, messages = _readings(spark, args.readings), message_source(spark, args.topic)
+    readings, messages = open_readings(spark, args.readings), message_source(spark, args.topic)
     ranked = workflows.train_score_and_rank(readings, messages, args.output, args.k, args.seed, args.threshold)
     return ranked.orderBy("place")
 

@@ -39,10 +39,15 @@ def doubles(values: Iterable[float | None]) -> str:
     return array(map(double, values))
 
 
-def instant(moment: datetime) -> str:
-    """A timestamp literal. A moment without a time zone is taken as UTC."""
+def epoch_micros(moment: datetime) -> int:
+    """Microseconds since 1970. A moment without a time zone is taken as UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-    return f"timestamp_micros({(aware - _EPOCH) // timedelta(microseconds=1)}L)"
+    return (aware - _EPOCH) // timedelta(microseconds=1)
+
+
+def instant(moment: datetime) -> str:
+    """A timestamp literal."""
+    return f"timestamp_micros({epoch_micros(moment)}L)"
 
 
 def struct(**fields: str) -> str:

@@ -1,31 +1,43 @@
 """Refresh the tables behind the operators' screen."""
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
-from functools import partial
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugewatch.frames import cached, side_by_side
+from gaugewatch.frames import cached, materialise, small_table
+from gaugewatch.functions.sql import epoch_micros, named, with_columns
 from gaugewatch.operators import monitor
 from gaugewatch.operators.prepare import select_available
 from gaugewatch.operators.records import parse_timestamp, type_serving_fields
-from gaugewatch.schema import ARRIVAL_ORDER, FEED_FIELDS, SERVING_FIELDS
+from gaugewatch.schema import ARRIVAL_ORDER, FEED_FIELDS, FEED_LENGTH, LOOKBACK, SERIES_LENGTH, SERVING_FIELDS
+from gaugewatch.sources import folders
+from gaugewatch.sources.batch_index import BASE, BatchIndex
 from gaugewatch.sources.csv_files import csv_scan_tolerant
-from gaugewatch.sources.serving import is_serving_table, read_serving
+from gaugewatch.sources.serving import is_serving_table, read_batches, read_serving, read_up_to, serving_index
 from gaugewatch.sources.snapshots import Snapshots
 
 REPORTS = ("indicators", "score_series", "top_failures", "feed")
 
+# Stored beside the reports, so that the next refresh only counts the batches since.
+_TOTALS, _TOTALS_SCHEMA = "device_anomalies", "device_id string, n_anomalies bigint"
+_PROGRESS, _PROGRESS_SCHEMA = "counted_batches", "table_token string, last_batch bigint"
 
-def open_serving(spark: SparkSession, path: str) -> tuple[DataFrame, Sequence[str]]:
+
+def open_serving(spark: SparkSession, path: str, multiline: bool = False) -> tuple[DataFrame, Sequence[str]]:
     """Typed rows and their order, from the scorer's serving table or from a raw serving file.
 
-    A path with nothing at it yet has no rows.
+    A path with nothing at it yet has no rows. ``multiline`` lets a raw file's quoted fields hold line breaks.
     """
     if is_serving_table(spark, path):
         return parse_timestamp(read_serving(spark, path)), ARRIVAL_ORDER
-    return type_serving_fields(csv_scan_tolerant(spark, path, SERVING_FIELDS)), monitor.BY_SEQ
+    return type_serving_fields(csv_scan_tolerant(spark, path, SERVING_FIELDS, multiline)), monitor.BY_SEQ
+
+
+def _reports(rows: DataFrame, order_by: Sequence[str], kpis: DataFrame, failures: DataFrame) -> dict[str, DataFrame]:
+    """The indicators carry their labels and the feed its highlights. ``rows`` need only hold the last ones."""
+    series, feed = monitor.score_series(rows, order_by), monitor.flag_cause(monitor.recent_feed(rows, order_by))
+    return dict(zip(REPORTS, (monitor.format_metrics(kpis), series, failures, feed), strict=True))
 
 
 def refresh(
@@ -33,30 +45,64 @@ def refresh(
 ) -> dict[str, DataFrame]:
     """Write the four ``REPORTS`` as one version of ``output``, so that a screen never mixes two refreshes.
 
-    The rows are parsed once for all of them, and they are written side by side. The indicators carry their labels
-    and the feed its highlights. Returns the written tables by name.
+    All rows are parsed, once for all reports, which are written side by side. Returns the written tables by name.
     """
-    spark, as_of = served.sparkSession, as_of or datetime.now(timezone.utc)
+    as_of = as_of or datetime.now(timezone.utc)
     shown = select_available(monitor.drop_missing_device(served), [*order_by, *FEED_FIELDS, "score"])
     with cached(shown) as rows:
-        tables = (
-            monitor.format_metrics(monitor.kpi_snapshot(rows, order_by, as_of)),
-            monitor.score_series(rows, order_by),
-            monitor.top_failures(rows, as_of),
-            monitor.flag_cause(monitor.recent_feed(rows, order_by)),
-        )
-        reports = dict(zip(REPORTS, tables, strict=True))
+        kpis, failures = monitor.kpi_snapshot(rows, order_by, as_of), monitor.top_failures(rows, as_of)
+        return output.write_tables(_reports(rows, order_by, kpis, failures))
+
+
+def _recent_anomalies(spark: SparkSession, index: BatchIndex, as_of: datetime, lookback: timedelta = LOOKBACK) -> int:
+    counted, across = index.anomalies_after(epoch_micros(as_of - lookback))
+    if across:
+        rows = parse_timestamp(read_batches(spark, index, across))
+        counted += monitor.recent_anomaly_count(rows, as_of, lookback).first().recent_anomalies
+    return counted
 
-        def write(folder: str) -> None:
-            side_by_side(spark, [partial(report.write.parquet, f"{folder}/{name}") for name, report in reports.items()])
 
-        written = output.publish(write)
-    return {name: spark.read.schema(report.schema).parquet(f"{written}/{name}") for name, report in reports.items()}
+def _device_anomalies(spark: SparkSession, index: BatchIndex, output: Snapshots) -> dict[str, DataFrame]:
+    """Each device's anomalies in the whole table: those that the last refresh had counted, and those since."""
+    token, previous = index.marker(BASE)["token"], output.latest()
+    progress = None
+    if previous and folders.exists(spark, f"{previous}/{_PROGRESS}"):
+        progress = spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{previous}/{_PROGRESS}").first()
+    if progress and progress.table_token == token and progress.last_batch <= index.last:
+        counted = spark.read.schema(_TOTALS_SCHEMA).parquet(f"{previous}/{_TOTALS}")
+        rows = read_batches(spark, index, index.with_anomalies_since(progress.last_batch))
+    else:
+        counted, rows = small_table(spark, [], _TOTALS_SCHEMA), read_up_to(spark, index)
+    added = monitor.filter_anomalies(monitor.drop_missing_device(rows)).selectExpr("device_id", "1L")
+    return {
+        _TOTALS: materialise(counted.union(added).groupBy("device_id").agg(*named(n_anomalies="sum(n_anomalies)"))),
+        _PROGRESS: small_table(spark, [(token, index.last)], _PROGRESS_SCHEMA),
+    }
+
+
+def refresh_indexed(
+    spark: SparkSession, index: BatchIndex, output: Snapshots, as_of: datetime | None = None
+) -> dict[str, DataFrame]:
+    """``refresh`` for the scorer's serving table, at a cost that does not grow with the length of the run.
+
+    It reads the batches that hold the last rows, those that lie across the start of the trailing hour, and those that
+    have brought anomalies since the last refresh into ``output``. Only the first refresh of a table reads all of it.
+    """
+    recent = _recent_anomalies(spark, index, as_of or datetime.now(timezone.utc))
+    state = _device_anomalies(spark, index, output)
+    failures = monitor.rank_devices(state[_TOTALS] if recent else state[_TOTALS].limit(0))
+    with cached(parse_timestamp(read_batches(spark, index, index.newest(max(SERIES_LENGTH, FEED_LENGTH))))) as rows:
+        kpis = with_columns(monitor.kpi_snapshot(rows, ARRIVAL_ORDER), {"recent_anomalies": f"{recent}L"})
+        written = output.write_tables(_reports(rows, ARRIVAL_ORDER, kpis, failures) | state)
+    return {name: written[name] for name in REPORTS}
 
 
 def refresh_from(
-    spark: SparkSession, serving_path: str, output_path: str, as_of: datetime | None = None
+    spark: SparkSession, serving_path: str, output_path: str, as_of: datetime | None = None, multiline: bool = False
 ) -> dict[str, DataFrame]:
-    """``refresh`` from whatever is at ``serving_path``."""
-    served, order_by = open_serving(spark, serving_path)
-    return refresh(served, Snapshots(spark, output_path), order_by, as_of)
+    """Refresh from whatever is at ``serving_path``, by its index if it has one."""
+    output = Snapshots(spark, output_path)
+    if index := serving_index(spark, serving_path):
+        return refresh_indexed(spark, index, output, as_of)
+    served, order_by = open_serving(spark, serving_path, multiline)
+    return refresh(served, output, order_by, as_of)

@@ -1,19 +1,23 @@
 """The stream scorer."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugewatch.frames import small_table
 from gaugewatch.functions.sql import named
 from gaugewatch.functions.verdicts import IS_ANOMALY
 from gaugewatch.model import Detector
+from gaugewatch.operators.messages import with_offset_share
 from gaugewatch.operators.records import PROCESSING_TIME, unpack_analysis
 from gaugewatch.schema import THRESHOLD, TRIGGER
 from gaugewatch.sources.history import read_history
+from gaugewatch.sources.ledger import Ledger
 from gaugewatch.sources.serving import read_serving, serving_reset
+from gaugewatch.streaming.delivery import METRICS, Delivery
 from gaugewatch.streaming.replay import OrderedReplay
 from gaugewatch.streaming.running import (
     AVAILABLE_NOW,
@@ -25,7 +29,7 @@ from gaugewatch.streaming.running import (
     stream_fanout,
     stream_run,
 )
-from gaugewatch.streaming.scorer import history_writer, serving_writer, stream_score
+from gaugewatch.streaming.scorer import stream_score
 
 # As a clock: the time at which a message was sent, which makes a backfill repeatable.
 BROKER_TIME = "broker_ts"
@@ -39,6 +43,11 @@ class ScorerPaths:
     history: str | None = None
     serving: str | None = None
 
+    @property
+    def ledger(self) -> str:
+        """Batch numbers belong to a checkpoint, so the list of committed batches is kept with it."""
+        return f"{self.checkpoint}/ledger"
+
     @classmethod
     def under(cls, folder: str, history: bool = True, serving: bool = True) -> "ScorerPaths":
         """The usual places within one folder."""
@@ -60,21 +69,17 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score a stream of messages into the history and the serving table, each message exactly once.
 
-    A new checkpoint starts a new run, which empties the serving table and keeps the history. An existing
-    one continues its run. ``extra_sinks`` get each batch after it is archived and before it is served.
+    A batch appears in both at the same moment, and is entered in the run's ledger. A new checkpoint starts a new
+    run, which empties the serving table and keeps the history. An existing one continues its run. ``extra_sinks`` get
+    each batch after it is written to the history and before it is served.
     """
     spark = messages.sparkSession
     earlier = find_run(spark, paths.checkpoint)
     if earlier is None and paths.serving:
         serving_reset(spark, paths.serving)
     run = earlier or begin_run(spark, paths.checkpoint)
-    sinks = [
-        *([history_writer(paths.history, run)] if paths.history else []),
-        *extra_sinks,
-        *([serving_writer(paths.serving)] if paths.serving else []),
-        log_batch,
-    ]
-    writer = stream_fanout(stream_score(messages, model, threshold, clock), sinks, resumed=earlier is not None)
+    sinks = [Delivery(paths.ledger, paths.history, paths.serving, extra_sinks), log_batch]
+    writer = stream_fanout(stream_score(messages, model, threshold, clock), sinks, earlier is not None, METRICS)
     return stream_run(writer, f"{paths.checkpoint}/{run}", trigger)
 
 
@@ -89,6 +94,30 @@ def score_available(
     start_scoring(messages, model, paths, threshold, AVAILABLE_NOW, BROKER_TIME, extra_sinks).awaitTermination()
 
 
+def score_deliveries(
+    replay: OrderedReplay,
+    model: Detector,
+    paths: ScorerPaths,
+    extra_sinks: Sequence[Sink] = (),
+    after_each: Callable[[], None] = lambda: None,
+) -> DataFrame:
+    """Let one running scorer take each delivery of stored messages as a batch. Returns its ledger."""
+    messages = replay.stream()
+    ledger = Ledger(messages.sparkSession, paths.ledger)
+    query = start_scoring(messages, model, paths, trigger="0 seconds", clock=BROKER_TIME, extra_sinks=extra_sinks)
+    try:
+        for number in range(len(replay.deliveries)):
+            replay.deliver()
+            # A look at the source that began before the delivery can end one wait early.
+            while query.isActive and not ledger.has(number):
+                query.processAllAvailable()
+            query.processAllAvailable()
+            after_each()
+    finally:
+        query.stop()
+    return ledger.read()
+
+
 def sink_rows(spark: SparkSession, paths: ScorerPaths) -> DataFrame:
     """``sink``, ``date``, ``device_id`` and ``status`` of every row in the history and the serving table."""
     history = unpack_analysis(read_history(spark, paths.history))
@@ -136,3 +165,27 @@ def recovery_drill(messages: DataFrame, model: Detector, folder: str) -> DataFra
             serving_anomalies=f"count_if(sink = 'serving' AND {IS_ANOMALY})",
         )
     )
+
+
+def commit_drill(messages: DataFrame, model: Detector, folder: str, n_batches: int = 4) -> DataFrame:
+    """Show on real storage that readers find each batch in both sinks or in neither.
+
+    Stored messages are scored in batches by their offsets. Both sinks are counted when a batch has been written to the
+    history only, and again once it is committed. Returns the ledger beside those four counts.
+    """
+    spark, paths = messages.sparkSession, ScorerPaths.under(folder)
+    replay = OrderedReplay(with_offset_share(messages, n_batches), "batch_no", None, f"{folder}/topic")
+    found: list[tuple[int, int]] = []
+
+    def count_both(*_: Batch) -> None:
+        found.append((read_history(spark, paths.history).count(), read_serving(spark, paths.serving).count()))
+
+    ledger = score_deliveries(replay, model, paths, [count_both], count_both)
+    looks = enumerate(zip(replay.deliveries, found[::2], found[1::2], strict=True))
+    counts = small_table(
+        spark,
+        ((batch_id, batch_no, *between, *after) for batch_id, (batch_no, between, after) in looks),
+        "batch_id bigint, batch_no int, "
+        "history_between bigint, serving_between bigint, history_after bigint, serving_after bigint",
+    )
+    return ledger.join(counts, "batch_id").select("batch_no", "n_messages", "n_anomalies", *counts.columns[2:])

@@ -11,7 +11,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.frames import materialise
-from gaugewatch.functions.sql import instant, named, text
+from gaugewatch.functions.sql import instant, named, text, with_columns
 from gaugewatch.functions.times import utc_day_text
 from gaugewatch.functions.verdicts import IS_PACKED_ANOMALY
 from gaugewatch.model import Detector
@@ -22,8 +22,8 @@ from gaugewatch.operators.prepare import name_device
 from gaugewatch.operators.scoring import rescore
 from gaugewatch.schema import HISTORY_FIELDS, THRESHOLD
 from gaugewatch.sources.folders import Check
-from gaugewatch.sources.history import history_dates, history_sink, read_history, replace_history_dates
-from gaugewatch.sources.partitions import read_partitions, replace_partitions, watch_partitions
+from gaugewatch.sources.history import history_dates, history_sink, read_history, replace_history_dates, watch_history
+from gaugewatch.sources.partitions import read_partitions, replace_partitions
 from gaugewatch.sources.serving import read_serving, replace_serving, watch_serving
 from gaugewatch.sources.snapshots import Snapshots
 
@@ -33,13 +33,16 @@ log = logging.getLogger(__name__)
 def _open_dates(spark: SparkSession, path: str, since: str, before: str | None) -> tuple[DataFrame, Check]:
     """The rows of a range of dates, and a check that none have been added to them since."""
     dates = history_dates(spark, path, since, before)
-    unchanged = watch_partitions(spark, path, dates)
+    unchanged = watch_history(spark, path, dates)
     return read_history(spark, path, dates), unchanged
 
 
 def write_compacted(history: DataFrame, path: str, unchanged: Check | None = None) -> None:
-    """Make these rows, without exact repeats and in few files per folder, the content of their dates."""
-    rows = history.select(*HISTORY_FIELDS).distinct()
+    """Make these rows, without exact repeats and in few files per folder, the content of their dates.
+
+    An empty device id becomes null first, as it does in the scorer, so rows that differ only in that are repeats.
+    """
+    rows = with_columns(history.select(*HISTORY_FIELDS), {"device_id": "nullif(device_id, '')"}).distinct()
     replace_history_dates(rows, path, n_rows=history.count(), unchanged=unchanged)
 
 

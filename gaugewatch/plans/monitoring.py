@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.frames import small_table
-from gaugewatch.jobs.monitor import refresh
+from gaugewatch.jobs.monitor import refresh, refresh_from
 from gaugewatch.operators import history, monitor, records
+from gaugewatch.operators.ordering import quantile_cuts
 from gaugewatch.plans.tables import PRESENT, stored_model, stream, table
+from gaugewatch.plans.upkeep import serve_batch
 from gaugewatch.session import work_folder
 from gaugewatch.sources.changes import ChangeLog
 from gaugewatch.sources.snapshots import Snapshots
@@ -29,6 +31,28 @@ def refresh_monitor(spark: SparkSession, folder: str, as_of: datetime = PRESENT)
     return reports["indicators"].drop("temp_label", "score_label")
 
 
+def _refreshed_by_index(spark: SparkSession, folder: str, as_of: datetime, n_batches: int) -> dict[str, DataFrame]:
+    """Serve the rows in batches, and refresh the monitor before and after the last. Returns the second reports."""
+    served, work = table(spark, folder, "serving_rows"), work_folder(spark, "monitor")
+    (cuts,) = quantile_cuts(served, ["seq"], n_batches)
+    for batch_id, cut in enumerate(cuts):
+        serve_batch(served.where(f"seq <= {cut}"), f"{work}/serving", batch_id)
+        served = served.where(f"seq > {cut}")
+    refresh_from(spark, f"{work}/serving", f"{work}/reports", as_of)
+    serve_batch(served, f"{work}/serving", len(cuts))
+    return refresh_from(spark, f"{work}/serving", f"{work}/reports", as_of)
+
+
+def indexed_indicators(spark: SparkSession, folder: str, as_of: datetime = PRESENT, n_batches: int = 4) -> DataFrame:
+    """The indicators of a growing serving table, from its index and the few batches that this leaves to be read."""
+    return _refreshed_by_index(spark, folder, as_of, n_batches)["indicators"].drop("temp_label", "score_label")
+
+
+def indexed_top_failures(spark: SparkSession, folder: str, as_of: datetime = PRESENT, n_batches: int = 4) -> DataFrame:
+    """The failing devices of a growing serving table, from the last refresh's totals and the batches since."""
+    return _refreshed_by_index(spark, folder, as_of, n_batches)["top_failures"]
+
+
 def top_failures(spark: SparkSession, folder: str, as_of: datetime = PRESENT) -> DataFrame:
     """The failing devices, worst first, or nothing while the last hour is quiet."""
     return monitor.top_failures(table(spark, folder, "serving_rows"), as_of)
@@ -79,7 +103,7 @@ def approx_alerting_devices(spark: SparkSession, folder: str) -> DataFrame:
 def final_state(aggregate: DataFrame, key: str = "device_id") -> DataFrame:
     """Run a streaming aggregate over all that is available, and return what it has stored."""
     spark, path = aggregate.sparkSession, work_folder(aggregate.sparkSession, "stream-state")
-    keep_current(aggregate, [key], path, AVAILABLE_NOW).awaitTermination()
+    keep_current(aggregate, [key], path, AVAILABLE_NOW, few_keys=key != "device_id").awaitTermination()
     return ChangeLog(spark, path, [key]).read() or small_table(spark, [], aggregate.schema.toDDL())
 
 

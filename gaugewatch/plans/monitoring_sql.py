@@ -45,6 +45,10 @@ SELECT device_id, count(*) AS n_anomalies, row_number() OVER (ORDER BY count(*)
 FROM anomalies WHERE EXISTS (FROM anomalies WHERE timestamp > {HOUR_AGO}) GROUP BY device_id
 """
 
+INDEXED_INDICATORS = indicators(SHOWN_ROWS)
+
+INDEXED_TOP_FAILURES = TOP_FAILURES
+
 RECENT_SCORE_SERIES = f"""
 SELECT row_number() OVER (ORDER BY seq)::INT AS place, seq, timestamp, score
 FROM (FROM {SHOWN_ROWS} ORDER BY seq DESC LIMIT 50)

@@ -85,6 +85,12 @@ def resume_scoring_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return score.recovery_drill(messages, stored_model(spark, folder), work_folder(spark, "recovery"))
 
 
+def commit_scored_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger of a run of four batches, and what readers found in each sink before and after every commit."""
+    messages = table(spark, folder, "sensor_messages")
+    return score.commit_drill(messages, stored_model(spark, folder), work_folder(spark, "commits"))
+
+
 def stream_model_switch(spark: SparkSession, folder: str, switch_at: datetime = SWITCH_AT) -> DataFrame:
     """Score the stream with the live model up to a time and with the candidate after, recording which."""
     models = {name: stored_model(spark, folder, name) for name in (LIVE_MODEL, CANDIDATE_MODEL)}

@@ -61,6 +61,22 @@ SELECT nullif(device_id, '') AS device_id, count(*) AS history_count, count(*) A
 FROM {SCORED_MESSAGES} GROUP BY 1
 """
 
+COMMIT_SCORED_BATCHES = f"""
+WITH numbered AS (
+    SELECT distance, (4 * (msg_offset::HUGEINT - min(msg_offset) OVER part))
+                     // (max(msg_offset::HUGEINT) OVER part - min(msg_offset) OVER part + 1) AS batch_no
+    FROM {SCORED_MESSAGES} WINDOW part AS (PARTITION BY partition_id)
+), batches AS (
+    SELECT batch_no, count(*) AS n_messages, count(*) FILTER (distance >= 3) AS n_anomalies,
+           (sum(count(*)) OVER (ORDER BY batch_no))::BIGINT AS so_far
+    FROM numbered GROUP BY batch_no
+)
+SELECT batch_no::INT AS batch_no, n_messages, n_anomalies,
+       so_far - n_messages AS history_between, so_far - n_messages AS serving_between,
+       so_far AS history_after, so_far AS serving_after
+FROM batches
+"""
+
 _CHOSEN = "model_name = CASE WHEN broker_ts < TIMESTAMPTZ '2025-03-15 12:00:00+00' THEN 'live' ELSE 'candidate' END"
 
 STREAM_MODEL_SWITCH = f"""

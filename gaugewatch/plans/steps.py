@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugewatch.frames import small_table
 from gaugewatch.functions.sql import named
 from gaugewatch.functions.verdicts import IS_ANOMALY
-from gaugewatch.jobs.score import BROKER_TIME, ScorerPaths, sink_rows, start_scoring
+from gaugewatch.jobs.score import BROKER_TIME, ScorerPaths, score_deliveries, sink_rows, start_scoring
 from gaugewatch.model import Detector
 from gaugewatch.operators import clustering, faults, messages, monitor, prepare, records, scaling, scoring, training
 from gaugewatch.plans.monitoring import final_state
@@ -18,7 +18,8 @@ from gaugewatch.plans.upkeep import load_history, load_serving
 from gaugewatch.schema import ARRIVAL_ORDER, CLUSTERS, FEED_FIELDS, MESSAGE_POSITION, SENSORS, SERVING_FIELDS
 from gaugewatch.session import work_folder
 from gaugewatch.sources import history, models, serving, topics
-from gaugewatch.streaming import monitors, running, scorer
+from gaugewatch.streaming import delivery, monitors, running, scorer
+from gaugewatch.streaming.replay import OrderedReplay
 
 
 def reading_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,8 +217,8 @@ def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and anomalies in each sink after the scored stream has been handed to both."""
     paths = ScorerPaths.under(work_folder(spark, "scorer"))
     scored = _scored_stream(spark, folder)
-    sinks = [scorer.history_writer(paths.history, "fanout"), scorer.serving_writer(paths.serving)]
-    writer = running.stream_fanout(scored, sinks, resumed=False)
+    sinks = [delivery.Delivery(paths.ledger, paths.history, paths.serving), running.log_batch]
+    writer = running.stream_fanout(scored, sinks, resumed=False, metrics=delivery.METRICS)
     running.stream_run(writer, paths.checkpoint, running.AVAILABLE_NOW).awaitTermination()
     return sink_rows(spark, paths).groupBy("sink").agg(*named(n_rows="count(*)", n_anomalies=f"count_if({IS_ANOMALY})"))
 
@@ -309,7 +310,15 @@ def flag_cause(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.flag_cause(table(spark, folder, "serving_rows")).select("seq", "is_alert", "cause", "cause_value")
 
 
-def batch_count(spark: SparkSession, folder: str) -> DataFrame:
+def batch_count(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:
+    """The id and the counts of each micro-batch, as observed while the scorer takes the messages in several."""
+    work = work_folder(spark, "scorer")
+    numbered = messages.with_offset_share(table(spark, folder, "sensor_messages"), n_batches)
+    replay = OrderedReplay(numbered, "batch_no", None, f"{work}/topic")
+    return score_deliveries(replay, stored_model(spark, folder), ScorerPaths(f"{work}/checkpoint")).drop("committed_at")
+
+
+def served_batch_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each batch of the earlier scorer, whose rows share their time."""
     return monitor.batch_count(table(spark, folder, "serving_rows"), "timestamp")
 

@@ -19,6 +19,7 @@ from gaugewatch.plans.common_sql import (
     zero,
 )
 from gaugewatch.plans.monitoring_sql import LOAD_SERVING_LINES, SHOWN_ROWS, indicators
+from gaugewatch.plans.scoring_sql import COMMIT_SCORED_BATCHES
 from gaugewatch.plans.training_sql import REFINE_STORED_CENTRES
 from gaugewatch.schema import CONTINUOUS_SENSORS, SENSORS
 
@@ -155,7 +156,11 @@ SELECT seq, coalesce(status = 'ANOMALY', false) AS is_alert, cause,
 FROM serving_rows
 """
 
-BATCH_COUNT = "SELECT timestamp, count(*) AS n_rows FROM serving_rows GROUP BY timestamp"
+BATCH_COUNT = f"""
+SELECT row_number() OVER (ORDER BY batch_no) - 1 AS batch_id, n_messages, n_anomalies FROM ({COMMIT_SCORED_BATCHES})
+"""
+
+SERVED_BATCH_SIZES = "SELECT timestamp, count(*) AS n_rows FROM serving_rows GROUP BY timestamp"
 
 RECENT_ANOMALY_COUNT = f"""
 SELECT count(*) AS recent_anomalies FROM {SHOWN_ROWS} WHERE status = 'ANOMALY' AND timestamp > {HOUR_AGO}

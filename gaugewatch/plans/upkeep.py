@@ -23,10 +23,15 @@ def load_history(spark: SparkSession, folder: str, path: str) -> str:
     return path
 
 
+def serve_batch(served: DataFrame, path: str, batch_id: int) -> None:
+    """Append rows like ``serving_rows`` to the serving table at ``path``, with ``seq`` as their offset."""
+    rows = served.select("*", *named(batch_id=f"{batch_id}L", partition_id="0L", msg_offset="seq"))
+    serving_sink(serving_projection(rows, keep=ARRIVAL_ORDER), path, batch_id)
+
+
 def load_serving(spark: SparkSession, folder: str, path: str) -> str:
-    """Store ``serving_rows`` as a serving table at ``path``: one batch, with ``seq`` as the offset."""
-    rows = table(spark, folder, "serving_rows").select("*", *named(batch_id="0L", partition_id="0L", msg_offset="seq"))
-    serving_sink(serving_projection(rows, keep=ARRIVAL_ORDER), path, 0)
+    """Store ``serving_rows`` as a serving table of one batch at ``path``."""
+    serve_batch(table(spark, folder, "serving_rows"), path, 0)
     return path
 
 

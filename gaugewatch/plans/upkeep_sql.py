@@ -14,9 +14,12 @@ from gaugewatch.plans.common_sql import (
 )
 
 COMPACT_HISTORY = """
-SELECT date, nullif(device_id, '') AS device_id, sum(copies)::BIGINT AS rows_before, count(*) AS rows_after,
+SELECT date, device_id, sum(copies)::BIGINT AS rows_before, count(*) AS rows_after,
        min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
-FROM (SELECT *, count(*) AS copies FROM history_rows GROUP BY ALL) GROUP BY 1, 2
+FROM (
+    SELECT *, count(*) AS copies
+    FROM (SELECT * REPLACE (nullif(device_id, '') AS device_id) FROM history_rows) GROUP BY ALL
+) GROUP BY date, device_id
 """
 
 EXPIRE_HISTORY = f"""

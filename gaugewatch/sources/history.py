@@ -1,14 +1,19 @@
-"""The history: every scored reading, as Parquet in folders by ``date``, then ``device_id``."""
+"""The history: every scored reading, as Parquet in folders by ``date``, then ``device_id``.
+
+An append is seen whole or not at all (see ``appends``), so read the history with ``read_history``.
+"""
 
 import math
-import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.functions.sql import with_columns
 from gaugewatch.schema import HISTORY_SCHEMA
 from gaugewatch.sources import folders, partitions
+from gaugewatch.sources.appends import AppendLog, Decision, file_prefix
 
 _ROWS_PER_TASK = 8_000_000
 _MIN_ROWS_PER_TASK = 100
@@ -34,7 +39,7 @@ _WITHOUT_CHECKSUM_FILES = {
 }
 
 
-def _write(rows: DataFrame, path: str, n_rows: int | None) -> None:
+def _write(rows: DataFrame, path: str, n_rows: int | None, options: Mapping[str, object] | None = None) -> None:
     """Ranges of (date, device, time) give a folder one file, unless it is large enough to need more."""
     n_rows = rows.count() if n_rows is None else n_rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -46,18 +51,58 @@ def _write(rows: DataFrame, path: str, n_rows: int | None) -> None:
         spread.drop("_spread")
         .sortWithinPartitions(*order)
         .write.mode("append")
-        .options(**_WITHOUT_CHECKSUM_FILES)
-        # Under the usual id 0, the commit would adopt the files that a killed job left behind.
-        .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
+        .options(**_WITHOUT_CHECKSUM_FILES, **(options or {}))
         .partitionBy("date", "device_id")
         .parquet(path)
     )
 
 
+@dataclass(frozen=True)
+class HistoryAppend:
+    """An append that has begun. Readers do not see its rows until it is committed."""
+
+    log: AppendLog
+    path: str
+    number: int
+
+    def write(self, rows: DataFrame, n_rows: int | None = None) -> None:
+        """The number of rows sizes the write; a rough one saves counting them."""
+        options = {
+            "mapreduce.output.basename": file_prefix(self.number),
+            # Spark's working folder for the write, which is thus not that of a job that was killed.
+            "mapreduce.job.application.attempt.id": self.number,
+        }
+        _write(rows, self.path, n_rows, options)
+
+    def check_current(self) -> None:
+        self.log.check_current(self.number)
+
+
+@contextmanager
+def history_append(spark: SparkSession, path: str, decision: Decision | None = None) -> Iterator[HistoryAppend]:
+    """An append that is committed when the block ends, or as soon as the block has written ``decision``."""
+    partitions.finish_replacing(spark, path)
+    log = AppendLog(spark, path)
+    with log.append(decision) as number:
+        yield HistoryAppend(log, path, number)
+
+
 def history_sink(rows: DataFrame, path: str, n_rows: int | None = None) -> None:
-    """Append history rows. Their number sizes the write; a rough one saves counting them."""
-    partitions.finish_replacing(rows.sparkSession, path)
-    _write(rows, path, n_rows)
+    """Append history rows, all of them or none. Their number sizes the write; a rough one saves counting them."""
+    with history_append(rows.sparkSession, path) as append:
+        append.write(rows, n_rows)
+
+
+def watch_history(spark: SparkSession, path: str, dates: Collection[str]) -> folders.Check:
+    """Call this before reading dates in order to replace them, and run its check before replacing.
+
+    It fails at once if they hold files that may yet be committed, since those would be replaced unseen.
+    """
+    unchanged, pending = partitions.watch_partitions(spark, path, dates), AppendLog(spark, path).visible().pending
+    for folder in partitions.partition_folders(spark, path, dates) if pending else ():
+        if folders.matching(spark, f"{folder}/*/{file_prefix(pending)}-*"):
+            raise folders.ConcurrentWriteError(f"an append to {folder} has not ended; let its job finish or restart it")
+    return unchanged
 
 
 def replace_history_dates(
@@ -78,11 +123,11 @@ def history_dates(spark: SparkSession, path: str, since: str = "", before: str |
     return [date for date in dates if since <= date and (before is None or date < before)]
 
 
-def read_history(spark: SparkSession, path: str, dates: Collection[str] | None = None, extra: str = "") -> DataFrame:
-    """The history or some of its dates; no rows if there is none. ``extra`` declares further columns.
+def read_history(spark: SparkSession, path: str, dates: Collection[str] | None = None) -> DataFrame:
+    """The committed rows of the history or of some of its dates, as of this call; no rows if there is none.
 
     The schema is explicit because Spark would otherwise read the folder of device ``007`` as 7.
     """
-    schema = ", ".join(filter(None, [HISTORY_SCHEMA, "full_device_id string", extra]))
-    stored = partitions.read_partitions(spark, path, schema, dates)
+    committed = AppendLog(spark, path).visible().includes("_metadata.file_name")
+    stored = partitions.read_partitions(spark, path, f"{HISTORY_SCHEMA}, full_device_id string", dates, committed)
     return with_columns(stored, {"device_id": "coalesce(full_device_id, device_id)"}).drop("full_device_id")

@@ -37,13 +37,22 @@ def partition_values(spark: SparkSession, path: str) -> list[str]:
     return sorted({*_names(spark, path), *_stranded(spark, path)})
 
 
-def read_partitions(spark: SparkSession, path: str, schema: str, values: Collection[str] | None = None) -> DataFrame:
-    """The table, or only some values of its first partition column, which spares listing the others."""
+def partition_folders(spark: SparkSession, path: str, values: Collection[str]) -> list[str]:
+    return [f"{path}/{name}" for value, name in _names(spark, path).items() if value in values]
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: str, values: Collection[str] | None = None, files: str = "true"
+) -> DataFrame:
+    """The table, or only some values of its first partition column, which spares listing the others.
+
+    ``files`` is a condition on ``_metadata``. A file that fails it is not opened.
+    """
     table = small_table(spark, [], schema)
     for base, names in ((path, _names(spark, path)), (f"{path}/{_ASIDE}", _stranded(spark, path))):
         wanted = [f"{base}/{name}" for value, name in names.items() if values is None or value in values]
         if wanted:
-            table = table.unionByName(spark.read.schema(schema).option("basePath", base).parquet(*wanted))
+            table = table.unionByName(spark.read.schema(schema).option("basePath", base).parquet(*wanted).where(files))
     return table.select(*StructType.fromDDL(schema).names)
 
 
@@ -58,7 +67,7 @@ def finish_replacing(spark: SparkSession, path: str) -> None:
 def watch_partitions(spark: SparkSession, path: str, values: Collection[str]) -> folders.Check:
     """Call this before reading partitions in order to replace them, and run its check before replacing."""
     finish_replacing(spark, path)
-    return folders.watch(spark, (f"{path}/{name}" for value, name in _names(spark, path).items() if value in values))
+    return folders.watch(spark, partition_folders(spark, path, values))
 
 
 def replace_partitions(spark: SparkSession, path: str, write: folders.Writer, values: Collection[str] = ()) -> None:

@@ -1,16 +1,24 @@
 """The serving table: the rows of the current scoring run, as CSV with a header.
 
 The 13 serving fields come first, with the time as text. ``ARRIVAL_ORDER`` follows them, because the
-files of a distributed table have no order of their own.
+files of a distributed table have no order of their own. Each batch is a folder that appears in one step,
+together with its marker (see ``batch_index``).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from gaugewatch.frames import small_table
 from gaugewatch.functions.numbers import number_text
-from gaugewatch.functions.sql import ident
+from gaugewatch.functions.sql import ident, named
+from gaugewatch.functions.times import parse_clock_text
+from gaugewatch.functions.verdicts import IS_ANOMALY
 from gaugewatch.schema import ARRIVAL_ORDER, SERVING_TYPES, ddl
 from gaugewatch.sources import folders
+from gaugewatch.sources.appends import Decision
+from gaugewatch.sources.batch_index import BASE, MARKER, BatchIndex, Span, batch_folder, extended
 from gaugewatch.sources.snapshots import Snapshots
 
 _TYPES = SERVING_TYPES | {"timestamp": "string"} | dict.fromkeys(ARRIVAL_ORDER, "bigint")
@@ -36,13 +44,38 @@ _READING = _DIALECT | {
 # A file with line breaks inside fields is read by one task, so none may grow large.
 _ROWS_PER_FILE = 1_000_000
 
+# What the index knows of a batch. An id that is the reader's null value comes back as none.
+_IS_SHOWN = "device_id != chr(0)"
+_ANOMALY_TIME = f"if({_IS_SHOWN} AND {IS_ANOMALY}, unix_micros({parse_clock_text('timestamp')}), NULL)"
+_STATISTICS = {
+    "n_shown": f"count_if({_IS_SHOWN})",
+    "n_anomalies": f"count_if({_IS_SHOWN} AND {IS_ANOMALY})",
+    "n_timed": f"count({_ANOMALY_TIME})",
+    "earliest": f"min({_ANOMALY_TIME})",
+    "latest": f"max({_ANOMALY_TIME})",
+}
+
 
-def _writer(rows: DataFrame) -> folders.Writer:
-    fields = (
+def _writer(rows: DataFrame, batch_id: int, token: str, earlier: Sequence[Span] | None) -> folders.Writer:
+    """Writes the rows and then their marker. The index is observed during the write, so it costs no scan."""
+    fields = [
         f"{number_text(ident(name))} AS {ident(name)}" if kind in ("float", "double") else ident(name)
         for name, kind in _TYPES.items()
-    )
-    return rows.selectExpr(*fields).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv
+    ]
+
+    def write(folder: str) -> None:
+        spark, statistics = rows.sparkSession, Observation()
+        observed = rows.observe(statistics, *named(**_STATISTICS))
+        observed.selectExpr(*fields).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
+        files = [name for name in folders.children(spark, folder) if name[0] not in "._"]
+        spans = [] if earlier is None else extended(earlier, batch_id, statistics.get)
+        folders.write_record(spark, f"{folder}/{MARKER}", {"token": token, "files": files, "spans": spans})
+
+    return write
+
+
+def _read(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.options(**_READING).csv(list(paths), _SCHEMA) if paths else small_table(spark, [], _SCHEMA)
 
 
 def is_serving_table(spark: SparkSession, path: str) -> bool:
@@ -56,7 +89,8 @@ def watch_serving(spark: SparkSession, path: str) -> folders.Check:
 
 def replace_serving(rows: DataFrame, path: str, unchanged: folders.Check | None = None) -> str:
     """Make ``rows`` the table's whole content in one step, if ``unchanged`` passes."""
-    return Snapshots(rows.sparkSession, path).publish(folders.checked(_writer(rows), unchanged))
+    write = _writer(rows, BASE, uuid.uuid4().hex, [])
+    return Snapshots(rows.sparkSession, path).publish(folders.checked(write, unchanged))
 
 
 def serving_reset(spark: SparkSession, path: str) -> str:
@@ -64,17 +98,63 @@ def serving_reset(spark: SparkSession, path: str) -> str:
     return replace_serving(small_table(spark, [], _SCHEMA), path)
 
 
+class ServingBatch:
+    """One batch of the table at ``path``, which is first written out of sight and then committed."""
+
+    def __init__(self, spark: SparkSession, path: str, batch_id: int, token: str) -> None:
+        self._spark, self._batch_id = spark, batch_id
+        self._version = Snapshots(spark, path).latest() or serving_reset(spark, path)
+        self._folder = batch_folder(self._version, batch_id)
+        self._written: folders.OwnFolder | None = None
+        self.decision = Decision(f"{self._folder}/{MARKER}", token)
+
+    def is_committed(self) -> bool:
+        return folders.exists(self._spark, self._folder)
+
+    def write(self, rows: DataFrame) -> None:
+        index = BatchIndex(self._spark, self._version)
+        if self._batch_id <= index.last:
+            raise ValueError(f"batch {self._batch_id} cannot follow batch {index.last} of the serving table")
+        write = _writer(rows, self._batch_id, self.decision.token, index.spans() or None)
+        self._written = folders.OwnFolder(self._spark, self._version, write)
+
+    def commit(self) -> None:
+        self._written.move_to(self._folder)
+
+
 def serving_sink(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Append one batch, all of it or nothing. A batch that is already there is not written again."""
-    spark = rows.sparkSession
-    current = Snapshots(spark, path).latest() or serving_reset(spark, path)
-    folders.write_once(spark, f"{current}/batch-{batch_id:010d}", _writer(rows))
+    """Append one batch, all of it or nothing. A batch that is already there is not written again.
+
+    Batches come in rising order, and their rows sort after all earlier ones by ``ARRIVAL_ORDER``.
+    """
+    batch = ServingBatch(rows.sparkSession, path, batch_id, uuid.uuid4().hex)
+    if not batch.is_committed():
+        batch.write(rows)
+        batch.commit()
 
 
 def read_serving(spark: SparkSession, path: str) -> DataFrame:
     """The table as stored; no rows if it does not exist."""
     current = Snapshots(spark, path).latest()
-    return spark.read.options(**_READING).csv(current, _SCHEMA) if current else small_table(spark, [], _SCHEMA)
+    return _read(spark, [current] if current else [])
+
+
+def serving_index(spark: SparkSession, path: str) -> BatchIndex | None:
+    """The table's index as of now; None if there is no table, or if any of it was written without one."""
+    current = Snapshots(spark, path).latest()
+    index = BatchIndex(spark, current) if current else None
+    return index if index and index.spans() else None
+
+
+def read_batches(spark: SparkSession, index: BatchIndex, batches: Sequence[int]) -> DataFrame:
+    """The rows of these batches, without listing or opening any other."""
+    return _read(spark, index.files(batches))
+
+
+def read_up_to(spark: SparkSession, index: BatchIndex) -> DataFrame:
+    """All rows that the index covers, and none that the scorer has added since."""
+    batch_id = r"try_cast(regexp_extract(_metadata.file_path, r'/batch-(\d+)/[^/]*\z', 1) AS bigint)"
+    return _read(spark, [index.version]).where(f"coalesce({batch_id}, {BASE}) <= {index.last}")
 
 
 def stream_serving(spark: SparkSession, path: str) -> DataFrame:

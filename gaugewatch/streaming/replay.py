@@ -4,6 +4,7 @@ from collections import deque
 
 from pyspark.sql import DataFrame
 
+from gaugewatch.functions.sql import with_columns
 from gaugewatch.operators.ordering import SLICE, with_slice
 from gaugewatch.sources import folders
 from gaugewatch.sources.topics import stream_replay
@@ -15,20 +16,22 @@ _ROW_GROUP_BYTES = 4 * 2**20
 
 
 class OrderedReplay:
-    """A table cut into about ``count`` deliveries of rising ``order``.
+    """A table cut into about ``count`` deliveries of rising ``order``, or without a count one per value.
 
     A file stream takes files in the order of their modification times, which a parallel write does not
     control. So the deliveries are written aside and moved into the stream's folder one at a time.
     """
 
-    def __init__(self, table: DataFrame, order: str, count: int, folder: str) -> None:
+    def __init__(self, table: DataFrame, order: str, count: int | None, folder: str) -> None:
         self._spark, self._schema = table.sparkSession, table.schema.toDDL().replace(" NOT NULL", "")
         self._waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
-        sliced = with_slice(table, order, count=count).withColumnRenamed(SLICE, "delivery")
-        sliced.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("delivery").parquet(self._waiting)
+        sliced = with_slice(table, order, count=count) if count else with_columns(table, {SLICE: f"bigint({order})"})
+        writer = sliced.withColumnRenamed(SLICE, "delivery").write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(self._waiting)
         folders.make(self._spark, self.inbox)
         names = (name for name in folders.children(self._spark, self._waiting) if name.startswith("delivery="))
-        self._pending = deque(sorted(int(name.partition("=")[2]) for name in names))
+        self.deliveries = sorted(int(name.partition("=")[2]) for name in names)
+        self._pending = deque(self.deliveries)
 
     def stream(self) -> DataFrame:
         """The rows delivered so far and from now on. A delivery is never split, as that would mix its order."""

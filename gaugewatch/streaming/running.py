@@ -2,13 +2,15 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugewatch.frames import cached
+from gaugewatch.functions.sql import named
 from gaugewatch.schema import TRIGGER
 from gaugewatch.sources import folders
 from gaugewatch.sources.changes import ChangeLog
@@ -23,6 +25,16 @@ KEPT_VERSIONS = 10
 
 _RUN_PREFIX = "run-"
 
+# State that grows with the fleet stays off the heap, within one bound on memory for all stores of an executor. Each
+# batch checkpoints only its changes, from which a lost executor's state is rebuilt.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -32,6 +44,7 @@ class Batch:
     number: int
     size: int
     may_repeat: bool
+    metrics: Mapping[str, object]
 
 
 Sink = Callable[[Batch], None]
@@ -41,19 +54,30 @@ def log_batch(batch: Batch) -> None:
     log.info("batch %d: %d messages", batch.number, batch.size)
 
 
-def stream_fanout(rows: DataFrame, sinks: Sequence[Sink], resumed: bool = True) -> DataStreamWriter:
+def observe_batch(rows: DataFrame, metrics: Mapping[str, str]) -> dict[str, object]:
+    """The ``size`` of a micro-batch and further aggregates of it, from one pass without a shuffle."""
+    observation = Observation()
+    rows.observe(observation, *named(size="count(*)", **metrics)).write.format("noop").mode("append").save()
+    return observation.get
+
+
+def stream_fanout(
+    rows: DataFrame, sinks: Sequence[Sink], resumed: bool = True, metrics: Mapping[str, str] | None = None
+) -> DataStreamWriter:
     """Compute each micro-batch once and hand it to the sinks in order; an empty one reaches none.
 
-    An error in any sink stops the query. Spark then offers the same batch first after a restart.
+    The pass that computes a batch also counts it and works out the aggregates in ``metrics``. An error in any sink
+    stops the query. Spark then offers the same batch first after a restart.
     """
     may_repeat = resumed
 
     def deliver(batch: DataFrame, number: int) -> None:
         nonlocal may_repeat
         with cached(batch):
-            if size := batch.count():
+            observed = observe_batch(batch, metrics or {})
+            if size := observed.pop("size"):
                 for sink in sinks:
-                    sink(Batch(batch, number, size, may_repeat))
+                    sink(Batch(batch, number, size, may_repeat, observed))
         may_repeat = False
 
     return rows.writeStream.foreachBatch(deliver)
@@ -85,14 +109,31 @@ def checkpoint_in(folder: str) -> str:
     return f"{folder}/_checkpoint"
 
 
-def keep_current(aggregate: DataFrame, keys: Sequence[str], path: str, trigger: str = TRIGGER) -> StreamingQuery:
+@contextmanager
+def _settings_by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies its session's settings when it starts, so those that the session lacks are only lent to it."""
+    lent = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in lent.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
+def keep_current(
+    aggregate: DataFrame, keys: Sequence[str], path: str, trigger: str = TRIGGER, few_keys: bool = False
+) -> StreamingQuery:
     """Store a streaming aggregate as a ``ChangeLog``: every batch writes only the groups that it changed.
 
-    The totals live in Spark's state store and each stored row is a total, so a repeated batch doubles nothing.
+    The totals live in Spark's state store and each stored row is a total, so a repeated batch doubles nothing. That
+    store is RocksDB, unless there are only ``few_keys``, or the session or the checkpoint names another.
     """
     table = ChangeLog(aggregate.sparkSession, path, keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.append)
-    return stream_run(writer, checkpoint_in(path), trigger)
+    with _settings_by_default(aggregate.sparkSession, {} if few_keys else _STATE_ON_DISK):
+        return stream_run(writer, checkpoint_in(path), trigger)
 
 
 def keep_appending(rows: DataFrame, path: str, trigger: str = TRIGGER) -> StreamingQuery:

@@ -1,23 +1,17 @@
-"""Score a stream of messages and deliver each verdict exactly once to the history and the serving table."""
+"""Score a stream of messages."""
 
 from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gaugewatch.functions.sql import instant, text, with_columns
+from gaugewatch.functions.sql import instant, text
 from gaugewatch.model import Detector, all_features
 from gaugewatch.operators.messages import json_decode
 from gaugewatch.operators.prepare import fill_missing
-from gaugewatch.operators.records import PROCESSING_TIME, history_projection, serving_projection, stamp_time
+from gaugewatch.operators.records import PROCESSING_TIME, stamp_time
 from gaugewatch.operators.scoring import score_readings, score_with_choice
-from gaugewatch.schema import ARRIVAL_ORDER, MESSAGE_POSITION, THRESHOLD
-from gaugewatch.sources.history import history_sink, read_history
-from gaugewatch.sources.serving import serving_sink
-from gaugewatch.streaming.running import Batch, Sink
-
-# What the scorer stores beside a history row, to recognise it if its batch is repeated.
-_ORIGIN_SCHEMA = "delivery string, partition_id bigint, msg_offset bigint"
+from gaugewatch.schema import THRESHOLD
 
 
 def _readings(messages: DataFrame, features: tuple[str, ...]) -> DataFrame:
@@ -49,34 +43,3 @@ def stream_score_switching(
     chosen = {name: models[name] for name in (before, after)}
     choice = f"if(broker_ts < {instant(switch_at)}, {text(before)}, {text(after)})"
     return score_with_choice(_readings(messages, all_features(chosen.values())), chosen, choice, threshold)
-
-
-def history_writer(path: str, run: str) -> Sink:
-    """Append batches to the history. Of a repeated batch, only the rows that are not there yet.
-
-    The append commits folder by folder, so a stop can leave any part of a batch behind.
-    """
-
-    def write(batch: Batch) -> None:
-        delivery = text(f"{run}-{batch.number}")
-        rows = with_columns(
-            history_projection(batch.rows, keep=MESSAGE_POSITION),
-            {"device_id": "nullif(device_id, '')", "delivery": delivery},
-        )
-        if batch.may_repeat:
-            dates = {row.date for row in rows.select("date").distinct().collect()}
-            stored = read_history(rows.sparkSession, path, dates, _ORIGIN_SCHEMA).where(f"delivery = {delivery}")
-            rows = rows.join(stored.select(*MESSAGE_POSITION), list(MESSAGE_POSITION), "left_anti")
-        history_sink(rows, path, batch.size)
-
-    return write
-
-
-def serving_writer(path: str) -> Sink:
-    """Append batches to the serving table, which ignores one that it already has."""
-
-    def write(batch: Batch) -> None:
-        numbered = with_columns(batch.rows, {"batch_id": f"{batch.number}L"})
-        serving_sink(serving_projection(numbered, keep=ARRIVAL_ORDER), path, batch.number)
-
-    return write

@@ -66,6 +66,7 @@ def test_from_csv_files_to_reports_and_upkeep(spark, tmp_path, run):
     served = read_serving(spark, str(tmp_path / "serving"))
     anomalies = served.where("status = 'ANOMALY'").count()
     assert served.count() == 600 and 35 <= anomalies <= 80
+    assert "|0       |200 " in run("ledger --checkpoint @progress")
     episodes = anomaly_episodes(with_position(parse_timestamp(served), ARRIVAL_ORDER, "seq"))
     assert sum(episode.n_rows for episode in episodes.collect()) == anomalies
 
@@ -102,6 +103,17 @@ def test_whole_workflows_and_queries(spark, tmp_path, tables, run):
     assert spark.read.parquet(str(tmp_path / "feed")).count() == 10
 
 
+def test_uploads_are_imported_cleaned_and_trained_on(spark, tmp_path, tables, run):
+    for upload in table(spark, tables, "replay_files").collect():
+        (tmp_path / "uploads" / upload.file_name).write_bytes((upload.content or "").encode())
+    assert "no_device_column" in run("import --csv @uploads --output @imported")
+    run("clean --readings @imported --output @clean")
+    assert "humidity" in run("train --readings @clean --model @model")
+    assert "residual" in run(f"project --readings @clean --labelled {tables}/drill_readings.parquet")
+    (tmp_path / "raw.csv").write_text('"hall\n2",21\n')
+    assert "|1         |2 " in run("records --serving @raw.csv")
+
+
 def test_jobs_that_follow_a_topic(spark, tmp_path, tables, run):
     topic, model = f"--topic {tables}/sensor_messages.parquet", f"{tables}/stored_models.parquet"
     catching_up = f"{topic} --trigger available-now"

@@ -15,9 +15,12 @@ WHOLE_JOBS = [name for name, query in STATED.items() if query.__module__ != step
 # These must still give a row per sensor, threshold or model, or have nothing to estimate or rank from.
 DELICATE_WHEN_EMPTY = [
     "anomaly_cause_rollup",
+    "clean_training_readings",
+    "commit_scored_batches",
     "compare_stored_models",
     "count_recent_anomalies",
     "fit_clipped_scaler",
+    "indexed_indicators",
     "measure_detection_delay",
     "profile_clusters",
     "profile_message_keys",

@@ -63,14 +63,17 @@ def assert_each_message_once(spark, awkward, model, paths):
     assert_rows(read_serving(spark, paths.serving).select(*served).collect(), expected.select(*served).collect())
 
 
-def test_a_half_committed_batch_is_completed_not_repeated(spark, awkward, model, path):
+def test_a_half_written_batch_is_completed_and_a_committed_one_is_not_repeated(spark, awkward, model, path):
     paths = ScorerPaths.under(path)
-    score_available(stream(spark, awkward, "sensor_messages"), model, paths)
-    forget_last_commit(paths.checkpoint)
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        score_available(stream(spark, awkward, "sensor_messages"), model, paths, extra_sinks=[lambda batch: 1 / 0])
     for file in sorted(Path(paths.history).glob("date=*/*/*.parquet"))[::2]:
         file.unlink()
     score_available(stream(spark, awkward, "sensor_messages"), model, paths)
     assert_each_message_once(spark, awkward, model, paths)
+    forget_last_commit(paths.checkpoint)
+    score_available(stream(spark, awkward, "sensor_messages"), model, paths)
+    assert_each_message_once(spark, awkward, model, paths)
 
 
 def test_a_failed_history_write_stops_the_scorer_until_it_is_fixed(spark, awkward, model, tmp_path, path):
@@ -159,6 +162,31 @@ def test_a_restarted_monitor_writes_only_the_devices_that_changed(spark, path):
     assert dict(ChangeLog(spark, path, ["device_id"]).read().collect()) == {str(n): 1 for n in range(100)} | {"7": 201}
 
 
+def test_a_large_fleets_state_lives_on_disk_and_survives_restarts(spark, path):
+    rows = spark.range(300_000).selectExpr(
+        "id AS seq",
+        "string(id * 7919 % 100003) AS device_id",
+        "if(id % 5 = 0, 'ANOMALY', 'NORMAL') AS status",
+        *("double(id) AS score", "float(id % 90) AS temp", "timestamp_seconds(id) AS timestamp"),
+    )
+    state, expected = final_state(spark, rows, path, monitors.stream_monitor, "devices"), monitors.stream_monitor(rows)
+    assert state.count() == 100_003 and state.exceptAll(expected).isEmpty()
+    kinds = {file.suffix for file in Path(path, "_checkpoint/state").rglob("[0-9]*.*")}
+    assert ".changelog" in kinds and ".delta" not in kinds
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_monitor_that_began_with_its_state_on_the_heap_goes_on(spark, path):
+    few_keys = iter([True, False, False])
+    rows = spark.range(30).selectExpr("id AS seq", "string(id % 2) AS device_id")
+
+    def start(source):
+        return keep_current(source.groupBy("device_id").count(), ["device_id"], path, AVAILABLE_NOW, next(few_keys))
+
+    run_with_restarts(rows, "seq", path, start)
+    assert dict(ChangeLog(spark, path, ["device_id"]).read().collect()) == {"0": 15, "1": 15}
+
+
 def test_a_change_log_is_folded_and_each_run_clears_up_only_after_itself(spark, path):
     for batches in (range(8), range(8, 16)):
         before = set(Path(path).glob("*-*"))

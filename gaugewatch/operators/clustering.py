@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain, combinations, islice, starmap
 
 from pyspark.sql import DataFrame
 
@@ -29,9 +29,9 @@ MAX_STEPS = 500
 # So many starts for each k are measured against all points.
 _STARTS = 3
 
-# How far centres may move before all points are surveyed again: in steps, and at most in a point's typical distance.
+# How far centres may move before all points are surveyed again: in steps, and at most as a share of their spacing.
 _STEPS_PER_SURVEY = 16
-_GREATEST_REACH = 0.1
+_GREATEST_REACH = 0.05
 
 
 @dataclass(frozen=True)
@@ -141,14 +141,23 @@ class _BoundedSteps:
         self._groups: Sequence[_Group] = []
         self._doubtful: DataFrame | None = None
 
-    def step(self, fits: Sequence[Fit], moving: Sequence[int]) -> list[Fit]:
-        """All fits, with the centres of the ``moving`` ones moved to their means and measured there."""
-        layouts = [fit.means for fit in fits]
-        if self._surveyed and all(self._within_reach(layouts, index) for index in moving):
-            groups = [group for group in self._groups if group.settled] + self._reassign(layouts, moving)
-        else:
-            groups = self._survey(layouts, moving, list(map(_reach_for, fits)))
-        return [_fit(groups, layouts, index) if index in moving else fit for index, fit in enumerate(fits)]
+    def start(self, layouts: Sequence[Layout]) -> list[Fit]:
+        """``measure``, by a scan that also serves as the first survey."""
+        groups = self._survey(layouts, range(len(layouts)), [math.inf] * len(layouts))
+        return [_fit(groups, layouts, index) for index in range(len(layouts))]
+
+    def refine(self, fits: Sequence[Fit], chosen: Sequence[int], tolerance: float, max_steps: int) -> list[Fit]:
+        """The ``chosen`` fits after further steps. Measuring them was the first of ``max_steps``."""
+        for _ in range(max_steps - 1):
+            moving, layouts = [index for index in chosen if fits[index].drift > tolerance], [fit.means for fit in fits]
+            if not moving:
+                break
+            if self._surveyed and all(self._within_reach(layouts, index) for index in moving):
+                groups = [group for group in self._groups if group.settled] + self._reassign(layouts, moving)
+            else:
+                groups = self._survey(layouts, moving, [fit.drift for fit in fits])
+            fits = [_fit(groups, layouts, index) if index in moving else fit for index, fit in enumerate(fits)]
+        return [fits[index] for index in chosen]
 
     def close(self) -> None:
         if self._doubtful:
@@ -157,18 +166,18 @@ class _BoundedSteps:
     def _within_reach(self, layouts: Sequence[Layout], index: int) -> bool:
         return max(map(math.dist, layouts[index], self._surveyed[index])) < self._reach[index]
 
-    def _survey(self, layouts: Sequence[Layout], moving: Sequence[int], reaches: Sequence[float]) -> Sequence[_Group]:
+    def _survey(self, layouts: Sequence[Layout], moving: Sequence[int], drifts: Sequence[float]) -> Sequence[_Group]:
         self.close()
+        self._surveyed, self._reach = layouts, list(map(_reach_for, layouts, drifts))
         assigned = _assign(_repeated(self._points, self._columns, moving), self._columns, layouts)
         centres = enumerate(chosen_points(layouts, "layout"))
         rivals = [(f"if(_cluster = {number}, NULL, {first})", *rest) for number, (first, *rest) in centres]
         own = assigned.withColumnsRenamed({"cluster": "_cluster", "distance": "_distance"})
-        point, reach = list(map(ident, self._columns)), f"get({doubles(reaches)}, layout)"
+        point, reach = list(map(ident, self._columns)), f"get({doubles(self._reach)}, layout)"
         room = f"least((distance - _distance) / 2, abs(_distance - {double(self._radius)}))"
         judged = with_nearest(own, point, rivals).selectExpr(
             *point, "layout", "_cluster AS cluster", "_distance AS distance", f"{room} > {reach} AS _settled"
         )
-        self._surveyed, self._reach = layouts, reaches
         self._groups = _groups(judged, self._columns, layouts, self._radius, "_settled")
         self._doubtful = judged.where("NOT _settled").selectExpr(*point, "layout")
         return self._groups
@@ -182,10 +191,9 @@ class _BoundedSteps:
         return _groups(_assign(doubtful, self._columns, layouts), self._columns, layouts, self._radius)
 
 
-def _reach_for(fit: Fit) -> float:
-    """Room for some more steps like the last, but small beside the clusters, so that few points are in doubt."""
-    typical_distance = math.sqrt(max(fit.cost, 0) / max(sum(cluster.n_kept for cluster in fit.clusters), 1))
-    return min(_STEPS_PER_SURVEY * fit.drift, _GREATEST_REACH * typical_distance)
+def _reach_for(layout: Layout, drift: float) -> float:
+    """Room for some more steps like the last, but little beside the centres' spacing, so that few are in doubt."""
+    return min(_STEPS_PER_SURVEY * drift, _GREATEST_REACH * min(starmap(math.dist, combinations(layout, 2)), default=1))
 
 
 def refine(
@@ -201,21 +209,19 @@ def refine(
     The fits share their scans, and one that has settled drops out. Measuring them was the first of at most
     ``max_steps`` steps; a fit that is still moving after the last shows it by its ``drift``.
     """
-    fits = list(fits)
     with closing(_BoundedSteps(points, columns, radius)) as steps:
-        for _ in range(max_steps - 1):
-            moving = [index for index, fit in enumerate(fits) if fit.drift > tolerance]
-            if not moving:
-                break
-            fits = steps.step(fits, moving)
-    return fits
+        return steps.refine(fits, range(len(fits)), tolerance, max_steps)
 
 
-def settle(
-    points: DataFrame, columns: Sequence[str], fits: Sequence[Fit], tolerance: float, max_steps: int
+def _settle_cheapest(
+    points: DataFrame, columns: Sequence[str], starts: Sequence[Sequence[Layout]], tolerance: float, max_steps: int
 ) -> list[Fit]:
-    """``refine``, but it is an error if the steps do not suffice."""
-    fits = refine(points, columns, fits, tolerance, max_steps)
+    """``refine`` the cheapest of each list of starts. It is an error if the steps do not suffice."""
+    with closing(_BoundedSteps(points, columns, math.inf)) as steps:
+        measured = steps.start(list(chain.from_iterable(starts)))
+        numbers = iter(range(len(measured)))
+        cheapest = [min(islice(numbers, len(rivals)), key=lambda index: measured[index].cost) for rivals in starts]
+        fits = steps.refine(measured, cheapest, tolerance, max_steps)
     if (drift := max(fit.drift for fit in fits)) > tolerance:
         raise NotSettledError(
             f"a centre still moves by {drift:.3g} after {max_steps} steps; the tolerance is {tolerance}"
@@ -242,16 +248,14 @@ def kmeans_fit_each(
     with cached(points.select(*map(ident, columns))) as points:
         means, weights = weighted_candidates(points, columns, max(ks), seed)
         starts = [promising_starts(means, weights, k, _STARTS, seed) for k in ks]
-        measured = iter(measure(points, columns, list(chain.from_iterable(starts))))
-        cheapest = [min(islice(measured, len(rivals)), key=lambda fit: fit.cost) for rivals in starts]
-        fits = settle(points, columns, cheapest, tolerance, max_steps)
+        fits = _settle_cheapest(points, columns, starts, tolerance, max_steps)
         for index in range(1, len(fits)):
             smaller, larger = fits[index - 1 : index + 1]
             if larger.cost > smaller.cost:
                 # A poor optimum. Adding centres to the smaller fit can only lower its cost, so start there.
                 novel = sorted(larger.centres, key=lambda c: -min(math.dist(c, known) for known in smaller.centres))
-                extended = measure(points, columns, [[*smaller.centres, *novel][: len(larger.centres)]])
-                (fits[index],) = settle(points, columns, extended, tolerance, max_steps)
+                extended = [*smaller.centres, *novel][: len(larger.centres)]
+                (fits[index],) = _settle_cheapest(points, columns, [[extended]], tolerance, max_steps)
     return fits
 
 

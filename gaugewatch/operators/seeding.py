@@ -1,32 +1,51 @@
-"""Starts for k-means from a tree of candidates, after k-means|| (Bahmani et al., 2012).
+"""Starts for k-means, by k-means++ on the weighted means of cells that cover all points.
 
-Each candidate has a cell of points. In every round each cell draws a few more candidates from all its points,
-favouring those far from its own, and is divided among them. A point is compared only with the candidates of its cell,
-so the search is a short, compiled expression however many there are. K-means++ is then run on the cells' means.
+The first cells cost no search: they go by a point's direction and distance from the origin, which for standardised
+points is their mean. While that gives too few, each cell draws candidates from its points, favouring those far from
+the candidates so far (after k-means||, Bahmani et al., 2012), and is divided among them. A point is compared only with
+the candidates of its own cell, so the search is a short, compiled expression however many there are.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from gaugewatch.functions.draws import uniform
-from gaugewatch.functions.geometry import chosen_points
-from gaugewatch.functions.sql import array, ident, named
+from gaugewatch.functions.geometry import chosen_points, greatest, label_of
+from gaugewatch.functions.sql import array, ident, named, with_columns
 from gaugewatch.model import ModelError, Point
 from gaugewatch.operators.scoring import with_nearest
 
+# The first cells tell apart the signs of so many axes, and so many doublings of the distance either side of 1.
+_SIGNED_AXES = 7
+_DOUBLINGS = 8
+
 _BRANCHES = 8
 _CELLS_PER_CENTRE = 12
 _TRIALS = 12
 _LOCAL_STEPS = 100
 
 
-def _draw(cells: DataFrame, axes: Sequence[str], count: int, seed: int, purpose: str) -> list[tuple[int, Point]]:
-    """Up to ``count`` new points per cell: the winners of so many hash stripes, with odds by squared distance."""
+def _first_cell(axes: Sequence[str]) -> str:
+    """A number for a point's signs, its greatest coordinate and the size of that."""
+    sizes = [f"abs({axis})" for axis in axes]
+    signs = " + ".join(f"if({axis} > 0, {1 << bit}, 0)" for bit, axis in enumerate(axes[:_SIGNED_AXES]))
+    leading = label_of(greatest(sizes), sizes, range(len(axes)))
+    shell = f"int(floor(least(greatest(log2({greatest(sizes)}), -{_DOUBLINGS}), {_DOUBLINGS})))"
+    return f"({shell} * {len(axes)} + {leading}) * {1 << _SIGNED_AXES} + {signs}"
+
+
+def _totals(cells: DataFrame, axes: Sequence[str]) -> list[tuple[int, int, list[float]]]:
+    sums = array(f"sum({axis})" for axis in axes)
+    return sorted(cells.groupBy("cell").agg(*named(size="count(*)", sums=sums)).collect())
+
+
+def _draw(cells: DataFrame, axes: Sequence[str], seed: int, purpose: str) -> list[tuple[int, Point]]:
+    """A few new points per cell: the winners of some hash stripes, with odds by squared distance."""
     luck = named(
-        stripe=f"floor({uniform(axes, seed, f'{purpose}-stripe')} * {count})",
+        stripe=f"floor({uniform(axes, seed, f'{purpose}-stripe')} * {_BRANCHES - 1})",
         key=f"pow(distance, 2) / (1e-300 - log1p(-{uniform(axes, seed, purpose)}))",
     )
     entrants = cells.where("distance > 0").select("cell", *axes, *luck)
@@ -34,31 +53,31 @@ def _draw(cells: DataFrame, axes: Sequence[str], count: int, seed: int, purpose:
     return sorted((row.cell, tuple(row.point)) for row in winners.collect())
 
 
-def _divide(cells: DataFrame, axes: Sequence[str], candidates: Sequence[Sequence[Point]]) -> DataFrame:
-    """Move each point to the nearest of its cell's ``candidates``, which are the new cells in their order."""
-    firsts = array(map(str, accumulate(map(len, candidates), initial=0)))
-    nearest = with_nearest(cells, axes, chosen_points(candidates, "cell"))
+def _divide(cells: DataFrame, axes: Sequence[str], candidates: Mapping[int, Sequence[Point]]) -> DataFrame:
+    """Move each point to the nearest of its cell's ``candidates``, which number the new cells in their order."""
+    firsts = array(map(str, accumulate(map(len, candidates.values()), initial=0)))
+    numbered = with_columns(cells, {"cell": f"int(array_position({array(map(str, candidates))}, cell)) - 1"})
+    nearest = with_nearest(numbered, axes, chosen_points(list(candidates.values()), "cell"))
     return nearest.selectExpr(*axes, f"get({firsts}, cell) + cluster AS cell", "distance")
 
 
 def weighted_candidates(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The means and sizes of the cells into which the candidates divide all points; ``k`` or more if possible."""
+    """The means and sizes of cells that divide all points; ``k`` or more if possible."""
     axes = [f"x{axis}" for axis in range(len(columns))]
-    coordinates = (f"double({ident(name)}) AS {axis}" for axis, name in zip(axes, columns))
-    cells, leaders = points.selectExpr(*coordinates, "0 AS cell", "1D AS distance"), []
-    while len(leaders) < _CELLS_PER_CENTRE * k:
-        drawn = _draw(cells, axes, _BRANCHES - bool(leaders), seed, f"candidates-{len(leaders)}")
+    points = points.selectExpr(*(f"double({ident(name)}) AS {axis}" for axis, name in zip(axes, columns)))
+    cells, leaders = with_columns(points, {"cell": _first_cell(axes), "distance": "1D"}), []
+    while len(totals := _totals(cells, axes)) < _CELLS_PER_CENTRE * k:
+        drawn = _draw(cells, axes, seed, f"candidates-{len(leaders)}")
         if not drawn:
             break
-        candidates = [[leader] for leader in leaders] or [[]]
+        candidates = {cell: [leader] for cell, leader in enumerate(leaders)}
         for cell, point in drawn:
-            candidates[cell].append(point)
-        cells, leaders = _divide(cells, axes, candidates), [point for group in candidates for point in group]
-    if not leaders:
+            candidates.setdefault(cell, []).append(point)
+        cells, leaders = _divide(cells, axes, candidates), list(chain.from_iterable(candidates.values()))
+    if not totals:
         raise ModelError("there are no readings to fit")
-    totals = cells.groupBy("cell").agg(*named(size="count(*)", mean=array(f"avg({axis})" for axis in axes)))
-    _, sizes, means = zip(*sorted(totals.collect()))
-    return np.array(means), np.array(sizes, float)
+    _, sizes, sums = (np.array(column, float) for column in zip(*totals))
+    return sums / sizes[:, None], sizes
 
 
 def _try_start(

@@ -89,7 +89,8 @@ def test_a_few_far_points_among_many_get_a_centre_whatever_the_partitions(spark)
 
 @pytest.mark.parametrize("radius", [math.inf, 1.5])
 def test_steps_that_skip_settled_points_equal_plain_lloyd_steps(spark, monkeypatch, radius):
-    points, starts = np.random.default_rng(6).normal(size=(5000, 2)), [[(0.0, 0.1), (0.2, 0.0)], [(0.0, 1.0)] * 3]
+    points = np.random.default_rng(6).normal([(-1.5, 0), (1.5, 0), (1, 3)] * 1700)
+    starts = [[(0.0, 0.0), (1.0, 1.0)], [(-1.0, 1.0), (1.0, -1.0), (1.0, 2.0)]]
     rows, assigned, groups = small_table(spark, points.tolist(), "a double, b double"), [], clustering._groups
 
     def counting(*arguments):

@@ -9,14 +9,15 @@ from gaugewatch.functions.sql import ident, text
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"((?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+)"'
 _NON_FINITE = "NaN|-?Infinity"
-_NUMBER = rf"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|{_NON_FINITE}"
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
-_TOKENS_ONLY = rf"^(?:[ \t\r\n{{}}\[\],:]|{_STRING}|{_NUMBER}|true|false|null)*+\z"
+_TOKENS_ONLY = rf"^(?:[ \t\r\n{{}}\[\],:]|{_STRING}|{_NUMBER}|{_NON_FINITE}|true|false|null)*+\z"
 _LAST_BRACE = rf"\}}{_SPACE}\z"
+_EMPTY_OBJECT = rf"^{_SPACE}\{{{_SPACE}{_LAST_BRACE}"
 
 # What nearly all payloads are: one flat object of numbers and the device's id. This pattern proves that by itself.
-_PLAIN_MEMBER = rf'"\w++":{_SPACE}(?:{_NUMBER}|null)|"device_id":{_SPACE}{_STRING}'
-_PLAIN = rf'^{_SPACE}\{{{_SPACE}(?:(?:{_PLAIN_MEMBER})(?:,{_SPACE}(?=")|(?=\}})))*+{_LAST_BRACE}'
+_MEASURED = rf'"\w+": ?{_NUMBER}'
+_PLAIN = rf'^\{{(?:{_MEASURED}, ?)*+"device_id": ?"[^"\\\x00-\x1F]*"(?:, ?{_MEASURED})*+\}}\z'
 
 _KINDS = {"": "null", "s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
@@ -30,7 +31,8 @@ def _is_one_object(json: str) -> str:
     """
     skeleton = f"""regexp_replace(regexp_replace({json}, {text(_STRING)}, '""'), {text(_NON_FINITE)}, 'null')"""
     keys = f"""json_object_keys(regexp_replace({skeleton}, {text(_LAST_BRACE)}, ',"end":0}}'))"""
-    return f"({json} RLIKE {text(_TOKENS_ONLY)} AND array_contains({keys}, 'end'))"
+    has_members = f"{json} RLIKE {text(_TOKENS_ONLY)} AND array_contains({keys}, 'end')"
+    return f"({json} RLIKE {text(_EMPTY_OBJECT)} OR {has_members})"
 
 
 def _any_spelling(name: str) -> str:

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,11 +19,24 @@ _SETTINGS = {
 def build_session(
     name: str = "gaugewatch", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session for the command line. The library works with any session and changes none."""
+    """A session for the command line. The library works with any session and leaves it as it was."""
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session, for this block, those settings that it lacks. A stream that starts inside keeps them."""
+    lent = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in lent.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -2,8 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gaugewatch.frames import cached
 from gaugewatch.functions.sql import named
 from gaugewatch.schema import TRIGGER
+from gaugewatch.session import lent_settings
 from gaugewatch.sources import folders
 from gaugewatch.sources.changes import ChangeLog
 
@@ -109,19 +109,6 @@ def checkpoint_in(folder: str) -> str:
     return f"{folder}/_checkpoint"
 
 
-@contextmanager
-def _settings_by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies its session's settings when it starts, so those that the session lacks are only lent to it."""
-    lent = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in lent.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
-
-
 def keep_current(
     aggregate: DataFrame, keys: Sequence[str], path: str, trigger: str = TRIGGER, few_keys: bool = False
 ) -> StreamingQuery:
@@ -132,7 +119,7 @@ def keep_current(
     """
     table = ChangeLog(aggregate.sparkSession, path, keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.append)
-    with _settings_by_default(aggregate.sparkSession, {} if few_keys else _STATE_ON_DISK):
+    with lent_settings(aggregate.sparkSession, {} if few_keys else _STATE_ON_DISK):
         return stream_run(writer, checkpoint_in(path), trigger)
 
 

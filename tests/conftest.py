@@ -10,7 +10,10 @@ from tests.awkward import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's time zone is deliberately not UTC: no result may depend on it."""
+    """The session's time zone is deliberately not UTC: no result may depend on it.
+
+    Its Python workers do not find this package in their working folder, just as on a cluster.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -18,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .getOrCreate()
     )
     if not SparkConf().contains("spark.checkpoint.dir"):

@@ -9,17 +9,21 @@ little noise and one toxic passage is not diluted.
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from gaugewatch.functions.sql import double, with_columns
-from gaugewatch.llm.arrays import counted_before, items_of, places_within, sigmoid, slices, small_batches
+from gaugewatch.frames import materialise
+from gaugewatch.functions.sql import double, doubles, with_columns
+from gaugewatch.llm.arrays import counted_before, places_within, sigmoid, slices, small_batches
 from gaugewatch.llm.counting import count_buckets
 from gaugewatch.llm.examples import MAX_EXAMPLES, labelled_texts
 from gaugewatch.llm.expressions import TEXT
@@ -27,29 +31,28 @@ from gaugewatch.schema import SEED
 
 NGRAM_SIZES = (3, 4, 5, 6)
 THRESHOLD = 0.5
-MAX_FEATURES = 4096
 PASSAGE_CHARS = 4096
-
-# The least likelihood-ratio statistic (G) of an n-gram that is used, and the weights' L2 penalty.
 MIN_EVIDENCE = 10.0
-PENALTY = 10.0
-
-# Towards a ratio, one text counts an n-gram at most so often, lest a repeated line pass for evidence.
 MAX_COUNT = 4
 
+# The L2 penalty on the weights.
+PENALTY = 10.0
+
 # Toxic examples are few, so each weighs the odds against its class to this power (0: as any other, 1: even classes).
 BALANCE = 0.7
 
 # Punctuation ends a word, except for the marks that writers put in the place of letters.
 _MASKS = "*@#"
+_ENDS_WORD = np.array(
+    [c.isspace() or (unicodedata.category(c)[0] == "P" and c not in _MASKS) for c in map(chr, range(1 << 16))]
+)
 _BLANK = np.uint32(ord(" "))
 
 _BITS = 21
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOW = 1 << 17
-_NEWTON_STEPS = 100
-_CONJUGATE_STEPS = 100
-_EXAMPLE = "label int, key bigint, columns array<int>, values array<float>"
+_MAX_STEPS = 500
+_TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -70,18 +73,11 @@ class Tally(NamedTuple):
     counts: np.ndarray
 
 
-@cache
-def _ends_word() -> np.ndarray:
-    """By code point, up to the end of the Basic Multilingual Plane."""
-    characters = map(chr, range(1 << 16))
-    return np.array([c.isspace() or (unicodedata.category(c)[0] == "P" and c not in _MASKS) for c in characters])
-
-
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts in lower case, with only blanks around their words, and each text's length."""
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    return np.where(_ends_word().take(codes, mode="clip"), _BLANK, codes), np.array(list(map(len, padded)))
+    return np.where(_ENDS_WORD.take(codes, mode="clip"), _BLANK, codes), np.array(list(map(len, padded)))
 
 
 def _ngrams(codes: np.ndarray, parts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -116,61 +112,47 @@ def _features(ngrams: Iterable[tuple[np.ndarray, np.ndarray]], buckets: np.ndarr
     return _tally((np.searchsorted(buckets, ids[at]), owners[at]) for ids, owners, at in hits)
 
 
-def _n_passages(lengths: np.ndarray) -> np.ndarray:
-    return -(-lengths // PASSAGE_CHARS)
+def _passage_features(texts: pa.Array, buckets: np.ndarray) -> tuple[Tally, np.ndarray]:
+    """The ``_features`` of all texts' passages, and the bounds between the passages of one text and the next."""
+    codes, lengths = _characters(texts)
+    n_passages = -(-lengths // PASSAGE_CHARS)
+    passages = np.minimum(np.repeat(lengths, n_passages) - PASSAGE_CHARS * places_within(n_passages), PASSAGE_CHARS)
+    return _features(_ngrams(codes, passages), buckets), counted_before(n_passages)
 
 
-def _telling_ngrams(counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that best tell the classes apart, and their log-count ratios. ``counts`` has a row per class."""
-    seen = np.flatnonzero(counts.sum(axis=0) > MAX_COUNT)
+def _telling_ngrams(counts: np.ndarray, min_evidence: float, max_count: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets that tell the classes apart, and their log-count ratios. ``counts`` has a row per class."""
+    seen = np.flatnonzero(counts.sum(axis=0) > (max_count or 0))
     having, totals = counts[:, seen], counts.sum(axis=1, keepdims=True) + 1
     shares = totals / totals.sum()
     evidence = 2 * (having * np.log(np.maximum(having, 1) / (having.sum(axis=0) * shares))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:limit]
-    best = np.sort(best[evidence[best] >= MIN_EVIDENCE])
+    telling = np.flatnonzero(np.maximum(evidence, 0) >= min_evidence)
     # The pseudo-count is shared by class size, so that an n-gram seen nowhere would have ratio 0.
-    rates = (having[:, best] + shares) / totals
-    return seen[best], np.log(rates[1] / rates[0])
+    rates = (having[:, telling] + shares) / totals
+    return seen[telling], np.log(rates[1] / rates[0])
 
 
-def _fit_logistic(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int, labels: np.ndarray, importance: np.ndarray
-) -> np.ndarray:
-    """The weights, and last the bias, of a penalised logistic regression, by Newton's method with conjugate gradients.
+def _worst_passages(texts: pa.Array, buckets: np.ndarray, ratios: np.ndarray) -> pa.Array:
+    """For each text, the features of the passage that naive Bayes finds most suspect, as MLlib's sparse vector."""
+    (rows, columns, counts), bounds = _passage_features(texts, buckets)
+    values = np.log2(1 + counts) * ratios[columns]
+    suspicion = np.bincount(rows, values * np.maximum(ratios, 0)[columns], bounds[-1])
+    worst = np.lexsort([-suspicion, np.repeat(np.arange(len(texts)), np.diff(bounds))])[bounds[:-1]]
+    chosen = np.isin(rows, worst)
+    ends = np.append(0, np.searchsorted(rows[chosen], worst, "right")).astype(np.int32)
+    entries = (pa.ListArray.from_arrays(ends, items[chosen]) for items in (columns.astype(np.int32), values))
+    kinds, widths = np.zeros(len(texts), np.int8), np.full(len(texts), len(buckets), np.int32)
+    layout = to_arrow_type(VectorUDT.sqlType())
+    return pa.StructArray.from_arrays([kinds, widths, *entries], layout.names).cast(layout)
 
-    The design matrix has ``width`` columns, with ``values`` at the pairs of row and column and 0 elsewhere.
-    """
-    penalty = np.append(np.full(width, PENALTY), 1e-3)
-
-    def times(vector: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, vector[columns] * values, len(labels)) + vector[-1]
-
-    def transposed(vector: np.ndarray) -> np.ndarray:
-        weighed = vector * importance
-        return np.append(np.bincount(columns, weighed[rows] * values, width), weighed.sum())
-
-    def loss(weights: np.ndarray) -> float:
-        return importance @ np.logaddexp(0, times(weights) * (1 - 2 * labels)) + penalty @ weights**2 / 2
-
-    weights = np.zeros(len(penalty))
-    for _ in range(_NEWTON_STEPS):
-        chances = sigmoid(times(weights))
-        downhill = transposed(labels - chances) - penalty * weights
-        step, residual, direction = np.zeros_like(weights), downhill, downhill
-        for _ in range(_CONJUGATE_STEPS):
-            if (error := residual @ residual) <= 0.01 * (downhill @ downhill):
-                break
-            curved = transposed(chances * (1 - chances) * times(direction)) + penalty * direction
-            length = error / (direction @ curved)
-            step, residual = step + length * direction, residual - length * curved
-            direction = residual + (residual @ residual) / error * direction
-        if downhill @ step < 1e-4:
-            return weights
-        before = loss(weights)
-        while loss(weights + step) > before:
-            step /= 2
-        weights = weights + step
-    raise ArithmeticError(f"the classifier did not converge in {_NEWTON_STEPS} steps")
+
+def _fit_logistic(examples: DataFrame, total_importance: float) -> tuple[np.ndarray, float]:
+    """The weights and the bias for ``label, importance, features``. Each step's gradient is summed on the cluster."""
+    penalty = {"regParam": PENALTY / total_importance, "standardization": False}
+    fitted = LogisticRegression(weightCol="importance", maxIter=_MAX_STEPS, tol=_TOLERANCE, **penalty).fit(examples)
+    if fitted.summary.totalIterations >= _MAX_STEPS:
+        raise ArithmeticError(f"the classifier did not converge in {_MAX_STEPS} steps")
+    return fitted.coefficients.toArray(), fitted.intercept
 
 
 def fit_toxicity(
@@ -178,14 +160,16 @@ def fit_toxicity(
     labels: DataFrame,
     column: str = "toxic",
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
+    min_evidence: float = MIN_EVIDENCE,
+    max_count: int | None = MAX_COUNT,
     seed: int = SEED,
 ) -> ToxicityModel:
     """Learn from the texts of a seeded sample of at most ``max_examples`` documents that ``labels`` marks 0 or 1.
 
-    N-grams are counted on the cluster. The regression is solved here, on at most ``max_examples`` lists of at most
-    ``max_features`` n-grams; a long example stands for its average passage. Without examples of both classes the
-    model finds nothing toxic.
+    Every n-gram takes part whose likelihood-ratio statistic (G) reaches ``min_evidence``; 0 admits all. Towards its
+    ratio one text counts it at most ``max_count`` times, and it needs more than that, lest one repeated line pass for
+    evidence; None counts every occurrence. A long example is learnt from by its worst passage, as it will be scored.
+    Without examples of both classes, as with empty tables, the model finds nothing toxic.
     """
     examples = labelled_texts(docs, labels, column, max_examples, seed)
     by_label = dict(examples.groupBy("label").count().collect())
@@ -195,44 +179,37 @@ def fit_toxicity(
 
     def buckets_by_class(batch: pa.RecordBatch) -> np.ndarray:
         rows, ids, counts = _tally(_ngrams(*_characters(batch["text"])))
-        return np.repeat(batch["label"].to_numpy()[rows] << _BITS | ids, np.minimum(counts, MAX_COUNT))
+        return np.repeat(batch["label"].to_numpy()[rows] << _BITS | ids, counts.clip(0, max_count))
 
     by_class = count_buckets(examples, buckets_by_class, 2 << _BITS).reshape(2, -1)
-    buckets, ratios = _telling_ngrams(by_class, max_features)
+    buckets, ratios = _telling_ngrams(by_class, min_evidence, max_count)
+    importance = (sizes[0] / sizes) ** BALANCE
+    clean, toxic = importance * sizes
+    if not len(buckets):
+        return ToxicityModel(buckets, ratios, np.empty(0), float(np.log(toxic / clean)))
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            codes, lengths = _characters(batch["text"])
-            rows, columns, counts = _features(_ngrams(codes, lengths), buckets)
-            values = np.log2(1 + counts / _n_passages(lengths)[rows]) * ratios[columns]
-            bounds = counted_before(np.bincount(rows, minlength=len(batch))).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(bounds, x) for x in (columns.astype(np.int32), values.astype(np.float32))]
-            yield pa.record_batch([batch["label"], batch["key"], *lists], ["label", "key", "columns", "values"])
-
-    keyed = with_columns(examples, {"key": "xxhash64(text)"})
-    table = keyed.mapInArrow(featurise, _EXAMPLE).toArrow().sort_by("key")
-    (columns, rows), values = items_of(table["columns"].combine_chunks()), pc.list_flatten(table["values"])
-    marks = table["label"].to_numpy()
-    importance = (sizes[0] / sizes[marks]) ** BALANCE
-    weights = _fit_logistic(rows, columns.to_numpy().astype(np.intp), values.to_numpy(), len(ratios), marks, importance)
-    return ToxicityModel(buckets, ratios, weights[:-1], float(weights[-1]))
+            features = _worst_passages(batch["text"], buckets, ratios)
+            yield pa.record_batch({"label": batch["label"], "features": features})
+
+    layout = StructType().add("label", "integer").add("features", VectorUDT())
+    vectors = materialise(examples.mapInArrow(featurise, layout))
+    weighed = with_columns(vectors, {"importance": f"{doubles(importance)}[label]"})
+    return ToxicityModel(buckets, ratios, *_fit_logistic(weighed, clean + toxic))
 
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    codes, lengths = _characters(texts)
-    n_passages = _n_passages(lengths)
-    passages = np.minimum(np.repeat(lengths, n_passages) - PASSAGE_CHARS * places_within(n_passages), PASSAGE_CHARS)
-    rows, columns, counts = _features(_ngrams(codes, passages), model.buckets)
+    (rows, columns, counts), bounds = _passage_features(texts, model.buckets)
     terms = np.log2(1 + counts) * (model.ratios * model.weights)[columns]
-    margins = np.bincount(rows, terms, len(passages)) + model.bias
-    return sigmoid(np.maximum.reduceat(margins, counted_before(n_passages)[:-1]))
+    return sigmoid(np.maximum.reduceat(np.bincount(rows, terms, bounds[-1]) + model.bias, bounds[:-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add or replace ``toxicity``, from 0 to 1, and ``is_toxic``, true from ``threshold`` on.
 
     Only the text counts, all of it. A null or empty text has no n-gram and gets the score of the bias alone.
-    Repeated rows and other columns pass through, without a shuffle.
+    Repeated rows and other columns pass through, without a shuffle. An empty table gives no rows.
     """
 
     @F.arrow_udf("double")

@@ -8,7 +8,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.functions import array_to_vector
 
+from gaugewatch.frames import small_table
 from gaugewatch.llm import quality, queries, toxicity
 from gaugewatch.llm.boosting import fit_forest
 from gaugewatch.llm.examples import labelled_texts
@@ -56,22 +58,50 @@ def test_ngrams_stay_inside_their_words_and_count_once_across_the_stretches():
 
 def test_ratios_compare_rates_and_need_more_than_one_text():
     counts = np.array([[9000, 0, 0, 900, 100], [860, 40, toxicity.MAX_COUNT, 96, 0]])
-    buckets, ratios = toxicity._telling_ngrams(counts, 10)
+    buckets, ratios = toxicity._telling_ngrams(counts, toxicity.MIN_EVIDENCE, toxicity.MAX_COUNT)
     assert buckets.tolist() == [1, 4]
     assert ratios[0] > 5 and ratios[1] < -4
-    assert toxicity._telling_ngrams(counts, 1)[0].tolist() == [1]
+    assert toxicity._telling_ngrams(counts, 0, None)[0].tolist() == [0, 1, 2, 3, 4]
+    assert len(toxicity._telling_ngrams(np.tile(counts, 50_000), 10, 4)[0]) == 100_000
 
 
-def test_the_regression_reaches_the_minimum():
+def test_the_regression_reaches_the_minimum(spark):
     random = np.random.default_rng(5)
     design = (random.random((300, 12)) < 0.3) * random.normal(size=(300, 12))
     outcomes = (random.random(300) < 0.2 + 0.6 * (design[:, 0] > 0)).astype(int)
-    (rows, columns), importance = np.nonzero(design), 1.0 + 2 * outcomes
-    *weights, bias = toxicity._fit_logistic(rows, columns, design[rows, columns], 12, outcomes, importance)
+    importance = 1.0 + 2 * outcomes
+    rows = small_table(spark, zip(outcomes, importance, design), "label int, importance double, features array<double>")
+    weights, bias = toxicity._fit_logistic(rows.withColumn("features", array_to_vector("features")), importance.sum())
     errors = importance * (1 / (1 + np.exp(-design @ weights - bias)) - outcomes)
     np.testing.assert_allclose(design.T @ errors + toxicity.PENALTY * np.array(weights), 0, atol=0.05)
 
 
+def bucket_by_hand(ngram: str) -> int:
+    value = 0
+    for character in ngram:
+        value = (value ^ value >> 32 ^ ord(character) + 1) * 0x9E3779B97F4A7C15 % 2**64
+    return value >> 43
+
+
+def test_scores_equal_the_worst_passage_by_hand(spark, toxicity_model):
+    writer = Writer(6)
+    texts = ["", *(writer.edited(writer.prose(size), size % 4, INSULTS) for size in (4, 41, 150, 803, 2502))]
+    weights = dict(zip(toxicity_model.buckets.tolist(), toxicity_model.ratios * toxicity_model.weights))
+
+    def score(text: str) -> float:
+        plain = re.sub(r"[\s,.]", " ", f" {text} ")
+        margins = []
+        for first in range(0, len(plain), toxicity.PASSAGE_CHARS):
+            spans = ((at, n) for at in range(first, first + toxicity.PASSAGE_CHARS) for n in toxicity.NGRAM_SIZES)
+            ngrams = (plain[at : at + n] for at, n in spans if at + n <= len(plain))
+            counts = Counter(bucket_by_hand(ngram) for ngram in ngrams if " " not in ngram[1:-1])
+            margins.append(sum(np.log2(1 + n) * weights.get(bucket, 0) for bucket, n in counts.items()))
+        return 1 / (1 + np.exp(-max(margins) - toxicity_model.bias))
+
+    scored = toxicity.score_toxicity(documents(spark, texts), toxicity_model).select("doc_id", "toxicity")
+    assert dict(scored.collect()) == pytest.approx(dict(enumerate(map(score, texts))))
+
+
 def test_examples_without_a_word_teach_only_the_bias(spark):
     docs = documents(spark, ["", "!", "?", None])
     model = toxicity.fit_toxicity(docs, labels(spark, "toxic", [0, 0, 1, 0]))

@@ -3,12 +3,17 @@
 1. Exact copies are set aside, so that each distinct text takes part once.
 2. Texts whose samples agree in a band share a bucket. Each bucket names a pivot, its most central text.
 3. The members of a pivot's buckets are compared with the pivot, which settles most of a family of near copies
-   in linear time. Those that miss it are compared with all its other members, tile by tile. So any two texts
-   that share a bucket and are similar end in one class, although no bucket is capped or expanded into pairs.
-4. Classes are the connected components of the verified links.
+   in linear time.
+4. Members that are still apart pass an exact prefix filter before any vector moves again. Those that may yet have a
+   partner get new pivots, and only those that miss these too are compared with all the others, tile by tile. So any
+   two texts that share a bucket and are similar end in one class, although no bucket is capped or expanded into pairs.
+5. Classes are the connected components of the verified links.
+
+The plan is the same at every size. Texts are shuffled twice: to set copies aside, and to fetch those with a candidate.
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,21 +21,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gaugewatch.frames import materialise
-from gaugewatch.functions.sql import named, over, with_columns
+from gaugewatch.functions.sql import UP_TO_THIS_ROW, double, named, over, with_columns
 from gaugewatch.llm import weighted_minhash as minhash
-from gaugewatch.llm.arrays import bytes_of, cut, small_batches
+from gaugewatch.llm.arrays import bytes_of, cut, slices, small_batches
 from gaugewatch.llm.components import connected_components
 from gaugewatch.llm.counting import count_buckets
 from gaugewatch.llm.expressions import TEXT
-from gaugewatch.operators.joins import join_on, look_up, with_group_totals
+from gaugewatch.operators.joins import look_up, with_group_totals
+from gaugewatch.operators.ordering import top_per_group
 from gaugewatch.schema import SEED
+from gaugewatch.session import lent_settings, shared_folder
+from gaugewatch.sources.folders import OwnFolder
 
 _DIGEST = "unhex(md5(coalesce(text, '')))"
-_ID_SLOTS = 1 << 21
 _LINK = "pivot bigint, a bigint, b bigint, similarity double"
+_POSTING = "doc_id bigint, label bigint, total double, shingle bigint, weight float"
+_ROUNDING = 1e-6
+
+# Every step's result is stored, so its shuffle files can go as soon as it ends.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # What a text takes of a block besides its shingles, so that a tile of short texts has few rows too.
 _ROW_BYTES = 4096
@@ -41,8 +52,9 @@ class Settings:
     """A pair at the default threshold shares one of the default bands with probability 0.998.
 
     ``smoothing`` is a share of the corpus that is added to every document frequency. Boilerplate in a tenth of
-    the corpus weighs half as much as a rare shingle, but a family of near copies does not discount
-    its own text merely by being numerous. Each side of a tile holds about ``block_bytes`` of shingles.
+    the corpus weighs half as much as a rare shingle. A family of near copies that is large beside that share discounts
+    its own text likewise, so its members must be closer to be linked. Each side of a tile holds about ``block_bytes``
+    of shingles.
     """
 
     threshold: float = 0.8
@@ -64,30 +76,23 @@ class NearDuplicates(NamedTuple):
     links: DataFrame
 
 
-def _split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents whose ``doc_id`` may be among ``ids``, and those whose id surely is not.
-
-    The ids are hashed to at most two million slots, so these can be broadcast however many ids there are.
-    An exact join then shuffles only the texts of the first part. That spares a shuffle of the corpus while the
-    ids are few; with many millions, all documents are in the first part.
-    """
-    slot = f"pmod(xxhash64(doc_id), {_ID_SLOTS})"
-    taken = F.broadcast(ids.selectExpr(f"{slot} AS _id_slot").distinct())
-    return tuple(docs.join(taken, F.expr(f"{slot} = _id_slot"), how) for how in ("left_semi", "left_anti"))
-
-
 def _members(docs: DataFrame) -> DataFrame:
     digests = materialise(docs.select(*named(doc_id="bigint(doc_id)", digest=_DIGEST)))
     totals = {"representative": ("min", "doc_id"), "n_copies": ("sum", "1")}
     return materialise(with_group_totals(digests, "digest", "doc_id", **totals))
 
 
-def _distinct_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """``doc_id, text`` of the representatives. Only texts that may have copies are shuffled, once per task."""
-    rows = docs.where("doc_id IS NOT NULL").select(*named(doc_id="bigint(doc_id)", text="coalesce(text, '')"))
-    doubtful, single = _split_by_ids(rows, members.where("n_copies > 1"))
-    originals = materialise(doubtful.groupBy("text").agg(*named(doc_id="min(doc_id)")))
-    return single.unionByName(originals).select("doc_id", *named(text=TEXT))
+@contextmanager
+def _distinct_texts(docs: DataFrame) -> Iterator[DataFrame]:
+    """``doc_id, text`` of the representatives, as a compressed table in the shared folder until the block ends."""
+    spark = docs.sparkSession
+    rows = docs.where("doc_id IS NOT NULL").groupBy(*named(text="coalesce(text, '')"))
+    texts = rows.agg(*named(doc_id="min(bigint(doc_id))")).select("doc_id", *named(text=TEXT))
+    table = OwnFolder(spark, shared_folder(spark), texts.write.option("compression", "zstd").parquet)
+    try:
+        yield spark.read.schema(texts.schema).parquet(table.path)
+    finally:
+        table.remove()
 
 
 def _inverse_frequencies(texts: DataFrame, settings: Settings) -> np.ndarray:
@@ -137,7 +142,7 @@ def _vectors(texts: DataFrame, ids: DataFrame, idf: Broadcast, settings: Setting
             packed = [cut(values, bounds * values.itemsize, pa.binary()) for values in (shingles, weights)]
             yield pa.record_batch([batch["doc_id"], *packed], ["doc_id", "shingles", "weights"])
 
-    wanted = _split_by_ids(texts, ids)[0].join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = texts.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
     return materialise(wanted.mapInArrow(weigh, "doc_id bigint, shingles binary, weights binary"))
 
 
@@ -199,24 +204,73 @@ def _links_of_strays(neighbours: DataFrame, direct: DataFrame, vectors: DataFram
     return _compare(places, vectors, settings.threshold)
 
 
+def _sized(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add what each member takes of a block, and what all members of its pivot take."""
+    sized = pairs.join(vectors.selectExpr("doc_id", f"length(shingles) + {_ROW_BYTES} AS n_bytes"), "doc_id")
+    return materialise(with_group_totals(sized, "pivot", "doc_id", all_bytes=("sum", "n_bytes")))
+
+
+def _still_apart(neighbours: DataFrame, direct: DataFrame) -> DataFrame:
+    """``doc_id, label`` for the members of the pivots that left some apart. Texts with one label are connected."""
+    labels = direct.groupBy(*named(doc_id="b")).agg(*named(label="min(a)"))
+    labelled = with_columns(neighbours.join(labels, "doc_id", "left"), {"label": "coalesce(label, doc_id)"})
+    mixed = with_group_totals(labelled, "pivot", "doc_id", "low < high", low=("min", "label"), high=("max", "label"))
+    return mixed.select("doc_id", "label").distinct()
+
+
+def _postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (whole[rows] for whole in batches for rows in slices(whole["shingles"])):
+        (shingles, bounds), weights = bytes_of(batch["shingles"]), bytes_of(batch["weights"])[0].view(np.float32)
+        totals = np.add.reduceat(weights, bounds[:-1] // 8, dtype=np.float64)
+        owners = np.repeat(np.arange(len(batch)), np.diff(bounds) // 8)
+        texts = {name: batch[name].take(owners) for name in ("doc_id", "label")}
+        yield pa.record_batch(texts | {"total": totals[owners], "shingle": shingles.view(np.int64), "weight": weights})
+
+
+def _possible_partners(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``pivot, doc_id, is_known`` such that any two similar texts with different labels meet at some pivot.
+
+    With shingles ordered from the rarest, two texts share at most the weight that each has from their first common
+    shingle on (Xiao et al., 2008). That bounds a partner's total weight by the ``room`` at that shingle. A shingle's
+    pivot is the text with the most room, and its members are the texts that have room for another and fit into one.
+    """
+    postings = vectors.mapInArrow(_postings, _POSTING)
+    labels = {"low": ("min", "label"), "high": ("max", "label")}
+    shared = with_group_totals(postings, "shingle", "doc_id", "low < high", n=("sum", "1"), **labels).drop(*labels)
+    rest = f"sum(weight) {over(['doc_id'], ['n DESC', 'shingle'], UP_TO_THIS_ROW)}"
+    roomy = with_columns(shared, {"room": f"{rest} * {double((1 + threshold) / threshold + _ROUNDING)} - total"})
+    prefixes = materialise(roomy.where(f"room >= {double(threshold)} * total").drop("n", "weight"))
+    extremes = {"lightest": ("min", "total"), "first": ("max", "struct(room, doc_id, label)")}
+    is_open = "low < high AND first.room >= lightest"
+    met = with_group_totals(prefixes, "shingle", "doc_id", is_open, **labels, **extremes)
+    members = met.where("room >= lightest AND first.room >= total AND first.doc_id != doc_id")
+    return members.select(*named(pivot="first.doc_id"), "doc_id", *named(is_known="label = first.label")).distinct()
+
+
+def _remaining_links(apart: DataFrame, vectors: DataFrame, settings: Settings) -> DataFrame:
+    vectors = materialise(vectors.join(apart, "doc_id"))
+    members = _sized(materialise(_possible_partners(vectors, settings.threshold)), vectors)
+    direct = _links_to_pivots(members.where("NOT is_known"), vectors, settings)
+    linked = direct.select("pivot", "b").union(members.where("is_known").select("pivot", "doc_id"))
+    return direct.unionByName(_links_of_strays(members, linked, vectors, settings))
+
+
 def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> NearDuplicates:
     """Link the texts whose weighted Jaccard similarity is at least the threshold.
 
     Shingles are runs of words in lower case, and their frequencies are counted over all distinct texts. A text
     shorter than a shingle is one shingle. A null text is an empty one, and all texts without a word are alike.
     Different texts under one id count as one document. A row with a null id follows a copy of its text that has
-    an id, and is otherwise left alone. Other columns are ignored.
+    an id, and is otherwise left alone. Other columns are ignored. An empty table gives no members and no links.
     """
-    members = _members(docs)
-    texts = _distinct_texts(docs, members)
-    idf = docs.sparkSession.sparkContext.broadcast(_inverse_frequencies(texts, settings))
-    pairs = materialise(_neighbours(_buckets(texts, idf, settings)))
-    vectors = _vectors(texts, pairs.selectExpr("explode(array(pivot, doc_id)) AS doc_id"), idf, settings)
-    sized = pairs.join(vectors.selectExpr("doc_id", f"length(shingles) + {_ROW_BYTES} AS n_bytes"), "doc_id")
-    neighbours = materialise(with_group_totals(sized, "pivot", "doc_id", all_bytes=("sum", "n_bytes")))
-    direct = _links_to_pivots(neighbours, vectors, settings)
-    links = direct.unionByName(_links_of_strays(neighbours, direct, vectors, settings))
-    return NearDuplicates(members, links.drop("pivot"))
+    with lent_settings(docs.sparkSession, _FREE_SHUFFLES):
+        with _distinct_texts(docs) as texts:
+            idf = docs.sparkSession.sparkContext.broadcast(_inverse_frequencies(texts, settings))
+            pairs = materialise(_neighbours(_buckets(texts, idf, settings)))
+            vectors = _vectors(texts, pairs.selectExpr("explode(array(pivot, doc_id)) AS doc_id"), idf, settings)
+        direct = _links_to_pivots(_sized(pairs, vectors), vectors, settings)
+        links = direct.unionByName(_remaining_links(_still_apart(pairs, direct), vectors, settings))
+        return NearDuplicates(_members(docs), links.drop("pivot"))
 
 
 def _classed(found: NearDuplicates) -> DataFrame:
@@ -236,12 +290,9 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     Of repeated rows, one stays. Texts that only have null ids are not compared, and one row of each stays.
     """
     classed = _classed(find_near_duplicates(docs, settings))
-    doubts = materialise(
-        classed.where("n_copies > 1 OR NOT doc_id <=> class_id").select("doc_id", "digest", "class_id")
-    )
-    rows = docs.select(*named(doc_id="bigint(doc_id)", text="text", document="struct(*)"))
-    doubtful, alone = _split_by_ids(rows, doubts)
-    digested = with_columns(doubtful, {"digest": _DIGEST})
-    staying = join_on(digested, doubts.where("NOT doc_id <=> class_id"), ["doc_id", "digest"], "left_anti")
-    firsts = with_columns(staying, {"place": f"row_number() {over(['doc_id', 'digest'], ['to_json(document)'])}"})
-    return alone.select("document.*").union(firsts.where("place = 1").select("document.*"))
+    # One key that is never null lets the texts stay where they are between the choice among repeats and the join.
+    key = "concat_ws(':', bigint(doc_id), hex({}))"
+    rows = docs.select(*named(key=key.format(_DIGEST), document="struct(*)"))
+    firsts = top_per_group(with_columns(rows, {"tie": "xxhash64(to_json(document))"}), ["key"], ["tie"], 1)
+    keepers = classed.where("doc_id <=> class_id").select(*named(key=key.format("digest")))
+    return firsts.join(keepers, "key", "left_semi").select("document.*")

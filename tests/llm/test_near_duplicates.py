@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from gaugewatch.frames import small_table
-from gaugewatch.llm import near_duplicates, weighted_minhash
+from gaugewatch.llm import near_duplicates, queries, weighted_minhash
 from gaugewatch.llm.components import connected_components
 from gaugewatch.llm.near_duplicates import Settings, drop_near_duplicates, duplicate_classes, find_near_duplicates
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, with_clashing_columns, words
@@ -89,6 +89,37 @@ def test_members_that_miss_their_pivot_still_meet_each_other(spark):
     assert {frozenset((link.a, link.b)) for link in links} == {frozenset((n, n + 6)) for n in range(1, 7)}
 
 
+def test_a_family_that_stays_apart_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """One template with different endings. Only endings that start alike bring two texts up to the threshold."""
+    writer, compare, moved = Writer(21), near_duplicates._compare, []
+    template, n_texts = writer.prose(200), 3000
+    openings = [f"open{n % 7}" if n % 3 == 0 else f"own{n}" for n in range(n_texts)]
+    texts = [f"{template} {opening} and w{n} x y" for n, opening in enumerate(openings)]
+
+    def counting(places, *arguments):
+        moved.append(places.selectExpr("coalesce(sum(size(tiles)), 0)").first()[0])
+        return compare(places, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    classes = duplicate_classes(find_near_duplicates(documents(spark, texts)))
+    assert dict(classes.drop("keep").collect()) == {n: openings.index(opening) for n, opening in enumerate(openings)}
+    assert moved[0] < 15 * n_texts and sum(moved[1:]) < n_texts
+
+
+def test_the_query_finds_the_similar_pairs_of_whole_tables(spark, tables):
+    ids, texts = zip(*queries.table(spark, tables, "documents").select("doc_id", "text").collect())
+    similar = [pair for pair, value in similarities_by_hand(texts, Settings.smoothing).items() if value >= 0.8]
+    classes = dict(queries.class_near_duplicates(spark, tables).drop("keep").collect())
+    assert np.mean([classes[ids[a]] == classes[ids[b]] for a, b in similar if texts[a] != texts[b]]) >= 0.9
+
+
+def test_texts_of_megabytes_are_compared_to_their_ends(spark):
+    writer = Writer(22)
+    half, other = writer.prose(200_000), writer.prose(200_000)
+    texts = [half + other, half + writer.edited(other, 100), half + writer.prose(200_000)]
+    assert sorted(drop_near_duplicates(documents(spark, texts)).select("doc_id").collect()) == [(0,), (2,)]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     writer = Writer(11)
     text, other, orphan = (writer.prose(300) for _ in range(3))

@@ -15,6 +15,7 @@ from gaugewatch.llm import mixing, near_duplicates, packing, quality, toxicity
 from gaugewatch.llm.queries import PACKING_VOCABULARY, WEIGHT_CYCLE, table
 from gaugewatch.llm.spans import tokenizer_path
 from gaugewatch.session import build_session, work_folder
+from gaugewatch.sources import folders
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -75,21 +76,23 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's documents and return the packed pieces.
 
     Each stage is written as Parquet to a new folder under ``output``, by default in the shared folder, and the next
-    one reads it from there. A lost executor therefore costs at most a part of one stage.
+    one reads it from there. A lost executor therefore costs at most a part of one stage. Run again into the same
+    ``output``, it goes on after the last stage that was completed.
     """
     output = output or work_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (name, stage) in enumerate(STAGES, 1):
-        result, path = stage(spark, docs, sf_dir), f"{output}/{number}-{name}"
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+        path = f"{output}/{number}-{name}"
+        if not folders.exists(spark, path):
+            folders.write_new(spark, path, stage(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(path)
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("output", help="folder for the result of each stage; give it again to resume")
     arguments = parser.parse_args()
     run(build_session("corpus-pipeline"), arguments.tables, arguments.output)
 

@@ -11,10 +11,13 @@ _QUERIES = (
     queries.judge_document_quality,
     queries.filter_urls,
     queries.class_near_duplicates,
+    queries.cut_repeated_passages,
     queries.count_document_tokens,
     queries.mix_sources,
     queries.pack_documents,
     queries.shard_by_bytes,
+    queries.repair_turns,
+    queries.trie_of_conversations,
 )
 
 
@@ -23,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for query in _QUERIES:
         command = commands.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
-        command.add_argument("tables", help="a folder with documents.parquet, labels.parquet or pages.parquet")
+        command.add_argument("tables", help="a folder of tables such as documents.parquet and labels.parquet")
         command.add_argument("output", help="a new folder for the result, as Parquet")
         command.set_defaults(query=query)
     arguments = parser.parse_args(argv)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.functions.sql import named
 from gaugewatch.llm import mixing, near_duplicates, packing, quality, sharding, substrings, token_counts, toxicity, urls
+from gaugewatch.llm.conversation_repair import repair_conversations
 from gaugewatch.llm.expressions import single_spaced
+from gaugewatch.llm.prefix_trie import build_trie, with_texts
 from gaugewatch.llm.spans import tokenizer_path
 from gaugewatch.session import work_folder
 
@@ -101,3 +103,14 @@ def shard_by_bytes(spark: SparkSession, folder: str) -> DataFrame:
     sharded = sharding.shard_documents(docs, work_folder(spark, "slot-map"), N_SHARDS)
     placement = named(law="'bytes'", shard="shard", slot="position", grown_shard="int(NULL)")
     return sharded.select("doc_id", "size", "text_crc32", *placement, "virtual_slot")
+
+
+def repair_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations after the cheapest edits that make user and assistant take turns."""
+    return repair_conversations(table(spark, folder, "conversations")).turns
+
+
+def trie_of_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations as a trie that holds every shared opening once, with what that saves."""
+    turns = table(spark, folder, "conversations")
+    return with_texts(build_trie(turns), turns)

@@ -1,5 +1,6 @@
 """The whole pipeline on a corpus with planted cases, and on an empty one."""
 
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -29,7 +30,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     marks = [(n, int(text not in spoilt), int(text in toxic)) for n, text in enumerate(texts) if n % 4 and n < 380]
     folder = write_tables(spark, tmp_path, docs.union(docs.where("doc_id = 20")), marks)
     pieces = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
-    stages = [spark.read.parquet(str(path)) for path in sorted((tmp_path / "out").iterdir())[:-1]]
+    stages = [spark.read.parquet(str(path)) for path in sorted((tmp_path / "out").glob("[0-9]*"))[:-1]]
     assert [stage.columns for stage in stages] == [docs.columns] * 4
     harmless, good, distinct, mixed = (Counter(row.doc_id for row in stage.collect()) for stage in stages)
     assert set(harmless) == {n for n, text in enumerate(texts) if text not in toxic}
@@ -38,6 +39,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert set(mixed) <= set(distinct)
     assert (max(mixed.values()), mixed.total()) == (2, 360)
     assert Counter(piece.doc_id for piece in pieces.where("start = 0").collect()) == mixed
+    expected, earlier = sorted(pieces.collect()), set((tmp_path / "out").glob("[1-4]*/*"))
+    shutil.rmtree(tmp_path / "out" / "5-packing")
+    assert sorted(corpus_pipeline.run(spark, folder, str(tmp_path / "out")).collect()) == expected
+    assert set((tmp_path / "out").glob("[1-4]*/*")) == earlier
 
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):

@@ -15,6 +15,9 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# For a job that stores the result of every step, whose shuffle files can therefore go as soon as the step ends.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(
     name: str = "gaugewatch", master: str | None = None, settings: Mapping[str, str] | None = None

@@ -1,14 +1,16 @@
 """Licence scans with DataFrame operations only: TF-IDF cosine to templates, then inheritance along paths.
 
-A notice may stand anywhere, so every line and every paragraph of a file is a possible header, and a licence
-file is also compared as a whole. A term weighs the square root of its count times its inverse frequency among
-the licences; terms that no template has weigh most, which keeps ordinary prose far from all of them.
+A notice may stand anywhere, so every line and every paragraph of a file is a possible header. A licence file is
+only judged as a whole: against the full texts (see ``licence_files``), or else as one notice. A term weighs the square
+root of its count times its inverse frequency among the licences; terms that no template has weigh most, which keeps
+ordinary prose far from all of them.
 """
 
 import json
 import math
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import regex
@@ -16,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewatch.frames import materialise
-from gaugewatch.functions.sql import compute_once, double, ident, named, struct, text, with_columns
-from gaugewatch.llm.licence_templates import RESERVED, TEMPLATES, Template
+from gaugewatch.functions.sql import array, compute_once, double, ident, named, struct, text, with_columns
+from gaugewatch.llm.licence_files import TERM, match_full_texts, plain_text, without_incidentals
+from gaugewatch.llm.licence_templates import FULL_TEXTS, QUALIFIERS, RESERVED, TEMPLATES, UNKNOWN, Template
 from gaugewatch.operators.joins import BROADCAST_BYTES, join_on, look_up
 
 THRESHOLD = 0.7
@@ -28,7 +31,9 @@ MIN_SHARED_TERMS = 3
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|copyright|unlicense)([-_][^/.]*)?(\.(txt|md|rst))?$"
 FINDINGS = ("licence", "similarity", "inherited_from")
 
-_TERM = r"\p{L}+|\p{N}+(?:\.[1-9])?"
+_IS_LICENCE_FILE = f"path RLIKE {text(LICENCE_FILE)}"
+_DENIAL = r"(?:\bnot|n't|\bnever|\bno longer)\s+(?:be\s+)?(?:licensed|released|distributed|available|covered)\b"
+
 # A paragraph ends at a line that holds nothing but white space or comment marks.
 _PARAGRAPH_END = r"\n[ \t\r#*/;%!-]*+\n"
 
@@ -43,18 +48,18 @@ class TemplateIndex(NamedTuple):
 
 
 def index_templates(templates: Sequence[Template], threshold: float) -> TemplateIndex:
-    counts = [Counter(regex.findall(_TERM, t.text.lower().replace("licence", "license"))) for t in templates]
+    counts = [Counter(regex.findall(TERM, t.text.lower().replace("licence", "license"))) for t in templates]
     n_licences = len({template.licence for template in templates})
     uses = Counter(term for term, _ in {(term, t.licence) for t, terms in zip(templates, counts) for term in terms})
     idf = {term: 1 + math.log((1 + n_licences) / (1 + n)) for term, n in sorted(uses.items())}
     postings, key_terms = [], set()
     for number, (template, terms) in enumerate(zip(templates, counts)):
         total, remaining = sum(n * idf[term] ** 2 for term, n in terms.items()), 1.0
+        marks = sorted(term for term in terms if term in QUALIFIERS or term[0] in "123456789")
+        about = {"template": number, "licence": template.licence, "marks": marks}
         for term in sorted(terms, key=lambda term: (-idf[term], -len(term), term)):
             share = terms[term] * idf[term] ** 2 / total
-            postings.append(
-                {"term": term, "template": number, "licence": template.licence, "weight": idf[term] * share**0.5}
-            )
+            postings.append({"term": term, "weight": idf[term] * share**0.5} | about)
             if remaining >= threshold**2 - 1e-9:
                 key_terms.add(term)
             remaining -= share
@@ -62,23 +67,23 @@ def index_templates(templates: Sequence[Template], threshold: float) -> Template
 
 
 def _postings(spark: SparkSession, index: TemplateIndex) -> DataFrame:
-    layout = "array<struct<term string, template int, licence string, weight double>>"
+    layout = "array<struct<term string, template int, licence string, marks array<string>, weight double>>"
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(index.postings)), layout)))
 
 
 def _candidate_passages(files: DataFrame, index: TemplateIndex, threshold: float) -> DataFrame:
     """``path, known, n_unknown`` of the distinct passages that two exact bounds on the cosine do not rule out."""
     paragraphs = f"filter(split(plain, {text(_PARAGRAPH_END)}), p -> contains(p, '\\n'))"
-    whole = f"if(path RLIKE {text(LICENCE_FILE)}, array(plain), array())"
-    plain = files.select("path", *named(plain="replace(lower(text), 'licence', 'license')"))
-    passages = plain.selectExpr("path", f"explode(concat(split(plain, '\\n'), {paragraphs}, {whole})) AS passage")
-    terms = compute_once(passages, {"terms": f"regexp_extract_all(passage, {text(_TERM)}, 0)"}, ["passage"])
+    parts = f"if({_IS_LICENCE_FILE}, array({without_incidentals('plain')}), concat(split(plain, '\\n'), {paragraphs}))"
+    passages = files.select("path", *named(plain=plain_text("text"))).selectExpr("path", f"explode({parts}) AS passage")
+    terms = compute_once(passages, {"terms": f"regexp_extract_all(passage, {text(TERM)}, 0)"})
     known = compute_once(terms, {"known": f"filter(terms, term -> term IN ({', '.join(map(text, index.idf))}))"})
     # Unknown terms weigh most, so the squared cosine is at most the share of known ones.
     mostly_known = f"size(known) >= greatest({double(threshold**2)} * size(terms), {MIN_SHARED_TERMS})"
     has_key = f"exists(known, term -> term IN ({', '.join(map(text, sorted(index.key_terms)))}))"
     bags = named(known="sort_array(known)", n_unknown="size(terms) - size(known)")
-    return known.where(f"{mostly_known} AND {has_key}").select("path", *bags).distinct()
+    candidates = known.where(f"if({mostly_known} AND {has_key}, passage NOT RLIKE {text(_DENIAL)}, false)")
+    return candidates.select("path", *bags).distinct()
 
 
 def match_licences(
@@ -86,8 +91,9 @@ def match_licences(
 ) -> DataFrame:
     """``path, licence, similarity`` for the files with a passage whose cosine to a template reaches ``threshold``.
 
-    Each passage takes its closest template. Of a file's passages, a licence goes before a mere reservation of
-    rights, then the one whose close template matches most terms; ties go to the last identifier.
+    Each passage takes the closest template whose version numbers it has and whose ``QUALIFIERS`` are its own. One that
+    denies a licence counts for nothing. Of a file's passages, a licence goes before a mere reservation of rights, then
+    the one whose close template matches most terms; ties go to the last identifier.
     """
     index = index_templates(templates, threshold)
     squares = f"map({', '.join(f'{text(term)}, {double(idf**2)}' for term, idf in index.idf.items())})"
@@ -95,19 +101,34 @@ def match_licences(
     norm = f"sqrt(aggregate(known, {unknown}, (total, term) -> total + {squares}[term]))"
     entry = struct(term="t", x="sqrt(size(filter(known, k -> k = t))) / norm")
     passages = _candidate_passages(files, index, threshold)
-    measured = compute_once(passages, {"passage": "xxhash64(known, n_unknown)", "norm": norm})
-    sparse = measured.selectExpr("path", "passage", f"inline(transform(array_distinct(known), t -> {entry}))")
+    qualified = f"size(array_intersect(known, {array(map(text, QUALIFIERS))}))"
+    measured = compute_once(passages, {"passage": "xxhash64(known, n_unknown)", "norm": norm, "qualified": qualified})
+    entries = f"inline(transform(array_distinct(known), t -> {entry}))"
+    sparse = measured.selectExpr("path", "passage", "qualified", entries)
     products = sparse.join(F.broadcast(_postings(files.sparkSession, index)), "term")
+    agrees = f"""count_if(array_contains(marks, term)) = max(size(marks))
+                 AND count_if(term IN ({", ".join(map(text, QUALIFIERS))})) = max(qualified)"""
     cosines = products.groupBy("path", "passage", "template", "licence").agg(
-        *named(similarity="least(round(sum(x * weight), 9), 1D)", n_shared="count(*)")
+        *named(similarity="least(round(sum(x * weight), 9), 1D)", n_shared="count(*)", agrees=agrees)
     )
-    close = cosines.where(f"similarity >= {double(threshold)} AND n_shared >= {MIN_SHARED_TERMS}")
+    close = cosines.where(f"agrees AND similarity >= {double(threshold)} AND n_shared >= {MIN_SHARED_TERMS}")
     closest = close.groupBy("path", "passage").agg(*named(best="max(struct(similarity, n_shared, licence))"))
     rank = struct(grants=f"best.licence != {text(RESERVED)}", terms="best.n_shared * best.similarity", best="best")
     chosen = closest.groupBy("path").agg(*named(best=f"max({rank}).best"))
     return chosen.select("path", "best.licence", "best.similarity")
 
 
+def _own_findings(
+    files: DataFrame, templates: Sequence[Template], threshold: float, full_texts: Sequence[Template]
+) -> DataFrame:
+    """Each file's full text, or else its notice. A licence file with neither is ``UNKNOWN``."""
+    licence_files = files.where(_IS_LICENCE_FILE)
+    unnamed = licence_files.select("path", *named(licence=text(UNKNOWN), similarity="double(NULL)"))
+    ways = match_full_texts(licence_files, full_texts), match_licences(files, templates, threshold), unnamed
+    found = reduce(DataFrame.unionByName, (way.withColumn("rank", F.lit(rank)) for rank, way in enumerate(ways)))
+    return found.groupBy("path").agg(*named(licence="min_by(licence, rank)", similarity="min_by(similarity, rank)"))
+
+
 def _directory(path: str) -> str:
     """The path up to and including its last slash."""
     return f"left({path}, length({path}) - length(substring_index({path}, '/', -1)))"
@@ -116,7 +137,7 @@ def _directory(path: str) -> str:
 def _inherited(directories: DataFrame, matches: DataFrame, broadcast_bytes: int) -> DataFrame:
     """For each directory, the finding of the nearest licence file in it or above it."""
     finding = struct(similarity="similarity", licence="licence", path="path")
-    stated = matches.where(f"path RLIKE {text(LICENCE_FILE)}").groupBy(*named(ancestor=_directory("path")))
+    stated = matches.where(_IS_LICENCE_FILE).groupBy(*named(ancestor=_directory("path")))
     depths = "sequence(0, size(split(directory, '/')) - 1)"
     ancestors = f"transform({depths}, depth -> if(depth = 0, '', concat(substring_index(directory, '/', depth), '/')))"
     above = directories.selectExpr("directory", f"posexplode({ancestors}) AS (depth, ancestor)")
@@ -129,16 +150,18 @@ def scan_licences(
     templates: Sequence[Template] = TEMPLATES,
     threshold: float = THRESHOLD,
     broadcast_bytes: int = BROADCAST_BYTES,
+    full_texts: Sequence[Template] = FULL_TEXTS,
 ) -> DataFrame:
     """Each file's licence: its own notice, or else that of the nearest licence file in its directory or above.
 
     ``files`` has ``path``, with slashes, and ``text``. The result has one row for each row, with the other columns
     but not the text, and adds or replaces ``licence``, ``similarity`` and ``inherited_from`` (the licence file; null
     for a file's own notice). All three are null if nothing is found, or if the path is null. A null or empty text
-    has no notice, and rows with the same path share one finding. An unrecognised licence file is passed over,
-    and of several in one directory the closest match counts. No text is shuffled.
+    has no notice, and rows with the same path share one finding. An unrecognised licence file is ``UNKNOWN``, without
+    a similarity, and hands that down like any licence. Of several in one directory the closest match counts. Only the
+    texts of licence files are shuffled. An empty table gives no rows.
     """
-    matches = materialise(match_licences(files.where("path IS NOT NULL"), templates, threshold))
+    matches = materialise(_own_findings(files.where("path IS NOT NULL"), templates, threshold, full_texts))
     others = ", ".join(ident(name) for name in files.columns if name.lower() not in ("text", *FINDINGS))
     rows = files.select("path", *named(directory=_directory("path"), file=f"struct({others})"))
     inherited = _inherited(rows.select("directory").distinct(), matches, broadcast_bytes)

@@ -8,7 +8,7 @@ import regex
 
 from gaugewatch.frames import small_table
 from gaugewatch.llm import licences
-from gaugewatch.llm.licence_templates import RESERVED, TEMPLATES
+from gaugewatch.llm.licence_templates import FULL_TEXTS, QUALIFIERS, RESERVED, TEMPLATES, UNKNOWN
 from tests.llm.corpus import ODD_TEXTS, Writer, is_native, with_clashing_columns
 
 FILES = "path string, text string"
@@ -33,7 +33,12 @@ def best_cosine_by_hand(line: str) -> float:
         weights = {term: math.sqrt(n) * index.idf.get(term, index.unseen_idf) for term, n in counts.items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    own, others = unit_vector(line), [unit_vector(template.text) for template in TEMPLATES]
+    def agrees(own: dict, other: dict) -> bool:
+        numbers = {term for term in other if regex.match("[1-9]", term)}
+        return numbers <= own.keys() and own.keys() & QUALIFIERS == other.keys() & QUALIFIERS
+
+    own = unit_vector(line)
+    others = [other for other in (unit_vector(template.text) for template in TEMPLATES) if agrees(own, other)]
     return max(
         (sum(own[t] * other[t] for t in own.keys() & other) for other in others if len(own.keys() & other) >= 3),
         default=0,
@@ -69,8 +74,9 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark, broadca
         ("a/y.txt", "Mit der Zeit.\nMit.\nthe of the and", "MIT", "a/LICENSE"),
         ("a/long.txt", f"{prose}\nAll rights reserved.", RESERVED, None),
         ("a/b/COPYING.md", "This work is licensed under the GNU General Public Licence, version 3.", "GPL-3.0", None),
-        ("a/b/c/LICENSE", "Ask us first.", "GPL-3.0", "a/b/COPYING.md"),
-        ("a/b/c/d/deep.txt", None, "GPL-3.0", "a/b/COPYING.md"),
+        ("a/b/c/LICENSE", "Ask us first.", UNKNOWN, None),
+        ("a/b/c/d/deep.txt", None, UNKNOWN, "a/b/c/LICENSE"),
+        ("a/b/f/g/deep.txt", None, "GPL-3.0", "a/b/COPYING.md"),
         ("a/bc/z.txt", "", "MIT", "a/LICENSE"),
         ("a/e/license.py", "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", None),
         ("a/e/other.py", "pass", "MIT", "a/LICENSE"),
@@ -92,3 +98,29 @@ def test_a_licence_file_at_the_top_covers_everything_and_no_files_give_no_rows(s
     files = small_table(spark, [("LICENSE.txt", MIT), ("top", "x"), ("a/b/c", "y")], FILES)
     assert {row.licence for row in licences.scan_licences(files).collect()} == {"MIT"}
     assert licences.scan_licences(files.limit(0)).collect() == []
+
+
+def test_licence_files_are_judged_whole_and_notices_by_their_versions_and_qualifiers(spark):
+    texts = dict(FULL_TEXTS)
+    # The holder, the rider and the retitled licence are made up.
+    rider = "The above does not grant you the right to sell the software. " + Writer(19).prose(150)
+    files = [(f"Copyright (c) 2031 A. Person\n\n{' '.join(text.split())}", name) for name, text in FULL_TEXTS] + [
+        (texts["Apache-2.0"].partition("APPENDIX")[0], "Apache-2.0"),
+        (texts["GPL-2.0"].partition("END OF TERMS")[0], "GPL-2.0"),
+        (regex.sub("(?i)the copyright holders?", "Example Ltd", texts["BSD-3-Clause"]), "BSD-3-Clause"),
+        (texts["GPL-3.0"].replace("Version 3, 29 June 2007", "Version 4, 1 May 2040"), UNKNOWN),
+        (f"{texts['MIT']}\n\n{rider}", UNKNOWN),
+        (f"{texts['MIT']}\n\n{texts['BSD-2-Clause']}", UNKNOWN),
+        (None, UNKNOWN),
+    ]
+    notices = [
+        ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
+        ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+        ("Released under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+        ("Released under the GNU Affero General Public License, version 2.", None),
+        ("Released under the Apache License, Version 1.1.", None),
+        ("This work is not licensed under the MIT License.", None),
+    ]
+    cases = {f"{n}/LICENSE": case for n, case in enumerate(files)} | {f"{n}.c": case for n, case in enumerate(notices)}
+    scanned = licences.scan_licences(small_table(spark, [(path, text) for path, (text, _) in cases.items()], FILES))
+    assert dict(scanned.select("path", "licence").collect()) == {path: name for path, (_, name) in cases.items()}

@@ -11,6 +11,7 @@ _QUERIES = (
     queries.judge_document_quality,
     queries.filter_urls,
     queries.class_near_duplicates,
+    queries.class_by_fingerprints,
     queries.cut_repeated_passages,
     queries.count_document_tokens,
     queries.mix_sources,

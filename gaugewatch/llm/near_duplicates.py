@@ -32,7 +32,7 @@ from gaugewatch.llm.expressions import TEXT
 from gaugewatch.operators.joins import look_up, with_group_totals
 from gaugewatch.operators.ordering import top_per_group
 from gaugewatch.schema import SEED
-from gaugewatch.session import lent_settings, shared_folder
+from gaugewatch.session import FREE_SHUFFLES, lent_settings, shared_folder
 from gaugewatch.sources.folders import OwnFolder
 
 _DIGEST = "unhex(md5(coalesce(text, '')))"
@@ -40,9 +40,6 @@ _LINK = "pivot bigint, a bigint, b bigint, similarity double"
 _POSTING = "doc_id bigint, label bigint, total double, shingle bigint, weight float"
 _ROUNDING = 1e-6
 
-# Every step's result is stored, so its shuffle files can go as soon as it ends.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 # What a text takes of a block besides its shingles, so that a tile of short texts has few rows too.
 _ROW_BYTES = 4096
 
@@ -263,7 +260,7 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Ne
     Different texts under one id count as one document. A row with a null id follows a copy of its text that has
     an id, and is otherwise left alone. Other columns are ignored. An empty table gives no members and no links.
     """
-    with lent_settings(docs.sparkSession, _FREE_SHUFFLES):
+    with lent_settings(docs.sparkSession, FREE_SHUFFLES):
         with _distinct_texts(docs) as texts:
             idf = docs.sparkSession.sparkContext.broadcast(_inverse_frequencies(texts, settings))
             pairs = materialise(_neighbours(_buckets(texts, idf, settings)))

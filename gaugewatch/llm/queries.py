@@ -8,6 +8,7 @@ from gaugewatch.llm.conversation_repair import repair_conversations
 from gaugewatch.llm.expressions import single_spaced
 from gaugewatch.llm.prefix_trie import build_trie, with_texts
 from gaugewatch.llm.spans import tokenizer_path
+from gaugewatch.llm.spotsigs import signature_classes, with_signatures
 from gaugewatch.session import work_folder
 
 SCHEMAS = {
@@ -68,6 +69,11 @@ def class_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.duplicate_classes(near_duplicates.find_near_duplicates(table(spark, folder, "documents")))
 
 
+def class_by_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of texts whose prose has nearly the same spot signatures."""
+    return signature_classes(with_signatures(table(spark, folder, "documents")))
+
+
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The words that each document loses to passages of 50 or more in earlier ones, and a checksum of the rest."""
     shortened = substrings.remove_repeated_passages(table(spark, folder, "documents"))

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 
 from gaugewatch.frames import materialise
 from gaugewatch.functions.sql import compute_once, double, ident, named, over, text, with_columns
-from gaugewatch.operators.joins import with_group_totals
+from gaugewatch.llm.components import connected_components
+from gaugewatch.operators.joins import look_up, with_group_totals
+from gaugewatch.session import FREE_SHUFFLES, lent_settings
 
 # The commonest articles, prepositions, conjunctions and auxiliaries of English, German, French and Spanish.
 ANCHORS = tuple(
@@ -102,6 +104,20 @@ def likeness(a: str, b: str, threshold: float = 0.0) -> str:
     return f"if({neighbours} AND {_sizes_allow(f'size({a})', f'size({b})', threshold)}, {jaccard}, NULL)"
 
 
+def compare_signatures(signed: DataFrame, own: str, others: Sequence[str], threshold: float = THRESHOLD) -> DataFrame:
+    """Compare the set in column ``own`` with those in ``others``, row by row.
+
+    Adds its ``length_partition``, and for each other set ``matches_<name>``, from the pruned comparison, and
+    ``near_<name>``, the likeness. Only for that figure are the sets that were pruned intersected after all.
+    """
+    pruned = compute_once(signed, {f"pruned_{name}": likeness(own, name, threshold) for name in others})
+    added = {"length_partition": length_partition(f"size({own})", threshold)}
+    for name in others:
+        added[f"near_{name}"] = f"coalesce(pruned_{name}, {likeness(own, name)})"
+        added[f"matches_{name}"] = f"(pruned_{name} >= {double(threshold)}) IS TRUE"
+    return with_columns(pruned, added).drop(*(f"pruned_{name}" for name in others))
+
+
 def _sizes_allow(a: str, b: str, threshold: float) -> str:
     return f"least({a}, {b}) / greatest({a}, {b}) >= {double(threshold)}"
 
@@ -109,10 +125,12 @@ def _sizes_allow(a: str, b: str, threshold: float) -> str:
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     """Each set's rarest signatures, so many that a match must share one. Those that no other set has are left out."""
     postings = sets.selectExpr("id", "size(signatures) AS size", "explode(signatures) AS signature")
-    shared = with_group_totals(postings, "signature", "id", only="n_sets > 1", n_sets=("sum", "1"))
+    counts = postings.groupBy("signature").agg(*named(n_sets="count(*)")).where("n_sets > 1")
+    # The counts are stored so that both sides are plain shuffles, in which Spark splits a frequent signature.
+    shared = postings.join(materialise(counts), "signature")
     commoner = f"row_number() {over(['id'], ['n_sets DESC', 'signature'])}"
     prefix = with_columns(shared, {"place": commoner}).where(f"place >= {double(threshold - _SLACK)} * size")
-    return prefix.select("id", "size", "signature", *named(part=length_partition("size", threshold)))
+    return prefix.select("id", "size", "signature", "place", *named(part=length_partition("size", threshold)))
 
 
 def _tiled(prefixes: DataFrame, block_sets: int) -> tuple[DataFrame, DataFrame]:
@@ -125,26 +143,90 @@ def _tiled(prefixes: DataFrame, block_sets: int) -> tuple[DataFrame, DataFrame]:
     return tuple(met.select("id", "size", "signature", "part", *named(tile=tile)) for tile in tiles)
 
 
+def _distinct_sets(signed: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, representative`` for every id, and ``id, signatures`` for the representatives."""
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    digest = "unhex(md5(to_json(signatures)))"
+    rows = materialise(signed.where("doc_id IS NOT NULL").select("doc_id", "signatures", *named(digest=digest)))
+    sets = rows.groupBy("digest").agg(*named(id="min(doc_id)", signatures="first(signatures)")).drop("digest")
+    members = with_group_totals(rows.drop("signatures"), "digest", "doc_id", representative=("min", "doc_id"))
+    return materialise(members.select("doc_id", "representative").distinct()), materialise(sets)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Those of the pairs ``a, b`` that reach the threshold, with their ``likeness``."""
+    for side in "ba":
+        pairs = pairs.join(sets.selectExpr(f"id AS {side}", f"signatures AS {side}_set"), side)
+    scored = compute_once(pairs, {"likeness": likeness("a_set", "b_set", threshold)})
+    return scored.where(f"likeness >= {double(threshold)}").select("a", "b", "likeness")
+
+
 def match_signatures(signed: DataFrame, threshold: float = THRESHOLD, block_sets: int = BLOCK_SETS) -> Matches:
     """All pairs of different signature sets with a Jaccard similarity of at least ``threshold``, none lost.
 
     ``signed`` has ``doc_id, signatures``. Equal sets are reduced to one first. Sets meet only within neighbouring
     length partitions and on one of their rarest signatures, so boilerplate brings no candidates. A family of
     near copies has a pair for any two members, but its work is spread over tiles of bounded size. Rows with a null id
-    are left out, and repeated rows count once.
+    are left out, and repeated rows count once. An empty table gives no members and no pairs.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    digest = f"unhex(md5({fingerprint('signatures')}))"
-    rows = materialise(signed.where("doc_id IS NOT NULL").select("doc_id", "signatures", *named(digest=digest)))
-    sets = materialise(rows.groupBy("digest").agg(*named(id="min(doc_id)", signatures="first(signatures)")))
-    members = with_group_totals(rows.drop("signatures"), "digest", "doc_id", representative=("min", "doc_id"))
+    members, sets = _distinct_sets(signed, threshold)
     probing, indexed = _tiled(materialise(_prefixes(sets, threshold)), block_sets)
     neighbours = "explode(array(part - 1, part, part + 1)) AS part"
     probes = probing.selectExpr("id AS a", "size AS a_size", "signature", "tile", neighbours)
     met = probes.join(indexed, ["signature", "tile", "part"])
     pairs = met.where(f"a < id AND {_sizes_allow('a_size', 'size', threshold)}").selectExpr("a", "id AS b").distinct()
-    for side in "ab":
-        pairs = pairs.join(sets.selectExpr(f"id AS {side}", f"signatures AS {side}_set"), side)
-    scored = compute_once(pairs, {"likeness": likeness("a_set", "b_set")}).where(f"likeness >= {double(threshold)}")
-    return Matches(members.select("doc_id", "representative").distinct(), scored.select("a", "b", "likeness"))
+    return Matches(members, _verified(pairs, sets, threshold))
+
+
+def _meetings(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """``meeting, pivot, id, size, room``: the sets that share a signature in two neighbouring length partitions.
+
+    If that is the rarest signature that a set shares with another, the other can be at most as large as its ``room``.
+    A set that has room for none in a meeting, or fits into none, is left out. The pivot has the most room.
+    """
+    room = f"place * {double((1 + threshold) / threshold + _SLACK)} - size AS room"
+    meeting = "explode(array(xxhash64(signature, part), xxhash64(signature, part + 1))) AS meeting"
+    extremes = {"n": ("sum", "1"), "smallest": ("min", "size"), "first": ("max", "struct(room, id)")}
+    present = prefixes.selectExpr("id", "size", room, meeting)
+    met = with_group_totals(present, "meeting", "id", "n > 1 AND first.room >= smallest", **extremes)
+    fitting = met.where("room >= smallest AND first.room >= size")
+    return fitting.selectExpr("meeting", "first.id AS pivot", "id", "size", "room")
+
+
+def _pairs_apart(meetings: DataFrame, roots: DataFrame, block_sets: int) -> DataFrame:
+    """The pairs of each meeting that fit each other and are not yet connected.
+
+    Those outside the pivot's class go to every block of the meeting's sets, so no task holds a large meeting.
+    """
+    for column in ("pivot", "id"):
+        classes = roots.selectExpr(f"node AS {column}", f"root AS {column}_root")
+        meetings = meetings.join(classes, column, "left")
+    labels = named(root="coalesce(id_root, id)", is_stray="coalesce(id_root, id) != coalesce(pivot_root, pivot)")
+    classed = materialise(meetings.select("meeting", "id", "size", "room", *labels))
+    unsettled = with_group_totals(classed, "meeting", "id", "has_stray", n=("sum", "1"), has_stray=("max", "is_stray"))
+    blocks = f"ceil(n / {int(block_sets)})"
+    strays = unsettled.where("is_stray").selectExpr("meeting", "struct(*) a", f"explode(sequence(1L, {blocks})) block")
+    others = unsettled.selectExpr("meeting", "struct(*) AS b", f"pmod(xxhash64(id), {blocks}) + 1 AS block")
+    met = strays.join(others, ["meeting", "block"]).where("a.root != b.root AND a.room >= b.size AND b.room >= a.size")
+    return met.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b").distinct()
+
+
+def signature_classes(signed: DataFrame, threshold: float = THRESHOLD, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """``doc_id, class_id``: the least id that a chain of matches leads to, with no match lost.
+
+    These are the components of ``match_signatures``, found without its pairs. The sets that meet are first compared
+    with one pivot, which joins a family of near copies in linear time, and only those still apart with each other.
+    Rows with a null id are left out, repeated rows count once, and an empty table gives no rows.
+    """
+    with lent_settings(signed.sparkSession, FREE_SHUFFLES):
+        members, sets = _distinct_sets(signed, threshold)
+        meetings = materialise(_meetings(materialise(_prefixes(sets, threshold)), threshold))
+        asked = materialise(meetings.where("pivot != id").selectExpr("pivot AS a", "id AS b").distinct())
+        sets = materialise(sets.join(asked.selectExpr("explode(array(a, b)) AS id").distinct(), "id"))
+        direct = materialise(_verified(asked, sets, threshold))
+        roots = connected_components(direct)
+        rest = _verified(materialise(_pairs_apart(meetings, roots, block_sets)), sets, threshold)
+        roots = connected_components(roots.union(rest.drop("likeness")), "node", "root")
+    rooted = look_up(members, roots.withColumnRenamed("node", "representative"), "representative", "doc_id")
+    return rooted.select("doc_id", *named(class_id="coalesce(root, representative)"))

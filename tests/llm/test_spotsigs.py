@@ -1,13 +1,15 @@
 """SpotSigs against signatures and comparisons made by hand."""
 
+import random
 from itertools import combinations
 
 import pytest
 import regex
 
-from gaugewatch.frames import materialise
+from gaugewatch.frames import materialise, small_table
 from gaugewatch.llm import spotsigs
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, is_native, plan_of, with_clashing_columns
+from tests.llm.test_near_duplicates import components_by_hand
 
 
 def signatures_by_hand(text: str | None, length: int = 3, distance: int = 1) -> frozenset:
@@ -75,6 +77,19 @@ def test_a_family_of_near_copies_is_matched_whole_in_small_tiles(spark):
         assert len(sizes) == 64 and max(sizes.values()) <= 16
 
 
+def test_classes_are_the_components_of_all_matches(spark):
+    draw, sets = random.Random(3), [frozenset(range(100 * n, 100 * n + 5 + 6 * n)) for n in range(8)]
+    while len(sets) < 400:
+        parent = sorted(draw.choice(sets))
+        kept = draw.sample(parent, max(len(parent) - draw.randrange(6), 1))
+        sets.append(frozenset(kept + draw.sample(range(1000, 1040), draw.randrange(6))))
+    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if jaccard(sets[a], sets[b]) >= 0.8]
+    signed = small_table(spark, enumerate(map(sorted, sets)), "doc_id bigint, signatures array<bigint>")
+    classes = spotsigs.signature_classes(signed, block_sets=4)
+    assert dict(classes.collect()) == components_by_hand(range(len(sets)), links)
+    assert is_native(classes)
+
+
 def test_sets_of_too_different_sizes_are_not_compared(spark):
     pairs = spark.range(1, 13).selectExpr("sequence(1L, 10L) AS a", "sequence(1L, id) AS b").orderBy("id")
     found = [row[0] for row in pairs.selectExpr(spotsigs.likeness("a", "b", 0.8)).collect()]
@@ -91,3 +106,4 @@ def test_a_very_long_text_is_read_to_its_end_without_a_shuffle(spark):
 def test_no_documents_give_no_matches(spark):
     matches = spotsigs.match_signatures(spotsigs.with_signatures(documents(spark, [])))
     assert matches.members.collect() == matches.pairs.collect() == []
+    assert spotsigs.signature_classes(spotsigs.with_signatures(documents(spark, []))).collect() == []

@@ -6,11 +6,12 @@ the suffix's on all pages. How tightly each level follows its parent is estimate
 pages condemn no host, while a new host inherits the name of its domain.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.frames import materialise
 from gaugewatch.functions.sql import compute_once, double, ident, named, struct, text, with_columns
@@ -22,19 +23,31 @@ MAX_BAD_SHARE = 0.3
 # The normal quantile of a one-sided 95% bound.
 BOUND_Z = 1.645
 
-# Common public suffixes of two labels. Any other suffix is the host's last label.
-SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk")
-
-# A prior is worth between so many pages; the default holds where the labels say nothing about a level.
+# Rules as in the Public Suffix List, whose full set ``read_suffix_rules`` loads. These are the usual second levels of
+# countries that have them, the countries where every second level is one, and hosts whose subdomains anyone can rent.
+_SECOND_LEVELS = ("ac", "co", "com", "edu", "gov", "net", "org")
+_COUNTRIES = ("ar", "au", "br", "cn", "id", "il", "in", "jp", "kr", "mx", "nz", "sg", "tr", "tw", "uk", "za")
+SUFFIXES = (
+    *(f"{level}.{country}" for country in _COUNTRIES for level in _SECOND_LEVELS),
+    *("*.ck", "!www.ck", "*.jm", "*.np", "*.pg"),
+    *("blogspot.com", "github.io", "gitlab.io", "herokuapp.com", "netlify.app", "pages.dev", "wordpress.com"),
+)
+
+# By default a prior is worth between so many pages. The last holds where the labels say nothing about a level.
 STRENGTH_RANGE = (2.0, 500.0)
 DEFAULT_STRENGTH = 20.0
 
+# Without a range, an estimate of nothing or infinity is still kept where the arithmetic works.
+_WIDEST_RANGE = (1e-6, 1e12)
+
 _LEVELS = ("site", "domain", "suffix", "web")
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w++;"
 _ADDED = ("host", "path", "rule", "verdict", "bad_share", "bad_share_low")
 
+Range = tuple[float, float] | None
+
 
 class Rule(NamedTuple):
     """Allows or blocks a host and its subdomains, for the paths that start with ``path``."""
@@ -69,23 +82,37 @@ def label_junk(pages: DataFrame, min_words: int = 50, max_marks_per_word: float
     return compute_once(visible, counts, ["shown"]).select("url", *named(bad=bad))
 
 
+def read_suffix_rules(spark: SparkSession, path: str) -> list[str]:
+    """The rules in a copy of the Public Suffix List, which has some ten thousand."""
+    rules = spark.read.text(path).selectExpr(r"lower(regexp_extract(value, r'^[^\s/]*', 0))")
+    return [rule for (rule,) in rules.collect() if rule]
+
+
+def _suffix_labels(rules: Sequence[str]) -> str:
+    """How many labels the suffix of ``site`` has: by an exception, else by the longest rule that fits, else one."""
+    groups: dict[tuple[bool, int, int], list[str]] = defaultdict(list)
+    for rule in rules:
+        is_exception, ending = rule.startswith("!"), rule.lstrip("!*.")
+        groups[is_exception, rule.count(".") + 1 - is_exception, ending.count(".") + 1].append(ending)
+    branches = "".join(
+        f"WHEN substring_index(site, '.', -{compared}) IN ({', '.join(map(text, endings))}) THEN {n_labels} "
+        for (_, n_labels, compared), endings in sorted(groups.items(), reverse=True)
+    )
+    # A numeric address is its own domain and suffix.
+    return f"CASE WHEN site RLIKE {text(r'^[\d.]+$|^\[')} THEN 0 {branches}ELSE 1 END"
+
+
 def _sites(urls: DataFrame, outcomes: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """Each site with the levels above it and its labelled pages, ``n`` in all and ``k`` of them bad."""
     seen = urls.selectExpr("url", "boolean(NULL) AS bad").union(outcomes.selectExpr("url", "boolean(bad)"))
     sites = seen.groupBy(*named(site=_site(_HOST))).agg(*named(n="count(bad)", k="count_if(bad)"))
-    by_length = sorted({suffix.count(".") + 1 for suffix in suffixes}, reverse=True)
-    listed = "".join(
-        f"WHEN substring_index(site, '.', -{n}) IN ({', '.join(map(text, suffixes))}) THEN {n} " for n in by_length
-    )
-    # A numeric address is its own domain and suffix.
-    labels = f"CASE WHEN site RLIKE {text(r'^[\d.]+$|^\[')} THEN 0 {listed}ELSE 1 END"
     domain, suffix = (f"if(labels = 0, site, substring_index(site, '.', -labels - {more}))" for more in (1, 0))
     above = named(domain=domain, suffix=suffix, web="''")
-    return with_columns(sites, {"labels": labels}).select("site", "n", "k", *above)
+    return with_columns(sites, {"labels": _suffix_labels(suffixes)}).select("site", "n", "k", *above)
 
 
-def prior_strength(sites: DataFrame, child: str, parent: str) -> float:
-    """How many pages a parent's mean is worth to its children: ``1 / rho - 1``.
+def prior_strength(sites: DataFrame, child: str, parent: str, limits: Range = STRENGTH_RANGE) -> float:
+    """How many pages a parent's mean is worth to its children: ``1 / rho - 1``, within any ``limits``.
 
     ``rho`` is the correlation of outcomes within a child, by the method of moments (one-way analysis of variance).
     """
@@ -102,7 +129,7 @@ def prior_strength(sites: DataFrame, child: str, parent: str) -> float:
     if not found.df_between or not found.df_within:
         return DEFAULT_STRENGTH
     between, within = found.between / found.df_between, found.within / found.df_within
-    least, most = STRENGTH_RANGE
+    least, most = limits or _WIDEST_RANGE
     if between <= within:
         return most
     return min(max(found.pages / found.df_between * within / (between - within), least), most)
@@ -115,18 +142,23 @@ def _updated(levels: DataFrame, n: str, k: str) -> DataFrame:
 
 
 def host_reputation(
-    urls: DataFrame, outcomes: DataFrame, suffixes: Sequence[str] = SUFFIXES, z: float = BOUND_Z
+    urls: DataFrame,
+    outcomes: DataFrame,
+    suffixes: Sequence[str] = SUFFIXES,
+    z: float = BOUND_Z,
+    strength_range: Range = STRENGTH_RANGE,
 ) -> DataFrame:
     """``site, n, k, bad_share, bad_share_low`` for the hosts of ``urls`` and of ``outcomes``, which is ``url, bad``.
 
-    A null outcome is no label, and a repeated one counts again.
+    A null outcome is no label, and a repeated one counts again. ``strength_range`` limits how many pages an
+    estimated prior may be worth, which steadies it when labels are few; None takes the estimate as it is.
 
     Going up, a child's pages count for its parent at most as much as the prior's strength, so one huge host cannot
     taint a suffix. Going down, each level's evidence updates the prior without that of the level below, so no page
     counts twice. The bound is Wilson's, for the mean and strength of the beta posterior.
     """
     sites = materialise(_sites(urls, outcomes, suffixes))
-    strengths = {child: double(prior_strength(sites, child, parent)) for child, parent in pairwise(_LEVELS)}
+    strengths = {pair[0]: double(prior_strength(sites, *pair, strength_range)) for pair in pairwise(_LEVELS)}
     levels = with_columns(sites, {f"{part}_{x}": x for part in ("site", "share") for x in "nk"})
     for child, parent in pairwise(_LEVELS):
         # ``share`` is the site's part of the evidence that the child passes up.
@@ -168,6 +200,7 @@ def judge_urls(
     max_bad_share: float = MAX_BAD_SHARE,
     suffixes: Sequence[str] = SUFFIXES,
     broadcast_bytes: int = BROADCAST_BYTES,
+    strength_range: Range = STRENGTH_RANGE,
 ) -> DataFrame:
     """Add or replace ``host, path, rule, verdict, bad_share, bad_share_low`` for each row's ``url``.
 
@@ -175,10 +208,12 @@ def judge_urls(
     to ``?`` or ``#``. Both are empty for a null url or one without ``://``; such pages count as one host. The longest
     rule that fits decides, and of two as long the one that blocks. Otherwise the verdict is ``block`` if the host's
     bound is above ``max_bad_share``, else ``allow``, as it is without any labels. Repeated rows and other columns pass.
+    An empty table gives no rows.
     """
     others = ", ".join(ident(name) for name in pages.columns if name.lower() not in _ADDED)
     parts = pages.select("url", *named(page=f"struct({others})", host=_HOST, path=_url_part(2)))
     ruled = with_columns(parts, {"site": _site("host"), "fit": _longest_rule(rules)})
-    judged = look_up(ruled, host_reputation(pages, outcomes, suffixes), "site", "url", broadcast_bytes)
+    reputation = host_reputation(pages, outcomes, suffixes, strength_range=strength_range)
+    judged = look_up(ruled, reputation, "site", "url", broadcast_bytes)
     verdict = f"coalesce(fit.verdict, if(bad_share_low > {double(max_bad_share)}, 'block', 'allow'))"
     return with_columns(judged, {"rule": "fit.rule", "verdict": verdict}).select("page.*", *_ADDED)

@@ -102,3 +102,56 @@ def test_every_realistic_page_gets_one_verdict(spark, tables):
     judged = queries.filter_urls(spark, tables).toPandas()
     assert sorted(judged.page_id) == sorted(row.page_id for row in queries.table(spark, tables, "pages").collect())
     assert set(judged.verdict) == {"allow", "block"}
+
+
+def test_the_query_blocks_a_junk_hosts_pages_that_no_rule_covers(spark, tmp_path):
+    prose = Writer(21).prose(80)
+    pages = [(f"http://h{n % 12}.site{n % 4}.github.io/{n}", prose if n % 23 else "thin") for n in range(360)]
+    pages += [(f"http://farm.github.io/{n}", "thin" if n % 10 else prose) for n in range(40)]
+    pages += [("http://neighbour.github.io/", prose)]
+    rows = [(n, *page) for n, page in enumerate(pages)]
+    small_table(spark, rows, queries.SCHEMAS["pages"]).write.parquet(str(tmp_path / "pages.parquet"))
+    blocked = queries.filter_urls(spark, str(tmp_path)).where("verdict = 'block'")
+    assert blocked.groupBy("host", "rule").count().collect() == [("farm.github.io", None, 40)]
+
+
+def test_suffix_rules_have_wildcards_and_exceptions(spark, tmp_path):
+    (tmp_path / "rules.dat").write_text("// A made-up list.\n\njp\n*.kobe.jp\n!city.kobe.jp\nco.jp and a remark\n")
+    domains = {
+        "a.b.shop.kobe.jp": "b.shop.kobe.jp",
+        "a.city.kobe.jp": "city.kobe.jp",
+        "a.b.co.jp": "b.co.jp",
+        "a.b.jp": "b.jp",
+        "a.b.unlisted": "b.unlisted",
+    }
+    seen = small_table(spark, [(f"http://{host}/", None) for host in domains], OUTCOMES)
+    sites = urls._sites(seen, seen, urls.read_suffix_rules(spark, str(tmp_path / "rules.dat")))
+    assert dict(sites.select("site", "domain").collect()) == domains
+
+
+def test_posteriors_equal_a_walk_through_the_tree_by_hand(spark):
+    counts = {"a.x.com": (9, 1), "b.x.com": (4, 3), "a.y.com": (30, 2), "a.z.net": (7, 7), "b.z.net": (0, 0)}
+    strength, z = 6.0, urls.BOUND_Z
+
+    def evidence(name: str) -> np.ndarray:
+        if name in counts:
+            return np.array(counts[name], float)
+        depth = name.count(".") + 2 if name else 1
+        return sum(map(passed_up, {".".join(host.split(".")[-depth:]) for host in counts if host.endswith(name)}))
+
+    def passed_up(name: str) -> np.ndarray:
+        return evidence(name) * (strength + 1) / (evidence(name)[0] + strength)
+
+    def posterior(host: str) -> tuple[float, float]:
+        mean, weight, parent = 0.1, 2.0, ""
+        for child in (".".join(host.split(".")[-depth:]) for depth in (1, 2, 3)):
+            n, k = evidence(parent) - passed_up(child)
+            mean, weight, parent = (weight * mean + k) / (weight + n), weight + n, child
+            weight = strength * weight / (strength + weight + 1)
+        mean, weight = (weight * mean + counts[host][1]) / (weight + counts[host][0]), weight + counts[host][0]
+        return mean, min(np.roots([weight + z * z, -2 * weight * mean - z * z, weight * mean * mean]))
+
+    rows = [page for host, (n, k) in counts.items() for page in pages_of(host, n, k)] + [("http://b.z.net/", None)]
+    labelled = small_table(spark, rows, OUTCOMES)
+    found = urls.host_reputation(labelled, labelled, strength_range=(strength, strength)).collect()
+    assert {row.site: row[-2:] for row in found} == {host: pytest.approx(posterior(host)) for host in counts}

@@ -90,7 +90,8 @@ def plan_mix(
 
     A size is a number of words, 0 for a null text. The null source is a source like any other. ``weights`` has
     ``source, weight``; a source that it lacks, or gives no positive weight, is left out of the mix. Draws are
-    hashes of id and text, so reruns agree and repeated rows are all counted and all treated alike.
+    hashes of id and text, so reruns agree and repeated rows are all counted and all treated alike. An empty table
+    gives an empty mix.
     """
     if not (0 <= budget < math.inf and 0 <= max_epochs < math.inf):
         raise ValueError("budget and max_epochs must be finite and not negative")

@@ -126,7 +126,8 @@ def judge_quality(docs: DataFrame, forest: Forest, threshold: float = THRESHOLD)
     characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words in three-word windows that occur more than once. The base rules fail a text of
     under 50 words, so also a null or empty one, or with over half of its words repeated. A document is kept if it
-    passes them and its quality is at least ``threshold``. Repeated rows and other columns pass through.
+    passes them and its quality is at least ``threshold``. Repeated rows and other columns pass through. An empty
+    table gives no rows.
     """
 
     @F.arrow_udf(_RESULT)

@@ -46,7 +46,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     A special token's string inside a text is that one token. Null and empty texts have 0. Every row is
     counted, repeats included, and other columns pass through; an existing ``n_tokens`` is replaced. There is
-    no shuffle, and the file is read only here: tasks get the vocabulary by broadcast.
+    no shuffle, and the file is read only here: tasks get the vocabulary by broadcast. An empty table gives no rows.
     """
     tokenizer = load_tokenizer(tokenizer_file)
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, whole_tokens(tokenizer)))

@@ -184,6 +184,20 @@ def test_constraints_hold_everywhere_even_against_the_data():
     assert ((bound.predict(rows) > 0.5) == outcomes).mean() > 0.8
 
 
+def test_the_flat_arrays_score_as_a_walk_down_each_tree():
+    rows = np.random.default_rng(8).integers(0, 9, (400, 3)).astype(float)
+    forest = fit_forest(rows, (rows[:, 0] * rows[:, 1] > 3 * rows[:, 2]).astype(int), [1, 0, -1])
+
+    def walk(node: int, row: np.ndarray) -> float:
+        if forest.left[node] == node:
+            return forest.value[node]
+        return walk(forest.left[node] + (0 if row[forest.feature[node]] <= forest.threshold[node] else 1), row)
+
+    probes = rows[:60] + 0.5 * (np.arange(60) % 2)[:, None]
+    margins = np.array([forest.bias + sum(walk(root, row) for root in forest.roots) for row in probes])
+    np.testing.assert_allclose(forest.predict(probes), 1 / (1 + np.exp(-margins)))
+
+
 def test_held_out_quality_labels_are_predicted(spark, tables):
     held_out = queries.table(spark, tables, "labels").where(queries.HELD_OUT)
     marks = held_out.selectExpr("doc_id", "quality = 1 AS is_good")

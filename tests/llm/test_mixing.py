@@ -82,3 +82,9 @@ def test_the_seed_decides_and_repeated_rows_share_their_fate(spark):
 
 def test_the_query_on_realistic_documents(spark, tables):
     assert_follows_targets(queries.mix_sources(spark, tables).collect())
+
+
+def test_a_text_of_megabytes_is_measured_whole(spark):
+    docs = documents(spark, ["word " * 1_000_000, "two words"], ["s", "s"])
+    mix = mixing.plan_mix(docs, mixing.cycled_weights(docs, [1]), budget=2)
+    assert sorted(mixing.describe_mix(mix).select("size", "taken").collect()) == [(2, 4), (1_000_000, 2_000_000)]

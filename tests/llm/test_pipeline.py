@@ -45,6 +45,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert set((tmp_path / "out").glob("[1-4]*/*")) == earlier
 
 
+def test_a_text_of_megabytes_passes_every_stage_whole(spark, tmp_path):
+    docs = documents(spark, [Writer(24).prose(400_000)])
+    pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, docs, [])).drop("ids", "sequence_id", "offset")
+    total, expected = pieces.distinct().selectExpr("sum(length)", "max(doc_tokens)").first()
+    assert total == expected > 400_000
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []), [])).collect() == []
 

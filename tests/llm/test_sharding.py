@@ -3,8 +3,11 @@
 import random
 import zlib
 from collections import Counter
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from gaugewatch.frames import small_table
 from gaugewatch.llm import queries, sharding
@@ -82,3 +85,18 @@ def test_the_query_on_realistic_documents(spark, tables):
         sizes[row.shard] += row.size
     assert len(sizes) == 16
     assert max(sizes.values()) < 1.01 * min(sizes.values())
+
+
+def test_places_equal_those_dealt_by_hand(spark, path):
+    sizes = [3_000_001, *(n * n % 9973 * 3 + 1 for n in range(1, 600))]
+    digests = (xxh64_intdigest(n.to_bytes(8, "little"), seed=42) for n in range(len(sizes)))
+    slots, slot_sizes, loads, shards = [digest % 64 for digest in digests], Counter(), [0] * 3, {}
+    for slot, size in zip(slots, sizes):
+        slot_sizes[slot] += size
+    for slot, size in slot_sizes.most_common():
+        shards[slot] = loads.index(min(loads))
+        loads[shards[slot]] += size
+    rows = sorted((shards[slot], slot, n) for n, slot in enumerate(slots))
+    expected = [(*row, place) for _, own in groupby(rows, itemgetter(0)) for place, row in enumerate(own)]
+    sharded = sharding.shard_documents(documents(spark, ["x" * (size - 1) for size in sizes]), path, 3, n_slots=64)
+    assert sorted(sharded.select("shard", "virtual_slot", "doc_id", "position").collect()) == expected

@@ -99,9 +99,9 @@ def test_steps_that_skip_settled_points_equal_plain_lloyd_steps(spark, monkeypat
         return found
 
     monkeypatch.setattr(clustering, "_groups", counting)
-    fits = clustering.refine(rows, "ab", clustering.measure(rows, "ab", starts, radius), 0, 16, radius)
+    fits = clustering.refine(rows, "ab", clustering.measure(rows, "ab", starts, radius), 0, 26, radius)
     for centres, fit in zip(map(np.array, starts), fits):
-        for _ in range(16):
+        for _ in range(26):
             clusters, distances = by_hand.nearest(points, centres)
             kept = [(clusters == number) & (distances < radius) for number in range(len(centres))]
             centres = np.array([points[own].mean(axis=0) if own.any() else old for own, old in zip(kept, centres)])

@@ -14,16 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from gaugewatch.frames import materialise
-from gaugewatch.functions.sql import double, doubles, with_columns
-from gaugewatch.llm.arrays import counted_before, places_within, sigmoid, slices, small_batches
+from gaugewatch.functions.draws import uniform
+from gaugewatch.functions.sql import double, with_columns
+from gaugewatch.llm.arrays import counted_before, items_of, places_within, sigmoid, slices, small_batches
 from gaugewatch.llm.counting import count_buckets
 from gaugewatch.llm.examples import MAX_EXAMPLES, labelled_texts
 from gaugewatch.llm.expressions import TEXT
@@ -34,6 +31,7 @@ THRESHOLD = 0.5
 PASSAGE_CHARS = 4096
 MIN_EVIDENCE = 10.0
 MAX_COUNT = 4
+MAX_ENTRIES = 12_000_000
 
 # The L2 penalty on the weights.
 PENALTY = 10.0
@@ -51,8 +49,9 @@ _BLANK = np.uint32(ord(" "))
 _BITS = 21
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOW = 1 << 17
-_MAX_STEPS = 500
-_TOLERANCE = 1e-5
+_NEWTON_STEPS = 100
+_CONJUGATE_STEPS = 100
+_EXAMPLE = "label int, key bigint, columns array<int>, values array<float>"
 
 
 @dataclass(frozen=True)
@@ -132,27 +131,62 @@ def _telling_ngrams(counts: np.ndarray, min_evidence: float, max_count: int | No
     return seen[telling], np.log(rates[1] / rates[0])
 
 
-def _worst_passages(texts: pa.Array, buckets: np.ndarray, ratios: np.ndarray) -> pa.Array:
-    """For each text, the features of the passage that naive Bayes finds most suspect, as MLlib's sparse vector."""
+def _worst_passages(texts: pa.Array, buckets: np.ndarray, ratios: np.ndarray) -> list[pa.Array]:
+    """For each text, the columns and values of the passage that naive Bayes finds most suspect."""
     (rows, columns, counts), bounds = _passage_features(texts, buckets)
     values = np.log2(1 + counts) * ratios[columns]
     suspicion = np.bincount(rows, values * np.maximum(ratios, 0)[columns], bounds[-1])
     worst = np.lexsort([-suspicion, np.repeat(np.arange(len(texts)), np.diff(bounds))])[bounds[:-1]]
     chosen = np.isin(rows, worst)
     ends = np.append(0, np.searchsorted(rows[chosen], worst, "right")).astype(np.int32)
-    entries = (pa.ListArray.from_arrays(ends, items[chosen]) for items in (columns.astype(np.int32), values))
-    kinds, widths = np.zeros(len(texts), np.int8), np.full(len(texts), len(buckets), np.int32)
-    layout = to_arrow_type(VectorUDT.sqlType())
-    return pa.StructArray.from_arrays([kinds, widths, *entries], layout.names).cast(layout)
+    return [pa.ListArray.from_arrays(ends, x[chosen]) for x in (columns.astype(np.int32), values.astype(np.float32))]
 
 
-def _fit_logistic(examples: DataFrame, total_importance: float) -> tuple[np.ndarray, float]:
-    """The weights and the bias for ``label, importance, features``. Each step's gradient is summed on the cluster."""
-    penalty = {"regParam": PENALTY / total_importance, "standardization": False}
-    fitted = LogisticRegression(weightCol="importance", maxIter=_MAX_STEPS, tol=_TOLERANCE, **penalty).fit(examples)
-    if fitted.summary.totalIterations >= _MAX_STEPS:
-        raise ArithmeticError(f"the classifier did not converge in {_MAX_STEPS} steps")
-    return fitted.coefficients.toArray(), fitted.intercept
+def _within(vectors: DataFrame, max_entries: int, seed: int) -> pa.Table:
+    """All ``_EXAMPLE`` rows, or a seeded sample of whole rows that has about ``max_entries`` entries."""
+    (n_entries,) = vectors.selectExpr("sum(size(columns))").first()
+    sample = vectors.where(f"{uniform(['key'], seed, 'regression')} * {n_entries} < {max_entries}")
+    return sample.toArrow().sort_by("key")
+
+
+def _fit_logistic(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int, labels: np.ndarray, importance: np.ndarray
+) -> np.ndarray:
+    """The weights, and last the bias, of a penalised logistic regression, by Newton's method with conjugate gradients.
+
+    The design matrix has ``width`` columns, with ``values`` at the pairs of row and column and 0 elsewhere.
+    """
+    penalty = np.append(np.full(width, PENALTY), 1e-3)
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, vector[columns] * values, len(labels)) + vector[-1]
+
+    def transposed(vector: np.ndarray) -> np.ndarray:
+        weighed = vector * importance
+        return np.append(np.bincount(columns, weighed[rows] * values, width), weighed.sum())
+
+    def loss(weights: np.ndarray) -> float:
+        return importance @ np.logaddexp(0, times(weights) * (1 - 2 * labels)) + penalty @ weights**2 / 2
+
+    weights = np.zeros(len(penalty))
+    for _ in range(_NEWTON_STEPS):
+        chances = sigmoid(times(weights))
+        downhill = transposed(labels - chances) - penalty * weights
+        step, residual, direction = np.zeros_like(weights), downhill, downhill
+        for _ in range(_CONJUGATE_STEPS):
+            if (error := residual @ residual) <= 0.01 * (downhill @ downhill):
+                break
+            curved = transposed(chances * (1 - chances) * times(direction)) + penalty * direction
+            length = error / (direction @ curved)
+            step, residual = step + length * direction, residual - length * curved
+            direction = residual + (residual @ residual) / error * direction
+        if downhill @ step < 1e-4:
+            return weights
+        before = loss(weights)
+        while loss(weights + step) > before:
+            step /= 2
+        weights = weights + step
+    raise ArithmeticError(f"the classifier did not converge in {_NEWTON_STEPS} steps")
 
 
 def fit_toxicity(
@@ -160,6 +194,7 @@ def fit_toxicity(
     labels: DataFrame,
     column: str = "toxic",
     max_examples: int = MAX_EXAMPLES,
+    max_entries: int = MAX_ENTRIES,
     min_evidence: float = MIN_EVIDENCE,
     max_count: int | None = MAX_COUNT,
     seed: int = SEED,
@@ -169,6 +204,9 @@ def fit_toxicity(
     Every n-gram takes part whose likelihood-ratio statistic (G) reaches ``min_evidence``; 0 admits all. Towards its
     ratio one text counts it at most ``max_count`` times, and it needs more than that, lest one repeated line pass for
     evidence; None counts every occurrence. A long example is learnt from by its worst passage, as it will be scored.
+
+    N-grams are counted on the cluster. The regression is solved here, on as many of the examples as have about
+    ``max_entries`` n-grams between them. So more telling n-grams mean fewer examples, and none is ever left out.
     Without examples of both classes, as with empty tables, the model finds nothing toxic.
     """
     examples = labelled_texts(docs, labels, column, max_examples, seed)
@@ -183,20 +221,19 @@ def fit_toxicity(
 
     by_class = count_buckets(examples, buckets_by_class, 2 << _BITS).reshape(2, -1)
     buckets, ratios = _telling_ngrams(by_class, min_evidence, max_count)
-    importance = (sizes[0] / sizes) ** BALANCE
-    clean, toxic = importance * sizes
-    if not len(buckets):
-        return ToxicityModel(buckets, ratios, np.empty(0), float(np.log(toxic / clean)))
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            features = _worst_passages(batch["text"], buckets, ratios)
-            yield pa.record_batch({"label": batch["label"], "features": features})
-
-    layout = StructType().add("label", "integer").add("features", VectorUDT())
-    vectors = materialise(examples.mapInArrow(featurise, layout))
-    weighed = with_columns(vectors, {"importance": f"{doubles(importance)}[label]"})
-    return ToxicityModel(buckets, ratios, *_fit_logistic(weighed, clean + toxic))
+            lists = _worst_passages(batch["text"], buckets, ratios)
+            yield pa.record_batch([batch["label"], batch["key"], *lists], ["label", "key", "columns", "values"])
+
+    keyed = with_columns(examples, {"key": "xxhash64(text)"})
+    table = _within(materialise(keyed.mapInArrow(featurise, _EXAMPLE)), max_entries, seed)
+    (columns, rows), values = items_of(table["columns"].combine_chunks()), pc.list_flatten(table["values"])
+    marks = table["label"].to_numpy()
+    importance = (sizes[0] / sizes[marks]) ** BALANCE
+    weights = _fit_logistic(rows, columns.to_numpy().astype(np.intp), values.to_numpy(), len(ratios), marks, importance)
+    return ToxicityModel(buckets, ratios, weights[:-1], float(weights[-1]))
 
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:

@@ -8,9 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.ml.functions import array_to_vector
 
-from gaugewatch.frames import small_table
 from gaugewatch.llm import quality, queries, toxicity
 from gaugewatch.llm.boosting import fit_forest
 from gaugewatch.llm.examples import labelled_texts
@@ -65,17 +63,22 @@ def test_ratios_compare_rates_and_need_more_than_one_text():
     assert len(toxicity._telling_ngrams(np.tile(counts, 50_000), 10, 4)[0]) == 100_000
 
 
-def test_the_regression_reaches_the_minimum(spark):
+def test_the_regression_reaches_the_minimum():
     random = np.random.default_rng(5)
     design = (random.random((300, 12)) < 0.3) * random.normal(size=(300, 12))
     outcomes = (random.random(300) < 0.2 + 0.6 * (design[:, 0] > 0)).astype(int)
-    importance = 1.0 + 2 * outcomes
-    rows = small_table(spark, zip(outcomes, importance, design), "label int, importance double, features array<double>")
-    weights, bias = toxicity._fit_logistic(rows.withColumn("features", array_to_vector("features")), importance.sum())
+    (rows, columns), importance = np.nonzero(design), 1.0 + 2 * outcomes
+    *weights, bias = toxicity._fit_logistic(rows, columns, design[rows, columns], 12, outcomes, importance)
     errors = importance * (1 / (1 + np.exp(-design @ weights - bias)) - outcomes)
     np.testing.assert_allclose(design.T @ errors + toxicity.PENALTY * np.array(weights), 0, atol=0.05)
 
 
+def test_the_regressions_examples_are_bounded_by_their_entries(spark):
+    vectors = spark.range(1000).selectExpr("id AS key", "sequence(1, 50) AS columns")
+    assert len(toxicity._within(vectors, 50_000, 1)) == 1000
+    assert len(toxicity._within(vectors, 10_000, 1)) == pytest.approx(200, abs=40)
+
+
 def bucket_by_hand(ngram: str) -> int:
     value = 0
     for character in ngram:

@@ -29,8 +29,8 @@ MAX_STEPS = 500
 # So many starts for each k are measured against all points.
 _STARTS = 3
 
-# How far centres may move before all points are surveyed again: in steps, and at most as a share of their spacing.
-_STEPS_PER_SURVEY = 16
+# How far centres may move before the next census of all points: in steps, and at most as a share of their spacing.
+_STEPS_PER_CENSUS = 16
 _GREATEST_REACH = 0.05
 
 
@@ -128,22 +128,22 @@ def measure(
 class _BoundedSteps:
     """Lloyd steps that skip the points which cannot change cluster (after Hamerly, 2010).
 
-    While no centre is farther than ``reach`` from where it was at a survey of all points, no distance has changed by
+    While no centre is farther than ``reach`` from where it was at a census of all points, no distance has changed by
     more than that. A point whose second centre was over twice the reach farther than its first is then settled, unless
     it was within reach of being trimmed. Only the totals of such points are kept. The doubtful ones are cached and
-    assigned anew at each step, until a centre leaves its reach and the next survey is due. The result is exact.
+    assigned anew at each step, until a centre leaves its reach and the next census is due. The result is exact.
     """
 
     def __init__(self, points: DataFrame, columns: Sequence[str], radius: float) -> None:
         self._points, self._columns, self._radius = points, columns, radius
-        self._surveyed: Sequence[Layout] = []
+        self._anchors: Sequence[Layout] = []
         self._reach: Sequence[float] = []
         self._groups: Sequence[_Group] = []
         self._doubtful: DataFrame | None = None
 
     def start(self, layouts: Sequence[Layout]) -> list[Fit]:
-        """``measure``, by a scan that also serves as the first survey."""
-        groups = self._survey(layouts, range(len(layouts)), [math.inf] * len(layouts))
+        """``measure``, by a scan that also serves as the first census."""
+        groups = self._census(layouts, range(len(layouts)), [math.inf] * len(layouts))
         return [_fit(groups, layouts, index) for index in range(len(layouts))]
 
     def refine(self, fits: Sequence[Fit], chosen: Sequence[int], tolerance: float, max_steps: int) -> list[Fit]:
@@ -152,10 +152,10 @@ class _BoundedSteps:
             moving, layouts = [index for index in chosen if fits[index].drift > tolerance], [fit.means for fit in fits]
             if not moving:
                 break
-            if self._surveyed and all(self._within_reach(layouts, index) for index in moving):
+            if self._anchors and all(self._within_reach(layouts, index) for index in moving):
                 groups = [group for group in self._groups if group.settled] + self._reassign(layouts, moving)
             else:
-                groups = self._survey(layouts, moving, [fit.drift for fit in fits])
+                groups = self._census(layouts, moving, [fit.drift for fit in fits])
             fits = [_fit(groups, layouts, index) if index in moving else fit for index, fit in enumerate(fits)]
         return [fits[index] for index in chosen]
 
@@ -164,11 +164,11 @@ class _BoundedSteps:
             self._doubtful.unpersist()
 
     def _within_reach(self, layouts: Sequence[Layout], index: int) -> bool:
-        return max(map(math.dist, layouts[index], self._surveyed[index])) < self._reach[index]
+        return max(map(math.dist, layouts[index], self._anchors[index])) < self._reach[index]
 
-    def _survey(self, layouts: Sequence[Layout], moving: Sequence[int], drifts: Sequence[float]) -> Sequence[_Group]:
+    def _census(self, layouts: Sequence[Layout], moving: Sequence[int], drifts: Sequence[float]) -> Sequence[_Group]:
         self.close()
-        self._surveyed, self._reach = layouts, list(map(_reach_for, layouts, drifts))
+        self._anchors, self._reach = layouts, list(map(_reach_for, layouts, drifts))
         assigned = _assign(_repeated(self._points, self._columns, moving), self._columns, layouts)
         centres = enumerate(chosen_points(layouts, "layout"))
         rivals = [(f"if(_cluster = {number}, NULL, {first})", *rest) for number, (first, *rest) in centres]
@@ -193,7 +193,7 @@ class _BoundedSteps:
 
 def _reach_for(layout: Layout, drift: float) -> float:
     """Room for some more steps like the last, but little beside the centres' spacing, so that few are in doubt."""
-    return min(_STEPS_PER_SURVEY * drift, _GREATEST_REACH * min(starmap(math.dist, combinations(layout, 2)), default=1))
+    return min(_STEPS_PER_CENSUS * drift, _GREATEST_REACH * min(starmap(math.dist, combinations(layout, 2)), default=1))
 
 
 def refine(

@@ -25,21 +25,25 @@ class Snapshots:
         self._spark, self._path, self._keep = spark, path.rstrip("/"), keep
         self._written: deque[folders.OwnFolder] = deque()
 
-    def _versions(self) -> list[int]:
-        matches = map(_VERSION.fullmatch, folders.children(self._spark, self._path))
-        return [int(match[1]) for match in matches if match]
+    def _last(self, before: int | None = None) -> int | None:
+        if before is None:
+            names = filter(None, [folders.last_match(self._spark, f"{self._path}/version-{'[0-9]' * 10}")])
+        else:
+            names = folders.children(self._spark, self._path)
+        versions = (int(match[1]) for match in map(_VERSION.fullmatch, names) if match)
+        return max((version for version in versions if before is None or version < before), default=None)
 
     def _folder(self, version: int) -> str:
         return f"{self._path}/version-{version:010d}"
 
     def latest(self, before: int | None = None) -> str | None:
         """The folder of the newest version, or of the newest below a number."""
-        versions = [version for version in self._versions() if before is None or version < before]
-        return self._folder(max(versions)) if versions else None
+        version = self._last(before)
+        return None if version is None else self._folder(version)
 
     def publish(self, write: folders.Writer, version: int | None = None) -> str:
         """Let ``write`` fill the next version, or the given one unless it exists. Returns its folder."""
-        folder = self._folder(max(self._versions(), default=0) + 1 if version is None else version)
+        folder = self._folder((self._last() or 0) + 1 if version is None else version)
         if version is None or not folders.exists(self._spark, folder):
             self._written.append(folders.write_new(self._spark, folder, write))
         if self._keep and len(self._written) > self._keep:

@@ -18,7 +18,7 @@ from gaugewatch.functions.verdicts import IS_ANOMALY
 from gaugewatch.operators.records import history_projection, serving_projection
 from gaugewatch.schema import ARRIVAL_ORDER
 from gaugewatch.sources.appends import Decision
-from gaugewatch.sources.history import history_append
+from gaugewatch.sources.history import HistoryAppend, history_append
 from gaugewatch.sources.ledger import Ledger
 from gaugewatch.sources.serving import ServingBatch
 from gaugewatch.streaming.running import Batch, Sink
@@ -52,19 +52,28 @@ class Delivery:
             return
         decision = served.decision if served else Decision(ledger.entry_path(batch.number, token), token)
         with history_append(spark, self.history, decision) if self.history else nullcontext() as archived:
-            steps = [partial(sink, batch) for sink in self.extra_sinks]
-            if archived:
-                rows = with_columns(history_projection(batch.rows), {"device_id": "nullif(device_id, '')"})
-                steps.insert(0, partial(archived.write, rows, batch.size))
-            if served:
-                rows = with_columns(batch.rows, {"batch_id": f"{batch.number}L"})
-                steps.append(partial(served.write, serving_projection(rows, keep=ARRIVAL_ORDER)))
-            if archived and served and not self.extra_sinks:
-                steps = [partial(side_by_side, spark, steps)]
-            for step in steps:
-                step()
+            self._write(batch, archived, served)
             if archived:
                 archived.check_current()
             if served:
                 served.commit()
             record()
+
+    def _write(self, batch: Batch, archived: HistoryAppend | None, served: ServingBatch | None) -> None:
+        def archive() -> None:
+            if archived:
+                rows = with_columns(history_projection(batch.rows), {"device_id": "nullif(device_id, '')"})
+                archived.write(rows, batch.size)
+
+        def serve() -> None:
+            if served:
+                rows = with_columns(batch.rows, {"batch_id": f"{batch.number}L"})
+                served.write(serving_projection(rows, keep=ARRIVAL_ORDER))
+
+        if not self.extra_sinks:
+            side_by_side(batch.rows.sparkSession, [archive, serve])
+            return
+        archive()
+        for sink in self.extra_sinks:
+            sink(batch)
+        serve()

@@ -1,6 +1,7 @@
 """What keeps the jobs fast on a cluster: hot keys are divided, and plans have the intended shape."""
 
 import re
+import sys
 from datetime import timedelta
 
 import numpy as np
@@ -172,3 +173,7 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, awkward):
     for plan in plans:
         explained = fixed._jvm.PythonSQLUtils.explainString(plan._jdf.queryExecution(), "codegen")
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained))) < JIT_LIMIT
+
+
+def test_the_workers_of_these_tests_do_not_look_for_code_in_their_folder(spark):
+    assert spark.sparkContext.parallelize([0], 1).map(lambda _: sys.flags.safe_path).collect() == [True]

@@ -51,7 +51,7 @@ def batch_of(rows: Iterable[tuple], schema: str) -> pa.RecordBatch:
 
 
 def release_memory() -> None:
-    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak."""
+    """Hand freed memory back to the system. A Python process outlives its work, and would keep its peak."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

@@ -51,4 +51,6 @@ def count_buckets(docs: DataFrame, buckets_of: Callable[[pa.RecordBatch], np.nda
         return _striped(_added(batches, size), n_stripes)
 
     stripes = docs.mapInArrow(count, _SCHEMA).repartition("stripe").mapInArrow(add, _SCHEMA)
-    return _added(stripes.toArrow().to_batches(), size)
+    totals = _added(stripes.toArrow().to_batches(), size)
+    release_memory()
+    return totals

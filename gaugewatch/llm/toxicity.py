@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gaugewatch.frames import materialise
 from gaugewatch.functions.draws import uniform
 from gaugewatch.functions.sql import double, with_columns
-from gaugewatch.llm.arrays import counted_before, items_of, places_within, sigmoid, slices, small_batches
+from gaugewatch.llm.arrays import counted_before, places_within, release_memory, sigmoid, slices, small_batches
 from gaugewatch.llm.counting import count_buckets
 from gaugewatch.llm.examples import MAX_EXAMPLES, labelled_texts
 from gaugewatch.llm.expressions import TEXT
@@ -157,13 +157,16 @@ def _fit_logistic(
     The design matrix has ``width`` columns, with ``values`` at the pairs of row and column and 0 elsewhere.
     """
     penalty = np.append(np.full(width, PENALTY), 1e-3)
+    # A stretch at a time, so that the working arrays stay small beside the matrix.
+    parts = list(zip(*(np.split(array, range(_WINDOW, len(array), _WINDOW)) for array in (rows, columns, values))))
 
     def times(vector: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, vector[columns] * values, len(labels)) + vector[-1]
+        return sum(np.bincount(row, vector.take(column) * x, len(labels)) for row, column, x in parts) + vector[-1]
 
     def transposed(vector: np.ndarray) -> np.ndarray:
         weighed = vector * importance
-        return np.append(np.bincount(columns, weighed[rows] * values, width), weighed.sum())
+        totals = sum(np.bincount(column, weighed.take(row) * x, width) for row, column, x in parts)
+        return np.append(totals, weighed.sum())
 
     def loss(weights: np.ndarray) -> float:
         return importance @ np.logaddexp(0, times(weights) * (1 - 2 * labels)) + penalty @ weights**2 / 2
@@ -189,6 +192,14 @@ def _fit_logistic(
     raise ArithmeticError(f"the classifier did not converge in {_NEWTON_STEPS} steps")
 
 
+def _weigh(examples: pa.Table, width: int, importance: np.ndarray) -> np.ndarray:
+    """``_fit_logistic`` for ``_EXAMPLE`` rows, with an ``importance`` for each label."""
+    rows = np.repeat(np.arange(len(examples), dtype=np.int32), pc.list_value_length(examples["columns"]).to_numpy())
+    columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
+    labels = examples["label"].to_numpy()
+    return _fit_logistic(rows, columns, values, width, labels, importance[labels])
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -219,8 +230,10 @@ def fit_toxicity(
         rows, ids, counts = _tally(_ngrams(*_characters(batch["text"])))
         return np.repeat(batch["label"].to_numpy()[rows] << _BITS | ids, counts.clip(0, max_count))
 
-    by_class = count_buckets(examples, buckets_by_class, 2 << _BITS).reshape(2, -1)
-    buckets, ratios = _telling_ngrams(by_class, min_evidence, max_count)
+    buckets, ratios = _telling_ngrams(
+        count_buckets(examples, buckets_by_class, 2 << _BITS).reshape(2, -1), min_evidence, max_count
+    )
+    release_memory()
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -228,11 +241,9 @@ def fit_toxicity(
             yield pa.record_batch([batch["label"], batch["key"], *lists], ["label", "key", "columns", "values"])
 
     keyed = with_columns(examples, {"key": "xxhash64(text)"})
-    table = _within(materialise(keyed.mapInArrow(featurise, _EXAMPLE)), max_entries, seed)
-    (columns, rows), values = items_of(table["columns"].combine_chunks()), pc.list_flatten(table["values"])
-    marks = table["label"].to_numpy()
-    importance = (sizes[0] / sizes[marks]) ** BALANCE
-    weights = _fit_logistic(rows, columns.to_numpy().astype(np.intp), values.to_numpy(), len(ratios), marks, importance)
+    vectors = materialise(keyed.mapInArrow(featurise, _EXAMPLE))
+    weights = _weigh(_within(vectors, max_entries, seed), len(ratios), (sizes[0] / sizes) ** BALANCE)
+    release_memory()
     return ToxicityModel(buckets, ratios, weights[:-1], float(weights[-1]))
 
 

@@ -26,7 +26,7 @@ from gaugewatch.functions.sql import UP_TO_THIS_ROW, named, over, with_columns
 from gaugewatch.llm.arrays import batch_of, rows_of
 from gaugewatch.llm.count_min import CELLS_PER_KEY, PIECE, CountMin
 from gaugewatch.llm.expressions import ROLE, TEXT
-from gaugewatch.operators.joins import join_on, with_group_totals
+from gaugewatch.operators.joins import with_group_totals
 from gaugewatch.session import parallelism
 
 NODE_COLUMNS = (
@@ -86,11 +86,11 @@ class _Prefix(NamedTuple):
 
 
 def _prefixes(turns: Iterable[tuple]) -> Iterator[_Prefix]:
-    """Each conversation's prefixes from the empty one on. A row without a digest is a conversation without turns."""
+    """Each conversation's prefixes from the empty one on. A row without a digest only says that one exists."""
     prefix = None
     for _, _, conv_id, turn_digest, n_tokens, is_last, *_ in turns:
         if prefix is None or prefix.is_last:
-            yield (prefix := _Prefix(conv_id, 0, bytes(_DIGEST_BYTES), None, 0, turn_digest is None))
+            yield (prefix := _Prefix(conv_id, 0, bytes(_DIGEST_BYTES), None, 0, is_last and turn_digest is None))
         if turn_digest is not None:
             digest = hashlib.blake2b(prefix.digest + turn_digest, digest_size=_DIGEST_BYTES).digest()
             yield (prefix := _Prefix(conv_id, prefix.depth + 1, digest, turn_digest, n_tokens, is_last))
@@ -130,8 +130,7 @@ def _screened(turns: DataFrame, conversations: DataFrame | None, settings: Setti
     size = f"coalesce(bigint({settings.tokens}), 0L)"
     rows = turns.select(*identity, *named(turn="bigint(turn)", turn_digest=_TURN_DIGEST, n_tokens=size))
     if conversations is not None:
-        ids = [table.select(*identity).distinct() for table in (conversations, turns)]
-        rows = rows.unionByName(join_on(*ids, ["conv_id"], "left_anti"), allowMissingColumns=True)
+        rows = conversations.select(*identity).distinct().unionByName(rows, allowMissingColumns=True)
     n_rows, tasks = rows.count(), parallelism(spark)
     n_blocks = max(tasks, math.ceil(n_rows / settings.block_turns))
     counter = CountMin.sized_for(n_rows, tasks, settings.cells_per_prefix)
@@ -154,7 +153,7 @@ def _screened(turns: DataFrame, conversations: DataFrame | None, settings: Setti
     merged = counter.merge(_in_order(blocks).mapInArrow(sketch_prefixes, PIECE))
     # Both sides are dealt alike, so Spark unites them task by task and the turns are not shuffled again.
     answers = with_columns(merged, {"kind": str(_ANSWER)}).repartition(tasks, "block")
-    answered = _in_order(blocks.unionByName(answers, allowMissingColumns=True), "stripe", "cells")
+    answered = _in_order(answers.unionByName(blocks, allowMissingColumns=True), "stripe", "cells")
     return answered.mapInArrow(screen, _SCREENED)
 
 

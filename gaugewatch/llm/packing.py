@@ -1,7 +1,7 @@
 """Pack documents into training sequences by first-fit decreasing.
 
-A document is cut only where it exceeds a sequence. Documents are dealt at random into groups of a few
-megabytes, and each group is packed on its own, so no task sees more than that however large the corpus is.
+A document is cut only where it exceeds a sequence. The pieces are dealt at random into groups of a few megabytes,
+and each group is packed on its own. A huge document, or one that is repeated over and over, is spread over the groups.
 """
 
 import math
@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from gaugewatch.functions.sql import named
@@ -22,11 +23,13 @@ from gaugewatch.llm.arrays import (
     counted_before,
     cut,
     large_batches,
+    mixed,
     places_within,
     release_memory,
     slices,
 )
 from gaugewatch.llm.expressions import TEXT
+from gaugewatch.llm.repeats import draw_rows
 from gaugewatch.llm.spans import BATCH_BYTES, Part, load_tokenizer, spans_of
 from gaugewatch.schema import SEED
 
@@ -39,7 +42,7 @@ GROUP_BYTES = 4 << 20
 _ID = np.dtype("<u4")
 _WORD = r"^[ \n]\pL+$"
 _ENCODE_BYTES = 32 << 10
-_PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, group bigint"
 
 
 class Bins:
@@ -66,6 +69,13 @@ def first_fit(sizes: Sequence[int], capacity: int) -> list[tuple[int, int]]:
     return list(map(Bins(len(sizes), capacity).place, sizes))
 
 
+def _fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """``first_fit`` for falling sizes. The items that fill a bin come first, and need no search."""
+    n_full = np.count_nonzero(sizes == capacity)
+    bins, offsets = np.array(first_fit(sizes[n_full:].tolist(), capacity), np.int64).reshape(-1, 2).T
+    return np.append(np.arange(n_full), n_full + bins), np.pad(offsets, (n_full, 0))
+
+
 def _encode_each(tokenizer: Tokenizer, spans: pa.Array) -> pa.Array:
     found = tokenizer.encode(spans.to_pylist(), is_pretokenized=True, add_special_tokens=False)
     counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(spans))
@@ -101,7 +111,7 @@ def _encode(tokenizer: Tokenizer, ends_word: np.ndarray | None, spans: pa.Array)
     return pa.concat_arrays(encoded).take(np.where(is_word, len(others) + is_word.cumsum(), (~is_word).cumsum()) - 1)
 
 
-def _pieces(batch: pa.RecordBatch, span_ids: pa.Array, part: Part, capacity: int) -> pa.RecordBatch:
+def _pieces(batch: pa.RecordBatch, span_ids: pa.Array, part: Part, capacity: int, n_groups: int) -> pa.RecordBatch:
     """Each document's ids, cut into full sequences and a remainder. The last of ``span_ids`` is the end id."""
     data, byte_bounds = bytes_of(span_ids.take(np.insert(part.codes, part.bounds[1:], len(span_ids) - 1)))
     totals = np.diff(byte_bounds[part.bounds + np.arange(len(part.bounds))]) // _ID.itemsize
@@ -110,10 +120,12 @@ def _pieces(batch: pa.RecordBatch, span_ids: pa.Array, part: Part, capacity: int
     lengths = np.minimum(totals[owners] - starts, capacity)
     columns = {"start": starts, "length": lengths, "doc_tokens": totals[owners]}
     columns["ids"] = cut(data, counted_before(lengths) * _ID.itemsize, pa.binary())
-    return pa.record_batch({"doc_id": batch["doc_id"].take(owners), **columns, "group": batch["group"].take(owners)})
+    draws = mixed(batch["draw"].to_numpy().view(np.uint64)[owners] + starts.astype(np.uint64))
+    columns["group"] = (draws % np.uint64(n_groups)).astype(np.int64)
+    return pa.record_batch({"doc_id": batch["doc_id"].take(owners), **columns})
 
 
-def pack(
+def cut_pieces(
     docs: DataFrame,
     tokenizer_file: str,
     sequence_length: int = SEQUENCE_LENGTH,
@@ -121,26 +133,22 @@ def pack(
     group_bytes: int = GROUP_BYTES,
     seed: int = SEED,
 ) -> DataFrame:
-    """One row per piece of a document: ``doc_id, start, length, doc_tokens, ids, sequence_id, offset``.
+    """The first half of ``pack``: ``doc_id, start, length, doc_tokens, ids``, and the ``group`` that a piece is dealt.
 
-    A document is its token ids and then ``end_id``, so a null or empty text is that one id. ``ids`` holds the
-    piece as little-endian unsigned 32-bit numbers, and ``start`` counts the document's ids before it. The
-    pieces of a sequence follow each other from ``offset`` 0; sequence ids have gaps between groups.
-
-    Every row is packed, also one that is repeated or has a null id. Equal lengths go by id, so the result does
-    not depend on partitioning. Other columns are ignored, and no documents give no pieces.
+    There is a group for every ``group_bytes`` of text. Only texts that are repeated many times are shuffled.
     """
     if sequence_length < 1 or group_bytes < 1:
         raise ValueError("sequence_length and group_bytes must be positive")
     tokenizer = load_tokenizer(tokenizer_file)
     vocabulary = docs.sparkSession.sparkContext.broadcast((tokenizer, _word_ends(tokenizer)))
-    (size,) = docs.selectExpr(f"coalesce(sum(coalesce(octet_length(text), 0) + {ROW_BYTES}), 0)").first()
-    group = f"pmod(xxhash64({int(seed)}L, doc_id, text), {max(1, math.ceil(size / group_bytes))}L)"
+    texts = docs.select(*named(doc_id="bigint(doc_id)", text=TEXT))
+    drawn = draw_rows(texts, f"octet_length(text) + {ROW_BYTES}L", seed)
+    n_groups = max(1, math.ceil(drawn.size / group_bytes))
 
     def cut_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         distinct, parts = spans_of(batch["text"])
         span_ids = pa.concat_arrays([_encode(*vocabulary.value, distinct), pa.array([np.array(end_id, _ID).tobytes()])])
-        return (_pieces(batch[part.rows], span_ids, part, sequence_length) for part in parts)
+        return (_pieces(batch[part.rows], span_ids, part, sequence_length, n_groups) for part in parts)
 
     def to_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core.
@@ -148,16 +156,48 @@ def pack(
         yield from chain.from_iterable(map(cut_up, large_batches(batches, BATCH_BYTES)))
         release_memory()
 
-    def place(pieces: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]
-        ordered = pieces.sort_by([("length", "descending"), *ties])
-        bins, offsets = np.array(first_fit(ordered["length"].to_numpy().tolist(), sequence_length), np.int64).T
+    return drawn.rows.mapInArrow(to_pieces, _PIECE)
+
+
+def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The second half of ``pack``: each piece's ``group`` gives way to its ``sequence_id`` and ``offset``.
+
+    Only ``group`` and ``length`` are needed. The other columns are shuffled along and settle ties, so a caller who wants
+    the layout alone should drop ``ids`` first. A piece that is longer than a sequence is an error.
+    """
+    layout = StructType([field for field in pieces.schema if field.name != "group"])
+    order = [("length", "descending"), *((name, "ascending") for name in layout.names if name != "length")]
+
+    def place(group: pa.Table) -> pa.Table:
+        ordered = group.sort_by(order)
+        lengths = ordered["length"].to_numpy()
+        if lengths[0] > sequence_length:
+            raise ValueError(f"a piece of {lengths[0]} tokens does not fit a sequence of {sequence_length}")
+        bins, offsets = _fit_decreasing(lengths, sequence_length)
         numbered = ordered.append_column("sequence_id", pc.add(pc.shift_left(ordered["group"], 32), bins))
         return numbered.append_column("offset", [offsets]).drop_columns("group")
 
-    dealt = docs.select(*named(doc_id="bigint(doc_id)", text=TEXT, group=group))
-    pieces = dealt.mapInArrow(to_pieces, f"{_PIECE}, group bigint")
-    return pieces.groupBy("group").applyInArrow(place, f"{_PIECE}, sequence_id bigint, offset bigint")
+    return pieces.groupBy("group").applyInArrow(place, layout.add("sequence_id", "long").add("offset", "long"))
+
+
+def pack(
+    docs: DataFrame,
+    tokenizer_file: str,
+    sequence_length: int = SEQUENCE_LENGTH,
+    end_id: int = END_ID,
+    group_bytes: int = GROUP_BYTES,
+    seed: int = SEED,
+) -> DataFrame:
+    """One row per piece of a document: ``doc_id, start, length, doc_tokens, ids, sequence_id, offset``.
+
+    A document is its token ids and then ``end_id``, so a null or empty text is that one id. ``ids`` holds the
+    piece as little-endian unsigned 32-bit numbers, and ``start`` counts the document's ids before it. The
+    pieces of a sequence follow each other from ``offset`` 0; sequence ids have gaps between groups.
+
+    Every row is packed, also one that is repeated or has a null id. Equal lengths go by id, so the result does
+    not depend on partitioning. Other columns are ignored, and no documents give no pieces.
+    """
+    return place_pieces(cut_pieces(docs, tokenizer_file, sequence_length, end_id, group_bytes, seed), sequence_length)
 
 
 def to_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:

@@ -1,12 +1,13 @@
 """Shards made of fixed virtual slots, with DataFrame operations only.
 
-A record's slot is a hash of its key and never changes. A small stored map gives each slot its shard, so
-rebalancing or adding shards edits the map and moves only the records of the slots that it names.
+A record's slot is a hash of its key, or of its text if it has none, and never changes. A small stored map gives each
+slot its shard, so rebalancing or adding shards edits the map and moves only the records of the slots that it names.
 """
 
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,12 @@ SIZE = "bigint(coalesce(octet_length(text), 0) + 1)"
 # Rebalancing ends when the largest and the smallest shard differ by this share of an even one.
 TOLERANCE = 0.002
 
+# A slot with more than so many rows, and more than this share of all, is numbered in parts.
+CROWDED_ROWS = 100_000
+CROWDED_SHARE = 1 / 64
+
+_PARTS = 256
+_PART = f"int(pmod(xxhash64({_PARTS}, text), {_PARTS}))"
 _VERSION = "version-"
 
 
@@ -40,7 +47,7 @@ class SlotMap:
 
 
 def _slot(key: str, n_slots: int) -> str:
-    return f"int(pmod(xxhash64({ident(key)}), {n_slots}))"
+    return f"int(pmod(if({ident(key)} IS NULL, xxhash64(text), xxhash64({ident(key)})), {n_slots}))"
 
 
 def _by_slot(values: Sequence[int], slot: str) -> str:
@@ -117,15 +124,37 @@ def with_shard(docs: DataFrame, slot_map: SlotMap, key: str = "doc_id") -> DataF
     return with_columns(docs, {"virtual_slot": slot, "shard": f"int({_by_slot(slot_map.shards, slot)})"})
 
 
+def _place_in_slot(slotted: DataFrame, key: str, loads: SlotLoads, crowded_rows: int) -> str:
+    """An expression that numbers each slot's rows from 0. A crowded slot takes a window per hash of the text."""
+    limit = max(crowded_rows, CROWDED_SHARE * sum(loads.n_rows))
+    crowded = [slot for slot, n_rows in enumerate(loads.n_rows) if n_rows > limit]
+    if not crowded:
+        return f"row_number() {over(['virtual_slot'], [ident(key)])} - 1"
+    # Part 0 stands for all other slots. With fewer than 64 crowded ones, the parts' sizes are few enough to collect.
+    rank = f"int(array_position({array(map(str, crowded))}, virtual_slot))"
+    part = f"if({rank} = 0, 0, 1 + ({rank} - 1) * {_PARTS} + {_PART})"
+    sizes = dict(slotted.select(*named(part=part)).groupBy("part").count().collect())
+    firsts = [0]
+    for first in range(1, len(crowded) * _PARTS, _PARTS):
+        firsts += accumulate((sizes.get(first + n, 0) for n in range(_PARTS - 1)), initial=0)
+    return f"{_by_slot(firsts, part)} + row_number() {over(['virtual_slot', part], [ident(key)])} - 1"
+
+
 def shard_documents(
-    docs: DataFrame, map_path: str, n_shards: int, key: str = "doc_id", n_slots: int = SLOTS
+    docs: DataFrame,
+    map_path: str,
+    n_shards: int,
+    key: str = "doc_id",
+    n_slots: int = SLOTS,
+    crowded_rows: int = CROWDED_ROWS,
 ) -> DataFrame:
     """Add ``virtual_slot``, ``shard`` and ``position`` (gapless from 0 in the shard), replacing columns of those names.
 
     The map under ``map_path`` is made if there is none, and otherwise rebalanced; a changed map is stored as a new
     version. Rows are numbered per slot and shifted by the rows of the shard's earlier slots, so no task takes a
-    whole shard. Equal texts part by their keys. Rows with the same or a null key share a slot, each with its own
-    position. An empty table gives no rows and still stores a map.
+    whole shard. Equal texts part by their keys, and rows with a null key by their texts. Rows with the same key share a
+    slot, each with its own position; if they crowd it, only those that also have the same text share a task. An empty
+    table gives no rows and still stores a map.
     """
     spark = docs.sparkSession
     stored = load_slot_map(spark, map_path)
@@ -137,8 +166,9 @@ def shard_documents(
     for shard, n_rows in zip(slot_map.shards, loads.n_rows):
         firsts.append(filled[shard])
         filled[shard] += n_rows
-    position = f"{_by_slot(firsts, 'virtual_slot')} + row_number() {over(['virtual_slot'], [ident(key)])} - 1"
-    return with_columns(with_shard(docs, slot_map, key), {"position": position})
+    slotted = with_shard(docs, slot_map, key)
+    position = f"{_by_slot(firsts, 'virtual_slot')} + {_place_in_slot(slotted, key, loads, crowded_rows)}"
+    return with_columns(slotted, {"position": position})
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

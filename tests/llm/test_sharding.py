@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 
 from gaugewatch.frames import small_table
 from gaugewatch.llm import queries, sharding
+from gaugewatch.session import lent_settings
 from tests.llm.corpus import ODD_TEXTS, documents, is_native, with_clashing_columns
 
 
@@ -71,6 +72,24 @@ def test_odd_repeated_and_keyless_rows_are_all_written(spark, tmp_path, path):
     assert_gapless([(row.shard, row.position) for row in written])
 
 
+def test_keyless_rows_are_spread_over_the_shards(spark, path):
+    docs = small_table(spark, [(None, f"text {n:04d}") for n in range(2000)], "doc_id bigint, text string")
+    sizes = dict(sharding.shard_documents(docs, path, 4).groupBy("shard").count().collect())
+    assert sizes == pytest.approx(dict.fromkeys(range(4), 500), abs=5)
+
+
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark, path):
+    rows = [([n, -1, -2][n % 3], f"text {n}") for n in range(3000)]
+    docs = with_clashing_columns(small_table(spark, rows, "doc_id bigint, text string"), "part", "count")
+    with lent_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sharded = sharding.shard_documents(docs.repartition(3), path, 2, crowded_rows=100)
+        found = sharded.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert is_native(sharded)
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
+    assert_gapless([(row.shard, row.position) for row in found])
+    assert max(Counter((row.doc_id, row.task) for row in found).values()) < 300
+
+
 def test_an_empty_table_still_gets_a_map_with_every_shard(spark, path):
     assert sharding.shard_documents(documents(spark, []), path, 8).collect() == []
     assert set(Counter(sharding.load_slot_map(spark, path).shards).values()) == {sharding.SLOTS // 8}

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from gaugewatch.frames import small_table
@@ -123,6 +124,32 @@ def test_repeats_and_null_ids_are_packed_alike_whatever_the_partitions(spark):
     assert np.frombuffer(sequences[1].ids, "<u4").tolist() == expected
 
 
+@pytest.mark.parametrize("hot", [[(0, Writer(2).prose(100_000))], [(0, Writer(2).prose(20))] * 5000])
+def test_a_huge_or_much_repeated_document_is_spread_over_the_groups(spark, hot):
+    writer = Writer(3)
+    rows = [*hot, *((n, writer.prose(50)) for n in range(1, 1000))]
+    docs = small_table(spark, rows, "doc_id bigint, text string")
+    few, many = (packing.pack(docs.repartition(n), PACKING, 128, group_bytes=100_000).collect() for n in (1, 5))
+    assert sorted(few) == sorted(many)
+    assert Counter(piece.doc_id for piece in few if piece.start == 0) == Counter(doc_id for doc_id, _ in rows)
+    groups = Counter()
+    for piece in few:
+        groups[piece.sequence_id >> 32] += piece.length
+    assert groups.total() == sum(n * (len(ids_of(text, PACKING)) + 1) for (_, text), n in Counter(rows).items())
+    assert max(groups.values()) < 2 * groups.total() / len(groups) < groups.total() / 4
+    assert_gapless(few, 128)
+
+
+@pytest.mark.parametrize("lengths", [[9, 9], [9, 5, 9, 4, 4, 3, 1], [2]])
+def test_lengths_alone_are_placed_by_first_fit_decreasing(spark, lengths):
+    pieces = small_table(spark, [(0, length) for length in lengths], "group bigint, length bigint")
+    falling = sorted(lengths, reverse=True)
+    expected = [(length, *place) for length, place in zip(falling, packing.first_fit(falling, 9))]
+    assert sorted(packing.place_pieces(pieces, 9).collect()) == sorted(expected)
+    with pytest.raises(PythonException, match="does not fit"):
+        packing.place_pieces(pieces, 1).collect()
+
+
 def test_no_documents_give_no_rows(spark):
     assert packing.pack(documents(spark, []), PACKING).collect() == []
     assert token_counts.count_tokens(documents(spark, []), COUNTING).collect() == []

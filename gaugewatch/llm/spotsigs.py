@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from gaugewatch.frames import materialise
 from gaugewatch.functions.sql import compute_once, double, ident, named, over, text, with_columns
 from gaugewatch.llm.components import connected_components
+from gaugewatch.llm.successors import with_successors
 from gaugewatch.operators.joins import look_up, with_group_totals
 from gaugewatch.session import FREE_SHUFFLES, lent_settings
 
@@ -118,6 +119,26 @@ def compare_signatures(signed: DataFrame, own: str, others: Sequence[str], thres
     return with_columns(pruned, added).drop(*(f"pruned_{name}" for name in others))
 
 
+def sign_with_successors(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` and its signatures ``own``, beside ``next_text`` and ``next`` of the following document by id.
+
+    For series in which a document may repeat the one before, such as revisions. The first document follows the last.
+    Null texts are empty, rows with a null id are left out, and repeated ids go by their texts. Other columns are
+    ignored, and an empty table gives no rows.
+    """
+    return with_successors(docs, {"next_text": "text", "next": "own"}, lambda rows: with_signatures(rows, name="own"))
+
+
+def compare_versions(paired: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Compare each document of ``sign_with_successors`` with its successor, and with its version in ``edited_text``.
+
+    Adds ``fingerprint``, ``edited_fingerprint`` and the columns of ``compare_signatures`` for ``edited`` and ``next``.
+    """
+    signed = with_signatures(paired, "edited_text", "edited")
+    fingerprints = {"fingerprint": fingerprint("own"), "edited_fingerprint": fingerprint("edited")}
+    return with_columns(compare_signatures(signed, "own", ["edited", "next"], threshold), fingerprints)
+
+
 def _sizes_allow(a: str, b: str, threshold: float) -> str:
     return f"least({a}, {b}) / greatest({a}, {b}) >= {double(threshold)}"
 

@@ -162,7 +162,7 @@ def cut_pieces(
 def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
     """The second half of ``pack``: each piece's ``group`` gives way to its ``sequence_id`` and ``offset``.
 
-    Only ``group`` and ``length`` are needed. The other columns are shuffled along and settle ties, so a caller who wants
+    Only ``group`` and ``length`` are needed. The other columns are shuffled along and settle ties, so whoever wants
     the layout alone should drop ``ids`` first. A piece that is longer than a sequence is an error.
     """
     layout = StructType([field for field in pieces.schema if field.name != "group"])

@@ -82,10 +82,9 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = packing.pack(table(spark, folder, "documents"), tokenizer_path(PACKING_VOCABULARY))
-    return pieces.select(
-        "doc_id", "start", "length", *named(ids_crc32="crc32(ids)"), "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = packing.cut_pieces(table(spark, folder, "documents"), tokenizer_path(PACKING_VOCABULARY))
+    checksums = pieces.select("doc_id", "start", "length", *named(ids_crc32="crc32(ids)"), "doc_tokens", "group")
+    return packing.place_pieces(checksums)
 
 
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,12 @@ from gaugewatch.functions.sql import named
 from gaugewatch.llm import mixing, near_duplicates, packing, quality, sharding, substrings, token_counts, toxicity, urls
 from gaugewatch.llm.conversation_repair import repair_conversations
 from gaugewatch.llm.expressions import single_spaced
+from gaugewatch.llm.page_outcomes import fit_outcomes, label_pages
 from gaugewatch.llm.prefix_trie import build_trie, with_texts
 from gaugewatch.llm.spans import tokenizer_path
 from gaugewatch.llm.spotsigs import signature_classes, with_signatures
 from gaugewatch.session import work_folder
+from gaugewatch.sources import folders
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -44,10 +46,18 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "labels").where(f"NOT {HELD_OUT}")
 
 
+def _page_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Learnt from the folder's reviewed documents; by a fixed rule if it has none to learn from."""
+    pages = table(spark, folder, "pages")
+    has_reviews = all(folders.exists(spark, f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    model = has_reviews and fit_outcomes(table(spark, folder, "documents"), training_labels(spark, folder))
+    return label_pages(pages, model) if model else urls.label_junk(pages)
+
+
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's verdict: by the longest rule that fits, else by how much junk its host is known for."""
-    pages = table(spark, folder, "pages")
-    return urls.judge_urls(pages.select("page_id", "url"), urls.label_junk(pages), URL_RULES).drop("url")
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, _page_outcomes(spark, folder), URL_RULES).drop("url")
 
 
 def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

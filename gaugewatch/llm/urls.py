@@ -69,14 +69,17 @@ def _site(host: str) -> str:
     return f"regexp_replace(substring_index({host}, '@', -1), {text(r'\.?(:\d*)?\z')}, '')"
 
 
+def visible_text(html: str) -> str:
+    """What a page shows: its HTML with a blank for each tag, script, style and entity."""
+    return f"regexp_replace({html}, {text(_MARKUP)}, ' ')"
+
+
 def label_junk(pages: DataFrame, min_words: int = 50, max_marks_per_word: float = 0.1) -> DataFrame:
     """``url, bad`` for crawls without reviews: a page is bad if it shows few words or many marks such as ``|``.
 
     A page without HTML has no outcome.
     """
-    visible = compute_once(
-        pages.select("url", "html"), {"shown": f"regexp_replace(html, {text(_MARKUP)}, ' ')"}, ["html"]
-    )
+    visible = compute_once(pages.select("url", "html"), {"shown": visible_text("html")}, ["html"])
     counts = {"words": word_count("shown"), "marks": "regexp_count(shown, '[#*$%&|!]')"}
     bad = f"words < {int(min_words)} OR marks > {double(max_marks_per_word)} * words"
     return compute_once(visible, counts, ["shown"]).select("url", *named(bad=bad))

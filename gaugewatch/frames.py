@@ -1,5 +1,6 @@
 """Small DataFrame helpers used throughout the library."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from gaugewatch.functions.sql import ident, inline, struct, text
 from gaugewatch.session import parallelism, shared_folder
 
+ROWS_PER_TASK = 400_000
+
 
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
@@ -53,6 +56,16 @@ def complete_with(groups: DataFrame, key: str, values: Iterable[object]) -> Data
     return keys.join(groups, key, "left").na.fill(0, [name for name, kind in types.items() if kind == "bigint"])
 
 
+def deal(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle by ``keys`` for a step that holds ``n_rows`` in all, so that a task holds about ``ROWS_PER_TASK``.
+
+    Spark would size the tasks by the shuffle's compressed bytes, which say little about a step that widens or
+    multiplies its rows, and would never make more than the session's shuffle partitions.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, math.ceil(n_rows / ROWS_PER_TASK)), *keys)
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
     """At most as many partitions as the session has tasks, without a shuffle.
 

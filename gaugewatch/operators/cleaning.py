@@ -5,11 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from gaugewatch.frames import materialise
+from gaugewatch.frames import deal, materialise
 from gaugewatch.functions.numbers import is_finite, parse_boolean, parse_decimal
 from gaugewatch.functions.sql import BEFORE_THIS_ROW, compute_once, ident, named, over, struct, with_columns
 from gaugewatch.functions.times import parse_epoch_seconds
-from gaugewatch.operators.ordering import SLICE, top_per_group, with_slice
+from gaugewatch.operators.ordering import SLICE, with_slice
 from gaugewatch.operators.prepare import require_columns
 from gaugewatch.schema import CONTINUOUS_SENSORS, SENSORS
 
@@ -17,6 +17,11 @@ UPLOAD_COLUMNS = ("device", "ts", *SENSORS)
 
 _UNPLACED = "CASE WHEN device IS NULL THEN 'no_device' WHEN ts IS NULL THEN 'no_time' END"
 _DIRECTIONS = {"earlier": ("ASC", "max"), "later": ("DESC", "min")}
+_DEVICE_SLICE = ["device", SLICE]
+_PARTS_OF_A_TIME = 1024
+
+# With two neighbours for each sensor, a reading takes the memory of about this many plain ones.
+_NEIGHBOUR_WEIGHT = 8
 
 
 class Sorted(NamedTuple):
@@ -46,34 +51,57 @@ def distinct_uploaded_readings(lines: DataFrame) -> Sorted:
 def first_at_each_time(readings: DataFrame) -> Sorted:
     """Keep, for each ``device`` and ``ts``, the reading with the least ``reading_id``, or without ids the least row.
 
-    The others are set aside unchanged as ``repeat``, and so are those with ``no_device`` or ``no_time``. Each task
-    passes on only its own first reading, so a device whose clock has stopped crowds none.
+    The others are set aside unchanged as ``repeat``, and so are those with ``no_device`` or ``no_time``. The readings
+    of one time first compete in parts, and only each part's first meet, so a device whose clock has stopped crowds no
+    task.
+    """
+    columns = [ident(name) for name in require_columns(readings, ["device", "ts"]).columns]
+    order = "reading_id" if "reading_id" in readings.columns else f"struct({', '.join(columns)})"
+    group, n_rows = ["device", "ts", "_part"], readings.count()
+    is_first = f"row_number() {over(group, [order])} = 1"
+    part = f"pmod(xxhash64(spark_partition_id(), {', '.join(columns)}), {_PARTS_OF_A_TIME})"
+    parts = deal(with_columns(readings, {"_part": part}), group, n_rows)
+    finals = deal(with_columns(parts, {"_part": f"if({is_first}, NULL, _part)"}), group, n_rows)
+    reason = f"coalesce({_UNPLACED}, if({is_first} AND _part IS NULL, NULL, 'repeat'))"
+    judged = materialise(finals.selectExpr(*columns, f"{reason} AS _reason"))
+    set_aside = with_columns(judged.where("_reason IS NOT NULL"), {"reason": "_reason"})
+    return Sorted(judged.where("_reason IS NULL").drop("_reason"), set_aside.drop("_reason"))
+
+
+def _around_gaps(readings: DataFrame, has_gap: str) -> DataFrame:
+    """The readings with a gap, those next to one, and each device's first and last in a ``SLICE`` of time.
+
+    A real value that is nearest to a gap is always among them.
     """
-    placed = require_columns(readings, ["device", "ts"]).where(f"{_UNPLACED} IS NULL")
-    order = "reading.reading_id" if "reading_id" in readings.columns else "reading"
-    firsts = top_per_group(placed.selectExpr("device", "ts", "struct(*) AS reading"), ["device", "ts"], [order], 1)
-    kept = materialise(firsts.select("reading.*"))
-    return Sorted(kept, with_columns(readings.exceptAll(kept), {"reason": f"coalesce({_UNPLACED}, 'repeat')"}))
+    sliced = deal(with_slice(readings, "unix_micros(ts)"), _DEVICE_SLICE, readings.count())
+    in_time = over(_DEVICE_SLICE, ["ts"])
+    near = f"_gap OR lag(_gap, 1, true) {in_time} OR lead(_gap, 1, true) {in_time}"
+    marked = with_columns(with_columns(sliced, {"_gap": has_gap}), {"_near": near})
+    return materialise(marked.where("_near").drop("_gap", "_near"))
 
 
-def _with_neighbours(readings: DataFrame, known: Sequence[str]) -> DataFrame:
-    """Add ``_earlier_<n>`` and ``_later_<n>``: the device's nearest non-null value of each ``known`` time and value.
+def _gaps_with_neighbours(readings: DataFrame, has_gap: str, known: Sequence[str]) -> DataFrame:
+    """The readings with a gap, with ``_earlier_<n>`` and ``_later_<n>``: the device's nearest of each ``known`` value.
 
     They are looked for within a slice of time, and else among the first and last values of the other slices. So a
     busy device is spread over tasks, and yet a neighbour may be any distance away.
     """
-    sliced, group = with_slice(readings, "unix_micros(ts)"), ["device", SLICE]
-    edges, beyond, nearest = {}, {}, {}
+    near = _around_gaps(readings, has_gap)
+    n_rows = _NEIGHBOUR_WEIGHT * near.count()
+    dealt = deal(near, _DEVICE_SLICE, n_rows)
+    edges, beyond, within, nearest = {}, {}, {}, {}
     for side, (direction, closest) in _DIRECTIONS.items():
         other_slices = over(["device"], [f"{SLICE} {direction}"], BEFORE_THIS_ROW)
-        other_rows = over(group, [f"ts {direction}"], BEFORE_THIS_ROW)
+        other_rows = over(_DEVICE_SLICE, [f"ts {direction}"], BEFORE_THIS_ROW)
         for number, value in enumerate(known):
             name = f"_{side}_{number}"
             edges[name] = f"{closest}({value})"
             beyond[name] = f"last({name}, true) {other_slices}"
-            nearest[name] = f"coalesce(last({value}, true) {other_rows}, {name})"
-    carried = with_columns(sliced.groupBy(*group).agg(*named(**edges)), beyond)
-    return with_columns(sliced.join(carried, group), nearest)
+            within[f"_own{name}"] = f"last({value}, true) {other_rows}"
+            nearest[name] = f"coalesce(_own{name}, {name})"
+    carried = with_columns(deal(dealt.groupBy(*_DEVICE_SLICE).agg(*named(**edges)), ["device"], n_rows), beyond)
+    gaps = with_columns(dealt, within).where(has_gap)
+    return with_columns(gaps.join(carried, _DEVICE_SLICE), nearest)
 
 
 def estimate_missing(readings: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
@@ -95,8 +123,11 @@ def estimate_missing(readings: DataFrame, features: Sequence[str] = SENSORS) ->
         between = "NULL" if types[name] == "boolean" else line
         values[name] = f"if({is_real[name]}, {ident(name)}, coalesce({between}, {a}.value, {b}.value))"
         estimated.append(f"int(NOT ({is_real[name]}) AND coalesce({a}, {b}) IS NOT NULL)")
-    filled = with_columns(_with_neighbours(readings, known), values | {"n_estimated": " + ".join(estimated)})
-    return filled.select(*map(ident, dict.fromkeys([*readings.columns, "n_estimated"])))
+    placed, has_gap = readings.where(f"{_UNPLACED} IS NULL"), f"NOT ({' AND '.join(is_real.values())})"
+    gaps = _gaps_with_neighbours(placed, has_gap, known)
+    filled = with_columns(gaps, values | {"n_estimated": " + ".join(estimated)})
+    complete = with_columns(placed.where(f"NOT ({has_gap})"), {"n_estimated": "0"})
+    return complete.unionByName(filled.select(*map(ident, complete.columns)))
 
 
 def clean_readings(readings: DataFrame, features: Sequence[str] = SENSORS) -> Sorted:

@@ -7,12 +7,13 @@ import pytest
 
 from gaugewatch.frames import small_table
 from gaugewatch.jobs import prepare
-from gaugewatch.operators.cleaning import clean_readings, estimate_missing
+from gaugewatch.operators.cleaning import clean_readings, estimate_missing, first_at_each_time
 from gaugewatch.operators.projection import fit_projection, project
 from gaugewatch.plans import training
 from gaugewatch.plans.tables import table
 from tests import by_hand
 from tests.compare import assert_rows
+from tests.effort import most_rows_in_a_task
 
 
 def test_missing_values_come_from_the_nearest_real_ones(spark):
@@ -85,3 +86,20 @@ def test_without_variation_nothing_is_explained(spark):
     rows = small_table(spark, [(1.0, 2.0)], "a double, b double")
     for ordinary in (rows, rows.limit(0)):
         assert project(rows, fit_projection(ordinary, features="ab")).drop("a", "b").first() == (0, 0, 0, None)
+
+
+def test_cleaning_takes_more_tasks_for_more_readings_even_of_a_stopped_clock(spark, monkeypatch):
+    monkeypatch.setattr("gaugewatch.frames.ROWS_PER_TASK", 1000, raising=False)
+    readings = spark.range(30_000).selectExpr(
+        "id AS reading_id",
+        "string(id % 7) AS device",
+        "timestamp_seconds(if(id % 7 = 0, 0, id)) AS ts",
+        "if(id % 5 IN (1, 2), NULL, double(id)) AS temp",
+    )
+    kept, quarantine = first_at_each_time(readings)
+    assert kept.where("device = '0'").select("reading_id").collect() == [(0,)]
+    assert quarantine.count() == len(range(7, 30_000, 7))
+    filled = estimate_missing(kept, ["temp"])
+    assert max(map(most_rows_in_a_task, (kept, quarantine, filled))) < 2000
+    assert filled.count() == kept.count()
+    assert filled.where("reading_id BETWEEN 20 AND 29980 AND NOT round(temp, 6) <=> reading_id").isEmpty()

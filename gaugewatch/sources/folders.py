@@ -39,6 +39,13 @@ def base_of(spark: SparkSession, path: str) -> str:
     return location.toUri().getPath().rstrip("/") + "/"
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; None if it lies in a store that only Hadoop reaches."""
+    files, location = _locate(spark, path)
+    address = files.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     files, location = _locate(spark, path)

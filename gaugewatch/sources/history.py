@@ -4,7 +4,7 @@ An append is seen whole or not at all (see ``appends``), so read the history wit
 """
 
 import math
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.functions.sql import with_columns
 from gaugewatch.schema import HISTORY_SCHEMA
-from gaugewatch.sources import folders, partitions
+from gaugewatch.sources import folders, mounted, partitions
 from gaugewatch.sources.appends import AppendLog, Decision, file_prefix
 
 _ROWS_PER_TASK = 8_000_000
@@ -30,31 +30,28 @@ _FOLDER_COLUMNS = {
     "device_id": f"if({_FITS_FOLDER}, device_id, concat('sha256-', sha2(device_id, 256)))",
     "full_device_id": f"if({_FITS_FOLDER}, NULL, device_id)",
 }
-
-# On a mounted file system Hadoop would double the history's many files with a checksum file for each, although
-# Parquet pages carry their own checksums. Other file systems are not affected.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+_FOLDER_KEYS = ("date", "device_id")
 
 
-def _write(rows: DataFrame, path: str, n_rows: int | None, options: Mapping[str, object] | None = None) -> None:
+def _write(rows: DataFrame, path: str, n_rows: int | None, append: int | None = None) -> None:
     """Ranges of (date, device, time) give a folder one file, unless it is large enough to need more."""
     n_rows = rows.count() if n_rows is None else n_rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, math.ceil(n_rows / _ROWS_PER_TASK), min(cores, n_rows // _MIN_ROWS_PER_TASK))
-    order = ("date", "device_id", "timestamp")
+    order = (*_FOLDER_KEYS, "timestamp")
     # Rows of one micro-batch share their time, so a hash of the rest divides them further.
     spread = with_columns(rows, {**_FOLDER_COLUMNS, "_spread": "hash(*)"}).repartitionByRange(tasks, *order, "_spread")
-    (
-        spread.drop("_spread")
-        .sortWithinPartitions(*order)
-        .write.mode("append")
-        .options(**_WITHOUT_CHECKSUM_FILES, **(options or {}))
-        .partitionBy("date", "device_id")
-        .parquet(path)
-    )
+    ordered = spread.drop("_spread").sortWithinPartitions(*order)
+    prefix = "part" if append is None else file_prefix(append)
+    if root := folders.mounted_path(rows.sparkSession, path):
+        mounted.write_partitioned(ordered, _FOLDER_KEYS, root, prefix)
+        return
+    options = {
+        "mapreduce.output.basename": prefix,
+        # Spark's working folder for the write, which is thus not that of a job that was killed.
+        "mapreduce.job.application.attempt.id": append or 0,
+    }
+    ordered.write.mode("append").options(**options).partitionBy(*_FOLDER_KEYS).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -67,12 +64,7 @@ class HistoryAppend:
 
     def write(self, rows: DataFrame, n_rows: int | None = None) -> None:
         """The number of rows sizes the write; a rough one saves counting them."""
-        options = {
-            "mapreduce.output.basename": file_prefix(self.number),
-            # Spark's working folder for the write, which is thus not that of a job that was killed.
-            "mapreduce.job.application.attempt.id": self.number,
-        }
-        _write(rows, self.path, n_rows, options)
+        _write(rows, self.path, n_rows, self.number)
 
     def check_current(self) -> None:
         self.log.check_current(self.number)

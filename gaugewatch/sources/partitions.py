@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugewatch.frames import small_table
+from gaugewatch.session import few_listing_tasks
 from gaugewatch.sources import folders
 
 _ASIDE = "_aside"
@@ -52,7 +53,9 @@ def read_partitions(
     for base, names in ((path, _names(spark, path)), (f"{path}/{_ASIDE}", _stranded(spark, path))):
         wanted = [f"{base}/{name}" for value, name in names.items() if values is None or value in values]
         if wanted:
-            table = table.unionByName(spark.read.schema(schema).option("basePath", base).parquet(*wanted).where(files))
+            with few_listing_tasks(spark):
+                stored = spark.read.schema(schema).option("basePath", base).parquet(*wanted)
+            table = table.unionByName(stored.where(files))
     return table.select(*StructType.fromDDL(schema).names)
 
 

@@ -19,6 +19,7 @@ _UNPLACED = "CASE WHEN device IS NULL THEN 'no_device' WHEN ts IS NULL THEN 'no_
 _DIRECTIONS = {"earlier": ("ASC", "max"), "later": ("DESC", "min")}
 _DEVICE_SLICE = ["device", SLICE]
 _PARTS_OF_A_TIME = 1024
+_COPIES_AT_ONCE = 10_000
 
 # With two neighbours for each sensor, a reading takes the memory of about this many plain ones.
 _NEIGHBOUR_WEIGHT = 8
@@ -36,15 +37,23 @@ def distinct_uploaded_readings(lines: DataFrame) -> Sorted:
 
     ``ts`` is in epoch seconds. Junk in a sensor is null, and a line without a device or a time is set aside. Lines
     that agree in all values become one reading, with their number as ``n_copies`` and the least of their file names.
+    Both tables come from one pass over the lines.
     """
     sensors = (parse_decimal if name in CONTINUOUS_SENSORS else parse_boolean for name in SENSORS)
     parsers = zip(UPLOAD_COLUMNS, (str, parse_epoch_seconds, *sensors), strict=True)
     typed = compute_once(lines, {name: parse(f"fields[{at}]") for at, (name, parse) in enumerate(parsers)}, ["fields"])
     judged = with_columns(typed, {"reason": _UNPLACED})
-    copies = judged.where("reason IS NULL").groupBy(*UPLOAD_COLUMNS)
+    origin = named(_file="if(reason IS NULL, NULL, file_name)", line="if(reason IS NULL, NULL, line)")
+    copies = judged.groupBy(*UPLOAD_COLUMNS, "reason", *origin)
+    counted = materialise(copies.agg(*named(n_copies="count(*)", file_name="min(file_name)")))
+    set_aside = (
+        counted.where("reason IS NOT NULL")
+        .selectExpr("*", f"explode(sequence(1, n_copies, {_COPIES_AT_ONCE})) AS _from")
+        .selectExpr("*", f"explode(sequence(_from, least(_from + {_COPIES_AT_ONCE - 1}, n_copies)))")
+    )
     return Sorted(
-        copies.agg(*named(n_copies="count(*)", file_name="min(file_name)")),
-        judged.where("reason IS NOT NULL").select("file_name", "line", "reason"),
+        counted.where("reason IS NULL").select(*UPLOAD_COLUMNS, "n_copies", "file_name"),
+        set_aside.select("file_name", "line", "reason"),
     )
 
 

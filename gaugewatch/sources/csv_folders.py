@@ -15,6 +15,7 @@ from gaugewatch.frames import materialise, small_table
 from gaugewatch.functions.csv_text import field_value, split_fields, without_line_end
 from gaugewatch.functions.sql import array, compute_once, named, struct, text, with_columns
 from gaugewatch.operators.joins import look_up
+from gaugewatch.session import few_listing_tasks
 from gaugewatch.sources import folders
 
 # As for Spark's own reader. A folder of files that have no headers at all can reach it.
@@ -29,7 +30,9 @@ def split_text(spark: SparkSession, path: str) -> DataFrame:
 
     ``size`` and ``modified`` are the file's. Spark skips files whose names start with a dot or an underscore.
     """
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    with few_listing_tasks(spark):
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(
         *named(
             file="_metadata.file_path",
             size="_metadata.file_size",

@@ -20,8 +20,10 @@ from gaugewatch.sources.csv_files import (
     read_serving_file,
 )
 from gaugewatch.sources.csv_folders import CsvFolder
+from gaugewatch.sources.snapshots import Snapshots
 from gaugewatch.sources.topics import FILES, Topic
 from tests.compare import assert_rows
+from tests.effort import tasks_run
 
 HEADER = ",".join(SERVING_FIELDS)
 
@@ -215,3 +217,13 @@ def test_the_monitor_counts_a_record_with_a_line_break_once(spark, tmp_path, pat
     reports = refresh_from(spark, path, str(tmp_path / "reports"), multiline=True)
     assert reports["top_failures"].collect() == [("hall\n2", 1, 1)]
     assert reports["feed"].count() == 1
+
+
+def test_an_import_starts_no_task_for_each_gateway_and_keeps_every_line_that_it_sets_aside(spark, tmp_path, path):
+    files = {f"gateway-{number}/a.csv": f"device,ts\nd{number},1\n,2\n" for number in range(600)}
+    uploads = write_files(str(tmp_path / "uploads"), files | {"stuck.csv": "device,ts\n" + ",2\n" * 20_001})
+    assert tasks_run(spark, lambda: prepare.import_uploads(spark, uploads, path)) < len(files) / 2
+    stored = Snapshots(spark, path).read_tables()
+    assert stored["readings"].count() == len(files)
+    expected = [(name, ",2", "no_device", 1) for name in files] + [("stuck.csv", ",2", "no_device", 20_001)]
+    assert_rows(stored["quarantine"].groupBy("file_name", "line", "reason").count().collect(), expected)

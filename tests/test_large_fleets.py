@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugewatch.sources import folders
-from gaugewatch.sources.history import history_sink, read_history
+from gaugewatch.sources.history import history_append, history_sink, read_history
 from tests.compare import assert_rows
 from tests.effort import tasks_run, threads_started
 from tests.test_storage import history_of, visible_files
@@ -47,3 +47,17 @@ def test_a_busy_devices_file_is_written_in_row_groups(spark, path, monkeypatch):
     (file,) = Path(path).glob("date=*/*/*")
     assert pq.read_metadata(file).num_row_groups == 3
     assert sorted(row.cluster for row in read_history(spark, path).collect()) == list(range(1, 25_001))
+
+
+def test_counting_the_committed_rows_brings_back_no_task_result_for_each_folder(spark, path, fleet):
+    history_sink(fleet, path)
+    counts = []
+
+    def look() -> None:
+        counts.append(read_history(spark, path).count())
+
+    with history_append(spark, path) as append:
+        append.write(fleet)
+        between = tasks_run(spark, look)
+    assert max(between, tasks_run(spark, look)) < DEVICES / 4
+    assert counts == [DEVICES, 2 * DEVICES]

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from gaugewatch.jobs import upkeep
 from gaugewatch.sources import folders
 from gaugewatch.sources.history import history_append, history_sink, read_history
 from tests.compare import assert_rows
@@ -61,3 +62,10 @@ def test_counting_the_committed_rows_brings_back_no_task_result_for_each_folder(
         between = tasks_run(spark, look)
     assert max(between, tasks_run(spark, look)) < DEVICES / 4
     assert counts == [DEVICES, 2 * DEVICES]
+
+
+def test_repair_starts_no_task_for_each_folder(spark, path, fleet):
+    history_sink(fleet.where("device_id != 'd7'"), path)
+    served = fleet.selectExpr("*", "1L AS seq", "'NORMAL' AS status", "1.0D AS score", "'RAS' AS cause")
+    assert tasks_run(spark, lambda: upkeep.repair_history(served.drop("date", "analysis"), path)) < DEVICES / 2
+    assert_rows(read_history(spark, path).collect(), fleet.collect())

@@ -6,8 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugewatch.jobs import upkeep
+from gaugewatch.jobs.score import ScorerPaths, score_available, sink_rows
+from gaugewatch.plans.tables import stored_model
+from gaugewatch.schema import MESSAGE_SCHEMA
 from gaugewatch.sources import folders
 from gaugewatch.sources.history import history_append, history_sink, read_history
+from gaugewatch.sources.topics import stream_replay
 from tests.compare import assert_rows
 from tests.effort import tasks_run, threads_started
 from tests.test_storage import history_of, visible_files
@@ -69,3 +73,20 @@ def test_repair_starts_no_task_for_each_folder(spark, path, fleet):
     served = fleet.selectExpr("*", "1L AS seq", "'NORMAL' AS status", "1.0D AS score", "'RAS' AS cause")
     assert tasks_run(spark, lambda: upkeep.repair_history(served.drop("date", "analysis"), path)) < DEVICES / 2
     assert_rows(read_history(spark, path).collect(), fleet.collect())
+
+
+def test_a_fresh_run_starts_no_process_for_each_device_that_it_archives(spark, awkward, tmp_path, fleet):
+    paths, topic = ScorerPaths.under(str(tmp_path)), str(tmp_path / "topic")
+    history_sink(fleet, paths.history)
+    fleet.selectExpr(
+        "0L AS partition_id",
+        "unix_seconds(timestamp) AS msg_offset",
+        "timestamp AS broker_ts",
+        "binary(to_json(struct(device_id))) AS payload",
+    ).coalesce(1).write.parquet(topic)
+    messages, model = stream_replay(spark, topic, MESSAGE_SCHEMA), stored_model(spark, awkward)
+    assert threads_started(spark, lambda: score_available(messages, model, paths)) < DEVICES / 2
+    assert dict(sink_rows(spark, paths).groupBy("sink").count().collect()) == {
+        "history": 2 * DEVICES,
+        "serving": DEVICES,
+    }

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from gaugewatch.frames import deal
 from gaugewatch.functions.numbers import finite_or_null
 from gaugewatch.functions.sql import ident, named
 from gaugewatch.functions.times import micros, period_number
@@ -13,6 +14,9 @@ from gaugewatch.schema import SENSORS
 STEP = timedelta(minutes=1)
 BRIDGED_STEPS = 5
 
+# A block of the grid is 2 to this power periods of one device.
+_BLOCK_BITS = 6
+
 
 def resample(
     readings: DataFrame, features: Sequence[str] = SENSORS, step: timedelta = STEP, bridged: int = BRIDGED_STEPS
@@ -20,13 +24,21 @@ def resample(
     """Per device and ``period_start``: ``n_readings`` and each sensor's mean, carried over up to ``bridged`` steps.
 
     Rows without device or time are ignored, and so is each value that is not finite. A period without a value has
-    the latest mean of the ``bridged`` before it, else null. Readings are averaged map-side and each mean is then
-    offered to the periods that it can reach, so no task follows a device through time.
+    the latest mean of the ``bridged`` before it, else null. Readings are averaged map-side. Each mean goes to the
+    blocks of the grid that it can reach, and only there is it offered to their periods. So no task follows a device
+    through time, and each holds a bounded part of the grid.
     """
     timed = readings.where("device_id IS NOT NULL AND ts IS NOT NULL")
     means = {name: f"avg({finite_or_null(f'double({ident(name)})')})" for name in features}
     periods = timed.groupBy("device_id", *named(period=period_number("ts", step))).agg(*named(n="count(*)", **means))
-    offered = periods.selectExpr("*", f"explode(sequence(0, {int(bridged)})) AS age")
+    reach = f"period + {int(bridged)}"
+    blocks = f"sequence(shiftright(period, {_BLOCK_BITS}), shiftright({reach}, {_BLOCK_BITS}))"
+    most_periods = readings.count() * (1 + int(bridged))
+    dealt = deal(periods.selectExpr("*", f"explode({blocks}) AS block"), ["device_id", "block"], most_periods)
+    first, last = f"shiftleft(block, {_BLOCK_BITS})", f"shiftleft(block + 1, {_BLOCK_BITS}) - 1"
+    ages = f"sequence(greatest(period, {first}) - period, least({reach}, {last}) - period)"
+    offered = dealt.selectExpr("*", f"explode({ages}) AS age")
     youngest = {name: f"min_by({ident(name)}, if({ident(name)} IS NULL, NULL, age))" for name in features}
-    grid = offered.groupBy("device_id", *named(period_start=f"timestamp_micros((period + age) * {micros(step)}L)"))
-    return grid.agg(*named(n_readings="sum(if(age = 0, n, 0))", **youngest))
+    start = named(period_start=f"timestamp_micros((period + age) * {micros(step)}L)")
+    grid = offered.groupBy("device_id", "block", *start)
+    return grid.agg(*named(n_readings="sum(if(age = 0, n, 0))", **youngest)).drop("block")

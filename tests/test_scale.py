@@ -18,11 +18,13 @@ from gaugewatch.operators.device_models import join_models
 from gaugewatch.operators.incidents import score_trend
 from gaugewatch.operators.messages import first_sends, payload_bursts
 from gaugewatch.operators.ordering import SLICE, with_position, with_running_total, with_slice
+from gaugewatch.operators.resampling import resample
 from gaugewatch.operators.uploads import upload_readings
 from gaugewatch.plans import catalog
 from gaugewatch.plans.tables import PRESENT, stored_model, stored_models, table
 from gaugewatch.streaming.scorer import stream_score, stream_score_switching
 from tests.compare import assert_rows
+from tests.effort import most_rows_in_a_task
 
 # The JVM interprets a method with more bytecode than this, some twenty times slower.
 JIT_LIMIT = 8000
@@ -177,3 +179,15 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, awkward):
 
 def test_the_workers_of_these_tests_do_not_look_for_code_in_their_folder(spark):
     assert spark.sparkContext.parallelize([0], 1).map(lambda _: sys.flags.safe_path).collect() == [True]
+
+
+def test_resampling_takes_more_tasks_for_a_larger_grid_and_bridges_between_them(spark, monkeypatch):
+    monkeypatch.setattr("gaugewatch.frames.ROWS_PER_TASK", 1000, raising=False)
+    minutes = range(-17_500, 17_500, 7)
+    readings = spark.range(minutes.start, minutes.stop, minutes.step).selectExpr(
+        "if(id < 20000, 'busy', '') AS device_id", "timestamp_seconds(60 * id + 30) AS ts", "double(id) AS temp"
+    )
+    grid = resample(readings, ["temp"])
+    assert most_rows_in_a_task(grid) < 2000
+    found = grid.selectExpr("unix_seconds(period_start) div 60", "n_readings", "temp").collect()
+    assert sorted(found) == [(minute + age, int(age == 0), minute) for minute in minutes for age in range(6)]

@@ -90,3 +90,9 @@ def test_a_fresh_run_starts_no_process_for_each_device_that_it_archives(spark, a
         "history": 2 * DEVICES,
         "serving": DEVICES,
     }
+
+
+def test_expiry_starts_no_task_for_each_folder(spark, path, fleet):
+    history_sink(fleet, path)
+    assert tasks_run(spark, lambda: upkeep.expire_history(spark, path, "2025-03-02")) < DEVICES / 2
+    assert_rows(read_history(spark, path).collect(), fleet.where("analysis LIKE 'ANOMALY%'").collect())

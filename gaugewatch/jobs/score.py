@@ -178,7 +178,8 @@ def commit_drill(messages: DataFrame, model: Detector, folder: str, n_batches: i
     found: list[tuple[int, int]] = []
 
     def count_both(*_: Batch) -> None:
-        found.append((read_history(spark, paths.history).count(), read_serving(spark, paths.serving).count()))
+        history = read_history(spark, paths.history, columns=["date"])
+        found.append((history.count(), read_serving(spark, paths.serving).count()))
 
     ledger = score_deliveries(replay, model, paths, [count_both], count_both)
     looks = enumerate(zip(replay.deliveries, found[::2], found[1::2], strict=True))

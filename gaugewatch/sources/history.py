@@ -4,14 +4,14 @@ An append is seen whole or not at all (see ``appends``), so read the history wit
 """
 
 import math
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugewatch.functions.sql import with_columns
-from gaugewatch.schema import HISTORY_SCHEMA
+from gaugewatch.functions.sql import ident, with_columns
+from gaugewatch.schema import HISTORY_FIELDS, HISTORY_TYPES, ddl
 from gaugewatch.sources import folders, mounted, partitions
 from gaugewatch.sources.appends import AppendLog, Decision, file_prefix
 
@@ -31,6 +31,7 @@ _FOLDER_COLUMNS = {
     "full_device_id": f"if({_FITS_FOLDER}, NULL, device_id)",
 }
 _FOLDER_KEYS = ("date", "device_id")
+_STORED_TYPES = HISTORY_TYPES | {"full_device_id": "string"}
 
 
 def _write(rows: DataFrame, path: str, n_rows: int | None, append: int | None = None) -> None:
@@ -115,11 +116,24 @@ def history_dates(spark: SparkSession, path: str, since: str = "", before: str |
     return [date for date in dates if since <= date and (before is None or date < before)]
 
 
-def read_history(spark: SparkSession, path: str, dates: Collection[str] | None = None) -> DataFrame:
+def read_history(
+    spark: SparkSession, path: str, dates: Collection[str] | None = None, columns: Sequence[str] = HISTORY_FIELDS
+) -> DataFrame:
     """The committed rows of the history or of some of its dates, as of this call; no rows if there is none.
 
-    The schema is explicit because Spark would otherwise read the folder of device ``007`` as 7.
+    A mounted history of many folders is listed and read by the tasks, which a later filter or projection does not
+    reach. So name the ``dates`` and ``columns`` that are needed. The schema is explicit because Spark would otherwise
+    read the folder of device ``007`` as 7.
     """
     committed = AppendLog(spark, path).visible().includes("_metadata.file_name")
-    stored = partitions.read_partitions(spark, path, f"{HISTORY_SCHEMA}, full_device_id string", dates, committed)
-    return with_columns(stored, {"device_id": "coalesce(full_device_id, device_id)"}).drop("full_device_id")
+    root = folders.mounted_path(spark, path)
+    places = partitions.folders_to_read(spark, path, dates).values() if root else ()
+    roots = [root + folder.removeprefix(path) for wanted in places for folder in wanted]
+    if mounted.has_many_folders(roots):
+        needed = [*columns, "full_device_id"] if "device_id" in columns else columns
+        schema = ddl({name: _STORED_TYPES[name] for name in needed})
+        stored = mounted.read_partitioned(spark, roots, _FOLDER_KEYS, schema, committed)
+    else:
+        stored = partitions.read_partitions(spark, path, ddl(_STORED_TYPES), dates, committed)
+    full_id = "coalesce(full_device_id, device_id) AS device_id"
+    return stored.selectExpr(*(full_id if name == "device_id" else ident(name) for name in columns))

@@ -3,21 +3,31 @@
 Without its native library Hadoop starts a ``chmod`` process for every file and folder that it makes there, which takes
 far longer than writing a small file. So the tasks write the same layout through Arrow. Files appear one by one: the
 caller has to keep them from readers until the write has ended.
+
+To read, Spark brings an entry for every file to its driver and spends milliseconds on opening each. So here the list
+of files is a table that stays with the tasks, and they read the files through Arrow too.
 """
 
+import math
 import os
 import re
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
+from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from gaugewatch.frames import materialise
 from gaugewatch.functions.sql import ident, named
 
 # How Spark and Hive name the folder of a value.
@@ -27,6 +37,13 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ROW_GROUP_ROWS = 500_000
 _FORMAT = {"compression": "snappy", "write_page_checksum": True, "store_schema": False}
 
+# Up to this many folders Spark's own scan is cheap, and it can skip files and row groups by a filter.
+_FEW_FOLDERS = 1000
+_FILES_PER_TASK = 10_000
+_BYTES_PER_TASK = 128 * 2**20
+_BATCH_ROWS = 50_000
+_LISTING = "path string, size bigint, keys array<string>, _metadata struct<file_name: string>"
+
 
 def write_partitioned(rows: DataFrame, keys: Sequence[str], root: str, prefix: str) -> None:
     """Add a file whose name starts with ``prefix`` for each run of rows with equal ``keys``, so sort by them first.
@@ -72,3 +89,103 @@ def write_partitioned(rows: DataFrame, keys: Sequence[str], root: str, prefix: s
     values = ", ".join(f"coalesce(string({ident(name)}), '')" for name in keys)
     keyed = rows.select("*", *named(_folder=f"binary(concat_ws(chr(0), {values}))")).drop(*keys)
     keyed.mapInArrow(write_task, "nothing int").collect()
+
+
+def has_many_folders(roots: Sequence[str]) -> bool:
+    """Whether these folders together hold so many others that ``read_partitioned`` pays."""
+
+    def names(root: str) -> Iterator[str]:
+        with os.scandir(root) as entries:
+            yield from (entry.name for entry in entries)
+
+    return any(islice(chain.from_iterable(map(names, roots)), _FEW_FOLDERS, None))
+
+
+def _list_files(spark: SparkSession, roots: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """A row for each file that Spark would read, with the values that its folders give to ``keys``."""
+    tasks = spark.sparkContext.defaultParallelism
+
+    def is_data(name: str) -> bool:
+        return not (name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_"))
+
+    def values_in(folder: str) -> dict[str, str | None]:
+        key, _, value = os.path.basename(folder).partition("=")
+        return {key: None if value == _NO_VALUE else unquote(value, encoding="latin-1")}
+
+    def walk(folder: str, outer: dict[str, str | None], share: int | None = None) -> Iterator[tuple]:
+        values = outer | values_in(folder)
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                is_mine = share is None or zlib.crc32(os.fsencode(entry.name)) % tasks == share
+                if not (is_mine and is_data(entry.name)):
+                    continue
+                if entry.is_dir():
+                    yield from walk(entry.path, values)
+                elif size := entry.stat().st_size:
+                    yield entry.path, size, [values.get(key) for key in keys], (entry.name,)
+
+    def list_share(share: int) -> Iterator[tuple]:
+        for root in roots:
+            yield from walk(root, {}, share)
+
+    # Spark takes an RDD for large. From a table of a few folders it would infer few rows, and broadcast them in joins.
+    listed = spark.sparkContext.parallelize(range(tasks), tasks).flatMap(list_share)
+    return spark.createDataFrame(listed, _LISTING, verifySchema=False)
+
+
+def read_partitioned(
+    spark: SparkSession, roots: Sequence[str], keys: Sequence[str], schema: str, files: str = "true"
+) -> DataFrame:
+    """The columns in ``schema`` of the files that lie under ``roots`` now. The text ``keys`` come from folder names.
+
+    ``files`` is a condition on ``_metadata.file_name``. A file that fails it is not opened. A column that a file lacks
+    is null, and a file that has gone by the time it is read is an error.
+    """
+    layout = StructType.fromDDL(schema)
+    fields = to_arrow_schema(layout)
+    stored = [name for name in layout.names if name not in keys]
+
+    def pieces(path: str) -> Iterator[tuple[int, pa.Table | None]]:
+        with pa.OSFile(path) as source:
+            file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us", pre_buffer=False)
+            n_rows = file.metadata.num_rows
+            if not stored:
+                yield from ((min(_BATCH_ROWS, n_rows - start), None) for start in range(0, n_rows, _BATCH_ROWS))
+            elif n_rows <= _BATCH_ROWS:
+                yield n_rows, file.read(stored, use_threads=False)
+            else:
+                for batch in file.iter_batches(_BATCH_ROWS, columns=stored, use_threads=False):
+                    yield batch.num_rows, pa.Table.from_batches([batch])
+
+    def joined(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        for _, alike in groupby(held, lambda piece: piece[2].schema if stored else None):
+            values, sizes, tables = zip(*alike)
+            owners = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            data = pa.concat_tables(tables) if stored else None
+
+            def column(field: pa.Field) -> pa.Array:
+                if field.name in keys:
+                    return pa.array(map(itemgetter(keys.index(field.name)), values), field.type).take(owners)
+                if field.name in data.column_names:
+                    return data[field.name].combine_chunks().cast(field.type)
+                return pa.nulls(len(owners), field.type)
+
+            yield pa.record_batch([column(field) for field in fields], schema=fields)
+
+    def read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for n_rows, data in pieces(file["path"]):
+                held.append((file["keys"], n_rows, data))
+                n_held += n_rows
+                if n_held >= _BATCH_ROWS:
+                    yield from joined(held)
+                    held, n_held = [], 0
+        yield from joined(held)
+
+    listing = materialise(_list_files(spark, roots, keys).where(files).drop("_metadata"))
+    n_files, n_bytes = listing.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(n_files / _FILES_PER_TASK), math.ceil(n_bytes / _BYTES_PER_TASK))
+    # Stored again, or Spark would take the few bytes of this shuffle for the size of the rows and broadcast them.
+    return materialise(listing.repartition(tasks, "path")).mapInArrow(read_task, layout)

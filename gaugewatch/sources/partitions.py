@@ -42,6 +42,14 @@ def partition_folders(spark: SparkSession, path: str, values: Collection[str]) -
     return [f"{path}/{name}" for value, name in _names(spark, path).items() if value in values]
 
 
+def folders_to_read(spark: SparkSession, path: str, values: Collection[str] | None = None) -> dict[str, list[str]]:
+    """The folders that hold the table or some values of its first partition column, by the folder they lie in."""
+    return {
+        base: [f"{base}/{name}" for value, name in names.items() if values is None or value in values]
+        for base, names in ((path, _names(spark, path)), (f"{path}/{_ASIDE}", _stranded(spark, path)))
+    }
+
+
 def read_partitions(
     spark: SparkSession, path: str, schema: str, values: Collection[str] | None = None, files: str = "true"
 ) -> DataFrame:
@@ -50,8 +58,7 @@ def read_partitions(
     ``files`` is a condition on ``_metadata``. A file that fails it is not opened.
     """
     table = small_table(spark, [], schema)
-    for base, names in ((path, _names(spark, path)), (f"{path}/{_ASIDE}", _stranded(spark, path))):
-        wanted = [f"{base}/{name}" for value, name in names.items() if values is None or value in values]
+    for base, wanted in folders_to_read(spark, path, values).items():
         if wanted:
             with few_listing_tasks(spark):
                 stored = spark.read.schema(schema).option("basePath", base).parquet(*wanted)

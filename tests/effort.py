@@ -28,5 +28,13 @@ def threads_started(spark: SparkSession, action: Callable[[], object]) -> int:
     return threads.getTotalStartedThreadCount() - before
 
 
+def files_listed(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The files for which Spark's driver has been given an entry."""
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    action()
+    return listed.getCount() - before
+
+
 def most_rows_in_a_task(df: DataFrame) -> int:
     return max(row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect())

@@ -6,17 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugewatch.jobs import upkeep
-from gaugewatch.jobs.score import ScorerPaths, score_available, sink_rows
+from gaugewatch.jobs.score import ScorerPaths, commit_drill, score_available, sink_rows
 from gaugewatch.plans.tables import stored_model
 from gaugewatch.schema import MESSAGE_SCHEMA
 from gaugewatch.sources import folders
 from gaugewatch.sources.history import history_append, history_sink, read_history
 from gaugewatch.sources.topics import stream_replay
 from tests.compare import assert_rows
-from tests.effort import tasks_run, threads_started
+from tests.effort import files_listed, tasks_run, threads_started
 from tests.test_storage import history_of, visible_files
 
 DEVICES = 600
+MANY_DEVICES = 1100
 
 
 @pytest.fixture
@@ -26,6 +27,13 @@ def fleet(spark):
     return history_of(spark, *((1, f"d{number}", number, verdicts[number % 10]) for number in range(DEVICES)))
 
 
+@pytest.fixture
+def large_fleet(spark):
+    """As ``fleet``, with more folders than Spark's own scan is used for."""
+    verdicts = ["ANOMALY|4.00|co"] + ["NORMAL|1.00|RAS"] * 9
+    return history_of(spark, *((1, f"d{number}", number, verdicts[number % 10]) for number in range(MANY_DEVICES)))
+
+
 def test_a_folder_costs_no_process_to_write_and_no_task_to_list(spark, path, fleet):
     assert threads_started(spark, lambda: history_sink(fleet, path)) < DEVICES / 2
     assert tasks_run(spark, lambda: read_history(spark, path)) <= spark.sparkContext.defaultParallelism
@@ -96,3 +104,73 @@ def test_expiry_starts_no_task_for_each_folder(spark, path, fleet):
     history_sink(fleet, path)
     assert tasks_run(spark, lambda: upkeep.expire_history(spark, path, "2025-03-02")) < DEVICES / 2
     assert_rows(read_history(spark, path).collect(), fleet.where("analysis LIKE 'ANOMALY%'").collect())
+
+
+def test_reader_counts_bring_no_entry_for_each_file_to_the_driver(spark, awkward, tmp_path, monkeypatch):
+    messages = spark.range(2 * MANY_DEVICES).selectExpr(
+        "0L AS partition_id",
+        "id AS msg_offset",
+        "timestamp_seconds(1740787200) AS broker_ts",
+        f"binary(to_json(named_struct('device_id', concat('d', id % {MANY_DEVICES})))) AS payload",
+    )
+    known = []
+
+    def read_and_note(*arguments, **options):
+        rows = read_history(*arguments, **options)
+        known.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr("gaugewatch.jobs.score.read_history", read_and_note)
+    ledger = commit_drill(messages, stored_model(spark, awkward), str(tmp_path), 2).collect()
+    assert known == [0, 0, 0, 0]
+    assert sorted((row.history_between, row.history_after) for row in ledger) == [
+        (0, MANY_DEVICES),
+        (MANY_DEVICES, 2 * MANY_DEVICES),
+    ]
+
+
+def test_tasks_read_the_same_history_as_sparks_own_scan(spark, tmp_path, monkeypatch):
+    root = tmp_path / "a 100% mounted one"
+    ids = [None, "", " ", "007", "é ü", "%41", "%C3%A9", "..", "x" * 300, *(f"a{chr(code)}b" for code in range(128))]
+    odd = history_of(spark, *((1, device, 0, None) for device in ids))
+    busy = history_of(spark, (2, "busy", 0, "")).drop("cluster").selectExpr("*", "explode(sequence(1, 250)) cluster")
+    plain = history_of(spark, (1, "007", 5, "NORMAL|1.00|RAS"), (3, None, -(10**9), "ERROR|0|NONE"))
+    plain.write.partitionBy("date", "device_id").parquet(str(root))
+    path = f"file:{root}/"
+    history_sink(odd.unionByName(busy), path, n_rows=1)
+    (root / "date=2025-03-01/device_id=007/empty.parquet").touch()
+    (root / "_aside").mkdir()
+    (root / "date=2025-03-03").rename(root / "_aside/date=2025-03-03")
+    with pytest.raises(InterruptedError), history_append(spark, path) as append:
+        append.write(plain.limit(1))
+        raise InterruptedError
+    (torn,) = root.glob("date=*/*/append-0000000002-*")
+    torn.write_bytes(b"PAR1")  # Made up for the test: what a killed job leaves.
+    scanned = read_history(spark, path)
+    monkeypatch.setattr("gaugewatch.sources.mounted._FEW_FOLDERS", 0)
+    monkeypatch.setattr("gaugewatch.sources.mounted._BATCH_ROWS", 100)
+    by_tasks = read_history(spark, path)
+    assert scanned.inputFiles() and not by_tasks.inputFiles()
+    assert by_tasks.dtypes == scanned.dtypes and scanned.count() == len(ids) + 252
+    assert_rows(by_tasks.collect(), scanned.collect())
+    for columns in (["date"], ["device_id"], ["cluster", "date"]):
+        some = read_history(spark, path, ["2025-03-01", "2025-03-02"], columns)
+        assert_rows(some.collect(), scanned.where("date < '2025-03-03'").select(*columns).collect())
+
+
+def test_a_large_history_is_read_as_of_the_call_and_never_taken_for_a_small_table(spark, path, large_fleet):
+    history_sink(large_fleet, path)
+    assert files_listed(spark, lambda: read_history(spark, path).count()) == 0
+    earlier = read_history(spark, path)
+    history_sink(large_fleet.limit(5), path)
+    assert earlier.count() == MANY_DEVICES
+    # Once it knows that their own shuffle is small, Spark may rightly broadcast the rows. It must not guess so.
+    unmatched = large_fleet.join(earlier, "device_id", "left_anti")
+    assert unmatched.collect() == []
+    final_plan = unmatched._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    _, _, broadcast = final_plan.partition("BroadcastExchange")
+    assert not broadcast or "ShuffleQueryStage" in broadcast.partition("MapInArrow")[0]
+    upkeep.compact_history(spark, path)
+    assert_rows(read_history(spark, path).collect(), large_fleet.collect())
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        earlier.collect()

@@ -16,7 +16,7 @@ from gaugewatch.functions.times import utc_day_text
 from gaugewatch.functions.verdicts import IS_PACKED_ANOMALY
 from gaugewatch.model import Detector
 from gaugewatch.operators.device_state import DEVICE_STATE_SCHEMA, merge_device_state
-from gaugewatch.operators.history import DAILY_SUMMARY_SCHEMA, daily_summary, missing_from_history
+from gaugewatch.operators.history import DAILY_SUMMARY_SCHEMA, FINGERPRINT_FIELDS, daily_summary, missing_from_history
 from gaugewatch.operators.monitor import BY_SEQ
 from gaugewatch.operators.prepare import name_device
 from gaugewatch.operators.scoring import rescore
@@ -75,7 +75,7 @@ def repair_history(served: DataFrame, path: str, order_by: Sequence[str] = BY_SE
     Use it only if the history's rows are filed under the date of their timestamp, as the scorer files them.
     """
     spark = served.sparkSession
-    history = read_history(spark, path, history_dates(spark, path, since))
+    history = read_history(spark, path, history_dates(spark, path, since), FINGERPRINT_FIELDS)
     recent = served.where(f"{utc_day_text('timestamp')} >= {text(since)}") if since else served
     missing = materialise(missing_from_history(history, recent, order_by))
     if count := missing.count():

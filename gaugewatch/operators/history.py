@@ -31,6 +31,7 @@ _FINGERPRINT = {
     "humidity": "humidity",
     "smoke": "smoke",
 }
+FINGERPRINT_FIELDS = ("device_id", "timestamp", "temp", "humidity", "smoke")
 
 
 def daily_summary(history: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from gaugewatch.plans.tables import stored_model
 from gaugewatch.schema import MESSAGE_SCHEMA
 from gaugewatch.sources import folders
 from gaugewatch.sources.history import history_append, history_sink, read_history
+from gaugewatch.sources.mounted import read_partitioned
 from gaugewatch.sources.topics import stream_replay
 from tests.compare import assert_rows
 from tests.effort import files_listed, tasks_run, threads_started
@@ -34,6 +35,20 @@ def large_fleet(spark):
     return history_of(spark, *((1, f"d{number}", number, verdicts[number % 10]) for number in range(MANY_DEVICES)))
 
 
+@pytest.fixture
+def columns_read(monkeypatch) -> list[set[str]]:
+    """The columns of each read that tasks make of a history's files."""
+    found = []
+
+    def read_and_note(*arguments):
+        rows = read_partitioned(*arguments)
+        found.append(set(rows.columns) - {"full_device_id"})
+        return rows
+
+    monkeypatch.setattr("gaugewatch.sources.mounted.read_partitioned", read_and_note)
+    return found
+
+
 def test_a_folder_costs_no_process_to_write_and_no_task_to_list(spark, path, fleet):
     assert threads_started(spark, lambda: history_sink(fleet, path)) < DEVICES / 2
     assert tasks_run(spark, lambda: read_history(spark, path)) <= spark.sparkContext.defaultParallelism
@@ -174,3 +189,11 @@ def test_a_large_history_is_read_as_of_the_call_and_never_taken_for_a_small_tabl
     assert_rows(read_history(spark, path).collect(), large_fleet.collect())
     with pytest.raises(Exception, match="FileNotFoundError"):
         earlier.collect()
+
+
+def test_repair_of_a_large_history_reads_only_the_columns_that_it_compares(spark, path, large_fleet, columns_read):
+    history_sink(large_fleet.where("device_id != 'd7'"), path)
+    served = large_fleet.selectExpr("*", "1L AS seq", "'NORMAL' AS status", "1.0D AS score", "'RAS' AS cause")
+    assert files_listed(spark, lambda: upkeep.repair_history(served.drop("date", "analysis"), path)) == 0
+    assert columns_read == [{"device_id", "timestamp", "temp", "humidity", "smoke"}]
+    assert_rows(read_history(spark, path).collect(), large_fleet.collect())

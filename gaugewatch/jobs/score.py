@@ -120,7 +120,7 @@ def score_deliveries(
 
 def sink_rows(spark: SparkSession, paths: ScorerPaths) -> DataFrame:
     """``sink``, ``date``, ``device_id`` and ``status`` of every row in the history and the serving table."""
-    history = unpack_analysis(read_history(spark, paths.history))
+    history = unpack_analysis(read_history(spark, paths.history, columns=["date", "device_id", "analysis"]))
     serving = read_serving(spark, paths.serving)
     return history.selectExpr("'history' AS sink", "date", "device_id", "status").unionByName(
         serving.selectExpr("'serving' AS sink", "substring_index(timestamp, ' ', 1) AS date", "device_id", "status")

@@ -197,3 +197,11 @@ def test_repair_of_a_large_history_reads_only_the_columns_that_it_compares(spark
     assert files_listed(spark, lambda: upkeep.repair_history(served.drop("date", "analysis"), path)) == 0
     assert columns_read == [{"device_id", "timestamp", "temp", "humidity", "smoke"}]
     assert_rows(read_history(spark, path).collect(), large_fleet.collect())
+
+
+def test_counting_both_sinks_reads_only_the_verdicts_of_a_large_history(spark, tmp_path, large_fleet, columns_read):
+    paths, counts = ScorerPaths.under(str(tmp_path)), {}
+    history_sink(large_fleet, paths.history)
+    assert files_listed(spark, lambda: counts.update(sink_rows(spark, paths).groupBy("status").count().collect())) == 0
+    assert columns_read == [{"date", "device_id", "analysis"}]
+    assert counts == {"ANOMALY": MANY_DEVICES // 10, "NORMAL": MANY_DEVICES * 9 // 10}

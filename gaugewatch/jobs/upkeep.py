@@ -10,7 +10,7 @@ from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugewatch.frames import materialise
+from gaugewatch.frames import cached, materialise
 from gaugewatch.functions.sql import instant, named, text, with_columns
 from gaugewatch.functions.times import utc_day_text
 from gaugewatch.functions.verdicts import IS_PACKED_ANOMALY
@@ -30,11 +30,13 @@ from gaugewatch.sources.snapshots import Snapshots
 log = logging.getLogger(__name__)
 
 
-def _open_dates(spark: SparkSession, path: str, since: str, before: str | None) -> tuple[DataFrame, Check]:
+def _open_dates(
+    spark: SparkSession, path: str, since: str, before: str | None, columns: Sequence[str] = HISTORY_FIELDS
+) -> tuple[DataFrame, Check]:
     """The rows of a range of dates, and a check that none have been added to them since."""
     dates = history_dates(spark, path, since, before)
     unchanged = watch_history(spark, path, dates)
-    return read_history(spark, path, dates), unchanged
+    return read_history(spark, path, dates, columns), unchanged
 
 
 def write_compacted(history: DataFrame, path: str, unchanged: Check | None = None) -> None:
@@ -57,13 +59,14 @@ def expire_history(spark: SparkSession, path: str, before: str, since: str = "")
 
     Newer dates, and any before ``since``, are not even listed. A date with nothing to remove is not rewritten.
     """
-    old, unchanged = _open_dates(spark, path, since, before)
+    old, unchanged = _open_dates(spark, path, since, before, ["date", "analysis"])
     days = old.groupBy("date").agg(*named(kept=f"count_if({IS_PACKED_ANOMALY})", total="count(*)"))
     expiring = days.where("kept < total").collect()
     removed = {day.date: day.total - day.kept for day in expiring}
     if removed:
-        anomalies = old.where(old.date.isin(list(removed))).where(IS_PACKED_ANOMALY)
-        replace_history_dates(anomalies, path, removed, sum(day.kept for day in expiring), unchanged)
+        # The write samples its rows before it shuffles them, which would otherwise open every file twice.
+        with cached(read_history(spark, path, removed).where(IS_PACKED_ANOMALY)) as anomalies:
+            replace_history_dates(anomalies, path, removed, sum(day.kept for day in expiring), unchanged)
     log.info("removed %d rows from %d dates", sum(removed.values()), len(removed))
     return removed
 

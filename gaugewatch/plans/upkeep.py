@@ -57,7 +57,7 @@ def expire_history(spark: SparkSession, folder: str, before: str = KEEP_FROM) ->
     path = load_history(spark, folder, work_folder(spark, "history"))
     removed = small_table(spark, upkeep.expire_history(spark, path, before).items(), "date string, rows_removed bigint")
     earlier = table(spark, folder, "history_rows").groupBy("date").agg(*named(rows_before="count(*)"))
-    later = read_history(spark, path).groupBy("date").agg(*named(rows_after="count(*)"))
+    later = read_history(spark, path, columns=["date"]).groupBy("date").agg(*named(rows_after="count(*)"))
     return earlier.join(removed, "date", "left").join(later, "date", "left").na.fill(0)
 
 

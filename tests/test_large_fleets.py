@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gaugewatch.jobs import upkeep
 from gaugewatch.jobs.score import ScorerPaths, commit_drill, score_available, sink_rows
@@ -205,3 +206,13 @@ def test_counting_both_sinks_reads_only_the_verdicts_of_a_large_history(spark, t
     assert files_listed(spark, lambda: counts.update(sink_rows(spark, paths).groupBy("status").count().collect())) == 0
     assert columns_read == [{"date", "device_id", "analysis"}]
     assert counts == {"ANOMALY": MANY_DEVICES // 10, "NORMAL": MANY_DEVICES * 9 // 10}
+
+
+def test_expiry_reads_the_old_rows_once_to_count_and_once_to_rewrite(spark, path, large_fleet, monkeypatch):
+    history_sink(large_fleet, path)
+    n_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda date: n_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(upkeep, "read_history", lambda *arguments: read_history(*arguments).where(counted("date")))
+    assert upkeep.expire_history(spark, path, "2025-03-02") == {"2025-03-01": MANY_DEVICES * 9 // 10}
+    assert n_read.value == 2 * MANY_DEVICES
+    assert_rows(read_history(spark, path).collect(), large_fleet.where("analysis LIKE 'ANOMALY%'").collect())

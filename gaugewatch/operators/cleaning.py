Shuffle the readings once in clean_training_readings

Symptom: clean_training_readings shuffled 328 MB to clean 34 MB of Parquet, 2.0 million readings.
Evidence: Every reading went through three exchanges: two to find the repeats (112 and 97 MB) and one to find the readings next to a gap (93 MB).
Fix: One shuffle by device and slice of time now serves both steps. Readings on a slice's boundary, where a stopped clock always lies, still compete in parts, and only each part's first is shuffled again.
Effect: at 1 GB of input CPU 595 -> 556 s, shuffle 3.89 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.90 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2692 -> 1917 s, shuffle 25.12 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 5.39 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 647 -> 562 s, shuffle 3.85 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.89 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from gaugewatch.frames import deal, materialise
 from gaugewatch.functions.numbers import is_finite, parse_boolean, parse_decimal
-from gaugewatch.functions.sql import BEFORE_THIS_ROW, compute_once, ident, named, over, struct, with_columns
+from gaugewatch.functions.sql import BEFORE_THIS_ROW, compute_once, double, ident, named, over, struct, with_columns
 from gaugewatch.functions.times import parse_epoch_seconds
-from gaugewatch.operators.ordering import SLICE, with_slice
+from gaugewatch.operators.ordering import SLICE, quantile_cuts, slice_count, with_slice
 from gaugewatch.operators.prepare import require_columns
 from gaugewatch.schema import CONTINUOUS_SENSORS, SENSORS
 
@@ -17,13 +17,19 @@ UPLOAD_COLUMNS = ("device", "ts", *SENSORS)
 
 _UNPLACED = "CASE WHEN device IS NULL THEN 'no_device' WHEN ts IS NULL THEN 'no_time' END"
 _DIRECTIONS = {"earlier": ("ASC", "max"), "later": ("DESC", "min")}
+_TIME = "double(coalesce(unix_micros(try_cast(ts AS timestamp)), 0))"
 _DEVICE_SLICE = ["device", SLICE]
+_DEVICE_SLICE_PART = [*_DEVICE_SLICE, "_part"]
+_MARKS = (SLICE, "_near")
 _PARTS_OF_A_TIME = 1024
 _COPIES_AT_ONCE = 10_000
 
 # With two neighbours for each sensor, a reading takes the memory of about this many plain ones.
 _NEIGHBOUR_WEIGHT = 8
 
+# A task gets whole slices of a busy device, so it needs room for this many times its even share of the readings.
+_ROOM_FOR_SLICES = 2
+
 
 class Sorted(NamedTuple):
     """The readings that can be used, and the rows that were set aside, each with its ``reason``."""
@@ -57,45 +63,92 @@ def distinct_uploaded_readings(lines: DataFrame) -> Sorted:
     )
 
 
-def first_at_each_time(readings: DataFrame) -> Sorted:
+def _is_real(readings: DataFrame, features: Sequence[str]) -> dict[str, str]:
+    """For each sensor, the condition that it is not missing."""
+    types = dict(require_columns(readings, features).dtypes)
+    return {
+        name: f"{ident(name)} IS NOT NULL" if types[name] == "boolean" else f"{is_finite(ident(name))} IS TRUE"
+        for name in features
+    }
+
+
+def _has_gap(readings: DataFrame, features: Sequence[str]) -> str:
+    return f"NOT ({' AND '.join(_is_real(readings, features).values())})"
+
+
+def _mark_near(readings: DataFrame, group: Sequence[str], has_gap: str) -> DataFrame:
+    """Add ``_near``: whether a reading has a gap, is next to one, or is the first or last of its ``group``.
+
+    Rows for which ``has_gap`` is null are passed over.
+    """
+    beside = (f"coalesce({side}(_gap) IGNORE NULLS {over(group, ['ts'])}, true)" for side in ("lag", "lead"))
+    near = " OR ".join(["_gap", *beside])
+    return with_columns(with_columns(readings, {"_gap": has_gap}), {"_near": near}).drop("_gap")
+
+
+def _deal_by_time(readings: DataFrame) -> tuple[DataFrame, int]:
+    """The readings, dealt by device, ``SLICE`` of time and ``_part``, and their number.
+
+    A time that is too frequent for one slice is always a cut between two. So the readings on a cut are divided into
+    parts, and ``_part`` is null for all others.
+    """
+    counted = Observation()
+    observed = readings.observe(counted, *named(n_rows="count(*)"))
+    (cuts,) = quantile_cuts(observed, [_TIME], slice_count(readings.sparkSession))
+    n_rows = counted.get["n_rows"] if cuts else 0
+    on_cut = f"{_TIME} IN ({', '.join(map(double, cuts))})" if cuts else "false"
+    part = f"pmod(xxhash64(spark_partition_id(), {', '.join(map(ident, readings.columns))}), {_PARTS_OF_A_TIME})"
+    parts = with_columns(with_slice(readings, _TIME, cuts=[cuts]), {"_part": f"if({on_cut}, {part}, NULL)"})
+    return deal(parts, _DEVICE_SLICE_PART, _ROOM_FOR_SLICES * n_rows), n_rows
+
+
+def first_at_each_time(readings: DataFrame, mark_gaps_in: Sequence[str] = ()) -> Sorted:
     """Keep, for each ``device`` and ``ts``, the reading with the least ``reading_id``, or without ids the least row.
 
     The others are set aside unchanged as ``repeat``, and so are those with ``no_device`` or ``no_time``. The readings
-    of one time first compete in parts, and only each part's first meet, so a device whose clock has stopped crowds no
-    task.
+    of a frequent time first compete in parts, and only each part's first are shuffled again, so a device whose clock
+    has stopped crowds no task.
+
+    With sensors to ``mark_gaps_in``, the kept readings are marked for ``estimate_missing`` while they are in order.
     """
     columns = [ident(name) for name in require_columns(readings, ["device", "ts"]).columns]
     order = "reading_id" if "reading_id" in readings.columns else f"struct({', '.join(columns)})"
-    group, n_rows = ["device", "ts", "_part"], readings.count()
-    is_first = f"row_number() {over(group, [order])} = 1"
-    part = f"pmod(xxhash64(spark_partition_id(), {', '.join(columns)}), {_PARTS_OF_A_TIME})"
-    parts = deal(with_columns(readings, {"_part": part}), group, n_rows)
-    finals = deal(with_columns(parts, {"_part": f"if({is_first}, NULL, _part)"}), group, n_rows)
-    reason = f"coalesce({_UNPLACED}, if({is_first} AND _part IS NULL, NULL, 'repeat'))"
-    judged = materialise(finals.selectExpr(*columns, f"{reason} AS _reason"))
-    set_aside = with_columns(judged.where("_reason IS NOT NULL"), {"reason": "_reason"})
-    return Sorted(judged.where("_reason IS NULL").drop("_reason"), set_aside.drop("_reason"))
-
-
-def _around_gaps(readings: DataFrame, has_gap: str) -> DataFrame:
+
+    def judge(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        is_first = f"row_number() {over([*group, 'ts'], [order])} = 1"
+        return with_columns(rows, {"_reason": f"coalesce({_UNPLACED}, if({is_first}, NULL, 'repeat'))"})
+
+    dealt, n_rows = _deal_by_time(readings)
+    heats, marks = judge(dealt, _DEVICE_SLICE_PART), ()
+    if mark_gaps_in:
+        # The first of a part may yet lose to a reading with a gap.
+        has_gap = f"if(_reason IS NULL, _part IS NOT NULL OR {_has_gap(readings, mark_gaps_in)}, NULL)"
+        heats, marks = _mark_near(heats, _DEVICE_SLICE_PART, has_gap), _MARKS
+    heats, is_finalist = materialise(heats), "_reason IS NULL AND _part IS NOT NULL"
+    finals = materialise(judge(deal(heats.where(is_finalist), ["device", "ts"], n_rows), ["device"]))
+    judged = heats.where(f"NOT ({is_finalist})").unionByName(finals)
+    set_aside = with_columns(judged.where("_reason IS NOT NULL").select(*columns, "_reason"), {"reason": "_reason"})
+    return Sorted(judged.where("_reason IS NULL").select(*columns, *marks), set_aside.drop("_reason"))
+
+
+def _around_gaps(readings: DataFrame, has_gap: str, marked: bool) -> DataFrame:
     """The readings with a gap, those next to one, and each device's first and last in a ``SLICE`` of time.
 
     A real value that is nearest to a gap is always among them.
     """
-    sliced = deal(with_slice(readings, "unix_micros(ts)"), _DEVICE_SLICE, readings.count())
-    in_time = over(_DEVICE_SLICE, ["ts"])
-    near = f"_gap OR lag(_gap, 1, true) {in_time} OR lead(_gap, 1, true) {in_time}"
-    marked = with_columns(with_columns(sliced, {"_gap": has_gap}), {"_near": near})
-    return materialise(marked.where("_near").drop("_gap", "_near"))
+    if not marked:
+        sliced = deal(with_slice(readings, "unix_micros(ts)"), _DEVICE_SLICE, readings.count())
+        readings = _mark_near(sliced, _DEVICE_SLICE, has_gap)
+    return materialise(readings.where("_near").drop("_near"))
 
 
-def _gaps_with_neighbours(readings: DataFrame, has_gap: str, known: Sequence[str]) -> DataFrame:
+def _gaps_with_neighbours(readings: DataFrame, has_gap: str, known: Sequence[str], marked: bool) -> DataFrame:
     """The readings with a gap, with ``_earlier_<n>`` and ``_later_<n>``: the device's nearest of each ``known`` value.
 
     They are looked for within a slice of time, and else among the first and last values of the other slices. So a
     busy device is spread over tasks, and yet a neighbour may be any distance away.
     """
-    near = _around_gaps(readings, has_gap)
+    near = _around_gaps(readings, has_gap, marked)
     n_rows = _NEIGHBOUR_WEIGHT * near.count()
     dealt = deal(near, _DEVICE_SLICE, n_rows)
     edges, beyond, within, nearest = {}, {}, {}, {}
@@ -113,17 +166,15 @@ def _gaps_with_neighbours(readings: DataFrame, has_gap: str, known: Sequence[str
     return with_columns(gaps.join(carried, _DEVICE_SLICE), nearest)
 
 
-def estimate_missing(readings: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
+def estimate_missing(readings: DataFrame, features: Sequence[str] = SENSORS, marked: bool = False) -> DataFrame:
     """Replace null, NaN and infinite sensors from the device's nearest real values, and count that in ``n_estimated``.
 
     Between two values a number is interpolated in time and a switch keeps its earlier state. With only one, that one
     is taken, and with none the sensor is null. No two readings may have the same ``device`` and ``ts``.
+
+    If ``first_at_each_time`` has ``marked`` just these readings and sensors, only those around a gap are shuffled.
     """
-    types = dict(require_columns(readings, features).dtypes)
-    is_real = {
-        name: f"{ident(name)} IS NOT NULL" if types[name] == "boolean" else f"{is_finite(ident(name))} IS TRUE"
-        for name in features
-    }
+    types, is_real = dict(readings.dtypes), _is_real(readings, features)
     known = [f"if({is_real[name]}, {struct(at='unix_micros(ts)', value=ident(name))}, NULL)" for name in features]
     values, estimated = {}, []
     for number, name in enumerate(features):
@@ -132,14 +183,16 @@ def estimate_missing(readings: DataFrame, features: Sequence[str] = SENSORS) ->
         between = "NULL" if types[name] == "boolean" else line
         values[name] = f"if({is_real[name]}, {ident(name)}, coalesce({between}, {a}.value, {b}.value))"
         estimated.append(f"int(NOT ({is_real[name]}) AND coalesce({a}, {b}) IS NOT NULL)")
-    placed, has_gap = readings.where(f"{_UNPLACED} IS NULL"), f"NOT ({' AND '.join(is_real.values())})"
-    gaps = _gaps_with_neighbours(placed, has_gap, known)
+    placed, has_gap = readings.where(f"{_UNPLACED} IS NULL"), _has_gap(readings, features)
+    gaps = _gaps_with_neighbours(placed, has_gap, known, marked)
     filled = with_columns(gaps, values | {"n_estimated": " + ".join(estimated)})
     complete = with_columns(placed.where(f"NOT ({has_gap})"), {"n_estimated": "0"})
+    if marked:
+        complete = complete.drop(*_MARKS)
     return complete.unionByName(filled.select(*map(ident, complete.columns)))
 
 
 def clean_readings(readings: DataFrame, features: Sequence[str] = SENSORS) -> Sorted:
     """``first_at_each_time``, and then ``estimate_missing``. Cleaning the result again changes no sensor."""
-    kept, quarantine = first_at_each_time(readings)
-    return Sorted(estimate_missing(kept, features), quarantine)
+    kept, quarantine = first_at_each_time(readings, mark_gaps_in=features)
+    return Sorted(estimate_missing(kept, features, marked=True), quarantine)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gaugewatch.frames import for_sketching, materialise
 from gaugewatch.functions.sql import BEFORE_THIS_ROW, UP_TO_THIS_ROW, double, doubles, named, over, with_columns
@@ -34,17 +34,25 @@ def quantile_cuts(df: DataFrame, columns: Sequence[str], count: int) -> list[lis
     return [sorted(set(filter(math.isfinite, values or ()))) for values in found]
 
 
-def with_slice(df: DataFrame, key: str, tiebreak: str | None = None, count: int | None = None) -> DataFrame:
+def slice_count(spark: SparkSession) -> int:
+    """The number of slices that suits the session's tasks."""
+    return min(max(_SLICES_PER_TASK * parallelism(spark), _MIN_SLICES), _MAX_SLICES)
+
+
+def with_slice(
+    df: DataFrame, key: str, tiebreak: str | None = None, count: int | None = None, cuts: Sequence[list[float]] = ()
+) -> DataFrame:
     """Add ``SLICE``, a number that never falls as the numeric, non-null ``key`` rises, in about ``count`` steps.
 
     The cuts are quantiles, found in one scan of the key, so the slices are even however the values are
     spread. They become literals: a task that runs again puts its rows in the same slices. A key value
-    too frequent for one slice is itself a cut, and its rows are divided further by ``tiebreak``.
+    too frequent for one slice is itself a cut, and its rows are divided further by ``tiebreak``. A caller
+    that has the ``cuts`` from ``quantile_cuts`` already saves the scan.
     """
-    count = count or min(max(_SLICES_PER_TASK * parallelism(df.sparkSession), _MIN_SLICES), _MAX_SLICES)
+    count = count or slice_count(df.sparkSession)
     values = {"_key": f"double({key})"} | ({"_tie": f"double({tiebreak})"} if tiebreak else {})
     keyed = with_columns(df, values)
-    cuts = [found or [0.0] for found in quantile_cuts(keyed, list(values), count)]
+    cuts = [found or [0.0] for found in cuts or quantile_cuts(keyed, list(values), count)]
     buckets = [f"{name}_bucket" for name in values]
     splits = [[-math.inf, *inner, math.inf] for inner in cuts]
     bucketed = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=buckets).transform(keyed)

@@ -7,6 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's counters for each stage that began during the action, in any thread."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    context.listenerBus().waitUntilEmpty()
+    infos = filter(None, map(spark.sparkContext.statusTracker().getJobInfo, jobs))
+    stages = {stage for info in infos for stage in info.stageIds}
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
 def tasks_run(spark: SparkSession, action: Callable[[], object]) -> int:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

@@ -13,7 +13,7 @@ from gaugewatch.plans import training
 from gaugewatch.plans.tables import table
 from tests import by_hand
 from tests.compare import assert_rows
-from tests.effort import most_rows_in_a_task
+from tests.effort import most_rows_in_a_task, rows_read, rows_shuffled
 
 
 def test_missing_values_come_from_the_nearest_real_ones(spark):
@@ -103,3 +103,67 @@ def test_cleaning_takes_more_tasks_for_more_readings_even_of_a_stopped_clock(spa
     assert max(map(most_rows_in_a_task, (kept, quarantine, filled))) < 2000
     assert filled.count() == kept.count()
     assert filled.where("reading_id BETWEEN 20 AND 29980 AND NOT round(temp, 6) <=> reading_id").isEmpty()
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_cleaning_shuffles_the_readings_once_and_scans_them_twice(spark, path, copies):
+    spark.range(40_000).selectExpr(
+        "id AS reading_id",
+        "string(id % 2) AS device",
+        "timestamp_seconds(id) AS ts",
+        "if(id % 101 = 50, NULL, double(id)) AS temp",
+        f"explode(sequence(1, {copies})) AS copy",
+    ).write.parquet(path)
+    readings, n_rows = spark.read.parquet(path), 40_000 * copies
+
+    def clean() -> None:
+        for rows in clean_readings(readings, ["temp"]):
+            rows.write.format("noop").mode("append").save()
+
+    assert n_rows <= rows_shuffled(spark, clean) < 1.25 * n_rows
+    assert rows_read(spark, clean) == 2 * n_rows
+
+
+@pytest.mark.parametrize("stopped_at", ["0", "253402214400", "NULL"])
+def test_repeats_and_unplaced_rows_hide_no_neighbour_and_crowd_no_task(spark, monkeypatch, stopped_at):
+    monkeypatch.setattr("gaugewatch.frames.ROWS_PER_TASK", 1000)
+    time = f"if(id % 3 = 0, {stopped_at} * 1000000L + id % 7, (1 + pmod(hash(id), 1500)) * 1000000L)"
+    once = spark.range(9000).selectExpr(
+        "nullif(id, 4) AS reading_id",
+        "CASE WHEN id % 3 = 0 THEN 'a' WHEN id % 50 = 1 THEN NULL WHEN id % 2 = 0 THEN 'a' ELSE '' END AS device",
+        f"timestamp_micros({time}) AS ts",
+        "if(id % 5 = 0, NULL, double(id)) AS temp",
+    )
+    readings = once.union(once.where("reading_id % 4 = 0"))
+    cleaned, quarantine = clean_readings(readings, ["temp"])
+    assert cleaned.columns == [*readings.columns, "n_estimated"] and quarantine.columns == [*readings.columns, "reason"]
+    assert most_rows_in_a_task(quarantine) < 2000
+
+    columns = ("reading_id", "device", "unix_micros(ts) AS at", "temp")
+    firsts, set_aside, expected = {}, [], []
+    for row in readings.selectExpr(*columns).orderBy("reading_id").collect():
+        is_repeat = (row.device, row.at) in firsts
+        reason = "no_device" if row.device is None else "no_time" if row.at is None else "repeat" if is_repeat else None
+        if reason:
+            set_aside.append((*row, reason))
+        else:
+            firsts[row.device, row.at] = row
+    for row in firsts.values():
+        temp = row.temp
+        if temp is None:
+            real = sorted((r.at - row.at, r.temp) for r in firsts.values() if r.device == row.device and r.temp)
+            temp = float(np.interp(0, *zip(*real)))
+        expected.append((*row[:3], temp, int(row.temp is None)))
+    assert_rows(quarantine.selectExpr(*columns, "reason").collect(), set_aside)
+    assert_rows(cleaned.selectExpr(*columns, "n_estimated").collect(), expected)
+
+
+def test_cleaning_needs_neither_readings_nor_ids_nor_typed_times(spark, path):
+    given = small_table(spark, [("a", 5, 2.0), ("a", 5, 1.0), ("a", 6, 3.0)], "device string, ts int, temp double")
+    kept, quarantine = first_at_each_time(given)
+    assert sorted(kept.collect()) == [("a", 5, 1.0), ("a", 6, 3.0)]
+    assert quarantine.collect() == [("a", 5, 2.0, "repeat")]
+    nothing = given.withColumn("ts", given.ts.cast("timestamp")).limit(0)
+    nothing.write.parquet(path)
+    for empty in (nothing, spark.read.parquet(path)):
+        assert all(rows.isEmpty() for rows in clean_readings(empty, ["temp"]))

@@ -7,16 +7,21 @@ import math
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugewatch.functions.sql import ident, with_columns
+from gaugewatch.functions.sql import array, ident, with_columns
 from gaugewatch.schema import HISTORY_FIELDS, HISTORY_TYPES, ddl
+from gaugewatch.session import parallelism
 from gaugewatch.sources import folders, mounted, partitions
 from gaugewatch.sources.appends import AppendLog, Decision, file_prefix
 
 _ROWS_PER_TASK = 8_000_000
 _MIN_ROWS_PER_TASK = 100
+_BUCKETS_PER_TASK = 64
+_MAX_BUCKETS = 10_000
 
 # A folder name has at most 255 bytes, of which Spark spends three on a special character, and no zero byte.
 # Spark also reads some names as null or skips them. One such id must not stop the scorer for good, so it is
@@ -34,14 +39,37 @@ _FOLDER_KEYS = ("date", "device_id")
 _STORED_TYPES = HISTORY_TYPES | {"full_device_id": "string"}
 
 
+def _tasks(spark: SparkSession, n_rows: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, math.ceil(n_rows / _ROWS_PER_TASK), min(cores, n_rows // _MIN_ROWS_PER_TASK))
+
+
+def _spread_by_counts(rows: DataFrame) -> DataFrame:
+    """Give the tasks equal shares from one count of the folder keys, where ranges need a count and a sample as well.
+
+    The folders are hashed to buckets, which are laid end to end and cut into equal lengths. Only a bucket that lies
+    across a cut is divided, by ``_spread``, so a busy folder gets as many tasks as its size asks for.
+    """
+    n_buckets = min(_BUCKETS_PER_TASK * parallelism(rows.sparkSession), _MAX_BUCKETS)
+    bucket = f"pmod(hash({', '.join(_FOLDER_KEYS)}), {n_buckets})"
+    counts = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    sizes = [counts.get(number, 0) for number in range(n_buckets)]
+    *starts, n_rows = accumulate(sizes, initial=0)
+    start, size = (f"{array(f'{value}L' for value in values)}[{bucket}]" for values in (starts, sizes))
+    place, tasks = f"{start} + pmod(_spread, greatest({size}, 1))", _tasks(rows.sparkSession, n_rows)
+    return rows.repartitionById(tasks, F.expr(f"int(({place}) * {tasks} DIV {max(n_rows, 1)})"))
+
+
 def _write(rows: DataFrame, path: str, n_rows: int | None, append: int | None = None) -> None:
-    """Ranges of (date, device, time) give a folder one file, unless it is large enough to need more."""
-    n_rows = rows.count() if n_rows is None else n_rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, math.ceil(n_rows / _ROWS_PER_TASK), min(cores, n_rows // _MIN_ROWS_PER_TASK))
+    """A folder gets one file, unless it lies across the equal shares of several tasks."""
     order = (*_FOLDER_KEYS, "timestamp")
     # Rows of one micro-batch share their time, so a hash of the rest divides them further.
-    spread = with_columns(rows, {**_FOLDER_COLUMNS, "_spread": "hash(*)"}).repartitionByRange(tasks, *order, "_spread")
+    tiebreak = {"_spread": "hash(*)"}
+    if n_rows is None:
+        spread = with_columns(_spread_by_counts(with_columns(rows, tiebreak)), _FOLDER_COLUMNS)
+    else:
+        tasks = _tasks(rows.sparkSession, n_rows)
+        spread = with_columns(rows, _FOLDER_COLUMNS | tiebreak).repartitionByRange(tasks, *order, "_spread")
     ordered = spread.drop("_spread").sortWithinPartitions(*order)
     prefix = "part" if append is None else file_prefix(append)
     if root := folders.mounted_path(rows.sparkSession, path):

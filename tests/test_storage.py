@@ -1,8 +1,10 @@
 import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -21,6 +23,7 @@ from gaugewatch.sources import csv_files, folders, models, serving
 from gaugewatch.sources.history import history_dates, history_sink, read_history
 from gaugewatch.sources.snapshots import Snapshots
 from tests.compare import assert_rows
+from tests.effort import rows_read
 
 
 def history_of(spark, *rows):
@@ -92,6 +95,29 @@ def test_a_hot_folder_is_written_by_several_tasks(spark, path):
     assert len(visible_files(path)) == min(40, spark.sparkContext.defaultParallelism)
 
 
+def test_rows_of_unknown_number_are_scanned_twice_and_shared_evenly(spark, tmp_path, path):
+    devices = ("hot" if second % 5 == 0 else f"d{second % 200}" for second in range(20_000))
+    given = history_of(spark, *((1, device, second, "") for second, device in enumerate(devices)))
+    given.write.parquet(str(tmp_path / "given"))
+    rows = spark.read.parquet(str(tmp_path / "given"))
+    assert rows_read(spark, lambda: history_sink(rows, path)) == 2 * 20_000
+    files, by_task = visible_files(path), Counter()
+    for file in files:
+        by_task[file.name.split("-")[2]] += pq.read_metadata(file).num_rows
+    assert len(by_task) == min(200, spark.sparkContext.defaultParallelism)
+    assert max(by_task.values()) < 1.2 * 20_000 / len(by_task)
+    assert len(files) <= len({file.parent for file in files}) + 2 * len(by_task)
+    assert_rows(read_history(spark, path).collect(), given.collect())
+
+
+@pytest.mark.parametrize("copies", [0, 1, 300])
+def test_null_keys_repeats_and_no_rows_are_stored_as_given(spark, path, copies):
+    odd = [(None, None, None, None), (1, None, 0, ""), (None, "a", 0, None), (1, "", 0, ""), (1, "x" * 300, 0, "")]
+    rows = history_of(spark, *odd * copies)
+    history_sink(rows, path)
+    assert_rows(read_history(spark, path).collect(), rows.collect())
+
+
 def test_compaction_leaves_one_file_per_folder_and_later_dates_alone(spark, path, stored):
     newest = {file for file in visible_files(path) if "03-03" in str(file)}
     expected = stored.collect() + stored.where("date = '2025-03-03'").collect()

Open each sink file once in the reader counts of commit_scored_batches

Symptom: commit_scored_batches read 5,668,425 rows for 708,400 messages, and its reading grew with the square of the number of batches.
Evidence: Each of the eight counts read all committed batches of both sinks again; the serving table's CSV alone was read four times over.
Fix: A count still asks each sink what is visible, but reads only the appends and files that it has not counted, and starts over if one is no longer visible. read_history can skip appends, and starts no read when no file is left.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 556 -> 625 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.09 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1974 -> 1854 s, shuffle 1.90 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 33.26 -> 18.53 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 664 -> 597 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.09 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugewatch.frames import small_table
@@ -14,6 +15,7 @@ from gaugewatch.model import Detector
 from gaugewatch.operators.messages import with_offset_share
 from gaugewatch.operators.records import PROCESSING_TIME, unpack_analysis
 from gaugewatch.schema import THRESHOLD, TRIGGER
+from gaugewatch.sources.appends import AppendLog
 from gaugewatch.sources.history import read_history
 from gaugewatch.sources.ledger import Ledger
 from gaugewatch.sources.serving import read_serving, serving_reset
@@ -167,6 +169,43 @@ def recovery_drill(messages: DataFrame, model: Detector, folder: str) -> DataFra
     )
 
 
+class _Tally:
+    """The number of rows in a table whose parts do not change once they are visible."""
+
+    def __init__(self) -> None:
+        self._parts, self._n_rows = set(), 0
+
+    def count(self, visible: set, rows_without: Callable[[set], DataFrame]) -> int:
+        """Reads only what is new, unless a part that was counted is no longer ``visible``."""
+        if not self._parts <= visible:
+            self._parts, self._n_rows = set(), 0
+        self._n_rows += rows_without(self._parts).count()
+        self._parts = visible
+        return self._n_rows
+
+
+class SinkCounter:
+    """Counts again and again what a reader finds in a running scorer's sinks, opening each file only once.
+
+    Every count asks the sink anew what is visible. No batch may be committed during a count, and the history must not
+    be rewritten between two.
+    """
+
+    def __init__(self, spark: SparkSession, paths: ScorerPaths) -> None:
+        self._spark, self._paths = spark, paths
+        self._history, self._serving = _Tally(), _Tally()
+
+    def history(self) -> int:
+        spark, path = self._spark, self._paths.history
+        appends = AppendLog(spark, path).visible().numbers
+        return self._history.count(appends, lambda seen: read_history(spark, path, columns=["date"], skip_appends=seen))
+
+    def serving(self) -> int:
+        rows = read_serving(self._spark, self._paths.serving)
+        files = {path.rpartition("/")[2] for path in rows.inputFiles()}
+        return self._serving.count(files, lambda seen: rows.where(F.col("_metadata.file_name").isin(files - seen)))
+
+
 def commit_drill(messages: DataFrame, model: Detector, folder: str, n_batches: int = 4) -> DataFrame:
     """Show on real storage that readers find each batch in both sinks or in neither.
 
@@ -175,11 +214,11 @@ def commit_drill(messages: DataFrame, model: Detector, folder: str, n_batches: i
     """
     spark, paths = messages.sparkSession, ScorerPaths.under(folder)
     replay = OrderedReplay(with_offset_share(messages, n_batches), "batch_no", None, f"{folder}/topic")
+    counter = SinkCounter(spark, paths)
     found: list[tuple[int, int]] = []
 
     def count_both(*_: Batch) -> None:
-        history = read_history(spark, paths.history, columns=["date"])
-        found.append((history.count(), read_serving(spark, paths.serving).count()))
+        found.append((counter.history(), counter.serving()))
 
     ledger = score_deliveries(replay, model, paths, [count_both], count_both)
     looks = enumerate(zip(replay.deliveries, found[::2], found[1::2], strict=True))

@@ -33,6 +33,11 @@ def file_prefix(number: int) -> str:
     return f"{_PREFIX}{number:010d}"
 
 
+def append_number(file_name: str) -> str:
+    """The append that wrote a file, from an expression for its name; 0 if none did."""
+    return rf"coalesce(try_cast(regexp_extract({file_name}, r'^{_PREFIX}(\d+)-', 1) AS bigint), 0)"
+
+
 @dataclass(frozen=True)
 class Visible:
     """The appends that a reader sees: those up to ``last`` that are not ``uncommitted``."""
@@ -45,9 +50,14 @@ class Visible:
         """The append that may yet be committed."""
         return self.last if self.last in self.uncommitted else None
 
+    @property
+    def numbers(self) -> set[int]:
+        """Every ``append_number`` that is visible."""
+        return set(range(self.last + 1)).difference(self.uncommitted)
+
     def includes(self, file_name: str) -> str:
         """A condition on an expression for a file's name. Files that no append wrote are always visible."""
-        number = rf"try_cast(regexp_extract({file_name}, r'^{_PREFIX}(\d+)-', 1) AS bigint)"
+        number = append_number(file_name)
         is_uncommitted = f"{number} IN ({', '.join(map(str, self.uncommitted))})" if self.uncommitted else "false"
         return f"({number} > {self.last} OR {is_uncommitted}) IS NOT TRUE"
 

@@ -16,7 +16,7 @@ from gaugewatch.functions.sql import array, ident, with_columns
 from gaugewatch.schema import HISTORY_FIELDS, HISTORY_TYPES, ddl
 from gaugewatch.session import parallelism
 from gaugewatch.sources import folders, mounted, partitions
-from gaugewatch.sources.appends import AppendLog, Decision, file_prefix
+from gaugewatch.sources.appends import AppendLog, Decision, append_number, file_prefix
 
 _ROWS_PER_TASK = 8_000_000
 _MIN_ROWS_PER_TASK = 100
@@ -145,15 +145,21 @@ def history_dates(spark: SparkSession, path: str, since: str = "", before: str |
 
 
 def read_history(
-    spark: SparkSession, path: str, dates: Collection[str] | None = None, columns: Sequence[str] = HISTORY_FIELDS
+    spark: SparkSession,
+    path: str,
+    dates: Collection[str] | None = None,
+    columns: Sequence[str] = HISTORY_FIELDS,
+    skip_appends: Collection[int] = (),
 ) -> DataFrame:
     """The committed rows of the history or of some of its dates, as of this call; no rows if there is none.
 
     A mounted history of many folders is listed and read by the tasks, which a later filter or projection does not
     reach. So name the ``dates`` and ``columns`` that are needed. The schema is explicit because Spark would otherwise
-    read the folder of device ``007`` as 7.
+    read the folder of device ``007`` as 7. A caller that has read some appends before can ``skip_appends`` by number.
     """
     committed = AppendLog(spark, path).visible().includes("_metadata.file_name")
+    if skip_appends:
+        committed += f" AND {append_number('_metadata.file_name')} NOT IN ({', '.join(map(str, skip_appends))})"
     root = folders.mounted_path(spark, path)
     places = partitions.folders_to_read(spark, path, dates).values() if root else ()
     roots = [root + folder.removeprefix(path) for wanted in places for folder in wanted]

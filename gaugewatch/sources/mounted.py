@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugewatch.frames import materialise
+from gaugewatch.frames import materialise, small_table
 from gaugewatch.functions.sql import ident, named
 
 # How Spark and Hive name the folder of a value.
@@ -185,6 +185,8 @@ def read_partitioned(
 
     listing = materialise(_list_files(spark, roots, keys).where(files).drop("_metadata"))
     n_files, n_bytes = listing.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    if not n_files:
+        return small_table(spark, [], schema)
     cores = spark.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(n_files / _FILES_PER_TASK), math.ceil(n_bytes / _BYTES_PER_TASK))
     # Stored again, or Spark would take the few bytes of this shuffle for the size of the rows and broadcast them.

@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gaugewatch.frames import small_table
 from gaugewatch.jobs import monitor, upkeep
-from gaugewatch.jobs.score import ScorerPaths, score_available
+from gaugewatch.jobs.score import ScorerPaths, SinkCounter, commit_drill, score_available
 from gaugewatch.plans.tables import stored_model, table
 from gaugewatch.plans.upkeep import serve_batch
-from gaugewatch.schema import SERVING_TYPES
+from gaugewatch.schema import MESSAGE_SCHEMA, SERVING_TYPES
 from gaugewatch.sources import batch_index, folders, serving
 from gaugewatch.sources.appends import AppendLog, Decision, Visible
 from gaugewatch.sources.history import history_append, history_sink, read_history
@@ -20,6 +21,7 @@ from gaugewatch.sources.ledger import Ledger
 from gaugewatch.sources.snapshots import Snapshots
 from gaugewatch.streaming.replay import OrderedReplay
 from tests.compare import assert_rows
+from tests.effort import rows_read
 from tests.test_storage import history_of
 
 START = datetime(2025, 3, 14)
@@ -138,6 +140,44 @@ def test_wherever_the_scorer_dies_a_batch_is_in_both_sinks_or_in_neither(
     assert sorted(row[:2] for row in Ledger(spark, paths.ledger).read().collect()) == [(0, 6), (1, 6)]
 
 
+def test_the_commit_drill_reads_back_each_written_row_once(spark, awkward, tmp_path):
+    # Made up for the test: a sound, a null, an empty and a cut-off payload, each sent twice.
+    payloads = [b'{"device_id": "a"}', None, b"", b'{"device_id": "b']
+    sent = [(0, offset, START, payloads[offset % 4]) for offset in range(300)] * 2
+    messages, model, ledger = small_table(spark, sent, MESSAGE_SCHEMA), stored_model(spark, awkward), []
+    n_read = rows_read(spark, lambda: ledger.extend(commit_drill(messages, model, str(tmp_path / "full"), 3).collect()))
+    assert sorted(row[3:] for row in ledger) == [(n, n, n + 200, n + 200) for n in (0, 200, 400)]
+    # Once from the topic and once from each sink.
+    assert 3 * len(sent) <= n_read < 3.5 * len(sent)
+    assert commit_drill(messages.limit(0), model, str(tmp_path / "empty")).collect() == []
+
+
+@pytest.mark.parametrize("few_folders", [0, 1000])
+def test_repeated_counts_of_the_history_equal_what_a_new_reader_finds(spark, tmp_path, monkeypatch, few_folders):
+    monkeypatch.setattr("gaugewatch.sources.mounted._FEW_FOLDERS", few_folders)
+    paths, verdict = ScorerPaths.under(str(tmp_path)), tmp_path / "verdict.json"
+    counter = SinkCounter(spark, paths)
+    rows_of(spark, "plain").write.partitionBy("date", "device_id").parquet(paths.history)
+    with pytest.raises(Killed), history_append(spark, paths.history, Decision(str(verdict), "mine")) as append:
+        append.write(rows_of(spark, "a", None))
+        raise Killed
+    for content, n_rows in (("", 1), ('{"token": "mine"}', 3), ('{"token": "mine"}', 3), ("", 1)):
+        verdict.write_text(content)
+        assert counter.history() == n_rows
+    history_sink(rows_of(spark, "b", "", "b"), paths.history)
+    assert counter.history() == read_history(spark, paths.history).count() == 4
+
+
+def test_repeated_counts_of_the_serving_table_follow_its_batches_and_a_reset(spark, awkward, tmp_path):
+    paths, rows = ScorerPaths.under(str(tmp_path / "a b")), table(spark, awkward, "serving_rows")
+    counter = SinkCounter(spark, paths)
+    for batch_id in range(2):
+        serve_batch(rows, paths.serving, batch_id)
+        assert counter.serving() == counter.serving() == (batch_id + 1) * rows.count()
+    serving.serving_reset(spark, paths.serving)
+    assert counter.serving() == 0
+
+
 def test_a_long_runs_index_answers_from_few_small_markers(spark, path):
     draw, spans, times = random.Random(1), [], {}
     for batch_id in range(0, 15_000, 3):
